@@ -1,9 +1,49 @@
-"""Small metadata files, on whichever file system Spark is set up to reach."""
+"""File metadata and small JSON records, on whichever file system Spark is set up to reach."""
 
 import json
+import re
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+SCHEME_SLASHES = r":/+"
+
+
+class FileInfo(NamedTuple):
+    """Where a file is, as ``scanned_uri`` names it, and a ``version`` that changes when the file does."""
+
+    uri: str
+    version: str
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def file_info(spark: SparkSession, path: str) -> FileInfo | None:
+    """Describe a file, or return None if there is none at ``path``."""
+    files, location = _locate(spark, path)
+    if not files.isFile(location):
+        return None
+    status = files.getFileStatus(location)
+    uri = re.sub(SCHEME_SLASHES, ":/", status.getPath().toUri().toString())
+    return FileInfo(uri, f"{status.getLen()}@{status.getModificationTime()}")
+
+
+def scanned_uri(file_path: str) -> Column:
+    """A scan's ``_metadata.file_path``, spelled like ``FileInfo.uri``."""
+    return F.regexp_replace(file_path, SCHEME_SLASHES, ":/")
+
+
+def literal_path(path: str) -> str:
+    """A file's path in the form that makes Spark read exactly that file."""
+    if path.rsplit("/", 1)[-1].startswith(("_", ".")):
+        raise ValueError(f"Spark skips files whose names start with '_' or '.': {path}")
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -11,9 +51,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._as_path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._location = _locate(spark, self.path)
 
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""
@@ -21,12 +59,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def read_json(self, name: str) -> dict | None:
-        """The content of a JSON file in the folder, or None if there is no such file."""
-        file = self._as_path(f"{self.path}/{name}")
-        if not self._files.exists(file):
-            return None
-        stream = self._files.open(file)
+    def read_json(self, name: str) -> dict:
+        """The content of a JSON file in the folder."""
+        stream = self._files.open(self._location.suffix(f"/{name}"))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -34,8 +69,7 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Add a JSON file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._as_path(f"{self.path}/_draft-{uuid.uuid4().hex}")
-        file = self._as_path(f"{self.path}/{name}")
+        draft, file = self._location.suffix(f"/_draft-{uuid.uuid4().hex}"), self._location.suffix(f"/{name}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content, indent=2).encode())
