@@ -91,8 +91,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str)
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Partitions for ``rows`` narrow rows: all cores if they are worth it, and more to stay in memory."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(1, busy, math.ceil(rows / MAX_ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = cores * math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
+    return max(1, min(full_waves, math.ceil(rows / MIN_ROWS_PER_TASK)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -14,13 +14,16 @@ barcode is abundant and so registered, which settles most parents in one pass ov
 barcodes whose neighbours are all rare depend on each other, and those few are iterated to a fixed point.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import MIN_ROWS_PER_TASK, look_up, materialize, materialize_counting
+from clonetally.execution import broadcast_if_small, look_up, materialize_counting
 from clonetally.functions.count_tests import critical_mean
 from clonetally.functions.dna import abundance_order
 from clonetally.operators.counts import PER_SAMPLE
@@ -33,76 +36,91 @@ CORRECTED = "corrected"
 EXCLUDED_ERROR = "excluded_error"
 EXCLUDED_LOW_COUNT = "excluded_low_count"
 
-STEPS_PER_PASS = 4
-RULE_COLUMNS = ("min_centroid", "error_rate", "critical_mean")
-
-
-def _accepted(candidate: str) -> str:
-    """SQL for the ``abundance_order`` value ``candidate`` if the row can be its error, else null."""
-    return f"if(-{candidate}.minus_n * error_rate > critical_mean, {candidate}, NULL)"
-
-
-def _adopt_once(rare: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Offer each rare barcode its best neighbour among those registered so far."""
-    identity = ["barcode", *dict.fromkeys([*scope, *RULE_COLUMNS]), "n"]
-    registered = F.when(F.expr("parent IS NOT NULL"), abundance_order())
-    return (
-        rare.selectExpr("*", "explode(rare_keys) AS key")
-        .withColumn("owner", F.min(registered).over(Window.partitionBy("key", *scope)))
-        .withColumn("offer", F.when(F.col("owner") < abundance_order(), F.expr(_accepted("owner"))))
-        .groupBy(identity)
-        .agg(
-            F.expr("min(least(parent, offer)) AS parent"),
+LINKS_PER_BLOCK = 250_000
+
+
+def _spread_registration(links: pa.Table) -> pa.Table:
+    """Offer each link its key's best registered holder, until nobody new in the block is registered."""
+    links = links.sort_by([("n", "descending"), ("barcode", "ascending")])
+    rank, key = (links[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("barcode", "key"))
+    own_mean, critical = links["error_mean"].to_numpy(), links["critical_mean"].to_numpy()
+    rows = np.arange(len(links))
+    registered = np.zeros(len(links), bool)
+    registered[rank] = links["parent"].is_valid().to_numpy()
+    while True:
+        owners = np.full(len(links), rows[-1])
+        np.minimum.at(owners, key[registered[rank]], rows[registered[rank]])
+        offers = owners[key]
+        accepted = (offers < rows) & (own_mean[offers] > critical)
+        if registered[rank[accepted]].all():
+            offered = links.take(pa.array(offers, mask=~accepted))
+            return links.append_column("offer_n", offered["n"]).append_column("offer", offered["barcode"])
+        registered[rank[accepted]] = True
+
+
+def _settle_rare(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
+    """The rare barcodes with their final ``parent``, in parts.
+
+    A scope's links between barcodes and keys are hashed into its number of ``blocks``. Registration spreads
+    as far as it can within each block, and crosses between blocks when the links are regrouped by barcode.
+    """
+    carried = [name for name in rare.columns if name not in ("parent", "rare_keys")]
+    offer = F.when(F.expr("offer IS NOT NULL"), abundance_order("offer_n", "offer"))
+    while True:
+        links = rare.selectExpr(*carried, "parent", "explode(rare_keys) AS key")
+        links = links.selectExpr("*", "pmod(xxhash64(key), blocks) AS block")
+        schema = links.selectExpr("*", "n AS offer_n", "barcode AS offer").schema
+        offers = links.groupBy(*scope, "block").applyInArrow(_spread_registration, schema)
+        rare = offers.groupBy(carried).agg(
+            F.min(F.least("parent", offer)).alias("parent"),
             F.expr("collect_list(key) AS rare_keys"),
             F.expr("bool_or(parent IS NULL AND offer IS NOT NULL) AS is_new"),
         )
-    )
+        rare, unannounced = materialize_counting(rare, F.expr("is_new AND blocks > 1"))
+        if not unannounced:
+            yield rare
+            return
+        yield rare.filter("blocks = 1")
+        rare = rare.filter("blocks > 1")
 
 
 def assign_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Give ``leading_neighbours`` rows their ``parent`` under the ``min_centroid`` and ``error_rate`` columns.
 
-    The Poisson test only gets easier with a larger parent, so the registered set only grows. A step that
-    registers nobody has therefore seen the final set, and its parents are final too.
+    The Poisson test only gets easier with a larger parent. So a barcode that its leader rejects is rejected
+    by all, and the registered set only grows: once it stands still, the parents chosen from it are final.
     """
-    nodes = nodes.withColumn("critical_mean", critical_mean("floor(n)"))
-    nodes = nodes.withColumn("parent", F.expr(_accepted("leader"))).drop("leader")
-    waits = "-parent.minus_n < min_centroid"
-    # A barcode that its leader rejects is rejected by all, and can be nobody's parent either.
-    nodes = nodes.withColumns(
-        {
-            "parent": F.expr(f"if({waits}, NULL, parent)"),
-            "rare_keys": F.expr("if(parent IS NULL, array(), rare_keys)"),
-        }
+    identity = list(dict.fromkeys(["barcode", *scope, "n", "min_centroid"]))
+    plausible = "-leader.minus_n * error_rate > critical_mean"
+    nodes = nodes.withColumn("critical_mean", critical_mean("floor(n)")).selectExpr(
+        *identity,
+        "n * error_rate AS error_mean",
+        "critical_mean",
+        f"if({plausible} AND -leader.minus_n >= min_centroid, leader, NULL) AS parent",
+        f"if({plausible} AND size(rare_keys) > 0, rare_keys, NULL) AS rare_keys",
     )
-    nodes, n_keys = materialize_counting(nodes, F.size("rare_keys"))
-    columns = [name for name in nodes.columns if name != "rare_keys"]
-    if n_keys:
-        rare, n_new = nodes.filter("size(rare_keys) > 0"), None
-        while n_new != 0:
-            if n_keys <= MIN_ROWS_PER_TASK:
-                # So few rows are best shuffled once: every step below groups within the scope.
-                rare = rare.repartition(*scope)
-            for _ in range(STEPS_PER_PASS):
-                rare = _adopt_once(rare, scope)
-            rare, n_new = materialize_counting(rare, F.col("is_new"))
-        nodes = nodes.filter("size(rare_keys) = 0").select(columns).unionByName(rare.select(columns))
-    return nodes.select(columns).withColumn("parent", F.col("parent.barcode")).drop("critical_mean")
+    nodes, n_links = materialize_counting(nodes, F.array_size("rare_keys"))
+    parts, rare = [nodes.filter("rare_keys IS NULL")], nodes.filter("rare_keys IS NOT NULL")
+    if n_links > LINKS_PER_BLOCK:
+        sizes = rare.groupBy(*scope).agg(F.expr(f"ceil(sum(size(rare_keys)) / {LINKS_PER_BLOCK}) AS blocks"))
+        parts += _settle_rare(rare.join(broadcast_if_small(sizes), list(scope)), scope)
+    elif n_links:
+        parts += _settle_rare(rare.selectExpr("*", "1 AS blocks"), scope)
+    return reduce(DataFrame.union, [part.selectExpr(*identity, "parent.barcode AS parent") for part in parts])
 
 
 def classify_barcodes(rooted: DataFrame, max_edits: Column | int, edit_bound: int) -> DataFrame:
     """Add ``status`` and ``centroid``. ``edit_bound`` is the largest value that ``max_edits`` takes."""
-    distance = F.levenshtein("root", "barcode", edit_bound)
-    status = (
-        F.when(F.expr("depth = 0 AND n >= min_centroid"), CENTROID)
-        .when(F.expr("depth = 0"), EXCLUDED_LOW_COUNT)
-        .when(F.col("depth") > max_edits, EXCLUDED_ERROR)
-        # A link is at most two edits long, so short chains need no measuring.
-        .when((F.expr("2 * depth") <= max_edits) | distance.between(0, max_edits), CORRECTED)
-        .otherwise(EXCLUDED_ERROR)
-    )
-    centroid = F.expr(f"if(status IN ('{CENTROID}', '{CORRECTED}'), root, NULL)")
-    return rooted.withColumn("status", status).withColumn("centroid", centroid)
+    # A link is at most two edits long, so short chains need no measuring.
+    status = f"""
+        CASE WHEN depth = 0 THEN if(n >= min_centroid, '{CENTROID}', '{EXCLUDED_LOW_COUNT}')
+             WHEN 2 * depth <= max_edits THEN '{CORRECTED}'
+             WHEN depth <= max_edits AND levenshtein(root, barcode, {edit_bound:d}) BETWEEN 0 AND max_edits
+                  THEN '{CORRECTED}'
+             ELSE '{EXCLUDED_ERROR}' END AS status
+    """
+    centroid = f"if(status IN ('{CENTROID}', '{CORRECTED}'), root, NULL) AS centroid"
+    return rooted.withColumn("max_edits", F.lit(max_edits)).selectExpr("*", status, centroid)
 
 
 def _error_forest(counts: DataFrame, scope: Sequence[str], min_centroid: Column, error_rate: Column) -> DataFrame:
@@ -155,8 +173,7 @@ def sweep_corrections(
     scope = [*PER_SAMPLE, "min_centroid", "error_rate"]
     nodes = leading_neighbours(counts, rare_below=max(min_centroids)).select("*", F.inline(F.array(*rules)))
     rooted = resolve_roots(assign_parents(nodes, scope), scope, max(edit_limits))
-    limited = rooted.withColumn("max_edits", F.explode(F.lit(sorted(set(edit_limits)))))
-    labelled = classify_barcodes(limited, F.col("max_edits"), max(edit_limits))
+    labelled = classify_barcodes(rooted, F.explode(F.lit(sorted(set(edit_limits)))), max(edit_limits))
     return labelled.select(*scope, "max_edits", "barcode", "n", "status", "centroid")
 
 

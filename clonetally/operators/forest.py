@@ -10,12 +10,18 @@ from clonetally.execution import materialize_counting
 HOPS_PER_PASS = 3
 
 
-def _hop(climbing: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Move each climbing row on to wherever its present ancestor has got."""
-    above = known.selectExpr(*scope, "barcode AS root", "struct(root, depth, rooted) AS above")
-    moved = {"root": "above.root", "depth": "depth + above.depth", "rooted": "above.rooted"}
-    return climbing.join(above, ["root", *scope]).selectExpr(
-        *[f"{moved.get(name, name)} AS {name}" for name in climbing.columns]
+def _hop(rows: DataFrame, shortcuts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Move each row along its present ancestor's shortcut. An ancestor without one is a root."""
+    moved = {
+        "root": "if(rooted OR stride IS NULL, root, target)",
+        "depth": "if(rooted OR stride IS NULL, depth, depth + stride)",
+        "rooted": "rooted OR coalesce(reaches_root, true)",
+    }
+    # Rows that have arrived look up themselves, so that those of a large tree do not meet in one task.
+    return (
+        rows.selectExpr("*", "if(rooted, barcode, root) AS source")
+        .join(shortcuts, ["source", *scope], "left")
+        .selectExpr(*[f"{moved.get(name, name)} AS {name}" for name in rows.columns])
     )
 
 
@@ -26,20 +32,22 @@ def resolve_roots(nodes: DataFrame, scope: Sequence[str], max_depth: int | None
     chain of any length takes a logarithmic number of passes. With ``max_depth``, rows that lie deeper may
     stop early: their ``depth`` then exceeds it and their ``root`` is just some ancestor.
     """
-    state = nodes.selectExpr(
+    climbing = known = nodes.selectExpr(
         "*", "coalesce(parent, barcode) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS rooted"
     )
-    rooted, climbing = state.filter("rooted"), state.filter("NOT rooted")
     hops = HOPS_PER_PASS if max_depth is None else min(HOPS_PER_PASS, max_depth)
-    stride = 1
+    arrived, reach = known.limit(0), 1
     while True:
-        moved = climbing
+        shortcuts = known.filter("parent IS NOT NULL").selectExpr(
+            *scope, "barcode AS source", "root AS target", "depth AS stride", "rooted AS reaches_root"
+        )
         for _ in range(hops):
-            moved = _hop(climbing, rooted.unionByName(moved), scope)
-        stride *= hops + 1
-        if max_depth is not None and stride > max_depth:
-            return rooted.unionByName(moved).drop("rooted")
-        moved, under_way = materialize_counting(moved, ~F.col("rooted"))
+            climbing = _hop(climbing, shortcuts, scope)
+        reach *= hops + 1
+        if max_depth is not None and reach > max_depth:
+            return arrived.union(climbing).drop("rooted")
+        climbed, under_way = materialize_counting(climbing, F.expr("NOT rooted"))
+        known = arrived.union(climbed)
         if not under_way:
-            return rooted.unionByName(moved).drop("rooted")
-        rooted, climbing = rooted.unionByName(moved.filter("rooted")), moved.filter("NOT rooted")
+            return known.drop("rooted")
+        arrived, climbing = known.filter("rooted"), climbed.filter("NOT rooted")

@@ -18,18 +18,27 @@ from clonetally.functions.dna import abundance_order
 from clonetally.operators.counts import PER_SAMPLE
 from clonetally.operators.forest import resolve_roots
 
-KEY = "if(cut = 0, barcode, concat(left(barcode, cut - 1), substr(barcode, cut + 1)))"
+KEY = "if(cut = 0, {0}, concat(substr({0}, 1, cut - 1), substr({0}, cut + 1)))"
+STARTS_RUN = "substr({0}, cut, 1) != substr({0}, cut - 1, 1)"
+
+
+def _on_letters(template: str) -> str:
+    """SQL that applies a template to the barcode, or if it is ASCII to its bytes, which slice twice as fast."""
+    return f"if(ascii_bytes IS NULL, {template.format('barcode')}, {template.format('ascii_bytes')})"
 
 
 def _with_cuts(counts: DataFrame) -> DataFrame:
     """One row per distinct key, named by the position ``cut`` out: 0, or the first of a run of equal letters."""
-    cuts = counts.selectExpr("*", "explode(sequence(0, length(barcode))) AS cut")
-    return cuts.filter("cut < 2 OR substr(barcode, cut, 1) != substr(barcode, cut - 1, 1)")
+    return (
+        counts.selectExpr("*", "if(length(barcode) = octet_length(barcode), binary(barcode), NULL) AS ascii_bytes")
+        .selectExpr("*", "explode(sequence(0, length(barcode))) AS cut")
+        .filter(f"cut < 2 OR {_on_letters(STARTS_RUN)}")
+    )
 
 
 def deletion_keys(counts: DataFrame) -> DataFrame:
     """One row per barcode and distinct ``key``."""
-    return _with_cuts(counts).withColumn("key", F.expr(KEY)).drop("cut")
+    return _with_cuts(counts).selectExpr(*counts.columns, f"{KEY.format('barcode')} AS key")
 
 
 def key_owners(counts: DataFrame, scope: Sequence[str] = PER_SAMPLE) -> DataFrame:
@@ -41,18 +50,17 @@ def key_owners(counts: DataFrame, scope: Sequence[str] = PER_SAMPLE) -> DataFram
     """
     counts, n_keys = materialize_counting(counts.select(*scope, "barcode", "n"), F.length("barcode"))
     tasks = tasks_for(counts.sparkSession, n_keys)
+    spread = counts.repartition(tasks, "barcode", *scope).withColumn("scope_hash", F.xxhash64(F.lit(0), *scope))
     same_key = Window.partitionBy("key_hash", "key", *scope)
     return (
-        _with_cuts(counts.repartition(tasks, "barcode", *scope))
-        .withColumn("key_hash", F.xxhash64(*scope, F.expr(KEY)))
+        _with_cuts(spread)
+        .selectExpr(*counts.columns, "cut", f"{_on_letters(f'xxhash64(scope_hash, {KEY})')} AS key_hash")
         .repartition(tasks, "key_hash")
         .selectExpr("*", "count(*) OVER (PARTITION BY key_hash) AS alike")
         .filter("alike > 1 OR cut = 0")
-        .withColumn("key", F.expr(KEY))
+        .selectExpr("*", f"{KEY.format('barcode')} AS key")
         .select(
-            *scope,
-            "barcode",
-            "n",
+            *counts.columns,
             "key",
             F.count("*").over(same_key).alias("holders"),
             F.min(abundance_order()).over(same_key).alias("owner"),
