@@ -21,7 +21,7 @@ def reverse_complement(seq: Column | str) -> Column:
 
 def is_plain_dna(seq: Column | str) -> Column:
     """Whether the text is non-empty and holds only upper-case A, C, G and T."""
-    return F.regexp_like(seq, F.lit(rf"\A[{BASES}]++\z"))
+    return F.regexp_like(seq, F.lit(rf"\A[{BASES}]+\z"))
 
 
 def has_length(barcode: Column | str, lengths: LengthRange) -> Column:
@@ -38,8 +38,7 @@ def abundance_order(n: str = "n", barcode: str = "barcode") -> Column:
     return F.expr(f"named_struct('minus_n', -{n}, 'barcode', {barcode})")
 
 
-def base_count_columns(letter: str, weight: str = "1") -> list[Column]:
-    """Aggregates ``n_a``, ``n_c``, ``n_g``, ``n_t`` and ``n_other``; a null letter counts nowhere."""
+def letter_tests() -> dict[str, str]:
+    """The count columns ``n_a``, ``n_c``, ``n_g``, ``n_t`` and ``n_other``, each with the SQL test of its letter."""
     plain = ", ".join(f"'{base}'" for base in BASES)
-    tests = {f"n_{base.lower()}": f"= '{base}'" for base in BASES} | {"n_other": f"NOT IN ({plain})"}
-    return [F.expr(f"sum(if({letter} {test}, {weight}, 0)) AS {name}") for name, test in tests.items()]
+    return {f"n_{base.lower()}": f"= '{base}'" for base in BASES} | {"n_other": f"NOT IN ({plain})"}

@@ -11,7 +11,10 @@ NumPy advances for 64 reads per machine word.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import groupby, product
+from operator import attrgetter, or_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,27 +36,37 @@ HIT_TYPE = "struct<" + ", ".join(f"{name}: int" for name in HIT_FIELDS) + ">"
 NO_SCORE = np.iinfo(np.int32).min
 
 
-def _pack(flags: np.ndarray) -> np.ndarray:
-    """Positions-by-reads flags as positions-by-words bits."""
-    packed = np.packbits(flags, axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+class Matches(NamedTuple):
+    """All matches with the same edits: one bit for each start position and read."""
+
+    score: int
+    length: int
+    errors: int
+    starts: np.ndarray
+
+
+def _pack(flags: np.ndarray, margin: int = 0) -> np.ndarray:
+    """Positions-by-reads flags as positions-by-words bits, after ``margin`` empty positions."""
+    positions, reads = flags.shape
+    packed = np.zeros((margin + positions, -(-reads // 64) * 8), np.uint8)
+    packed[margin:, : -(-reads // 8)] = np.packbits(flags, axis=1)
+    return packed.view(np.uint64)
 
 
 def _agreement(columns: np.ndarray, letter: str, complemented: bool) -> np.ndarray:
-    """Bits of the positions at which the reads agree with one flank letter."""
+    """Where the reads agree with one flank letter."""
+    if letter == "N":
+        return np.ones(columns.shape, bool)
     accepted = AMBIGUITY_CODES.get(letter, letter)
     if complemented:
         accepted = accepted.translate(str.maketrans(BASES, COMPLEMENTS))
-    flags = np.full(columns.shape, letter == "N")
-    for base in accepted:
-        flags |= columns == ord(base)
-    return _pack(flags)
+    return reduce(or_, (columns == ord(base) for base in accepted))
 
 
 def _matches(
     reads: np.ndarray, limits: np.ndarray, flank: str, complemented: bool, params: SearchParams
-) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Yield ``(score, length, errors, bits by start)`` for each kind of match that ends within ``limits``.
+) -> Iterator[Matches]:
+    """Each kind of match that ends within the reads' ``limits``.
 
     The flank is consumed from its last letter backwards, so it may be cut off at position 0.
     """
@@ -63,39 +76,41 @@ def _matches(
     letters = flank[::-1][: int(ends / (1 - rate))]
     budget = int(rate * len(letters))
     margin = len(letters) + budget + 1
-    agrees = {x: np.pad(_agreement(columns, x, complemented), ((margin, 0), (0, 0))) for x in set(letters)}
+    agrees = {letter: _pack(_agreement(columns, letter, complemented), margin) for letter in set(letters)}
     kinds = [edits for edits in product(range(budget + 1), repeat=3) if sum(edits) <= budget]
     reached = {(0, 0, 0): _pack(np.arange(ends, dtype=np.int32)[:, None] <= limits.astype(np.int32))}
     for used, letter in enumerate(letters, 1):
         before, reached, allowed = reached, {}, int(rate * used)
-        for edits in kinds:
-            wrong, extra, lost = edits
-            if wrong + lost > used:
-                continue
-            length = used + extra - lost
-            bits = before[edits] & agrees[letter][margin - length :][:ends] if edits in before else 0
-            bits = bits | before[wrong - 1, extra, lost] if (wrong - 1, extra, lost) in before else bits
-            bits = bits | before[wrong, extra, lost - 1] if (wrong, extra, lost - 1) in before else bits
-            reached[edits] = bits = bits | reached[wrong, extra - 1, lost] if extra else bits
-            if sum(edits) <= allowed and used >= min(params.min_overlap, len(flank)):
-                starts = bits[length:] if used == len(flank) else bits[length : length + 1].copy()
-                if starts.any():
-                    yield used - 2 * wrong - 2 * extra - 3 * lost, length, sum(edits), starts
-
-
-def _top_scoring(matches: Iterator[tuple[int, int, int, np.ndarray]]) -> np.ndarray:
+        for wrong, extra, lost in (edits for edits in kinds if edits[0] + edits[2] <= used):
+            length, errors = used + extra - lost, wrong + extra + lost
+            so_far = before.get((wrong, extra, lost))
+            ways = (
+                None if so_far is None else so_far & agrees[letter][margin - length :][:ends],
+                before.get((wrong - 1, extra, lost)),
+                reached.get((wrong, extra - 1, lost)),
+                before.get((wrong, extra, lost - 1)),
+            )
+            reached[wrong, extra, lost] = by_end = reduce(or_, (way for way in ways if way is not None))
+            if errors <= allowed and used >= min(params.min_overlap, len(flank)):
+                starts = by_end[length:] if used == len(flank) else by_end[length : length + 1].copy()
+                yield Matches(used - 2 * errors - lost, length, errors, starts)
+
+
+def _top_scoring(kinds: Iterator[Matches]) -> np.ndarray:
     """Rows ``read, start, length, errors, score`` listing each read's matches of the highest score."""
-    found = [np.empty((5, 0), np.int64)]
-    matched = np.uint64(0)
-    for score, tied in groupby(sorted(matches, key=lambda match: -match[0]), key=lambda match: match[0]):
+    found, matched, by_score = [np.empty((5, 0), np.int64)], np.uint64(0), attrgetter("score")
+    for _, tied in groupby(sorted(kinds, key=by_score, reverse=True), key=by_score):
         unmatched = ~matched
-        for _, length, errors, starts in tied:
-            starts = starts & unmatched
-            start, word = np.nonzero(starts)
-            if len(start):
-                hit, bit = np.nonzero(np.unpackbits(starts[start, word][:, None].view(np.uint8), axis=1))
-                found.append(np.broadcast_arrays(word[hit] * 64 + bit, start[hit], length, errors, score))
-                matched = matched | np.bitwise_or.reduce(starts)
+        for score, length, errors, starts in tied:
+            newly = np.bitwise_or.reduce(starts) & unmatched
+            (words,) = newly.nonzero()
+            if len(words):
+                starts = starts[:, words] & newly[words]
+                start, word = starts.nonzero()
+                hit, bit = np.unpackbits(starts[start, word][:, None].view(np.uint8), axis=1).nonzero()
+                figures = np.repeat([[length], [errors], [score]], len(hit), axis=1)
+                found.append(np.vstack([words[word[hit]] * 64 + bit, start[hit], figures]))
+                matched = matched | newly
     return np.concatenate(found, axis=1)
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,41 +16,58 @@ MATE_TEXTS = ("seq1", "qual1", "seq2", "qual2")
 FIGURES = ("mate_offset", "overlap_len", "mismatches", "repaired_bases")
 REPAIRED_TEXTS = tuple(f"repaired_{name}" for name in MATE_TEXTS)
 OVERLAP_TYPE = ", ".join([f"{name} int" for name in FIGURES] + [f"{name} string" for name in REPAIRED_TEXTS])
-COMPLEMENT = np.frombuffer(bytes.maketrans(BASES.encode(), COMPLEMENTS.encode()), np.uint8)
 
 
-def _place_and_repair(mates: list[np.ndarray], len1: np.ndarray, len2: np.ndarray, params: MergeParams) -> np.ndarray:
-    """Slide mate 2, already on mate 1's strand, along mate 1. Repairs in place and returns ``FIGURES``."""
+def _complement(bases: np.ndarray) -> np.ndarray:
+    swapped = bases.tobytes().translate(bytes.maketrans(BASES.encode(), COMPLEMENTS.encode()))
+    return np.frombuffer(swapped, np.uint8).reshape(bases.shape)
+
+
+def _slide(
+    fixed: np.ndarray, moving: np.ndarray, fixed_len: np.ndarray, moving_len: np.ndarray, params: MergeParams
+) -> np.ndarray:
+    """Offset, length and mismatches of the first fit of ``moving``'s start within ``fixed``; else zeros."""
+    width, seed = fixed.shape[1], params.min_overlap
+    fits = np.zeros((3, len(fixed)), np.int32)
+    columns, first_columns = fixed.T.copy(), moving[:, :seed].T.copy()
+    for offset in range(width - seed + 1):
+        # The first bases of the overlap rule out nearly every placement; only the rest is compared in full.
+        early = (columns[offset : offset + seed] != first_columns).view(np.uint8)
+        rows = np.flatnonzero(early.sum(axis=0, dtype=np.min_scalar_type(seed)) <= params.max_mismatches)
+        rows = rows[(fits[1, rows] == 0) & (fixed_len[rows] - offset >= seed)]
+        if len(rows):
+            overlap = np.minimum(fixed_len[rows] - offset, moving_len[rows])
+            tail, head = fixed[rows, offset:], moving[rows, : width - offset]
+            mismatches = np.count_nonzero((tail != head) & (tail > 0) & (head > 0), axis=1)
+            good = (mismatches <= params.max_mismatches) & (mismatches * 100 <= overlap * params.max_mismatch_pct)
+            fits[0, rows[good]] = offset
+            fits[1:, rows[good]] = overlap[good], mismatches[good]
+    return fits
+
+
+def _place(seq1: np.ndarray, seq2: np.ndarray, len1: np.ndarray, len2: np.ndarray, params: MergeParams) -> np.ndarray:
+    """Slide mate 2, already on mate 1's strand, along mate 1; failing that, mate 1 along mate 2."""
+    fits = _slide(seq1, seq2, len1, len2, params)
+    rest = fits[1] == 0
+    fits[:, rest] = _slide(seq2[rest], seq1[rest], len2[rest], len1[rest], params)
+    fits[0, rest] *= -1
+    return fits
+
+
+def _repair(mates: list[np.ndarray], offsets: np.ndarray, params: MergeParams) -> np.ndarray:
+    """Overwrite, in place, each poor base that faces a confident other one. Returns how many per pair."""
     seq1, qual1, seq2, qual2 = mates
-    width, seed = seq1.shape[1], params.min_overlap
     poor, confident = params.poor_quality + PHRED_OFFSET, params.confident_quality + PHRED_OFFSET
-    columns1, columns2 = seq1.T.copy(), seq2.T.copy()
-    figures = np.zeros((len(FIGURES), len(seq1)), np.int32)
-    for offset in (*range(width - seed + 1), *range(-1, seed - width - 1, -1)):
-        from1, from2, span = max(offset, 0), max(-offset, 0), width - abs(offset)
-        # The first bases of the overlap rule out nearly every placement; only the rest is compared in full.
-        early = columns1[from1 : from1 + seed] != columns2[from2 : from2 + seed]
-        early = early.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(seed))
-        rows = np.flatnonzero((early <= params.max_mismatches) & (figures[1] == 0))
-        overlap = np.minimum(len1[rows] - from1, len2[rows] - from2)
-        rows, overlap = rows[overlap >= seed], overlap[overlap >= seed]
-        if not len(rows):
-            continue
-        differ = seq1[rows, from1 : from1 + span] != seq2[rows, from2 : from2 + span]
-        differ &= np.arange(span) < overlap[:, None]
-        mismatches = differ.sum(axis=1)
-        fits = (mismatches <= params.max_mismatches) & (mismatches * 100 <= overlap * params.max_mismatch_pct)
-        rows = rows[fits]
-        figures[:3, rows] = np.broadcast_arrays(offset, overlap[fits], mismatches[fits])
-        row, place = np.nonzero(differ[fits])
-        at1, at2 = (rows[row], place + from1), (rows[row], place + from2)
-        fix1 = (qual1[at1] <= poor) & (qual2[at2] >= confident)
-        fix2 = (qual2[at2] <= poor) & (qual1[at1] >= confident)
-        for first, second in ((seq1, seq2), (qual1, qual2)):
-            first[at1] = np.where(fix1, second[at2], first[at1])
-            second[at2] = np.where(fix2, first[at1], second[at2])
-        np.add.at(figures[3], rows[row], fix1 | fix2)
-    return figures
+    n_pairs, width = seq1.shape
+    facing = sliding_window_view(np.pad(seq2, ((0, 0), (width, width))), width, axis=1)[np.arange(n_pairs), width - offsets]
+    pair, place = np.nonzero((seq1 != facing) & (seq1 > 0) & (facing > 0))
+    at1, at2 = (pair, place), (pair, place - offsets[pair])
+    fix1 = (qual1[at1] <= poor) & (qual2[at2] >= confident)
+    fix2 = (qual2[at2] <= poor) & (qual1[at1] >= confident)
+    for first, second in ((seq1, seq2), (qual1, qual2)):
+        first[at1] = np.where(fix1, second[at2], first[at1])
+        second[at2] = np.where(fix2, first[at1], second[at2])
+    return np.bincount(pair[fix1 | fix2], minlength=n_pairs)
 
 
 def overlap_batch(seq1: pa.Array, qual1: pa.Array, seq2: pa.Array, qual2: pa.Array, params: MergeParams) -> pa.Array:
@@ -61,15 +79,15 @@ def overlap_batch(seq1: pa.Array, qual1: pa.Array, seq2: pa.Array, qual2: pa.Arr
     same_direction = seq1, qual1, pc.ascii_reverse(seq2), pc.ascii_reverse(qual2)
     for rows in similar_lengths(np.maximum(len1, len2) * (np.minimum(len1, len2) >= params.min_overlap)):
         width = max(len1[rows].max(), len2[rows].max())
-        mates = [letter_matrix(texts.take(rows), width).copy() for texts in same_direction]
-        mates[2] = COMPLEMENT.take(mates[2])
-        figures[:, rows] = _place_and_repair(mates, len1[rows], len2[rows], params)
-        changed = figures[3, rows] > 0
+        mates = [letter_matrix(texts.take(rows), width) for texts in same_direction]
+        mates[2] = _complement(mates[2])
+        figures[:3, rows] = offsets, _, mismatches = _place(mates[0], mates[2], len1[rows], len2[rows], params)
+        rows, offsets, *mates = (values[mismatches > 0] for values in (rows, offsets, *mates))
+        figures[3, rows] = _repair(mates, offsets, params)
+        mates[2], changed = _complement(mates[2]), figures[3, rows] > 0
         repaired_no[rows[changed]] = repaired_no.max() + 1 + np.arange(changed.sum())
-        mates = [matrix[changed] for matrix in mates]
-        mates[2] = COMPLEMENT.take(mates[2])
         for pieces, matrix in zip(repaired, mates):
-            pieces.append(matrix_texts(matrix))
+            pieces.append(matrix_texts(matrix[changed]))
     texts = [pa.concat_arrays(pieces).take(repaired_no) for pieces in repaired]
     fields = [*figures, *texts[:2], *map(pc.ascii_reverse, texts[2:])]
     return pa.StructArray.from_arrays(fields, FIGURES + REPAIRED_TEXTS, mask=pa.array(figures[1] == 0))

@@ -8,7 +8,7 @@ from clonetally.params import QualityParams
 PHRED_OFFSET = 33
 SOUND = "sound"
 PASS = "pass"
-PRINTABLE = r"\A[!-~]*+\z"
+PRINTABLE = r"\A[!-~]*\z"
 
 
 def record_verdict() -> Column:
@@ -24,7 +24,7 @@ def record_verdict() -> Column:
 
 def count_letters(text: Column | str, letters: str) -> Column:
     """How many characters of an ASCII text are among ``letters``, the inside of a regex class."""
-    return F.octet_length(F.regexp_replace(text, f"[^{letters}]++", ""))
+    return F.octet_length(F.regexp_replace(text, f"[^{letters}]+", ""))
 
 
 def bases_below(quality: int) -> Column:
@@ -39,6 +39,6 @@ def quality_verdict(params: QualityParams) -> Column:
     return (
         F.when(length < params.min_length, "too_short")
         .when(poor * 100 > length * params.max_poor_pct, "low_quality")
-        .when(count_letters("seq", "Nn") > params.max_n, "too_many_n")
+        .when(length - F.expr("octet_length(replace(upper(seq), 'N'))") > params.max_n, "too_many_n")
         .when(length.isNotNull(), PASS)
     )

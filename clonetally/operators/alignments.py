@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small
-from clonetally.functions.dna import BASES, base_count_columns
+from clonetally.functions.dna import BASES, letter_tests
 from clonetally.operators.constructs import usable_templates
 from clonetally.operators.counts import filter_by_length
 from clonetally.params import LengthRange
@@ -104,7 +104,7 @@ def pile_up(steps: DataFrame) -> DataFrame:
         .groupBy("construct", "ref_pos")
         .agg(
             F.expr(f"count_if(NOT {_is('I')}) AS depth"),
-            *base_count_columns("letter"),
+            *[F.expr(f"count_if(letter {test}) AS {name}") for name, test in letter_tests().items()],
             F.expr(f"count_if({_is('D')}) AS n_deleted"),
             F.expr(f"count_if({_is('I')}) AS n_inserted"),
         )

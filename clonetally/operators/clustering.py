@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small, materialize, materialize_counting, tasks_for
 from clonetally.functions.count_tests import stands_apart
-from clonetally.functions.dna import abundance_order, base_count_columns
+from clonetally.functions.dna import abundance_order, letter_tests
 from clonetally.functions.hamming import first_close
 from clonetally.operators.correction import CENTROID
 from clonetally.operators.counts import PER_SAMPLE
@@ -48,7 +48,8 @@ def _split_blocks(members: DataFrame, max_distance: int) -> DataFrame:
 def _compare_within(members: DataFrame, max_distance: int) -> DataFrame:
     """The ``candidate`` that each member has in its block, which is small."""
     ranked = "sort_array(collect_list(struct(-n AS minus_n, barcode, free))) AS members"
-    blocks = members.groupBy(BLOCK).agg(F.expr(ranked)).filter("size(members) > 1")
+    accompanied = members.selectExpr("*", "count(*) OVER (PARTITION BY block_hash) AS alike").filter("alike > 1")
+    blocks = accompanied.groupBy("block_hash", *BLOCK).agg(F.expr(ranked))
     found = """
         inline(transform(members, (own, i) -> struct(
             own.barcode AS barcode, -own.minus_n AS n,
@@ -96,35 +97,66 @@ def cluster_by_hamming(
     return resolve_roots(materialize(forest), PER_SAMPLE).drop("depth")
 
 
-def _letters(members: DataFrame) -> DataFrame:
-    """One row per member and 1-based position ``pos``, with the ``letter`` there."""
-    letters = members.selectExpr(*CLUSTER, "n", "posexplode(split(barcode, '')) AS (pos, letter)")
-    return letters.withColumn("pos", F.col("pos") + 1)
+def _deviations(members: DataFrame) -> DataFrame:
+    """One row per cluster with its size and, by position, the reads ``n`` of each ``letter`` where they vary.
+
+    Members differ from their root in a letter or two, so only those letters are summed; the root's own letter
+    has the remaining reads. Position 0, at which every member counts, gives the totals.
+    """
+    own, original = "substr(barcode, pos, 1)", "substr(root, pos, 1)"
+    positions = "explode(sequence(0, if(barcode = root, 0, length(barcode)))) AS pos"
+    with_original = f"""
+        array_append(others, struct(
+            pos, {original} AS letter, n_reads - aggregate(others.n, 0L, (total, n) -> total + n) AS n))
+    """
+    varying = f"""
+        transform_values(
+            map_from_entries(transform(array_distinct(changes.pos), p -> (p, filter(changes, c -> c.pos = p)))),
+            (pos, others) -> {with_original}) AS varying
+    """
+    return (
+        members.selectExpr(*CLUSTER, "barcode", "n", positions)
+        .filter(f"pos = 0 OR {own} != {original}")
+        .groupBy(*CLUSTER, "pos", F.expr(f"if(pos = 0, '', {own}) AS letter"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("barcodes"))
+        .groupBy("root", "sample_id")
+        .agg(
+            F.max("barcodes").alias("n_barcodes"),
+            F.max("n").alias("n_reads"),
+            F.expr("sort_array(collect_list(struct(pos, letter, n)) FILTER (WHERE pos > 0)) AS changes"),
+        )
+        .selectExpr(*CLUSTER, "n_barcodes", "n_reads", varying)
+    )
 
 
 def base_counts(members: DataFrame) -> DataFrame:
-    """Reads with each base at every position of every cluster."""
-    return _letters(members).groupBy(*CLUSTER, "pos").agg(*base_count_columns("letter", weight="n"))
+    """Reads with each base at every 1-based position of every cluster."""
+    tests = letter_tests()
+    sums = [f"aggregate(filter(letters, x -> x.letter {test}).n, 0L, (a, b) -> a + b) AS {name}" for name, test in tests.items()]
+    return (
+        _deviations(members)
+        .withColumn("varying", F.expr(f"transform_values(varying, (pos, letters) -> struct({', '.join(sums)}))"))
+        .selectExpr("*", "posexplode(split(root, '')) AS (i, letter)")
+        .selectExpr(
+            *CLUSTER,
+            "i + 1 AS pos",
+            *[f"coalesce(varying[i + 1].{name}, if(letter {test}, n_reads, 0)) AS {name}" for name, test in tests.items()],
+        )
+    )
 
 
 def cluster_profiles(members: DataFrame) -> DataFrame:
     """Each cluster's read-weighted consensus (``centre``), its size, and its highest entropy (``score``)."""
-    letters = _letters(members).groupBy(*CLUSTER, "pos", "letter")
-    letters = letters.agg(F.sum("n").alias("n"), F.count("*").alias("barcodes"))
-    positions = letters.repartition(*CLUSTER).groupBy("root", "sample_id", "pos").agg(
-        F.expr("min_by(letter, struct(-n, letter)) AS letter"),
-        F.expr("sum(barcodes) AS barcodes"),
-        F.expr("sum(n) AS n"),
-        F.expr("collect_list(n) AS weights"),
-    )
-    entropy = "aggregate(sort_array(weights), 0D, (bits, weight) -> bits + weight / n * log2(n / weight))"
-    clusters = positions.groupBy("root", "sample_id").agg(
-        F.expr("array_join(sort_array(collect_list(struct(pos, letter))).letter, '') AS centre"),
-        F.expr("max(barcodes) AS n_barcodes"),
-        F.expr("max(n) AS n_reads"),
-        F.expr(f"max({entropy}) AS score"),
+    heaviest = "array_min(transform(varying[i + 1], x -> struct(-x.n, x.letter AS letter))).letter"
+    consensus = f"array_join(transform(split(root, ''), (letter, i) -> coalesce({heaviest}, letter)), '')"
+    entropy = "aggregate(letters.n, 0D, (bits, n) -> bits + n / n_reads * log2(n_reads / n))"
+    return _deviations(members).selectExpr(
+        *CLUSTER,
+        f"if(n_barcodes = 1, root, {consensus}) AS centre",
+        "n_barcodes",
+        "n_reads",
+        f"coalesce(array_max(transform(map_values(varying), letters -> {entropy})), 0) AS score",
     )
-    return clusters.select(*CLUSTER, "centre", "n_barcodes", "n_reads", "score")
 
 
 def method_agreement(corrections: DataFrame, members: DataFrame) -> DataFrame:

@@ -32,11 +32,11 @@ def resolve_roots(nodes: DataFrame, scope: Sequence[str], max_depth: int | None
     chain of any length takes a logarithmic number of passes. With ``max_depth``, rows that lie deeper may
     stop early: their ``depth`` then exceeds it and their ``root`` is just some ancestor.
     """
-    climbing = known = nodes.selectExpr(
+    known = nodes.selectExpr(
         "*", "coalesce(parent, barcode) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS rooted"
     )
     hops = HOPS_PER_PASS if max_depth is None else min(HOPS_PER_PASS, max_depth)
-    arrived, reach = known.limit(0), 1
+    arrived, climbing, reach = known.filter("rooted"), known.filter("NOT rooted"), 1
     while True:
         shortcuts = known.filter("parent IS NOT NULL").selectExpr(
             *scope, "barcode AS source", "root AS target", "depth AS stride", "rooted AS reaches_root"

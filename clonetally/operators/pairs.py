@@ -28,10 +28,9 @@ def pair_mates(records: DataFrame, columns: Sequence[str] = ("seq", "qual"), how
     return mate(1).join(mate(2), PAIR_KEY, how)
 
 
-def sound_pairs(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def sound_pairs(records: DataFrame) -> DataFrame:
     """The pairs whose mates are both sound, in upper case."""
-    reads = sound_records(records).withColumn("seq", F.upper("seq"))
-    return pair_mates(reads, ["seq", "qual", *carried])
+    return pair_mates(sound_records(records).withColumn("seq", F.upper("seq")))
 
 
 def overlap_pairs(pairs: DataFrame, params: MergeParams = MergeParams()) -> DataFrame:

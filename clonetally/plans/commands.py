@@ -14,7 +14,7 @@ from clonetally.operators.summaries import RUN_SAMPLE, summarise_stat_lines
 from clonetally.operators.wide import WideCorrection, column_named, correct_table
 from clonetally.params import CorrectionParams, LengthRange, as_cutoffs
 from clonetally.sources.filesystem import Folder
-from clonetally.sources.results import Output, Published, count_file, fasta_file, publish
+from clonetally.sources.results import Output, Published, count_file, fasta_file, publish, sample_report
 from clonetally.sources.stat_files import parse_stat_files
 
 
@@ -24,7 +24,7 @@ def publish_counts(calls: DataFrame, out_dir: str, lengths: LengthRange = Length
     passing = counting.filter_by_length(calls, lengths)
     outputs = {
         "barcodes_filtered": fasta_file(passing, "call_id", "barcode"),
-        "barcode_stats": Output(counting.barcode_stats(calls, lengths), "tsv"),
+        "barcode_stats": sample_report(counting.barcode_stats(calls, lengths), "tsv"),
         "barcode_counts": count_file(counting.count_barcodes(passing)),
     }
     return publish(out_dir, outputs)
@@ -35,7 +35,7 @@ def correction_outputs(corrections: DataFrame) -> dict[str, Output]:
     return {
         "barcodes_corrected": count_file(corrected_counts(corrections)),
         "barcodes_corrected_low_count": count_file(counts_with_low(corrections)),
-        "correct_stats": Output(correction_counters(corrections)),
+        "correct_stats": sample_report(correction_counters(corrections)),
     }
 
 
@@ -50,7 +50,7 @@ def frequency_outputs(frequencies: DataFrame, cutoff: int) -> dict[str, Output]:
     """Each sample's frequencies from the cutoff up, and how many barcodes those are."""
     return {
         f"barcodes_freq_{cutoff}": Output(counting.apply_cutoff(frequencies, cutoff), order=[F.desc("n"), "barcode"]),
-        f"uniq_barcodes_{cutoff}": Output(counting.unique_barcodes(counting.sweep_cutoffs(frequencies, cutoff))),
+        f"uniq_barcodes_{cutoff}": sample_report(counting.unique_barcodes(counting.sweep_cutoffs(frequencies, cutoff))),
     }
 
 

@@ -12,7 +12,7 @@ from clonetally.operators.extraction import extraction_counters, find_barcodes,
 from clonetally.operators.pairs import merge_counters, merge_pairs, pair_mates
 from clonetally.operators.records import judge_records, read_stats, trim_poly_g
 from clonetally.params import RunParams
-from clonetally.sources.results import Output
+from clonetally.sources.results import Output, sample_report
 
 
 def _screen(records: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def record_reports(outcomes: DataFrame) -> dict[str, Output]:
     is_sound = F.col("verdict") == SOUND
     unsound = records.filter(~is_sound).select("sample_id", "mate", "record_no", "file_path", "content.*", "verdict")
     return {
-        "read_stats": Output(read_stats(records.filter(is_sound), F.col("length")), "tsv"),
+        "read_stats": sample_report(read_stats(records.filter(is_sound), F.col("length")), "tsv"),
         "quarantine": Output(unsound, "parquet", per_sample=False),
     }
 
@@ -74,7 +74,7 @@ def record_reports(outcomes: DataFrame) -> dict[str, Output]:
 def search_reports(outcomes: DataFrame, samples: DataFrame, paired: bool) -> dict[str, Output]:
     """``record_reports`` with each sample's account of merging and extraction."""
     extraction = extraction_counters(outcomes.filter("read_length IS NOT NULL"), samples, "read_length")
-    reports = record_reports(outcomes) | {"extraction_report": Output(extraction, "json")}
+    reports = record_reports(outcomes) | {"extraction_report": sample_report(extraction, "json")}
     if paired:
-        reports["merge_report"] = Output(merge_counters(outcomes.filter("is_pair")), "json")
+        reports["merge_report"] = sample_report(merge_counters(outcomes.filter("is_pair")), "json")
     return reports

@@ -24,7 +24,7 @@ from clonetally.plans.outcomes import pattern_outcomes, record_reports, search_o
 from clonetally.plans.run_folder import RunFolder, Stage
 from clonetally.params import ClusterParams, RunParams
 from clonetally.sources.construct_files import read_sheet_constructs
-from clonetally.sources.results import Output, count_file
+from clonetally.sources.results import Output, count_file, sample_report
 from clonetally.sources.sample_sheet import find_read_files, read_sample_sheet
 from clonetally.sources.sequence_files import read_fastq
 
@@ -104,7 +104,7 @@ def _count(folder: RunFolder, reads: Stage, params: RunParams) -> Stage:
     counts = folder.stage("counts", lambda: {"counts": _working_table(count_barcodes(barcodes))}, reads, **settings)
 
     def files() -> dict[str, Output]:
-        stats = Output(barcode_stats(outcomes, params.lengths), "tsv")
+        stats = sample_report(barcode_stats(outcomes, params.lengths), "tsv")
         return {"barcode_stats": stats, "barcode_counts": count_file(folder.read("counts"))}
 
     folder.stage_in_background("count_files", files, counts)
@@ -131,7 +131,7 @@ def _summarise(folder: RunFolder, last: Stage, accepted: DataFrame, register: Da
         counters = folder.read("correct_stats") if corrected else None
         funnel = sample_summary(accepted, folder.read("read_stats"), folder.read("barcode_stats"), counters)
         summary = materialize(entries.join(funnel, "sample_id"))
-        return {"sample_stats": Output(summary), "all_stats": Output(summary, per_sample=False, order=["sample_id"])}
+        return {"sample_stats": sample_report(summary), "all_stats": Output(summary, per_sample=False, order=["sample_id"])}
 
     folder.wait()
     folder.stage("summary", files, last, register=version)

@@ -8,7 +8,7 @@ from clonetally.operators.lineages import with_register
 from clonetally.operators.mixture import fit_noise_and_signal
 from clonetally.plans.commands import publish_counts, publish_frequency_tables
 from clonetally.queries.inputs import RAW_COUNTS_SQL, output_folder, raw_counts
-from clonetally.sources.results import Output
+from clonetally.sources.results import sample_report
 from clonetally.sources.tables import read_table
 
 
@@ -27,7 +27,7 @@ CALL_COUNTS_SQL = """
 def barcode_length_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lengths of each sample's calls before and after the length filter; also as TSV per sample and stage."""
     stats = materialize(counts.barcode_stats(counts.distinct_calls(read_table(spark, data_dir, "barcode_calls"))))
-    Output(stats, "tsv", subfolders=["stage"]).write(f"{output_folder(spark, out_dir)}/barcode_stats")
+    sample_report(stats, "tsv", subfolders=["stage"]).write(f"{output_folder(spark, out_dir)}/barcode_stats")
     return stats
 
 

@@ -7,7 +7,7 @@ from clonetally.execution import materialize
 from clonetally.operators import constructs, extraction, samples
 from clonetally.operators.counts import filter_by_length
 from clonetally.queries.inputs import SPACER, checked_samples, output_folder
-from clonetally.sources.results import Output, fastq_file, publish
+from clonetally.sources.results import Output, fastq_file, publish, sample_report
 from clonetally.sources.tables import read_table
 
 READ_KEY = ["sample_id", "record_no"]
@@ -60,7 +60,7 @@ def extract_barcodes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Each read's barcode from the strand on which its flanks match better; also as FASTQ per sample."""
     found = extraction.matched(_searched(spark, data_dir))
     found = materialize(found.selectExpr(*READ_KEY, "barcode", "barcode_qual AS qual", "strand", "up_errors", "dn_errors"))
-    export = fastq_file(found.withColumnRenamed("barcode", "seq"), "record_no", regroup=False)
+    export = fastq_file(found.withColumnRenamed("barcode", "seq"), "record_no", spread="as_is")
     export.write(f"{output_folder(spark, out_dir)}/barcodes")
     return found
 
@@ -90,7 +90,7 @@ def extraction_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     accepted = materialize(accepted)
     searched = extraction.find_barcodes(samples.attach_flanks(reads, accepted))
     report = materialize(extraction.extraction_counters(searched, accepted))
-    Output(report, "json").write(f"{output_folder(spark, out_dir)}/extraction_report")
+    sample_report(report, "json").write(f"{output_folder(spark, out_dir)}/extraction_report")
     return report
 
 

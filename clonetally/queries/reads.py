@@ -7,7 +7,7 @@ from clonetally.execution import materialize
 from clonetally.operators import pairs, records
 from clonetally.operators.sketches import estimate_duplication
 from clonetally.queries.inputs import SOUND_READS_SQL, output_folder, sound_reads
-from clonetally.sources.results import Output, fastq_file
+from clonetally.sources.results import Output, fastq_file, sample_report
 from clonetally.sources.tables import read_table
 
 RECORD_KEY = ["sample_id", "mate", "record_no"]
@@ -38,7 +38,7 @@ RECORD_VERDICTS_SQL = """
 def read_length_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number and lengths of every read file's sound records, published as TSV per sample."""
     stats = materialize(records.read_stats(sound_reads(spark, data_dir)))
-    Output(stats, "tsv").write(f"{output_folder(spark, out_dir)}/read_stats")
+    sample_report(stats, "tsv").write(f"{output_folder(spark, out_dir)}/read_stats")
     return stats
 
 
@@ -65,7 +65,7 @@ def filter_read_quality(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every sound record's quality verdict; those that pass are exported as FASTQ per sample and mate."""
     reads = sound_reads(spark, data_dir)
     name = F.coalesce(F.regexp_replace("title", r"\A@", ""), F.expr("string(record_no)"))
-    export = fastq_file(records.filter_by_quality(reads), name, subfolders=["mate"], regroup=False)
+    export = fastq_file(records.filter_by_quality(reads), name, subfolders=["mate"], spread="as_is")
     export.write(f"{output_folder(spark, out_dir)}/filtered_reads")
     return records.judge_quality(reads).select(*RECORD_KEY, "verdict")
 
@@ -146,7 +146,7 @@ def merge_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """How many pairs of each sample merged, why others did not, and what was repaired; also as JSON."""
     # Under the default thresholds an overlap is longer than the shortest read allowed.
     report = materialize(pairs.merge_counters(pairs.merge_pairs(_sound_pairs(spark, data_dir))).drop("too_short"))
-    Output(report, "json").write(f"{output_folder(spark, out_dir)}/merge_report")
+    sample_report(report, "json").write(f"{output_folder(spark, out_dir)}/merge_report")
     return report
 
 

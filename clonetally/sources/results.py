@@ -7,6 +7,7 @@ many part files; if the output is ordered, they are in the order of their names.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from clonetally.execution import concurrently
 
 SAMPLE_FOLDER = "sample"
+Spread = Literal["balanced", "by_sample", "as_is"]
 
 _EXACT_TEXT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Each format's Spark data source and options.
@@ -63,8 +65,9 @@ class Published:
 class Output:
     """A table and how to write it.
 
-    Unless it has an ``order``, per-sample output is first regrouped into few, evenly sized files. Set
-    ``regroup`` to false to spare that shuffle where each task sees only a few samples anyway.
+    Unless it has an ``order``, ``spread`` says how per-sample output is dealt out to the writing tasks:
+    ``balanced`` regroups it into few, evenly sized files; ``by_sample`` suits reports of a few rows per sample;
+    ``as_is`` spares the shuffle where each task sees only a few samples anyway.
     """
 
     frame: DataFrame
@@ -72,7 +75,7 @@ class Output:
     per_sample: bool = True
     order: Sequence[Column | str] = ()
     subfolders: Sequence[str] = ()
-    regroup: bool = True
+    spread: Spread = "balanced"
 
     def write(self, path: str) -> Published:
         """Write to a folder that does not exist yet."""
@@ -82,8 +85,10 @@ class Output:
             frame = frame.drop("sample_id") if self.format in ("headerless_tsv", "text") else frame
         if self.order:
             frame = frame.orderBy(*folders, *self.order)
-        elif folders and self.regroup:
+        elif folders and self.spread == "balanced":
             frame = frame.hint("rebalance", *folders)
+        elif folders and self.spread == "by_sample":
+            frame = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *folders)
         source, options = FORMATS[self.format]
         frame.write.format(source).options(**options).partitionBy(*folders).save(path)
         return Published(path, self.format, self.frame.schema.toNullable().toDDL())
@@ -96,6 +101,11 @@ def publish(out_dir: str, outputs: Mapping[str, Output]) -> dict[str, Published]
     return dict(zip(outputs, concurrently(spark, *writes)))
 
 
+def sample_report(figures: DataFrame, format: str = "csv", subfolders: Sequence[str] = ()) -> Output:
+    """A table with a few rows per sample, as one small file each."""
+    return Output(figures, format, subfolders=subfolders, spread="by_sample")
+
+
 def count_file(counts: DataFrame) -> Output:
     """A count table as ``barcode<TAB>count`` lines per sample, by descending count."""
     return Output(counts.select("sample_id", "barcode", "n"), "headerless_tsv", order=[F.desc("n"), "barcode"])
@@ -105,10 +115,10 @@ def _name_line(mark: str, name: Column | str) -> Column:
     return F.concat(F.lit(mark), F.regexp_replace(F.concat_ws("", name), r"[\r\n]", " "))
 
 
-def fastq_file(reads: DataFrame, name: Column | str, subfolders: Sequence[str] = (), regroup: bool = True) -> Output:
+def fastq_file(reads: DataFrame, name: Column | str, subfolders: Sequence[str] = (), spread: Spread = "balanced") -> Output:
     """The ``seq`` and ``qual`` of reads as four-line FASTQ per sample."""
     record = F.concat_ws("\n", _name_line("@", name), "seq", F.lit("+"), "qual").alias("value")
-    return Output(reads.select("sample_id", *subfolders, record), "text", subfolders=subfolders, regroup=regroup)
+    return Output(reads.select("sample_id", *subfolders, record), "text", subfolders=subfolders, spread=spread)
 
 
 def fasta_file(reads: DataFrame, name: Column | str, seq: str = "seq") -> Output:

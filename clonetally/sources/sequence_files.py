@@ -52,13 +52,16 @@ def read_fastq(files: DataFrame) -> DataFrame:
     is_whole = "startswith(separator, '+') AND " + " AND ".join(f"is_valid_utf8({name})" for name in FASTQ_LINES)
     complaint = "concat('malformed FASTQ record ', record_no, ' in ', file_path)"
     texts = [f"{without_trailing_blanks(name)} AS {name}" for name in ("title", "seq", "qual")]
-    return (
-        _numbered_lines(files)
-        .groupBy(F.expr("line_no div 4 + 1 AS record_no"), "sample_id", "mate", "file_path")
-        .agg(*map(F.expr, slots))
-        .filter(f"assert_true({is_whole}, {complaint}) IS NULL")
-        .selectExpr("sample_id", "mate", "record_no", "file_path", *texts)
+    lines = _numbered_lines(files).withColumn("record_no", F.expr("line_no div 4 + 1"))
+    # Each mate is grouped by the very key that pairs it, so the join that follows needs no shuffle of its own.
+    first, second = (
+        lines.filter(F.col("mate") == mate)
+        .groupBy("sample_id", "record_no")
+        .agg(F.lit(mate).alias("mate"), F.max("file_path").alias("file_path"), *map(F.expr, slots))
+        for mate in (1, 2)
     )
+    records = first.union(second).filter(f"assert_true({is_whole}, {complaint}) IS NULL")
+    return records.selectExpr("sample_id", "mate", "record_no", "file_path", *texts)
 
 
 def fasta_fields(record: str) -> list[Column]:

@@ -1,21 +1,50 @@
 """Merging and counting a stream of read records (``fastq_records``)."""
 
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clonetally.execution import broadcast_if_small
 from clonetally.operators.counts import add_frequency, apply_cutoff, count_barcodes, filter_by_length
 from clonetally.operators.extraction import find_barcodes
-from clonetally.operators.pairs import merge_pairs, passing, sound_pairs
-from clonetally.operators.records import unsound_records
+from clonetally.operators.pairs import PAIR_KEY, merge_pairs, passing
+from clonetally.operators.records import sound_records, unsound_records
 from clonetally.operators.samples import first_reads
 from clonetally.params import LengthRange, MergeParams, QualityParams, SearchParams
 from clonetally.sources.tables import SCHEMAS as TABLE_SCHEMAS
 from clonetally.streaming.job import StreamJob
 
+RECORDS_PER_STRETCH = 4096
+MATE_COLUMNS = {"seq": "string", "qual": "string", "landed": "bigint"}
+PAIRS_SCHEMA = "sample_id string, record_no bigint, " + ", ".join(
+    f"{name}{mate} {kind}" for mate in (1, 2) for name, kind in MATE_COLUMNS.items()
+)
+
+
+def _pair_stretch(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pair the new and the waiting mates of one stretch of a sample's files, and keep the lone ones waiting."""
+    waiting = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
+    mates = pd.concat([*waiting, *arrivals], ignore_index=True)
+    lone = mates.drop_duplicates("record_no", keep=False).reset_index(drop=True)
+    if len(lone):
+        lone.to_feather(saved := io.BytesIO())
+        state.update((saved.getvalue(),))
+    else:
+        state.remove()
+    first, second = (mates[mates["mate"] == mate].drop(columns=["mate", "stretch"]) for mate in (1, 2))
+    yield first.merge(second, on=PAIR_KEY, suffixes=("1", "2"))
+
 
 class MergedPairs(StreamJob):
-    """Merges each pair once both mates are there. Mates wait in the state of a stream-stream join."""
+    """Merges each pair once both mates are there.
+
+    A stream-stream join without a time limit would keep every read forever. Here a mate is in the state only
+    while it waits, together with the others of its stretch of ``RECORDS_PER_STRETCH`` places in the files.
+    """
 
     SCHEMAS = {"merged": "sample_id string, record_no bigint, seq string, qual string, completed_at timestamp"}
 
@@ -26,11 +55,21 @@ class MergedPairs(StreamJob):
         self.params, self.quality = params, quality
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return sound_pairs(stream, carried=["landed_at"])
+        mates = sound_records(stream.filter("mate IN (1, 2)")).selectExpr(
+            *PAIR_KEY,
+            f"record_no div {RECORDS_PER_STRETCH} AS stretch",
+            "mate",
+            "upper(seq) AS seq",
+            "qual",
+            "unix_micros(landed_at) AS landed",
+        )
+        return mates.groupBy("sample_id", "stretch").applyInPandasWithState(
+            _pair_stretch, PAIRS_SCHEMA, "waiting binary", "append", GroupStateTimeout.NoTimeout
+        )
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         merged = passing(merge_pairs(batch, self.params, self.quality))
-        completed_at = "greatest(landed_at1, landed_at2) AS completed_at"
+        completed_at = "timestamp_micros(greatest(landed1, landed2)) AS completed_at"
         return {"merged": merged.selectExpr("sample_id", "record_no", "seq", "qual", completed_at)}
 
     def merged(self) -> DataFrame:
