@@ -3,6 +3,7 @@
 import math
 import random
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,16 @@ def mutate(generator: random.Random, text: str, edits: int = 1, letters: str = "
         added, removed = generator.choice([(1, 1), (1, 1), (1, 0), (0, 1)])
         text = text[:place] + random_bases(generator, added, letters) + text[place + removed :]
     return text
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session, so that the settings reach no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def text_in(folder: Path) -> str:
+    """The content of all part files under a folder, in the order of their paths."""
+    return "".join(file.read_text() for file in sorted(folder.rglob("part-*")))
