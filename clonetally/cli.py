@@ -5,14 +5,15 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clonetally.operators.counts import sum_lines
+from clonetally.operators.counts import count_barcodes, sum_lines
 from clonetally.params import ClusterParams, CorrectionParams, LengthRange, RunParams, SearchParams
 from clonetally.plans import commands
 from clonetally.plans.runs import RunInputs, default_out_dir, run_samples, run_split_barcodes
 from clonetally.session import build_session
-from clonetally.sources.results import Published
-from clonetally.sources.sequence_files import read_count_file
+from clonetally.sources.results import count_file, publish, read_count_folder
+from clonetally.sources.sequence_files import read_count_file, read_fasta
 from clonetally.sources.stat_files import read_stat_folders
 
 SWITCH = argparse.BooleanOptionalAction
@@ -47,7 +48,7 @@ def _sheet_inputs(spark: SparkSession, options: argparse.Namespace) -> RunInputs
 def _counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.sample:
         return sum_lines(read_count_file(spark, options.path, options.sample))
-    return sum_lines(Published(options.path, "headerless_tsv", "sample_id string, barcode string, read_count bigint").read(spark))
+    return sum_lines(read_count_folder(spark, options.path))
 
 
 def _correction(options: argparse.Namespace) -> CorrectionParams:
@@ -76,6 +77,12 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     run_split_barcodes(_sheet_inputs(spark, options), options.outdir, options.spacer, params)
 
 
+def _count(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the distinct barcodes in one sample's FASTA files."""
+    barcodes = read_fasta(spark, options.path).select(F.lit(options.sample), "seq").toDF("sample_id", "barcode")
+    publish(options.outdir, {"barcode_counts": count_file(count_barcodes(barcodes))})
+
+
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold the sequencing errors in count files into their true barcodes."""
     commands.publish_corrections(_counts(spark, options), options.outdir, _correction(options))
@@ -99,14 +106,19 @@ def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
     commands.publish_stat_summary(read_stat_folders(spark, options.path), options.outdir)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather the summaries and count histograms of finished runs, ready for charts."""
+    commands.publish_report(spark, options.path, options.outdir, options.cutoff, options.bin_width)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All commands with their typed options and defaults."""
     parser = argparse.ArgumentParser(prog="clonetally", description="DNA barcode analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *option_sets: Callable) -> Callable:
-        formatter = argparse.ArgumentDefaultsHelpFormatter
-        subparser = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__, formatter_class=formatter)
+        subparser = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subparser.formatter_class = argparse.ArgumentDefaultsHelpFormatter
         subparser.set_defaults(action=action)
         for add_options in option_sets:
             add_options(subparser)
@@ -131,6 +143,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("--cluster-error-rate", type=float, default=ClusterParams.error_rate, help="assumed sequencing error rate")
     add("--z-score", type=float, default=ClusterParams.z_score, help="excess of reads that keeps a barcode apart")
 
+    add = command("count", _count)
+    add("path", nargs="+", help="plain or gzip FASTA files of extracted barcodes")
+    add("--sample", required=True, help="the sample that the files belong to")
+    add("--outdir", required=True, help="output folder")
+
     command("correct", _correct, _add_count_options, _add_correction_options)
 
     add = command("frequencies", _frequencies, _add_count_options)
@@ -151,6 +168,12 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("summarise", _summarise)
     add("path", nargs="+", help="run folders, each with a subfolder of statistics files per sample")
     add("--outdir", required=True, help="output folder")
+
+    add = command("report", _report)
+    add("path", nargs="+", help="output folders of the run command")
+    add("--outdir", required=True, help="output folder")
+    add("--cutoff", type=int, default=RunParams.cutoffs, help="which of the published cutoffs to describe")
+    add("--bin-width", type=int, default=10, help="reads per histogram bin")
     return parser
 
 

@@ -59,7 +59,8 @@ def _repair(mates: list[np.ndarray], offsets: np.ndarray, params: MergeParams) -
     seq1, qual1, seq2, qual2 = mates
     poor, confident = params.poor_quality + PHRED_OFFSET, params.confident_quality + PHRED_OFFSET
     n_pairs, width = seq1.shape
-    facing = sliding_window_view(np.pad(seq2, ((0, 0), (width, width))), width, axis=1)[np.arange(n_pairs), width - offsets]
+    every_shift = sliding_window_view(np.pad(seq2, ((0, 0), (width, width))), width, axis=1)
+    facing = every_shift[np.arange(n_pairs), width - offsets]
     pair, place = np.nonzero((seq1 != facing) & (seq1 > 0) & (facing > 0))
     at1, at2 = (pair, place), (pair, place - offsets[pair])
     fix1 = (qual1[at1] <= poor) & (qual2[at2] >= confident)

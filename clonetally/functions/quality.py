@@ -1,4 +1,4 @@
-"""Expressions that judge a read from its ``seq`` and Phred+33 ``qual`` columns."""
+"""Expressions that assess a read from its ``seq`` and Phred+33 ``qual`` columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

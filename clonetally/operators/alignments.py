@@ -76,30 +76,33 @@ def _placed(steps: DataFrame, operations: str) -> DataFrame:
 
 def project_bases(steps: DataFrame) -> DataFrame:
     """The ``bases`` that each valid alignment puts at each position; insertions precede the position's own."""
-    runs = _placed(steps, "M=XI").groupBy("alignment_id", "ref_pos").agg(
-        F.expr(f"sort_array(collect_list(struct(step_no, bases)) FILTER (WHERE {_is('I')})) AS insertions"),
-        F.expr(f"max(bases) FILTER (WHERE {_is('M=X')}) AS own"),
-    )
+    insertions = f"sort_array(collect_list(struct(step_no, bases)) FILTER (WHERE {_is('I')}))"
     return (
-        runs.selectExpr("alignment_id", "ref_pos", "own", "array_join(insertions.bases, '') AS inserted")
-        .selectExpr("* EXCEPT (own)", "posexplode_outer(split(own, '')) AS (i, base)")
+        _placed(steps, "M=XI")
+        .groupBy("alignment_id", "ref_pos")
+        .agg(
+            F.expr(f"array_join({insertions}.bases, '') AS inserted"),
+            F.expr(f"max(bases) FILTER (WHERE {_is('M=X')}) AS own"),
+        )
+        .selectExpr("alignment_id", "ref_pos", "inserted", "posexplode_outer(split(own, '')) AS (i, base)")
         .selectExpr(
-            "alignment_id", "ref_pos + coalesce(i, 0) AS ref_pos", "if(i > 0, base, concat_ws('', inserted, base)) AS bases"
+            "alignment_id",
+            "ref_pos + coalesce(i, 0) AS ref_pos",
+            "if(i > 0, base, concat_ws('', inserted, base)) AS bases",
         )
     )
 
 
 def pile_up(steps: DataFrame) -> DataFrame:
     """Per construct position, the alignments with each base, a deletion, or an insertion ahead of it."""
-    inserts_again = f"""
-        {_is("I")} AND ref_pos <=> lag(if({_is("I")}, ref_pos, NULL)) OVER (PARTITION BY alignment_id ORDER BY step_no)
-    """
-    letters = "coalesce(split(bases, ''), array_repeat(string(NULL), last_pos - ref_pos + 1))"
+    last_insertion = f"lag(if({_is('I')}, ref_pos, NULL)) OVER (PARTITION BY alignment_id ORDER BY step_no)"
+    # One entry per position that the step touches; only a read's own bases have a letter.
+    letters = f"if({_is('M=X')}, split(bases, ''), array_repeat(string(NULL), last_pos - ref_pos + 1))"
     return (
         _placed(steps.filter("construct IS NOT NULL"), "M=XID")
-        .withColumn("inserts_again", F.expr(inserts_again))
+        .withColumn("inserts_again", F.expr(f"{_is('I')} AND ref_pos <=> {last_insertion}"))
         .filter("NOT inserts_again")
-        .selectExpr("construct", "ref_pos", "op_code", f"posexplode(if({_is('I')}, array(NULL), {letters})) AS (i, base)")
+        .selectExpr("construct", "ref_pos", "op_code", f"posexplode({letters}) AS (i, base)")
         .selectExpr("construct", "ref_pos + i AS ref_pos", "op_code", "upper(base) AS letter")
         .groupBy("construct", "ref_pos")
         .agg(
@@ -114,9 +117,9 @@ def pile_up(steps: DataFrame) -> DataFrame:
 def call_variants(pileup: DataFrame, constructs: DataFrame, min_reads: int = 2, min_pct: int = 20) -> DataFrame:
     """Alleles other than the designed base that enough alignments show. Ambiguous positions are left out."""
     alleles = {base: f"n_{base.lower()}" for base in BASES} | {DELETED: "n_deleted"}
-    stacked = f"stack({len(alleles)}, {', '.join(f'{allele!r}, {n}' for allele, n in alleles.items())}) AS (allele, n)"
+    counts = [F.col(column).alias(allele) for allele, column in alleles.items()]
     return (
-        pileup.selectExpr("construct", "ref_pos", "depth", stacked)
+        pileup.unpivot(["construct", "ref_pos", "depth"], counts, "allele", "n")
         .filter((F.col("n") >= min_reads) & (F.col("n") * 100 >= F.col("depth") * min_pct))
         .join(constructs.select("construct", "seq"), "construct")
         .withColumn("design_base", F.expr("upper(substr(seq, ref_pos, 1))"))
@@ -149,6 +152,27 @@ def _with_barcode(steps: DataFrame, constructs: DataFrame, lengths: LengthRange)
     return filter_by_length(spanning, lengths)
 
 
+def _step_events() -> str:
+    """SQL for what a step contributes to its clone: a list of ``pos``, ``design_base``, ``shown`` and ``n``.
+
+    An event with an empty ``shown`` changes the depth from ``pos`` on, or at position 0 counts the alignment.
+    """
+    depth_changes = {"ref_pos": "1", "last_pos + 1L": "-1", "0": "int(is_first)"}
+    ends = [f"(bigint({pos}) AS pos, '' AS design_base, '' AS shown, {n} AS n)" for pos, n in depth_changes.items()]
+    differences = f"""
+        filter(
+            transform(
+                zip_with(split(design, ''), coalesce(split(bases, ''), array()), (planned, own) -> (planned, own)),
+                (cell, i) -> (
+                    bigint(ref_pos + i) AS pos,
+                    upper(cell.planned) AS design_base,
+                    coalesce(upper(cell.own), '{DELETED}') AS shown,
+                    1 AS n)),
+            event -> event.design_base != event.shown AND event.design_base IN {tuple(BASES)})
+    """
+    return f"concat(array({', '.join(ends)}), if(upper(bases) = upper(design), array(), {differences}))"
+
+
 def clone_variants(
     steps: DataFrame, constructs: DataFrame, lengths: LengthRange = LengthRange(), min_reads: int = 2
 ) -> DataFrame:
@@ -158,32 +182,21 @@ def clone_variants(
     gives the depth, so a clone's rows are bounded by its construct's length, however many reads it has.
     """
     clone = ["barcode", "construct"]
-    differences = f"""
-        filter(
-            transform(arrays_zip(split(design, ''), coalesce(split(bases, ''), array())), (pair, i) -> struct(
-                bigint(ref_pos + i) AS pos, upper(pair['0']) AS design_base,
-                coalesce(upper(pair['1']), '{DELETED}') AS shown, 1 AS n)),
-            cell -> cell.design_base != cell.shown AND cell.design_base IN ({", ".join(map(repr, BASES))}))
+    depth = "sum(if(shown = '' AND pos > 0, n, 0)) OVER (PARTITION BY barcode, construct ORDER BY pos)"
+    variants = f"""
+        collect_list((pos, design_base || pos || shown AS name))
+        FILTER (WHERE shown != '' AND n >= {min_reads:d} AND 2 * n > depth)
     """
-
-    def depth_change(pos: str, change: str) -> str:
-        return f"struct(bigint({pos}) AS pos, '' AS design_base, '' AS shown, {change} AS n)"
-
-    # Position 0 counts the alignments.
-    ends = [depth_change("ref_pos", "1"), depth_change("last_pos + 1L", "-1"), depth_change("0", "int(is_first)")]
-    events = f"concat(array({', '.join(ends)}), if(bases = design, array(), {differences}))"
-    depth = f"sum(if(shown = '' AND pos > 0, n, 0)) OVER (PARTITION BY {', '.join(clone)} ORDER BY pos)"
-    variant = f"if(shown != '' AND n >= {min_reads:d} AND 2 * n > depth, struct(pos, design_base || pos || shown AS name), NULL)"
     return (
         _with_barcode(steps, constructs, lengths)
-        .selectExpr(*clone, f"inline({events})")
+        .selectExpr(*clone, f"inline({_step_events()})")
         .groupBy(*clone, "pos", "design_base", "shown")
         .agg(F.sum("n").alias("n"))
         .withColumn("depth", F.expr(depth))
         .groupBy(clone)
         .agg(
             F.expr("sum(if(pos = 0, n, 0)) AS n_alignments"),
-            F.expr(f"array_join(sort_array(collect_list({variant})).name, ',') AS variants"),
+            F.expr(f"array_join(sort_array({variants}).name, ',') AS variants"),
         )
         .filter(F.col("n_alignments") >= min_reads)
         .select("construct", "barcode", "n_alignments", "variants")

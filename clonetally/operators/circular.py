@@ -26,7 +26,8 @@ def reorient(reads: DataFrame, constructs: DataFrame) -> DataFrame:
     ``no_anchor`` or ``unplaced``, and then the read is left as it is.
     """
     pieces = f"transform(sequence(0, {PIECES - 1}), i -> substr(anchor, i * {PIECE_LENGTH} + 1, {PIECE_LENGTH}))"
-    anchors = constructs.filter(F.length("anchor") >= PIECES * PIECE_LENGTH).selectExpr("construct", f"{pieces} AS pieces")
+    long_enough = constructs.filter(F.length("anchor") >= PIECES * PIECE_LENGTH)
+    anchors = long_enough.selectExpr("construct", f"{pieces} AS pieces")
     undecided = F.size("forward_votes") < MIN_VOTES
     turned = """
         struct(

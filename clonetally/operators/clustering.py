@@ -131,17 +131,15 @@ def _deviations(members: DataFrame) -> DataFrame:
 
 def base_counts(members: DataFrame) -> DataFrame:
     """Reads with each base at every 1-based position of every cluster."""
-    tests = letter_tests()
-    sums = [f"aggregate(filter(letters, x -> x.letter {test}).n, 0L, (a, b) -> a + b) AS {name}" for name, test in tests.items()]
+    sums, counts = [], []
+    for name, test in letter_tests().items():
+        sums.append(f"aggregate(filter(letters, x -> x.letter {test}).n, 0L, (total, n) -> total + n) AS {name}")
+        counts.append(f"coalesce(varying[i + 1].{name}, if(letter {test}, n_reads, 0)) AS {name}")
     return (
         _deviations(members)
         .withColumn("varying", F.expr(f"transform_values(varying, (pos, letters) -> struct({', '.join(sums)}))"))
         .selectExpr("*", "posexplode(split(root, '')) AS (i, letter)")
-        .selectExpr(
-            *CLUSTER,
-            "i + 1 AS pos",
-            *[f"coalesce(varying[i + 1].{name}, if(letter {test}, n_reads, 0)) AS {name}" for name, test in tests.items()],
-        )
+        .selectExpr(*CLUSTER, "i + 1 AS pos", *counts)
     )
 
 

@@ -3,9 +3,10 @@
 A count table has ``sample_id``, ``barcode`` and a positive ``n``, with one row per sample and barcode.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small, materialize
@@ -75,6 +76,12 @@ def sweep_cutoffs(frequencies: DataFrame, cutoffs: int | Iterable[int]) -> DataF
     return frequencies.select(each, "*").filter("n >= cutoff")
 
 
+def stack_cutoffs(frequencies: Mapping[int, DataFrame]) -> DataFrame:
+    """The tables of several cutoffs as one, with a leading ``cutoff`` column."""
+    tagged = [table.select(F.lit(cutoff).alias("cutoff"), "*") for cutoff, table in frequencies.items()]
+    return reduce(DataFrame.unionByName, tagged)
+
+
 def unique_barcodes(swept: DataFrame) -> DataFrame:
     """How many barcodes each sample keeps at each cutoff."""
     return swept.groupBy("sample_id", "cutoff").agg(F.count("*").alias("num_uniq_bc"))

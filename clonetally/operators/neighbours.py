@@ -42,30 +42,37 @@ def deletion_keys(counts: DataFrame) -> DataFrame:
 
 
 def key_owners(counts: DataFrame, scope: Sequence[str] = PER_SAMPLE) -> DataFrame:
-    """Each barcode's shared keys and its own key, with their number of ``holders`` and their ``owner``.
+    """Each barcode's shared keys, with their number of ``holders`` and their ``owner``.
 
-    The owner is the key's leading barcode, as an ``abundance_order`` value. Keys are shuffled once, by
-    their hash. Nine in ten have a hash of their own and end there, after a cheap sort on integers; only the
-    rest are spelled out and grouped by their text, so a collision changes nothing.
+    The owner is the key's leading barcode, as an ``abundance_order`` value. Every barcode also has one row
+    with a null key, which it holds and owns alone.
+
+    Nine keys in ten are not shared. To find the others, only a hash and a row number are shuffled for each
+    key. Those that meet an equal hash are then spelled out and grouped by their text, so a collision of hashes
+    changes nothing.
     """
-    counts, n_keys = materialize_counting(counts.select(*scope, "barcode", "n"), F.length("barcode"))
+    columns = [*scope, "barcode", "n"]
+    numbered = counts.selectExpr(*columns, "monotonically_increasing_id() AS row_id")
+    numbered, n_keys = materialize_counting(numbered, F.length("barcode"))
     tasks = tasks_for(counts.sparkSession, n_keys)
-    spread = counts.repartition(tasks, "barcode", *scope).withColumn("scope_hash", F.xxhash64(F.lit(0), *scope))
-    same_key = Window.partitionBy("key_hash", "key", *scope)
-    return (
-        _with_cuts(spread)
-        .selectExpr(*counts.columns, "cut", f"{_on_letters(f'xxhash64(scope_hash, {KEY})')} AS key_hash")
+    spread = numbered.repartition(tasks, "row_id")
+    suspects = (
+        _with_cuts(spread.withColumn("scope_hash", F.xxhash64(F.lit(0), *scope)))
+        .selectExpr("row_id", "cut", f"{_on_letters(f'xxhash64(scope_hash, {KEY})')} AS key_hash")
         .repartition(tasks, "key_hash")
         .selectExpr("*", "count(*) OVER (PARTITION BY key_hash) AS alike")
-        .filter("alike > 1 OR cut = 0")
+        .filter("alike > 1")
+    )
+    same_key = Window.partitionBy("key_hash", "key", *scope)
+    shared = (
+        suspects.repartition(tasks, "row_id")
+        .join(spread.hint("shuffle_hash"), "row_id")
+        .repartition(tasks, "key_hash")
         .selectExpr("*", f"{KEY.format('barcode')} AS key")
-        .select(
-            *counts.columns,
-            "key",
-            F.count("*").over(same_key).alias("holders"),
-            F.min(abundance_order()).over(same_key).alias("owner"),
-        )
+        .select(*columns, "key", F.count("*").over(same_key), F.min(abundance_order()).over(same_key))
     )
+    alone = numbered.select(*columns, F.lit(None), F.lit(1), abundance_order())
+    return shared.union(alone).toDF(*columns, "key", "holders", "owner")
 
 
 def leading_neighbours(counts: DataFrame, scope: Sequence[str] = PER_SAMPLE, rare_below: Column | int = 0) -> DataFrame:

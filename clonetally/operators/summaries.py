@@ -2,22 +2,34 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RUN_SAMPLE = ["run_name", "sample_id"]
 
-# Each figure of a summary: the statistics file and column that it comes from, and its chart and caption.
-FIGURES = {
-    "total_reads": ("read_stats.tsv", "num_seqs", "totals", "Total reads"),
-    "barcodes_extracted": ("barcode_stats.tsv", "num_seqs", "totals", "Barcodes extracted"),
-    "barcodes_passed": ("barcodes_filtered_stats.tsv", "num_seqs", "totals", "Barcodes passed size filters"),
-    "unique_barcodes": ("correct_stats.csv", "n_unique", "barcodes", "Unique Barcodes"),
-    "true_barcodes": ("correct_stats.csv", "n_true_bcs", "barcodes", "Num True Barcodes"),
-    "corrected_barcodes": ("correct_stats.csv", "n_corrected", "barcodes", "Barcodes Corrected"),
+
+class Figure(NamedTuple):
+    """A summary column: the statistics file and column that it comes from, and how a chart shows it."""
+
+    file_name: str
+    column: str
+    chart: str
+    caption: str
+
+
+READ_FIGURES = {
+    "total_reads": Figure("read_stats.tsv", "num_seqs", "totals", "Total reads"),
+    "barcodes_extracted": Figure("barcode_stats.tsv", "num_seqs", "totals", "Barcodes extracted"),
+    "barcodes_passed": Figure("barcodes_filtered_stats.tsv", "num_seqs", "totals", "Barcodes passed size filters"),
+}
+CORRECTION_FIGURES = {
+    "unique_barcodes": Figure("correct_stats.csv", "n_unique", "barcodes", "Unique Barcodes"),
+    "true_barcodes": Figure("correct_stats.csv", "n_true_bcs", "barcodes", "Num True Barcodes"),
+    "corrected_barcodes": Figure("correct_stats.csv", "n_corrected", "barcodes", "Barcodes Corrected"),
 }
-REQUIRED = ("total_reads", "barcodes_extracted", "barcodes_passed")
+FIGURES = READ_FIGURES | CORRECTION_FIGURES
 PERCENTAGE = "try_divide(100D * barcodes_passed, total_reads) AS pct_with_barcodes"
 
 
@@ -25,15 +37,18 @@ def sample_summary(
     samples: DataFrame, read_stats: DataFrame, barcode_stats: DataFrame, correction_stats: DataFrame | None = None
 ) -> DataFrame:
     """One row for each of ``samples``, with zeros where nothing was found. Reads are counted as pairs."""
-    reads = read_stats.filter("mate = 1").selectExpr("sample_id", "num_seqs AS total_reads")
-    extracted = barcode_stats.filter("stage = 'extracted'").selectExpr("sample_id", "num_seqs AS barcodes_extracted")
-    passed = barcode_stats.filter("stage = 'filtered'").selectExpr("sample_id", "num_seqs AS barcodes_passed")
-    parts, optional = [samples.select("sample_id"), reads, extracted, passed], []
-    if correction_stats is not None:
-        optional = [name for name in FIGURES if name not in REQUIRED]
-        parts.append(correction_stats.selectExpr("sample_id", *[f"{FIGURES[name][1]} AS {name}" for name in optional]))
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*REQUIRED, *optional)]
-    return stack_tables(parts).groupBy("sample_id").agg(*sums).selectExpr("sample_id", *REQUIRED, PERCENTAGE, *optional)
+    parts = [
+        samples.select("sample_id"),
+        read_stats.filter("mate = 1").selectExpr("sample_id", "num_seqs AS total_reads"),
+        barcode_stats.filter("stage = 'extracted'").selectExpr("sample_id", "num_seqs AS barcodes_extracted"),
+        barcode_stats.filter("stage = 'filtered'").selectExpr("sample_id", "num_seqs AS barcodes_passed"),
+    ]
+    optional = {} if correction_stats is None else CORRECTION_FIGURES
+    if optional:
+        parts.append(correction_stats.withColumnsRenamed({figure.column: name for name, figure in optional.items()}))
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in READ_FIGURES | optional]
+    funnel = stack_tables(parts).groupBy("sample_id").agg(*sums)
+    return funnel.selectExpr("sample_id", *READ_FIGURES, PERCENTAGE, *optional)
 
 
 def summarise_stat_lines(lines: DataFrame) -> DataFrame:
@@ -41,26 +56,26 @@ def summarise_stat_lines(lines: DataFrame) -> DataFrame:
 
     A figure is the value on which all lines of its file agree, so two mates count once; otherwise it is null.
     """
-    figures, problems = [], []
-    for name, (file_name, column, _, _) in FIGURES.items():
-        of_file = f"FILTER (WHERE file_name = '{file_name}')"
-        low, high = f"min({column}) {of_file}", f"max({column}) {of_file}"
-        agreed = f"{low} = {high} AND bool_and({column} IS NOT NULL) {of_file}"
-        figures.append(F.expr(f"if({agreed}, {low}, NULL) AS {name}"))
-        if name in REQUIRED:
+    values, problems = [], []
+    for name, figure in FIGURES.items():
+        of_file = f"FILTER (WHERE file_name = '{figure.file_name}')"
+        low, high = f"min({figure.column}) {of_file}", f"max({figure.column}) {of_file}"
+        agreed = f"{low} = {high} AND bool_and({figure.column} IS NOT NULL) {of_file}"
+        values.append(F.expr(f"if({agreed}, {low}, NULL) AS {name}"))
+        if name in READ_FIGURES:
             problems.append(
-                f"CASE WHEN {agreed} THEN NULL WHEN {low} < {high} THEN 'unequal counts in {file_name}' "
-                f"ELSE 'no usable {file_name}' END"
+                f"CASE WHEN {agreed} THEN NULL WHEN {low} < {high} THEN 'unequal counts in {figure.file_name}' "
+                f"ELSE 'no usable {figure.file_name}' END"
             )
-    problems = F.expr(f"array_compact(array({', '.join(problems)})) AS problems")
-    optional = [name for name in FIGURES if name not in REQUIRED]
-    summaries = lines.groupBy(RUN_SAMPLE).agg(*figures, problems)
-    return summaries.selectExpr(*RUN_SAMPLE, *REQUIRED, PERCENTAGE, *optional, "problems")
+    listed = F.expr(f"array_compact(array({', '.join(problems)})) AS problems")
+    summaries = lines.groupBy(RUN_SAMPLE).agg(*values, listed)
+    return summaries.selectExpr(*RUN_SAMPLE, *READ_FIGURES, PERCENTAGE, *CORRECTION_FIGURES, "problems")
 
 
 def melt_summary(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per known figure, with the caption (``metric``) and the ``chart`` that shows it."""
-    cells = [f"'{caption}', '{chart}', {name}" for name, (*_, chart, caption) in FIGURES.items() if name in summary.columns]
+    present = {name: figure for name, figure in FIGURES.items() if name in summary.columns}
+    cells = [f"'{figure.caption}', '{figure.chart}', {name}" for name, figure in present.items()]
     melted = summary.selectExpr(*keys, f"stack({len(cells)}, {', '.join(cells)}) AS (metric, chart, amount)")
     return melted.filter("amount IS NOT NULL")
 

@@ -1,6 +1,6 @@
 """Steps of a run as jobs of their own, for data that enters halfway. Each returns what it published."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,20 @@ from clonetally.execution import concurrently, materialize
 from clonetally.operators import counts as counting
 from clonetally.operators.clustering import base_counts, cluster_profiles
 from clonetally.operators.correction import correct_barcodes, corrected_counts, correction_counters, counts_with_low
-from clonetally.operators.summaries import RUN_SAMPLE, summarise_stat_lines
+from clonetally.operators.summaries import RUN_SAMPLE, melt_summary, stack_tables, summarise_stat_lines
 from clonetally.operators.wide import WideCorrection, column_named, correct_table
 from clonetally.params import CorrectionParams, LengthRange, as_cutoffs
+from clonetally.plans.run_folder import read_results
 from clonetally.sources.filesystem import Folder
-from clonetally.sources.results import Output, Published, count_file, fasta_file, publish, sample_report
+from clonetally.sources.results import (
+    Output,
+    Published,
+    count_file,
+    fasta_file,
+    publish,
+    read_headed_csv,
+    sample_report,
+)
 from clonetally.sources.stat_files import parse_stat_files
 
 
@@ -67,8 +76,11 @@ def publish_frequency_tables(
         outputs |= frequency_outputs(frequencies, cutoff)
     published = publish(out_dir, outputs)
     if stack:
-        reloaded = {name: table.read(counts.sparkSession).hint("rebalance") for name, table in published.items()}
-        published |= publish(out_dir, {f"all_{name}": Output(rows, per_sample=False) for name, rows in reloaded.items()})
+        stacked = {}
+        for name, table in published.items():
+            rows = read_headed_csv(counts.sparkSession, table.path, table.schema)
+            stacked[f"all_{name}"] = Output(rows.hint("rebalance"), per_sample=False)
+        published |= publish(out_dir, stacked)
     return published
 
 
@@ -116,3 +128,26 @@ def publish_stat_summary(files: DataFrame, out_dir: str) -> dict[str, Published]
         "problems": Output(summaries.select(*RUN_SAMPLE, F.explode("problems").alias("problem")), per_sample=False),
     }
     return publish(out_dir, outputs)
+
+
+def publish_report(
+    spark: SparkSession, run_dirs: Sequence[str], out_dir: str, cutoff: int, bin_width: int = 10
+) -> dict[str, Published]:
+    """The tables behind a report on finished runs: their summaries, stacked and melted, and count histograms.
+
+    The runs must have published a summary and frequencies at ``cutoff``; they need not all be corrected.
+    """
+
+    def stacked(read: Callable[[str], DataFrame]) -> DataFrame:
+        return stack_tables(read(run_dir).select(F.lit(str(run_dir)).alias("run_name"), "*") for run_dir in run_dirs)
+
+    def histogram(run_dir: str) -> DataFrame:
+        return counting.count_histogram(read_results(spark, run_dir, f"barcodes_freq_{cutoff}"), bin_width)
+
+    summary = stacked(lambda run_dir: read_results(spark, run_dir, "all_stats"))
+    tables = {
+        "all_stats": summary,
+        "summary_long": melt_summary(summary, RUN_SAMPLE),
+        "count_histogram": stacked(histogram),
+    }
+    return publish(out_dir, {name: Output(rows, per_sample=False, order=RUN_SAMPLE) for name, rows in tables.items()})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clonetally.functions.quality import PASS, SOUND, quality_verdict
 from clonetally.operators.extraction import extraction_counters, find_barcodes, find_split_barcodes
-from clonetally.operators.pairs import merge_counters, merge_pairs, pair_mates
+from clonetally.operators.pairs import PAIR_KEY, merge_counters, merge_pairs, pair_mates
 from clonetally.operators.records import judge_records, read_stats, trim_poly_g
 from clonetally.params import RunParams
 from clonetally.sources.results import Output, sample_report
@@ -49,15 +49,15 @@ def search_outcomes(records: DataFrame, flanks: DataFrame, params: RunParams) ->
         verdict = quality_verdict(params.quality) if params.filter_single_reads else F.lit(PASS)
         reads, details = reads.filter("mate = 1").withColumn("verdict", verdict), ["array(source) AS sources"]
     reads = reads.withColumn("seq", F.expr(f"if(verdict = '{PASS}', seq, NULL)")).drop("qual")
-    return find_barcodes(reads.join(flanks, "sample_id"), params.search).selectExpr(
-        "sample_id", "record_no", *details, "octet_length(seq) AS read_length", "barcode", "strand", "up_errors", "dn_errors"
-    )
+    searched = find_barcodes(reads.join(flanks, "sample_id"), params.search)
+    found = ["octet_length(seq) AS read_length", "barcode", "strand", "up_errors", "dn_errors"]
+    return searched.selectExpr(*PAIR_KEY, *details, *found)
 
 
 def pattern_outcomes(records: DataFrame, flanks: DataFrame, spacer: str) -> DataFrame:
     """Outcomes of the search for split barcodes in the first reads of the samples in ``flanks``."""
     found = find_split_barcodes(_screen(records.filter("mate = 1")), flanks, spacer)
-    return found.selectExpr("sample_id", "record_no", "array(source) AS sources", "barcode", "barcode_start", "mismatches")
+    return found.selectExpr(*PAIR_KEY, "array(source) AS sources", "barcode", "barcode_start", "mismatches")
 
 
 def record_reports(outcomes: DataFrame) -> dict[str, Output]:

@@ -19,15 +19,18 @@ from clonetally.operators.clustering import cluster_by_hamming
 from clonetally.operators.correction import correct_barcodes, corrected_counts
 from clonetally.operators.counts import add_frequency, barcode_stats, count_barcodes, filter_alphabet, filter_by_length
 from clonetally.operators.summaries import sample_summary
+from clonetally.params import ClusterParams, RunParams
 from clonetally.plans.commands import cluster_outputs, correction_outputs, frequency_outputs
 from clonetally.plans.outcomes import pattern_outcomes, record_reports, search_outcomes, search_reports
 from clonetally.plans.run_folder import RunFolder, Stage
-from clonetally.params import ClusterParams, RunParams
 from clonetally.sources.construct_files import read_sheet_constructs
 from clonetally.sources.results import Output, count_file, sample_report
 from clonetally.sources.sample_sheet import find_read_files, read_sample_sheet
 from clonetally.sources.sequence_files import read_fastq
 
+# The fields of ``RunParams`` that decide a read's outcome.
+READ_SETTINGS = ("paired", "trim_poly_g", "filter_single_reads", "merge", "quality", "search")
+
 
 @dataclass(frozen=True)
 class RunInputs:
@@ -45,7 +48,9 @@ class RunInputs:
     strict: bool
 
     @classmethod
-    def from_tables(cls, sheet: DataFrame, constructs: DataFrame, records: DataFrame, strict: bool = False) -> "RunInputs":
+    def from_tables(
+        cls, sheet: DataFrame, constructs: DataFrame, records: DataFrame, strict: bool = False
+    ) -> "RunInputs":
         """Inputs from a table of records. A file counts as changed if its size or upload time has."""
         latest = [F.max(name).alias(name) for name in ("record_no", "landed_at") if name in records.columns]
         files = records.groupBy("sample_id", "mate", "file_path").agg(F.count("*").alias("n_records"), *latest)
@@ -59,6 +64,15 @@ class RunInputs:
         return cls(sheet, constructs, find_read_files(sheet), read_fastq, strict=True)
 
 
+@dataclass(frozen=True)
+class _Accepted:
+    """The samples that take part in a run: their ``flanks``, their ``files``, and a checksum of both."""
+
+    flanks: DataFrame
+    files: DataFrame
+    checksum: int
+
+
 def default_out_dir(sheet_path: str) -> str:
     """A folder name made of the present time and the sheet's name."""
     return f"{datetime.now():%Y_%m_%d_%H_%M_%S}_{PurePosixPath(sheet_path).stem}"
@@ -73,68 +87,96 @@ def _working_table(frame: DataFrame) -> Output:
     return Output(frame, "parquet", per_sample=False)
 
 
-def _scan_reads(
-    folder: RunFolder, inputs: RunInputs, paired: bool, outcomes: Callable[[DataFrame, DataFrame], DataFrame], **settings: object
-) -> tuple[Stage, DataFrame]:
-    """Check the sheet and store ``outcomes(records, flanks)``. Returns that stage and the accepted samples."""
+def _accept_samples(folder: RunFolder, inputs: RunInputs, paired: bool) -> _Accepted:
+    """Check the sheet, and publish the samples that it rules out."""
     files = materialize(inputs.files)
     if inputs.strict:
         samples.require_read_files(inputs.sheet, files, paired)
     checked = materialize(samples.check_samples(inputs.sheet, inputs.constructs, files))
-    accepted = checked.filter(samples.can_run(paired)).select("sample_id", "up", "dn")
-    (rejected, rejections), (used, versions) = concurrently(
+    usable = checked.filter(samples.can_run(paired)).select("sample_id", "up", "dn")
+    needed = files.filter("mate IN (1, 2)" if paired else "mate = 1").join(usable, "sample_id")
+    flanks, (needed, checksum), (rejected, rejections) = concurrently(
         folder.spark,
-        lambda: _with_checksum(samples.rejected_samples(inputs.sheet, checked, paired)),
-        lambda: _with_checksum(files.filter("mate IN (1, 2)" if paired else "mate = 1").join(accepted, "sample_id")),
+        partial(broadcast_if_small, usable),
+        partial(_with_checksum, needed),
+        partial(_with_checksum, samples.rejected_samples(inputs.sheet, checked, paired)),
     )
-    folder.stage_in_background("sheet", lambda: {"rejected_samples": Output(rejected, per_sample=False)}, rows=rejections)
+    report = {"rejected_samples": Output(rejected, per_sample=False)}
+    folder.stage_in_background("sheet", lambda: report, checksum=rejections)
+    return _Accepted(flanks, needed, checksum)
+
+
+def _extract(folder: RunFolder, inputs: RunInputs, accepted: _Accepted, params: RunParams) -> Stage:
+    """Store every read's outcome, and publish the reports on the reads."""
+
+    def outcomes() -> dict[str, Output]:
+        records = inputs.read(accepted.files)
+        return {"read_outcomes": _working_table(search_outcomes(records, accepted.flanks, params))}
 
-    def scan() -> dict[str, Output]:
-        return {"read_outcomes": _working_table(outcomes(inputs.read(used), broadcast_if_small(accepted)))}
+    def reports() -> dict[str, Output]:
+        return search_reports(folder.read("read_outcomes"), accepted.flanks, params.paired)
 
-    return folder.stage("reads", scan, inputs=versions, paired=paired, **settings), accepted
+    settings = {name: getattr(params, name) for name in READ_SETTINGS}
+    reads = folder.stage("reads", outcomes, checksum=accepted.checksum, **settings)
+    folder.stage_in_background("read_reports", reports, after=reads)
+    return reads
 
 
 def _count(folder: RunFolder, reads: Stage, params: RunParams) -> Stage:
     """Store and publish the raw counts, with the statistics of the length filter."""
-    outcomes = folder.read("read_outcomes")
-    barcodes = filter_by_length(outcomes, params.lengths)
-    barcodes = filter_alphabet(barcodes) if params.plain_bases_only else barcodes
-    settings = {"lengths": params.lengths, "plain_bases_only": params.plain_bases_only}
-    counts = folder.stage("counts", lambda: {"counts": _working_table(count_barcodes(barcodes))}, reads, **settings)
+
+    def counts() -> dict[str, Output]:
+        barcodes = filter_by_length(folder.read("read_outcomes"), params.lengths)
+        barcodes = filter_alphabet(barcodes) if params.plain_bases_only else barcodes
+        return {"counts": _working_table(count_barcodes(barcodes))}
 
     def files() -> dict[str, Output]:
-        stats = sample_report(barcode_stats(outcomes, params.lengths), "tsv")
-        return {"barcode_stats": stats, "barcode_counts": count_file(folder.read("counts"))}
+        stats = barcode_stats(folder.read("read_outcomes"), params.lengths)
+        return {"barcode_stats": sample_report(stats, "tsv"), "barcode_counts": count_file(folder.read("counts"))}
 
-    folder.stage_in_background("count_files", files, counts)
-    return counts
+    counted = folder.stage("counts", counts, reads, lengths=params.lengths, plain_bases_only=params.plain_bases_only)
+    folder.stage_in_background("count_files", files, after=counted)
+    return counted
 
 
-def _correct(folder: RunFolder, counts: Stage, params: RunParams) -> Stage:
+def _correct(folder: RunFolder, counted: Stage, params: RunParams) -> Stage:
     """Store the corrections and publish the corrected counts."""
 
     def corrections() -> dict[str, Output]:
         return {"corrections": _working_table(correct_barcodes(folder.read("counts"), params.correction))}
 
-    corrected = folder.stage("corrections", corrections, counts, correction=params.correction)
+    corrected = folder.stage("corrections", corrections, counted, correction=params.correction)
     folder.stage_in_background("correction_files", lambda: correction_outputs(folder.read("corrections")), corrected)
     return corrected
 
 
-def _summarise(folder: RunFolder, last: Stage, accepted: DataFrame, register: DataFrame | None, corrected: bool) -> None:
-    """Publish each sample's funnel, and all of them in one table, from the statistics already published."""
-    entries = accepted.select("sample_id")
-    entries, version = _with_checksum(entries if register is None else entries.join(register, "sample_id", "left"))
+def _publish_frequencies(folder: RunFolder, last: Stage, params: RunParams) -> None:
+    """Publish each cutoff as a stage of its own, so that a further cutoff leaves the others as they are."""
+
+    @cache
+    def frequencies() -> DataFrame:
+        return add_frequency(corrected_counts(folder.read("corrections")) if params.correct else folder.read("counts"))
+
+    def files(cutoff: int) -> dict[str, Output]:
+        return frequency_outputs(frequencies(), cutoff)
+
+    for cutoff in params.cutoffs:
+        folder.stage(f"frequencies_{cutoff}", partial(files, cutoff), last, cutoff=cutoff)
+
+
+def _summarise(folder: RunFolder, last: Stage, entries: DataFrame, is_corrected: bool) -> None:
+    """Publish the funnel of each sample of ``entries``, and all in one table, from the published statistics."""
+    entries, checksum = _with_checksum(entries)
 
     def files() -> dict[str, Output]:
-        counters = folder.read("correct_stats") if corrected else None
-        funnel = sample_summary(accepted, folder.read("read_stats"), folder.read("barcode_stats"), counters)
+        counters = folder.read("correct_stats") if is_corrected else None
+        funnel = sample_summary(entries, folder.read("read_stats"), folder.read("barcode_stats"), counters)
         summary = materialize(entries.join(funnel, "sample_id"))
-        return {"sample_stats": sample_report(summary), "all_stats": Output(summary, per_sample=False, order=["sample_id"])}
+        stacked = Output(summary, per_sample=False, order=["sample_id"])
+        return {"sample_stats": sample_report(summary), "all_stats": stacked}
 
     folder.wait()
-    folder.stage("summary", files, last, register=version)
+    folder.stage("summary", files, last, checksum=checksum)
 
 
 def run_samples(
@@ -151,37 +193,37 @@ def run_samples(
     With ``summary``, each sample's funnel from reads to true barcodes is published too, beside its columns in
     ``register``. See ``RunFolder`` for ``on_written``.
     """
-    read_settings = ("trim_poly_g", "filter_single_reads", "merge", "quality", "search")
     with RunFolder(inputs.sheet.sparkSession, out_dir, asdict(params), on_written) as folder:
-        settings = {name: getattr(params, name) for name in read_settings}
-        reads, accepted = _scan_reads(folder, inputs, params.paired, partial(search_outcomes, params=params), **settings)
-        reports = partial(search_reports, folder.read("read_outcomes"), accepted, params.paired)
-        folder.stage_in_background("read_reports", reports, reads)
-        last = _count(folder, reads, params)
-        counts = folder.read("counts")
+        accepted = _accept_samples(folder, inputs, params.paired)
+        last = _count(folder, _extract(folder, inputs, accepted, params), params)
         if params.correct:
             last = _correct(folder, last, params)
-            counts = corrected_counts(folder.read("corrections"))
-        frequencies = cache(partial(add_frequency, counts))
-        for cutoff in params.cutoffs:
-            folder.stage(f"frequencies_{cutoff}", lambda cutoff=cutoff: frequency_outputs(frequencies(), cutoff), last, cutoff=cutoff)
+        _publish_frequencies(folder, last, params)
         if summary:
-            _summarise(folder, last, accepted, register, params.correct)
+            entries = accepted.flanks.select("sample_id")
+            entries = entries if register is None else entries.join(register, "sample_id", "left")
+            _summarise(folder, last, entries, params.correct)
 
 
 def run_split_barcodes(inputs: RunInputs, out_dir: str, spacer: str, params: ClusterParams = ClusterParams()) -> None:
     """Extract split barcodes around ``spacer`` from first reads, cluster them by substitutions, and publish."""
-    with RunFolder(inputs.sheet.sparkSession, out_dir, {"spacer": spacer, **asdict(params)}) as folder:
-        reads, _ = _scan_reads(folder, inputs, False, partial(pattern_outcomes, spacer=spacer), spacer=spacer)
-        outcomes = folder.read("read_outcomes")
-        barcodes = outcomes.filter("barcode IS NOT NULL").drop("sources")
 
-        def reports() -> dict[str, Output]:
-            return record_reports(outcomes) | {"extracted_barcodes": Output(barcodes)}
+    def outcomes() -> dict[str, Output]:
+        records = inputs.read(accepted.files)
+        return {"read_outcomes": _working_table(pattern_outcomes(records, accepted.flanks, spacer))}
+
+    def barcodes() -> DataFrame:
+        return folder.read("read_outcomes").filter("barcode IS NOT NULL").drop("sources")
 
-        def members() -> dict[str, Output]:
-            return {"members": _working_table(cluster_by_hamming(count_barcodes(barcodes), params))}
+    def reports() -> dict[str, Output]:
+        return record_reports(folder.read("read_outcomes")) | {"extracted_barcodes": Output(barcodes())}
 
-        folder.stage_in_background("read_reports", reports, reads)
-        clusters = folder.stage("clusters", members, reads, clustering=params)
-        folder.stage("cluster_files", lambda: cluster_outputs(folder.read("members")), clusters)
+    def members() -> dict[str, Output]:
+        return {"members": _working_table(cluster_by_hamming(count_barcodes(barcodes()), params))}
+
+    with RunFolder(inputs.sheet.sparkSession, out_dir, {"spacer": spacer, **asdict(params)}) as folder:
+        accepted = _accept_samples(folder, inputs, paired=False)
+        reads = folder.stage("reads", outcomes, checksum=accepted.checksum, spacer=spacer)
+        folder.stage_in_background("read_reports", reports, after=reads)
+        clusters = folder.stage("clusters", members, after=reads, clustering=params)
+        folder.stage("cluster_files", lambda: cluster_outputs(folder.read("members")), after=clusters)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from clonetally.execution import concurrently, materialize
 from clonetally.operators import clustering, correction, error_profile, neighbours
-from clonetally.operators.counts import count_barcodes, distinct_calls, filter_by_length
+from clonetally.operators.counts import count_barcodes, distinct_calls, filter_by_length, stack_cutoffs
 from clonetally.operators.diversity import evenness
-from clonetally.operators.summaries import stack_tables
 from clonetally.params import CorrectionParams
 from clonetally.plans.commands import publish_corrections, publish_frequency_tables
-from clonetally.queries.inputs import output_folder, raw_counts
+from clonetally.queries.inputs import RAW_COUNTS_SQL, output_folder, raw_counts
 from clonetally.sources.tables import read_table
 
 
@@ -48,19 +47,35 @@ def stack_frequency_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     """Corrected frequencies at cutoffs 2 and 5, published per sample and stacked into cross-sample tables."""
     cutoffs, corrected = (2, 5), correction.corrected_counts(_corrections(spark, data_dir))
     published = publish_frequency_tables(corrected, output_folder(spark, out_dir), cutoffs, stack=True)
-    return stack_tables(
-        published[f"all_barcodes_freq_{cutoff}"].read(spark).select(F.lit(cutoff).alias("cutoff"), "*") for cutoff in cutoffs
-    )
+    return stack_cutoffs({cutoff: published[f"all_barcodes_freq_{cutoff}"].read(spark) for cutoff in cutoffs})
 
 
 def correction_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true barcodes and reads that each sample keeps under twelve correction settings."""
     swept = correction.sweep_corrections(raw_counts(spark, data_dir), (1, 2), (1, 2, 3), (0.01, 0.1))
     setting = ["sample_id", "min_centroid", "max_edits", "rate_pct"]
-    counters = correction.correction_counters(swept.withColumn("rate_pct", F.expr("int(rint(error_rate * 100))")), setting)
+    swept = swept.withColumn("rate_pct", F.expr("int(rint(error_rate * 100))"))
+    counters = correction.correction_counters(swept, setting)
     return counters.select(*setting, "n_true_bcs", "reads_used", "reads_excluded_low_count", "reads_excluded_error")
 
 
+def shared_deletion_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index behind the correction: each key that barcodes of a sample share, and its most abundant holder."""
+    holders = neighbours.key_owners(raw_counts(spark, data_dir))
+    owners = holders.filter("holders > 1 AND barcode = owner.barcode")
+    return owners.selectExpr("sample_id", "key AS deletion_key", "holders", "barcode AS owner", "n AS owner_n")
+
+
+KEY_OWNERS_SQL = f"""
+    WITH keys AS (
+        SELECT DISTINCT sample_id, barcode, n, barcode[:cut] || barcode[cut + 2:] AS deletion_key
+        FROM (SELECT *, unnest(range(length(barcode) + 1)) AS cut FROM ({RAW_COUNTS_SQL})))
+    SELECT sample_id, deletion_key, count(*) AS holders, first(barcode ORDER BY n DESC, barcode) AS owner,
+           max(n) AS owner_n
+    FROM keys GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of barcodes in a sample that are close enough for one to be an error of the other."""
     return neighbours.list_neighbours(raw_counts(spark, data_dir))
@@ -82,7 +97,7 @@ def calibrate_base_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The substitutions, insertions and deletions that the correction found, to judge the assumed rate."""
+    """The substitutions, insertions and deletions that the correction found, to check the assumed rate."""
     return error_profile.single_edit_spectrum(_corrections(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from clonetally.execution import materialize
 from clonetally.operators import counts, diversity, overlap, sketches
 from clonetally.operators.lineages import with_register
 from clonetally.operators.mixture import fit_noise_and_signal
+from clonetally.operators.samples import drop_empty_samples
 from clonetally.plans.commands import publish_counts, publish_frequency_tables
 from clonetally.queries.inputs import RAW_COUNTS_SQL, output_folder, raw_counts
 from clonetally.sources.results import sample_report
@@ -55,6 +56,29 @@ FREQUENCIES_SQL = f"""
 """
 
 
+def plain_base_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequencies among the barcodes of only A, C, G and T, with a pseudocount of 1 that steadies rare ones."""
+    return counts.add_frequency(counts.filter_alphabet(raw_counts(spark, data_dir)), pseudocount=1)
+
+
+PLAIN_BASE_FREQUENCIES_SQL = f"""
+    SELECT *, (sum(n) OVER (PARTITION BY sample_id))::BIGINT AS total, n / total AS freq
+    FROM (SELECT * REPLACE (n + 1 AS n) FROM ({RAW_COUNTS_SQL}) WHERE regexp_full_match(barcode, '[ACGT]+'))
+"""
+
+
+def samples_with_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered samples whose calls include a barcode of a valid length, and so can go on to correction."""
+    passing = counts.filter_by_length(read_table(spark, data_dir, "barcode_calls"))
+    return drop_empty_samples(read_table(spark, data_dir, "sample_meta"), passing)
+
+
+SAMPLES_WITH_BARCODES_SQL = """
+    SELECT * FROM sample_meta
+    WHERE sample_id IN (SELECT sample_id FROM barcode_calls WHERE length(barcode) BETWEEN 20 AND 60)
+"""
+
+
 def unique_barcodes_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The barcodes and reads that survive each of five count cutoffs, to choose one."""
     return counts.cutoff_survival(raw_counts(spark, data_dir), cutoffs=(1, 2, 5, 10, 100))

@@ -38,7 +38,9 @@ def flank_templates(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return templates
 
 
-def check_sample_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def check_sample_sheet(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Which runs each sample of the sheet can take part in. Rows without an id are published.
 
     With ``strict``, a missing read file raises ``MissingReadFiles`` instead of showing in the status.
@@ -58,8 +60,8 @@ def match_flanks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_barcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each read's barcode from the strand on which its flanks match better; also as FASTQ per sample."""
-    found = extraction.matched(_searched(spark, data_dir))
-    found = materialize(found.selectExpr(*READ_KEY, "barcode", "barcode_qual AS qual", "strand", "up_errors", "dn_errors"))
+    columns = [*READ_KEY, "barcode", "barcode_qual AS qual", "strand", "up_errors", "dn_errors"]
+    found = materialize(extraction.matched(_searched(spark, data_dir)).selectExpr(*columns))
     export = fastq_file(found.withColumnRenamed("barcode", "seq"), "record_no", spread="as_is")
     export.write(f"{output_folder(spark, out_dir)}/barcodes")
     return found

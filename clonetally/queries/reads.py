@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import materialize
+from clonetally.execution import broadcast_if_small, materialize
 from clonetally.operators import pairs, records
 from clonetally.operators.sketches import estimate_duplication
 from clonetally.queries.inputs import SOUND_READS_SQL, output_folder, sound_reads
@@ -124,14 +124,15 @@ MATE_AUDIT_SQL = r"""
 def list_mate_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in paired samples' files where a mate is missing or the two read ids differ."""
     table = read_table(spark, data_dir, "fastq_records")
-    paired = materialize(table.filter("mate = 2").select("sample_id").distinct())
+    paired = broadcast_if_small(table.filter("mate = 2").select("sample_id").distinct())
     return pairs.mate_faults(table.join(paired, "sample_id", "left_semi")).filter("fault IS NOT NULL")
 
 
 def merge_read_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overlapping mates merged into one judged read; those that pass are written as FASTQ per sample."""
     merged = pairs.merge_pairs(_sound_pairs(spark, data_dir)).filter("mate_offset IS NOT NULL")
-    merged = materialize(merged.select(*pairs.PAIR_KEY, "mate_offset", "overlap_len", "mismatches", "seq", "qual", "verdict"))
+    placement = ["mate_offset", "overlap_len", "mismatches"]
+    merged = materialize(merged.select(*pairs.PAIR_KEY, *placement, "seq", "qual", "verdict"))
     fastq_file(pairs.passing(merged), "record_no").write(f"{output_folder(spark, out_dir)}/merged_reads")
     return merged
 

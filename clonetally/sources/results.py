@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clonetally.execution import concurrently
+from clonetally.sources.filesystem import Folder
 
 SAMPLE_FOLDER = "sample"
 Spread = Literal["balanced", "by_sample", "as_is"]
@@ -111,11 +112,18 @@ def count_file(counts: DataFrame) -> Output:
     return Output(counts.select("sample_id", "barcode", "n"), "headerless_tsv", order=[F.desc("n"), "barcode"])
 
 
+def read_count_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Published count files as ``sample_id``, ``barcode`` and ``read_count``."""
+    return Published(path, "headerless_tsv", "sample_id string, barcode string, read_count bigint").read(spark)
+
+
 def _name_line(mark: str, name: Column | str) -> Column:
     return F.concat(F.lit(mark), F.regexp_replace(F.concat_ws("", name), r"[\r\n]", " "))
 
 
-def fastq_file(reads: DataFrame, name: Column | str, subfolders: Sequence[str] = (), spread: Spread = "balanced") -> Output:
+def fastq_file(
+    reads: DataFrame, name: Column | str, subfolders: Sequence[str] = (), spread: Spread = "balanced"
+) -> Output:
     """The ``seq`` and ``qual`` of reads as four-line FASTQ per sample."""
     record = F.concat_ws("\n", _name_line("@", name), "seq", F.lit("+"), "qual").alias("value")
     return Output(reads.select("sample_id", *subfolders, record), "text", subfolders=subfolders, spread=spread)
@@ -126,10 +134,13 @@ def fasta_file(reads: DataFrame, name: Column | str, seq: str = "seq") -> Output
     return Output(reads.select("sample_id", F.concat_ws("\n", _name_line(">", name), seq).alias("value")), "text")
 
 
-def read_headed_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
-    """Headed CSV files of one layout, as text, or the columns of ``schema`` found by name and typed."""
+def read_headed_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Headed CSV files of one layout: all columns as text, or those of ``schema``, found by name and typed."""
     options = {**FORMATS["csv"][1], **_DELIMITED_READING, "lineSep": None, "mode": "PERMISSIVE"}
-    table = spark.read.csv(path, recursiveFileLookup=True, **options)
+    read = partial(spark.read.csv, path, recursiveFileLookup=True, **options)
     if schema is None:
-        return table
-    return table.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+        return read()
+    if all(name.startswith(("_", ".")) for name in Folder(spark, path).names()):
+        # A table without rows was published as a folder without files, so there is no header to look at.
+        return read(schema=schema)
+    return read().select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])

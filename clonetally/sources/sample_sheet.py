@@ -18,7 +18,8 @@ def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
     sheet = read_headed_csv(spark, path)
     absent = [name for name in ("id", "r1", "construct") if name not in sheet.columns]
     require(not absent, f"the sample sheet {path} has no column {', '.join(absent)}")
-    return sheet.selectExpr("id AS sample_id", "r1", "r2" if "r2" in sheet.columns else "string(NULL) AS r2", "construct")
+    r2 = "r2" if "r2" in sheet.columns else "string(NULL) AS r2"
+    return sheet.selectExpr("id AS sample_id", "r1", r2, "construct")
 
 
 def existing_files(named: DataFrame) -> DataFrame:

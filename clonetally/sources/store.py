@@ -15,6 +15,7 @@ from clonetally.sources.filesystem import Folder
 from clonetally.sources.results import Output, publish
 
 MAX_PRUNED_SAMPLES = 1000
+Tables = Mapping[str, DataFrame]
 
 
 class TableStore:
@@ -38,21 +39,24 @@ class TableStore:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def commit(
-        self, append: Mapping[str, DataFrame], replace: Mapping[str, DataFrame] | None = None, batch_id: int | None = None
-    ) -> None:
-        """Add rows to some tables and replace the content of others, all together."""
+    def commit(self, append: Tables, replace: Tables | None = None, batch_id: int | None = None) -> None:
+        """Add rows to some tables and replace the content of others, all together.
+
+        Rows that already have a ``commit_no`` keep it.
+        """
         state, replace = self.state(), replace or {}
         commit_no = state["commit_no"] + 1
         folder = f"data/{commit_no}-{uuid.uuid4().hex}"
-        outputs = {}
+        outputs, folders = {}, dict(state["folders"])
         for name, rows in {**append, **replace}.items():
-            written_by = F.coalesce(*(["commit_no"] if "commit_no" in rows.columns else []), F.lit(commit_no).cast("long"))
-            outputs[name] = Output(rows.withColumn("commit_no", written_by), "parquet", name in self._per_sample)
+            written_by = f"coalesce(commit_no, {commit_no}L)" if "commit_no" in rows.columns else f"{commit_no}L"
+            rows = rows.withColumn("commit_no", F.expr(written_by))
+            outputs[name] = Output(rows, "parquet", per_sample=name in self._per_sample)
+            kept = [] if name in replace else folders.get(name, [])
+            folders[name] = [*kept, f"{folder}/{name}"]
         publish(f"{self.path}/{folder}", outputs)
-        folders = state["folders"] | {name: [] for name in replace}
-        folders |= {name: [*folders.get(name, []), f"{folder}/{name}"] for name in outputs}
-        self._records.write_json(f"{commit_no:012d}.json", {"commit_no": commit_no, "batch_id": batch_id, "folders": folders})
+        record = {"commit_no": commit_no, "batch_id": batch_id, "folders": folders}
+        self._records.write_json(f"{commit_no:012d}.json", record)
 
 
 class SampleStore(TableStore):
@@ -73,7 +77,7 @@ class SampleStore(TableStore):
                 rows = rows.filter(F.col("sample_id").isin(few))
         return rows.join(samples, ["sample_id", "commit_no"])
 
-    def replace_samples(self, samples: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    def replace_samples(self, samples: DataFrame, tables: Tables) -> None:
         """Commit new ``samples`` rows; these samples then have only the rows given in ``tables``."""
         untouched = self.rows("samples").join(samples, "sample_id", "left_anti")
         self.commit(tables, {"samples": untouched.unionByName(samples, allowMissingColumns=True)})

@@ -8,7 +8,7 @@ import gzip
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.functions.structs import fields_of
@@ -17,6 +17,7 @@ from clonetally.sources.sequence_files import fasta_fields, without_trailing_bla
 IS_FASTQ = "endswith(file_path, '.fastq') OR endswith(file_path, '.fastq.gz')"
 IS_FASTA = "endswith(file_path, '.fasta') OR endswith(file_path, '.fasta.gz')"
 IS_COUNTS = "endswith(file_path, '.tsv')"
+IS_PACKED = "endswith(file_path, '.gz')"
 COUNT_LINE = r"\A[^\t]+\t([0-9]{1,12})\z"
 
 
@@ -27,15 +28,15 @@ def _gunzip(payload: bytes | None) -> bytes | None:
         return None
 
 
-def _decode(files: DataFrame, may_be_packed: bool) -> DataFrame:
-    """Replace ``payload`` by ``text``, or by the ``fault`` that keeps it from being read."""
+def _decode(files: DataFrame, is_packed: Column | None = None) -> DataFrame:
+    """Add the ``text`` of each payload, or the ``fault`` that keeps it from being read."""
 
     @F.arrow_udf("binary")
     def gunzip(payloads: pa.Array) -> pa.Array:
         return pa.array(map(_gunzip, payloads.to_pylist()), pa.binary())
 
-    content, is_packed = F.col("payload"), F.col("file_path").endswith(".gz")
-    if may_be_packed:
+    content = F.col("payload")
+    if is_packed is not None:
         content = F.when(is_packed, gunzip(F.when(is_packed, content))).otherwise(content)
     fault = """
         CASE WHEN payload IS NULL THEN 'no_payload' WHEN content IS NULL THEN 'bad_gzip'
@@ -45,7 +46,6 @@ def _decode(files: DataFrame, may_be_packed: bool) -> DataFrame:
         files.withColumn("content", content)
         .select("*", fields_of(F.expr("struct(try_validate_utf8(string(content)) AS text)")))
         .withColumn("fault", F.expr(fault))
-        .drop("payload", "content")
     )
 
 
@@ -55,29 +55,36 @@ def bad_files(opened: DataFrame) -> DataFrame:
 
 
 def open_fastq(files: DataFrame) -> DataFrame:
-    """One row per FASTQ upload, with either its ``records`` or a ``fault``."""
+    """One row per FASTQ upload, with either its ``records`` or a ``fault`` and the rejected ``payload``."""
     fault = """
-        coalesce(fault, CASE WHEN size(lines) % 4 != 0 THEN 'cut_record'
-            WHEN size(filter(lines, (line, i) -> i % 4 = 2 AND NOT startswith(line, '+'))) > 0 THEN 'bad_separator' END)
+        CASE WHEN fault IS NOT NULL THEN fault
+             WHEN size(lines) % 4 != 0 THEN 'cut_record'
+             WHEN size(filter(lines, (line, i) -> i % 4 = 2 AND NOT startswith(line, '+'))) > 0 THEN 'bad_separator'
+        END
     """
-    records = """
-        if(verdict IS NULL, transform(filter(lines, (line, i) -> i % 4 = 0), (title, i) ->
-            struct(i + 1L AS record_no, title, lines[4 * i + 1] AS seq, lines[4 * i + 3] AS qual)), NULL)
+    texts = {"title": "first_line", "seq": "lines[4 * i + 1]", "qual": "lines[4 * i + 3]"}
+    fields = ", ".join(f"{without_trailing_blanks(line)} AS {name}" for name, line in texts.items())
+    opened = f"""
+        struct(
+            fault,
+            if(fault IS NULL, NULL, payload) AS payload,
+            if(fault IS NULL,
+               transform(filter(lines, (line, i) -> i % 4 = 0), (first_line, i) -> (i + 1L AS record_no, {fields})),
+               NULL) AS records)
     """
     return (
-        _decode(files.filter(IS_FASTQ), may_be_packed=True)
+        _decode(files.filter(IS_FASTQ), F.expr(IS_PACKED))
         .withColumn("pieces", F.split("text", "\n"))
         .withColumn("lines", F.expr("slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"))
-        .withColumn("verdict", F.expr(fault))
-        .select("file_path", "sample_id", fields_of(F.expr(f"struct(verdict AS fault, {records} AS records)")))
+        .withColumn("fault", F.expr(fault))
+        .select("file_path", "sample_id", fields_of(F.expr(opened)))
     )
 
 
 def fastq_records(opened: DataFrame) -> DataFrame:
     """One row per record of the good files, numbered from 1 in file order."""
-    texts = [f"{without_trailing_blanks(name)} AS {name}" for name in ("title", "seq", "qual")]
     records = opened.select("file_path", "sample_id", F.inline("records"))
-    return records.selectExpr("file_path", "record_no", "sample_id", *texts)
+    return records.select("file_path", "record_no", "sample_id", "title", "seq", "qual")
 
 
 def open_fasta(files: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def open_fasta(files: DataFrame) -> DataFrame:
     lines = rf"array_remove(transform(split(text, '\n'), line -> {without_trailing_blanks('line')}), '')"
     fault = "coalesce(fault, if(tidy = '' OR startswith(tidy, '>'), NULL, 'no_header'))"
     return (
-        _decode(files.filter(IS_FASTA), may_be_packed=True)
+        _decode(files.filter(IS_FASTA), F.expr(IS_PACKED))
         .withColumn("tidy", F.array_join(F.expr(lines), "\n"))
         .select("file_path", "sample_id", fields_of(F.expr(f"struct({fault} AS fault, tidy AS text)")))
     )
@@ -107,7 +114,7 @@ def open_counts(files: DataFrame) -> DataFrame:
     """
     read_count = F.regexp_extract("line", COUNT_LINE, 1).try_cast("bigint")
     return (
-        _decode(files.filter(IS_COUNTS), may_be_packed=False)
+        _decode(files.filter(IS_COUNTS))
         .selectExpr("file_path", "sample_id", "fault", r"posexplode_outer(split(text, '\n')) AS (i, line)")
         .withColumn("line", F.expr(without_trailing_blanks("line")))
         .filter("line IS NULL OR line != ''")

@@ -53,7 +53,9 @@ class BarcodeCounts(CallTally):
     """Calls per sample and barcode of a valid length, with the times of the first and the last."""
 
     KEY = ("sample_id", "barcode")
-    SCHEMAS = {"tally": "sample_id string, barcode string, n bigint, first_called_at timestamp, last_called_at timestamp"}
+    SCHEMAS = {
+        "tally": "sample_id string, barcode string, n bigint, first_called_at timestamp, last_called_at timestamp"
+    }
 
     def aggregate(self, calls: DataFrame) -> DataFrame:
         figures = ("count(*) AS n", "min(called_at) AS first_called_at", "max(called_at) AS last_called_at")
@@ -65,7 +67,8 @@ class HourlyYield(CallTally):
 
     KEY = ("sample_id", "hour_start")
     SCHEMAS = {
-        "tally": "sample_id string, hour_start timestamp, n_calls bigint, n_passed bigint, n_clean bigint, n_late bigint"
+        "tally": "sample_id string, hour_start timestamp, "
+        "n_calls bigint, n_passed bigint, n_clean bigint, n_late bigint"
     }
 
     def aggregate(self, calls: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the streaming jobs share: a landing folder as source, and exactly-once commits to stored tables.
 
-No job sets a watermark, because a copy or a mate may arrive any time later and must not be lost. State
-therefore grows with the stream and is kept in RocksDB; give each sequencing campaign a store of its own.
+No job sets a watermark, because a copy or a mate may arrive any time later and must not be lost. The ids
+of all calls therefore stay in the state, which is kept in RocksDB; give each sequencing campaign its own store.
 """
 
 from abc import ABC, abstractmethod
@@ -22,7 +22,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that land under ``path``, with a declared schema such as one of ``tables.SCHEMAS``."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(path))
@@ -71,12 +73,16 @@ class StreamJob(ABC):
         """The current content of the tables whose later rows update earlier ones."""
         return {}
 
-    def start(self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as ``"1 minute"``, stop once all present input is done.
 
         ``state_partitions`` is fixed at the first start and defaults to the session's shuffle partitions.
         """
-        settings = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+        settings = dict(STATE_SETTINGS)
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.transform(stream).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self.commit_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _settings(stream.sparkSession, settings):

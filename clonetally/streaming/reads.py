@@ -49,7 +49,11 @@ class MergedPairs(StreamJob):
     SCHEMAS = {"merged": "sample_id string, record_no bigint, seq string, qual string, completed_at timestamp"}
 
     def __init__(
-        self, spark: SparkSession, path: str, params: MergeParams = MergeParams(), quality: QualityParams = QualityParams()
+        self,
+        spark: SparkSession,
+        path: str,
+        params: MergeParams = MergeParams(),
+        quality: QualityParams = QualityParams(),
     ):
         super().__init__(spark, path)
         self.params, self.quality = params, quality
@@ -102,7 +106,8 @@ class ReadCounts(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         barcodes = find_barcodes(first_reads(batch).join(self.flanks, "sample_id"), self.params)
-        return {"counts": count_barcodes(filter_by_length(barcodes, self.lengths)), "quarantine": unsound_records(batch)}
+        counts = count_barcodes(filter_by_length(barcodes, self.lengths))
+        return {"counts": counts, "quarantine": unsound_records(batch)}
 
     def folded(self) -> dict[str, DataFrame]:
         return {"counts": self.counts()}

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from clonetally.execution import broadcast_if_small, materialize
-from clonetally.sources.sequence_files import without_trailing_blanks
-from clonetally.sources.uploads import IS_FASTQ, bad_files, fastq_records, open_fastq
+from clonetally.sources.uploads import IS_FASTQ, fastq_records, open_fastq
 from clonetally.streaming.job import StreamJob
 
 
@@ -21,23 +19,28 @@ class UploadIngest(StreamJob):
     }
     PER_SAMPLE = ("reads",)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        opened = open_fastq(stream).selectExpr("*", "if(fault IS NULL, 'loaded', 'rejected') AS status")
+        skipped = stream.filter(f"NOT ({IS_FASTQ})").selectExpr("file_path", "sample_id", "'skipped' AS status")
+        return opened.unionByName(skipped, allowMissingColumns=True)
+
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        opened = materialize(open_fastq(batch))
-        bases = f"aggregate(records.seq, 0L, (total, seq) -> total + length({without_trailing_blanks('seq')}))"
-        entries = opened.selectExpr(
+        rejected = batch.filter("fault IS NOT NULL").selectExpr("file_path", "sample_id", "fault AS reason", "payload")
+        entries = batch.selectExpr(
             "file_path",
             "sample_id",
-            "if(fault IS NULL, 'loaded', 'rejected') AS status",
-            "bigint(array_size(records)) AS n_records",
-            f"{bases} AS n_bases",
+            "status",
+            "coalesce(array_size(records), 0L) AS n_records",
+            "coalesce(aggregate(records.seq, 0L, (total, seq) -> total + length(seq)), 0L) AS n_bases",
         )
-        skipped = batch.filter(f"NOT ({IS_FASTQ})").selectExpr("file_path", "sample_id", "'skipped' AS status")
-        rejected = batch.select("file_path", "payload").join(broadcast_if_small(bad_files(opened)), "file_path")
-        return {
-            "reads": fastq_records(opened),
-            "quarantine": rejected,
-            "ledger": entries.unionByName(skipped, allowMissingColumns=True).fillna(0),
-        }
+        return {"reads": fastq_records(batch), "quarantine": rejected, "ledger": entries}
+
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Unpack and parse each file once for all three tables."""
+        try:
+            super().commit_batch(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
 
     def ledger(self) -> DataFrame:
         """Every file so far as ``loaded``, ``rejected`` or ``skipped``, with the records and bases stored from it."""

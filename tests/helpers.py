@@ -20,7 +20,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11) or math.isnan(actual) and math.isnan(expected)
+        return math.isclose(
+            actual, expected, rel_tol=1e-9, abs_tol=1e-11
+        ) or math.isnan(actual) and math.isnan(expected)
     return actual == expected
 
 

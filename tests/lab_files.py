@@ -11,7 +11,9 @@ UP, DN = "GTCGACCTGCAGCGTACG", "AGAGACCTCGTGGACATC"
 
 def construct_file(seq: str, features_xml: str) -> bytes:
     """A binary construct file, with a packet of no interest between the sequence and the features."""
-    packets = [(9, b"SnapGene\0\1\0\17\0\23"), (0, b"\1" + seq.encode()), (6, b"\xff<Notes/>"), (10, features_xml.encode())]
+    packets = [
+        (9, b"SnapGene\0\1\0\17\0\23"), (0, b"\1" + seq.encode()), (6, b"\xff<Notes/>"), (10, features_xml.encode())
+    ]
     return b"".join(struct.pack(">BI", kind, len(body)) + body for kind, body in packets)
 
 
@@ -30,7 +32,9 @@ def write_run_inputs(folder: Path, samples: dict[str, dict[str, int]]) -> Path:
     for sample, counts in samples.items():
         fragments = [f"TTGA{UP}{barcode}{DN}CCAT" for barcode, n in counts.items() for _ in range(n)]
         first = write_fastq(folder / f"{sample}_R1.fastq.gz", [fragment[:-6] for fragment in fragments])
-        second = write_fastq(folder / f"{sample}_R2.fastq", [reverse_complement(fragment[6:]) for fragment in fragments])
+        second = write_fastq(
+            folder / f"{sample}_R2.fastq", [reverse_complement(fragment[6:]) for fragment in fragments]
+        )
         lines.append(f"{folder}/vector.dna,{sample},{first},{second}")
     (folder / "plate.csv").write_text("\r\n".join(lines) + "\r\n")
     return folder / "plate.csv"

@@ -88,7 +88,9 @@ def sample_labels(data):
 
 def frequencies(samples, cutoff):
     totals = {sample: sum(counts.values()) for sample, counts in samples.items()}
-    return [(s, b, n, totals[s], n / totals[s]) for s, counts in samples.items() for b, n in counts.items() if n >= cutoff]
+    return [
+        (s, b, n, totals[s], n / totals[s]) for s, counts in samples.items() for b, n in counts.items() if n >= cutoff
+    ]
 
 
 def corrected(samples, minimum=2):
@@ -169,8 +171,11 @@ def error_spectrum(data):
         edits = defaultdict(list)
         for barcode, n, *_, centroid in kept:
             if edit_distance(centroid, barcode) == 1:
-                lost, gained = "".join(Counter(centroid) - Counter(barcode)), "".join(Counter(barcode) - Counter(centroid))
-                edits["substitution" if lost and gained else "deletion" if lost else "insertion", lost, gained].append(n)
+                lost = "".join(Counter(centroid) - Counter(barcode))
+                gained = "".join(Counter(barcode) - Counter(centroid))
+                edits[
+                    "substitution" if lost and gained else "deletion" if lost else "insertion", lost, gained
+                ].append(n)
         total = sum(label.n for label in kept)
         yield from ((sample, *edit, len(ns), sum(ns), sum(ns) / total) for edit, ns in edits.items())
 
@@ -195,7 +200,9 @@ def passing_calls(data):
 
 
 def correct_barcode_calls(data):
-    labels = {s: correct(counts) for s, counts in tally((c.sample_id, c.barcode, 1) for c in passing_calls(data)).items()}
+    labels = {
+        s: correct(counts) for s, counts in tally((c.sample_id, c.barcode, 1) for c in passing_calls(data)).items()
+    }
     for call in once_each(table(data, "barcode_calls"), "call_id"):
         label = labels.get(call.sample_id, {}).get(call.barcode)
         yield call.call_id, call.sample_id, call.barcode, label and label.status, label and label.centroid
@@ -206,7 +213,8 @@ def calibrate_base_quality(data):
     wrong = defaultdict(list)
     for call_id, sample, barcode, _, centroid in correct_barcode_calls(data):
         qual = qualities[call_id]
-        if centroid and qual and len(centroid) == len(qual) == len(barcode) and all("!" <= code <= "~" for code in qual):
+        is_printable = qual and all("!" <= code <= "~" for code in qual)
+        if centroid and is_printable and len(centroid) == len(qual) == len(barcode):
             for code, seen, true in zip(qual, barcode, centroid):
                 wrong[sample, ord(code) - 33].append(seen != true)
     return [(*key, len(flags), sum(flags), sum(flags) / len(flags)) for key, flags in wrong.items()]
@@ -324,4 +332,5 @@ def run_summary_report(data):
     for sample in reads.sample_flanks(data, paired=True):
         n, r = _by_status(correct(samples.get(sample, {})))
         pct = 100 * sum(r) / totals[sample] if totals[sample] else None
-        yield sample, *register.get(sample, (None, None)), totals[sample], extracted[sample], sum(r), pct, sum(n), *n[:2]
+        entry = register.get(sample, (None, None))
+        yield sample, *entry, totals[sample], extracted[sample], sum(r), pct, sum(n), *n[:2]

@@ -23,7 +23,9 @@ def approx_unique_barcodes(data, rows):
     for line in usable_lines(data):
         for scope in (("sample", line.sample_id), ("run", str(line.run_id)), ("all", "all")):
             scopes[scope].append(line)
-    assert_same_rows([row[:3] for row in rows], [(*key, sum(x.read_count for x in lines)) for key, lines in scopes.items()])
+    assert_same_rows(
+        [row[:3] for row in rows], [(*key, sum(x.read_count for x in lines)) for key, lines in scopes.items()]
+    )
     assert all(_is_near(row[3], len({line.barcode for line in scopes[row[:2]]})) for row in rows)
 
 
@@ -57,7 +59,9 @@ def approx_dominant_barcodes(data, rows):
 
 def downsample_to_equal_depth(data, rows):
     samples = sample_counts(data)
-    assert_same_rows([row[:3] for row in rows], [(s, *item) for s, counts in samples.items() for item in counts.items()])
+    assert_same_rows(
+        [row[:3] for row in rows], [(s, *item) for s, counts in samples.items() for item in counts.items()]
+    )
     for sample, drawn in grouped(rows, lambda row: row[0]).items():
         total = samples[sample].total()
         target = min(total, statistics.median_low(counts.total() for counts in samples.values()))
@@ -112,7 +116,9 @@ def roc_auc(rows):
 def classify_true_barcodes(data, rows):
     verdicts = tally((row.barcode, row.is_real, 1) for row in table(data, "barcode_labels") if row.is_real is not None)
     labels = {barcode: next(iter(seen)) for barcode, seen in verdicts.items() if len(seen) == 1}
-    assert_same_rows([row[:2] for row in rows], {(line.barcode, labels.get(line.barcode)) for line in usable_lines(data)})
+    assert_same_rows(
+        [row[:2] for row in rows], {(line.barcode, labels.get(line.barcode)) for line in usable_lines(data)}
+    )
     assert all(0 <= score <= 1 and (label is not None or held_out is False) for _, label, held_out, score in rows)
     held_out = [row[2] for row in rows if row[1] is not None]
     assert len(held_out) < 200 or 0.15 <= statistics.fmean(held_out) <= 0.35

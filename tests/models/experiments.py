@@ -44,7 +44,9 @@ def lineage_trajectories(data):
 def fit_lineage_fitness(data):
     for key, rows in grouped(lineage_trajectories(data), lambda row: (*row[:3], row[4])).items():
         if sum(row[5] > 0 for row in rows) >= 2:
-            line = statistics.linear_regression([row[3] for row in rows], [math.log((row[5] + 1) / row[6]) for row in rows])
+            line = statistics.linear_regression(
+                [row[3] for row in rows], [math.log((row[5] + 1) / row[6]) for row in rows]
+            )
             yield *key, len(rows), sum(row[5] for row in rows), *line
 
 

@@ -6,7 +6,9 @@ import zlib
 
 from tests.models import grouped, table
 
-HEADERS = ("file", "num_seqs", "sum_len", "min_len", "avg_len", "max_len", "nUnique", "nReads", "nTrueBCs", "nCorrected")
+HEADERS = (
+    "file", "num_seqs", "sum_len", "min_len", "avg_len", "max_len", "nUnique", "nReads", "nTrueBCs", "nCorrected"
+)
 CAPTIONS = {
     2: ("Total reads", "totals"),
     3: ("Barcodes extracted", "totals"),
@@ -35,11 +37,17 @@ def _good_fastq(data):
 
 
 def parse_fastq_files(data):
-    return [(f.file_path, no, f.sample_id, *record) for f, records in _good_fastq(data) for no, record in enumerate(records, 1)]
+    return [
+        (f.file_path, no, f.sample_id, *record)
+        for f, records in _good_fastq(data)
+        for no, record in enumerate(records, 1)
+    ]
 
 
 def stream_ingest_uploads(data):
-    loaded = {f.file_path: ("loaded", len(records), sum(len(r[1]) for r in records)) for f, records in _good_fastq(data)}
+    loaded = {
+        f.file_path: ("loaded", len(records), sum(len(r[1]) for r in records)) for f, records in _good_fastq(data)
+    }
     for file in table(data, "raw_files"):
         status = "rejected" if file.file_path.endswith((".fastq", ".fastq.gz")) else "skipped"
         yield file.file_path, file.sample_id, *loaded.get(file.file_path, (status, 0, 0))
@@ -96,7 +104,9 @@ def combine_stat_files(data):
         return values.pop() if len(values) == 1 else None
 
     for key in {(file.run_name, file.sample_id) for file in table(data, "stat_files")}:
-        total, extracted, passed = (figure(key, f"{x}_stats.tsv", "num_seqs") for x in ("read", "barcode", "barcodes_filtered"))
+        total, extracted, passed = (
+            figure(key, f"{x}_stats.tsv", "num_seqs") for x in ("read", "barcode", "barcodes_filtered")
+        )
         pct = 100 * passed / total if total and passed is not None else None
         counters = (figure(key, "correct_stats.csv", header) for header in ("nUnique", "nTrueBCs", "nCorrected"))
         yield *key, total, extracted, passed, pct, *counters

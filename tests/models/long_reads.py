@@ -40,7 +40,9 @@ def circular_read_barcodes(data):
 
 
 def _place(row):
-    if None in (row.seq, row.ref_len, row.query_start, row.ref_start, row.cigar) or min(row.query_start, row.ref_start) < 1:
+    if None in (
+        row.seq, row.ref_len, row.query_start, row.ref_start, row.cigar
+    ) or min(row.query_start, row.ref_start) < 1:
         return None
     placed, index, pos = Placed(row, {}, defaultdict(str), set()), row.query_start - 1, row.ref_start
     for step in row.cigar:
@@ -106,7 +108,9 @@ def link_barcodes_to_variants(data):
     def clone(placed):
         up_end, dn_start = flanks.get(placed.row.construct, (None, None, 1, 0))[2:]
         spans = up_end <= dn_start and up_end in placed.own and dn_start + 1 in placed.own
-        return placed.row.construct, placed.row.seq[placed.own[up_end] + 1 : placed.own[dn_start + 1]].upper() if spans else ""
+        return placed.row.construct, placed.row.seq[
+            placed.own[up_end] + 1 : placed.own[dn_start + 1]
+        ].upper() if spans else ""
 
     for (construct, barcode), members in grouped(_valid(data), clone).items():
         if 20 <= len(barcode) <= 60 and len(members) >= 2:
@@ -114,5 +118,7 @@ def link_barcodes_to_variants(data):
             for pos, base in designs[construct].items():
                 shown = Counter(m.row.seq[m.own[pos]].upper() for m in members if pos in m.own)
                 shown["-"] += sum(pos in m.deleted for m in members)
-                variants += [f"{base}{pos}{x}" for x, n in shown.items() if x != base and n >= 2 and 2 * n > shown.total()]
+                variants += [
+                    f"{base}{pos}{x}" for x, n in shown.items() if x != base and n >= 2 and 2 * n > shown.total()
+                ]
             yield construct, barcode, len(members), ",".join(variants)

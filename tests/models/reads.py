@@ -186,7 +186,9 @@ def flank_error_histogram(data):
 
 
 def top_unmatched_reads(data):
-    for sample, rows in grouped((row for row in orient_reads(data) if row[3] and not row[2]), lambda row: row[0]).items():
+    for sample, rows in grouped(
+        (row for row in orient_reads(data) if row[3] and not row[2]), lambda row: row[0]
+    ).items():
         ranked = sorted(Counter(row[3] for row in rows).items(), key=lambda item: (-item[1], item[0]))
         for rank, (seq, n) in enumerate(ranked[:10], 1):
             yield sample, rank, seq, n, n / len(rows)
@@ -213,7 +215,9 @@ def merge(seq1, qual1, seq2, qual2):
     offset, overlap, wrong = placed
     second = dict(enumerate(zip(reverse_complement(seq2), qual2[::-1]), offset))
     from_second = [i for i in wrong if _yields_to(qual1[i], second[i][1])]
-    cells = [second[i] if i >= len(seq1) or i in from_second else (seq1[i], qual1[i]) for i in range(offset + len(seq2))]
+    cells = [
+        second[i] if i >= len(seq1) or i in from_second else (seq1[i], qual1[i]) for i in range(offset + len(seq2))
+    ]
     seq, qual = map("".join, zip(*cells))
     is_poor = sum(ord(code) - 33 < 15 for code in qual) > Fraction(2, 5) * len(qual)
     verdict = "low_quality" if is_poor else "too_many_n" if seq.count("N") > 5 else "pass"

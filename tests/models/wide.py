@@ -32,7 +32,8 @@ def wide_correction_audit(data):
 def correct_wide_table(data):
     for key, entries in grouped(_audit(data), lambda entry: (*entry[1:], entry[0].env_tag)).items():
         if None not in key:
-            yield *key, _total(entries, "read_count"), _total(entries, "umi_count"), float(_total(entries, "scaled_count"))
+            scaled = float(_total(entries, "scaled_count"))
+            yield *key, _total(entries, "read_count"), _total(entries, "umi_count"), scaled
 
 
 def wide_per_column_thresholds(data):

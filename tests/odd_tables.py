@@ -71,7 +71,12 @@ def _constructs(generator: random.Random) -> list[tuple]:
     for name, (start, end) in ranges.items():
         rows.append((f"{name}.dna", seq, [("BARCODEUP", 20, 30, "+"), ("BARCODEDN", start, end, "+")], seq[:199]))
     two_flanks = [("BARCODEUP", 0, 5, "+"), ("BARCODEDN", 9, 12, "+")]
-    return [*rows, ("one.dna", seq, two_flanks[:1], seq), ("bare.dna", seq, None, None), ("no seq.dna", None, two_flanks, "")]
+    return [
+        *rows,
+        ("one.dna", seq, two_flanks[:1], seq),
+        ("bare.dna", seq, None, None),
+        ("no seq.dna", None, two_flanks, ""),
+    ]
 
 
 def _sample_sheet() -> list[tuple]:
@@ -94,16 +99,25 @@ def _fastq_records(generator: random.Random) -> list[tuple]:
         barcodes = [random_bases(generator, length) for length in (0, 19, 20, 24, 24, 24, 60, 61)]
         barcodes += [random_bases(generator, 20) + "TCAG" + random_bases(generator, 20)] * 4
         for record_no in range(1, 90 if sample in ODD_NAMES else 12):
-            parts = [mutate(generator, x, generator.choice([0, 0, 0, 0, 1, 1, 2])) for x in (up, generator.choice(barcodes), dn)]
+            parts = [
+                mutate(generator, x, generator.choice([0, 0, 0, 0, 1, 1, 2]))
+                for x in (up, generator.choice(barcodes), dn)
+            ]
             fragment = random_bases(generator, 6) + "".join(parts) + random_bases(generator, 6)
-            fragment = fragment[generator.choice([0, 0, 0, 12, 23]) : len(fragment) - generator.choice([0, 0, 0, 12, 21])]
-            fragment = "T" * 50 if sample == "blank" else generator.choice([fragment, fragment, reverse_complement(fragment)])
+            fragment = fragment[
+                generator.choice([0, 0, 0, 12, 23]) : len(fragment) - generator.choice([0, 0, 0, 12, 21])
+            ]
+            fragment = "T" * 50 if sample == "blank" else generator.choice(
+                [fragment, fragment, reverse_complement(fragment)]
+            )
             for mate, strand in ((1, fragment), (2, reverse_complement(fragment))):
                 length = generator.choice([0, 14, 35, 70, 70, 70, 70, 70, 90, 90, 140])
                 bases = (strand + "AGATCGGAAG" + "G" * 140)[:length]
                 seq = "".join(base if generator.random() < 0.99 else generator.choice("ACGTN.") for base in bases)
                 qual = random_bases(generator, length, generator.choice(["III?>0/#", "II@+~!", "II@+~!", "I/"]))
-                damages = [(None, qual), (seq, None), (seq, qual + "I"), ("é" + seq, "I" + qual), (seq + "\n", qual + "I")]
+                damages = [
+                    (None, qual), (seq, None), (seq, qual + "I"), ("é" + seq, "I" + qual), (seq + "\n", qual + "I")
+                ]
                 variants = [(seq.lower(), qual), (seq.replace("G", "N", 6), qual), *[(seq, qual)] * 12]
                 seq, qual = generator.choice(damages if sample == "damaged" or generator.random() < 0.05 else variants)
                 title = generator.choice([f"@r{record_no}/{mate} x", f"@r{record_no}\t{mate}", "@r1/1/2", None, ""])
@@ -138,7 +152,9 @@ def _count_lines(generator: random.Random) -> list[tuple]:
             barcode, count = _noisy(generator, clones[experiment if generator.random() < 0.9 else "heat"])
             count = generator.choice([count] * 20 + [0, -3, None])
             rows.append((sample, generator.choice(runs), barcode, count, _time(generator)))
-    rows += [("deep", 1, barcode, count, START) for barcode, count in (("ACGTT", 3 * 10**9), ("ACGTA", 7), ("GGGGG", 2))]
+    rows += [
+        ("deep", 1, barcode, count, START) for barcode, count in (("ACGTT", 3 * 10**9), ("ACGTA", 7), ("GGGGG", 2))
+    ]
     return rows + rows[:30] + [("singletons", 1, barcode, 1, START) for barcode in ("AAAA", "AAAC", "GGTT")]
 
 
@@ -151,7 +167,9 @@ def _barcode_calls(generator: random.Random) -> list[tuple]:
         qual = generator.choice([random_bases(generator, size, "I#~!")] * 8 + [None, "II", " " * size])
         called_at = _time(generator) if generator.random() < 0.9 else None
         rows.append((call_id, generator.choice([*ODD_NAMES, ""]), barcode, qual, called_at, _time(generator)))
-    return rows + generator.choices(rows, k=60) + [(-1, "short", "ACGT", "IIII", START, START), (-2, "none", None, None, None, START)]
+    return rows + generator.choices(rows, k=60) + [
+        (-1, "short", "ACGT", "IIII", START, START), (-2, "none", None, None, None, START)
+    ]
 
 
 def _wide_counts(generator: random.Random) -> list[tuple]:
@@ -240,7 +258,8 @@ def _alignments(generator: random.Random, constructs: list[tuple]) -> list[tuple
                     cigar.append((n, code))
                 rows.append((name, len(design), 2, start + 1, cigar, seq))
     cigars = [
-        [], None, [None], [(None, 0)], [(1, None)], [(-1, 5)], [(1, 10)], [(7, 0)], [(2, 0), (99, 4)], [(99, 4), (1, 1)],
+        [], None, [None], [(None, 0)], [(1, None)], [(-1, 5)], [(1, 10)], [(7, 0)],
+        [(2, 0), (99, 4)], [(99, 4), (1, 1)],
         [(2, 0), (2**31 - 1, 2), (2**31 - 1, 3), (0, 0)], [(4, 0), (1, 1)], [(3, 0), (2, 1)], [(5, 0)],
         [(1, 1), (1, 4), (1, 1), (0, 0), (1, 1), (1, 2), (1, 0)], [(1, 1), (1, 3), (1, 1), (1, 8)],
     ]

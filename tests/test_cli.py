@@ -20,12 +20,20 @@ def command(spark, *arguments):
 
 
 def test_run_goes_from_lab_files_to_frequencies_and_notices_new_reads(spark, tmp_path):
-    sheet, out = write_run_inputs(tmp_path, {"day 0": {CLONE: 5, ERROR: 1, OTHER: 2, "ACGT": 2}, "empty": {}}), tmp_path / "out"
+    sheet, out = write_run_inputs(
+        tmp_path, {"day 0": {CLONE: 5, ERROR: 1, OTHER: 2, "ACGT": 2}, "empty": {}}
+    ), tmp_path / "out"
     command(spark, "run", "--samplesheet", sheet, "--outdir", out)
     frequencies = f"sample_id,barcode,n,total,freq\nday 0,{CLONE},6,8,0.75\nday 0,{OTHER},2,8,0.25\n"
     assert text_in(out / "barcodes_freq_2/v1/sample=day+0") == frequencies
     assert text_in(out / "barcode_counts") == f"{CLONE}\t5\n{OTHER}\t2\n{ERROR}\t1\n"
-    assert_same_rows(read_results(spark, out, "all_stats"), [("day 0", 10, 10, 8, 80.0, 3, 2, 1), ("empty", 0, 0, 0, None, 0, 0, 0)])
+    assert_same_rows(
+        read_results(spark, out, "all_stats"), [("day 0", 10, 10, 8, 80.0, 3, 2, 1), ("empty", 0, 0, 0, None, 0, 0, 0)]
+    )
+
+    command(spark, "report", out, "--outdir", tmp_path / "report", "--bin-width", 5)
+    assert f"{out},day 0,Num True Barcodes,barcodes,2\n" in text_in(tmp_path / "report/summary_long")
+    assert f"{out},day 0,5,1,6\n" in text_in(tmp_path / "report/count_histogram")
 
     write_run_inputs(tmp_path, {"day 0": {OTHER: 3}, "empty": {}})
     command(spark, "run", "--samplesheet", sheet, "--outdir", out, "--no-correct", "--no-summary")
@@ -53,9 +61,11 @@ def test_cluster_uses_the_given_spacer(spark, tmp_path):
     assert_same_rows(read_results(spark, tmp_path / "out", "clusters").drop("score"), [("a", split, split, 2, 4)])
 
 
-def test_correct_and_frequencies_chain_through_count_files(spark, tmp_path):
-    (tmp_path / "counts.tsv").write_text(f"{ERROR}\t1\n{CLONE}\t6\n{OTHER}\t1\n")
-    command(spark, "correct", tmp_path / "counts.tsv", "--sample", "a", "--outdir", tmp_path / "corrected")
+def test_count_correct_and_frequencies_chain_through_count_files(spark, tmp_path):
+    (tmp_path / "a.fasta").write_text("".join(f">read\n{barcode}\n" for barcode in [ERROR, OTHER, *[CLONE] * 6]))
+    command(spark, "count", tmp_path / "a.fasta", "--sample", "a", "--outdir", tmp_path / "raw")
+    (count_file,) = tmp_path.glob("raw/barcode_counts/sample=a/*.tsv")
+    command(spark, "correct", count_file, "--sample", "a", "--outdir", tmp_path / "corrected")
     assert text_in(tmp_path / "corrected/barcodes_corrected") == f"{CLONE}\t7\n"
     with_low = tmp_path / "corrected/barcodes_corrected_low_count"
     command(spark, "frequencies", with_low, "--outdir", tmp_path / "freq", "--cutoff", 1, 5, "--pseudocount", 1)
@@ -67,13 +77,16 @@ def test_correct_table_infers_roles_and_writes_a_log(spark, tmp_path):
     rows = ["bc.1,BC 2,Count,umi", "GGGG,CCCC,4,1", "AAAA,CCCC,50,9", "AAAT,CCCC,2,", "AAAA,CCCG,1,1", "AANA,CCCC,3,3"]
     (tmp_path / "wide.csv").write_text("\n".join(rows))
     command(spark, "correct-table", tmp_path / "wide.csv", "--outdir", tmp_path / "out", "--audit")
-    assert text_in(tmp_path / "out/corrected") == "bc.1_corrected,BC 2_corrected,Count,umi\nAAAA,CCCC,53,10\nGGGG,CCCC,4,1\n"
+    corrected = ["bc.1_corrected,BC 2_corrected,Count,umi", "AAAA,CCCC,53,10", "GGGG,CCCC,4,1"]
+    assert text_in(tmp_path / "out/corrected").splitlines() == corrected
     assert "AANA,CCCC,,CCCC,3,3" in text_in(tmp_path / "out/audit")
     log = json.loads((tmp_path / "out/log.json").read_text())
     assert log["thresholds"]["BC 2"]["max_edits"] == 3 and log["stats"]["bc.1"]["n_reads_after_filtering"] == 57
 
 
-@pytest.mark.parametrize("arguments", [["cluster"], ["frequencies", "x", "--outdir", "y"], ["run", "--max-edits", "many"]])
+@pytest.mark.parametrize(
+    "arguments", [["cluster"], ["frequencies", "x", "--outdir", "y"], ["run", "--max-edits", "many"]]
+)
 def test_missing_or_mistyped_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -35,7 +35,9 @@ def crowded_samples(seed):
     generator = random.Random(seed)
     counts = [1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 9, 40]
     return {
-        f"s{no}": {random_bases(generator, generator.randint(4, 7), "ACé"): generator.choice(counts) for _ in range(150)}
+        f"s{no}": {
+            random_bases(generator, generator.randint(4, 7), "ACé"): generator.choice(counts) for _ in range(150)
+        }
         for no in range(12)
     }
 
@@ -47,7 +49,9 @@ def modelled(samples, *rule):
 def test_worked_example(spark):
     traced = correction.trace_corrections(count_table(spark, {"s": {row[0]: row[1] for row in WORKED_EXAMPLE}}))
     assert_same_rows(traced.drop("sample_id"), WORKED_EXAMPLE)
-    assert_same_rows(correction.corrected_counts(traced), [("s", "AAAAAAAA", 124), ("s", "CGTCGTCG", 55), ("s", "GAAAAAAA", 16)])
+    assert_same_rows(
+        correction.corrected_counts(traced), [("s", "AAAAAAAA", 124), ("s", "CGTCGTCG", 55), ("s", "GAAAAAAA", 16)]
+    )
     assert rows_of(correction.correction_counters(traced)) == [("s", 15, 199, 3, 8, 195, 166, 29, 2, 2, 2, 2)]
     assert [part.count() for part in correction.split_by_status(traced)] == [11, 2, 2]
 
@@ -55,7 +59,9 @@ def test_worked_example(spark):
 def test_keys_are_the_barcode_and_its_distinct_deletions(spark):
     barcodes = ["ACTG", "AAAA", "é😀😀A", "T"]
     keys = neighbours.deletion_keys(count_table(spark, {"s": dict.fromkeys(barcodes, 1)}))
-    assert_same_rows(keys.select("barcode", "key"), [(barcode, key) for barcode in barcodes for key in model.keys(barcode)])
+    assert_same_rows(
+        keys.select("barcode", "key"), [(barcode, key) for barcode in barcodes for key in model.keys(barcode)]
+    )
 
 
 @pytest.mark.parametrize("rule", [(2, 0, 0.1), (5, 2, 0.3), (10, 6, 0.5)])

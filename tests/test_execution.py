@@ -40,7 +40,9 @@ def test_hot_keys_are_not_shuffled_to_a_large_lookup_table(spark, monkeypatch):
     monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 1000)
     monkeypatch.setattr(execution, "HOT_KEY_ROWS", 100)
     rows = spark.range(0, 3000, numPartitions=4).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    table = rows.filter("id != 1").groupBy("key").agg(F.count("*").alias("weight"), F.max(F.col("key") + 1).alias("next"))
+    table = rows.filter("id != 1").groupBy("key").agg(
+        F.count("*").alias("weight"), F.max(F.col("key") + 1).alias("next")
+    )
     joined = execution.look_up(rows, table, ["key"], "weight")
     assert_same_rows(joined, rows.selectExpr("*", "if(id = 1, NULL, key + 1)").collect())
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 600

@@ -18,7 +18,9 @@ UP, DN, BARCODE = "GTCGACCTGCAGCGTACG", "AGAGACCTCGTGGACATC", "CATTGGCAAGCTTCCGA
 
 def assert_matches_enumeration(reads, rate, min_overlap):
     """``reads`` are ``(seq, up, dn)``."""
-    hits = search_batch(*(pa.array(column, pa.string()) for column in zip(*reads)), SearchParams(rate, min_overlap), True)
+    hits = search_batch(
+        *(pa.array(column, pa.string()) for column in zip(*reads)), SearchParams(rate, min_overlap), True
+    )
     for (seq, up, dn), hit in zip(reads, hits.to_pylist()):
         strand, best = cut_either_strand(seq, up, dn, Fraction(str(rate)), min_overlap)
         expected = best and (best.score, strand == "-", best.start, best.start + len(best.barcode), *best[2:4])

@@ -40,12 +40,16 @@ def test_the_default_run_accounts_for_every_sample_and_record(spark, data_dir, t
     merges = [row for row in reads.merge_report(data) if row[0] in accepted]
     assert_same_rows(published("merge_report", "* EXCEPT (too_short)"), merges)
     funnels = list(barcodes.run_summary_report(data))
-    assert_same_rows(published("extraction_report", "sample_id", "reads_matched"), [(row[0], row[4]) for row in funnels])
+    assert_same_rows(
+        published("extraction_report", "sample_id", "reads_matched"), [(row[0], row[4]) for row in funnels]
+    )
     passed, unique = (sum(row[i] for row in funnels) for i in (5, 7))
     assert rows_of(published("barcode_counts", "sum(n)", "count(*)")) == [(passed, unique)]
     ((used, low),) = rows_of(published("correct_stats", "sum(reads_used)", "sum(reads_excluded_low_count)"))
     assert rows_of(published("barcodes_corrected_low_count", "sum(n)")) == [(used + low,)]
-    assert rows_of(published("uniq_barcodes_2", "sum(num_uniq_bc)")) == rows_of(published("barcodes_corrected", "count(*)"))
+    assert rows_of(
+        published("uniq_barcodes_2", "sum(num_uniq_bc)")
+    ) == rows_of(published("barcodes_corrected", "count(*)"))
 
 
 def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, data_dir, tmp_path):
@@ -56,7 +60,9 @@ def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, data_dir, tm
         read_results(spark, tmp_path, "counts")
     without_reads = dataclasses.replace(inputs, read=lambda _: pytest.fail("the reads were read again"))
     run_samples(without_reads, tmp_path, dataclasses.replace(params, correction=CorrectionParams(min_centroid=1)))
-    assert computed_stages(spark, tmp_path) == {"counts", "count_files", "corrections", "correction_files", "frequencies_2"}
+    assert computed_stages(spark, tmp_path) == {
+        "counts", "count_files", "corrections", "correction_files", "frequencies_2"
+    }
     run_samples(without_reads, tmp_path, params)
     assert computed_stages(spark, tmp_path) == {"corrections", "correction_files", "frequencies_2"}
     run_samples(without_reads, tmp_path, dataclasses.replace(params, cutoffs=(2, 5)))
@@ -86,15 +92,24 @@ def test_optional_filters_apply_to_single_end_reads(spark, tmp_path):
     seqs = [UP + "A" * 20 + DN, UP + "C" * 20 + DN, UP + "T" * 19 + "N" + DN, UP + "AT" * 10 + DN[:5] + "G" * 20]
     rows = [("s", 1, no, "r1", None, seq, "#I"[no > 0] * len(seq), None) for no, seq in enumerate(seqs)]
     features = [("BARCODEUP", 0, 18, None), ("BARCODEDN", 18, 36, None)]
-    tables = {"sample_sheet": [("s", "r1", None, "v")], "constructs": [("v", UP + DN, features, None)], "fastq_records": rows}
+    tables = {
+        "sample_sheet": [("s", "r1", None, "v")], "constructs": [("v", UP + DN, features, None)], "fastq_records": rows
+    }
     inputs = RunInputs.from_tables(*[spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()])
     params = RunParams(False, False, 1, trim_poly_g=True, filter_single_reads=True, plain_bases_only=True)
     run_samples(inputs, tmp_path, params)
-    assert_same_rows(read_results(spark, tmp_path, "barcodes_freq_1"), [("s", "C" * 20, 1, 2, 0.5), ("s", "AT" * 10, 1, 2, 0.5)])
+    assert_same_rows(
+        read_results(spark, tmp_path, "barcodes_freq_1"), [("s", "C" * 20, 1, 2, 0.5), ("s", "AT" * 10, 1, 2, 0.5)]
+    )
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: RunParams(cutoffs=()), lambda: LengthRange(30, 20), lambda: SearchParams(1.0), lambda: CorrectionParams(2, -1)]
+    "make", [
+        lambda: RunParams(cutoffs=()),
+        lambda: LengthRange(30, 20),
+        lambda: SearchParams(1.0),
+        lambda: CorrectionParams(2, -1),
+    ]
 )
 def test_impossible_parameters_are_refused(make):
     with pytest.raises(ValueError):

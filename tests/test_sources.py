@@ -70,7 +70,9 @@ def test_a_count_file_descends_across_its_parts_and_is_never_overwritten(spark,
     output.write(f"{tmp_path}/out")
     assert len(list(tmp_path.glob("out/sample=s/*.tsv"))) > 1
     assert text_in(tmp_path) == "".join(f"B{n}\t{n}\n" for n in range(199, 0, -1))
-    assert_same_rows(read_count_file(spark, f"{tmp_path}/out/sample=s", "x"), [("x", f"B{n}", n) for n in range(1, 200)])
+    assert_same_rows(
+        read_count_file(spark, f"{tmp_path}/out/sample=s", "x"), [("x", f"B{n}", n) for n in range(1, 200)]
+    )
     with pytest.raises(Exception, match="already exists"):
         output.write(f"{tmp_path}/out")
 

@@ -22,7 +22,9 @@ from tests.models.estimates import assert_stable_groups, roc_auc
 def test_ranks_run_on_across_the_slices_of_a_sample(spark):
     samples = {"big": {f"B{i}": 1 + (i % 50 == 0) * i for i in range(900)}, "small": {"A": 1, "C": 1}}
     ranks = rank_barcodes(count_table(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), samples))
-    expected = [(sample, barcode, rank) for sample in samples for rank, barcode in enumerate(ranked(samples[sample]), 1)]
+    expected = [
+        (sample, barcode, rank) for sample in samples for rank, barcode in enumerate(ranked(samples[sample]), 1)
+    ]
     assert_same_rows(ranks.select("sample_id", "barcode", "abundance_rank"), expected)
 
 
@@ -48,10 +50,15 @@ def test_downsampling_over_many_buckets_depends_on_the_seed_alone(spark):
 
 
 def test_dominant_barcodes_are_found_among_far_more_than_fit_the_summary(spark):
-    barcode = "CASE WHEN id % 100 = 0 THEN 'even' WHEN id < 30000 THEN 'early' WHEN id % 201 = 1 THEN 'rare' ELSE string(id) END"
+    barcode = """
+        CASE WHEN id % 100 = 0 THEN 'even' WHEN id < 30000 THEN 'early'
+             WHEN id % 201 = 1 THEN 'rare' ELSE string(id) END
+    """
     calls = spark.range(0, 100_000, numPartitions=3).selectExpr("'s' AS sample_id", f"{barcode} AS barcode")
     found = {row[1]: row[2:] for row in rows_of(estimate_dominant_barcodes(calls))}
-    assert found == {"even": (100_000, pytest.approx(1000, abs=500)), "early": (100_000, pytest.approx(29_700, abs=500))}
+    assert found == {
+        "even": (100_000, pytest.approx(1000, abs=500)), "early": (100_000, pytest.approx(29_700, abs=500))
+    }
 
 
 def test_groups_are_stable_for_clouds_outliers_and_repeated_points(spark):
@@ -64,7 +71,9 @@ def test_groups_are_stable_for_clouds_outliers_and_repeated_points(spark):
         "lattice": [(float(x), float(y)) for x in range(5) for y in range(5)],
     }
     rows = [(name, f"B{i}", *point) for name, points in experiments.items() for i, point in enumerate(points)]
-    points = spark.createDataFrame(rows, "experiment string, barcode string, control_fitness double, stress_fitness double")
+    points = spark.createDataFrame(
+        rows, "experiment string, barcode string, control_fitness double, stress_fitness double"
+    )
     groups = rows_of(group_responses(points))
     assert_stable_groups(groups)
     assert_same_rows(group_responses(points.repartition(3)), groups)
@@ -75,5 +84,7 @@ def test_the_classifier_ranks_held_out_barcodes_without_seeing_their_labels(spar
     scored = score_barcodes(counts, verdicts)
     area = roc_auc(rows_of(scored))
     assert area >= 0.8 and held_out_quality(scored).first().roc_auc == pytest.approx(area, abs=0.01)
-    flipped = verdicts.join(scored, "barcode").select("barcode", (F.col("is_real") != F.col("held_out")).alias("is_real"))
+    flipped = verdicts.join(scored, "barcode").select(
+        "barcode", (F.col("is_real") != F.col("held_out")).alias("is_real")
+    )
     assert set(rows_of(score_barcodes(counts, flipped).drop("label"))) == set(rows_of(scored.drop("label")))
