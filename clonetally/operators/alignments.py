@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small
 from clonetally.functions.dna import BASES, letter_tests
+from clonetally.functions.structs import fields_of
 from clonetally.operators.constructs import usable_templates
 from clonetally.operators.counts import filter_by_length
 from clonetally.params import LengthRange
@@ -18,67 +19,79 @@ from clonetally.params import LengthRange
 OPERATIONS = "MIDNSHP=XB"
 DELETED = "-"
 
-WHOLE = "OVER (PARTITION BY alignment_id)"
-SO_FAR = "OVER (PARTITION BY alignment_id ORDER BY step_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
 
 def _is(operations: str) -> str:
     """SQL for whether a step is one of the given operations."""
     return f"op_code IN ({', '.join(str(OPERATIONS.index(operation)) for operation in operations)})"
 
 
-def alignment_steps(alignments: DataFrame) -> DataFrame:
-    """One row per CIGAR step of each distinct alignment, with ``query_pos`` and ``ref_pos`` before it.
+def place_alignments(alignments: DataFrame) -> DataFrame:
+    """One row per distinct alignment, with a ``fault`` if it is invalid, and its ``steps`` on the construct.
 
-    ``fault`` is null if the alignment is valid, and otherwise gives, on all its rows, a reason why not.
+    A step knows the ``query_pos`` and ``ref_pos`` at which it starts. They are running sums over the CIGAR,
+    through which the read travels only once, on the first step, because a long read has thousands of steps.
     """
-    fault = f"""
-        CASE WHEN seq IS NULL OR ref_len IS NULL OR query_start IS NULL OR ref_start IS NULL OR lacks_cigar
+
+    def cursor(start: str, advanced_by: str) -> str:
+        so_far = "PARTITION BY alignment_id ORDER BY step_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{start} + coalesce(sum(if({_is(advanced_by)}, op_len, 0)) OVER ({so_far}), 0)"
+
+    field_fault = """
+        CASE WHEN seq IS NULL OR ref_len IS NULL OR query_start IS NULL OR ref_start IS NULL OR cigar IS NULL
                   THEN 'missing_field'
-             WHEN query_start < 1 OR ref_start < 1 THEN 'start_below_one'
-             WHEN step_no IS NULL THEN NULL
+             WHEN query_start < 1 OR ref_start < 1 THEN 'start_below_one' END
+    """
+    step_fault = f"""
+        CASE WHEN step_no IS NULL THEN NULL
              WHEN (op_len >= 0 AND {_is(OPERATIONS)}) IS NOT TRUE THEN 'bad_step'
              WHEN op_len = 0 OR NOT {_is("M=XI")} THEN NULL
              WHEN query_pos + op_len - 1 > read_len THEN 'beyond_read'
              WHEN ref_pos + if({_is("I")}, 0, op_len - 1) > ref_len THEN 'beyond_construct' END
     """
-    kept = ["alignment_id", "construct", "ref_len", "query_start", "ref_start", "seq"]
+    steps = f"""
+        collect_list((
+            step_no, op_code, op_len, try_cast(query_pos AS int) AS query_pos, int(ref_pos) AS ref_pos,
+            int(if({_is("I")}, ref_pos, least(ref_pos + op_len - 1, ref_len))) AS last_pos))
+        FILTER (WHERE {_is("M=XID")} AND op_len > 0 AND ref_pos BETWEEN 1 AND ref_len)
+    """
     return (
-        alignments.select(*kept, "cigar")
-        .dropDuplicates(["alignment_id"])
-        .selectExpr(*kept, "cigar", "cigar IS NULL AS lacks_cigar", "length(seq) AS read_len")
-        .selectExpr(*kept, "lacks_cigar", "read_len", "posexplode_outer(cigar) AS (step_no, step)")
-        .selectExpr("* EXCEPT (step)", "step.op_len", "step.op_code")
-        .selectExpr(
-            "*",
-            f"query_start + coalesce(sum(if({_is('M=XIS')}, op_len, 0)) {SO_FAR}, 0) AS query_pos",
-            f"ref_start + coalesce(sum(if({_is('M=XDN')}, op_len, 0)) {SO_FAR}, 0) AS ref_pos",
+        alignments.dropDuplicates(["alignment_id"])
+        .selectExpr("*", f"{field_fault} AS fault", "length(seq) AS read_len")
+        .selectExpr("* EXCEPT (cigar)", "posexplode_outer(cigar) AS (step_no, step)")
+        .selectExpr("* EXCEPT (seq, step)", "if(step_no > 0, NULL, seq) AS seq", "step.op_len", "step.op_code")
+        .withColumn("query_pos", F.expr(cursor("query_start", advanced_by="M=XIS")))
+        .withColumn("ref_pos", F.expr(cursor("ref_start", advanced_by="M=XDN")))
+        .groupBy("alignment_id", "construct")
+        .agg(
+            F.expr("max(seq) AS seq"),
+            F.expr(f"min(coalesce(fault, {step_fault})) AS fault"),
+            F.expr(f"sort_array({steps}) AS steps"),
         )
-        .selectExpr("* EXCEPT (query_start, ref_start, lacks_cigar, read_len)", f"min({fault}) {WHOLE} AS fault")
     )
 
 
-def invalid_alignments(steps: DataFrame) -> DataFrame:
+def invalid_alignments(placed: DataFrame) -> DataFrame:
     """Each alignment that cannot be placed, with the ``reason``."""
-    return steps.filter("fault IS NOT NULL AND coalesce(step_no, 0) = 0").selectExpr("alignment_id", "fault AS reason")
+    return placed.filter("fault IS NOT NULL").selectExpr("alignment_id", "fault AS reason")
 
 
-def _placed(steps: DataFrame, operations: str) -> DataFrame:
-    """The non-empty steps of the given kinds that lie on the construct, with the read's ``bases`` in them."""
-    return steps.filter(f"fault IS NULL AND op_len > 0 AND ref_pos <= ref_len AND {_is(operations)}").withColumns(
-        {
-            "bases": F.expr(f"if({_is('M=XI')}, substr(seq, int(query_pos), op_len), NULL)"),
-            "ref_pos": F.expr("int(ref_pos)"),
-            "last_pos": F.expr(f"int(if({_is('I')}, ref_pos, least(ref_pos + op_len - 1, ref_len)))"),
-        }
+def _steps(placed: DataFrame, operations: str) -> DataFrame:
+    """One row per step of the given kinds in a valid alignment, with the array of read ``bases`` in it."""
+    return (
+        placed.filter("fault IS NULL")
+        .selectExpr("*", "split(seq, '') AS letters")
+        .selectExpr("*", "inline(steps)")
+        .filter(_is(operations))
+        .withColumn("bases", F.expr(f"if({_is('M=XI')}, slice(letters, query_pos, op_len), NULL)"))
     )
 
 
-def project_bases(steps: DataFrame) -> DataFrame:
+def project_bases(placed: DataFrame) -> DataFrame:
     """The ``bases`` that each valid alignment puts at each position; insertions precede the position's own."""
     insertions = f"sort_array(collect_list(struct(step_no, bases)) FILTER (WHERE {_is('I')}))"
     return (
-        _placed(steps, "M=XI")
+        _steps(placed, "M=XI")
+        .withColumn("bases", F.array_join("bases", ""))
         .groupBy("alignment_id", "ref_pos")
         .agg(
             F.expr(f"array_join({insertions}.bases, '') AS inserted"),
@@ -93,15 +106,14 @@ def project_bases(steps: DataFrame) -> DataFrame:
     )
 
 
-def pile_up(steps: DataFrame) -> DataFrame:
+def pile_up(placed: DataFrame) -> DataFrame:
     """Per construct position, the alignments with each base, a deletion, or an insertion ahead of it."""
-    last_insertion = f"lag(if({_is('I')}, ref_pos, NULL)) OVER (PARTITION BY alignment_id ORDER BY step_no)"
     # One entry per position that the step touches; only a read's own bases have a letter.
-    letters = f"if({_is('M=X')}, split(bases, ''), array_repeat(string(NULL), last_pos - ref_pos + 1))"
+    letters = f"if({_is('M=X')}, bases, array_repeat(string(NULL), last_pos - ref_pos + 1))"
+    # An insertion that starts where the step before it did continues another one, and is not counted again.
+    counted = f"filter(steps, (step, i) -> NOT (step.{_is('I')} AND step.ref_pos <=> get(steps, i - 1).ref_pos))"
     return (
-        _placed(steps.filter("construct IS NOT NULL"), "M=XID")
-        .withColumn("inserts_again", F.expr(f"{_is('I')} AND ref_pos <=> {last_insertion}"))
-        .filter("NOT inserts_again")
+        _steps(placed.filter("construct IS NOT NULL").withColumn("steps", F.expr(counted)), "M=XID")
         .selectExpr("construct", "ref_pos", "op_code", f"posexplode({letters}) AS (i, base)")
         .selectExpr("construct", "ref_pos + i AS ref_pos", "op_code", "upper(base) AS letter")
         .groupBy("construct", "ref_pos")
@@ -128,28 +140,23 @@ def call_variants(pileup: DataFrame, constructs: DataFrame, min_reads: int = 2,
     )
 
 
-def _with_barcode(steps: DataFrame, constructs: DataFrame, lengths: LengthRange) -> DataFrame:
-    """Steps of the alignments that span the barcode, with that ``barcode`` and the ``design`` under the step."""
+def _with_barcode(placed: DataFrame, constructs: DataFrame, lengths: LengthRange) -> DataFrame:
+    """The valid alignments that span the barcode, with that ``barcode`` and their construct's ``design``."""
     designs = usable_templates(constructs).filter("up_end <= dn_start").select("construct", "up_end", "dn_start")
     designs = designs.join(constructs.selectExpr("construct", "seq AS design"), "construct")
 
     def read_position(target: str) -> str:
-        covers = f"{_is('M=X')} AND {target} BETWEEN ref_pos AND last_pos"
-        return f"int(max(if({covers}, query_pos + {target} - ref_pos, NULL)) {WHOLE})"
+        covering = f"filter(steps, step -> step.{_is('M=X')} AND {target} BETWEEN step.ref_pos AND step.last_pos)"
+        return f"get(transform({covering}, step -> try_add(step.query_pos, {target} - step.ref_pos)), 0)"
 
+    edges = F.expr(f"struct({read_position('up_end')} AS before, {read_position('dn_start + 1')} AS after)")
     spanning = (
-        _placed(steps, "M=XD")
+        placed.filter("fault IS NULL")
         .join(broadcast_if_small(designs), "construct")
-        .withColumn("design", F.expr("substr(design, ref_pos, last_pos - ref_pos + 1)"))
-        .selectExpr(
-            "*",
-            f"{read_position('up_end')} AS before",
-            f"{read_position('dn_start + 1')} AS after",
-            f"step_no = min(step_no) {WHOLE} AS is_first",
-        )
+        .select("*", fields_of(edges))
         .withColumn("barcode", F.expr("upper(substr(seq, before + 1, after - before - 1))"))
     )
-    return filter_by_length(spanning, lengths)
+    return filter_by_length(spanning, lengths).withColumn("design", F.split("design", ""))
 
 
 def _step_events() -> str:
@@ -157,24 +164,19 @@ def _step_events() -> str:
 
     An event with an empty ``shown`` changes the depth from ``pos`` on, or at position 0 counts the alignment.
     """
-    depth_changes = {"ref_pos": "1", "last_pos + 1L": "-1", "0": "int(is_first)"}
+    depth_changes = {"ref_pos": "1", "last_pos + 1L": "-1", "0": "int(up_end BETWEEN ref_pos AND last_pos)"}
     ends = [f"(bigint({pos}) AS pos, '' AS design_base, '' AS shown, {n} AS n)" for pos, n in depth_changes.items()]
+    planned, shown = "upper(get(design, p - ref_pos))", f"coalesce(upper(get(bases, p - ref_pos)), '{DELETED}')"
     differences = f"""
-        filter(
-            transform(
-                zip_with(split(design, ''), coalesce(split(bases, ''), array()), (planned, own) -> (planned, own)),
-                (cell, i) -> (
-                    bigint(ref_pos + i) AS pos,
-                    upper(cell.planned) AS design_base,
-                    coalesce(upper(cell.own), '{DELETED}') AS shown,
-                    1 AS n)),
-            event -> event.design_base != event.shown AND event.design_base IN {tuple(BASES)})
+        transform(
+            filter(sequence(ref_pos, last_pos), p -> {planned} != {shown} AND {planned} IN {tuple(BASES)}),
+            p -> (bigint(p) AS pos, {planned} AS design_base, {shown} AS shown, 1 AS n))
     """
-    return f"concat(array({', '.join(ends)}), if(upper(bases) = upper(design), array(), {differences}))"
+    return f"concat(array({', '.join(ends)}), {differences})"
 
 
 def clone_variants(
-    steps: DataFrame, constructs: DataFrame, lengths: LengthRange = LengthRange(), min_reads: int = 2
+    placed: DataFrame, constructs: DataFrame, lengths: LengthRange = LengthRange(), min_reads: int = 2
 ) -> DataFrame:
     """Each barcode with the mutations that most of its alignments show, written like ``A57G,T90-``.
 
@@ -188,7 +190,8 @@ def clone_variants(
         FILTER (WHERE shown != '' AND n >= {min_reads:d} AND 2 * n > depth)
     """
     return (
-        _with_barcode(steps, constructs, lengths)
+        _steps(_with_barcode(placed, constructs, lengths), "M=XD")
+        .withColumn("design", F.expr("slice(design, ref_pos, last_pos - ref_pos + 1)"))
         .selectExpr(*clone, f"inline({_step_events()})")
         .groupBy(*clone, "pos", "design_base", "shown")
         .agg(F.sum("n").alias("n"))

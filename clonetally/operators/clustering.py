@@ -103,21 +103,21 @@ def _deviations(members: DataFrame) -> DataFrame:
     Members differ from their root in a letter or two, so only those letters are summed; the root's own letter
     has the remaining reads. Position 0, at which every member counts, gives the totals.
     """
-    own, original = "substr(barcode, pos, 1)", "substr(root, pos, 1)"
-    positions = "explode(sequence(0, if(barcode = root, 0, length(barcode)))) AS pos"
-    with_original = f"""
+    with_original = """
         array_append(others, struct(
-            pos, {original} AS letter, n_reads - aggregate(others.n, 0L, (total, n) -> total + n) AS n))
+            pos, substr(root, pos, 1) AS letter, n_reads - aggregate(others.n, 0L, (total, n) -> total + n) AS n))
     """
     varying = f"""
         transform_values(
             map_from_entries(transform(array_distinct(changes.pos), p -> (p, filter(changes, c -> c.pos = p)))),
             (pos, others) -> {with_original}) AS varying
     """
+    letters = ("split(nullif(barcode, root), '') AS own", "split(nullif(root, barcode), '') AS original")
     return (
-        members.selectExpr(*CLUSTER, "barcode", "n", positions)
-        .filter(f"pos = 0 OR {own} != {original}")
-        .groupBy(*CLUSTER, "pos", F.expr(f"if(pos = 0, '', {own}) AS letter"))
+        members.selectExpr("*", *letters)
+        .selectExpr("*", "explode(sequence(0, coalesce(array_size(own), 0))) AS pos")
+        .filter("pos = 0 OR get(own, pos - 1) != get(original, pos - 1)")
+        .groupBy(*CLUSTER, "pos", F.expr("get(own, pos - 1) AS letter"))
         .agg(F.sum("n").alias("n"), F.count("*").alias("barcodes"))
         .groupBy("root", "sample_id")
         .agg(

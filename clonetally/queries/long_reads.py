@@ -19,8 +19,8 @@ def _turned_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorient(reads, read_table(spark, data_dir, "constructs"))
 
 
-def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alignments.alignment_steps(read_table(spark, data_dir, "alignments"))
+def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alignments.place_alignments(read_table(spark, data_dir, "alignments"))
 
 
 def reorient_circular_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +38,15 @@ def circular_read_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bases of every valid alignment on construct coordinates; invalid ones are listed with a reason."""
-    steps = _steps(spark, data_dir)
-    invalid = Output(alignments.invalid_alignments(steps), per_sample=False)
+    placed = _placed(spark, data_dir)
+    invalid = Output(alignments.invalid_alignments(placed), per_sample=False)
     invalid.write(f"{output_folder(spark, out_dir)}/invalid_alignments")
-    return alignments.project_bases(steps)
+    return alignments.project_bases(placed)
 
 
 def alignment_pileup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bases, deletions and insertions at every covered construct position."""
-    return alignments.pile_up(_steps(spark, data_dir))
+    return alignments.pile_up(_placed(spark, data_dir))
 
 
 def construct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def construct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_barcodes_to_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each barcode seen in two or more alignments, with the mutations of its clone."""
-    return alignments.clone_variants(_steps(spark, data_dir), read_table(spark, data_dir, "constructs"))
+    return alignments.clone_variants(_placed(spark, data_dir), read_table(spark, data_dir, "constructs"))
