@@ -28,7 +28,7 @@ def reorient(reads: DataFrame, constructs: DataFrame) -> DataFrame:
     pieces = f"transform(sequence(0, {PIECES - 1}), i -> substr(anchor, i * {PIECE_LENGTH} + 1, {PIECE_LENGTH}))"
     long_enough = constructs.filter(F.length("anchor") >= PIECES * PIECE_LENGTH)
     anchors = long_enough.selectExpr("construct", f"{pieces} AS pieces")
-    undecided = F.size("forward_votes") < MIN_VOTES
+    undecided = F.array_size("forward_votes") < MIN_VOTES
     turned = """
         struct(
             CASE WHEN pieces IS NULL THEN 'no_anchor' WHEN origin IS NULL THEN 'unplaced'

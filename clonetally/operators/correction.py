@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from clonetally.execution import broadcast_if_small, look_up, materialize_counting
 from clonetally.functions.count_tests import critical_mean
@@ -39,11 +40,13 @@ EXCLUDED_LOW_COUNT = "excluded_low_count"
 LINKS_PER_BLOCK = 250_000
 
 
-def _spread_registration(links: pa.Table) -> pa.Table:
-    """Offer each link its key's best registered holder, until nobody new in the block is registered."""
-    links = links.sort_by([("n", "descending"), ("barcode", "ascending")])
+def _spread_registration(links: pa.Table) -> pa.Array:
+    """Offer each link its key's best registered holder, until nobody new in the block is registered.
+
+    The links come in rank order. The result is, for each, the row of the holder that it accepts, or null.
+    """
     rank, key = (links[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("barcode", "key"))
-    own_mean, critical = links["error_mean"].to_numpy(), links["critical_mean"].to_numpy()
+    error_mean, critical = links["error_mean"].to_numpy(), links["critical_mean"].to_numpy()
     rows = np.arange(len(links))
     registered = np.zeros(len(links), bool)
     registered[rank] = links["parent"].is_valid().to_numpy()
@@ -51,13 +54,25 @@ def _spread_registration(links: pa.Table) -> pa.Table:
         owners = np.full(len(links), rows[-1])
         np.minimum.at(owners, key[registered[rank]], rows[registered[rank]])
         offers = owners[key]
-        accepted = (offers < rows) & (own_mean[offers] > critical)
+        accepted = (offers < rows) & (error_mean[offers] > critical)
         if registered[rank[accepted]].all():
-            offered = links.take(pa.array(offers, mask=~accepted))
-            return links.append_column("offer_n", offered["n"]).append_column("offer", offered["barcode"])
+            return pa.array(offers, mask=~accepted)
         registered[rank[accepted]] = True
 
 
+def _with_offers(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add the barcode (``offer``) and count (``offer_n``) of the parent that each link finds in its block."""
+    schema = links.selectExpr("*", "barcode AS offer", "n AS offer_n").schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def make_offers(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("n", "descending"), ("barcode", "ascending")])
+        offered = block.select(["barcode", "n"]).take(_spread_registration(block))
+        return pa.table([*block.columns, *offered.columns], schema=arrow_schema)
+
+    return links.groupBy(*scope, "block").applyInArrow(make_offers, schema)
+
+
 def _settle_rare(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
     """The rare barcodes with their final ``parent``, in parts.
 
@@ -69,9 +84,7 @@ def _settle_rare(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
     while True:
         links = rare.selectExpr(*carried, "parent", "explode(rare_keys) AS key")
         links = links.selectExpr("*", "pmod(xxhash64(key), blocks) AS block")
-        schema = links.selectExpr("*", "n AS offer_n", "barcode AS offer").schema
-        offers = links.groupBy(*scope, "block").applyInArrow(_spread_registration, schema)
-        rare = offers.groupBy(carried).agg(
+        rare = _with_offers(links, scope).groupBy(carried).agg(
             F.min(F.least("parent", offer)).alias("parent"),
             F.expr("collect_list(key) AS rare_keys"),
             F.expr("bool_or(parent IS NULL AND offer IS NOT NULL) AS is_new"),

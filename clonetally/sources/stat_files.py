@@ -45,7 +45,7 @@ def parse_stat_files(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     lines = rf"transform(array_remove(split(file_text, r'\r?\n|\r\z'), ''), line -> split(line, {separator}))"
     whole = F.expr(
         "filter(transform(lines, (fields, i) -> struct(i AS line_no, fields)),"
-        " line -> line.line_no > 0 AND size(line.fields) = size(lines[0]))"
+        " line -> line.line_no > 0 AND array_size(line.fields) = array_size(lines[0]))"
     )
     return (
         files.selectExpr(*FILE_KEY, f"{lines} AS lines")
