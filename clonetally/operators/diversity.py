@@ -91,10 +91,10 @@ def downsample(
     sizes = counts.groupBy("sample_id").agg(
         F.sum("n").alias("total"), F.ceil(F.count("*") / bucket_size).alias("n_buckets")
     )
-    sizes = broadcast_if_small(sizes)
     if target is None:
         target = sizes.selectExpr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY total))").first()[0] or 0
-    placed = counts.join(sizes, "sample_id").selectExpr("*", "pmod(xxhash64(barcode), n_buckets) AS bucket")
+    placed = counts.join(broadcast_if_small(sizes), "sample_id")
+    placed = placed.selectExpr("*", "pmod(xxhash64(barcode), n_buckets) AS bucket")
     buckets = placed.groupBy("sample_id", "bucket", F.least("total", F.lit(target)).alias("quota"))
     quotas = _share_quota(buckets.agg(F.sum("n").alias("n")), ["sample_id"], "bucket", seed).drop("n")
     within = placed.join(broadcast_if_small(quotas), ["sample_id", "bucket"])

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import broadcast_if_small, materialize, materialize_counting
 from clonetally.functions.structs import fields_of
 
 GRID_SIZE = 512
@@ -87,7 +87,16 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
             pow(control_fitness - c[0], 2) + pow(stress_fitness - c[1], 2) AS distance,
             c[0] AS x_centre, c[1] AS y_centre, i + 1 AS group_no)))
     """
-    return points.join(centres, "experiment").select("*", fields_of(F.expr(nearest)))
+    return points.join(broadcast_if_small(centres), "experiment").select("*", fields_of(F.expr(nearest)))
+
+
+def _cells(assigned: DataFrame) -> DataFrame:
+    """The number, range and mean of the lineages in each grid cell of each group."""
+    grid, figures = [], [F.count("*").alias("lineages")]
+    for name, axis in zip("xy", AXES):
+        grid.append(F.expr(f"floor({axis} / cell_size) AS {name}_cell"))
+        figures += [F.expr(f"{summary}({axis}) AS {name}_{summary}") for summary in ("min", "mean", "max")]
+    return assigned.groupBy("experiment", "cell_size", "group_no", "x_centre", "y_centre", *grid).agg(*figures)
 
 
 def group_responses(points: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
@@ -95,18 +104,18 @@ def group_responses(points: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
 
     No lineage is nearer to another group's mean than to its own.
     """
+
+    def improve(cells: pd.DataFrame) -> pd.DataFrame:
+        return _next_centres(cells, k, seed)
+
     points = materialize(points)
     extent = f"greatest({', '.join(f'max({axis}) - min({axis})' for axis in AXES)})"
     centres = points.groupBy("experiment").agg(
-        F.expr(f"array(array({', '.join(f'min({axis})' for axis in AXES)})) AS centres"),
+        F.array(F.array(*map(F.min, AXES))).alias("centres"),
         F.expr(f"greatest({extent} / {GRID_SIZE}, 1e-13) AS cell_size"),
     )
-    centres = broadcast_if_small(centres)
-    grid = [F.expr(f"floor({axis} / cell_size) AS {name}_cell") for name, axis in zip("xy", AXES)]
-    sums = [F.expr(f"{f}({axis}) AS {name}_{f}") for name, axis in zip("xy", AXES) for f in ("min", "mean", "max")]
-    while True:
-        cells = _assign(points, centres).groupBy("experiment", "cell_size", "group_no", "x_centre", "y_centre", *grid)
-        cells = cells.agg(F.count("*").alias("lineages"), *sums).groupBy("experiment")
-        centres = broadcast_if_small(cells.applyInPandas(lambda part: _next_centres(part, k, seed), CENTRES_SCHEMA))
-        if centres.filter("NOT settled").isEmpty():
-            return _assign(points, centres).select(*points.columns, "group_no")
+    unsettled = None
+    while unsettled != 0:
+        proposals = _cells(_assign(points, centres)).groupBy("experiment").applyInPandas(improve, CENTRES_SCHEMA)
+        centres, unsettled = materialize_counting(proposals, F.expr("NOT settled"))
+    return _assign(points, centres).select(*points.columns, "group_no")

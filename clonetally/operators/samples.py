@@ -80,9 +80,14 @@ def require_read_files(sheet: DataFrame, files: DataFrame, paired: bool) -> None
         raise MissingReadFiles(f"read files are missing, among them: {names}")
 
 
+def sample_flanks(samples: DataFrame) -> DataFrame:
+    """The checked samples' ``up`` and ``dn``, ready to be joined to reads any number of times."""
+    return broadcast_if_small(samples.select("sample_id", "up", "dn"))
+
+
 def attach_flanks(reads: DataFrame, samples: DataFrame) -> DataFrame:
     """Keep the reads of the given samples and add their flanks, without shuffling the reads."""
-    return reads.join(broadcast_if_small(samples.select("sample_id", "up", "dn")), "sample_id")
+    return reads.join(sample_flanks(samples), "sample_id")
 
 
 def first_reads(records: DataFrame) -> DataFrame:

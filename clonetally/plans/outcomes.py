@@ -11,6 +11,7 @@ from clonetally.functions.quality import PASS, SOUND, quality_verdict
 from clonetally.operators.extraction import extraction_counters, find_barcodes, find_split_barcodes
 from clonetally.operators.pairs import PAIR_KEY, merge_counters, merge_pairs, pair_mates
 from clonetally.operators.records import judge_records, read_stats, trim_poly_g
+from clonetally.operators.samples import sample_flanks
 from clonetally.params import RunParams
 from clonetally.sources.results import Output, sample_report
 
@@ -29,8 +30,9 @@ def _screen(records: DataFrame) -> DataFrame:
     )
 
 
-def search_outcomes(records: DataFrame, flanks: DataFrame, params: RunParams) -> DataFrame:
-    """Outcomes of the flank search for the samples in ``flanks``; ``read_length`` is null if none was made."""
+def search_outcomes(records: DataFrame, samples: DataFrame, params: RunParams) -> DataFrame:
+    """Outcomes of the flank search in the reads of ``samples``; ``read_length`` is null if none was made."""
+    flanks = sample_flanks(samples)
     reads = _screen(records.join(flanks, "sample_id", "left_semi"))
     if params.trim_poly_g:
         reads = trim_poly_g(reads)
@@ -54,9 +56,9 @@ def search_outcomes(records: DataFrame, flanks: DataFrame, params: RunParams) ->
     return searched.selectExpr(*PAIR_KEY, *details, *found)
 
 
-def pattern_outcomes(records: DataFrame, flanks: DataFrame, spacer: str) -> DataFrame:
-    """Outcomes of the search for split barcodes in the first reads of the samples in ``flanks``."""
-    found = find_split_barcodes(_screen(records.filter("mate = 1")), flanks, spacer)
+def pattern_outcomes(records: DataFrame, samples: DataFrame, spacer: str) -> DataFrame:
+    """Outcomes of the search for split barcodes in the first reads of ``samples``."""
+    found = find_split_barcodes(_screen(records.filter("mate = 1")), samples, spacer)
     return found.selectExpr(*PAIR_KEY, "array(source) AS sources", "barcode", "barcode_start", "mismatches")
 
 

@@ -13,7 +13,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, concurrently, materialize, materialize_counting
+from clonetally.execution import concurrently, materialize, materialize_counting
 from clonetally.operators import samples
 from clonetally.operators.clustering import cluster_by_hamming
 from clonetally.operators.correction import correct_barcodes, corrected_counts
@@ -66,9 +66,9 @@ class RunInputs:
 
 @dataclass(frozen=True)
 class _Accepted:
-    """The samples that take part in a run: their ``flanks``, their ``files``, and a checksum of both."""
+    """The samples that take part in a run, with their flanks, their ``files``, and a checksum of both."""
 
-    flanks: DataFrame
+    samples: DataFrame
     files: DataFrame
     checksum: int
 
@@ -95,15 +95,14 @@ def _accept_samples(folder: RunFolder, inputs: RunInputs, paired: bool) -> _Acce
     checked = materialize(samples.check_samples(inputs.sheet, inputs.constructs, files))
     usable = checked.filter(samples.can_run(paired)).select("sample_id", "up", "dn")
     needed = files.filter("mate IN (1, 2)" if paired else "mate = 1").join(usable, "sample_id")
-    flanks, (needed, checksum), (rejected, rejections) = concurrently(
+    (needed, checksum), (rejected, rejections) = concurrently(
         folder.spark,
-        partial(broadcast_if_small, usable),
         partial(_with_checksum, needed),
         partial(_with_checksum, samples.rejected_samples(inputs.sheet, checked, paired)),
     )
     report = {"rejected_samples": Output(rejected, per_sample=False)}
     folder.stage_in_background("sheet", lambda: report, checksum=rejections)
-    return _Accepted(flanks, needed, checksum)
+    return _Accepted(usable, needed, checksum)
 
 
 def _extract(folder: RunFolder, inputs: RunInputs, accepted: _Accepted, params: RunParams) -> Stage:
@@ -111,10 +110,10 @@ def _extract(folder: RunFolder, inputs: RunInputs, accepted: _Accepted, params:
 
     def outcomes() -> dict[str, Output]:
         records = inputs.read(accepted.files)
-        return {"read_outcomes": _working_table(search_outcomes(records, accepted.flanks, params))}
+        return {"read_outcomes": _working_table(search_outcomes(records, accepted.samples, params))}
 
     def reports() -> dict[str, Output]:
-        return search_reports(folder.read("read_outcomes"), accepted.flanks, params.paired)
+        return search_reports(folder.read("read_outcomes"), accepted.samples, params.paired)
 
     settings = {name: getattr(params, name) for name in READ_SETTINGS}
     reads = folder.stage("reads", outcomes, checksum=accepted.checksum, **settings)
@@ -200,7 +199,7 @@ def run_samples(
             last = _correct(folder, last, params)
         _publish_frequencies(folder, last, params)
         if summary:
-            entries = accepted.flanks.select("sample_id")
+            entries = accepted.samples.select("sample_id")
             entries = entries if register is None else entries.join(register, "sample_id", "left")
             _summarise(folder, last, entries, params.correct)
 
@@ -210,7 +209,7 @@ def run_split_barcodes(inputs: RunInputs, out_dir: str, spacer: str, params: Clu
 
     def outcomes() -> dict[str, Output]:
         records = inputs.read(accepted.files)
-        return {"read_outcomes": _working_table(pattern_outcomes(records, accepted.flanks, spacer))}
+        return {"read_outcomes": _working_table(pattern_outcomes(records, accepted.samples, spacer))}
 
     def barcodes() -> DataFrame:
         return folder.read("read_outcomes").filter("barcode IS NOT NULL").drop("sources")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clonetally.execution import broadcast_if_small
 from clonetally.operators.counts import add_frequency, apply_cutoff, count_barcodes, filter_by_length
 from clonetally.operators.extraction import find_barcodes
 from clonetally.operators.pairs import PAIR_KEY, merge_pairs, passing
 from clonetally.operators.records import sound_records, unsound_records
-from clonetally.operators.samples import first_reads
+from clonetally.operators.samples import first_reads, sample_flanks
 from clonetally.params import LengthRange, MergeParams, QualityParams, SearchParams
 from clonetally.sources.tables import SCHEMAS as TABLE_SCHEMAS
 from clonetally.streaming.job import StreamJob
@@ -101,7 +100,7 @@ class ReadCounts(StreamJob):
         lengths: LengthRange = LengthRange(),
     ):
         super().__init__(spark, path)
-        self.flanks = broadcast_if_small(samples.select("sample_id", "up", "dn"))
+        self.flanks = sample_flanks(samples)
         self.params, self.lengths = params, lengths
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
