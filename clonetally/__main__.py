@@ -1,6 +1,6 @@
 """Entry point for ``python -m clonetally`` and ``spark-submit``."""
 
-from clonetally.cli import main
+from clonetally.cli import launch
 
 if __name__ == "__main__":
-    main()
+    launch()

@@ -183,3 +183,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options.outdir = options.outdir or default_out_dir(options.samplesheet)
     options.action(spark or build_session(), options)
     print(f"Results are in {options.outdir}", file=sys.stderr)
+
+
+def launch() -> None:
+    """Run ``main`` as a program, reporting a missing file or an impossible option without a traceback."""
+    try:
+        main()
+    except (FileNotFoundError, ValueError) as error:
+        sys.exit(f"clonetally: {error}")

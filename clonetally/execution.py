@@ -19,7 +19,7 @@ from clonetally.sources.filesystem import Folder
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
 MIN_ROWS_PER_TASK = 100_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 8_000_000
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -62,8 +62,16 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row: held-out barcodes of each label and the area under the ROC curve, from binned scores."""
     bins = scored.filter("held_out").groupBy(F.floor(F.col("score") * SCORE_BINS).alias("bin"))
     bins = bins.agg(F.expr("count_if(label) AS real"), F.expr("count_if(NOT label) AS artefacts"))
-    return bins.selectExpr("*", "sum(artefacts) OVER (ORDER BY bin) - artefacts / 2 AS beaten").selectExpr(
+    # Going up through the bins, a real barcode beats the artefacts below it and half of those beside it.
+    wins = """
+        aggregate(
+            sort_array(collect_list(struct(bin, real, artefacts))),
+            (0D AS below, 0D AS wins),
+            (seen, next) -> (seen.below + next.artefacts, seen.wins + next.real * (seen.below + next.artefacts / 2))
+        ).wins
+    """
+    return bins.selectExpr(
         "coalesce(sum(real), 0) AS n_real",
         "coalesce(sum(artefacts), 0) AS n_artefacts",
-        "try_divide(sum(real * beaten), double(sum(real)) * sum(artefacts)) AS roc_auc",
+        f"try_divide({wins}, double(sum(real)) * sum(artefacts)) AS roc_auc",
     )

@@ -9,27 +9,21 @@ its own count is plausible as Poisson errors of that neighbour's count. Then a b
   edit distance, and an ``excluded_error`` if not;
 * ``excluded_low_count`` if it is not registered.
 
-The rule reads like a walk through each sample in rank order, but needs none. Everything ahead of an abundant
-barcode is abundant and so registered, which settles most parents in one pass over the keys. Only rare
-barcodes whose neighbours are all rare depend on each other, and those few are iterated to a fixed point.
+The work has three steps, none of which holds a sample in one place: ``neighbours`` finds each barcode's most
+abundant neighbour, ``parents`` decides on the parents, and ``forest`` follows them to their roots.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from clonetally.execution import broadcast_if_small, look_up, materialize_counting
-from clonetally.functions.count_tests import critical_mean
-from clonetally.functions.dna import abundance_order
+from clonetally.execution import look_up
 from clonetally.operators.counts import PER_SAMPLE
 from clonetally.operators.forest import resolve_roots
 from clonetally.operators.neighbours import leading_neighbours
+from clonetally.operators.parents import assign_parents
 from clonetally.params import CorrectionParams
 
 CENTROID = "centroid"
@@ -37,90 +31,6 @@ CORRECTED = "corrected"
 EXCLUDED_ERROR = "excluded_error"
 EXCLUDED_LOW_COUNT = "excluded_low_count"
 
-LINKS_PER_BLOCK = 250_000
-
-
-def _spread_registration(links: pa.Table) -> pa.Array:
-    """Offer each link its key's best registered holder, until nobody new in the block is registered.
-
-    The links come in rank order. The result is, for each, the row of the holder that it accepts, or null.
-    """
-    rank, key = (links[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("barcode", "key"))
-    error_mean, critical = links["error_mean"].to_numpy(), links["critical_mean"].to_numpy()
-    rows = np.arange(len(links))
-    registered = np.zeros(len(links), bool)
-    registered[rank] = links["parent"].is_valid().to_numpy()
-    while True:
-        owners = np.full(len(links), rows[-1])
-        np.minimum.at(owners, key[registered[rank]], rows[registered[rank]])
-        offers = owners[key]
-        accepted = (offers < rows) & (error_mean[offers] > critical)
-        if registered[rank[accepted]].all():
-            return pa.array(offers, mask=~accepted)
-        registered[rank[accepted]] = True
-
-
-def _with_offers(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add the barcode (``offer``) and count (``offer_n``) of the parent that each link finds in its block."""
-    schema = links.selectExpr("*", "barcode AS offer", "n AS offer_n").schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def make_offers(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("n", "descending"), ("barcode", "ascending")])
-        offered = block.select(["barcode", "n"]).take(_spread_registration(block))
-        return pa.table([*block.columns, *offered.columns], schema=arrow_schema)
-
-    return links.groupBy(*scope, "block").applyInArrow(make_offers, schema)
-
-
-def _settle_rare(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
-    """The rare barcodes with their final ``parent``, in parts.
-
-    A scope's links between barcodes and keys are hashed into its number of ``blocks``. Registration spreads
-    as far as it can within each block, and crosses between blocks when the links are regrouped by barcode.
-    """
-    carried = [name for name in rare.columns if name not in ("parent", "rare_keys")]
-    offer = F.when(F.expr("offer IS NOT NULL"), abundance_order("offer_n", "offer"))
-    while True:
-        links = rare.selectExpr(*carried, "parent", "explode(rare_keys) AS key")
-        links = links.selectExpr("*", "pmod(xxhash64(key), blocks) AS block")
-        rare = _with_offers(links, scope).groupBy(carried).agg(
-            F.min(F.least("parent", offer)).alias("parent"),
-            F.expr("collect_list(key) AS rare_keys"),
-            F.expr("bool_or(parent IS NULL AND offer IS NOT NULL) AS is_new"),
-        )
-        rare, unannounced = materialize_counting(rare, F.expr("is_new AND blocks > 1"))
-        if not unannounced:
-            yield rare
-            return
-        yield rare.filter("blocks = 1")
-        rare = rare.filter("blocks > 1")
-
-
-def assign_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Give ``leading_neighbours`` rows their ``parent`` under the ``min_centroid`` and ``error_rate`` columns.
-
-    The Poisson test only gets easier with a larger parent. So a barcode that its leader rejects is rejected
-    by all, and the registered set only grows: once it stands still, the parents chosen from it are final.
-    """
-    identity = list(dict.fromkeys(["barcode", *scope, "n", "min_centroid"]))
-    plausible = "-leader.minus_n * error_rate > critical_mean"
-    nodes = nodes.withColumn("critical_mean", critical_mean("floor(n)")).selectExpr(
-        *identity,
-        "n * error_rate AS error_mean",
-        "critical_mean",
-        f"if({plausible} AND -leader.minus_n >= min_centroid, leader, NULL) AS parent",
-        f"if({plausible} AND size(rare_keys) > 0, rare_keys, NULL) AS rare_keys",
-    )
-    nodes, n_links = materialize_counting(nodes, F.array_size("rare_keys"))
-    parts, rare = [nodes.filter("rare_keys IS NULL")], nodes.filter("rare_keys IS NOT NULL")
-    if n_links > LINKS_PER_BLOCK:
-        sizes = rare.groupBy(*scope).agg(F.expr(f"ceil(sum(size(rare_keys)) / {LINKS_PER_BLOCK}) AS blocks"))
-        parts += _settle_rare(rare.join(broadcast_if_small(sizes), list(scope)), scope)
-    elif n_links:
-        parts += _settle_rare(rare.selectExpr("*", "1 AS blocks"), scope)
-    return reduce(DataFrame.union, [part.selectExpr(*identity, "parent.barcode AS parent") for part in parts])
-
 
 def classify_barcodes(rooted: DataFrame, max_edits: Column | int, edit_bound: int) -> DataFrame:
     """Add ``status`` and ``centroid``. ``edit_bound`` is the largest value that ``max_edits`` takes."""
@@ -215,7 +125,10 @@ def counts_with_low(corrections: DataFrame, scope: Sequence[str] = PER_SAMPLE) -
 
 
 def status_counters(rows: str = "1") -> list[Column]:
-    """Aggregates of barcodes and reads by status; each barcode counts as ``rows`` outside ``n_true_bcs``."""
+    """Aggregates of barcodes and reads by status.
+
+    ``rows`` is SQL for how often a corrected or excluded barcode is counted; a centroid always counts once.
+    """
 
     def total(amount: str, *statuses: str) -> str:
         return f"sum(if(status IN ({', '.join(map(repr, statuses))}), {amount}, 0))"

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clonetally.execution import look_up, materialize, materialize_counting, tasks_for
+from clonetally.execution import materialize, materialize_counting, tasks_for
 from clonetally.functions.dna import abundance_order
 from clonetally.operators.counts import PER_SAMPLE
-from clonetally.operators.forest import resolve_roots
 
+# SQL templates over a text {0}: its key without the letter at ``cut``, and whether that letter starts a run.
 KEY = "if(cut = 0, {0}, concat(substr({0}, 1, cut - 1), substr({0}, cut + 1)))"
 STARTS_RUN = "substr({0}, cut, 1) != substr({0}, cut - 1, 1)"
 
@@ -104,42 +104,3 @@ def list_neighbours(counts: DataFrame, scope: Sequence[str] = PER_SAMPLE) -> Dat
         .distinct()
         .withColumn("distance", F.levenshtein("barcode", "neighbour", 2))
     )
-
-
-def _merge_families(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Map every end of the stored ``links`` (from ``barcode`` to ``other``, never later) to its first relative.
-
-    Each node attaches to its earliest neighbour. The resulting trees are contracted, and the links left
-    between them, a far smaller graph, are solved the same way; the nodes halve at least every second time.
-    """
-    ends = links.selectExpr(*scope, "stack(2, barcode, nullif(other, barcode), other, NULL) AS (barcode, parent)")
-    forest = materialize(ends.groupBy("barcode", *scope).agg(F.min("parent").alias("parent")))
-    roots = resolve_roots(forest, scope).select(*scope, "barcode", "root")
-    between = (
-        links.join(roots, ["barcode", *scope])
-        .join(roots.toDF(*scope, "other", "other_root"), ["other", *scope])
-        .filter("root != other_root")
-        .selectExpr(*scope, "greatest(root, other_root) AS barcode", "least(root, other_root) AS other")
-    )
-    between, remaining = materialize_counting(between.distinct())
-    if not remaining:
-        return roots
-    merged = _merge_families(between, scope).toDF(*scope, "root", "merged")
-    joined = roots.join(merged, ["root", *scope], "left")
-    return materialize(joined.selectExpr(*scope, "barcode", "coalesce(merged, root) AS root"))
-
-
-def neighbour_families(counts: DataFrame, scope: Sequence[str] = PER_SAMPLE) -> DataFrame:
-    """Connected components of the neighbour graph, each named by its leading barcode (``family``).
-
-    The holders of a key are linked to its owner alone, which connects the same barcodes as all pairs would.
-    """
-    links = key_owners(counts, scope).select(*scope, abundance_order().alias("barcode"), F.col("owner").alias("other"))
-    links = materialize(links.distinct())
-    roots = _merge_families(links, scope)
-    members = roots.selectExpr(*scope, "barcode.barcode", "-barcode.minus_n AS n", "root.barcode AS family")
-    sizes = members.groupBy(*scope, "family").agg(
-        F.count("*").alias("members"), F.count("*").alias("family_size"), F.sum("n").alias("family_reads")
-    )
-    sized = look_up(members, sizes, ["family", *scope], weight="members")
-    return sized.select(*scope, "barcode", "family", "family_size", "family_reads")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.execution import concurrently, materialize
-from clonetally.operators import clustering, correction, error_profile, neighbours
+from clonetally.operators import clustering, correction, error_profile, families, neighbours
 from clonetally.operators.counts import count_barcodes, distinct_calls, filter_by_length, stack_cutoffs
 from clonetally.operators.diversity import evenness
 from clonetally.params import CorrectionParams
@@ -83,7 +83,7 @@ def neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of barcodes linked through neighbours, which show where true barcodes lie dangerously close."""
-    return neighbours.neighbour_families(raw_counts(spark, data_dir))
+    return families.neighbour_families(raw_counts(spark, data_dir))
 
 
 def correct_barcode_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has such an entry."""
+        return self._files.exists(self._location.suffix(f"/{name}"))
+
     def read_json(self, name: str) -> dict:
         """The content of a JSON file in the folder."""
         stream = self._files.open(self._location.suffix(f"/{name}"))
@@ -75,7 +79,7 @@ class Folder:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
-        if self._files.exists(file) or not self._files.rename(draft, file):
+        if self.has(name) or not self._files.rename(draft, file):
             raise FileExistsError(f"{self.path}/{name} exists already")
 
     def create_temporary(self) -> None:

@@ -15,6 +15,7 @@ from clonetally.sources.filesystem import Folder
 from clonetally.sources.results import Output, publish
 
 MAX_PRUNED_SAMPLES = 1000
+RECORD_NAME = "{:012d}.json"
 Tables = Mapping[str, DataFrame]
 
 
@@ -25,11 +26,17 @@ class TableStore:
         self.spark, self.path = spark, str(path)
         self._schemas, self._per_sample = schemas, per_sample
         self._records = Folder(spark, f"{self.path}/commits")
+        self._commits_seen = sum(name.endswith(".json") for name in self._records.names())
 
     def state(self) -> dict:
-        """The newest commit record."""
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        return self._records.read_json(names[-1]) if names else {"commit_no": 0, "batch_id": None, "folders": {}}
+        """The newest commit record. Numbers have no gaps, so a long history need not be listed again."""
+        newest = self._commits_seen
+        while self._records.has(RECORD_NAME.format(newest + 1)):
+            newest += 1
+        self._commits_seen = newest
+        if not newest:
+            return {"commit_no": 0, "batch_id": None, "folders": {}}
+        return self._records.read_json(RECORD_NAME.format(newest))
 
     def rows(self, name: str, state: dict | None = None) -> DataFrame:
         """All rows in a table's live folders, now or as of ``state``."""
@@ -56,7 +63,7 @@ class TableStore:
             folders[name] = [*kept, f"{folder}/{name}"]
         publish(f"{self.path}/{folder}", outputs)
         record = {"commit_no": commit_no, "batch_id": batch_id, "folders": folders}
-        self._records.write_json(f"{commit_no:012d}.json", record)
+        self._records.write_json(RECORD_NAME.format(commit_no), record)
 
 
 class SampleStore(TableStore):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clonetally.functions.count_tests import SIGNIFICANCE, critical_mean
-from clonetally.operators import correction, neighbours
+from clonetally.operators import correction, neighbours, parents
+from clonetally.operators.families import neighbour_families
 from clonetally.params import CorrectionParams
 from tests.helpers import assert_same_rows, count_table, random_bases, rows_of
 from tests.models import barcodes as model
@@ -72,7 +73,7 @@ def test_crowded_samples_match_a_walk_in_rank_order(spark, rule):
 
 
 def test_registration_crosses_between_the_blocks_of_a_large_sample(spark, monkeypatch):
-    monkeypatch.setattr(correction, "LINKS_PER_BLOCK", 10)
+    monkeypatch.setattr(parents, "LINKS_PER_BLOCK", 10)
     samples = crowded_samples(0) | {"small": {row[0]: row[1] for row in WORKED_EXAMPLE}}
     traced = correction.trace_corrections(count_table(spark, samples), CorrectionParams(9, 3, 0.3))
     assert_same_rows(traced, modelled(samples, 9, 3, 0.3))
@@ -87,7 +88,7 @@ def test_a_long_chain_of_singletons_is_followed_to_its_end(spark):
 def test_a_family_spans_a_long_path_of_many_local_peaks(spark):
     generator = random.Random(3)
     path = {"A" * (120 - i) + "C" * i: generator.randint(1, 50) for i in range(121) if i != 100} | {"G": 1}
-    families = neighbours.neighbour_families(count_table(spark, {"s": path}))
+    families = neighbour_families(count_table(spark, {"s": path}))
     assert_same_rows(families.drop("sample_id"), model.families(path))
 
 
