@@ -3,6 +3,8 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from clonetally.params import ClusterParams, CorrectionParams, LengthRange, RunP
 from clonetally.plans import commands
 from clonetally.plans.runs import RunInputs, default_out_dir, run_samples, run_split_barcodes
 from clonetally.session import build_session
-from clonetally.sources.results import count_file, publish, read_count_folder
+from clonetally.sources.construct_files import read_sheet_constructs
+from clonetally.sources.results import Output, count_file, publish, read_count_folder
+from clonetally.sources.sample_sheet import read_sample_sheet
 from clonetally.sources.sequence_files import read_count_file, read_fasta
 from clonetally.sources.stat_files import read_stat_folders
 
@@ -23,6 +27,7 @@ def _add_sheet_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--samplesheet", default="samples.csv", help="headed CSV with id, r1, r2 (optional) and construct")
     add("--constructs", help="Parquet table of constructs; without it, the sheet names .dna files")
+    add("--reads", help="read table written by load-reads; without it, the sheet's FASTQ files are read")
     add("--outdir", help="output folder, to be reused for a restart; without it, named after time and sheet")
 
 
@@ -41,8 +46,11 @@ def _add_correction_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _sheet_inputs(spark: SparkSession, options: argparse.Namespace) -> RunInputs:
-    constructs = spark.read.parquet(options.constructs) if options.constructs else None
-    return RunInputs.from_files(spark, options.samplesheet, constructs)
+    sheet = read_sample_sheet(spark, options.samplesheet)
+    constructs = spark.read.parquet(options.constructs) if options.constructs else read_sheet_constructs(sheet)
+    if options.reads:
+        return RunInputs.from_tables(sheet, constructs, spark.read.parquet(options.reads), strict=True)
+    return RunInputs.from_files(sheet, constructs)
 
 
 def _counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,6 +85,11 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     run_split_barcodes(_sheet_inputs(spark, options), options.outdir, options.spacer, params)
 
 
+def _load_reads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a sheet's FASTQ files as a Parquet read table, so that later runs need not unpack them again."""
+    commands.publish_reads(read_sample_sheet(spark, options.samplesheet), options.outdir)
+
+
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the distinct barcodes in one sample's FASTA files."""
     barcodes = read_fasta(spark, options.path).select(F.lit(options.sample), "seq").toDF("sample_id", "barcode")
@@ -111,6 +124,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     commands.publish_report(spark, options.path, options.outdir, options.cutoff, options.bin_width)
 
 
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(import_module(f"clonetally.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer one of the ready-made questions over a folder of Parquet tables."""
+    publishes = "out_dir" in signature(options.name).parameters
+    result = options.name(spark, options.path, **({"out_dir": options.outdir} if publishes else {}))
+    publish(options.outdir, {"result": Output(result, options.format, per_sample=False)})
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All commands with their typed options and defaults."""
     parser = argparse.ArgumentParser(prog="clonetally", description="DNA barcode analytics on Spark.")
@@ -143,6 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("--cluster-error-rate", type=float, default=ClusterParams.error_rate, help="assumed sequencing error rate")
     add("--z-score", type=float, default=ClusterParams.z_score, help="excess of reads that keeps a barcode apart")
 
+    add = command("load-reads", _load_reads)
+    add("samplesheet", help="headed CSV with id, r1, r2 (optional) and construct")
+    add("--outdir", required=True, help="output folder; the table is its subfolder fastq_records.parquet")
+
     add = command("count", _count)
     add("path", nargs="+", help="plain or gzip FASTA files of extracted barcodes")
     add("--sample", required=True, help="the sample that the files belong to")
@@ -174,6 +206,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("--outdir", required=True, help="output folder")
     add("--cutoff", type=int, default=RunParams.cutoffs, help="which of the published cutoffs to describe")
     add("--bin-width", type=int, default=10, help="reads per histogram bin")
+
+    add = command("query", _query)
+    add("name", type=_named_query, help="module and function in clonetally.queries, like counts.rank_by_abundance")
+    add("path", help="the folder of tables")
+    add("--outdir", required=True, help="output folder")
+    add("--format", choices=("parquet", "csv", "json"), default="parquet", help="format of the result")
     return parser
 
 

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 # Labels that mark a feature as a flank; any text may follow.
 FLANK_LABEL = r"BARCODE[0-9]{0,2}(UP|DN)"
 
-# Layout of a split barcode: anchor, free bases, spacer, free bases, anchor.
-ANCHOR_LENGTH = 5
-HALF_LENGTH = 20
-
 USABLE = "ok"
 
 
@@ -64,9 +60,3 @@ def search_templates(constructs: DataFrame, label_pattern: str = FLANK_LABEL) ->
 def usable_templates(constructs: DataFrame) -> DataFrame:
     """The search templates of the constructs that have two good flanks."""
     return search_templates(constructs).filter(F.col("status") == USABLE).drop("status")
-
-
-def add_pattern_template(templates: DataFrame, spacer: str) -> DataFrame:
-    """Add ``pattern_template``, the layout of a split barcode, such as ``CGGTT[20]TCAG[20]TTGGC``."""
-    anchor, middle = F.lit(ANCHOR_LENGTH), F.lit(f"[{HALF_LENGTH}]{spacer}[{HALF_LENGTH}]")
-    return templates.withColumn("pattern_template", F.concat(F.right("up", anchor), middle, F.left("dn", anchor)))

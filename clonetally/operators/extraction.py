@@ -3,16 +3,13 @@
 A read has an upper-case ``seq`` and its construct's flanks ``up`` and ``dn``. No step here shuffles reads.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import materialize
 from clonetally.functions.dna import complement, is_plain_dna, reverse_complement
 from clonetally.functions.flank_search import HIT_TYPE, tolerant_hit
 from clonetally.functions.structs import fields_of
-from clonetally.operators.constructs import ANCHOR_LENGTH, HALF_LENGTH
 from clonetally.params import SearchParams
 
 FORWARD = "+"
@@ -21,21 +18,24 @@ REVERSE = "-"
 
 def _try_exact(reads: DataFrame, text: Column, up: Column, dn: Column, is_reverse: int) -> DataFrame:
     """Fill a null ``hit`` from the first literal ``up`` in ``text`` and the first literal ``dn`` after it."""
-    hit = (
-        "struct(length(up) + length(dn), "
-        f"{is_reverse}, up_at + length(up) - 1, dn_at - 1, 0, 0)"
-    )
+    hit = f"""
+        struct(length(up) + length(dn) AS score, {is_reverse} AS is_reverse,
+               up_at + length(up) - 1 AS barcode_start, dn_at - 1 AS barcode_end, 0 AS up_errors, 0 AS dn_errors)
+    """
     return (
         reads.withColumn("text", F.when(F.expr("hit IS NULL"), text))
         .withColumn("up_at", F.instr("text", up))
         .withColumn("dn_at", F.when(F.expr("up_at > 0"), F.position(dn, "text", F.expr("up_at + length(up)"))))
-        .withColumn("hit", F.expr(f"if(dn_at > 0, CAST({hit} AS {HIT_TYPE}), hit)"))
+        .withColumn("hit", F.expr(f"if(dn_at > 0, {hit}, hit)"))
         .drop("text", "up_at", "dn_at")
     )
 
 
 def _with_exact_hit(reads: DataFrame, seq: Column, both_strands: bool) -> DataFrame:
-    """Add ``hit`` for reads with two flawless flanks. The flanks are complemented, as they are shorter."""
+    """Add ``hit`` for reads with two flawless flanks.
+
+    For the reverse strand the read is only mirrored, and the flanks, which are shorter, are complemented.
+    """
     found = _try_exact(reads.withColumn("hit", F.lit(None).cast(HIT_TYPE)), seq, F.col("up"), F.col("dn"), 0)
     return _try_exact(found, F.reverse(seq), complement("up"), complement("dn"), 1) if both_strands else found
 
@@ -80,50 +80,6 @@ def matched(searched: DataFrame) -> DataFrame:
     return searched.filter("strand IS NOT NULL")
 
 
-def _near_misses(anchor: str) -> Column:
-    """A regex for the anchor's letters, taken literally, with any one of them free."""
-    return F.expr(
-        rf"""concat('(?:', array_join(transform(sequence(0, length({anchor}) - 1), free ->
-            array_join(transform(split({anchor}, ''), (letter, i) ->
-                if(i = free, '.', concat(r'\x{{', hex(ascii(letter)), '}}'))), '')), '|'), ')')"""
-    )
-
-
-def _add_split_pattern(samples: DataFrame, spacer: str, half_length: int = HALF_LENGTH) -> DataFrame:
-    """Reduce ``up`` and ``dn`` to their anchors and add the regex ``pattern`` of a split barcode.
-
-    The regex leads with the spacer, its only fixed text, and looks to both sides from there.
-    """
-    half, spacer = f".{{{half_length:d}}}", re.escape(spacer.upper())
-    anchors = {"up": F.right("up", F.lit(ANCHOR_LENGTH)), "dn": F.left("dn", F.lit(ANCHOR_LENGTH))}
-    pattern = F.concat(
-        F.lit(f"{spacer}(?<="), _near_misses("up"), F.lit(f"{half}{spacer}){half}"), _near_misses("dn")
-    )
-    return samples.withColumns(anchors).withColumn("pattern", pattern)
-
-
-def find_split_barcodes(reads: DataFrame, samples: DataFrame, spacer: str, half_length: int = HALF_LENGTH) -> DataFrame:
-    """Add the leftmost split barcode of each read of ``samples``, with its start and anchor mismatches.
-
-    The layout has no gaps: the end of ``up``, ``half_length`` free bases, the spacer, as many free bases,
-    and the start of ``dn``. Each anchor may have one mismatch, the spacer none. Only the given strand is
-    searched; the new columns are null for a read without a match.
-    """
-    width = 2 * half_length + len(spacer)
-    patterns = _add_split_pattern(samples.select("sample_id", "up", "dn"), spacer, half_length)
-    start = F.expr(f"named_struct('barcode_start', nullif(regexp_instr(seq, pattern), 0) - 1 - {half_length:d})")
-    mismatches = (
-        "int(substr(seq, barcode_start - length(up) + 1, length(up)) != up)"
-        f" + int(substr(seq, barcode_start + {width} + 1, length(dn)) != dn)"
-    )
-    return (
-        reads.join(broadcast_if_small(patterns), "sample_id")
-        .select("*", fields_of(start))
-        .selectExpr("*", f"substr(seq, barcode_start + 1, {width}) AS barcode", f"{mismatches} AS mismatches")
-        .drop("up", "dn", "pattern")
-    )
-
-
 def orient(searched: DataFrame, strand: str = "strand") -> DataFrame:
     """Turn the reads on the reverse strand around; all others stay as they are."""
     is_reverse = F.col(strand) == REVERSE

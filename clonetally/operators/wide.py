@@ -43,6 +43,7 @@ class WideCorrection:
         """Every row with its original barcodes beside ``<column>_corrected``, which is null if filtered out."""
         labels = [F.when(F.col("status") == status, label) for status, label in EXCLUDED_LABELS.items()]
         names = [*self.barcode_columns, *self.count_columns]
+        # The joins use plain working names, because a user's column names may be anything.
         slots = {name: f"column{place}" for place, name in enumerate(names)}
         audit = self.rows.toDF(*slots.values())
         for name in self.params:
@@ -113,9 +114,10 @@ def correct_table(
     params = {column: params_of(column) for column in barcodes if column not in leave_uncorrected}
     require(bool(params), "there is no barcode column to correct")
 
-    rows = table.filter(column_named(count_column) > 0).select(list(map(column_named, barcodes + counts)))
+    main_count = column_named(count_column)
+    rows = table.filter((main_count > 0) & ~F.isnan(main_count)).select(list(map(column_named, barcodes + counts)))
     cells = [F.struct(F.lit(name).alias("column_name"), column_named(name).alias("barcode")) for name in params]
-    cells = rows.select(F.inline(F.array(*cells)), column_named(count_column).alias("n"))
+    cells = rows.select(F.inline(F.array(*cells)), main_count.alias("n"))
     sums = materialize(cells.groupBy("column_name", "barcode").agg(F.sum("n").alias("n"), F.count("*").alias("n_rows")))
     kept = filter_alphabet(sums) if plain_bases_only else sums.filter("barcode IS NOT NULL")
     corrections = correct_by_group(kept, "column_name", params)

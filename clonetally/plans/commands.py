@@ -10,6 +10,7 @@ from clonetally.execution import concurrently, materialize
 from clonetally.operators import counts as counting
 from clonetally.operators.clustering import base_counts, cluster_profiles
 from clonetally.operators.correction import correct_barcodes, corrected_counts, correction_counters, counts_with_low
+from clonetally.operators.samples import HAS_ID, require_read_files
 from clonetally.operators.summaries import RUN_SAMPLE, melt_summary, stack_tables, summarise_stat_lines
 from clonetally.operators.wide import WideCorrection, column_named, correct_table
 from clonetally.params import CorrectionParams, LengthRange, as_cutoffs
@@ -24,9 +25,19 @@ from clonetally.sources.results import (
     read_headed_csv,
     sample_report,
 )
+from clonetally.sources.sample_sheet import find_read_files
+from clonetally.sources.sequence_files import read_fastq
 from clonetally.sources.stat_files import parse_stat_files
 
 
+def publish_reads(sheet: DataFrame, out_dir: str) -> dict[str, Published]:
+    """Store the FASTQ files that a sheet names as the table ``fastq_records``, which can be read in parallel."""
+    files = materialize(find_read_files(sheet.filter(HAS_ID)))
+    require_read_files(sheet, files, paired=True)
+    records = read_fastq(files).withColumn("landed_at", F.current_timestamp())
+    return publish(out_dir, {"fastq_records.parquet": Output(records, "parquet", per_sample=False)})
+
+
 def publish_counts(calls: DataFrame, out_dir: str, lengths: LengthRange = LengthRange()) -> dict[str, Published]:
     """From extracted barcodes (each ``call_id`` once) to FASTA, length statistics and count files."""
     calls = materialize(counting.distinct_calls(calls))

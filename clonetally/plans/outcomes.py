@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.functions.quality import PASS, SOUND, quality_verdict
-from clonetally.operators.extraction import extraction_counters, find_barcodes, find_split_barcodes
-from clonetally.operators.pairs import PAIR_KEY, merge_counters, merge_pairs, pair_mates
+from clonetally.operators.extraction import extraction_counters, find_barcodes, flank_errors
+from clonetally.operators.pairs import PAIR_KEY, insert_sizes, merge_counters, merge_pairs, pair_mates
 from clonetally.operators.records import judge_records, read_stats, trim_poly_g
 from clonetally.operators.samples import sample_flanks
+from clonetally.operators.split_barcodes import find_split_barcodes
 from clonetally.params import RunParams
 from clonetally.sources.results import Output, sample_report
 
@@ -76,7 +77,10 @@ def record_reports(outcomes: DataFrame) -> dict[str, Output]:
 def search_reports(outcomes: DataFrame, samples: DataFrame, paired: bool) -> dict[str, Output]:
     """``record_reports`` with each sample's account of merging and extraction."""
     extraction = extraction_counters(outcomes.filter("read_length IS NOT NULL"), samples, "read_length")
-    reports = record_reports(outcomes) | {"extraction_report": sample_report(extraction, "json")}
+    reports = record_reports(outcomes)
+    reports["extraction_report"] = sample_report(extraction, "json")
+    reports["flank_errors"] = Output(flank_errors(outcomes), per_sample=False)
     if paired:
         reports["merge_report"] = sample_report(merge_counters(outcomes.filter("is_pair")), "json")
+        reports["insert_sizes"] = Output(insert_sizes(outcomes), per_sample=False)
     return reports

@@ -10,7 +10,7 @@ from datetime import datetime
 from functools import cache, partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.execution import concurrently, materialize, materialize_counting
@@ -23,9 +23,8 @@ from clonetally.params import ClusterParams, RunParams
 from clonetally.plans.commands import cluster_outputs, correction_outputs, frequency_outputs
 from clonetally.plans.outcomes import pattern_outcomes, record_reports, search_outcomes, search_reports
 from clonetally.plans.run_folder import RunFolder, Stage
-from clonetally.sources.construct_files import read_sheet_constructs
 from clonetally.sources.results import Output, count_file, sample_report
-from clonetally.sources.sample_sheet import find_read_files, read_sample_sheet
+from clonetally.sources.sample_sheet import find_read_files
 from clonetally.sources.sequence_files import read_fastq
 
 # The fields of ``RunParams`` that decide a read's outcome.
@@ -57,10 +56,8 @@ class RunInputs:
         return cls(sheet, constructs, files, lambda _: records, strict)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, sheet_path: str, constructs: DataFrame | None = None) -> "RunInputs":
-        """Inputs from a sheet CSV and the FASTQ files it names; without ``constructs``, also its ``.dna`` files."""
-        sheet = read_sample_sheet(spark, sheet_path)
-        constructs = read_sheet_constructs(sheet) if constructs is None else constructs
+    def from_files(cls, sheet: DataFrame, constructs: DataFrame) -> "RunInputs":
+        """Inputs from the plain or gzip FASTQ files that the sheet names, all of which must exist."""
         return cls(sheet, constructs, find_read_files(sheet), read_fastq, strict=True)
 
 

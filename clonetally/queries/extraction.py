@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.execution import materialize
-from clonetally.operators import constructs, extraction, samples
+from clonetally.operators import constructs, extraction, samples, split_barcodes
 from clonetally.operators.counts import filter_by_length
 from clonetally.queries.inputs import SPACER, checked_samples, output_folder
 from clonetally.sources.results import Output, fastq_file, publish, sample_report
@@ -31,7 +31,7 @@ def construct_flanks(spark: SparkSession, data_dir: str) -> DataFrame:
 def flank_templates(spark: SparkSession, data_dir: str, out_dir: str | None = None, spacer: str = SPACER) -> DataFrame:
     """Each construct's search templates. Flanks, templates and unusable constructs are published."""
     table = read_table(spark, data_dir, "constructs")
-    templates = constructs.add_pattern_template(constructs.search_templates(table), spacer)
+    templates = split_barcodes.add_pattern_template(constructs.search_templates(table), spacer)
     unusable = templates.filter(F.col("status") != constructs.USABLE).select("construct", "status")
     tables = {"flanks": constructs.find_flanks(table), "templates": templates, "unusable_constructs": unusable}
     publish(output_folder(spark, out_dir), {name: Output(rows, per_sample=False) for name, rows in tables.items()})
@@ -77,7 +77,7 @@ def count_exact_flank_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_by_pattern(spark: SparkSession, data_dir: str, spacer: str = SPACER) -> DataFrame:
     """The split barcode of each read that fits the layout anchor, 20 bases, spacer, 20 bases, anchor."""
-    found = extraction.find_split_barcodes(*_single_end(spark, data_dir), spacer)
+    found = split_barcodes.find_split_barcodes(*_single_end(spark, data_dir), spacer)
     return found.filter("barcode_start IS NOT NULL").select(*READ_KEY, "barcode", "barcode_start", "mismatches")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small, materialize
+from clonetally.params import require
 from clonetally.sources.filesystem import literal_path, scanned_uri
 
 FASTQ_LINES = ("title", "seq", "separator", "qual")
@@ -24,7 +25,9 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     A byte range cannot know how many lines precede it, and a quality line may look like a title. So lines are
     numbered within their range and stored, and only the ranges' sizes pass through a running sum.
     """
-    paths = [literal_path(row.path) for row in files.groupBy("uri").agg(F.min("file_path").alias("path")).collect()]
+    listed = files.select("sample_id", "mate", "uri", "file_path").collect()
+    require(len({file[:2] for file in listed}) == len(listed), "a sample can have only one file for each mate")
+    paths = list({file.uri: literal_path(file.file_path) for file in listed}.values())
     lines = materialize(
         files.sparkSession.read.text(paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),

@@ -27,8 +27,8 @@ PAIRS_SCHEMA = "sample_id string, record_no bigint, " + ", ".join(
 def _pair_stretch(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pair the new and the waiting mates of one stretch of a sample's files, and keep the lone ones waiting."""
     waiting = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
-    mates = pd.concat([*waiting, *arrivals], ignore_index=True)
-    lone = mates.drop_duplicates("record_no", keep=False).reset_index(drop=True)
+    mates = pd.concat([*waiting, *arrivals]).drop_duplicates(["record_no", "mate"], ignore_index=True)
+    lone = mates.drop_duplicates("record_no", keep=False, ignore_index=True)
     if len(lone):
         lone.to_feather(saved := io.BytesIO())
         state.update((saved.getvalue(),))

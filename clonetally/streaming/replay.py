@@ -18,12 +18,13 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> None:
     stops when it has caught up, as it would under a scheduler; files that land later continue the stream.
     """
     spark, landed = rows.sparkSession, F.unix_micros("landed_at")
-    shares = [(step + 1) / deliveries for step in range(deliveries)]
-    n_rows, first, ends = rows.agg(F.count("*"), F.min(landed), F.percentile_approx(landed, shares)).first()
+    shares = [step / deliveries for step in range(deliveries)]
+    span = F.count("*"), F.min(landed), F.percentile_approx(landed, shares), F.max(landed)
+    n_rows, first, quantiles, last = rows.agg(*span).first()
     if not n_rows:
         return
     partitions = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_STATE_PARTITION))
     landing = f"{job.store.path}/landing"
-    for after, until in pairwise([first - 1, *sorted(set(ends))]):
+    for after, until in pairwise([first - 1, *sorted({*quantiles[1:], last})]):
         rows.filter((landed > after) & (landed <= until)).write.parquet(f"{landing}/{until}")
         job.start(read_landing(spark, landing, rows.schema), state_partitions=partitions).awaitTermination()

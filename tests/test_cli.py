@@ -50,6 +50,17 @@ def test_run_fails_on_a_missing_read_file_unless_it_is_not_needed(spark, tmp_pat
     assert_same_rows(read_results(spark, out, "all_stats"), [("a", 2, 2, 2, 100.0)])
 
 
+def test_loaded_reads_serve_runs_and_queries(spark, tmp_path):
+    sheet, tables = write_run_inputs(tmp_path, {"a": {CLONE: 3}}), tmp_path / "tables"
+    command(spark, "load-reads", sheet, "--outdir", tables)
+    inputs = ["--samplesheet", sheet, "--reads", tables / "fastq_records.parquet"]
+    command(spark, "run", *inputs, "--outdir", tmp_path / "run", "--no-correct", "--no-summary")
+    assert_same_rows(read_results(spark, tmp_path / "run", "barcodes_freq_2"), [("a", CLONE, 3, 3, 1.0)])
+    command(spark, "query", "reads.insert_size_histogram", tables, "--outdir", tmp_path / "sizes", "--format", "csv")
+    assert text_in(tmp_path / "sizes") == "sample_id,insert_size,n_pairs,share\na,68,3,1.0\n"
+    assert text_in(tmp_path / "sizes") == text_in(tmp_path / "run/insert_sizes")
+
+
 def test_the_default_folder_is_named_after_time_and_sheet():
     assert re.fullmatch(r"\d{4}(_\d\d){5}_plate7", default_out_dir("sheets/plate7.csv"))
 
@@ -85,8 +96,8 @@ def test_correct_table_infers_roles_and_writes_a_log(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [["cluster"], ["frequencies", "x", "--outdir", "y"], ["run", "--max-edits", "many"]]
+    "arguments", ["cluster", "frequencies x --outdir y", "run --max-edits many", "query reads.unknown x --outdir y"]
 )
 def test_missing_or_mistyped_options_are_refused(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())

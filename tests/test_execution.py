@@ -60,3 +60,7 @@ def test_pairs_are_merged_once_from_only_the_columns_needed(spark, data_dir, cap
 
 def test_ranking_passes_no_barcodes_through_a_window(spark, data_dir, capsys):
     assert "Window" not in plan_of(counts.rank_by_abundance(spark, data_dir("built")), capsys)
+
+
+def test_top_reads_are_cut_to_the_limit_before_the_shuffle(spark, data_dir, capsys):
+    assert "row_number(), 10, Partial" in plan_of(extraction.top_unmatched_reads(spark, data_dir("built")), capsys)
