@@ -7,6 +7,8 @@ A construct has a name (``construct``), a ``seq`` and a list of ``features``, ea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clonetally.functions.structs import fields_of
+
 # Labels that mark a feature as a flank; any text may follow.
 FLANK_LABEL = r"BARCODE[0-9]{0,2}(UP|DN)"
 
@@ -38,9 +40,8 @@ def search_templates(constructs: DataFrame, label_pattern: str = FLANK_LABEL) ->
 
     ``status`` is ``ok``, ``too_few_flanks`` or ``bad_flank``; the other columns are null unless it is ``ok``.
     """
-    ends = _with_flanks(constructs, label_pattern).selectExpr(
-        "construct", "get(sort_array(flanks), 0) AS opening", "get(sort_array(flanks), 1) AS closing"
-    )
+    first_two = F.expr("struct(get(sort_array(flanks), 0) AS opening, get(sort_array(flanks), 1) AS closing)")
+    ends = _with_flanks(constructs, label_pattern).select("construct", fields_of(first_two))
     status = f"""
         CASE WHEN closing IS NULL THEN 'too_few_flanks'
              WHEN opening.flank IS NULL OR closing.flank IS NULL THEN 'bad_flank' ELSE '{USABLE}' END

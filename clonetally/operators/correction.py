@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.execution import look_up
+from clonetally.functions.structs import fields_of
 from clonetally.operators.counts import PER_SAMPLE
 from clonetally.operators.forest import resolve_roots
 from clonetally.operators.neighbours import leading_neighbours
@@ -43,7 +44,8 @@ def classify_barcodes(rooted: DataFrame, max_edits: Column | int, edit_bound: in
              ELSE '{EXCLUDED_ERROR}' END AS status
     """
     centroid = f"if(status IN ('{CENTROID}', '{CORRECTED}'), root, NULL) AS centroid"
-    return rooted.withColumn("max_edits", F.lit(max_edits)).selectExpr("*", status, centroid)
+    limited = rooted.withColumn("max_edits", F.lit(max_edits))
+    return limited.select("*", fields_of(F.struct(F.expr(status)))).selectExpr("*", centroid)
 
 
 def _error_forest(counts: DataFrame, scope: Sequence[str], min_centroid: Column, error_rate: Column) -> DataFrame:

@@ -3,13 +3,14 @@
 Plain files are read in parallel byte ranges. A gzip file can only be unpacked by one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small, materialize
 from clonetally.params import require
 from clonetally.sources.filesystem import literal_path, scanned_uri
 
+MATES = (1, 2)
 FASTQ_LINES = ("title", "seq", "separator", "qual")
 
 
@@ -19,6 +20,18 @@ def without_trailing_blanks(line: str) -> str:
     return rf"if({has_blank}, trim(TRAILING ' \t\r' FROM {line}), {line})"
 
 
+def _scan_lines(spark: SparkSession, listed: list[Row], mate: int) -> DataFrame:
+    """The lines of one mate's files, each with its byte range and a ``row_id`` that counts up within it."""
+    paths = {file.uri: literal_path(file.file_path) for file in listed if file.mate == mate}
+    return spark.read.text(list(paths.values()), lineSep="\n").select(
+        F.lit(mate).alias("mate"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("first_byte"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+
+
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """Every ``line`` of the files, with its 0-based ``line_no``.
 
@@ -26,23 +39,19 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     numbered within their range and stored, and only the ranges' sizes pass through a running sum.
     """
     listed = files.select("sample_id", "mate", "uri", "file_path").collect()
-    require(len({file[:2] for file in listed}) == len(listed), "a sample can have only one file for each mate")
-    paths = list({file.uri: literal_path(file.file_path) for file in listed}.values())
-    lines = materialize(
-        files.sparkSession.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("first_byte"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
+    is_unique = len({(file.sample_id, file.mate) for file in listed}) == len(listed)
+    require(is_unique, "a sample can have only one file for each mate")
+    first, second = (_scan_lines(files.sparkSession, listed, mate) for mate in MATES)
+    lines = materialize(first.union(second))
+    byte_range = ["mate", "file", "first_byte"]
     ranges = (
-        lines.groupBy("file", "first_byte")
+        lines.groupBy(byte_range)
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
-        .selectExpr("file", "first_byte", "sum(n) OVER (PARTITION BY file ORDER BY first_byte) - n - first_id AS shift")
-        .join(files, scanned_uri("file") == F.col("uri"))
+        .selectExpr(*byte_range, "sum(n) OVER (PARTITION BY mate, file ORDER BY first_byte) - n - first_id AS shift")
+        .withColumn("uri", scanned_uri("file"))
+        .join(files.select("sample_id", "mate", "uri", "file_path"), ["mate", "uri"])
     )
-    numbered = lines.join(broadcast_if_small(ranges), ["file", "first_byte"])
+    numbered = lines.join(broadcast_if_small(ranges), byte_range)
     return numbered.selectExpr("sample_id", "mate", "file_path", "row_id + shift AS line_no", "line")
 
 
@@ -61,7 +70,7 @@ def read_fastq(files: DataFrame) -> DataFrame:
         lines.filter(F.col("mate") == mate)
         .groupBy("sample_id", "record_no")
         .agg(F.lit(mate).alias("mate"), F.max("file_path").alias("file_path"), *map(F.expr, slots))
-        for mate in (1, 2)
+        for mate in MATES
     )
     records = first.union(second).filter(f"assert_true({is_whole}, {complaint}) IS NULL")
     return records.selectExpr("sample_id", "mate", "record_no", "file_path", *texts)
