@@ -23,9 +23,9 @@ def letter_matrix(texts: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(data.to_pybytes().decode().encode("utf-32-le"), np.uint32).reshape(len(texts), width)
 
 
-def matrix_texts(matrix: np.ndarray) -> pa.Array:
-    """The ASCII texts in the rows of a zero-padded byte matrix."""
-    return pa.array(np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()).cast(pa.string())
+def matrix_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows of a zero-padded byte matrix as byte strings, without their padding."""
+    return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
 
 
 def similar_lengths(lengths: np.ndarray, kinds: np.ndarray | int = 0) -> Iterator[np.ndarray]:

@@ -1,5 +1,7 @@
 """Where the two mates of a pair overlap, and the bases they repair for each other."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,19 +10,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clonetally.functions.dna import BASES, COMPLEMENTS
-from clonetally.functions.letters import letter_matrix, matrix_texts, similar_lengths, text_lengths
+from clonetally.functions.letters import letter_matrix, matrix_rows, similar_lengths, text_lengths
 from clonetally.functions.quality import PHRED_OFFSET
 from clonetally.params import MergeParams
 
-MATE_TEXTS = ("seq1", "qual1", "seq2", "qual2")
+
+class Mates(NamedTuple):
+    """Letter matrices of both mates' bases and qualities, with mate 2 turned onto the strand of mate 1."""
+
+    seq1: np.ndarray
+    qual1: np.ndarray
+    seq2: np.ndarray
+    qual2: np.ndarray
+
+
+MATE_TEXTS = Mates._fields
 FIGURES = ("mate_offset", "overlap_len", "mismatches", "repaired_bases")
 REPAIRED_TEXTS = tuple(f"repaired_{name}" for name in MATE_TEXTS)
 OVERLAP_TYPE = ", ".join([f"{name} int" for name in FIGURES] + [f"{name} string" for name in REPAIRED_TEXTS])
 
 
-def _complement(bases: np.ndarray) -> np.ndarray:
-    swapped = bases.tobytes().translate(bytes.maketrans(BASES.encode(), COMPLEMENTS.encode()))
-    return np.frombuffer(swapped, np.uint8).reshape(bases.shape)
+def _complement_second(mates: Mates) -> Mates:
+    swapped = mates.seq2.tobytes().translate(bytes.maketrans(BASES.encode(), COMPLEMENTS.encode()))
+    return mates._replace(seq2=np.frombuffer(swapped, np.uint8).reshape(mates.seq2.shape))
 
 
 def _slide(
@@ -54,7 +66,7 @@ def _place(seq1: np.ndarray, seq2: np.ndarray, len1: np.ndarray, len2: np.ndarra
     return fits
 
 
-def _repair(mates: list[np.ndarray], offsets: np.ndarray, params: MergeParams) -> np.ndarray:
+def _repair(mates: Mates, offsets: np.ndarray, params: MergeParams) -> np.ndarray:
     """Overwrite, in place, each poor base that faces a confident other one. Returns how many per pair."""
     seq1, qual1, seq2, qual2 = mates
     poor, confident = params.poor_quality + PHRED_OFFSET, params.confident_quality + PHRED_OFFSET
@@ -75,21 +87,22 @@ def overlap_batch(seq1: pa.Array, qual1: pa.Array, seq2: pa.Array, qual2: pa.Arr
     """``FIGURES`` of each pair that overlaps, and ``REPAIRED_TEXTS`` of the few that had a base replaced."""
     len1, len2 = text_lengths(seq1), text_lengths(seq2)
     figures = np.zeros((len(FIGURES), len(seq1)), np.int32)
-    repaired = [[pa.nulls(1, pa.string())] for _ in MATE_TEXTS]
-    repaired_no = np.zeros(len(seq1), np.int64)
+    repaired = np.full((len(MATE_TEXTS), len(seq1)), None)
     same_direction = seq1, qual1, pc.ascii_reverse(seq2), pc.ascii_reverse(qual2)
-    for rows in similar_lengths(np.maximum(len1, len2) * (np.minimum(len1, len2) >= params.min_overlap)):
+    can_overlap = np.minimum(len1, len2) >= params.min_overlap
+    for rows in similar_lengths(np.maximum(len1, len2) * can_overlap):
         width = max(len1[rows].max(), len2[rows].max())
-        mates = [letter_matrix(texts.take(rows), width) for texts in same_direction]
-        mates[2] = _complement(mates[2])
-        figures[:3, rows] = offsets, _, mismatches = _place(mates[0], mates[2], len1[rows], len2[rows], params)
-        rows, offsets, *mates = (values[mismatches > 0] for values in (rows, offsets, *mates))
-        figures[3, rows] = _repair(mates, offsets, params)
-        mates[2], changed = _complement(mates[2]), figures[3, rows] > 0
-        repaired_no[rows[changed]] = repaired_no.max() + 1 + np.arange(changed.sum())
-        for pieces, matrix in zip(repaired, mates):
-            pieces.append(matrix_texts(matrix[changed]))
-    texts = [pa.concat_arrays(pieces).take(repaired_no) for pieces in repaired]
+        mates = _complement_second(Mates._make(letter_matrix(texts.take(rows), width) for texts in same_direction))
+        offsets, overlaps, mismatches = _place(mates.seq1, mates.seq2, len1[rows], len2[rows], params)
+        figures[:3, rows] = offsets, overlaps, mismatches
+
+        differ = mismatches > 0
+        disputed = Mates._make(matrix[differ] for matrix in mates)
+        repairs = _repair(disputed, offsets[differ], params)
+        figures[3, rows[differ]] = repairs
+        for texts, matrix in zip(repaired, _complement_second(disputed)):
+            texts[rows[differ][repairs > 0]] = matrix_rows(matrix[repairs > 0])
+    texts = [pa.array(texts, pa.string()) for texts in repaired]
     fields = [*figures, *texts[:2], *map(pc.ascii_reverse, texts[2:])]
     return pa.StructArray.from_arrays(fields, FIGURES + REPAIRED_TEXTS, mask=pa.array(figures[1] == 0))
 

@@ -31,7 +31,10 @@ CLUSTER = ["sample_id", "root"]
 
 
 def _split_blocks(members: DataFrame, max_distance: int) -> DataFrame:
-    """Put each member in one finer block for every two segments of its free letters."""
+    """Put each member in one finer block for every two segments of its free letters.
+
+    The finer ``block`` is named by those two segments and the block before; the other segments stay ``free``.
+    """
     n = max_distance + 2
     bounds = [f"int({i}L * length(free) div {n})" for i in range(n + 1)]
     segments = [f"substr(free, {bounds[i]} + 1, {bounds[i + 1]} - {bounds[i]}) AS segment{i}" for i in range(n)]

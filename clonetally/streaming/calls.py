@@ -20,21 +20,31 @@ def _hour_start() -> Column:
 
 
 class CallTally(StreamJob):
-    """A running aggregate per ``KEY`` over distinct calls. A batch stores the rows that it changed."""
+    """A running aggregate per ``KEY`` over distinct calls. A batch stores the rows that it changed.
+
+    By default every ``call_id`` is remembered, so calls may be read in any order. If no call is first read more
+    than ``max_disorder`` (such as ``"1 hour"``) behind the newest ``landed_at``, say so to keep the state small:
+    a copy has the ``landed_at`` of its original, so any older row can then be taken for a copy.
+    """
 
     KEY: tuple[str, ...]
     OUTPUT_MODE = "update"
 
-    def __init__(self, spark: SparkSession, path: str, lengths: LengthRange = LengthRange()):
+    def __init__(
+        self, spark: SparkSession, path: str, lengths: LengthRange = LengthRange(), max_disorder: str | None = None
+    ):
         super().__init__(spark, path)
-        self.lengths = lengths
+        self.lengths, self.max_disorder = lengths, max_disorder
 
     @abstractmethod
     def aggregate(self, calls: DataFrame) -> DataFrame:
         """One row per ``KEY``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.aggregate(stream.dropDuplicates(["call_id"]))
+        if self.max_disorder is None:
+            return self.aggregate(stream.dropDuplicates(["call_id"]))
+        recent = stream.withWatermark("landed_at", self.max_disorder)
+        return self.aggregate(recent.dropDuplicates(["call_id", "landed_at"]))
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"tally": batch}

@@ -1,7 +1,7 @@
 """What the streaming jobs share: a landing folder as source, and exactly-once commits to stored tables.
 
-No job sets a watermark, because a copy or a mate may arrive any time later and must not be lost. The ids
-of all calls therefore stay in the state, which is kept in RocksDB; give each sequencing campaign its own store.
+No job sets a watermark unless it is asked to, because a copy or a mate may arrive any time later and must not be
+lost. The state can therefore be large, and is kept in RocksDB.
 """
 
 from abc import ABC, abstractmethod

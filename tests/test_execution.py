@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clonetally import execution
@@ -27,6 +28,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_task_that_fails_halfway_is_stored_and_counted_once(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    stored, total = execution.materialize_counting(spark.range(0, 90_000, 1, 3).mapInArrow(fail_once, "id long"))
+    assert total == stored.count() == stored.distinct().count() == 90_000
+
+
 def test_only_a_small_side_is_broadcast(spark, monkeypatch, capsys):
     rows = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}).range(100)
     monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 10_000)

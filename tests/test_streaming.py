@@ -27,8 +27,8 @@ def catch_up(job, table, rows):
     return query
 
 
-def calls(*call_ids):
-    return [(call_id, "s", "A" * 20, None, NOON, NOON) for call_id in call_ids]
+def calls(*call_ids, landed_at=NOON):
+    return [(call_id, "s", "A" * 20, None, NOON, landed_at) for call_id in call_ids]
 
 
 @pytest.mark.parametrize("is_stored_first", [False, True])
@@ -57,6 +57,15 @@ def test_stored_changes_are_condensed_from_time_to_time(spark, tmp_path, monkeyp
     assert_same_rows(job.tally().select("n"), [(3,)])
 
 
+def test_with_bounded_disorder_old_ids_are_forgotten_but_their_copies_still_ignored(spark, tmp_path):
+    job, next_day = BarcodeCounts(spark, tmp_path, max_disorder="1 hour"), datetime(2025, 1, 2)
+    catch_up(job, "barcode_calls", calls(1, 2, 3))
+    catch_up(job, "barcode_calls", calls(4, landed_at=next_day))
+    query = catch_up(job, "barcode_calls", calls(1) + calls(4, 5, landed_at=next_day))
+    assert_same_rows(job.tally().select("n"), [(5,)])
+    assert {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}["dedupe"] == 2
+
+
 def test_a_mate_waits_through_a_restart_and_then_leaves_the_state(spark, tmp_path):
     job, seq = MergedPairs(spark, tmp_path), UP + DN
     waiting = catch_up(job, "fastq_records", [("s", 2, 7, "r2", None, reverse_complement(seq), "I" * 36, NOON)])
