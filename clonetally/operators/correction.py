@@ -19,13 +19,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import look_up
+from clonetally.execution import look_up, materialize
+from clonetally.functions.dna import has_length
 from clonetally.functions.structs import fields_of
-from clonetally.operators.counts import PER_SAMPLE
+from clonetally.operators.counts import PER_SAMPLE, count_barcodes, filter_by_length
 from clonetally.operators.forest import resolve_roots
 from clonetally.operators.neighbours import leading_neighbours
 from clonetally.operators.parents import assign_parents
-from clonetally.params import CorrectionParams
+from clonetally.params import CorrectionParams, LengthRange
 
 CENTROID = "centroid"
 CORRECTED = "corrected"
@@ -157,6 +158,20 @@ def correction_counters(corrections: DataFrame, scope: Sequence[str] = PER_SAMPL
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame, scope: Sequence[str] = PER_SAMPLE) -> DataFrame:
-    """Give the rows that were counted their barcode's ``status`` and ``centroid``; others get nulls."""
+    """Give the rows behind the corrected counts their barcode's ``status`` and ``centroid``, or null if unknown."""
     table = corrections.selectExpr(*scope, "barcode", "n AS weight", "status", "centroid")
     return look_up(rows, table, ["barcode", *scope], "weight").select(*rows.columns, "status", "centroid")
+
+
+def correct_calls(
+    calls: DataFrame, params: CorrectionParams = CorrectionParams(), lengths: LengthRange = LengthRange()
+) -> DataFrame:
+    """Count and correct single reads' barcodes, and give each read its ``status`` and ``centroid``.
+
+    Reads without a barcode of a valid length get nulls. They bypass the join, since most of them look alike.
+    """
+    calls = materialize(calls)
+    passing = filter_by_length(calls, lengths)
+    failing = calls.filter(~has_length("barcode", lengths) | F.col("barcode").isNull())
+    labelled = apply_corrections(passing, correct_barcodes(count_barcodes(passing), params))
+    return labelled.unionByName(failing, allowMissingColumns=True)

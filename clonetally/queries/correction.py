@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import concurrently, materialize
+from clonetally.execution import concurrently
 from clonetally.operators import clustering, correction, error_profile, families, neighbours
-from clonetally.operators.counts import count_barcodes, distinct_calls, filter_by_length, stack_cutoffs
+from clonetally.operators.counts import distinct_calls, stack_cutoffs
 from clonetally.operators.diversity import evenness
 from clonetally.params import CorrectionParams
 from clonetally.plans.commands import publish_corrections, publish_frequency_tables
@@ -18,8 +18,7 @@ def _corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corrected_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    calls = materialize(distinct_calls(read_table(spark, data_dir, "barcode_calls"), *columns))
-    return correction.apply_corrections(calls, correction.correct_barcodes(count_barcodes(filter_by_length(calls))))
+    return correction.correct_calls(distinct_calls(read_table(spark, data_dir, "barcode_calls"), *columns))
 
 
 def correction_map(spark: SparkSession, data_dir: str) -> DataFrame:

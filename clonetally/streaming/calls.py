@@ -1,7 +1,10 @@
 """Live figures from a stream of extracted barcodes (``barcode_calls``), some late and some delivered twice."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,12 @@ def _hour_start() -> Column:
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, {MICROS_PER_HOUR})) AS hour_start")
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each call once per batch. A stream's own de-duplication would shuffle every copy to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["call_id"], return_index=True)[1])
+
+
 class CallTally(StreamJob):
     """A running aggregate per ``KEY`` over distinct calls. A batch stores the rows that it changed.
 
@@ -41,9 +50,11 @@ class CallTally(StreamJob):
         """One row per ``KEY``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        calls = stream.drop("qual")
+        calls = calls.mapInArrow(_drop_nearby_copies, calls.schema)
         if self.max_disorder is None:
-            return self.aggregate(stream.dropDuplicates(["call_id"]))
-        recent = stream.withWatermark("landed_at", self.max_disorder)
+            return self.aggregate(calls.dropDuplicates(["call_id"]))
+        recent = calls.withWatermark("landed_at", self.max_disorder)
         return self.aggregate(recent.dropDuplicates(["call_id", "landed_at"]))
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
