@@ -34,12 +34,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/clonetally/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a stored table, which lasts until the application ends."""
     spark = frame.sparkSession
     folder = Folder(spark, scratch_path(spark, "table"))
     folder.create_temporary()
-    frame.write.mode("append").parquet(folder.path)
+    frame.write.mode("append").parquet(folder.path, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 

@@ -34,6 +34,12 @@ def file_info(spark: SparkSession, path: str) -> FileInfo | None:
     return FileInfo(uri, f"{status.getLen()}@{status.getModificationTime()}")
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """A file's bytes, or None if there is no file at ``path``."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else None
+
+
 def scanned_uri(file_path: str) -> Column:
     """A scan's ``_metadata.file_path``, spelled like ``FileInfo.uri``."""
     return F.regexp_replace(file_path, SCHEME_SLASHES, ":/")
@@ -53,6 +59,11 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._files, self._location = _locate(spark, self.path)
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, with its scheme."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._location):
@@ -82,9 +93,13 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, file):
             raise FileExistsError(f"{self.path}/{name} exists already")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self._files.exists(self._location):
             raise FileExistsError(f"{self.path} exists already")
         self._files.mkdirs(self._location)
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._files.deleteOnExit(self._location)
