@@ -2,13 +2,15 @@
 
 A token scores the log-odds of toxic against clean texts, less a small toll. A passage is a maximal scoring
 segment (Ruzzo and Tompa, 1999), so a few lines of abuse are not diluted by a long document. In clean text of
-n tokens, segments that score x or more are expected ``rate * n * exp(-slope * x)`` times (Karlin and Altschul,
+n tokens, segments that score x or more are expected ``K * n * exp(-slope * x)`` times (Karlin and Altschul,
 1990), with both constants fitted on clean examples. A passage is significant if that expectation is small.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from clonetally.llm.words import LETTERS_AND_DIGITS, STARTS_CHARACTER, Words, ma
 
 STEM_BYTES = 5
 PRIOR_WEIGHT = 8.0
-TOLL = 0.25
+TOLL = 0.5
 # Scores are whole numbers of this many per nat, so that sums are exact.
 UNITS = 1024
 TAIL_SHARE = 0.05
@@ -72,18 +74,22 @@ class TokenCounts:
     toxic: np.ndarray
     toxic_share: float
 
-    def scores(self, buckets: np.ndarray, clean_example: bool = False) -> np.ndarray:
+    def scores(self, buckets: np.ndarray, bounds: np.ndarray, clean_example: bool = False) -> np.ndarray:
         """The tokens' scores. For a ``clean_example``, they are as if that example had not been counted.
 
         A stem's counts are smoothed by a Dirichlet prior centred on the share of toxic tokens overall, and a
-        token's by one centred on its stem, so a rare token scores like its relatives and else near zero.
+        token's by one centred on its stem, so a rare token scores like its relatives and else near zero. A token
+        that only echoes the one before it, within the ``bounds`` of a text, gains nothing.
         """
         share = self.toxic_share
         for level in buckets[::-1]:
             toxic = self.toxic[level]
             share = (toxic + PRIOR_WEIGHT * share) / (toxic + self.clean[level] + (PRIOR_WEIGHT - clean_example))
         log_odds = np.log(share / (1 - share)) - math.log(self.toxic_share / (1 - self.toxic_share))
-        return np.rint((log_odds - TOLL) * UNITS).astype(np.int64)
+        scores = np.rint((log_odds - TOLL) * UNITS).astype(np.int64)
+        echoes = np.setdiff1d(np.flatnonzero(buckets[0, 1:] == buckets[0, :-1]) + 1, bounds)
+        scores[echoes] = np.minimum(scores[echoes], 0)
+        return scores
 
 
 def _count_tokens(examples: DataFrame, n_buckets: int) -> TokenCounts:
@@ -110,16 +116,31 @@ def _count_tokens(examples: DataFrame, n_buckets: int) -> TokenCounts:
     return TokenCounts(*table, toxic_share=float((table[1].sum() + 1) / (table.sum() + 2)))
 
 
-def fit_extremes(peaks: np.ndarray, n_tokens: int) -> tuple[float, float]:
-    """The slope and the logarithm of the rate, from the best scores of clean texts with ``n_tokens`` in all.
+class Extremes(NamedTuple):
+    """The law of the segment scores in clean text that exceed ``floor``."""
 
-    The excess of the highest peaks over a threshold is exponential. One imaginary peak with an excess of 1,
-    the slope that true log-odds have in theory, steadies small samples.
+    floor: float
+    slope: float
+    rate: float
+
+    def surprise(self, score: float, n_tokens: int) -> float:
+        """The negative logarithm of how many segments with at least this score a clean text is expected to have."""
+        return self.slope * (score - self.floor) - math.log(self.rate * n_tokens)
+
+    def needed(self, e_value: float, n_tokens: int) -> float:
+        """The score above which a segment is expected less than ``e_value`` times."""
+        return self.floor + max(math.log(self.rate * n_tokens / e_value), 0) / self.slope
+
+
+def fit_extremes(peaks: np.ndarray, n_tokens: int) -> Extremes:
+    """Fit the law to the best scores of clean texts that have ``n_tokens`` in all.
+
+    The excess of the highest peaks over a threshold is exponential. Its slope is read from the upper quartile,
+    which a few mislabelled texts do not move. One imaginary excess of 1 steadies small samples.
     """
-    threshold = np.quantile(peaks, 1 - TAIL_SHARE) if len(peaks) else 0.0
-    excess = np.append(np.sort(peaks[peaks > threshold]) - threshold, 1.0)
-    slope = 1 / excess.mean()
-    return float(slope), float(math.log(len(excess) / (n_tokens + 1)) + slope * threshold)
+    floor = float(np.quantile(peaks, 1 - TAIL_SHARE)) if len(peaks) else 0.0
+    excess = np.append(peaks[peaks > floor] - floor, 1.0)
+    return Extremes(floor, math.log(4) / float(np.quantile(excess, 0.75)), len(excess) / (int(n_tokens) + 1))
 
 
 def combined_p_value(surprises: list[float]) -> float:
@@ -141,30 +162,33 @@ class ToxicityModel:
     """Token counts, and the law of the extreme scores that they give in clean text."""
 
     counts: TokenCounts
-    slope: float
-    log_rate: float
+    extremes: Extremes
+
+    def _scan(self, scores: np.ndarray, max_e_value: float) -> tuple[float, list[tuple[int, int, float, float]]]:
+        """One text's p-value and its significant passages, in token numbers."""
+        best = best_score(scores) / UNITS
+        if not best:
+            return 1.0, []
+        needed = self.extremes.needed(max_e_value, len(scores))
+        if best <= needed:
+            return combined_p_value([self.extremes.surprise(best, len(scores))]), []
+        found = [(start, end, score / UNITS) for start, end, score in maximal_segments(scores) if score / UNITS > needed]
+        surprises = [self.extremes.surprise(score, len(scores)) for _, _, score in found]
+        return combined_p_value(surprises), [(*one, math.exp(-surprise)) for one, surprise in zip(found, surprises)]
 
     def judge(self, texts: pa.Array, max_e_value: float, false_alarms: float) -> pa.Array:
         """Each text's score, p-value and significant passages."""
         words, buckets = _tokens(texts, len(self.counts.clean))
-        all_scores, characters = self.counts.scores(buckets), words.marks(STARTS_CHARACTER)
+        scores, characters = self.counts.scores(buckets, words.bounds), words.marks(STARTS_CHARACTER)
         verdicts = []
-        for text, (first, beyond) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-            scores, passages = all_scores[first:beyond], []
-            chance = self.log_rate + math.log(max(len(scores), 1))
-            needed = (chance - math.log(max_e_value)) / self.slope * UNITS
-            peaks = [best] if (best := best_score(scores)) else []
-            if best >= needed:
-                segments = [segment for segment in maximal_segments(scores) if segment[2] >= needed]
-                peaks = [score for _, _, score in segments]
-                origin = words.text_starts[text]
-                places = offsets_of(characters[origin : words.text_starts[text + 1]])
-                for start, end, score in segments:
-                    span = places[words.starts[first + start] - origin], places[words.ends[first + end - 1] - origin]
-                    passages.append((*span, score / UNITS, math.exp(chance - self.slope * score / UNITS)))
-            p_value = combined_p_value([self.slope * peak / UNITS - chance for peak in peaks])
-            odds = false_alarms * (1 - p_value), p_value * (1 - false_alarms)
-            verdicts.append((odds[0] / sum(odds), p_value, passages))
+        for (first, beyond), (origin, limit) in zip(pairwise(words.bounds), pairwise(words.text_starts)):
+            p_value, passages = self._scan(scores[first:beyond], max_e_value)
+            if passages:
+                places = offsets_of(characters[origin:limit])
+                starts, ends = (places[edges[first:beyond] - origin] for edges in (words.starts, words.ends))
+                passages = [(starts[start], ends[end - 1], *figures) for start, end, *figures in passages]
+            alarm, calm = false_alarms * (1 - p_value), p_value * (1 - false_alarms)
+            verdicts.append((alarm / (alarm + calm), p_value, passages))
         return pa.array(verdicts, VERDICT)
 
 
@@ -181,8 +205,8 @@ def fit_toxicity_model(
 
     def extremes(texts: pa.Array) -> pa.Array:
         words, buckets = _tokens(texts, n_buckets)
-        scores = counts.scores(buckets, clean_example=True)
-        peaks = [best_score(scores[first:beyond]) / UNITS for first, beyond in zip(words.bounds[:-1], words.bounds[1:])]
+        scores = counts.scores(buckets, words.bounds, clean_example=True)
+        peaks = [best_score(scores[first:beyond]) / UNITS for first, beyond in pairwise(words.bounds)]
         return pa.StructArray.from_arrays([np.array(peaks, float), np.diff(words.bounds)], ["peak", "n_tokens"])
 
     clean = (
@@ -194,11 +218,11 @@ def fit_toxicity_model(
         .select("extreme.*")
         .toArrow()
     )
-    return ToxicityModel(counts, *fit_extremes(clean["peak"].to_numpy(), clean["n_tokens"].to_numpy().sum()))
+    return ToxicityModel(counts, fit_extremes(clean["peak"].to_numpy(), clean["n_tokens"].to_numpy().sum()))
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05, false_alarms: float = 0.001
+    docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05, false_alarms: float = 1e-4
 ) -> DataFrame:
     """Add the significant ``passages``, their combined ``p_value``, and a ``score`` from 0 to 1.
 
