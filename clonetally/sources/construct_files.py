@@ -7,11 +7,11 @@ two packets of interest; Spark reads the files and parses the features, which ar
 import struct
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clonetally.functions.dna import reverse_complement
 from clonetally.functions.structs import fields_of
-from clonetally.operators.circular import PIECE_LENGTH, PIECES
 from clonetally.sources.filesystem import literal_path, scanned_uri
 from clonetally.sources.sample_sheet import existing_files
 
@@ -24,6 +24,7 @@ SIGNATURE = b"SnapGene"
 
 FEATURES_XML = "Feature array<struct<_name: string, _directionality: int, Segment: array<struct<_range: string>>>>"
 CONTENT_FIELDS = ("seq", "xml", "fault")
+ANCHOR_LABEL = "ANCHOR"
 
 
 def _unpack(content: bytes | None) -> dict[str, str]:
@@ -45,11 +46,23 @@ def _unpack(content: bytes | None) -> dict[str, str]:
         return {"fault": "bad_utf8"}
 
 
+def _annotated_anchor() -> Column:
+    """The bases of the feature ``marked``, in upper case and on its strand. It may run over the origin."""
+    bases = """
+        upper(CASE WHEN least(marked.start_pos, marked.end_pos) < 0 THEN NULL
+                   WHEN greatest(marked.start_pos, marked.end_pos) > length(seq) THEN NULL
+                   WHEN marked.start_pos > marked.end_pos
+                        THEN concat(substr(seq, marked.start_pos + 1), left(seq, marked.end_pos))
+                   ELSE substr(seq, marked.start_pos + 1, marked.end_pos - marked.start_pos) END)
+    """
+    return F.when(F.expr("marked.strand = '-'"), reverse_complement(F.expr(bases))).otherwise(F.expr(bases))
+
+
 def decode_constructs(files: DataFrame) -> DataFrame:
     """The constructs table of rows with a ``construct`` name and a file's ``content``, plus a ``fault``.
 
-    A feature of several segments spans them all. The ``anchor`` is the start of the sequence, so that
-    circular reads are turned to the construct's own origin.
+    A feature of several segments spans them all. The ``anchor`` is the last feature labelled ``ANCHOR``.
+    Without one it is null, and the construct's circular reads are left as they are; see also ``set_anchors``.
     """
 
     @F.arrow_udf(", ".join(f"{name} string" for name in CONTENT_FIELDS))
@@ -69,16 +82,18 @@ def decode_constructs(files: DataFrame) -> DataFrame:
         files.select("construct", fields_of(unpack("content")))
         .withColumn("parsed", F.from_xml("xml", f"{FEATURES_XML}, unparsed string", options))
         .withColumn("fault", F.expr("if(parsed.unparsed IS NULL, fault, 'bad_features')"))
-        .selectExpr(
-            "construct",
-            "seq",
-            f"if(fault IS NULL, {features}, NULL) AS features",
-            f"left(seq, {PIECES * PIECE_LENGTH}) AS anchor",
-            "fault",
-        )
+        .withColumn("features", F.expr(f"if(fault IS NULL, {features}, NULL)"))
+        .withColumn("marked", F.expr(f"try_element_at(filter(features, f -> f.label = '{ANCHOR_LABEL}'), -1)"))
+        .select("construct", "seq", "features", _annotated_anchor().alias("anchor"), "fault")
     )
 
 
+def set_anchors(constructs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Give constructs the anchors of a table with one row per ``construct``, in place of annotated ones."""
+    given = constructs.join(anchors.selectExpr("construct", "anchor AS given"), "construct", "left")
+    return given.withColumn("anchor", F.coalesce("given", "anchor")).select(constructs.columns)
+
+
 def read_construct_folder(spark: SparkSession, path: str) -> DataFrame:
     """Decode all ``.dna`` files under a folder; a construct is named after its file."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.dna")
