@@ -11,6 +11,7 @@ from clonetally.operators.neighbours import leading_neighbours
 
 FEATURES = ("log_reads", "log_samples", "log_peak", "has_leader", "log_leader_ratio", "length_share", "is_plain")
 SCORE_BINS = 10_000
+MAX_ITERATIONS = 1000
 
 
 def barcode_features(counts: DataFrame) -> DataFrame:
@@ -34,34 +35,42 @@ def barcode_features(counts: DataFrame) -> DataFrame:
     )
 
 
-def _learn_score(training: DataFrame) -> Column:
-    """A logistic model of ``label`` as a column expression; abundance alone if a class has no example."""
+def _learn_score(training: DataFrame) -> tuple[str, Column]:
+    """A model's name and score: ``logistic`` regression of ``label``, or ``abundance`` if a class has no example."""
     if training.agg(F.count_distinct("label")).first()[0] < 2:
-        return F.expr("log_reads / (1 + log_reads)")
+        return "abundance", F.expr("log_reads / (1 + log_reads)")
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=0.02, maxIter=30).fit(examples.selectExpr("features", "double(label) AS label"))
+    regression = LogisticRegression(regParam=0.02, maxIter=MAX_ITERATIONS)
+    model = regression.fit(examples.selectExpr("features", "double(label) AS label"))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the logistic regression did not converge in {MAX_ITERATIONS} iterations")
     # The last digits depend on the order in which tasks finish; without them, scores repeat exactly.
     terms = [f"{weight:.3f}D * {name}" for name, weight in zip(FEATURES, model.coefficients)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept:.3f}D + {' + '.join(terms)})))")
+    return "logistic", F.expr(f"1 / (1 + exp(-({model.intercept:.3f}D + {' + '.join(terms)})))")
 
 
 def score_barcodes(counts: DataFrame, verdicts: DataFrame, held_out_share: float = 0.25, seed: int = 0) -> DataFrame:
     """Every barcode with its ``label``, whether that was ``held_out`` of training, and a ``score`` from 0 to 1.
 
     A barcode has a label if all its ``is_real`` verdicts agree. A hash of the barcode alone holds it out.
+    ``model`` names what made the score, since both labels are needed to learn one.
     """
     labels = verdicts.groupBy("barcode").agg(F.expr("if(min(is_real) = max(is_real), min(is_real), NULL) AS label"))
     lot = F.xxhash64(F.lit(seed), "barcode") / 2.0**64 + 0.5
     labelled = barcode_features(counts).join(labels, "barcode", "left")
     labelled = materialize(labelled.withColumn("held_out", F.col("label").isNotNull() & (lot < held_out_share)))
-    score = _learn_score(labelled.filter("label IS NOT NULL AND NOT held_out"))
-    return labelled.select("barcode", "label", "held_out", score.alias("score"))
+    model, score = _learn_score(labelled.filter("label IS NOT NULL AND NOT held_out"))
+    return labelled.select("barcode", "label", "held_out", score.alias("score"), F.lit(model).alias("model"))
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:
-    """One row: held-out barcodes of each label and the area under the ROC curve, from binned scores."""
-    bins = scored.filter("held_out").groupBy(F.floor(F.col("score") * SCORE_BINS).alias("bin"))
-    bins = bins.agg(F.expr("count_if(label) AS real"), F.expr("count_if(NOT label) AS artefacts"))
+    """One row: the ``model``, held-out barcodes of each label, and the area under the ROC curve.
+
+    For that area, scores in the same one of ``score_bins`` equal bins count as tied.
+    """
+    bins = scored.groupBy(F.floor(F.col("score") * SCORE_BINS).alias("bin"), "model").agg(
+        F.expr("count_if(held_out AND label) AS real"), F.expr("count_if(held_out AND NOT label) AS artefacts")
+    )
     # Going up through the bins, a real barcode beats the artefacts below it and half of those beside it.
     wins = """
         aggregate(
@@ -71,7 +80,9 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
         ).wins
     """
     return bins.selectExpr(
+        "max(model) AS model",
+        f"{SCORE_BINS} AS score_bins",
         "coalesce(sum(real), 0) AS n_real",
         "coalesce(sum(artefacts), 0) AS n_artefacts",
-        f"try_divide({wins}, double(sum(real)) * sum(artefacts)) AS roc_auc",
+        f"try_divide({wins}, double(sum(real)) * sum(artefacts)) AS binned_roc_auc",
     )

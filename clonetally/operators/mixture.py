@@ -11,7 +11,7 @@ FIT_SCHEMA = (
     "log_likelihood double, suggested_cutoff bigint"
 )
 STARTS = 12
-MAX_STEPS = 500
+MAX_STEPS = 1_000_000
 TOLERANCE = 1e-10
 
 
@@ -39,6 +39,8 @@ def _fit_spectrum(spectrum: pd.DataFrame) -> pd.DataFrame:
         membership, previous, likelihood = np.exp(chances - either), likelihood, either @ barcodes
         if np.all(likelihood - previous <= -TOLERANCE * likelihood):
             break
+    else:
+        raise ArithmeticError(f"the mixture of {spectrum['sample_id'].iloc[0]!r} did not converge in {MAX_STEPS} steps")
     best = likelihood.argmax()
     noise, signal = np.argsort(means[:, best, 0])
     mostly_signal = spectrum["n"][chances[signal, best] > chances[noise, best]]
@@ -58,5 +60,6 @@ def fit_noise_and_signal(counts: DataFrame) -> DataFrame:
     """The fitted mixture of each sample with two different counts, and the count from which signal prevails.
 
     The likelihood depends only on how many barcodes have each count, so a fit sees just that spectrum.
+    A fit runs until it has converged; one that cannot fails the job.
     """
     return count_spectrum(counts).groupBy("sample_id").applyInPandas(_fit_spectrum, FIT_SCHEMA)

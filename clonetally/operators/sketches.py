@@ -1,19 +1,16 @@
 """Approximate answers from small, mergeable summaries instead of a count per barcode."""
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import materialize
-
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 2000
-SUMMARY_SCHEMA = "sample_id string, barcode string, n bigint"
+# A frequent-items sketch of m counters is off by at most this many m-ths of the total.
+FREQUENT_ITEMS_ERROR = 3.5
 
 
 def estimate_unique_barcodes(lines: DataFrame) -> DataFrame:
@@ -51,33 +48,19 @@ def estimate_count_quantiles(counts: DataFrame, pcts: Sequence[int] = (10, 25, 5
     )
 
 
-def _frequent_in_task(n_counters: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A Misra-Gries summary of each sample in a task. Rows without a barcode carry the exact totals."""
-    counters = None
-    for batch in batches:
-        yield batch.groupby("sample_id").size().reset_index(name="n").assign(barcode=None)
-        merged = pd.concat([counters, batch.assign(n=1)]).groupby(["sample_id", "barcode"], sort=False)["n"].sum()
-        merged = merged.sort_values(ascending=False).reset_index()
-        first_left_out = merged["n"].where(merged.groupby("sample_id").cumcount() == n_counters, 0)
-        merged["n"] -= first_left_out.groupby(merged["sample_id"]).transform("max")
-        counters = merged[merged["n"] > 0]
-    if counters is not None:
-        yield counters
-
-
 def estimate_dominant_barcodes(barcodes: DataFrame, min_share: float = 0.01, tolerance: float = 0.0025) -> DataFrame:
     """Barcodes that hold at least ``min_share`` of their sample's rows, with an estimate of their count.
 
-    Each task keeps a fixed number of counters per sample. An estimate is never too high, and too low by less
+    Each task keeps a fixed number of counters per sample. An estimate is never too low, and too high by less
     than ``tolerance`` of the sample's ``total``; a barcode that misses ``min_share`` by more is not reported.
     """
-    summarise = partial(_frequent_in_task, math.ceil(1 / tolerance))
-    summaries = barcodes.select("sample_id", "barcode").mapInPandas(summarise, SUMMARY_SCHEMA)
-    sums = materialize(summaries.groupBy("sample_id", "barcode").agg(F.sum("n").alias("n_estimate")))
-    totals = sums.filter("barcode IS NULL").selectExpr("sample_id", "n_estimate AS total")
+    if not 0 < 2 * tolerance <= min_share:
+        raise ValueError("the tolerance must be positive and at most half of min_share")
+    reportable, counters = math.ceil(1 / (min_share - tolerance)), math.ceil(FREQUENT_ITEMS_ERROR / tolerance)
     return (
-        sums.filter("barcode IS NOT NULL")
-        .join(totals, "sample_id")
-        .filter(F.col("n_estimate") >= F.col("total") * (min_share - tolerance))
+        barcodes.groupBy("sample_id")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(barcode, {reportable}, {counters}) AS leading"))
+        .selectExpr("sample_id", "total", "inline(leading) AS (barcode, n_estimate)")
+        .filter(F.col("n_estimate") / F.col("total") >= min_share)
         .select("sample_id", "barcode", "total", "n_estimate")
     )

@@ -51,4 +51,4 @@ def classify_true_barcodes(spark: SparkSession, data_dir: str, out_dir: str | No
     scored = classifier.score_barcodes(raw_counts(spark, data_dir), read_table(spark, data_dir, "barcode_labels"))
     quality = Output(classifier.held_out_quality(scored), "json", per_sample=False)
     quality.write(f"{output_folder(spark, out_dir)}/held_out_quality")
-    return scored
+    return scored.drop("model")

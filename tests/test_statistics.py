@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clonetally.operators import classifier, mixture
 from clonetally.operators.classifier import held_out_quality, score_barcodes
 from clonetally.operators.counts import rank_barcodes
 from clonetally.operators.diversity import downsample, draw_without_replacement
@@ -82,9 +83,21 @@ def test_groups_are_stable_for_clouds_outliers_and_repeated_points(spark):
 def test_the_classifier_ranks_held_out_barcodes_without_seeing_their_labels(spark, data_dir):
     counts, verdicts = raw_counts(spark, data_dir("sf0.01")), read_table(spark, data_dir("sf0.01"), "barcode_labels")
     scored = score_barcodes(counts, verdicts)
-    area = roc_auc(rows_of(scored))
-    assert area >= 0.8 and held_out_quality(scored).first().roc_auc == pytest.approx(area, abs=0.01)
+    area, quality = roc_auc(rows_of(scored.drop("model"))), held_out_quality(scored).first()
+    assert area >= 0.8 and quality.binned_roc_auc == pytest.approx(area, abs=0.01) and quality.model == "logistic"
     flipped = verdicts.join(scored, "barcode").select(
         "barcode", (F.col("is_real") != F.col("held_out")).alias("is_real")
     )
     assert set(rows_of(score_barcodes(counts, flipped).drop("label"))) == set(rows_of(scored.drop("label")))
+
+
+def test_a_fit_that_does_not_converge_fails_and_a_stand_in_model_is_named(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "MAX_STEPS", 2)
+    monkeypatch.setattr(classifier, "MAX_ITERATIONS", 1)
+    counts = count_table(spark, {"s": {f"B{i}": 1 + i % 5 * i for i in range(60)}})
+    with pytest.raises(Exception, match="mixture of 's' did not converge"):
+        mixture.fit_noise_and_signal(counts).collect()
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        score_barcodes(counts, counts.selectExpr("barcode", "n > 50 AS is_real"))
+    one_class = score_barcodes(counts, counts.selectExpr("barcode", "true AS is_real"))
+    assert held_out_quality(one_class).first().model == "abundance"
