@@ -3,7 +3,8 @@
 That rule reads like a walk through each sample in rank order, but needs none. Everything ahead of an abundant
 barcode is abundant and so registered, which settles most parents at once. Only *rare* barcodes, those under
 ``min_centroid``, depend on each other, through the keys that they share with no abundant one. These few *links*
-between a barcode and a key are iterated to a fixed point.
+between a barcode and a key are iterated to a fixed point: in memory where a scope has at most ``LINKS_PER_BLOCK``
+of them, and otherwise in passes over a shrinking frontier.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,13 +12,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clonetally.execution import broadcast_if_small, materialize_counting
+from clonetally.execution import broadcast_if_small, materialize, materialize_counting
 from clonetally.functions.count_tests import critical_mean
 from clonetally.functions.dna import abundance_order
+from clonetally.operators.forest import resolve_roots
 
 LINKS_PER_BLOCK = 250_000
 
@@ -43,7 +45,7 @@ def _spread_registration(links: pa.Table) -> pa.Array:
 
 
 def _with_offers(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add the barcode (``offer``) and count (``offer_n``) of the parent that each link finds in its block."""
+    """Add the barcode (``offer``) and count (``offer_n``) of the parent that each link finds."""
     schema = links.selectExpr("*", "barcode AS offer", "n AS offer_n").schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -52,31 +54,70 @@ def _with_offers(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         offered = block.select(["barcode", "n"]).take(_spread_registration(block))
         return pa.table([*block.columns, *offered.columns], schema=arrow_schema)
 
-    return links.groupBy(*scope, "block").applyInArrow(make_offers, schema)
+    return links.groupBy(*scope).applyInArrow(make_offers, schema)
 
 
-def _settle_rare(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
-    """The rare barcodes with their final ``parent``, in parts.
-
-    A scope's links are hashed by key into ``blocks`` of bounded size. Registration spreads as far as it can
-    within each block, and crosses between blocks when the links are regrouped by barcode.
-    """
+def _settle_small(rare: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The rare barcodes of scopes whose links fit in one block, with their final ``parent``."""
     carried = [name for name in rare.columns if name not in ("parent", "rare_keys")]
     offer = F.when(F.expr("offer IS NOT NULL"), abundance_order("offer_n", "offer"))
-    while True:
-        links = rare.selectExpr(*carried, "parent", "explode(rare_keys) AS key")
-        links = links.selectExpr("*", "pmod(xxhash64(key), blocks) AS block")
-        rare = _with_offers(links, scope).groupBy(carried).agg(
-            F.min(F.least("parent", offer)).alias("parent"),
-            F.expr("collect_list(key) AS rare_keys"),
-            F.expr("bool_or(parent IS NULL AND offer IS NOT NULL) AS is_new"),
+    links = _with_offers(rare.selectExpr(*carried, "parent", "explode(rare_keys) AS key"), scope)
+    return materialize(links.groupBy(carried).agg(F.min(F.least("parent", offer)).alias("parent")))
+
+
+def _offer_owners(frontier: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Offer each barcode the best ``registered`` holder of each of its keys.
+
+    A key whose very first holder is registered has no more to offer and is dropped. A barcode without a parent
+    gets as its ``hope`` the best holder that would do as one if it were registered.
+    """
+
+    def accepted(holder: str) -> str:
+        return f"if({holder}.place < own.place AND {holder}.error_mean > critical_mean, {holder}.place, NULL)"
+
+    carried = [name for name in frontier.columns if name not in ("parent", "rare_keys")]
+    same_key = Window.partitionBy("key", *scope)
+    own = F.struct(abundance_order().alias("place"), "error_mean")
+    return (
+        frontier.select(*carried, "parent", own.alias("own"), F.explode("rare_keys").alias("key"))
+        .withColumn("first", F.min("own").over(same_key))
+        .withColumn("owner", F.min(F.expr("if(registered, own, NULL)")).over(same_key))
+        .groupBy(carried)
+        .agg(
+            F.expr(f"min(least(parent, {accepted('owner')})) AS parent"),
+            F.expr(f"min({accepted('first')}).barcode AS hope"),
+            F.expr("collect_list(key) FILTER (WHERE NOT first <=> owner) AS rare_keys"),
         )
-        rare, unannounced = materialize_counting(rare, F.expr("is_new AND blocks > 1"))
-        if not unannounced:
-            yield rare
+        .withColumn("hope", F.expr("if(parent IS NULL, hope, NULL)"))
+    )
+
+
+def _settle_large(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
+    """The rare barcodes of any scopes with their final ``parent``, in parts.
+
+    A chain of hopes that ends in a newly registered barcode is registered whole, by pointer doubling, so its
+    length costs no further pass. A barcode leaves once its keys are dropped or it has neither parent nor hope,
+    and a scope leaves once a pass registers nobody in it.
+    """
+    frontier, is_new = rare.withColumn("registered", F.isnotnull("parent")), "parent IS NOT NULL AND NOT registered"
+    scope_key = F.struct(F.lit(0), *scope)
+    while True:
+        offered, n_new = materialize_counting(_offer_owners(frontier, scope), F.expr(is_new))
+        if not n_new:
+            yield offered
             return
-        yield rare.filter("blocks = 1")
-        rare = rare.filter("blocks > 1")
+        moving = broadcast_if_small(offered.filter(is_new).select(scope_key.alias("moving")).distinct())
+        marked = offered.join(moving, scope_key == F.col("moving"), "left")
+        stays = F.expr("moving IS NOT NULL AND size(rare_keys) > 0 AND (parent IS NOT NULL OR hope IS NOT NULL)")
+        yield marked.filter(~stays)
+        chains = marked.filter(stays).withColumnRenamed("parent", "found").withColumnRenamed("hope", "parent")
+        ends = offered.filter(is_new).selectExpr(*scope, "barcode AS root", "true AS reached")
+        frontier = (
+            resolve_roots(chains, scope)
+            .join(ends, ["root", *scope], "left")
+            .withColumns({"parent": F.col("found"), "registered": F.expr("found IS NOT NULL OR reached IS NOT NULL")})
+            .select(frontier.columns)
+        )
 
 
 def assign_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -97,8 +138,11 @@ def assign_parents(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     nodes, n_links = materialize_counting(nodes, F.array_size("rare_keys"))
     parts, rare = [nodes.filter("rare_keys IS NULL")], nodes.filter("rare_keys IS NOT NULL")
     if n_links > LINKS_PER_BLOCK:
-        sizes = rare.groupBy(*scope).agg(F.expr(f"ceil(sum(size(rare_keys)) / {LINKS_PER_BLOCK}) AS blocks"))
-        parts += _settle_rare(rare.join(broadcast_if_small(sizes), list(scope)), scope)
+        scope_key = F.struct(F.lit(0), *scope)
+        sizes = rare.groupBy(scope_key.alias("large")).agg(F.expr("sum(size(rare_keys)) AS links"))
+        large = broadcast_if_small(sizes.filter(F.col("links") > LINKS_PER_BLOCK))
+        parts.append(_settle_small(rare.join(large, scope_key == F.col("large"), "left_anti"), scope))
+        parts += _settle_large(rare.join(large, scope_key == F.col("large"), "left_semi"), scope)
     elif n_links:
-        parts += _settle_rare(rare.selectExpr("*", "1 AS blocks"), scope)
+        parts.append(_settle_small(rare, scope))
     return reduce(DataFrame.union, [part.selectExpr(*identity, "parent.barcode AS parent") for part in parts])

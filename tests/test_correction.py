@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clonetally.functions.count_tests import SIGNIFICANCE, critical_mean
-from clonetally.operators import correction, neighbours, parents
+from clonetally.operators import correction, forest, neighbours, parents
 from clonetally.operators.families import neighbour_families
 from clonetally.params import CorrectionParams
 from tests.helpers import assert_same_rows, count_table, random_bases, rows_of
@@ -85,6 +85,19 @@ def test_a_long_chain_of_singletons_is_followed_to_its_end(spark):
     assert_same_rows(traced.select("barcode", "depth"), [(barcode, barcode.count("C")) for barcode in chain])
 
 
+def test_a_chain_in_a_large_sample_takes_few_passes_which_settled_samples_leave(spark, monkeypatch):
+    frontiers, hops, offer, hop = [], [], parents._offer_owners, forest._hop
+    monkeypatch.setattr(parents, "LINKS_PER_BLOCK", 10)
+    monkeypatch.setattr(parents, "_offer_owners", lambda *given: frontiers.append(given[0]) or offer(*given))
+    monkeypatch.setattr(forest, "_hop", lambda *given: hops.append(1) or hop(*given))
+    chain = {"A" * (150 - i) + "C" * i: 1 for i in range(151)}
+    samples = {"rooted": chain | {"A" * 150: 9}, "adrift": chain}
+    corrections = correction.correct_barcodes(count_table(spark, samples))
+    assert_same_rows(corrections, [(*row[:4], row[6]) for row in modelled(samples)])
+    assert len(frontiers) == 2 and len(hops) <= 5 * forest.HOPS_PER_PASS
+    assert rows_of(frontiers[1].select("sample_id").distinct()) == [("rooted",)]
+
+
 def test_a_family_spans_a_long_path_of_many_local_peaks(spark):
     generator = random.Random(3)
     path = {"A" * (120 - i) + "C" * i: generator.randint(1, 50) for i in range(121) if i != 100} | {"G": 1}
