@@ -6,7 +6,8 @@ The best match has the highest score, then the leftmost start, the shortest stre
 
 The numbers of mismatches, insertions and deletions fix a match's score and length. So it is enough to know,
 for each of the few allowed combinations, where such a match ends: one bit per position and read, which
-NumPy advances for 64 reads per machine word.
+NumPy advances for 64 reads per machine word. The combinations grow with the cube of the errors allowed, so
+beyond ``MAX_ENUMERATED_ERRORS`` the module ``long_flanks`` finds the same matches instead.
 """
 
 from collections.abc import Iterator
@@ -22,15 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clonetally.functions.dna import BASES, COMPLEMENTS
+from clonetally.functions.flank_letters import agreement, pack
 from clonetally.functions.letters import letter_matrix, similar_lengths, text_lengths
+from clonetally.functions.long_flanks import top_scoring_long
 from clonetally.params import SearchParams
 
-# IUPAC ambiguity codes and the bases they stand for. N agrees with any character.
-AMBIGUITY_CODES = {
-    "R": "AG", "Y": "CT", "S": "CG", "W": "AT", "K": "GT", "M": "AC",
-    "B": "CGT", "D": "AGT", "H": "ACT", "V": "ACG",
-}
+MAX_ENUMERATED_ERRORS = 3
 HIT_FIELDS = ("score", "is_reverse", "barcode_start", "barcode_end", "up_errors", "dn_errors")
 HIT_TYPE = "struct<" + ", ".join(f"{name}: int" for name in HIT_FIELDS) + ">"
 NO_SCORE = np.iinfo(np.int32).min
@@ -45,24 +43,6 @@ class Matches(NamedTuple):
     starts: np.ndarray
 
 
-def _pack(flags: np.ndarray, margin: int = 0) -> np.ndarray:
-    """Positions-by-reads flags as positions-by-words bits, after ``margin`` empty positions."""
-    positions, reads = flags.shape
-    packed = np.zeros((margin + positions, -(-reads // 64) * 8), np.uint8)
-    packed[margin:, : -(-reads // 8)] = np.packbits(flags, axis=1)
-    return packed.view(np.uint64)
-
-
-def _agreement(columns: np.ndarray, letter: str, complemented: bool) -> np.ndarray:
-    """Where the reads agree with one flank letter."""
-    if letter == "N":
-        return np.ones(columns.shape, bool)
-    accepted = AMBIGUITY_CODES.get(letter, letter)
-    if complemented:
-        accepted = accepted.translate(str.maketrans(BASES, COMPLEMENTS))
-    return reduce(or_, (columns == ord(base) for base in accepted))
-
-
 def _matches(
     reads: np.ndarray, limits: np.ndarray, flank: str, complemented: bool, params: SearchParams
 ) -> Iterator[Matches]:
@@ -76,9 +56,9 @@ def _matches(
     letters = flank[::-1][: int(ends / (1 - rate))]
     budget = int(rate * len(letters))
     margin = len(letters) + budget + 1
-    agrees = {letter: _pack(_agreement(columns, letter, complemented), margin) for letter in set(letters)}
+    agrees = {letter: pack(agreement(columns, letter, complemented), margin) for letter in set(letters)}
     kinds = [edits for edits in product(range(budget + 1), repeat=3) if sum(edits) <= budget]
-    reached = {(0, 0, 0): _pack(np.arange(ends, dtype=np.int32)[:, None] <= limits.astype(np.int32))}
+    reached = {(0, 0, 0): pack(np.arange(ends, dtype=np.int32)[:, None] <= limits.astype(np.int32))}
     for used, letter in enumerate(letters, 1):
         before, reached, allowed = reached, {}, int(rate * used)
         for wrong, extra, lost in (edits for edits in kinds if edits[0] + edits[2] <= used):
@@ -114,6 +94,15 @@ def _top_scoring(kinds: Iterator[Matches]) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
+def _best_matches(
+    reads: np.ndarray, limits: np.ndarray, flank: str, complemented: bool, params: SearchParams
+) -> np.ndarray:
+    rate = Fraction(str(params.error_rate))
+    if int(rate * len(flank)) > MAX_ENUMERATED_ERRORS:
+        return top_scoring_long(reads, limits, flank, complemented, rate, params.min_overlap)
+    return _top_scoring(_matches(reads, limits, flank, complemented, params))
+
+
 def _best_per_read(found: np.ndarray, mirrored: bool) -> tuple[np.ndarray, ...]:
     """Break ties and return ``read, end, errors, score``. In a mirrored read, leftmost is furthest."""
     read, start, length, errors, score = found
@@ -128,9 +117,9 @@ def _search_strand(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Reads with both flanks, and their ``HIT_FIELDS``. ``tails`` holds the reads of ``heads`` mirrored."""
     up, dn = flanks
-    ups = _top_scoring(_matches(heads, lengths, up, reverse, params))
+    ups = _best_matches(heads, lengths, up, reverse, params)
     reads, start, up_errors, up_score = _best_per_read(ups, mirrored=False)
-    dns = _top_scoring(_matches(tails[reads], lengths[reads] - start, dn[::-1], reverse, params))
+    dns = _best_matches(tails[reads], lengths[reads] - start, dn[::-1], reverse, params)
     both, cut_off, dn_errors, dn_score = _best_per_read(dns, mirrored=True)
     reads = reads[both]
     hit = up_score[both] + dn_score, reverse, start[both], lengths[reads] - cut_off, up_errors[both], dn_errors

@@ -4,10 +4,11 @@ import random
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clonetally.functions.flank_search import search_batch
+from clonetally.functions import flank_search
 from clonetally.operators.extraction import find_barcodes
 from clonetally.params import SearchParams
 from tests.helpers import assert_same_rows, mutate, random_bases
@@ -16,12 +17,19 @@ from tests.models.reads import cut_either_strand, reverse_complement
 UP, DN, BARCODE = "GTCGACCTGCAGCGTACG", "AGAGACCTCGTGGACATC", "CATTGGCAAGCTTCCGATCCGGTT"
 
 
+def hits_of_both_searches(reads, params):
+    """The hits of ``(seq, up, dn)``, on which the searches for short and for long flanks must agree."""
+    columns, hits = [pa.array(column, pa.string()) for column in zip(*reads)], []
+    for most_errors in (-1, 100):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(flank_search, "MAX_ENUMERATED_ERRORS", most_errors)
+            hits.append(flank_search.search_batch(*columns, params, True).to_pylist())
+    assert hits[0] == hits[1]
+    return hits[0]
+
+
 def assert_matches_enumeration(reads, rate, min_overlap):
-    """``reads`` are ``(seq, up, dn)``."""
-    hits = search_batch(
-        *(pa.array(column, pa.string()) for column in zip(*reads)), SearchParams(rate, min_overlap), True
-    )
-    for (seq, up, dn), hit in zip(reads, hits.to_pylist()):
+    for (seq, up, dn), hit in zip(reads, hits_of_both_searches(reads, SearchParams(rate, min_overlap))):
         strand, best = cut_either_strand(seq, up, dn, Fraction(str(rate)), min_overlap)
         expected = best and (best.score, strand == "-", best.start, best.start + len(best.barcode), *best[2:4])
         assert (hit and tuple(hit.values())) == expected, (seq, up, dn)
@@ -52,6 +60,18 @@ def test_a_batch_may_mix_constructs_and_read_lengths():
     assert_matches_enumeration(reads, 0.1, 3)
 
 
+@pytest.mark.parametrize("letters", ["ACGT", "AAAC"])
+def test_long_flanks_are_found_up_to_their_many_allowed_errors(letters):
+    generator = random.Random(6)
+    up, dn, reads = random_bases(generator, 90, letters), random_bases(generator, 70, letters), []
+    for _ in range(600):
+        seq = "".join(mutate(generator, part, generator.randrange(13)) for part in (up, BARCODE, dn))
+        seq = f"TTGCA{seq}GGTAC"[generator.choice([0, 0, 9, 50, 90]) : -generator.choice([1, 1, 9, 50, 70])]
+        reads.append((generator.choice([seq, reverse_complement(seq)]), up, dn))
+    hits = hits_of_both_searches(reads, SearchParams())
+    assert None in hits and max(hit["up_errors"] for hit in hits if hit) == 9
+
+
 def test_worked_examples(spark):
     expected = [
         (UP + BARCODE + DN, BARCODE, "+", 0),
