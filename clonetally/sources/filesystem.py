@@ -56,7 +56,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._files, self._location = _locate(spark, self.path)
 
     @property
@@ -74,6 +74,17 @@ class Folder:
         """Whether the folder has such an entry."""
         return self._files.exists(self._location.suffix(f"/{name}"))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of any entry matches a glob pattern."""
+        accepts = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._files.listStatus(self._location, accepts)) > 0
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder of the same file system, which must not have one of that name."""
+        places = self._location.suffix(f"/{name}"), target._location.suffix(f"/{name}")
+        if target.has(name) or not self._files.rename(*places):
+            raise OSError(f"{self.path}/{name} could not be moved to {target.path}")
+
     def read_json(self, name: str) -> dict:
         """The content of a JSON file in the folder."""
         stream = self._files.open(self._location.suffix(f"/{name}"))

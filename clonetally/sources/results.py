@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clonetally.execution import concurrently
+from clonetally.execution import broadcast_if_small, concurrently
 from clonetally.sources.filesystem import Folder
 
 SAMPLE_FOLDER = "sample"
+MAX_FOLDER_NAME = 200
+# What marks a shortened folder name, which no encoded id contains, and where the ids behind such names are kept.
+SHORTENED = "~~"
+LONG_IDS = "_long_ids/table"
 Spread = Literal["balanced", "by_sample", "as_is"]
 
 _EXACT_TEXT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -34,8 +38,14 @@ _DELIMITED_READING = {"multiLine": True, "nullValue": "\0", "mode": "FAILFAST",
 
 
 def sample_folder() -> Column:
-    """A folder name for ``sample_id`` that any file system accepts: URL-encoded, with ``~`` for ``%``."""
-    return F.expr(f"replace(url_encode(sample_id), '%', '~') AS {SAMPLE_FOLDER}")
+    """A folder name for ``sample_id`` that any file system accepts: URL-encoded, with ``~`` for ``%``.
+
+    A name that would be too long is made of the id's start and its hash instead.
+    """
+    whole, start = (f"replace(url_encode({text}), '%', '~')" for text in ("sample_id", "left(sample_id, 12)"))
+    shortened = f"concat({start}, '{SHORTENED}', md5(sample_id))"
+    too_long = f"3 * octet_length(sample_id) > {MAX_FOLDER_NAME} AND length({whole}) > {MAX_FOLDER_NAME}"
+    return F.expr(f"if({too_long}, {shortened}, {whole}) AS {SAMPLE_FOLDER}")
 
 
 def _sample_of_folder() -> Column:
@@ -59,7 +69,10 @@ class Published:
             return reader.load(self.path, schema=schema, recursiveFileLookup=True)
         in_files = StructType([field for field in schema if field.name != "sample_id"])
         rows = reader.load(self.path, schema=in_files.add(SAMPLE_FOLDER, "string"))
-        return rows.withColumn("sample_id", _sample_of_folder()).select(schema.names)
+        if not Folder(spark, self.path).has(LONG_IDS):
+            return rows.withColumn("sample_id", _sample_of_folder()).select(schema.names)
+        named = rows.join(broadcast_if_small(spark.read.parquet(f"{self.path}/{LONG_IDS}")), SAMPLE_FOLDER, "left")
+        return named.withColumn("sample_id", F.coalesce("sample_id", _sample_of_folder())).select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -81,9 +94,10 @@ class Output:
     def write(self, path: str) -> Published:
         """Write to a folder that does not exist yet."""
         frame, folders = self.frame, list(self.subfolders)
+        id_in_folder_only = self.per_sample and self.format in ("headerless_tsv", "text")
         if self.per_sample:
             frame, folders = frame.select("*", sample_folder()), [SAMPLE_FOLDER, *folders]
-            frame = frame.drop("sample_id") if self.format in ("headerless_tsv", "text") else frame
+            frame = frame.drop("sample_id") if id_in_folder_only else frame
         if self.order:
             frame = frame.orderBy(*folders, *self.order)
         elif folders and self.spread == "balanced":
@@ -92,6 +106,9 @@ class Output:
             frame = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *folders)
         source, options = FORMATS[self.format]
         frame.write.format(source).options(**options).partitionBy(*folders).save(path)
+        if id_in_folder_only and Folder(frame.sparkSession, path).has_match(f"*{SHORTENED}*"):
+            names = self.frame.select("sample_id").distinct().select("*", sample_folder())
+            names.filter(F.col(SAMPLE_FOLDER).contains(SHORTENED)).write.parquet(f"{path}/{LONG_IDS}")
         return Published(path, self.format, self.frame.schema.toNullable().toDDL())
 
 
