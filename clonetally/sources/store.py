@@ -3,19 +3,26 @@
 A commit writes new folders and then one JSON record that lists every table's live folders. Readers follow the
 newest record, so a job that stops halfway leaves the previous state as it was. Nothing is overwritten or
 removed; folders that the newest record does not list may be cleared away. There is one writer at a time.
+
+Appended folders are merged like the digits of a counter that carries at ``MERGE_EVERY``. So after n commits a
+table has about log n times that many folders, and each row has been rewritten about log n times.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.sources.filesystem import Folder
-from clonetally.sources.results import Output, publish
+from clonetally.sources.filesystem import Folder, literal_path
+from clonetally.sources.results import SAMPLE_FOLDER, Output, publish, sample_folder
 
-MAX_PRUNED_SAMPLES = 1000
+MERGE_EVERY = 32
 RECORD_NAME = "{:012d}.json"
+# What Spark calls the folder of an empty value.
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 Tables = Mapping[str, DataFrame]
 
 
@@ -38,33 +45,60 @@ class TableStore:
             return {"commit_no": 0, "batch_id": None, "folders": {}}
         return self._records.read_json(RECORD_NAME.format(newest))
 
-    def rows(self, name: str, state: dict | None = None) -> DataFrame:
-        """All rows in a table's live folders, now or as of ``state``."""
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema = f"{self._schemas[name]}, commit_no bigint"
-        folders = [f"{self.path}/{folder}" for folder in (state or self.state())["folders"].get(name, [])]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def commit(self, append: Tables, replace: Tables | None = None, batch_id: int | None = None) -> None:
-        """Add rows to some tables and replace the content of others, all together.
+    def rows(self, name: str, state: dict | None = None) -> DataFrame:
+        """All rows in a table's live folders, now or as of ``state``."""
+        return self._read(name, (state or self.state())["folders"].get(name, []))
 
-        Rows that already have a ``commit_no`` keep it.
-        """
-        state, replace = self.state(), replace or {}
+    def _write(self, state: dict, tables: Tables, kept: Mapping[str, list[str]], **notes: object) -> None:
+        """Commit, after ``state``, a new folder for each table beside its ``kept`` ones."""
         commit_no = state["commit_no"] + 1
         folder = f"data/{commit_no}-{uuid.uuid4().hex}"
-        outputs, folders = {}, dict(state["folders"])
-        for name, rows in {**append, **replace}.items():
+        outputs, folders = {}, dict(kept)
+        for name, rows in tables.items():
             written_by = f"coalesce(commit_no, {commit_no}L)" if "commit_no" in rows.columns else f"{commit_no}L"
             rows = rows.withColumn("commit_no", F.expr(written_by))
             outputs[name] = Output(rows, "parquet", per_sample=name in self._per_sample)
-            kept = [] if name in replace else folders.get(name, [])
-            folders[name] = [*kept, f"{folder}/{name}"]
+            folders[name] = [*kept.get(name, []), f"{folder}/{name}"]
         publish(f"{self.path}/{folder}", outputs)
-        record = {"commit_no": commit_no, "batch_id": batch_id, "folders": folders}
+        record = state | notes | {"commit_no": commit_no, "folders": folders}
         self._records.write_json(RECORD_NAME.format(commit_no), record)
 
+    def _merge_small_folders(self, name: str) -> None:
+        """Rewrite a table's latest folders as one, in a commit of its own, if their turn has come."""
+        state = self.state()
+        appends, n_merged = state["appends"][name], 1
+        while appends % MERGE_EVERY == 0:
+            appends, n_merged = appends // MERGE_EVERY, n_merged + MERGE_EVERY - 1
+        if n_merged > 1:
+            folders = state["folders"][name]
+            merged = self._read(name, folders[-n_merged:])
+            self._write(state, {name: merged}, state["folders"] | {name: folders[:-n_merged]})
+
+    def _append(self, state: dict, tables: Tables, kept: Mapping[str, list[str]], growing: Collection[str]) -> None:
+        """Commit ``tables``, of which the ``growing`` ones are only ever appended to."""
+        self._write(state, tables, kept, appends=Counter(state.get("appends")) + Counter(list(growing)))
+        for name in growing:
+            self._merge_small_folders(name)
+
+    def commit(self, append: Tables, replace: Tables | None = None, batch_id: int | None = None) -> None:
+        """Add rows to some tables and replace the content of others, all together.
+
+        Rows that already have a ``commit_no`` keep it.
+        """
+        state, replace = self.state() | {"batch_id": batch_id}, replace or {}
+        self._append(state, {**append, **replace}, state["folders"] | dict.fromkeys(replace, []), append)
+
+
+def _commit_of(folder: str) -> int:
+    return int(folder.removeprefix("data/").split("-")[0])
+
 
 class SampleStore(TableStore):
     """A store in which a sample's rows are replaced as a whole, leaving other samples' files untouched.
@@ -73,18 +107,37 @@ class SampleStore(TableStore):
     """
 
     def current(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's valid rows with their sample's columns, for all samples or ``only`` some."""
+        """A per-sample table's valid rows with their sample's columns, for all samples or ``only`` some.
+
+        No other file is opened. Spark plans a scan from a list of paths, so one name per sample is gathered.
+        """
         state = self.state()
-        rows, samples = self.rows(name, state), self.rows("samples", state)
+        samples = self.rows("samples", state)
         if only is not None:
             samples = samples.join(only, "sample_id", "left_semi")
-            few = [row.sample_id for row in only.select("sample_id").take(MAX_PRUNED_SAMPLES + 1)]
-            if len(few) <= MAX_PRUNED_SAMPLES:
-                # As a literal filter, the choice lets Parquet skip the other samples' files.
-                rows = rows.filter(F.col("sample_id").isin(few))
-        return rows.join(samples, ["sample_id", "commit_no"])
+        wanted = {(row[0], f"{SAMPLE_FOLDER}={row[1]}") for row in samples.select("commit_no", sample_folder()).collect()}
+        commits = {commit_no for commit_no, _ in wanted}
+        live = [
+            f"{folder}/{entry}"
+            for folder in state["folders"].get(name, [])
+            if _commit_of(folder) in commits
+            for entry in Folder(self.spark, f"{self.path}/{folder}").names()
+            if (_commit_of(folder), unquote(entry).removesuffix(EMPTY_NAME)) in wanted
+        ]
+        return self._read(name, live).join(samples, ["sample_id", "commit_no"])
 
     def replace_samples(self, samples: DataFrame, tables: Tables) -> None:
-        """Commit new ``samples`` rows; these samples then have only the rows given in ``tables``."""
-        untouched = self.rows("samples").join(samples, "sample_id", "left_anti")
-        self.commit(tables, {"samples": untouched.unionByName(samples, allowMissingColumns=True)})
+        """Commit new ``samples`` rows; these samples then have only the rows given in ``tables``.
+
+        Folders in which no sample is current any more leave the record.
+        """
+        state = self.state()
+        untouched = self.rows("samples", state).join(samples, "sample_id", "left_anti")
+        commits = {row.commit_no for row in untouched.select("commit_no").distinct().collect()}
+        kept = {
+            name: [folder for folder in folders if name not in self._per_sample or _commit_of(folder) in commits]
+            for name, folders in state["folders"].items()
+            if name != "samples"
+        }
+        growing = [name for name in tables if name not in self._per_sample]
+        self._append(state, {**tables, "samples": untouched.unionByName(samples, allowMissingColumns=True)}, kept, growing)

@@ -1,10 +1,7 @@
 """Live figures from a stream of extracted barcodes (``barcode_calls``), some late and some delivered twice."""
 
 from abc import abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +19,6 @@ def _hour_start() -> Column:
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, {MICROS_PER_HOUR})) AS hour_start")
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep each call once per batch. A stream's own de-duplication would shuffle every copy to one task."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["call_id"], return_index=True)[1])
-
-
 class CallTally(StreamJob):
     """A running aggregate per ``KEY`` over distinct calls. A batch stores the rows that it changed.
 
@@ -45,13 +36,16 @@ class CallTally(StreamJob):
         super().__init__(spark, path)
         self.lengths, self.max_disorder = lengths, max_disorder
 
+    @abstractmethod
+    def relevant(self, calls: DataFrame) -> DataFrame:
+        """The calls that count; no other is shuffled or remembered."""
+
     @abstractmethod
     def aggregate(self, calls: DataFrame) -> DataFrame:
         """One row per ``KEY``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        calls = stream.drop("qual")
-        calls = calls.mapInArrow(_drop_nearby_copies, calls.schema)
+        calls = self.relevant(stream).drop("qual")
         if self.max_disorder is None:
             return self.aggregate(calls.dropDuplicates(["call_id"]))
         recent = calls.withWatermark("landed_at", self.max_disorder)
@@ -78,9 +72,12 @@ class BarcodeCounts(CallTally):
         "tally": "sample_id string, barcode string, n bigint, first_called_at timestamp, last_called_at timestamp"
     }
 
+    def relevant(self, calls: DataFrame) -> DataFrame:
+        return filter_by_length(calls, self.lengths)
+
     def aggregate(self, calls: DataFrame) -> DataFrame:
         figures = ("count(*) AS n", "min(called_at) AS first_called_at", "max(called_at) AS last_called_at")
-        return filter_by_length(calls, self.lengths).groupBy(*self.KEY).agg(*map(F.expr, figures))
+        return calls.groupBy(*self.KEY).agg(*map(F.expr, figures))
 
 
 class HourlyYield(CallTally):
@@ -92,17 +89,16 @@ class HourlyYield(CallTally):
         "n_calls bigint, n_passed bigint, n_clean bigint, n_late bigint"
     }
 
+    def relevant(self, calls: DataFrame) -> DataFrame:
+        return calls.filter("called_at IS NOT NULL")
+
     def aggregate(self, calls: DataFrame) -> DataFrame:
         passes = has_length("barcode", self.lengths)
-        return (
-            calls.filter("called_at IS NOT NULL")
-            .groupBy("sample_id", _hour_start())
-            .agg(
-                F.count("*").alias("n_calls"),
-                F.count_if(passes).alias("n_passed"),
-                F.count_if(passes & is_plain_dna("barcode")).alias("n_clean"),
-                F.expr("count_if(landed_at > called_at + INTERVAL 1 HOUR) AS n_late"),
-            )
+        return calls.groupBy("sample_id", _hour_start()).agg(
+            F.count("*").alias("n_calls"),
+            F.count_if(passes).alias("n_passed"),
+            F.count_if(passes & is_plain_dna("barcode")).alias("n_clean"),
+            F.expr("count_if(landed_at > called_at + INTERVAL 1 HOUR) AS n_late"),
         )
 
 
@@ -112,9 +108,11 @@ class BarcodeDiscovery(CallTally):
     KEY = ("sample_id", "barcode", "hour_start")
     SCHEMAS = {"tally": "sample_id string, barcode string, hour_start timestamp, n bigint"}
 
+    def relevant(self, calls: DataFrame) -> DataFrame:
+        return filter_by_length(calls, self.lengths).filter("called_at IS NOT NULL")
+
     def aggregate(self, calls: DataFrame) -> DataFrame:
-        timed = filter_by_length(calls, self.lengths).filter("called_at IS NOT NULL")
-        return timed.groupBy("sample_id", "barcode", _hour_start()).agg(F.count("*").alias("n"))
+        return calls.groupBy("sample_id", "barcode", _hour_start()).agg(F.count("*").alias("n"))
 
     def confirmations(self, cutoff: int = 2) -> DataFrame:
         """Per sample and hour, the barcodes that reached the cutoff in it, and all that have so far."""

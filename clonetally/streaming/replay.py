@@ -1,30 +1,42 @@
 """Backfilling a streaming job from a table of what has already arrived."""
 
 import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clonetally.sources.filesystem import Folder
 from clonetally.streaming.job import StreamJob, read_landing
 
 MIN_ROWS_PER_STATE_PARTITION = 20_000
+MAX_ROWS_PER_STATE_PARTITION = 5_000_000
+
+
+def state_partitions(n_rows: int, cores: int) -> int:
+    """Enough to keep each partition's state small, and all cores where the rows are worth it."""
+    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_STATE_PARTITION))
+    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_STATE_PARTITION))
 
 
 def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> None:
     """Feed ``rows`` to a new job in the order of their ``landed_at``, in about equally large deliveries.
 
+    Rows without a time come first, and a hash divides those whose time is the very border of deliveries.
     Each delivery lands in the job's ``landing`` folder. The job is then started from its saved progress and
     stops when it has caught up, as it would under a scheduler; files that land later continue the stream.
     """
-    spark, landed = rows.sparkSession, F.unix_micros("landed_at")
+    spark, landed = rows.sparkSession, F.coalesce(F.unix_micros("landed_at"), F.lit(-(2**62)))
     shares = [step / deliveries for step in range(deliveries)]
-    span = F.count("*"), F.min(landed), F.percentile_approx(landed, shares), F.max(landed)
-    n_rows, first, quantiles, last = rows.agg(*span).first()
+    n_rows, quantiles = rows.agg(F.count("*"), F.percentile_approx(landed, shares)).first()
     if not n_rows:
         return
-    partitions = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_STATE_PARTITION))
-    landing = f"{job.store.path}/landing"
-    for after, until in pairwise([first - 1, *sorted({*quantiles[1:], last})]):
-        rows.filter((landed > after) & (landed <= until)).write.parquet(f"{landing}/{until}")
-        job.start(read_landing(spark, landing, rows.schema), state_partitions=partitions).awaitTermination()
+    passed = sum(((landed > border).cast("int") for border in quantiles[1:]), F.lit(0))
+    tied = sum(((landed == border).cast("int") for border in quantiles[1:]), F.lit(0))
+    waiting, landing = (Folder(spark, f"{job.store.path}/{name}") for name in ("waiting", "landing"))
+    delivery = passed + F.pmod(F.xxhash64(*rows.columns), tied + 1)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+    landing.create()
+    partitions = state_partitions(n_rows, spark.sparkContext.defaultParallelism)
+    for name in filter(waiting.has, (f"delivery={number}" for number in range(deliveries))):
+        waiting.move(name, landing)
+        job.start(read_landing(spark, landing.path, rows.schema), state_partitions=partitions).awaitTermination()

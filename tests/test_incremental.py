@@ -6,6 +6,7 @@ import pytest
 
 from clonetally.params import CorrectionParams
 from clonetally.plans.incremental import CumulativeCounts, LatestFrequencies
+from clonetally.sources import store
 from clonetally.sources.filesystem import Folder
 from clonetally.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
@@ -46,3 +47,24 @@ def test_only_a_newer_run_replaces_a_sample_even_with_nothing(spark, tmp_path):
         table.deliver(delivery)
     assert_same_rows(table.frequencies(), [("a", "AAAA", 1, 3, 0.75)])
     assert table.store.state()["commit_no"] == 2
+
+
+def test_superseded_files_are_neither_read_nor_listed(spark, tmp_path):
+    table = CumulativeCounts(spark, tmp_path)
+    table.deliver(run_lines(spark, 1, 1, ("a*", "AAAA", 1), ("ab", "AAAA", 1), ("", "AAAA", 1)))
+    for run_id in (2, 3):
+        table.deliver(run_lines(spark, run_id, run_id, ("ab", "AAAA", 1)))
+    for file in tmp_path.glob("data/[12]-*/counts/sample=ab/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    assert_same_rows(table.counts().select("sample_id", "n"), [("a*", 1), ("ab", 3), ("", 1)])
+    assert [folder[:7] for folder in table.store.state()["folders"]["counts"]] == ["data/1-", "data/3-"]
+
+
+def test_appended_folders_are_merged_as_they_accumulate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 2)
+    log, listed = store.TableStore(spark, tmp_path, {"log": "id bigint"}), []
+    for number in range(5):
+        log.commit({"log": spark.range(number, number + 1, numPartitions=1)}, batch_id=number)
+        listed.append((len(log.state()["folders"]["log"]), log.state()["batch_id"]))
+    assert listed == [(1, 0), (1, 1), (2, 2), (1, 3), (2, 4)]
+    assert_same_rows(log.rows("log"), [(0, 1), (1, 2), (2, 4), (3, 5), (4, 7)])

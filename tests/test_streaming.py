@@ -9,6 +9,7 @@ from clonetally.sources.tables import SCHEMAS
 from clonetally.streaming.calls import BarcodeCounts
 from clonetally.streaming.job import read_landing
 from clonetally.streaming.reads import MergedPairs
+from clonetally.streaming.replay import replay, state_partitions
 from clonetally.streaming.uploads import UploadIngest
 from tests.helpers import assert_same_rows
 from tests.lab_files import DN, UP
@@ -66,6 +67,19 @@ def test_with_bounded_disorder_old_ids_are_forgotten_but_their_copies_still_igno
     assert {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}["dedupe"] == 2
 
 
+def test_calls_that_do_not_count_stay_out_of_the_state(spark, tmp_path):
+    query = catch_up(BarcodeCounts(spark, tmp_path), "barcode_calls", calls(1, 1) + [(2, "s", "AC", None, NOON, NOON)])
+    assert {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}["dedupe"] == 1
+
+
+def test_a_replay_divides_tied_times_and_keeps_rows_without_one(spark, tmp_path):
+    job, rows = BarcodeCounts(spark, tmp_path), calls(*range(40)) + calls(40, landed_at=None)
+    replay(job, spark.createDataFrame(rows, SCHEMAS["barcode_calls"]))
+    assert job.store.state()["batch_id"] == 2
+    assert_same_rows(job.tally().select("n"), [(41,)])
+    assert [state_partitions(n_rows, cores=8) for n_rows in (41, 10**6, 10**10)] == [1, 8, 2000]
+
+
 def test_a_mate_waits_through_a_restart_and_then_leaves_the_state(spark, tmp_path):
     job, seq = MergedPairs(spark, tmp_path), UP + DN
     waiting = catch_up(job, "fastq_records", [("s", 2, 7, "r2", None, reverse_complement(seq), "I" * 36, NOON)])
