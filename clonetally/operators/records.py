@@ -42,12 +42,16 @@ def unsound_records(records: DataFrame) -> DataFrame:
     return judge_records(records).filter(F.col("verdict") != SOUND)
 
 
-def verdict_counts(records: DataFrame) -> DataFrame:
-    """Records per read file and verdict, and where the first of them is."""
-    return (
-        judge_records(records)
-        .groupBy("sample_id", "mate", "verdict")
-        .agg(F.count("*").alias("n_records"), F.min("record_no").alias("first_record_no"))
+def judge_briefly(records: DataFrame) -> DataFrame:
+    """Each record's place and ``verdict``, and as ``unsound`` all of it if it is so: little enough to store."""
+    unsound = F.when(F.col("verdict") != SOUND, F.struct("*")).alias("unsound")
+    return judge_records(records).select("sample_id", "mate", "record_no", "verdict", unsound)
+
+
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """Judged records per read file and verdict, and where the first of them is."""
+    return judged.groupBy("sample_id", "mate", "verdict").agg(
+        F.count("*").alias("n_records"), F.min("record_no").alias("first_record_no")
     )
 
 

@@ -31,7 +31,7 @@ def parse_fasta_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def parse_count_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One count table from all uploaded count files; bad lines and unreadable files are quarantined."""
-    lines = uploads.open_counts(read_table(spark, data_dir, "raw_files"))
+    lines = materialize(uploads.open_counts(read_table(spark, data_dir, "raw_files")))
     bad = lines.filter("fault IS NOT NULL").select("file_path", "sample_id", "line_no", "line", "fault")
     Output(bad, "parquet", per_sample=False).write(f"{output_folder(spark, out_dir)}/quarantine")
     return uploads.uploaded_counts(lines)

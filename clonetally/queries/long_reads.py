@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small
+from clonetally.execution import broadcast_if_small, materialize
 from clonetally.operators import alignments
 from clonetally.operators.circular import reorient
 from clonetally.operators.constructs import usable_templates
@@ -38,7 +38,7 @@ def circular_read_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bases of every valid alignment on construct coordinates; invalid ones are listed with a reason."""
-    placed = _placed(spark, data_dir)
+    placed = materialize(_placed(spark, data_dir))
     invalid = Output(alignments.invalid_alignments(placed), per_sample=False)
     invalid.write(f"{output_folder(spark, out_dir)}/invalid_alignments")
     return alignments.project_bases(placed)

@@ -19,10 +19,10 @@ def _sound_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fastq_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each file's sound and damaged records, and write the damaged ones to ``quarantine``."""
-    table = read_table(spark, data_dir, "fastq_records")
-    quarantine = Output(records.unsound_records(table), "parquet", per_sample=False)
+    judged = materialize(records.judge_briefly(read_table(spark, data_dir, "fastq_records")))
+    quarantine = Output(judged.filter("unsound IS NOT NULL").select("unsound.*"), "parquet", per_sample=False)
     quarantine.write(f"{output_folder(spark, out_dir)}/quarantine")
-    return records.verdict_counts(table)
+    return records.verdict_counts(judged)
 
 
 RECORD_VERDICTS_SQL = """

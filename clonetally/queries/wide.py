@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clonetally.execution import materialize
 from clonetally.operators.wide import WideCorrection, chimeric_pairs, correct_table
 from clonetally.plans.commands import publish_wide_correction, write_wide_log
 from clonetally.queries.inputs import output_folder
@@ -23,7 +24,7 @@ def correct_wide_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def wide_correction_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every row with its original barcodes beside the corrected ones; also as CSV."""
-    audit = _correction(spark, data_dir).audit()
+    audit = materialize(_correction(spark, data_dir).audit())
     Output(audit, per_sample=False).write(f"{output_folder(spark, out_dir)}/audit")
     return audit
 
