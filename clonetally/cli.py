@@ -1,6 +1,7 @@
 """The command line: ``python -m clonetally <command> --help`` lists each command's options."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.operators.counts import count_barcodes, sum_lines
+from clonetally.operators.samples import UnusableInput, describe_fault
 from clonetally.params import ClusterParams, CorrectionParams, LengthRange, RunParams, SearchParams
 from clonetally.plans import commands
 from clonetally.plans.runs import RunInputs, default_out_dir, run_samples, run_split_barcodes
@@ -29,6 +31,7 @@ def _add_sheet_options(parser: argparse.ArgumentParser) -> None:
     add("--constructs", help="Parquet table of constructs; without it, the sheet names .dna files")
     add("--reads", help="read table written by load-reads; without it, the sheet's FASTQ files are read")
     add("--outdir", help="output folder, to be reused for a restart; without it, named after time and sheet")
+    add("--strict", action=SWITCH, default=True, help="refuse to start if a sample is unusable; otherwise leave it out")
 
 
 def _add_count_options(parser: argparse.ArgumentParser) -> None:
@@ -49,8 +52,8 @@ def _sheet_inputs(spark: SparkSession, options: argparse.Namespace) -> RunInputs
     sheet = read_sample_sheet(spark, options.samplesheet)
     constructs = spark.read.parquet(options.constructs) if options.constructs else read_sheet_constructs(sheet)
     if options.reads:
-        return RunInputs.from_tables(sheet, constructs, spark.read.parquet(options.reads), strict=True)
-    return RunInputs.from_files(sheet, constructs)
+        return RunInputs.from_stored(sheet, constructs, options.reads, options.strict)
+    return RunInputs.from_files(sheet, constructs, options.strict)
 
 
 def _counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -121,7 +124,8 @@ def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Gather the summaries and count histograms of finished runs, ready for charts."""
-    commands.publish_report(spark, options.path, options.outdir, options.cutoff, options.bin_width)
+    runs = {path: path for path in options.path}
+    commands.publish_report(spark, runs, options.outdir, options.cutoff, options.bin_width)
 
 
 def _named_query(name: str) -> Callable[..., DataFrame]:
@@ -224,8 +228,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def launch() -> None:
-    """Run ``main`` as a program, reporting a missing file or an impossible option without a traceback."""
+    """Run ``main`` as a program, reporting unusable input or an impossible option without a traceback."""
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("clonetally").setLevel(logging.INFO)
     try:
         main()
+    except UnusableInput as error:
+        for fault in error.faults.orderBy("sample_id", "fault").toLocalIterator():
+            print(describe_fault(fault), file=sys.stderr)
+        sys.exit("clonetally: the run was not started; mend these faults, or leave the samples out with --no-strict")
     except (FileNotFoundError, ValueError) as error:
         sys.exit(f"clonetally: {error}")

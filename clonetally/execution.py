@@ -50,6 +50,15 @@ def materialize_counting(frame: DataFrame, amount: Column | int = 1) -> tuple[Da
     return stored, seen.get["total"] or 0
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A file scan whose every run reads the same byte ranges, without storing anything.
+
+    Spark otherwise chooses the ranges anew for each action, from the settings and the number of executors.
+    """
+    session = scan.sparkSession
+    return DataFrame(session._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), session)
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
     size = F.lit(16 * len(frame.columns))

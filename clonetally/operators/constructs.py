@@ -4,6 +4,8 @@ A construct has a name (``construct``), a ``seq`` and a list of ``features``, ea
 0-based ``start_pos`` and exclusive ``end_pos``. Everything here works within a row and needs no shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +37,14 @@ def find_flanks(constructs: DataFrame, label_pattern: str = FLANK_LABEL) -> Data
     return flanks.select("construct", "label", "start_pos", "end_pos", "flank")
 
 
-def search_templates(constructs: DataFrame, label_pattern: str = FLANK_LABEL) -> DataFrame:
+def search_templates(constructs: DataFrame, label_pattern: str = FLANK_LABEL, carried: Sequence[str] = ()) -> DataFrame:
     """Each construct's first two flanks by position, as ``up`` and ``dn`` whatever their labels say.
 
     ``status`` is ``ok``, ``too_few_flanks`` or ``bad_flank``; the other columns are null unless it is ``ok``.
+    The constructs' ``carried`` columns follow.
     """
     first_two = F.expr("struct(get(sort_array(flanks), 0) AS opening, get(sort_array(flanks), 1) AS closing)")
-    ends = _with_flanks(constructs, label_pattern).select("construct", fields_of(first_two))
+    ends = _with_flanks(constructs, label_pattern).select("construct", *carried, fields_of(first_two))
     status = f"""
         CASE WHEN closing IS NULL THEN 'too_few_flanks'
              WHEN opening.flank IS NULL OR closing.flank IS NULL THEN 'bad_flank' ELSE '{USABLE}' END
@@ -53,9 +56,8 @@ def search_templates(constructs: DataFrame, label_pattern: str = FLANK_LABEL) ->
         "dn_start": "closing.start_pos",
         "linked_template": "concat(opening.flank, '...', closing.flank)",
     }
-    return ends.withColumn("status", F.expr(status)).selectExpr(
-        "construct", "status", *[f"if(status = '{USABLE}', {value}, NULL) AS {name}" for name, value in columns.items()]
-    )
+    templates = [f"if(status = '{USABLE}', {value}, NULL) AS {name}" for name, value in columns.items()]
+    return ends.withColumn("status", F.expr(status)).selectExpr("construct", "status", *templates, *carried)
 
 
 def usable_templates(constructs: DataFrame) -> DataFrame:

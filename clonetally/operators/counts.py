@@ -107,9 +107,9 @@ def cutoff_survival(counts: DataFrame, cutoffs: int | Iterable[int]) -> DataFram
     return swept.groupBy("sample_id", "cutoff").agg(*map(F.expr, figures))
 
 
-def count_histogram(counts: DataFrame, bin_width: int = 10) -> DataFrame:
+def count_histogram(counts: DataFrame, bin_width: int = 10, scope: Sequence[str] = PER_SAMPLE) -> DataFrame:
     """Barcodes and reads per sample and range of counts."""
-    return counts.groupBy("sample_id", F.expr(f"n div {bin_width:d} * {bin_width:d} AS bin_start")).agg(
+    return counts.groupBy(*scope, F.expr(f"n div {bin_width:d} * {bin_width:d} AS bin_start")).agg(
         F.count("*").alias("n_barcodes"), F.sum("n").alias("n_reads")
     )
 

@@ -1,10 +1,10 @@
 """Checking a sample sheet (``sample_id``, ``r1``, ``r2``, ``construct``) and applying it to reads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clonetally.execution import broadcast_if_small
-from clonetally.operators.constructs import search_templates
+from clonetally.operators.constructs import USABLE, search_templates
 from clonetally.operators.records import sound_records
 
 HAS_ID = "coalesce(sample_id, '') != ''"
@@ -15,6 +15,20 @@ class MissingReadFiles(FileNotFoundError):
     """The sheet names read files that do not exist."""
 
 
+class UnusableInput(ValueError):
+    """A strict run has samples that it cannot use. ``faults`` is the table of all that is wrong with them."""
+
+    def __init__(self, faults: DataFrame, n_faults: int):
+        self.faults = faults
+        lines = map(describe_fault, faults.orderBy("sample_id", "fault").take(NAMED_IN_ERROR))
+        super().__init__("\n".join([f"the run was not started; faults in its input: {n_faults}", *lines]))
+
+
+def describe_fault(fault: Row) -> str:
+    """A row of ``sample_faults`` as a line of text."""
+    return f"{fault.sample_id}: {fault.fault} {fault.file_name!r}" + (f" ({fault.reason})" if fault.reason else "")
+
+
 def read_files(records: DataFrame) -> DataFrame:
     """The files behind a read table: ``sample_id``, ``mate`` and ``file_path``."""
     return records.select("sample_id", "mate", "file_path").distinct()
@@ -25,6 +39,14 @@ def rows_without_id(sheet: DataFrame) -> DataFrame:
     return sheet.filter(f"NOT ({HAS_ID})")
 
 
+def _construct_verdicts(constructs: DataFrame) -> DataFrame:
+    """Each construct's flanks, its ``condition``, and the decoder's ``reason`` if it could not read the file."""
+    reason = F.col("fault") if "fault" in constructs.columns else F.lit(None).cast("string")
+    templates = search_templates(constructs.withColumn("reason", reason), carried=["seq", "reason"])
+    condition = "if(seq IS NULL OR reason IS NOT NULL, 'unreadable_construct', status) AS condition"
+    return templates.selectExpr("construct", "up", "dn", condition, "reason")
+
+
 def check_samples(sheet: DataFrame, constructs: DataFrame, files: DataFrame) -> DataFrame:
     """One row per sample with its sheet entry, its flanks ``up`` and ``dn``, and a ``status``.
 
@@ -32,10 +54,10 @@ def check_samples(sheet: DataFrame, constructs: DataFrame, files: DataFrame) ->
     ``bad_construct``, ``single`` (no r2 named), ``missing_r2`` and ``paired``. A single-end run ignores r2,
     so ``single_end_ok`` is true for the last three.
     """
-    flanks = search_templates(constructs).select("construct", "up", "dn")
+    flanks = _construct_verdicts(constructs)
     files = files.selectExpr("sample_id AS owner", "mate", "file_path")
     is_named = F.expr("sample_id = owner AND (mate = 1 AND file_path = r1 OR mate = 2 AND file_path = r2)")
-    entry = F.struct("r1", "r2", "construct", "up", "dn")
+    entry = F.struct("r1", "r2", "construct", "up", "dn", "condition", "reason")
     samples = (
         sheet.filter(HAS_ID)
         .join(flanks, "construct", "left")
@@ -53,10 +75,28 @@ def check_samples(sheet: DataFrame, constructs: DataFrame, files: DataFrame) ->
              WHEN NOT has_r2 THEN 'missing_r2' ELSE 'paired' END
     """
     return samples.withColumn("status", F.expr(status)).selectExpr(
-        "sample_id", "status", "status IN ('single', 'missing_r2', 'paired') AS single_end_ok", "entry.*"
+        "sample_id", "status", "status IN ('single', 'missing_r2', 'paired') AS single_end_ok", "entry.*", "has_r1", "has_r2"
     )
 
 
+def sample_faults(checked: DataFrame, paired: bool) -> DataFrame:
+    """Every ``fault`` that keeps a checked sample out of a run, with the ``file_name`` concerned and any ``reason``.
+
+    A sample with differing sheet rows has only ``conflict``. Another may have ``missing_r1``, in a paired run
+    ``missing_r2``, and one of ``missing_construct``, ``unreadable_construct``, ``too_few_flanks`` and ``bad_flank``.
+    """
+    faults = f"""
+        stack(4,
+            status = 'conflict', 'conflict', NULL, NULL,
+            NOT has_r1, 'missing_r1', r1, NULL,
+            NOT has_r2 AND {paired}, 'missing_r2', r2, NULL,
+            NOT condition <=> '{USABLE}', coalesce(condition, 'missing_construct'), construct, reason
+        ) AS (applies, fault, file_name, detail)
+    """
+    found = checked.selectExpr("sample_id", "status", faults).filter("applies AND (status != 'conflict' OR fault = status)")
+    return found.selectExpr("sample_id", "fault", "file_name", "detail AS reason")
+
+
 def can_run(paired: bool) -> Column:
     """Whether a checked sample has all that a paired or a single-end run needs."""
     return F.col("status") == "paired" if paired else F.col("single_end_ok")

@@ -1,6 +1,6 @@
 """Steps of a run as jobs of their own, for data that enters halfway. Each returns what it published."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from clonetally.operators.summaries import RUN_SAMPLE, melt_summary, stack_table
 from clonetally.operators.wide import WideCorrection, column_named, correct_table
 from clonetally.params import CorrectionParams, LengthRange, as_cutoffs
 from clonetally.plans.run_folder import read_results
+from clonetally.sources.fastq_files import read_fastq
 from clonetally.sources.filesystem import Folder
 from clonetally.sources.results import (
     Output,
@@ -26,7 +27,6 @@ from clonetally.sources.results import (
     sample_report,
 )
 from clonetally.sources.sample_sheet import find_read_files
-from clonetally.sources.sequence_files import read_fastq
 from clonetally.sources.stat_files import parse_stat_files
 
 
@@ -74,6 +74,11 @@ def frequency_outputs(frequencies: DataFrame, cutoff: int) -> dict[str, Output]:
     }
 
 
+def stacked_output(rows: DataFrame) -> Output:
+    """One table of all samples, in few and evenly sized files."""
+    return Output(rows.hint("rebalance"), per_sample=False)
+
+
 def publish_frequency_tables(
     counts: DataFrame, out_dir: str, cutoffs: int | Iterable[int], pseudocount: float = 0, stack: bool = False
 ) -> dict[str, Published]:
@@ -87,11 +92,8 @@ def publish_frequency_tables(
         outputs |= frequency_outputs(frequencies, cutoff)
     published = publish(out_dir, outputs)
     if stack:
-        stacked = {}
-        for name, table in published.items():
-            rows = read_headed_csv(counts.sparkSession, table.path, table.schema)
-            stacked[f"all_{name}"] = Output(rows.hint("rebalance"), per_sample=False)
-        published |= publish(out_dir, stacked)
+        reloaded = {name: read_headed_csv(counts.sparkSession, one.path, one.schema) for name, one in published.items()}
+        published |= publish(out_dir, {f"all_{name}": stacked_output(rows) for name, rows in reloaded.items()})
     return published
 
 
@@ -142,23 +144,32 @@ def publish_stat_summary(files: DataFrame, out_dir: str) -> dict[str, Published]
 
 
 def publish_report(
-    spark: SparkSession, run_dirs: Sequence[str], out_dir: str, cutoff: int, bin_width: int = 10
+    spark: SparkSession, run_dirs: Mapping[str, str], out_dir: str, cutoff: int, bin_width: int = 10
 ) -> dict[str, Published]:
-    """The tables behind a report on finished runs: their summaries, stacked and melted, and count histograms.
+    """The tables behind a report on finished runs, given as folders by name, from what those published.
 
-    The runs must have published a summary and frequencies at ``cutoff``; they need not all be corrected.
+    They are the summaries, stacked and melted, the numbers of barcodes, the count histograms, and ``charts`` with
+    all these figures. A run need not be corrected, but must have a current summary and frequencies at ``cutoff``.
     """
 
-    def stacked(read: Callable[[str], DataFrame]) -> DataFrame:
-        return stack_tables(read(run_dir).select(F.lit(str(run_dir)).alias("run_name"), "*") for run_dir in run_dirs)
-
-    def histogram(run_dir: str) -> DataFrame:
-        return counting.count_histogram(read_results(spark, run_dir, f"barcodes_freq_{cutoff}"), bin_width)
-
-    summary = stacked(lambda run_dir: read_results(spark, run_dir, "all_stats"))
+    def stacked(table: str) -> DataFrame:
+        tables = {name: read_results(spark, run_dir, table) for name, run_dir in run_dirs.items()}
+        return stack_tables(rows.select(F.lit(name).alias("run_name"), "*") for name, rows in tables.items())
+
+    summary, unique = stacked("all_stats"), stacked(f"all_uniq_barcodes_{cutoff}")
+    melted = melt_summary(summary, RUN_SAMPLE)
+    histogram = materialize(counting.count_histogram(stacked(f"all_barcodes_freq_{cutoff}"), bin_width, RUN_SAMPLE))
+    bars = "'histogram' AS chart", "string(bin_start) AS metric", "n_barcodes AS amount", "bin_start", "n_reads"
+    charts = [
+        melted.select(*RUN_SAMPLE, "chart", "metric", "amount"),
+        unique.selectExpr(*RUN_SAMPLE, "'unique' AS chart", "'num_uniq_bc' AS metric", "num_uniq_bc AS amount"),
+        histogram.selectExpr(*RUN_SAMPLE, *bars),
+    ]
     tables = {
         "all_stats": summary,
-        "summary_long": melt_summary(summary, RUN_SAMPLE),
-        "count_histogram": stacked(histogram),
+        "summary_long": melted,
+        "unique_barcodes": unique,
+        "count_histogram": histogram,
+        "charts": stack_tables(charts),
     }
     return publish(out_dir, {name: Output(rows, per_sample=False, order=RUN_SAMPLE) for name, rows in tables.items()})

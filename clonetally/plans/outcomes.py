@@ -7,8 +7,10 @@ Statistics, reports, the quarantine and the counts all derive from those rows, s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clonetally.functions.mate_overlap import MATE_TEXTS
 from clonetally.functions.quality import PASS, SOUND, quality_verdict
 from clonetally.operators.extraction import extraction_counters, find_barcodes, flank_errors
+from clonetally.operators.merge_quality import cycle_sums, with_quality
 from clonetally.operators.pairs import PAIR_KEY, insert_sizes, merge_counters, merge_pairs, pair_mates
 from clonetally.operators.records import judge_records, read_stats, trim_poly_g
 from clonetally.operators.samples import sample_flanks
@@ -39,10 +41,15 @@ def search_outcomes(records: DataFrame, samples: DataFrame, params: RunParams) -
         reads = trim_poly_g(reads)
     if params.paired:
         pairs = pair_mates(reads, ["seq", "qual", "source"], "full")
-        reads = merge_pairs(pairs, params.merge, params.quality)
+        is_pair = F.expr(f"source1.verdict = '{SOUND}' AND source2.verdict = '{SOUND}'")
+        pairs = pairs.withColumns({"is_pair": is_pair, "mates": F.when(is_pair, F.struct(*MATE_TEXTS))})
+        passed = [F.when(F.col("verdict") == PASS, F.col(name)) for name in ("seq", "qual")]
+        sums = cycle_sums(*(F.col("mates")[name] for name in MATE_TEXTS), *passed)
+        reads = merge_pairs(pairs, params.merge, params.quality).withColumn("cycle_sums", sums).drop("mates")
         details = [
             "array_compact(array(source1, source2)) AS sources",
-            f"source1.verdict = '{SOUND}' AND source2.verdict = '{SOUND}' AS is_pair",
+            "is_pair",
+            "cycle_sums",
             "verdict",
             "insert_size",
             "trimmed_bases",
@@ -81,6 +88,7 @@ def search_reports(outcomes: DataFrame, samples: DataFrame, paired: bool) -> dic
     reports["extraction_report"] = sample_report(extraction, "json")
     reports["flank_errors"] = Output(flank_errors(outcomes), per_sample=False)
     if paired:
-        reports["merge_report"] = sample_report(merge_counters(outcomes.filter("is_pair")), "json")
+        counters = merge_counters(outcomes.filter("is_pair"))
+        reports["merge_report"] = sample_report(with_quality(counters, outcomes), "json")
         reports["insert_sizes"] = Output(insert_sizes(outcomes), per_sample=False)
     return reports

@@ -50,10 +50,18 @@ def completed_runs(spark: SparkSession, out_dir: str) -> list[dict]:
 
 
 def read_results(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A published table with its types, from the latest completed run that has it."""
-    for run in reversed(completed_runs(spark, out_dir)):
-        if table in run["tables"]:
+    """A published table with its types, as of the latest completed run.
+
+    An earlier run's table, such as that of another cutoff, is current only if both runs have the same ``basis``:
+    the same reads, counts and corrections. A superseded table is an error, like one that was never published.
+    """
+    runs = completed_runs(spark, out_dir)
+    having = [run for run in runs if table in run["tables"]]
+    for run in reversed(having):
+        if run is runs[-1] or "basis" in run and run["basis"] == runs[-1]["basis"]:
             return _read(spark, out_dir, run["tables"][table])
+    if having:
+        raise FileNotFoundError(f"{table} in {out_dir} is superseded by a run with other input or settings")
     raise FileNotFoundError(f"no completed run in {out_dir} has published {table}")
 
 
@@ -63,6 +71,7 @@ class Stage:
 
     name: str
     fingerprint: str
+    after: str | None
     tables: dict[str, dict]
     reused: bool
 
@@ -97,7 +106,7 @@ class RunFolder:
             if self._on_written:
                 self._on_written(name)
             attempts.write_json(f"{attempt}.finished", record | {"tables": tables})
-        stage = Stage(name, record["fingerprint"], tables, reused)
+        stage = Stage(name, record["fingerprint"], record["after"], tables, reused)
         self._stages.append(stage)
         return stage
 
@@ -126,6 +135,7 @@ class RunFolder:
         if error_type is None:
             self.wait()
             stages = {stage.name: "reused" if stage.reused else "computed" for stage in self._stages}
-            record = {"params": self._params, "stages": stages, "tables": self._tables()}
+            basis = sorted({stage.after for stage in self._stages if stage.after})
+            record = {"params": self._params, "stages": stages, "basis": basis, "tables": self._tables()}
             number = len(completed_runs(self.spark, self.path)) + 1
             Folder(self.spark, self.path).write_json(f"run-{number:04d}.json", record)

@@ -4,6 +4,7 @@ Starting a run again on the same folder redoes only the stages whose inputs or s
 ``run_folder.read_results`` loads what a run published.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -20,12 +21,15 @@ from clonetally.operators.correction import correct_barcodes, corrected_counts
 from clonetally.operators.counts import add_frequency, barcode_stats, count_barcodes, filter_alphabet, filter_by_length
 from clonetally.operators.summaries import sample_summary
 from clonetally.params import ClusterParams, RunParams
-from clonetally.plans.commands import cluster_outputs, correction_outputs, frequency_outputs
+from clonetally.plans.commands import cluster_outputs, correction_outputs, frequency_outputs, stacked_output
 from clonetally.plans.outcomes import pattern_outcomes, record_reports, search_outcomes, search_reports
 from clonetally.plans.run_folder import RunFolder, Stage
+from clonetally.sources.fastq_files import read_fastq
 from clonetally.sources.results import Output, count_file, sample_report
 from clonetally.sources.sample_sheet import find_read_files
-from clonetally.sources.sequence_files import read_fastq
+from clonetally.sources.tables import SCHEMAS
+
+LOGGER = logging.getLogger(__name__)
 
 # The fields of ``RunParams`` that decide a read's outcome.
 READ_SETTINGS = ("paired", "trim_poly_g", "filter_single_reads", "merge", "quality", "search")
@@ -37,7 +41,7 @@ class RunInputs:
 
     ``files`` lists the read files (``sample_id``, ``mate``, ``file_path``) with columns that change when their
     content does. ``read`` turns some of these rows into at least their records, and is not called on a restart.
-    A ``strict`` run fails on a missing read file instead of rejecting the sample.
+    A ``strict`` run raises ``samples.UnusableInput`` instead of rejecting a sample.
     """
 
     sheet: DataFrame
@@ -50,15 +54,24 @@ class RunInputs:
     def from_tables(
         cls, sheet: DataFrame, constructs: DataFrame, records: DataFrame, strict: bool = False
     ) -> "RunInputs":
-        """Inputs from a table of records. A file counts as changed if its size or upload time has."""
-        latest = [F.max(name).alias(name) for name in ("record_no", "landed_at") if name in records.columns]
-        files = records.groupBy("sample_id", "mate", "file_path").agg(F.count("*").alias("n_records"), *latest)
+        """Inputs from any DataFrame of records. Every start reads all of it once, for a checksum of each file."""
+        content = F.bit_xor(F.xxhash64("record_no", "title", "seq", "qual")).alias("version")
+        files = records.groupBy("sample_id", "mate", "file_path").agg(F.count("*").alias("n_records"), content)
+        return cls(sheet, constructs, files, lambda _: records, strict)
+
+    @classmethod
+    def from_stored(cls, sheet: DataFrame, constructs: DataFrame, path: str, strict: bool = False) -> "RunInputs":
+        """Inputs from a Parquet table of records, which has changed if a file's name, size or time has."""
+        records = sheet.sparkSession.read.schema(SCHEMAS["fastq_records"]).parquet(path)
+        stored_in = F.xxhash64(*(f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")))
+        pieces = records.select("sample_id", "mate", "file_path", stored_in.alias("stored_in")).distinct()
+        files = pieces.groupBy("sample_id", "mate", "file_path").agg(F.bit_xor("stored_in").alias("version"))
         return cls(sheet, constructs, files, lambda _: records, strict)
 
     @classmethod
-    def from_files(cls, sheet: DataFrame, constructs: DataFrame) -> "RunInputs":
-        """Inputs from the plain or gzip FASTQ files that the sheet names, all of which must exist."""
-        return cls(sheet, constructs, find_read_files(sheet), read_fastq, strict=True)
+    def from_files(cls, sheet: DataFrame, constructs: DataFrame, strict: bool = True) -> "RunInputs":
+        """Inputs from the plain or gzip FASTQ files that the sheet names."""
+        return cls(sheet, constructs, find_read_files(sheet), read_fastq, strict)
 
 
 @dataclass(frozen=True)
@@ -85,20 +98,22 @@ def _working_table(frame: DataFrame) -> Output:
 
 
 def _accept_samples(folder: RunFolder, inputs: RunInputs, paired: bool) -> _Accepted:
-    """Check the sheet, and publish the samples that it rules out."""
+    """Check the sheet, and report the samples that it rules out with all their faults."""
     files = materialize(inputs.files)
-    if inputs.strict:
-        samples.require_read_files(inputs.sheet, files, paired)
-    checked = materialize(samples.check_samples(inputs.sheet, inputs.constructs, files))
+    checked = samples.check_samples(inputs.sheet, inputs.constructs, files)
+    checked, n_rejected = materialize_counting(checked, ~samples.can_run(paired))
+    faults = samples.sample_faults(checked, paired)
+    if inputs.strict and n_rejected:
+        raise samples.UnusableInput(*materialize_counting(faults))
+    level = logging.WARNING if n_rejected else logging.INFO
+    LOGGER.log(level, "Rejected samples: %d; see sample_faults in %s", n_rejected, folder.path)
     usable = checked.filter(samples.can_run(paired)).select("sample_id", "up", "dn")
     needed = files.filter("mate IN (1, 2)" if paired else "mate = 1").join(usable, "sample_id")
-    (needed, checksum), (rejected, rejections) = concurrently(
-        folder.spark,
-        partial(_with_checksum, needed),
-        partial(_with_checksum, samples.rejected_samples(inputs.sheet, checked, paired)),
-    )
-    report = {"rejected_samples": Output(rejected, per_sample=False)}
-    folder.stage_in_background("sheet", lambda: report, checksum=rejections)
+    tables = needed, samples.rejected_samples(inputs.sheet, checked, paired), faults
+    stored = concurrently(folder.spark, *(partial(_with_checksum, table) for table in tables))
+    (needed, rejected, faults), (checksum, *report_checksums) = zip(*stored)
+    report = {"rejected_samples": Output(rejected, per_sample=False), "sample_faults": Output(faults, per_sample=False)}
+    folder.stage_in_background("sheet", lambda: report, checksum=report_checksums)
     return _Accepted(usable, needed, checksum)
 
 
@@ -154,7 +169,8 @@ def _publish_frequencies(folder: RunFolder, last: Stage, params: RunParams) -> N
         return add_frequency(corrected_counts(folder.read("corrections")) if params.correct else folder.read("counts"))
 
     def files(cutoff: int) -> dict[str, Output]:
-        return frequency_outputs(frequencies(), cutoff)
+        outputs = frequency_outputs(frequencies(), cutoff)
+        return outputs | {f"all_{name}": stacked_output(output.frame) for name, output in outputs.items()}
 
     for cutoff in params.cutoffs:
         folder.stage(f"frequencies_{cutoff}", partial(files, cutoff), last, cutoff=cutoff)

@@ -1,17 +1,12 @@
-"""Reading FASTQ, FASTA and count files of any size from their paths.
+"""Reading FASTA and count files of any size from their paths.
 
 Plain files are read in parallel byte ranges. A gzip file can only be unpacked by one task.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
 from clonetally.params import require
-from clonetally.sources.filesystem import literal_path, scanned_uri
-
-MATES = (1, 2)
-FASTQ_LINES = ("title", "seq", "separator", "qual")
 
 
 def without_trailing_blanks(line: str) -> str:
@@ -20,62 +15,6 @@ def without_trailing_blanks(line: str) -> str:
     return rf"if({has_blank}, trim(TRAILING ' \t\r' FROM {line}), {line})"
 
 
-def _scan_lines(spark: SparkSession, listed: list[Row], mate: int) -> DataFrame:
-    """The lines of one mate's files, each with its byte range and a ``row_id`` that counts up within it."""
-    paths = {file.uri: literal_path(file.file_path) for file in listed if file.mate == mate}
-    return spark.read.text(list(paths.values()), lineSep="\n").select(
-        F.lit(mate).alias("mate"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("first_byte"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    )
-
-
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """Every ``line`` of the files, with its 0-based ``line_no``.
-
-    A byte range cannot know how many lines precede it, and a quality line may look like a title. So lines are
-    numbered within their range and stored, and only the ranges' sizes pass through a running sum.
-    """
-    listed = files.select("sample_id", "mate", "uri", "file_path").collect()
-    is_unique = len({(file.sample_id, file.mate) for file in listed}) == len(listed)
-    require(is_unique, "a sample can have only one file for each mate")
-    first, second = (_scan_lines(files.sparkSession, listed, mate) for mate in MATES)
-    lines = materialize(first.union(second))
-    byte_range = ["mate", "file", "first_byte"]
-    ranges = (
-        lines.groupBy(byte_range)
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
-        .selectExpr(*byte_range, "sum(n) OVER (PARTITION BY mate, file ORDER BY first_byte) - n - first_id AS shift")
-        .withColumn("uri", scanned_uri("file"))
-        .join(files.select("sample_id", "mate", "uri", "file_path"), ["mate", "uri"])
-    )
-    numbered = lines.join(broadcast_if_small(ranges), byte_range)
-    return numbered.selectExpr("sample_id", "mate", "file_path", "row_id + shift AS line_no", "line")
-
-
-def read_fastq(files: DataFrame) -> DataFrame:
-    """The records of the four-line FASTQ files listed by ``sample_sheet.find_read_files``.
-
-    ``record_no`` is the place in the file. A cut record, a wrong separator or invalid UTF-8 fails the job.
-    """
-    slots = [f"max(if(line_no % 4 = {slot}, line, NULL)) AS {name}" for slot, name in enumerate(FASTQ_LINES)]
-    is_whole = "startswith(separator, '+') AND " + " AND ".join(f"is_valid_utf8({name})" for name in FASTQ_LINES)
-    complaint = "concat('malformed FASTQ record ', record_no, ' in ', file_path)"
-    texts = [f"{without_trailing_blanks(name)} AS {name}" for name in ("title", "seq", "qual")]
-    lines = _numbered_lines(files).withColumn("record_no", F.expr("line_no div 4 + 1"))
-    # Each mate is grouped by the very key that pairs it, so the join that follows needs no shuffle of its own.
-    first, second = (
-        lines.filter(F.col("mate") == mate)
-        .groupBy("sample_id", "record_no")
-        .agg(F.lit(mate).alias("mate"), F.max("file_path").alias("file_path"), *map(F.expr, slots))
-        for mate in MATES
-    )
-    records = first.union(second).filter(f"assert_true({is_whole}, {complaint}) IS NULL")
-    return records.selectExpr("sample_id", "mate", "record_no", "file_path", *texts)
-
-
 def fasta_fields(record: str) -> list[Column]:
     """``read_id`` and ``seq`` of a FASTA record's text after its ``>``."""
     return [
@@ -84,9 +23,23 @@ def fasta_fields(record: str) -> list[Column]:
     ]
 
 
+def _require_headers(pieces: DataFrame) -> None:
+    """Fail unless the first piece of every file, all that precedes a line with '>', is blank or starts with one."""
+    described = pieces.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS first_byte",
+        "monotonically_increasing_id() AS piece_no",
+        r"value RLIKE r'\A\s*+(>|\z)' AS is_header",
+    )
+    files = described.filter("first_byte = 0").groupBy("file_path").agg(F.min_by("is_header", "piece_no").alias("good"))
+    bad = files.filter("NOT good").agg(F.count("*"), F.min("file_path")).first()
+    require(not bad[0], f"{bad[0]} of the files do not start with a FASTA header line, among them {bad[1]}")
+
+
 def read_fasta(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``file_path``, ``read_id`` and ``seq`` of the FASTA files at or under ``path``."""
+    """``file_path``, ``read_id`` and ``seq`` of the FASTA files at or under ``path``. Any other text is an error."""
     pieces = spark.read.text(path, lineSep="\n>", recursiveFileLookup=True)
+    _require_headers(pieces)
     # Only a file's first record still has its '>'.
     record = F.regexp_replace("value", r"\A\s*+>|(?<![ \t\r])[ \t\r]++(?=\n|\z)", "")
     records = pieces.filter(F.col("value").rlike(r"\S")).select("_metadata.file_path", record.alias("record"))

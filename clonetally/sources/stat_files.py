@@ -24,6 +24,8 @@ NUMBER_PATTERNS = {"bigint": r"\A[0-9]{1,18}\z", "double": r"\A[0-9]{1,18}(\.[0-
 def read_stat_folders(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ``*stats.tsv`` and ``*stats.csv`` files under ``path``, laid out as ``<run>/<sample>/<file>``."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*stats.[tc]sv")
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no statistics files are under {path}; the output of 'run' is summed up by 'report'")
     names = [f"element_at(split(path, '/'), {place - len(FILE_KEY)}) AS {name}" for place, name in enumerate(FILE_KEY)]
     return files.selectExpr(*names, "try_validate_utf8(string(content)) AS file_text")
 

@@ -23,6 +23,10 @@ def is_sound(record):
     return all(33 <= ord(letter) <= 126 for letter in record.seq + record.qual)
 
 
+def passes_quality(seq, qual):
+    return len(seq) >= 15 and 5 * sum(ord(code) - 33 < 15 for code in qual) <= 2 * len(seq) and seq.upper().count("N") <= 5
+
+
 def _alignments(flank, text, start, budget):
     """Every ``(letters used, end, score, errors)`` of aligning some of the flank's start at ``text[start:]``."""
     waiting = [(0, start, 0, 0)]
@@ -110,6 +114,18 @@ def check_sample_sheet(data):
             yield sample, status, status in list(checks)[3:], None if status == "conflict" else row.construct
 
 
+def refuse_unusable_run(data):
+    files = {(row.sample_id, row.mate, row.file_path) for row in table(data, "fastq_records")}
+    conditions = dict(row[:2] for row in flank_templates(data))
+    conditions |= {row.construct: "unreadable_construct" for row in table(data, "constructs") if row.seq is None}
+    for sample, (row, *others) in grouped(table(data, "sample_sheet"), lambda row: row.sample_id).items():
+        faults = [(f"missing_r{n}", path) for n, path in ((1, row.r1), (2, row.r2)) if (sample, n, path) not in files]
+        faults.append((conditions.get(row.construct, "missing_construct"), row.construct))
+        for fault in [("conflict", None)] if any(other != row for other in others) else faults:
+            if sample and fault[0] != "ok":
+                yield sample, *fault
+
+
 def sample_flanks(data, paired=False):
     usable = usable_constructs(data)
     return {
@@ -285,6 +301,18 @@ def read_quality_report(data):
         yield *key, len(rows), len(bases), *(n / len(bases) if bases else None for n in counts)
 
 
+def run_quality_report(data):
+    accepted = sample_flanks(data, paired=True)
+    reads = [(pair[0], f"mate{n}", *pair[2][2 * n - 2 : 2 * n]) for pair in sound_pairs(data) for n in (1, 2)]
+    reads += [(sample, "merged", seq, qual) for sample, _, seq, qual, _ in stream_merge_pairs(data)]
+    for key, rows in grouped((row for row in reads if row[0] in accepted), lambda row: row[:2]).items():
+        cells = [(no, base, ord(code) - 33) for row in rows for no, (base, code) in enumerate(zip(*row[2:]), 1)]
+        for cycle, own in {0: cells, **grouped(cells, lambda cell: cell[0])}.items():
+            figures = zip(*((quality, quality >= 20, quality >= 30, base in "GC") for _, base, quality in own))
+            means = [sum(values) / len(own) for values in figures] or [None] * 4
+            yield *key, cycle, len(own if cycle else rows), len(own), *means
+
+
 def list_mate_faults(data):
     records = table(data, "fastq_records")
     paired = {row.sample_id for row in records if row.mate == 2}

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from clonetally.cli import main
-from clonetally.operators.samples import MissingReadFiles
+from clonetally.operators.samples import UnusableInput
 from clonetally.plans.run_folder import read_results
 from clonetally.plans.runs import default_out_dir
 from tests.helpers import assert_same_rows, text_in
@@ -38,12 +38,26 @@ def test_run_goes_from_lab_files_to_frequencies_and_notices_new_reads(spark, tmp
     write_run_inputs(tmp_path, {"day 0": {OTHER: 3}, "empty": {}})
     command(spark, "run", "--samplesheet", sheet, "--outdir", out, "--no-correct", "--no-summary")
     assert_same_rows(read_results(spark, out, "barcodes_freq_2"), [("day 0", OTHER, 3, 3, 1.0)])
+    with pytest.raises(FileNotFoundError, match="all_stats .* is superseded"):
+        command(spark, "report", out, "--outdir", tmp_path / "stale")
+    with pytest.raises(FileNotFoundError, match="no statistics files"):
+        command(spark, "summarise", out, "--outdir", tmp_path / "nothing")
+
+
+def test_run_names_every_missing_and_damaged_construct(spark, tmp_path):
+    sheet, out = write_run_inputs(tmp_path, {"a": {CLONE: 2}, "b": {CLONE: 2}}), tmp_path / "out"
+    sheet.write_text(sheet.read_text().replace("vector.dna", "typo.dna", 1))
+    (tmp_path / "vector.dna").write_bytes((tmp_path / "vector.dna").read_bytes()[:-1])
+    faults = r"a: missing_construct .*typo.dna'\nb: unreadable_construct .*vector.dna' \(cut_packet\)"
+    with pytest.raises(UnusableInput, match=faults):
+        command(spark, "run", "--samplesheet", sheet, "--outdir", out)
+    assert not out.exists()
 
 
 def test_run_fails_on_a_missing_read_file_unless_it_is_not_needed(spark, tmp_path):
     sheet, out = write_run_inputs(tmp_path, {"a": {CLONE: 2}}), tmp_path / "out"
     sheet.write_text(sheet.read_text().replace("a_R2", "typo"))
-    with pytest.raises(MissingReadFiles, match="typo.fastq"):
+    with pytest.raises(UnusableInput, match="typo.fastq"):
         command(spark, "run", "--samplesheet", sheet, "--outdir", out)
     assert not out.exists()
     command(spark, "run", "--samplesheet", sheet, "--outdir", out, "--no-paired-reads", "--no-correct")

@@ -4,7 +4,7 @@ import dataclasses
 
 import pytest
 
-from clonetally.operators.samples import MissingReadFiles
+from clonetally.operators.samples import UnusableInput
 from clonetally.params import CorrectionParams, LengthRange, RunParams, SearchParams
 from clonetally.plans.run_folder import RunFolder, RunStopped, completed_runs, read_results, stop_during
 from clonetally.plans.runs import RunInputs, run_samples
@@ -20,11 +20,21 @@ def table_inputs(spark, folder, strict=False):
     return RunInputs.from_tables(*tables, strict=strict)
 
 
+def one_sample(spark, seqs):
+    """Sheet, constructs and records of a single-end sample, whose first read is of poor quality."""
+    rows = [("s", 1, no, "r1", None, seq, "#I"[no > 0] * len(seq), None) for no, seq in enumerate(seqs)]
+    features = [("BARCODEUP", 0, 18, None), ("BARCODEDN", 18, 36, None)]
+    tables = {
+        "sample_sheet": [("s", "r1", None, "v")], "constructs": [("v", UP + DN, features, None)], "fastq_records": rows
+    }
+    return [spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()]
+
+
 def computed_stages(spark, out_dir):
     return {name for name, how in completed_runs(spark, out_dir)[-1]["stages"].items() if how == "computed"}
 
 
-def test_the_default_run_accounts_for_every_sample_and_record(spark, data_dir, tmp_path):
+def test_the_default_run_accounts_for_every_sample_and_record(spark, data_dir, tmp_path, caplog):
     data, accepted = data_dir("built"), reads.sample_flanks(data_dir("built"), paired=True)
     run_samples(table_inputs(spark, data), tmp_path)
 
@@ -33,12 +43,14 @@ def test_the_default_run_accounts_for_every_sample_and_record(spark, data_dir, t
 
     rejected = [row[:2] for row in reads.check_sample_sheet(data) if row[0] not in accepted]
     assert_same_rows(published("rejected_samples", "sample_id", "status"), [*rejected, ("", "no_id"), (None, "no_id")])
+    assert_same_rows(published("sample_faults", "* EXCEPT (reason)"), reads.refuse_unusable_run(data))
+    assert f"Rejected samples: {len(rejected)};" in caplog.text
     records = [row for row in table(data, "fastq_records") if row.sample_id in accepted]
     unsound = [(row.sample_id, row.mate, row.record_no, row.seq) for row in records if not reads.is_sound(row)]
     assert_same_rows(published("quarantine", "sample_id", "mate", "record_no", "seq"), unsound)
     assert rows_of(published("read_stats", "sum(num_seqs)")) == [(len(records) - len(unsound),)]
     merges = [row for row in reads.merge_report(data) if row[0] in accepted]
-    assert_same_rows(published("merge_report", "* EXCEPT (too_short)"), merges)
+    assert_same_rows(published("merge_report", "* EXCEPT (too_short, quality)"), merges)
     funnels = list(barcodes.run_summary_report(data))
     assert_same_rows(
         published("extraction_report", "sample_id", "reads_matched"), [(row[0], row[4]) for row in funnels]
@@ -70,6 +82,36 @@ def test_a_restart_redoes_only_what_is_unfinished_or_changed(spark, data_dir, tm
     assert_same_rows(read_results(spark, tmp_path, "barcodes_freq_2"), barcodes.run_single_corrected(data_dir("built")))
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_changed_bases_are_counted_anew_and_supersede_older_tables(spark, tmp_path, is_stored):
+    out_dir, stored = tmp_path / "out", f"{tmp_path}/reads"
+    for base, cutoffs in (("A", (1, 2)), ("C", 1)):
+        sheet, constructs, records = one_sample(spark, [UP + base * 20 + DN] * 2)
+        records.toPandas().drop(columns=["title", "landed_at"]).to_parquet(stored)
+        inputs = (RunInputs.from_stored if is_stored else RunInputs.from_tables)(
+            sheet, constructs, stored if is_stored else records
+        )
+        run_samples(inputs, out_dir, RunParams(paired=False, correct=False, cutoffs=cutoffs))
+        assert_same_rows(read_results(spark, out_dir, "barcodes_freq_1"), [("s", base * 20, 2, 2, 1.0)])
+    with pytest.raises(FileNotFoundError, match="barcodes_freq_2 .* is superseded"):
+        read_results(spark, out_dir, "barcodes_freq_2")
+
+
+def test_raw_frequencies_are_superseded_by_a_correction_of_the_same_counts(spark, tmp_path):
+    def run(*names):
+        with RunFolder(spark, tmp_path, {}) as folder:
+            last = None
+            for name in names:
+                last = folder.stage(name, {name: Output(spark.range(1), per_sample=False)}.copy, after=last)
+
+    run("counts", "raw_5")
+    run("counts", "raw_2")
+    assert read_results(spark, tmp_path, "raw_5").count() == 1
+    run("counts", "corrections", "corrected_2")
+    with pytest.raises(FileNotFoundError, match="superseded"):
+        read_results(spark, tmp_path, "raw_5")
+
+
 def test_a_failed_background_stage_fails_the_run_and_is_written_anew(spark, tmp_path):
     def run(rows, on_written=None):
         with RunFolder(spark, tmp_path, {}, on_written) as folder:
@@ -83,19 +125,14 @@ def test_a_failed_background_stage_fails_the_run_and_is_written_anew(spark, tmp_
 
 
 def test_a_strict_run_fails_before_writing_anything(spark, data_dir, tmp_path):
-    with pytest.raises(MissingReadFiles, match="typo r2 'typo_x'"):
+    with pytest.raises(UnusableInput, match="typo: missing_r2 'typo_x'"):
         run_samples(table_inputs(spark, data_dir("built"), strict=True), tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
 
 def test_optional_filters_apply_to_single_end_reads(spark, tmp_path):
     seqs = [UP + "A" * 20 + DN, UP + "C" * 20 + DN, UP + "T" * 19 + "N" + DN, UP + "AT" * 10 + DN[:5] + "G" * 20]
-    rows = [("s", 1, no, "r1", None, seq, "#I"[no > 0] * len(seq), None) for no, seq in enumerate(seqs)]
-    features = [("BARCODEUP", 0, 18, None), ("BARCODEDN", 18, 36, None)]
-    tables = {
-        "sample_sheet": [("s", "r1", None, "v")], "constructs": [("v", UP + DN, features, None)], "fastq_records": rows
-    }
-    inputs = RunInputs.from_tables(*[spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()])
+    inputs = RunInputs.from_tables(*one_sample(spark, seqs))
     params = RunParams(False, False, 1, trim_poly_g=True, filter_single_reads=True, plain_bases_only=True)
     run_samples(inputs, tmp_path, params)
     assert_same_rows(

@@ -1,18 +1,25 @@
 """Reading and writing files. The files are made up, some of them damaged on purpose."""
 
 import gzip
+import random
+import re
+from itertools import takewhile
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from clonetally.operators.summaries import summarise_stat_lines
-from clonetally.sources.construct_files import read_construct_folder
+from clonetally.sources.construct_files import read_construct_folder, set_anchors
+from clonetally.sources.fastq_files import read_fastq
 from clonetally.sources.results import Output, count_file, fasta_file, fastq_file, read_headed_csv
 from clonetally.sources.sample_sheet import find_read_files, read_sample_sheet
-from clonetally.sources.sequence_files import read_count_file, read_fasta, read_fastq
+from clonetally.sources.sequence_files import read_count_file, read_fasta
 from clonetally.sources.stat_files import parse_stat_files, read_stat_folders
 from clonetally.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, count_table, rows_of, session_with, text_in
-from tests.lab_files import construct_file
+from tests.helpers import assert_same_rows, count_table, random_bases, rows_of, session_with, text_in
+from tests.lab_files import construct_file, write_fastq
 from tests.odd_tables import ODD_BARCODES, ODD_NAMES
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.openCostInBytes": "1"}
@@ -35,11 +42,35 @@ def test_fastq_records_keep_their_place_however_the_file_is_split(spark, tmp_pat
     assert_same_rows(read, [(mate, no, *record) for mate in (1, 2) for no, record in enumerate(records, 1)])
 
 
+@pytest.mark.parametrize("name, pack", [("a.fastq", bytes), ("a.fastq.gz", gzip.compress)])
 @pytest.mark.parametrize("damaged", [b"@b\nAC\n-\nII\n", b"@b\nAC\n+\n", b"\n", b"@b\nA\xff\n+\nII\n"])
-def test_a_malformed_fastq_record_fails_the_job(spark, tmp_path, damaged):
-    (tmp_path / "a.fastq").write_bytes(b"@a\nAC\n+\nII\n" + damaged)
+def test_a_malformed_fastq_record_fails_the_job(spark, tmp_path, damaged, name, pack):
+    (tmp_path / name).write_bytes(pack(b"@a\nAC\n+\nII\n" + damaged))
     with pytest.raises(Exception, match="malformed FASTQ record 2 in .*a.fastq"):
-        records_of(spark, tmp_path / "a.fastq").count()
+        records_of(spark, tmp_path / name).count()
+
+
+def test_fastq_bases_are_neither_stored_nor_shuffled(spark, tmp_path):
+    generator = random.Random(1)
+    seqs = [random_bases(generator, 100) for _ in range(3000)]
+    settings = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.execution.arrow.maxRecordsPerBatch": "333"}
+    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": "false"})
+    records = records_of(session, write_fastq(tmp_path / "a.fastq", seqs), write_fastq(tmp_path / "b.fastq.gz", seqs))
+    assert_same_rows(records.select("record_no", "seq"), 2 * list(enumerate(seqs, 1)))
+    stored = [Path(urlparse(file).path) for file in records.inputFiles() if file.endswith(".parquet")]
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 30
+    plan = records._jdf.queryExecution().executedPlan().treeString().splitlines()
+    depths = [re.search(r"[*A-Za-z]", line).start() for line in plan]
+    (shuffle,) = (no for no, line in enumerate(plan) if "- Exchange" in line)
+    below = "".join(plan[no] for no in takewhile(lambda no: depths[no] > depths[shuffle], range(shuffle + 1, len(plan))))
+    assert "FileScan parquet" in below and "MapInArrow" not in below
+
+
+def test_other_text_is_not_taken_for_fasta(spark, tmp_path):
+    (tmp_path / "a.fasta").write_bytes(b" \n\n>a\nAC\n")
+    (tmp_path / "b.fastq").write_bytes(b"@a\nACGT\n+\n>III\n")
+    with pytest.raises(ValueError, match="1 of the files do not start with a FASTA header.*b.fastq"):
+        read_fasta(spark, str(tmp_path))
 
 
 def test_sequences_survive_a_round_trip_through_fastq_and_fasta(spark, tmp_path):
@@ -60,7 +91,8 @@ def test_wrapped_fasta_is_joined_however_the_file_is_split(spark, tmp_path):
 
 @pytest.mark.parametrize("format", ["csv", "tsv", "headerless_tsv", "json", "parquet"])
 def test_odd_text_comes_back_unchanged(spark, tmp_path, format):
-    counts = count_table(spark, dict.fromkeys([*ODD_NAMES, ""], dict.fromkeys([*ODD_BARCODES, "A\rC", "A\0C"], 2**40)))
+    samples = [*ODD_NAMES, "", "~~", "試" * 100, "試" * 101, "x" * 200, "x" * 201]
+    counts = count_table(spark, dict.fromkeys(samples, dict.fromkeys([*ODD_BARCODES, "A\rC", "A\0C"], 2**40)))
     assert_same_rows(Output(counts, format).write(f"{tmp_path}/out").read(spark), rows_of(counts))
 
 
@@ -102,6 +134,19 @@ def test_construct_files_are_decoded_and_damaged_ones_flagged(spark, tmp_path):
     assert [decoded[f"{name}.dna"].fault for name in files] == [None, "cut_packet", "wrong_signature", "bad_features"]
 
 
+def test_an_anchor_is_annotated_or_given_but_never_guessed(spark, tmp_path):
+    marks = {"plain": ("2-4", 1), "wrapped": ("9-2", 1), "flipped": ("1-3", 2), "overlong": ("2-11", 1)}
+    for name, (span, direction) in marks.items():
+        feature = f'<Feature name="ANCHOR" directionality="{direction}"><Segment range="{span}"/></Feature>'
+        (tmp_path / f"{name}.dna").write_bytes(construct_file("aacgNNACGT", f"<Features>{feature}</Features>"))
+    for name in ("bare", "given"):
+        (tmp_path / f"{name}.dna").write_bytes(construct_file("ACGT" * 100, "<Features/>"))
+    given = spark.createDataFrame([("given.dna", "TTTT"), ("plain.dna", None)], "construct string, anchor string")
+    anchors = set_anchors(read_construct_folder(spark, str(tmp_path)), given).select("construct", "anchor")
+    expected = {"plain": "ACG", "wrapped": "GTAA", "flipped": "GTT", "overlong": None, "bare": None, "given": "TTTT"}
+    assert_same_rows(anchors, [(f"{name}.dna", anchor) for name, anchor in expected.items()])
+
+
 def test_statistics_folders_are_summarised_with_their_problems(spark, tmp_path):
     folder = tmp_path / "run 1" / "A01"
     folder.mkdir(parents=True)
