@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import concurrently
-from clonetally.operators import clustering, correction, error_profile, families, neighbours
+from clonetally.execution import concurrently, materialize
+from clonetally.operators import clustering, correction, error_profile, families, library, neighbours
 from clonetally.operators.counts import distinct_calls, stack_cutoffs
 from clonetally.operators.diversity import evenness
+from clonetally.operators.summaries import stack_tables
 from clonetally.params import CorrectionParams
 from clonetally.plans.commands import publish_corrections, publish_frequency_tables
 from clonetally.queries.inputs import RAW_COUNTS_SQL, output_folder, raw_counts
+from clonetally.sources.results import Output, publish
 from clonetally.sources.tables import read_table
 
 
@@ -36,6 +38,24 @@ def counts_with_low_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction.counts_with_low(_corrections(spark, data_dir))
 
 
+def split_by_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The usable barcodes and the two excluded classes, published as the tables ``kept``, ``low`` and ``error``."""
+    parts = zip(("kept", "low", "error"), correction.split_by_status(materialize(_corrections(spark, data_dir))))
+    outputs = {name: Output(rows, "parquet", per_sample=False) for name, rows in parts}
+    return stack_tables(
+        table.read(spark).select("sample_id", "barcode", F.lit(name).alias("part"), "n", "centroid")
+        for name, table in publish(output_folder(spark, out_dir), outputs).items()
+    )
+
+
+def count_known_barcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of the bench-verified barcodes, errors included; what fits none or several is published per sample."""
+    known = library.verified_library(read_table(spark, data_dir, "barcode_labels"))
+    assigned = materialize(library.assign_to_library(raw_counts(spark, data_dir), known))
+    Output(assigned.filter("known IS NULL").drop("known")).write(f"{output_folder(spark, out_dir)}/unassigned")
+    return library.library_counts(assigned)
+
+
 def correct_count_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corrected counts, published per sample beside the counts with low barcodes and the counters."""
     published = publish_corrections(raw_counts(spark, data_dir), output_folder(spark, out_dir))

@@ -1,6 +1,7 @@
 """Correction and clustering, by visiting barcodes one at a time, and the runs that end in them."""
 
 import math
+import re
 from collections import Counter, defaultdict, namedtuple
 from decimal import Decimal
 from functools import cache
@@ -113,6 +114,35 @@ def correction_stats(data):
         yield sample, sum(n), sum(r), n[0], n[1], r[0] + r[1], r[0], r[1], n[2], r[2], n[3], r[3]
 
 
+def split_by_status(data):
+    parts = dict(zip(STATUSES, ("kept", "kept", "low", "error")))
+    return [(*row[:2], parts[row[3]], row[2], row[6]) for row in correction_map(data)]
+
+
+def nearest_known(barcode, library):
+    """The library barcodes at the least distance, if that is at most 3."""
+    letters = Counter(barcode)
+    alike = (known for known in library if abs(len(known) - len(barcode)) <= 3 >= (letters - Counter(known)).total())
+    distances = {known: edit_distance.__wrapped__(barcode, known) for known in alike}
+    return [known for known, distance in distances.items() if distance == min(3, *distances.values())]
+
+
+@cache
+def library_matches(data):
+    """``(sample, barcode, n, its nearest library barcodes)``."""
+    verdicts = grouped(table(data, "barcode_labels"), lambda row: row.barcode)
+    library = [known for known, rows in verdicts.items() if known and {row.is_real for row in rows} - {None} == {True}]
+    nearest = cache(lambda barcode: nearest_known(barcode, library))
+    return [(s, b, n, nearest(b)) for s, counts in sample_counts(data).items() for b, n in counts.items()]
+
+
+def count_known_barcodes(data):
+    assigned = tally((sample, near[0], n) for sample, _, n, near in library_matches(data) if len(near) == 1)
+    for sample, counts in assigned.items():
+        raw = sample_counts(data)[sample]
+        yield from ((sample, known, n, raw[known], raw.total(), n / raw.total()) for known, n in counts.items())
+
+
 def correct_count_files(data):
     for sample, labels in sample_labels(data).items():
         yield from ((sample, *item) for item in folded(sample_counts(data)[sample], labels).items())
@@ -238,7 +268,7 @@ def entropy(weights):
     return math.fsum(weight / total * math.log2(total / weight) for weight in weights)
 
 
-def _members(samples):
+def cluster_members(samples):
     return [(s, b, counts[b], *place) for s, counts in samples.items() for b, place in cluster(counts).items()]
 
 
@@ -257,7 +287,7 @@ def _centres(members):
 
 @cache
 def hamming_clusters(data):
-    return _members(sample_counts(data))
+    return cluster_members(sample_counts(data))
 
 
 def cluster_centres(data):
@@ -265,7 +295,11 @@ def cluster_centres(data):
 
 
 def cluster_base_counts(data):
-    for key, _, positions in _letter_weights(hamming_clusters(data)):
+    return base_counts(hamming_clusters(data))
+
+
+def base_counts(members):
+    for key, _, positions in _letter_weights(members):
         for pos, weights in positions.items():
             plain = [weights[base] for base in "ACGT"]
             yield *key, pos, *plain, sum(weights.values()) - sum(plain)
@@ -282,7 +316,7 @@ def compare_clusterers(data):
 
 
 def run_pattern_clustering(data):
-    return _centres(_members(tally((row[0], row[2], 1) for row in reads.extract_by_pattern(data))))
+    return _centres(cluster_members(tally((row[0], row[2], 1) for row in reads.extract_by_pattern(data))))
 
 
 def _paired_barcodes(data):
@@ -313,6 +347,15 @@ def run_single_uncorrected(data):
     return frequencies(_read_counts(data, paired=False), 2)
 
 
+def run_single_filtered(data):
+    found = []
+    for sample, _, seq, qual, flanks in reads.first_reads(data):
+        seq = re.sub("G{10,}$", "", seq)
+        if reads.passes_quality(seq, qual[: len(seq)]) and (hit := reads.cut_either_strand(seq, *flanks)[1]):
+            found += [(sample, hit.barcode, 1)] * bool(re.fullmatch("[ACGT]{20,60}", hit.barcode))
+    return frequencies(corrected(tally(found)), 2)
+
+
 def stream_reads_to_frequencies(data):
     return run_single_uncorrected(data)
 
@@ -334,3 +377,27 @@ def run_summary_report(data):
         pct = 100 * sum(r) / totals[sample] if totals[sample] else None
         entry = register.get(sample, (None, None))
         yield sample, *entry, totals[sample], extracted[sample], sum(r), pct, sum(n), *n[:2]
+
+
+def report_across_runs(data):
+    totals = ["Total reads", "Barcodes extracted", "Barcodes passed size filters"]
+    counters = ["Unique Barcodes", "Num True Barcodes", "Barcodes Corrected"]
+    captions = [*product(["totals"], totals), *product(["barcodes"], counters)]
+    raw = _read_counts(data, paired=False)
+    runs = {
+        "run_paired_corrected": (
+            {row[0]: (*row[3:6], *row[7:]) for row in run_summary_report(data)},
+            corrected(_read_counts(data, paired=True)),
+        ),
+        "run_single_uncorrected": (
+            {row[0]: (row[1], row[3], sum(raw.get(row[0], {}).values())) for row in reads.extraction_report(data)},
+            raw,
+        ),
+    }
+    for run, (funnels, counts) in runs.items():
+        for sample, amounts in funnels.items():
+            yield from ((run, sample, *caption, amount, None, None) for caption, amount in zip(captions, amounts))
+            if published := [n for n in counts.get(sample, {}).values() if n >= 5]:
+                yield run, sample, "unique", "num_uniq_bc", len(published), None, None
+            for start, ns in grouped(published, lambda n: n // 10 * 10).items():
+                yield run, sample, "histogram", str(start), len(ns), start, sum(ns)
