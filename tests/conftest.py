@@ -14,7 +14,7 @@ BUILT_DATASETS = {"built": write_odd_tables, "empty": write_empty_tables}
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="built,sf0.001,empty",
+        default="built,sf0.001,odd,empty",
         help="comma-separated data for the query tests: built, empty, or folders under TEST_DATA_DIR",
     )
 
@@ -43,4 +43,10 @@ def data_dir(tmp_path_factory):
     for name, write in BUILT_DATASETS.items():
         built[name] = tmp_path_factory.mktemp(name)
         write(built[name])
-    return lambda name: str(built.get(name) or Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    def folder_of(name):
+        if name not in built and "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables of {name}", pytrace=False)
+        return str(built.get(name) or Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    return folder_of

@@ -19,15 +19,45 @@ CAPTIONS = {
 }
 
 
+def _open(file):
+    """A file's lines, or a word for why it cannot be decoded."""
+    if file.payload is None:
+        return "no_payload"
+    try:
+        text = (gzip.decompress(file.payload) if file.file_path.endswith(".gz") else file.payload).decode()
+    except (OSError, EOFError, zlib.error):
+        return "bad_gzip"
+    except UnicodeDecodeError:
+        return "bad_utf8"
+    return [line.rstrip(" \t\r") for line in text.removesuffix("\n").split("\n")] if text else []
+
+
+def _opened(data, suffixes):
+    return [(file, _open(file)) for file in table(data, "raw_files") if file.file_path.endswith(suffixes)]
+
+
 def _readable(data, *suffixes):
     """The files that can be decoded, each with its lines."""
-    for file in table(data, "raw_files"):
-        if file.file_path.endswith(suffixes) and file.payload is not None:
-            try:
-                text = (gzip.decompress(file.payload) if file.file_path.endswith(".gz") else file.payload).decode()
-            except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-                continue
-            yield file, [line.rstrip(" \t\r") for line in text.removesuffix("\n").split("\n")] if text else []
+    return [(file, lines) for file, lines in _opened(data, suffixes) if isinstance(lines, list)]
+
+
+def bad_files(data, *suffixes):
+    """``(file_path, sample_id, reason)``."""
+    for file, lines in _opened(data, suffixes):
+        faults = {lines: True} if isinstance(lines, str) else {
+            "cut_record": ".fastq" in suffixes and len(lines) % 4,
+            "bad_separator": ".fastq" in suffixes and not all(line.startswith("+") for line in lines[2::4]),
+            "no_header": ".fasta" in suffixes and not next(filter(None, lines), ">").startswith(">"),
+        }
+        if reason := next(filter(faults.get, faults), None):
+            yield file.file_path, file.sample_id, reason
+
+
+def bad_count_lines(data):
+    for file, lines in _readable(data, ".tsv"):
+        for no, line in enumerate(lines, 1):
+            if line and not re.fullmatch("[^\t]+\t(?!0+$)[0-9]{1,12}", line):
+                yield file.file_path, file.sample_id, no, line, "bad_line"
 
 
 def _good_fastq(data):

@@ -39,7 +39,7 @@ def circular_read_barcodes(data):
     return [(*key, n) for key, n in counts.items()]
 
 
-def _place(row):
+def place(row):
     if None in (
         row.seq, row.ref_len, row.query_start, row.ref_start, row.cigar
     ) or min(row.query_start, row.ref_start) < 1:
@@ -65,7 +65,7 @@ def _place(row):
 
 @cache
 def _valid(data):
-    return list(filter(None, map(_place, once_each(table(data, "alignments"), "alignment_id"))))
+    return list(filter(None, map(place, once_each(table(data, "alignments"), "alignment_id"))))
 
 
 def project_alignments(data):
