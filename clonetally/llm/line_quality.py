@@ -24,7 +24,8 @@ DIGITS = byte_class(string.digits)
 PUNCTUATION = byte_class(string.punctuation)
 SENTENCE_ENDS = byte_class(".?!")
 
-# The features of a line. Shares are per word or per character; all lie between 0 and about 1.
+# The features of a line. Each lies between 0 and 1, and is then scaled with the root of the line's words, so
+# that a long paragraph is not outvoted by a short header and footer.
 FEATURES = (
     "constant",
     "blank",
@@ -39,7 +40,7 @@ FEATURES = (
     "stutter",
     "ends_sentence",
 )
-RUN_LINES = 8
+RUN_LINES = 3
 CHAIN_LINES = 32
 TRAINING_STEPS = 120
 WEIGHT_DECAY = 1e-4
@@ -104,7 +105,8 @@ class Lines:
             "stutter": sums_between(stutters, line_words) * per_word,
             "ends_sentence": closed,
         }
-        self.features = np.column_stack([features[name] for name in FEATURES])
+        evidence = (1 + np.sqrt(np.minimum(n_words, 225))) / 4
+        self.features = np.column_stack([features[name] * evidence for name in FEATURES])
 
 
 @dataclass(frozen=True, eq=False)
