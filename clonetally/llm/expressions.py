@@ -18,7 +18,8 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 def replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with each of its ``matches`` replaced by the corresponding element of an array."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    gaps = F.split(text, pattern)
+    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
 def running_sums(numbers: Column) -> Column:
@@ -28,4 +29,7 @@ def running_sums(numbers: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - stride), F.lit(0)))
 
-    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier))
+    def add_all(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier)
+
+    return let(numbers, add_all)

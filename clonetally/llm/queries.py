@@ -1,6 +1,7 @@
 """Each corpus operator applied to a folder's whole ``documents`` table, with production parameters."""
 
 import os
+import string
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WORDS_SQL = rf"""
+    regexp_extract_all(
+        translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')
+"""
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH docs AS (SELECT doc_id, {WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id::TEXT AS item, {WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+    windows AS (
+        SELECT item, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
+        FROM items WHERE size > 0),
+    stretches AS (
+        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
+               unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
+        FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM docs)),
+    hits AS (SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM stretches JOIN windows USING (phrase))
+    SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_rules(spark: SparkSession, data_dir: str, max_examples: int = 2000) -> DataFrame:
     """Each document's counts and whether it is kept. Lines are learnt from ``max_examples`` labelled documents."""
     docs = read_documents(spark, data_dir)

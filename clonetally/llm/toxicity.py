@@ -27,7 +27,8 @@ TOLL = 0.5
 UNITS = 1024
 TAIL_SHARE = 0.05
 VERDICT_TYPE = (
-    "score double, p_value double, passages array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>"
+    "score double, p_value double, "
+    "passages array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>"
 )
 PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()})
 VERDICT = pa.struct({"score": pa.float64(), "p_value": pa.float64(), "passages": pa.list_(PASSAGE)})
@@ -172,7 +173,8 @@ class ToxicityModel:
         needed = self.extremes.needed(max_e_value, len(scores))
         if best <= needed:
             return combined_p_value([self.extremes.surprise(best, len(scores))]), []
-        found = [(start, end, score / UNITS) for start, end, score in maximal_segments(scores) if score / UNITS > needed]
+        segments = ((start, end, score / UNITS) for start, end, score in maximal_segments(scores))
+        found = [segment for segment in segments if segment[2] > needed]
         surprises = [self.extremes.surprise(score, len(scores)) for _, _, score in found]
         return combined_p_value(surprises), [(*one, math.exp(-surprise)) for one, surprise in zip(found, surprises)]
 

@@ -19,7 +19,8 @@ from clonetally.llm.words import Words, scramble, text_slices
 SHAPE_ROWS = 1024
 POOLED_AT_ONCE = 4096
 # Each of these kinds of character is one bit of a shape; bytes beyond ASCII count as lower case.
-CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "#$%&*+/<=>@\\^_|~")
+PUNCTUATION_KINDS = (".,;:'\"()-", "!?", "#$%&*+/<=>@\\^_|~")
+CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *PUNCTUATION_KINDS)
 KIND_BITS = bytes(
     sum(1 << bit for bit, kind in enumerate(CHARACTER_KINDS) if chr(byte) in kind) if byte < 0x80 else 1
     for byte in range(256)

@@ -22,8 +22,8 @@ def weights(exponent):
 
 
 def with_sources(docs):
-    source = "CASE WHEN doc_id IN (-1, -2) THEN 'blank' WHEN doc_id % 10 < 7 THEN 'web' WHEN doc_id % 10 < 9 THEN '' END"
-    return docs.withColumn("source", F.expr(source))
+    source = "CASE WHEN doc_id % 10 < 7 THEN 'web' WHEN doc_id % 10 < 9 THEN '' END"
+    return docs.withColumn("source", F.expr(f"if(doc_id IN (-1, -2), 'blank', {source})"))
 
 
 def test_the_exponent_meets_the_entropy_unless_the_repetition_limit_comes_first():

@@ -27,7 +27,8 @@ def test_words_in_like_company_get_like_vectors_however_the_corpus_is_split(spar
     vectors = word_vectors.learn_word_vectors(documents(spark, numbered(texts)))
     cat, dog, buy = vectors.pool(pa.array(["cat", "dog", "buy"]))[:, :64]
     assert cat @ dog > 0.99 and cat @ buy < 0.5
-    assert np.array_equal(vectors.table, word_vectors.learn_word_vectors(documents(spark, numbered(sorted(texts)))).table)
+    reordered = word_vectors.learn_word_vectors(documents(spark, numbered(sorted(texts))))
+    assert np.array_equal(vectors.table, reordered.table)
 
 
 def test_a_long_text_is_pooled_whole(monkeypatch):

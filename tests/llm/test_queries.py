@@ -6,6 +6,7 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -73,32 +74,25 @@ def answer(spark, folder):
         yield lambda name: running[name].result()
 
 
-def test_benchmark_overlap(answer, folder, texts):
-    items_of, expected = {}, []
-    for item in table(folder, "benchmark"):
-        words = tuple(test_decontamination.words_of(item.text))
-        for start in range(max(len(words) - 9, bool(words))):
-            items_of.setdefault(words[start : start + 10], set()).add(str(item.item_id))
-    for doc_id, text in texts.items():
-        words, hit, items = tuple(test_decontamination.words_of(text)), set(), set()
-        for size in set(map(len, items_of)):
-            for start in (start for start in range(len(words) - size + 1) if words[start : start + size] in items_of):
-                hit.update(range(start, start + size))
-                items |= items_of[words[start : start + size]]
-        expected.append((doc_id, len(words), len(hit), len(items), sha256(sorted(items)), bool(hit)))
-    assert_same_rows(answer("benchmark_overlap"), expected)
+def test_benchmark_overlap(answer, folder):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        assert_same_rows(answer("benchmark_overlap"), database.sql(queries.BENCHMARK_OVERLAP_SQL).fetchall())
 
 
 def test_quality_rules(answer, folder, texts):
     rows, quality = answer("quality_rules"), {row.doc_id: row.quality for row in table(folder, "labels")}
     assert [row[1:6] for row in rows] == list(map(test_line_quality.counts, texts.values()))
     for label, least in ((1, 0.98), (0, 0.85)):
-        assert np.mean([row.kept == label for row in rows if not row.base_failed and quality.get(row[0]) == label]) > least
+        judged = [row for row in rows if not row.base_failed and quality.get(row.doc_id) == label]
+        assert np.mean([row.kept == label for row in judged]) > least
 
 
 def test_near_duplicate_groups(answer, texts):
-    expected = test_simhash.brute_force(list(texts.items()))
-    assert_same_rows(answer("near_duplicate_groups"), [(no, f"{own % 2**64:016x}", first) for no, own, first in expected])
+    groups = test_simhash.brute_force(list(texts.items()))
+    expected = [(doc_id, f"{own % 2**64:016x}", first) for doc_id, own, first in groups]
+    assert_same_rows(answer("near_duplicate_groups"), expected)
 
 
 def test_shard_placement(answer, texts):

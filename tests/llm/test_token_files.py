@@ -66,7 +66,8 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, name, by_w
     stored = sorted(rows_of(read_token_files(spark, path)), key=lambda row: row[1])
     found = [(doc_id, np.frombuffer(ids, "<u4").tolist()) for doc_id, _, ids in stored]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    assert_same_rows(found, [(no, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for no, text in rows])
+    expected = [(no, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for no, text in rows]
+    assert_same_rows(found, expected)
     assert [row[0] for row in stored] == [None, None, *sorted(no for no, _ in rows if no is not None)]
     assert [row[1] for row in stored] == [0, *accumulate(len(ids) for _, ids in found[:-1])]
     frequencies = Counter(token for _, ids in found for token in ids)

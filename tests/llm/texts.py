@@ -3,13 +3,14 @@
 import random
 import re
 from collections.abc import Iterable
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SYLLABLES = ["ba", "ken", "di", "lor", "mu", "sta", "ri", "pel", "on", "ve", "tá", "gis"]
-VOCABULARY = ["the", "of", "and", "a", "to", *(a + b + c for a in SYLLABLES for b in SYLLABLES for c in ("", "n", "ly"))]
+VOCABULARY = ["the", "of", "and", "a", "to", *map("".join, product(SYLLABLES, SYLLABLES, ("", "n", "ly")))]
 ZIPF = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
 
 # Names that the operators use for their results or along the way.
