@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. An empty table
 pass through whatever their names, except that the last stage replaces ``shard`` and ``slot``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from clonetally.llm.corpus import read_documents, read_table, training_labels
 from clonetally.llm.decontamination import drop_contaminated
 from clonetally.llm.mixing import mix_sources
 from clonetally.llm.quality_classifier import drop_poor_quality, fit_quality_model
-from clonetally.llm.sharding import shard_documents
+from clonetally.llm.sharding import shard_documents, write_shards
 from clonetally.llm.simhash import drop_near_duplicates
+from clonetally.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a program and write the shards."""
+    parser = argparse.ArgumentParser(description="From raw documents to balanced shards of training text.")
+    parser.add_argument("path", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("--outdir", required=True, help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.path), options.outdir)
+
+
+if __name__ == "__main__":
+    main()
