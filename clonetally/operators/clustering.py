@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize, materialize_counting, tasks_for
+from clonetally.execution import look_up, materialize, materialize_counting, tasks_for
 from clonetally.functions.count_tests import stands_apart
 from clonetally.functions.dna import abundance_order, letter_tests
 from clonetally.functions.hamming import first_close
@@ -51,8 +51,7 @@ def _split_blocks(members: DataFrame, max_distance: int) -> DataFrame:
 def _compare_within(members: DataFrame, max_distance: int) -> DataFrame:
     """The ``candidate`` that each member has in its block, which is small."""
     ranked = "sort_array(collect_list(struct(-n AS minus_n, barcode, free))) AS members"
-    accompanied = members.selectExpr("*", "count(*) OVER (PARTITION BY block_hash) AS alike").filter("alike > 1")
-    blocks = accompanied.groupBy("block_hash", *BLOCK).agg(F.expr(ranked))
+    blocks = members.groupBy("block_hash", *BLOCK).agg(F.expr(ranked))
     found = """
         inline(transform(members, (own, i) -> struct(
             own.barcode AS barcode, -own.minus_n AS n,
@@ -65,17 +64,19 @@ def _compare_within(members: DataFrame, max_distance: int) -> DataFrame:
 def _candidates(counts: DataFrame, max_distance: int, block_size: int) -> Iterator[DataFrame]:
     """Tables of barcodes with a ``candidate``; a barcode's true candidate is the best of all its rows."""
     members = counts.selectExpr("*", "string(length(barcode)) AS block", "barcode AS free")
+    crowded = F.col("crowded")
     while True:
-        # Blocks are measured by their hash: a collision only makes a block seem fuller than it is.
+        # Blocks are measured by their hash, and lone members dropped: a collision only makes a block seem fuller.
         members = _split_blocks(members, max_distance).withColumn("block_hash", F.xxhash64(*BLOCK))
-        sizes = members.groupBy("block_hash").count()
-        crowded, n_crowded = materialize_counting(sizes.filter(F.col("count") > block_size).drop("count"))
+        sizes = members.groupBy("block_hash").count().filter("count > 1")
+        shared, n_crowded = materialize_counting(sizes.selectExpr("*", f"count > {block_size:d} AS crowded"), crowded)
+        members = look_up(members, shared, ["block_hash"], "count").filter(crowded.isNotNull())
         if not n_crowded:
             yield _compare_within(members, max_distance)
             return
-        crowded = broadcast_if_small(crowded)
-        yield _compare_within(members.join(crowded, "block_hash", "left_anti"), max_distance)
-        members = materialize(members.join(crowded, "block_hash", "left_semi"))
+        members = materialize(members)
+        yield _compare_within(members.filter(~crowded), max_distance)
+        members = members.filter(crowded)
         # With so few free letters, all members of a block are close to each other.
         all_close = F.length("free") <= max_distance
         leader = F.min(abundance_order()).over(Window.partitionBy(BLOCK))

@@ -38,10 +38,12 @@ def _near_matches(observed: DataFrame, library: DataFrame, max_edits: int) -> Da
     sizes = ", ".join(_piece_size(f"length(barcode) {sign} {max_edits}") for sign in "-+")
     probes = observed.selectExpr("barcode", f"explode(sequence({sizes})) AS size")
     probes = probes.join(F.broadcast(sized.select("size").distinct()), "size", "left_semi")
+    # As a generator, the distance is not computed a second time for the filter.
+    distance = f"explode(array(levenshtein(observed, known, {max_edits}))) AS distance"
     return (
         _piece_keys(probes, "observed")
         .join(broadcast_if_small(_piece_keys(sized, "known")), "key")
-        .selectExpr("observed AS barcode", "known", f"explode(array(levenshtein(observed, known, {max_edits}))) AS distance")
+        .selectExpr("observed AS barcode", "known", distance)
         .filter("distance >= 0")
     )
 

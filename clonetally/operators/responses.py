@@ -2,9 +2,11 @@
 
 Each pass assigns all lineages to their nearest centre and sums them into a bounded grid of cells per
 group. The many small steps of k-means then run on the cells, so that few passes over the lineages are needed.
-The search ends when a pass finds that the groups' means are the centres it started from.
+An experiment leaves the search when a pass finds that the groups' means are the centres it started from.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -114,8 +116,14 @@ def group_responses(points: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
         F.array(F.array(*map(F.min, AXES))).alias("centres"),
         F.expr(f"greatest({extent} / {GRID_SIZE}, 1e-13) AS cell_size"),
     )
-    unsettled = None
-    while unsettled != 0:
-        proposals = _cells(_assign(points, centres)).groupBy("experiment").applyInPandas(improve, CENTRES_SCHEMA)
-        centres, unsettled = materialize_counting(proposals, F.expr("NOT settled"))
-    return _assign(points, centres).select(*points.columns, "group_no")
+    searching, finished, n_searching = points, [], None
+    while n_searching != 0:
+        proposals = _cells(_assign(searching, centres)).groupBy("experiment").applyInPandas(improve, CENTRES_SCHEMA)
+        proposals, n_unsettled = materialize_counting(proposals, F.expr("NOT settled"))
+        finished.append(proposals.filter("settled"))
+        centres = proposals.filter("NOT settled")
+        if n_searching and 0 < n_unsettled < n_searching:
+            unsettled = broadcast_if_small(centres.select("experiment"))
+            searching = materialize(searching.join(unsettled, "experiment", "left_semi"))
+        n_searching = n_unsettled
+    return _assign(points, reduce(DataFrame.union, finished)).select(*points.columns, "group_no")

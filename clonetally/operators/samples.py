@@ -74,9 +74,9 @@ def check_samples(sheet: DataFrame, constructs: DataFrame, files: DataFrame) ->
              WHEN entry.up IS NULL THEN 'bad_construct' WHEN coalesce(entry.r2, '') = '' THEN 'single'
              WHEN NOT has_r2 THEN 'missing_r2' ELSE 'paired' END
     """
-    return samples.withColumn("status", F.expr(status)).selectExpr(
-        "sample_id", "status", "status IN ('single', 'missing_r2', 'paired') AS single_end_ok", "entry.*", "has_r1", "has_r2"
-    )
+    single_end_ok = "status IN ('single', 'missing_r2', 'paired') AS single_end_ok"
+    judged = samples.withColumn("status", F.expr(status))
+    return judged.selectExpr("sample_id", "status", single_end_ok, "entry.*", "has_r1", "has_r2")
 
 
 def sample_faults(checked: DataFrame, paired: bool) -> DataFrame:
@@ -93,8 +93,11 @@ def sample_faults(checked: DataFrame, paired: bool) -> DataFrame:
             NOT condition <=> '{USABLE}', coalesce(condition, 'missing_construct'), construct, reason
         ) AS (applies, fault, file_name, detail)
     """
-    found = checked.selectExpr("sample_id", "status", faults).filter("applies AND (status != 'conflict' OR fault = status)")
-    return found.selectExpr("sample_id", "fault", "file_name", "detail AS reason")
+    return (
+        checked.selectExpr("sample_id", "status", faults)
+        .filter("applies AND (status != 'conflict' OR fault = status)")
+        .selectExpr("sample_id", "fault", "file_name", "detail AS reason")
+    )
 
 
 def can_run(paired: bool) -> Column:

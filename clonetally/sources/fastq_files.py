@@ -92,7 +92,8 @@ def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     first_line = "sum(n_lines) OVER (PARTITION BY file ORDER BY first_byte) - n_lines AS first_line"
     ranges = materialize(lines.mapInArrow(_measure_ranges, RANGE_SCHEMA).selectExpr("*", first_line))
     placed = lines.join(broadcast_if_small(ranges.select("file", "first_byte", "first_line")), ["file", "first_byte"])
-    inner = placed.select("file", "first_line", "line").mapInArrow(partial(_build_records, keep_cut=False), RECORD_SCHEMA)
+    build = partial(_build_records, keep_cut=False)
+    inner = placed.select("file", "first_line", "line").mapInArrow(build, RECORD_SCHEMA)
     return inner.union(_straddling_records(ranges))
 
 

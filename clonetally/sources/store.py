@@ -115,7 +115,8 @@ class SampleStore(TableStore):
         samples = self.rows("samples", state)
         if only is not None:
             samples = samples.join(only, "sample_id", "left_semi")
-        wanted = {(row[0], f"{SAMPLE_FOLDER}={row[1]}") for row in samples.select("commit_no", sample_folder()).collect()}
+        names = samples.select("commit_no", sample_folder()).collect()
+        wanted = {(commit_no, f"{SAMPLE_FOLDER}={sample}") for commit_no, sample in names}
         commits = {commit_no for commit_no, _ in wanted}
         live = [
             f"{folder}/{entry}"
@@ -140,4 +141,5 @@ class SampleStore(TableStore):
             if name != "samples"
         }
         growing = [name for name in tables if name not in self._per_sample]
-        self._append(state, {**tables, "samples": untouched.unionByName(samples, allowMissingColumns=True)}, kept, growing)
+        all_samples = untouched.unionByName(samples, allowMissingColumns=True)
+        self._append(state, {**tables, "samples": all_samples}, kept, growing)

@@ -6,6 +6,7 @@ read from their paths instead, by ``sequence_files``.
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ IS_FASTA = "endswith(file_path, '.fasta') OR endswith(file_path, '.fasta.gz')"
 IS_COUNTS = "endswith(file_path, '.tsv')"
 IS_PACKED = "endswith(file_path, '.gz')"
 COUNT_LINE = r"\A[^\t]+\t([0-9]{1,12})\z"
+UNPACKED_BYTES_AT_ONCE = 16 * 1024 * 1024
 
 
 def _gunzip(payload: bytes | None) -> bytes | None:
@@ -32,8 +34,16 @@ def _decode(files: DataFrame, is_packed: Column | None = None) -> DataFrame:
     """Add the ``text`` of each payload, or the ``fault`` that keeps it from being read."""
 
     @F.arrow_udf("binary")
-    def gunzip(payloads: pa.Array) -> pa.Array:
-        return pa.array(map(_gunzip, payloads.to_pylist()), pa.binary())
+    def gunzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for payloads in batches:
+            contents, size = [], 0
+            for payload in payloads:
+                if size > UNPACKED_BYTES_AT_ONCE:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                contents.append(_gunzip(payload.as_py()))
+                size += len(contents[-1] or b"")
+            yield pa.array(contents, pa.binary())
 
     content = F.col("payload")
     if is_packed is not None:

@@ -24,7 +24,8 @@ def is_sound(record):
 
 
 def passes_quality(seq, qual):
-    return len(seq) >= 15 and 5 * sum(ord(code) - 33 < 15 for code in qual) <= 2 * len(seq) and seq.upper().count("N") <= 5
+    poor = sum(ord(code) - 33 < 15 for code in qual)
+    return len(seq) >= 15 and 5 * poor <= 2 * len(seq) and seq.upper().count("N") <= 5
 
 
 def _alignments(flank, text, start, budget):

@@ -81,7 +81,8 @@ def _triples(samples):
 
 
 def _unsound(data):
-    return [(row.sample_id, row.mate, row.record_no, row.seq) for row in table(data, "fastq_records") if not reads.is_sound(row)]
+    unsound = (row for row in table(data, "fastq_records") if not reads.is_sound(row))
+    return [(row.sample_id, row.mate, row.record_no, row.seq) for row in unsound]
 
 
 def _assert_frequencies(path_of, rows, cutoff, prefixes=("", "all_")):
@@ -191,7 +192,8 @@ def run_pattern_clustering(out, data, rows):
 
 
 def check_sample_sheet(out, data, rows):
-    assert_stored(out / "rows_without_id", [vars(row).values() for row in table(data, "sample_sheet") if not row.sample_id])
+    nameless = [vars(row).values() for row in table(data, "sample_sheet") if not row.sample_id]
+    assert_stored(out / "rows_without_id", nameless)
 
 
 def flank_templates(out, data, rows):
@@ -207,12 +209,11 @@ def check_fastq_records(out, data, rows):
 
 
 def filter_read_quality(out, data, rows):
-    passing = {row[:3] for row in rows if row[3] == "pass"}
-    expected = [
-        (row.sample_id, row.mate, row.record_no if row.title is None else row.title.removeprefix("@"), row.seq, row.qual)
-        for row in table(data, "fastq_records")
-        if (row.sample_id, row.mate, row.record_no) in passing
-    ]
+    passing, expected = {row[:3] for row in rows if row[3] == "pass"}, []
+    for row in table(data, "fastq_records"):
+        if (row.sample_id, row.mate, row.record_no) in passing:
+            name = row.record_no if row.title is None else row.title.removeprefix("@")
+            expected.append((row.sample_id, row.mate, name, row.seq, row.qual))
     assert_fastq(out / "filtered_reads", expected, "mate")
 
 
@@ -227,8 +228,9 @@ def extract_barcodes(out, data, rows):
 def count_extracted_barcodes(out, data, rows):
     fasta = [(_folder_value(file), file.read_bytes().decode()) for file in _parts(out / "barcodes_filtered")]
     found = [(sample, record) for sample, text in fasta for record in text.split(">")[1:]]
-    assert_same_rows(found, [(one.sample_id, f"{one.call_id}\n{one.barcode}\n") for one in barcodes.passing_calls(data)])
-    assert sum(int(n) for stage, n in stored(out / "barcode_stats", "stage", "num_seqs") if stage == "filtered") == len(found)
+    calls, stats = barcodes.passing_calls(data), stored(out / "barcode_stats", "stage", "num_seqs")
+    assert_same_rows(found, [(call.sample_id, f"{call.call_id}\n{call.barcode}\n") for call in calls])
+    assert sum(int(n) for stage, n in stats if stage == "filtered") == len(calls)
     assert_count_files(out / "barcode_counts", rows)
 
 

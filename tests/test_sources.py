@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clonetally.operators.summaries import summarise_stat_lines
+from clonetally.sources import uploads
 from clonetally.sources.construct_files import read_construct_folder, set_anchors
 from clonetally.sources.fastq_files import read_fastq
 from clonetally.sources.results import Output, count_file, fasta_file, fastq_file, read_headed_csv
@@ -62,10 +63,18 @@ def test_fastq_bases_are_neither_stored_nor_shuffled(spark, tmp_path):
     plan = records._jdf.queryExecution().executedPlan().treeString().splitlines()
     depths = [re.search(r"[*A-Za-z]", line).start() for line in plan]
     (shuffle,) = (no for no, line in enumerate(plan) if "- Exchange" in line)
-    below = "".join(plan[no] for no in takewhile(lambda no: depths[no] > depths[shuffle], range(shuffle + 1, len(plan))))
+    deeper = takewhile(lambda no: depths[no] > depths[shuffle], range(shuffle + 1, len(plan)))
+    below = "".join(plan[no] for no in deeper)
     assert "FileScan parquet" in below and "MapInArrow" not in below
 
 
+def test_uploads_are_unpacked_in_portions_that_stay_with_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(uploads, "UNPACKED_BYTES_AT_ONCE", 20)
+    rows = [(f"{no}.fasta.gz", "s", gzip.compress(b">%d\nACGT" % no) if no % 7 else None, None) for no in range(30)]
+    records = uploads.fasta_records(uploads.open_fasta(spark.createDataFrame(rows, SCHEMAS["raw_files"]).coalesce(1)))
+    assert_same_rows(records.select("file_path", "read_id"), [(row[0], row[0][:-9]) for row in rows if row[2]])
+
+
 def test_other_text_is_not_taken_for_fasta(spark, tmp_path):
     (tmp_path / "a.fasta").write_bytes(b" \n\n>a\nAC\n")
     (tmp_path / "b.fastq").write_bytes(b"@a\nACGT\n+\n>III\n")
