@@ -23,7 +23,7 @@ MAX_ROWS_PER_TASK = 8_000_000
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the folder that all executors share."""
+    """A new path in the folder that all executors share. What is put there lasts until the application ends."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -31,16 +31,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="clonetally-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/clonetally/{label}-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{root.rstrip('/')}/clonetally/{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return f"{folder.path}/{label}"
 
 
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a stored table, which lasts until the application ends."""
-    spark = frame.sparkSession
-    folder = Folder(spark, scratch_path(spark, "table"))
-    folder.create_temporary()
-    frame.write.mode("append").parquet(folder.path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path, compression=compression)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_counting(frame: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int]:
@@ -80,7 +80,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """Left-join ``rows`` to a table with unique keys, never sending a hot key's rows to one task.
+    """Left-join ``rows`` to a table with one or a few rows per key, never sending a hot key's rows to one task.
 
     The table's ``weight`` column, which is dropped, says how many rows carry each key, a null one included.
     If the table is too large to broadcast, its few heavy keys still are, and only other rows are shuffled.

@@ -13,7 +13,7 @@ SPACER = "TCAG"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """``out_dir``, or else a new folder in the shared checkpoint folder."""
+    """``out_dir``, or else a new folder in the shared checkpoint folder, which goes when the application ends."""
     return str(out_dir) if out_dir else scratch_path(spark, "results")
 
 
