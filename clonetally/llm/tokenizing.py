@@ -1,23 +1,33 @@
 """Turning batches of texts into token ids with a ready-made tokenizer."""
 
+import os
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clonetally.llm.words import Words, byte_class, offsets_of, sums_between
+from clonetally.llm.words import Words, byte_class, sums_between
 
 LETTERS = byte_class(string.ascii_letters)
-REMEMBERED_BYTES = 48 * 1024 * 1024
-WORDS_PER_CALL = 256
+REMEMBERED_BYTES = 192 * 1024 * 1024
+BYTES_PER_ENTRY = 120
+WORDS_PER_CALL = 512
+
+
+def _listed(values: pa.Array) -> list:
+    """Like ``to_pylist``, which is ten times slower on short strings."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 class TextEncoder:
     """Encodes whole texts with a tokenizer of the ``tokenizers`` library, given as JSON."""
 
     def __init__(self, definition: str):
+        # Spark gives a task one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -32,39 +42,58 @@ class WordEncoder(TextEncoder):
     """Encodes each distinct word once and remembers it, which is several times faster.
 
     It gives the same ids provided that the tokenizer drops white space, and never joins words or a word and
-    the punctuation that follows it. When the memory is full, only the words of the latest batch are kept.
+    the punctuation that follows it. When the memory is full, it starts afresh.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         in_special_tokens = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self._punctuation = byte_class("".join(set(string.punctuation) - set(in_special_tokens)))
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._memory: dict[bytes, bytes] = {}
+        self._memory_bytes = 0
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and where each word's ids end, as the tokenizer itself tells them apart."""
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters, at twice the speed where the tokens mark each word's one end."""
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_apart(words)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, counts = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(offsets_of(counts), pa.array(ids, pa.uint32()))
+    def _learn(self, words: pa.Array) -> None:
+        """Encode some new words and remember the bytes of their ids."""
+        is_plain = pc.utf8_is_alpha(words)
+        for chosen, encode in (is_plain, self._encode_together), (pc.invert(is_plain), self._encode_apart):
+            waiting = _listed(words.filter(chosen))
+            for start in range(0, len(waiting), WORDS_PER_CALL):
+                some = waiting[start : start + WORDS_PER_CALL]
+                ids, ends = encode(some)
+                data, cuts = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+                self._memory.update(zip(map(str.encode, some), (data[one:other] for one, other in pairwise(cuts))))
+                self._memory_bytes += len(data)
+        self._memory_bytes += words.nbytes + BYTES_PER_ENTRY * len(words)
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words."""
-        wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        words, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encode_words(new)])
-        recalled = ids.take(places)
-        self._words, self._ids = (words, ids) if words.nbytes + ids.nbytes <= REMEMBERED_BYTES else (distinct, recalled)
-        return recalled
+        """The bytes of the ids of each of some distinct words."""
+        if self._memory_bytes > REMEMBERED_BYTES:
+            self._memory, self._memory_bytes = {}, 0
+        known = pa.array(list(map(self._memory.get, _listed(distinct))), pa.large_binary())
+        new = distinct.filter(known.is_null())
+        self._learn(new.cast(pa.large_string()))
+        learnt = pa.array(list(map(self._memory.get, _listed(new))), pa.large_binary())
+        return pc.replace_with_mask(known, known.is_null(), learnt)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
         words.cut_between(LETTERS, self._punctuation)
         numbered = words.spellings().dictionary_encode()
-        ids = self._recall(numbered.dictionary).take(numbered.indices)
-        return ids.flatten().to_numpy(), sums_between(ids.value_lengths().to_numpy(), words.bounds)
+        by_word = self._recall(numbered.dictionary).take(numbered.indices)
+        counts = sums_between(pc.binary_length(by_word).to_numpy(), words.bounds) // 4
+        return np.frombuffer(by_word.buffers()[2], np.uint32, counts.sum()), counts
