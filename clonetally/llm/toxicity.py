@@ -26,6 +26,7 @@ TOLL = 0.5
 # Scores are whole numbers of this many per nat, so that sums are exact.
 UNITS = 1024
 TAIL_SHARE = 0.05
+MAX_SLOPE = 3.0
 VERDICT_TYPE = (
     "score double, p_value double, "
     "passages array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>"
@@ -61,15 +62,18 @@ def best_score(scores: np.ndarray) -> int:
 
 
 def _tokens(texts: pa.Array, n_buckets: int) -> tuple[Words, np.ndarray]:
-    """The runs of letters and digits, and two rows of buckets: of each token and of its stem."""
+    """The runs of letters and digits, and their buckets: two rows for the tokens, then two for their stems."""
     words = Words(texts, LETTERS_AND_DIGITS, lower=True)
-    hashes = np.stack([words.hashes() >> 32, words.hashes(STEM_BYTES) & 0xFFFFFFFF])
-    return words, hashes.view(np.int64) * n_buckets >> 32
+    halves = [(hashes >> 32, hashes & 0xFFFFFFFF) for hashes in (words.hashes(), words.hashes(STEM_BYTES))]
+    return words, np.array(halves).view(np.int64) * n_buckets >> 32
 
 
 @dataclass(frozen=True, eq=False)
 class TokenCounts:
-    """For each bucket of tokens and stems, how many clean and how many toxic examples have it."""
+    """Count-min sketches of how many clean and how many toxic examples have each token and stem.
+
+    Of a token's two buckets the lower count holds, so sharing one with an insult does not make it one.
+    """
 
     clean: np.ndarray
     toxic: np.ndarray
@@ -83,12 +87,12 @@ class TokenCounts:
         that only echoes the one before it, within the ``bounds`` of a text, gains nothing.
         """
         share = self.toxic_share
-        for level in buckets[::-1]:
-            toxic = self.toxic[level]
-            share = (toxic + PRIOR_WEIGHT * share) / (toxic + self.clean[level] + (PRIOR_WEIGHT - clean_example))
+        for one, other in buckets[::-1]:
+            clean, toxic = (np.minimum(counts[one], counts[other]) for counts in (self.clean, self.toxic))
+            share = (toxic + PRIOR_WEIGHT * share) / (toxic + clean + (PRIOR_WEIGHT - clean_example))
         log_odds = np.log(share / (1 - share)) - math.log(self.toxic_share / (1 - self.toxic_share))
         scores = np.rint((log_odds - TOLL) * UNITS).astype(np.int64)
-        echoes = np.setdiff1d(np.flatnonzero(buckets[0, 1:] == buckets[0, :-1]) + 1, bounds)
+        echoes = np.setdiff1d(np.flatnonzero(buckets[0, 0, 1:] == buckets[0, 0, :-1]) + 1, bounds)
         scores[echoes] = np.minimum(scores[echoes], 0)
         return scores
 
@@ -137,11 +141,13 @@ def fit_extremes(peaks: np.ndarray, n_tokens: int) -> Extremes:
     """Fit the law to the best scores of clean texts that have ``n_tokens`` in all.
 
     The excess of the highest peaks over a threshold is exponential. Its slope is read from the upper quartile,
-    which a few mislabelled texts do not move. One imaginary excess of 1 steadies small samples.
+    which a few mislabelled texts do not move. One imaginary excess of 1 steadies small samples. True log-odds
+    have a slope near 1, so ``MAX_SLOPE`` only keeps a heap of nearly tied peaks from making any bump significant.
     """
     floor = float(np.quantile(peaks, 1 - TAIL_SHARE)) if len(peaks) else 0.0
     excess = np.append(peaks[peaks > floor] - floor, 1.0)
-    return Extremes(floor, math.log(4) / float(np.quantile(excess, 0.75)), len(excess) / (int(n_tokens) + 1))
+    slope = min(math.log(4) / float(np.quantile(excess, 0.75)), MAX_SLOPE)
+    return Extremes(floor, slope, len(excess) / (int(n_tokens) + 1))
 
 
 def combined_p_value(surprises: list[float]) -> float:
