@@ -120,9 +120,9 @@ def split_by_status(data):
 
 
 def nearest_known(barcode, library):
-    """The library barcodes at the least distance, if that is at most 3."""
-    letters = Counter(barcode)
-    alike = (known for known in library if abs(len(known) - len(barcode)) <= 3 >= (letters - Counter(known)).total())
+    """The library barcodes at the least distance, if that is at most 3; those keep a quarter intact."""
+    quarters = [barcode[len(barcode) * i // 4 : len(barcode) * (i + 1) // 4] for i in range(4)]
+    alike = (known for known in library if abs(len(known) - len(barcode)) <= 3 and any(q in known for q in quarters))
     distances = {known: edit_distance.__wrapped__(barcode, known) for known in alike}
     return [known for known, distance in distances.items() if distance == min(3, *distances.values())]
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter, namedtuple
 from fractions import Fraction
 from functools import cache
+from itertools import pairwise
 
 from tests.models import grouped, table
 
@@ -43,8 +44,25 @@ def _alignments(flank, text, start, budget):
                 waiting.append((used + letters, end + bases, score + points, errors + cost))
 
 
+@cache
+def _pieces(flank, budget):
+    """Offsets and patterns of one piece more than there may be errors, so that a whole match has one intact."""
+    letters = ["." if letter == "N" else f"[{re.escape(STANDS_FOR.get(letter, letter))}]" for letter in flank]
+    cuts = [len(flank) * piece // (budget + 1) for piece in range(budget + 2)]
+    return [(start, re.compile(f"(?s)(?={''.join(letters[start:end])})")) for start, end in pairwise(cuts)]
+
+
+def _possible_starts(flank, text, is_up, budget):
+    """Every place of a short text; in a long one, those near an intact piece or where the flank may be cut."""
+    if len(text) < 40:
+        return range(len(text) + 1)
+    places = {hit.start() - offset for offset, piece in _pieces(flank, budget) for hit in piece.finditer(text)}
+    near = {place + shift for place in places for shift in range(-budget, budget + 1)}
+    return [at for at in range(len(text) + 1) if at in near or not is_up and at + len(flank) + budget >= len(text)]
+
+
 def best_match(flank, text, is_up, rate, min_overlap):
-    attempts = [(flank, start) for start in range(len(text) + 1)]
+    attempts = [(flank, start) for start in _possible_starts(flank, text, is_up, int(rate * len(flank)))]
     attempts += [(flank[-size:], 0) for size in range(min_overlap, len(flank)) if is_up]
     matches = [
         Match(score, start, end, errors)
