@@ -17,7 +17,7 @@ from clonetally.execution import materialize
 from clonetally.llm import queries
 from clonetally.llm.corpus import training_labels
 from tests.helpers import assert_same_rows, rows_of, session_with
-from tests.llm import test_decontamination, test_line_quality, test_secret_scan, test_sharding, test_simhash
+from tests.llm import test_line_quality, test_secret_scan, test_sharding, test_simhash
 from tests.llm.test_token_files import tokenizer_file
 from tests.llm.texts import documents, junk, numbered, odd_rows, prose
 from tests.models import table
