@@ -23,6 +23,8 @@ from clonetally.sources.filesystem import Folder
 from clonetally.sources.results import Output, Published, publish
 
 Outputs = Callable[[], Mapping[str, Output]]
+# Raised whenever the stages publish other tables or columns, so that older stages are not reused.
+LAYOUT = 2
 
 
 class RunStopped(Exception):
@@ -91,7 +93,8 @@ class RunFolder:
 
     def stage(self, name: str, outputs: Outputs, after: Stage | None = None, **settings: object) -> Stage:
         """Publish ``outputs()``, unless that was done before with the same settings and predecessor."""
-        record = json.loads(json.dumps({"settings": settings, "after": after and after.fingerprint}, default=asdict))
+        record = {"layout": LAYOUT, "settings": settings, "after": after and after.fingerprint}
+        record = json.loads(json.dumps(record, default=asdict))
         record["fingerprint"] = hashlib.sha256(json.dumps(record, sort_keys=True).encode()).hexdigest()
         attempts = Folder(self.spark, f"{self.path}/_stages/{name}")
         files = attempts.names()
