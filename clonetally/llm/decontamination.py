@@ -122,24 +122,16 @@ def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(windows: DataFrame, postings: DataFrame) -> DataFrame:
+def _occurrences(windows: DataFrame, postings: DataFrame, rule: OverlapRule) -> DataFrame:
     """The words from ``start`` to ``end`` of the document ``key`` in which a window of ``item_ids`` occurs."""
-    postings = postings.filter("shingle IS NOT NULL")
-    candidates = (
+    postings, reach = postings.filter("shingle IS NOT NULL"), max(rule.window_words - rule.shingle_words, 0)
+    within_reach = Window.partitionBy("key").orderBy("place").rangeBetween(-reach, reach)
+    return (
         look_up(postings, _prefixes(windows, postings), ["shingle"], "frequency")
-        .filter("size <= n_words")
+        .withColumn("nearby", F.collect_set(F.struct("place", "shingle")).over(within_reach))
         .withColumn("start", F.col("place") - F.col("offset"))
-        .filter("start BETWEEN 0 AND n_words - size")
-    )
-    candidate = ["key", "start", "size", "shingles", "needed", "item_ids"]
-    return (
-        candidates.selectExpr(*candidate, "posexplode(shingles) AS (offset, shingle)")
-        .withColumn("place", F.col("start") + F.col("offset"))
-        .join(postings, ["key", "place", "shingle"], "left_semi")
-        .repartition("key")
-        .groupBy(candidate)
-        .agg(F.count_distinct("offset").alias("contained"))
-        .filter("contained >= needed")
+        .filter("size <= n_words AND start BETWEEN 0 AND n_words - size")
+        .filter("size(filter(nearby, other -> other.shingle = get(shingles, other.place - start))) >= needed")
         .selectExpr("key", "start", "start + size AS end", "item_ids")
     )
 
@@ -156,7 +148,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     postings = materialize(_postings(docs, windows, rule))
     earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     hits = (
-        _occurrences(windows, postings)
+        _occurrences(windows, postings, rule)
         .withColumn("item_id", F.explode_outer("item_ids"))
         .withColumn("covered", F.max("end").over(earlier))
         .groupBy("key")
@@ -183,5 +175,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds no passage."""
     windows = materialize(_windows(benchmark, rule))
-    found = _occurrences(windows, materialize(_postings(docs, windows, rule)))
+    found = _occurrences(windows, materialize(_postings(docs, windows, rule)), rule)
     return without(docs, found.select("key").distinct())
