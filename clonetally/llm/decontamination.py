@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from clonetally.execution import look_up, materialize
 from clonetally.llm.corpus import document_key, whole_text, without
 
-# Runs of digits, lower-case letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of letters, digits and anything beyond ASCII.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,10 @@ class OverlapRule:
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    """The words with A to Z in lower case. Splitting at one character is far faster than at a class of them."""
+    plain = string.ascii_lowercase + " " * len(SEPARATORS)
+    spaced = F.translate(whole_text(), string.ascii_uppercase + SEPARATORS, plain)
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _runs(words: str, length: str) -> str:
@@ -68,35 +70,28 @@ def _windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _filter_probe(widths: list[int], rule: OverlapRule) -> dict[str, Column]:
-    """The row of the Bloom filter, and three of its 64 bits, for the ``width`` words from ``place`` on."""
+def _hash_shingles(places: DataFrame, widths: list[int], rule: OverlapRule) -> DataFrame:
+    """Add the ``hash`` of the ``width`` words from ``place`` on, and its row of the Bloom filter."""
     words = [F.get("words", F.col("place") + step) for step in range(max(widths))]
     hashed = F.coalesce(*[F.when(F.col("width") == width, F.xxhash64(*words[:width])) for width in widths])
-    one, two, three = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
-        for shift in (40, 46, 52)
-    )
-    return {"filter_row": F.pmod(hashed, F.lit(rule.filter_rows)), "bits": one.bitwiseOR(two).bitwiseOR(three)}
+    return places.withColumn("hash", hashed).withColumn("filter_row", F.pmod("hash", F.lit(rule.filter_rows)))
 
 
 def _postings(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
     """The ``place`` of each ``shingle`` that passes the Bloom filter, and one ``opening`` row per document."""
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [rule.shingle_words]
-    probe = _filter_probe(widths, rule)
-    bloom = (
-        windows.selectExpr("width", "explode(shingles) AS shingle")
-        .selectExpr("width", "split(shingle, ' ') AS words", "0 AS place")
-        .withColumns(probe)
-        .groupBy("filter_row")
-        .agg(F.bit_or("bits").alias("set_bits"))
-    )
-    passes = "place + width <= size(words) AND set_bits & bits = bits"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52))
+    shingles = windows.selectExpr("width", "explode(transform(shingles, s -> split(s, ' '))) AS words", "0 AS place")
+    bloom = _hash_shingles(shingles, widths, rule).groupBy("filter_row").agg(F.expr(f"bit_or({bits}) AS set_bits"))
+    passes = f"set_bits | {bits} = set_bits AND place + width <= size(words)"
     opening = f"place = 0 AND width = {widths[0]}"
-    return (
+    places = (
         docs.select(document_key().alias("key"), _words())
         .selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS place")
         .withColumn("width", F.explode(F.lit(widths)))
-        .withColumns(probe)
+    )
+    return (
+        _hash_shingles(places, widths, rule)
         .join(F.broadcast(bloom), "filter_row", "left")
         .filter(f"{opening} OR {passes}")
         .selectExpr(
