@@ -18,6 +18,8 @@ from clonetally.execution import look_up, materialize
 from clonetally.llm.corpus import whole_text
 from clonetally.llm.ordering import total_before
 
+ROW_KEY = ["id_hash", "row_hash"]
+
 
 def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[Counter]:
     """For each size and number of groups, largest first, how many go to which shard; ties go to the lower shard.
@@ -56,10 +58,10 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     return planned.selectExpr(*groups.columns, "takers[size(filter(limits, bound -> bound <= rank))] AS shard")
 
 
-def _row_key(docs: DataFrame) -> Column:
-    """Equal for rows that are equal in every column."""
-    others = F.to_json(F.struct("*").dropFields("text"))
-    return F.struct(docs["doc_id"], F.xxhash64("text", others).alias("row_hash")).alias("row_key")
+def _row_key() -> list[Column]:
+    """The columns of ``ROW_KEY``, which are equal for rows that are equal throughout."""
+    hashes = F.xxhash64("doc_id"), F.xxhash64("text", F.to_json(F.struct("*").dropFields("text")))
+    return [value.alias(name) for value, name in zip(hashes, ROW_KEY)]
 
 
 def _place_rows(docs: DataFrame, shards: int, together: Column | str) -> DataFrame:
@@ -67,7 +69,8 @@ def _place_rows(docs: DataFrame, shards: int, together: Column | str) -> DataFra
         raise ValueError("shards must be positive")
     rows = materialize(
         docs.select(
-            _row_key(docs),
+            "doc_id",
+            *_row_key(),
             F.monotonically_increasing_id().alias("serial"),
             F.xxhash64(together).alias("group_hash"),
             (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
@@ -76,7 +79,7 @@ def _place_rows(docs: DataFrame, shards: int, together: Column | str) -> DataFra
     )
     groups = rows.groupBy("group_hash").agg(F.sum("size").alias("group_size"), F.count("*").alias("members"))
     placed = look_up(rows, _place_groups(materialize(groups), shards).drop("group_size"), ["group_hash"], "members")
-    return total_before(placed, "slot", F.lit(1), ["shard"], ["group_hash", "row_key", "serial"])
+    return total_before(placed, "slot", F.lit(1), ["shard"], ["group_hash", "doc_id", "row_hash", "serial"])
 
 
 def shard_manifest(docs: DataFrame, shards: int = 16, together: Column | str = "text") -> DataFrame:
@@ -87,15 +90,15 @@ def shard_manifest(docs: DataFrame, shards: int = 16, together: Column | str = "
     by no more than the largest group, and shards stay empty if groups are too few. Groups of equal size are
     taken in the order of a hash, so the result does not depend on the order of rows.
     """
-    return _place_rows(docs, shards, together).select("row_key.doc_id", "size", "text_crc32", "shard", "slot")
+    return _place_rows(docs, shards, together).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, together: Column | str = "text") -> DataFrame:
     """Add the ``shard`` and ``slot`` of ``shard_manifest`` to every row. The texts are shuffled once."""
     places = _place_rows(docs, shards, together)
     document = F.struct("*").dropFields("shard", "slot").alias("document")
-    distinct = docs.select(_row_key(docs), document).dropDuplicates(["row_key"])
-    return distinct.join(places, "row_key").select("document.*", "shard", "slot")
+    distinct = docs.select(*_row_key(), document).dropDuplicates(ROW_KEY)
+    return distinct.join(places, ROW_KEY).select("document.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
