@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 SLICE_BYTES = 1024 * 1024
+LONG_WORD_BYTES = 64
 LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -109,11 +111,17 @@ class Words:
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)])
 
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of at most ``max_bytes``, taken eight bytes at a time."""
+        """A 64-bit hash of each whole word, or of its stem of at most ``max_bytes``.
+
+        Ordinary words advance together, eight bytes a step. The few long ones, such as encoded files or
+        scripts without spaces, would add a step for every eight of their bytes and are hashed one by one.
+        """
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         lengths = np.clip(self.ends - self.starts, 0, max_bytes)
         hashes = scramble(eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
-        longer, done = np.flatnonzero(lengths > 8), 8
+        for word in np.flatnonzero(lengths > LONG_WORD_BYTES):
+            hashes[word] = xxh64_intdigest(self.data[self.starts[word] : self.starts[word] + lengths[word]])
+        longer, done = np.flatnonzero((lengths > 8) & (lengths <= LONG_WORD_BYTES)), 8
         while len(longer):
             left = lengths[longer] - done
             piece = eights[self.starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]

@@ -1,14 +1,16 @@
 """Word splitting in Arrow batches, and running totals."""
 
 from itertools import accumulate
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clonetally.llm.ordering import total_before
-from clonetally.llm.words import Words, text_slices
+from clonetally.llm.words import LONG_WORD_BYTES, Words, scramble, text_slices
 from tests.helpers import assert_same_rows, session_with
 from tests.llm.texts import split_at_blanks
 
@@ -26,6 +28,18 @@ def test_slices_hold_every_word_and_equal_words_hash_alike(texts, limit):
     assert len(set(hashes.values())) == len(hashes)
 
 
+@pytest.mark.parametrize("length", [LONG_WORD_BYTES, LONG_WORD_BYTES + 1, 1_000_000])
+def test_every_byte_of_a_long_word_counts_and_takes_no_further_step(length):
+    word = "x" * length
+    variants = [word[:place] + "y" + word[place + 1 :] for place in (0, length // 2, length - 1)]
+    words = Words(pa.array([f"a {word} {word}x", " ".join(variants), word]))
+    with patch("clonetally.llm.words.scramble", wraps=scramble) as steps:
+        hashes = words.hashes()
+    assert steps.call_count <= LONG_WORD_BYTES // 8
+    assert hashes[1] == hashes[-1] and len(set(hashes)) == len(hashes) - 1
+    assert words.hashes(5)[1] == Words(pa.array(["xxxxx"])).hashes()[0]
+
+
 def test_a_running_total_carries_over_between_the_ranges_of_a_large_group(spark):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"})
     sizes = {None: 60, "large": 200, "small": 2}
