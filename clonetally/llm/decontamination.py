@@ -118,16 +118,21 @@ def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _occurrences(windows: DataFrame, postings: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The words from ``start`` to ``end`` of the document ``key`` in which a window of ``item_ids`` occurs."""
+    """The words from ``start`` to ``end`` of the document ``key`` in which a window of ``item_ids`` occurs.
+
+    A repeated row is verified once, however many ``copies`` of it there are, so no task gets more than one text's
+    postings for a key.
+    """
     postings, reach = postings.filter("shingle IS NOT NULL"), max(rule.window_words - rule.shingle_words, 0)
     within_reach = Window.partitionBy("key").orderBy("place").rangeBetween(-reach, reach)
+    distinct = postings.groupBy("key", "n_words", "place", "shingle").agg(F.count("*").alias("copies"))
     return (
-        look_up(postings, _prefixes(windows, postings), ["shingle"], "frequency")
+        look_up(distinct, _prefixes(windows, postings), ["shingle"], "frequency")
         .withColumn("nearby", F.collect_set(F.struct("place", "shingle")).over(within_reach))
         .withColumn("start", F.col("place") - F.col("offset"))
         .filter("size <= n_words AND start BETWEEN 0 AND n_words - size")
         .filter("size(filter(nearby, other -> other.shingle = get(shingles, other.place - start))) >= needed")
-        .selectExpr("key", "start", "start + size AS end", "item_ids")
+        .selectExpr("key", "copies", "start", "start + size AS end", "item_ids")
     )
 
 
@@ -146,7 +151,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
         _occurrences(windows, postings, rule)
         .withColumn("item_id", F.explode_outer("item_ids"))
         .withColumn("covered", F.max("end").over(earlier))
-        .groupBy("key")
+        .groupBy("key", "copies")
         .agg(
             F.expr("sum(greatest(end - greatest(start, covered), 0)) AS n_hit"),
             F.expr("sort_array(collect_set(item_id)) AS item_ids"),
@@ -154,16 +159,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
             F.expr("sort_array(collect_list(covered) FILTER (WHERE covered < start)) || array(max(end)) AS end"),
         )
     )
-    return (
-        postings.filter("opening")
-        .join(hits, "key", "left")
-        .selectExpr(
-            "key.doc_id",
-            "n_words",
-            "coalesce(n_hit, 0) AS n_hit",
-            "coalesce(item_ids, array()) AS item_ids",
-            "coalesce(arrays_zip(start, end), array()) AS spans",
-        )
+    return look_up(postings.filter("opening"), hits, ["key"], "copies").selectExpr(
+        "key.doc_id",
+        "n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(arrays_zip(start, end), array()) AS spans",
     )
 
 

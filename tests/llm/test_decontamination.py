@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from clonetally import execution
+from clonetally.llm import decontamination
 from clonetally.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.texts import documents, lower_ascii, numbered, odd_rows, prose
@@ -77,6 +79,22 @@ def test_the_prefix_filter_loses_nothing_in_repetitive_text(spark, rule):
     assert_same_rows(found, brute_force(rows, items, rule))
 
 
+def test_a_much_repeated_row_is_verified_once_and_reported_every_time(spark, monkeypatch):
+    passage = " ".join(f"q{no}" for no in range(11))
+    rows, items = [*[(None, f"see {passage}")] * 300, (1, passage), (2, "clean"), (None, None)], [(7, passage)]
+    looked_up = {}
+
+    def counting_look_up(frame, table, keys, weight):
+        looked_up[weight] = frame.count()
+        return execution.look_up(frame, table, keys, weight)
+
+    monkeypatch.setattr(decontamination, "look_up", counting_look_up)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(execution, "HOT_KEY_ROWS", 100)
+    assert_same_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), brute_force(rows, items))
+    assert looked_up["frequency"] == 2 * 7
+
+
 def test_empty_tables(spark):
     assert rows_of(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [])]
     assert rows_of(find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")]))) == []
