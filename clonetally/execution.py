@@ -18,6 +18,7 @@ from clonetally.sources.filesystem import Folder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 8_000_000
 
@@ -70,13 +71,58 @@ def _row_bytes(frame: DataFrame) -> Column:
     return size
 
 
+def materialize_measuring(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Like ``materialize``, and say whether the table is small enough to broadcast."""
+    stored, size = materialize_counting(frame, _row_bytes(frame))
+    return stored, size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Store and measure a join side; broadcast it only if it is small.
 
-    A larger side joins through a shuffle, where adaptive execution splits the hot keys.
+    A larger side joins through a plain shuffle. Where one key may hold much of the other side, use ``join_by_size``.
     """
-    stored, size = materialize_counting(frame, _row_bytes(frame))
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    stored, is_small = materialize_measuring(frame)
+    return F.broadcast(stored) if is_small else stored
+
+
+def may_hold_hot_key(n_rows: int) -> bool:
+    """Whether so many rows could overload one task if they all had the same key."""
+    return n_rows >= HOT_KEY_ROWS
+
+
+def _hot_rows(table: DataFrame, weight: str) -> DataFrame | None:
+    """The rows, if any, whose ``weight`` makes their key hot, ready to be broadcast.
+
+    The bar rises with the data, so that there are at most ``MAX_HOT_KEYS`` of them.
+    """
+    heavy, total = materialize_counting(table.filter(F.col(weight) >= HOT_KEY_ROWS), F.col(weight))
+    return broadcast_if_small(heavy.filter(F.col(weight) >= total / MAX_HOT_KEYS)) if total else None
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join to a table with a few rows per key, without shuffling hot keys.
+
+    A first pass counts the keys of ``rows``, null ones too. The rows of the few hot keys then meet a broadcast of
+    their part of the table, and only the others are shuffled.
+    """
+    keys, key = list(keys), F.struct(*keys)
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("rows_of_key"))
+    hot_keys = _hot_rows(counted.select(key.alias("hot_key"), "rows_of_key"), "rows_of_key")
+    if hot_keys is None:
+        return rows.join(table, keys, how)
+    is_hot = key == F.col("hot_key")
+    hot_table = broadcast_if_small(table.join(hot_keys, is_hot, "left_semi"))
+    others = rows.join(hot_keys, is_hot, "left_anti").join(table, keys, how)
+    return rows.join(hot_keys, is_hot, "left_semi").join(hot_table, keys, how).unionByName(others)
+
+
+def join_by_size(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Store and measure ``table``; join it as a broadcast if it is small, and else by ``join_skewed``."""
+    table, is_small = materialize_measuring(table)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_skewed(rows, table, keys, how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -85,14 +131,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str)
     The table's ``weight`` column, which is dropped, says how many rows carry each key, a null one included.
     If the table is too large to broadcast, its few heavy keys still are, and only other rows are shuffled.
     """
-    table, size = materialize_counting(table, _row_bytes(table))
+    table, is_small = materialize_measuring(table)
     table_keys = {key: f"table_{key}" for key in keys}
     table = table.withColumnsRenamed(table_keys)
     same_key = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
-    if size <= MAX_BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(table), same_key, "left")
+    hot = None if is_small else _hot_rows(table, weight)
+    if hot is None:
+        joined = rows.join(F.broadcast(table) if is_small else table, same_key, "left")
     else:
-        hot = broadcast_if_small(table.filter(F.col(weight) >= HOT_KEY_ROWS))
         others = rows.join(hot, same_key, "left_anti").join(table, same_key, "left")
         joined = rows.join(hot, same_key).unionByName(others)
     return joined.drop(weight, *table_keys.values())

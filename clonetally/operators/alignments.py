@@ -8,7 +8,7 @@ long as possible, and per base only at the end.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small
+from clonetally.execution import join_by_size
 from clonetally.functions.dna import BASES, letter_tests
 from clonetally.functions.structs import fields_of
 from clonetally.operators.constructs import usable_templates
@@ -151,8 +151,7 @@ def _with_barcode(placed: DataFrame, constructs: DataFrame, lengths: LengthRange
 
     edges = F.expr(f"struct({read_position('up_end')} AS before, {read_position('dn_start + 1')} AS after)")
     spanning = (
-        placed.filter("fault IS NULL")
-        .join(broadcast_if_small(designs), "construct")
+        join_by_size(placed.filter("fault IS NULL"), designs, ["construct"])
         .select("*", fields_of(edges))
         .withColumn("barcode", F.expr("upper(substr(seq, before + 1, after - before - 1))"))
     )

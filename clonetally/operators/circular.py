@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small
+from clonetally.execution import join_by_size
 from clonetally.functions.dna import reverse_complement
 from clonetally.functions.structs import fields_of
 
@@ -37,7 +37,7 @@ def reorient(reads: DataFrame, constructs: DataFrame) -> DataFrame:
             coalesce(concat(substr(strand, origin + 1), left(strand, origin)), seq) AS seq)
     """
     return (
-        reads.join(broadcast_if_small(anchors), "construct", "left")
+        join_by_size(reads, anchors, ["construct"], "left")
         .withColumn("forward_votes", _votes("seq"))
         .withColumn("flipped", F.when(undecided, reverse_complement("seq")))
         .withColumn("votes", F.when(undecided, _votes("flipped")).otherwise(F.col("forward_votes")))

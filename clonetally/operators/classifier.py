@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import join_by_size, materialize
 from clonetally.functions.dna import is_plain_dna
 from clonetally.operators.neighbours import leading_neighbours
 
@@ -23,7 +23,7 @@ def barcode_features(counts: DataFrame) -> DataFrame:
     total = pooled.agg(F.sum("n")).first()[0] or 1
     lengths = pooled.groupBy(F.length("barcode").alias("length")).agg((F.sum("n") / total).alias("length_share"))
     described = pooled.join(leaders, "barcode").withColumn("length", F.length("barcode"))
-    return described.join(broadcast_if_small(lengths), "length").select(
+    return join_by_size(described, lengths, ["length"]).select(
         "barcode",
         F.expr("ln(n) AS log_reads"),
         F.expr("ln(samples) AS log_samples"),

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import join_by_size, materialize
 from clonetally.functions.dna import has_length, is_plain_dna
 from clonetally.operators.records import length_aggregates
 from clonetally.params import LengthRange, as_cutoffs
@@ -61,8 +61,8 @@ def add_frequency(counts: DataFrame, pseudocount: float = 0, scope: Sequence[str
     Totals are aggregated and joined back; a window would send a whole sample to one task.
     """
     counts = materialize(counts.withColumn("n", F.col("n") + pseudocount))
-    totals = broadcast_if_small(counts.groupBy(*scope).agg(F.sum("n").alias("total")))
-    return counts.join(totals, list(scope)).selectExpr(*counts.columns, "total", "n / total AS freq")
+    totals = counts.groupBy(*scope).agg(F.sum("n").alias("total"))
+    return join_by_size(counts, totals, scope).selectExpr(*counts.columns, "total", "n / total AS freq")
 
 
 def apply_cutoff(frequencies: DataFrame, cutoff: int) -> DataFrame:
@@ -137,7 +137,7 @@ def rank_barcodes(counts: DataFrame) -> DataFrame:
             "sum(n * barcodes) OVER (PARTITION BY sample_id) AS total",
         )
     )
-    return numbered.join(broadcast_if_small(runs), run).selectExpr(
+    return join_by_size(numbered, runs, run).selectExpr(
         *counts.columns,
         "barcodes_before + (row_id - first_id + 1) AS abundance_rank",
         "(reads_before + n * (row_id - first_id + 1)) / total AS cumulative_share",

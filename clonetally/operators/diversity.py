@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import broadcast_if_small, join_by_size, materialize
 from clonetally.operators.counts import count_spectrum
 
 BARCODES_PER_BUCKET = 10_000
@@ -93,7 +93,7 @@ def downsample(
     )
     if target is None:
         target = sizes.selectExpr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY total))").first()[0] or 0
-    placed = counts.join(broadcast_if_small(sizes), "sample_id")
+    placed = join_by_size(counts, sizes, ["sample_id"])
     placed = placed.selectExpr("*", "pmod(xxhash64(barcode), n_buckets) AS bucket")
     buckets = placed.groupBy("sample_id", "bucket", F.least("total", F.lit(target)).alias("quota"))
     quotas = _share_quota(buckets.agg(F.sum("n").alias("n")), ["sample_id"], "bucket", seed).drop("n")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, look_up, materialize, materialize_counting
+from clonetally.execution import join_by_size, look_up, materialize, materialize_counting
 from clonetally.functions.dna import abundance_order
 from clonetally.operators.counts import PER_SAMPLE
 from clonetally.operators.forest import resolve_roots
@@ -32,7 +32,7 @@ def _join_trees(forest: DataFrame, links: DataFrame, scope: Sequence[str]) -> Da
     ends = between.selectExpr(*scope, "stack(2, barcode, other, other, NULL) AS (barcode, parent)")
     contracted = materialize(ends.groupBy("barcode", *scope).agg(F.min("parent").alias("parent")))
     moves = _join_trees(contracted, between, scope).selectExpr(*scope, "barcode AS root", "root AS new_root")
-    moved = rooted.join(broadcast_if_small(moves), ["root", *scope], "left")
+    moved = join_by_size(rooted, moves, ["root", *scope], "left")
     return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import materialize_counting
+from clonetally.execution import join_skewed, materialize_counting, may_hold_hot_key
 
 HOPS_PER_PASS = 3
 
 
-def _hop(rows: DataFrame, shortcuts: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _hop(rows: DataFrame, shortcuts: DataFrame, scope: Sequence[str], crowded: bool) -> DataFrame:
     """Move each row along its present ancestor's shortcut. An ancestor without one is a root."""
     moved = {
         "root": "if(rooted OR stride IS NULL, root, target)",
@@ -18,31 +18,35 @@ def _hop(rows: DataFrame, shortcuts: DataFrame, scope: Sequence[str]) -> DataFra
         "rooted": "rooted OR coalesce(reaches_root, true)",
     }
     # Rows that have arrived look up themselves, so that those of a large tree do not meet in one task.
-    return (
-        rows.selectExpr("*", "if(rooted, barcode, root) AS source")
-        .join(shortcuts, ["source", *scope], "left")
-        .selectExpr(*[f"{moved.get(name, name)} AS {name}" for name in rows.columns])
-    )
+    asking, keys = rows.selectExpr("*", "if(rooted, barcode, root) AS source"), ["source", *scope]
+    joined = join_skewed(asking, shortcuts, keys, "left") if crowded else asking.join(shortcuts, keys, "left")
+    return joined.selectExpr(*[f"{moved.get(name, name)} AS {name}" for name in rows.columns])
 
 
 def resolve_roots(nodes: DataFrame, scope: Sequence[str], max_depth: int | None = None) -> DataFrame:
     """Add ``root`` and ``depth`` to a stored forest of ``barcode`` and nullable ``parent``.
 
-    Every pass quadruples the distance covered and carries on only with the rows still under way, so a
-    chain of any length takes a logarithmic number of passes. With ``max_depth``, rows that lie deeper may
-    stop early: their ``depth`` then exceeds it and their ``root`` is just some ancestor.
+    Every pass at least doubles the distance covered and carries on only with the rows still under way, so a
+    chain of any length takes a logarithmic number of passes. While those rows are many, a pass is one hop in
+    which the descendants of a popular ancestor are not shuffled; once they are few, it is several plain hops.
+
+    With ``max_depth``, rows that lie deeper may stop early: their ``depth`` then exceeds it and their ``root``
+    is just some ancestor.
     """
     known = nodes.selectExpr(
         "*", "coalesce(parent, barcode) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS rooted"
     )
-    hops = HOPS_PER_PASS if max_depth is None else min(HOPS_PER_PASS, max_depth)
+    most_hops = HOPS_PER_PASS if max_depth is None else min(HOPS_PER_PASS, max_depth)
     arrived, climbing, reach = known.filter("rooted"), known.filter("NOT rooted"), 1
+    under_way = climbing.count()
     while True:
+        crowded = may_hold_hot_key(under_way)
         shortcuts = known.filter("parent IS NOT NULL").selectExpr(
             *scope, "barcode AS source", "root AS target", "depth AS stride", "rooted AS reaches_root"
         )
+        hops = min(most_hops, 1) if crowded else most_hops
         for _ in range(hops):
-            climbing = _hop(climbing, shortcuts, scope)
+            climbing = _hop(climbing, shortcuts, scope, crowded)
         reach *= hops + 1
         if max_depth is not None and reach > max_depth:
             return arrived.union(climbing).drop("rooted")

@@ -7,7 +7,7 @@ deletion with the equally long start or end of the counted barcode, and only suc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize, materialize_counting, tasks_for
+from clonetally.execution import join_by_size, materialize, materialize_counting, tasks_for
 from clonetally.operators.neighbours import deletion_keys
 from clonetally.params import require
 
@@ -41,8 +41,7 @@ def _near_matches(observed: DataFrame, library: DataFrame, max_edits: int) -> Da
     # As a generator, the distance is not computed a second time for the filter.
     distance = f"explode(array(levenshtein(observed, known, {max_edits}))) AS distance"
     return (
-        _piece_keys(probes, "observed")
-        .join(broadcast_if_small(_piece_keys(sized, "known")), "key")
+        join_by_size(_piece_keys(probes, "observed"), _piece_keys(sized, "known"), ["key"])
         .selectExpr("observed AS barcode", "known", distance)
         .filter("distance >= 0")
     )
@@ -72,11 +71,11 @@ def assign_to_library(counts: DataFrame, library: DataFrame, max_edits: int = 3)
 
 def library_counts(assigned: DataFrame) -> DataFrame:
     """Per sample and known barcode: its reads, the exact ones, and their share of all the sample's reads."""
-    totals = broadcast_if_small(assigned.groupBy("sample_id").agg(F.sum("n").alias("total")))
+    totals = assigned.groupBy("sample_id").agg(F.sum("n").alias("total"))
     return (
         assigned.filter("known IS NOT NULL")
         .groupBy("sample_id", "known")
         .agg(F.sum("n").alias("reads"), F.expr("sum(if(barcode = known, n, 0)) AS n_exact"))
-        .join(totals, "sample_id")
+        .transform(join_by_size, totals, ["sample_id"])
         .selectExpr("sample_id", "known AS barcode", "reads AS n", "n_exact", "total", "reads / total AS freq")
     )

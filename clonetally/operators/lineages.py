@@ -8,7 +8,7 @@ the statistics work on the observed counts and account for the zeros arithmetica
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import join_by_size, materialize
 from clonetally.operators.correction import apply_corrections, correct_barcodes, corrected_counts
 from clonetally.params import CorrectionParams
 
@@ -17,7 +17,7 @@ SERIES = ["experiment", "treatment", "replicate"]
 
 def with_register(rows: DataFrame, register: DataFrame, *columns: str) -> DataFrame:
     """Add register columns to rows, keeping the samples that have a value in all of them."""
-    return rows.join(broadcast_if_small(register.select("sample_id", *columns).dropna()), "sample_id")
+    return join_by_size(rows, register.select("sample_id", *columns).dropna(), ["sample_id"])
 
 
 def correct_pooled(counts: DataFrame, register: DataFrame, params: CorrectionParams = CorrectionParams()) -> DataFrame:
@@ -45,7 +45,7 @@ def trajectories(daily: DataFrame) -> DataFrame:
     return (
         daily.groupBy("barcode", *SERIES)
         .agg(by_day)
-        .join(broadcast_if_small(_day_totals(daily)), SERIES)
+        .transform(join_by_size, _day_totals(daily), SERIES)
         .selectExpr(*SERIES, "day_no", "barcode", f"{n} AS n", "total", f"{n} / total AS freq")
     )
 
@@ -65,7 +65,7 @@ def fit_fitness(daily: DataFrame) -> DataFrame:
     )
     constants = ["n_days", "mean_day", "day_spread", "mean_depth", "depth_slope"]
     lineages = (
-        daily.join(broadcast_if_small(series.filter("n_days > 1")), SERIES)
+        join_by_size(daily, series.filter("n_days > 1"), SERIES)
         .groupBy(*SERIES, "barcode")
         .agg(
             *[F.first(name).alias(name) for name in constants],
@@ -101,7 +101,7 @@ def enrichment(
         F.expr("max(n_stress) > 0 AND max(n_control) > 0 AS has_both"),
     )
     ratio = F.log2(stressed / controlled * F.col("depth_ratio"))
-    compared = counts.join(broadcast_if_small(depths.filter("has_both")), day)
+    compared = join_by_size(counts, depths.filter("has_both"), day)
     return compared.select(*counts.columns, ratio.alias("log2_ratio"))
 
 

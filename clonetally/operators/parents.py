@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clonetally.execution import broadcast_if_small, materialize, materialize_counting
+from clonetally.execution import broadcast_if_small, join_by_size, materialize, materialize_counting
 from clonetally.functions.count_tests import critical_mean
 from clonetally.functions.dna import abundance_order
 from clonetally.operators.forest import resolve_roots
@@ -113,8 +113,7 @@ def _settle_large(rare: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
         chains = marked.filter(stays).withColumnRenamed("parent", "found").withColumnRenamed("hope", "parent")
         ends = offered.filter(is_new).selectExpr(*scope, "barcode AS root", "true AS reached")
         frontier = (
-            resolve_roots(chains, scope)
-            .join(ends, ["root", *scope], "left")
+            join_by_size(resolve_roots(chains, scope), ends, ["root", *scope], "left")
             .withColumns({"parent": F.col("found"), "registered": F.expr("found IS NOT NULL OR reached IS NOT NULL")})
             .select(frontier.columns)
         )

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize, materialize_counting
+from clonetally.execution import join_by_size, materialize, materialize_counting
 from clonetally.functions.structs import fields_of
 
 GRID_SIZE = 512
@@ -89,7 +89,7 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
             pow(control_fitness - c[0], 2) + pow(stress_fitness - c[1], 2) AS distance,
             c[0] AS x_centre, c[1] AS y_centre, i + 1 AS group_no)))
     """
-    return points.join(broadcast_if_small(centres), "experiment").select("*", fields_of(F.expr(nearest)))
+    return join_by_size(points, centres, ["experiment"]).select("*", fields_of(F.expr(nearest)))
 
 
 def _cells(assigned: DataFrame) -> DataFrame:
@@ -123,7 +123,6 @@ def group_responses(points: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
         finished.append(proposals.filter("settled"))
         centres = proposals.filter("NOT settled")
         if n_searching and 0 < n_unsettled < n_searching:
-            unsettled = broadcast_if_small(centres.select("experiment"))
-            searching = materialize(searching.join(unsettled, "experiment", "left_semi"))
+            searching = materialize(join_by_size(searching, centres.select("experiment"), ["experiment"], "left_semi"))
         n_searching = n_unsettled
     return _assign(points, reduce(DataFrame.union, finished)).select(*points.columns, "group_no")

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small
+from clonetally.execution import join_by_size
 from clonetally.functions.structs import fields_of
 
 # Letters of each flank that form an anchor, and free bases on each side of the spacer.
@@ -61,7 +61,7 @@ def find_split_barcodes(reads: DataFrame, samples: DataFrame, spacer: str, half_
         f" + int(substr(seq, barcode_start + {width} + 1, length(dn)) != dn)"
     )
     return (
-        reads.join(broadcast_if_small(_patterns(samples, spacer, half_length)), "sample_id")
+        join_by_size(reads, _patterns(samples, spacer, half_length), ["sample_id"])
         .select("*", fields_of(start))
         .selectExpr("*", f"substr(seq, barcode_start + 1, {width}) AS barcode", f"{mismatches} AS mismatches")
         .drop("up", "dn", "pattern")

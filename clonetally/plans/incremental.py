@@ -8,7 +8,7 @@ nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize, materialize_counting
+from clonetally.execution import broadcast_if_small, join_by_size, materialize, materialize_counting
 from clonetally.operators.correction import correct_barcodes, corrected_counts
 from clonetally.operators.counts import apply_cutoff, sum_lines, usable_lines
 from clonetally.params import CorrectionParams
@@ -44,7 +44,7 @@ class CumulativeCounts:
             return
         touched, runs = deliveries.select("sample_id").distinct(), deliveries.select("run_id").distinct()
         added = (
-            lines.join(broadcast_if_small(runs), "run_id", "left_semi")
+            join_by_size(lines, runs, ["run_id"], "left_semi")
             .groupBy("sample_id", "barcode", "run_id")
             .agg(
                 F.sum("read_count").alias("n"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import join_by_size, materialize
 from clonetally.operators import alignments
 from clonetally.operators.circular import reorient
 from clonetally.operators.constructs import usable_templates
@@ -32,7 +32,7 @@ def circular_read_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Barcode counts per construct. Rotating first rejoins the barcodes that a read's start cut in two."""
     placed = _turned_reads(spark, data_dir).filter("rotation IS NOT NULL").withColumn("seq", F.upper("seq"))
     flanks = usable_templates(read_table(spark, data_dir, "constructs")).select("construct", "up", "dn")
-    found = find_barcodes(placed.join(broadcast_if_small(flanks), "construct"), both_strands=False)
+    found = find_barcodes(join_by_size(placed, flanks, ["construct"]), both_strands=False)
     return filter_by_length(found).groupBy("construct", "barcode").agg(F.count("*").alias("n"))
 
 

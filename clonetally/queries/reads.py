@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize
+from clonetally.execution import join_by_size, materialize
 from clonetally.operators import pairs, records
 from clonetally.operators.sketches import estimate_duplication
 from clonetally.queries.inputs import SOUND_READS_SQL, output_folder, sound_reads
@@ -124,8 +124,8 @@ MATE_AUDIT_SQL = r"""
 def list_mate_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places in paired samples' files where a mate is missing or the two read ids differ."""
     table = read_table(spark, data_dir, "fastq_records")
-    paired = broadcast_if_small(table.filter("mate = 2").select("sample_id").distinct())
-    return pairs.mate_faults(table.join(paired, "sample_id", "left_semi")).filter("fault IS NOT NULL")
+    paired = table.filter("mate = 2").select("sample_id").distinct()
+    return pairs.mate_faults(join_by_size(table, paired, ["sample_id"], "left_semi")).filter("fault IS NOT NULL")
 
 
 def merge_read_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

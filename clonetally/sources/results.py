@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clonetally.execution import broadcast_if_small, concurrently
+from clonetally.execution import concurrently, join_by_size
 from clonetally.sources.filesystem import Folder
 
 SAMPLE_FOLDER = "sample"
@@ -71,7 +71,7 @@ class Published:
         rows = reader.load(self.path, schema=in_files.add(SAMPLE_FOLDER, "string"))
         if not Folder(spark, self.path).has(LONG_IDS):
             return rows.withColumn("sample_id", _sample_of_folder()).select(schema.names)
-        named = rows.join(broadcast_if_small(spark.read.parquet(f"{self.path}/{LONG_IDS}")), SAMPLE_FOLDER, "left")
+        named = join_by_size(rows, spark.read.parquet(f"{self.path}/{LONG_IDS}"), [SAMPLE_FOLDER], "left")
         return named.withColumn("sample_id", F.coalesce("sample_id", _sample_of_folder())).select(schema.names)
 
 

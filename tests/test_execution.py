@@ -59,6 +59,31 @@ def test_hot_keys_are_not_shuffled_to_a_large_lookup_table(spark, monkeypatch):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 600
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_too_large_to_broadcast_finds_its_hot_keys_and_leaves_them_in_place(spark, monkeypatch, how):
+    spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(execution, "HOT_KEY_ROWS", 100)
+    known_unknown_or_null = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("id", known_unknown_or_null)
+    table = spark.range(2000).selectExpr("id AS key", "id + 1 AS next")
+    joined, plain = execution.join_by_size(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, plain.collect())
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 750
+
+
+def test_the_hottest_key_stays_in_place_when_heavy_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    for name, value in {"MAX_BROADCAST_BYTES": 1000, "HOT_KEY_ROWS": 1, "MAX_HOT_KEYS": 10}.items():
+        monkeypatch.setattr(execution, name, value)
+    rows = spark.range(0, 3000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    table = rows.groupBy("key").count()
+    for joined in execution.look_up(rows, table, ["key"], "count"), execution.join_by_size(rows, table, ["key"]):
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 3000 and max(sizes) <= 600
+
+
 def test_reads_are_searched_once_and_never_shuffled(spark, data_dir, capsys):
     plan = plan_of(extraction.match_flanks(spark, data_dir("built")), capsys)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange hashpartitioning" not in plan
