@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize, with_fixed_splits
+from clonetally.execution import broadcast_if_small, materialize, materialize_measuring, with_fixed_splits
 from clonetally.params import require
 from clonetally.sources.filesystem import literal_path, scanned_uri
 from clonetally.sources.sequence_files import without_trailing_blanks
@@ -87,13 +87,25 @@ def _straddling_records(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _with_first_line(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add each range's ``first_line``, keeping its lines together and in order.
+
+    A broadcast leaves them so. Ranges that are too many for one take a shuffle, whose sort is not stable.
+    """
+    range_key = ["file", "first_byte"]
+    starts, is_small = materialize_measuring(ranges.select(*range_key, "first_line"))
+    if is_small:
+        return lines.join(F.broadcast(starts), range_key)
+    shuffled = lines.withColumn("line_id", F.monotonically_increasing_id()).join(starts, range_key)
+    return shuffled.repartition(*range_key).sortWithinPartitions(*range_key, "line_id")
+
+
 def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = with_fixed_splits(_scan(spark, paths))
     first_line = "sum(n_lines) OVER (PARTITION BY file ORDER BY first_byte) - n_lines AS first_line"
     ranges = materialize(lines.mapInArrow(_measure_ranges, RANGE_SCHEMA).selectExpr("*", first_line))
-    placed = lines.join(broadcast_if_small(ranges.select("file", "first_byte", "first_line")), ["file", "first_byte"])
     build = partial(_build_records, keep_cut=False)
-    inner = placed.select("file", "first_line", "line").mapInArrow(build, RECORD_SCHEMA)
+    inner = _with_first_line(lines, ranges).select("file", "first_line", "line").mapInArrow(build, RECORD_SCHEMA)
     return inner.union(_straddling_records(ranges))
 
 

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from clonetally import execution
 from clonetally.operators.summaries import summarise_stat_lines
 from clonetally.sources import uploads
 from clonetally.sources.construct_files import read_construct_folder, set_anchors
@@ -43,6 +44,18 @@ def test_fastq_records_keep_their_place_however_the_file_is_split(spark, tmp_pat
     assert_same_rows(read, [(mate, no, *record) for mate in (1, 2) for no, record in enumerate(records, 1)])
 
 
+def test_fastq_lines_stay_in_order_when_the_ranges_are_too_many_to_broadcast(spark, tmp_path, monkeypatch, request):
+    settings, spill_after = spark.sparkContext._jsc.sc().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(spill_after, "101")
+    request.addfinalizer(lambda: settings.remove(spill_after))
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
+    records, path = [(f"@r{no}", "ACGT"[: no % 5], "IIII"[: no % 5]) for no in range(1, 601)], tmp_path / "a.fastq"
+    path.write_text("".join(f"{title}\n{seq}\n+\n{qual}\n" for title, seq, qual in records))
+    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "3001"}
+    read = records_of(session_with(spark, shuffling), path)
+    assert_same_rows(read, [(1, no, *record) for no, record in enumerate(records, 1)])
+
+
 @pytest.mark.parametrize("name, pack", [("a.fastq", bytes), ("a.fastq.gz", gzip.compress)])
 @pytest.mark.parametrize("damaged", [b"@b\nAC\n-\nII\n", b"@b\nAC\n+\n", b"\n", b"@b\nA\xff\n+\nII\n"])
 def test_a_malformed_fastq_record_fails_the_job(spark, tmp_path, damaged, name, pack):
