@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small
+from clonetally.execution import join_by_size
 from clonetally.functions.structs import fields_of
 from clonetally.sources.filesystem import file_size
 
@@ -44,7 +44,7 @@ def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 
 def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("document"), document_key().alias("key"))
-    return keyed.join(broadcast_if_small(keys.select("key")), "key", how).select("document.*")
+    return join_by_size(keyed, keys.select("key"), ["key"], how).select("document.*")
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:

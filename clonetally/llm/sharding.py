@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import look_up, materialize
+from clonetally.execution import join_skewed, look_up, materialize
 from clonetally.llm.corpus import whole_text
 from clonetally.llm.ordering import total_before
 
@@ -94,11 +94,14 @@ def shard_manifest(docs: DataFrame, shards: int = 16, together: Column | str = "
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, together: Column | str = "text") -> DataFrame:
-    """Add the ``shard`` and ``slot`` of ``shard_manifest`` to every row. The texts are shuffled once."""
+    """Add the ``shard`` and ``slot`` of ``shard_manifest`` to every row.
+
+    The texts are shuffled once. A much repeated row is sent to its places, so that no task writes all its copies.
+    """
     places = _place_rows(docs, shards, together)
     document = F.struct("*").dropFields("shard", "slot").alias("document")
     distinct = docs.select(*_row_key(), document).dropDuplicates(ROW_KEY)
-    return distinct.join(places, ROW_KEY).select("document.*", "shard", "slot")
+    return join_skewed(places, distinct, ROW_KEY).select("document.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

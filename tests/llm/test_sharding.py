@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clonetally import execution
 from clonetally.llm.sharding import schedule, shard_documents, shard_manifest, write_shards
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, session_with
 from tests.llm.texts import documents, numbered, odd_rows, prose
 from tests.models import grouped
 
@@ -68,6 +69,18 @@ def test_groups_ties_and_odd_rows(spark, tmp_path):
     assert slots == list(range(sum(row[2] == 3 for row in placed)))
 
 
+def test_the_copies_of_a_much_repeated_row_are_written_by_several_tasks(spark, monkeypatch):
+    spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    monkeypatch.setattr(execution, "HOT_KEY_ROWS", 100)
+    rows = [*[(None, "again")] * 300, *numbered(map(str, range(100)))]
+    sharded = shard_documents(documents(spark, rows), shards=3)
+    placed = rows_of(sharded.select("doc_id", "text", "shard", "slot", F.spark_partition_id()))
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+    assert_scheduled([row[1:4] for row in placed], 3)
+    assert max(Counter(row[4] for row in placed).values()) < 150
+
+
 def test_other_groups_and_an_empty_table(spark):
     docs = documents(spark, numbered(["aaa", "b", "c", "dd"]))
     by_parity = shard_manifest(docs, shards=3, together=F.col("doc_id") % 2)
