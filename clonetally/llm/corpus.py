@@ -14,7 +14,11 @@ ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, source), ``benchmark`` (item_id, text) or ``labels`` (doc_id, quality, toxic)."""
+    """A table of a corpus folder.
+
+    They are ``documents`` (doc_id, text, source), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic),
+    ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, html).
+    """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -7,10 +7,12 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import scratch_path
+from clonetally.execution import materialize, scratch_path
 from clonetally.llm import pseudonyms, secret_scan
 from clonetally.llm.corpus import held_out, labelled_sample, read_documents, read_table, training_labels
 from clonetally.llm.decontamination import find_contamination
+from clonetally.llm.jaccard_join import JaccardJoin, jaccard_components
+from clonetally.llm.lexical_search import Ranking, build_index, search
 from clonetally.llm.line_quality import COUNTS, apply_quality_rules, fit_line_model, label_all_lines
 from clonetally.llm.mixing import mix_sources
 from clonetally.llm.quality_classifier import MIN_QUALITY, fit_quality_model, score_quality
@@ -18,6 +20,7 @@ from clonetally.llm.sharding import shard_manifest
 from clonetally.llm.simhash import group_near_duplicates
 from clonetally.llm.token_files import read_token_files, write_token_files
 from clonetally.llm.toxicity import fit_toxicity_model, score_toxicity
+from clonetally.llm.whitening import exact_deviation, fit_whitening, on_grid, whiten
 
 KEY_SETTING = "spark.clonetally.pseudonym.secret"
 PUBLIC_KEY = "not a secret"
@@ -36,11 +39,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-WORDS_SQL = rf"""
-    regexp_extract_all(
-        translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
-        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')
-"""
+LOWER_TEXT_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+WORDS_SQL = rf"regexp_extract_all({LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 BENCHMARK_OVERLAP_SQL = f"""
     WITH docs AS (SELECT doc_id, {WORDS_SQL} AS words FROM documents),
     items AS (SELECT item_id::TEXT AS item, {WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
@@ -142,3 +142,64 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         warnings.warn(f"{KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
     replaced = pseudonyms.pseudonymise(read_documents(spark, data_dir), key or PUBLIC_KEY)
     return replaced.selectExpr("doc_id", "text", "bigint(size(pii_kinds)) AS n_replaced", "pii_kinds")
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that BM25 ranks highest for each ``benchmark`` item."""
+    items = read_table(spark, data_dir, "benchmark")
+    index = build_index(read_documents(spark, data_dir), for_queries=items)
+    return search(index, items, Ranking(top=50, k1_percent=200, b_percent=50))
+
+
+BEST_MATCHING_DOCUMENTS_SQL = f"""
+    WITH docs AS (SELECT doc_id, {WORDS_SQL} AS words, len(words) AS n FROM documents WHERE n > 0),
+    corpus AS (SELECT count(*) AS n_docs, sum(n)::BIGINT AS n_terms FROM docs),
+    postings AS (SELECT *, count(*) AS tf FROM (SELECT doc_id, n, unnest(words) AS term FROM docs) GROUP BY ALL),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * any_value(n_docs) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM postings, corpus GROUP BY term),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(weight * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms))))::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, unnest({WORDS_SQL}) AS term FROM benchmark)
+        JOIN postings USING (term) JOIN weights USING (term), corpus GROUP BY ALL)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and the smallest id that links of 85% similarity lead to."""
+    return jaccard_components(read_documents(spark, data_dir), JaccardJoin(shingle_words=4, percent=85))
+
+
+SIMILAR_DOCUMENT_GROUPS_SQL = rf"""
+    WITH RECURSIVE sets AS (
+        SELECT doc_id, list_distinct([array_to_string(words[i:i + 3], ' ')
+                                      FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0]) AS shingles
+        FROM (SELECT doc_id, regexp_extract_all({LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents)),
+    postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other_id FROM postings a JOIN postings b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS origin FROM sets
+        UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id) WHERE origin < other_id)
+    SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id
+    FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding on its four leading components, fitted on the distinct points of a grid of 256 steps."""
+    points = materialize(on_grid(read_table(spark, data_dir, "embeddings"), steps=256))
+    distinct = materialize(points.select("point").distinct())
+    model = fit_whitening(distinct, "point", n_components=4)
+    figures = F.arrays_zip("whitened", F.lit(model.explained.tolist()).cast("array<double>").alias("explained"))
+    return (
+        whiten(points, "point", model)
+        .select("vec_id", exact_deviation(distinct).alias("deviation"), figures.alias("figures"))
+        .selectExpr("vec_id", "deviation", "posexplode(figures) AS (place, figure)")
+        .selectExpr("vec_id", "place + 1 AS component", f"{model.n}L AS n", "deviation", "figure.*")
+        .withColumn("identity_error", F.lit(model.identity_error))
+    )
