@@ -1,18 +1,28 @@
 """Counting against a known library of barcodes, tolerating up to three edits.
 
-Of a library barcode's first and last half, one then has at most one edit. So that half shares a one-letter
-deletion with the equally long start or end of the counted barcode, and only such pairs need to be measured.
+Wherever a library barcode is cut in two, one part then has at most one edit. So that part shares a one-letter deletion
+with the equally long start or end of the counted barcode, and only such pairs need to be measured.
+
+Each barcode is cut where both parts are rare in the library: midway between the longest start and the longest end
+that it shares with a crowd. A constant stretch thus goes with half of the varying letters. If the two meet, as in a
+library of all combinations of two tags, the parts are made to overlap. Then either one of them has at most one edit,
+or the two outer ends both have, and those ends together form a third piece.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import join_by_size, materialize, materialize_counting, tasks_for
+from clonetally.execution import join_by_size, look_up, materialize, materialize_counting, tasks_for
 from clonetally.operators.neighbours import deletion_keys
 from clonetally.params import require
 
-# Shorter pieces than halves find the same pairs and a few more, so very long barcodes need no longer ones.
-LONGEST_PIECE = 32
+# A start or an end is common if this many library barcodes have it.
+CROWD = 8
+# Crowds reach a little further or less far by chance, so fewer letters than this change no cut.
+SLACK = 4
+# Shorter pieces find the same pairs and a few more, so long barcodes need no more rare letters or longer outer ends.
+MOST_RARE_LETTERS = 24
+LONGEST_OUTER_END = 16
 
 
 def verified_library(verdicts: DataFrame) -> DataFrame:
@@ -21,32 +31,70 @@ def verified_library(verdicts: DataFrame) -> DataFrame:
     return agreed.filter("is_real").select("barcode")
 
 
-def _piece_size(length: str) -> str:
-    return f"int(least(greatest({length}, 0) div 2, {LONGEST_PIECE}))"
+def _common_ends(library: DataFrame) -> DataFrame:
+    """Each barcode with the letters in its longest ``common_start`` and ``common_end``; beyond 128 to within 2%."""
+    sizes = "filter(sequence(0, length(barcode)), size -> size % shiftleft(1, int(log2(greatest(size, 64))) - 6) = 0)"
+    ends = (
+        library.selectExpr("barcode", f"explode({sizes}) AS size")
+        .selectExpr("*", "posexplode(array(left(barcode, size), right(barcode, size))) AS (side, letters)")
+        .selectExpr("barcode", "size", "side", "xxhash64(side, letters) AS end")
+    )
+    crowds = ends.groupBy("end").count().filter(F.col("count") >= CROWD).withColumn("is_common", F.lit(True))
+    longest = "max(if(is_common AND side = {}, size, 0)) AS common_{}"
+    figures = (F.expr(longest.format(side, name)) for side, name in enumerate(["start", "end"]))
+    return look_up(ends, crowds, ["end"], "count").groupBy("barcode").agg(*figures)
+
+
+def choose_pieces(library: DataFrame) -> DataFrame:
+    """Each barcode's two or three pieces, as the numbers of letters that they take from ``head`` and ``tail``."""
+    lean = "common_start - common_end"
+    pieces = f"""
+        stack(3, true, least(cut + lap, common_start + {MOST_RARE_LETTERS}), 0,
+                 true, 0, least(length - cut + lap, common_end + {MOST_RARE_LETTERS}),
+                 lap > 0, least(cut - lap, {LONGEST_OUTER_END}), least(length - cut - lap, {LONGEST_OUTER_END})
+        ) AS (is_needed, head, tail)
+    """
+    return (
+        _common_ends(library)
+        .withColumn("length", F.length("barcode"))
+        .selectExpr("*", f"int(length div 2 + if(abs({lean}) < {SLACK}, 0, ({lean}) div 2)) AS cut")
+        .selectExpr("*", f"length - common_start - common_end < {SLACK} AS is_crowded")
+        .selectExpr("*", "if(is_crowded, int(least(cut, length - cut) div 3), 0) AS lap")
+        .selectExpr("barcode", pieces)
+        .filter("is_needed")
+        .drop("is_needed")
+    )
 
 
-def _piece_keys(barcodes: DataFrame, name: str) -> DataFrame:
-    """Each barcode, as ``name``, with a hash of every deletion key of its first and its last ``size`` letters."""
-    ends = "posexplode(array(left(barcode, size), right(barcode, size))) AS (side, barcode)"
-    keys = deletion_keys(barcodes.selectExpr(f"barcode AS {name}", "size", ends))
-    return keys.select(name, F.xxhash64("size", "side", "key").alias("key"))
+def _piece_keys(pieces: DataFrame, name: str) -> DataFrame:
+    """Each barcode, as ``name``, with a hash for every deletion key of a piece's head with every one of its tail."""
+    heads = deletion_keys(pieces.selectExpr(f"barcode AS {name}", "head", "tail", "left(barcode, head) AS barcode"))
+    tails = heads.selectExpr(name, "xxhash64(head, tail, key) AS head_key", f"right({name}, tail) AS barcode")
+    return deletion_keys(tails).select(name, F.xxhash64("head_key", "key").alias("key"))
 
 
-def _near_matches(observed: DataFrame, library: DataFrame, max_edits: int) -> DataFrame:
-    """Rows of a ``barcode``, a ``known`` one within the limit and their ``distance``, some more than once."""
-    sized = library.selectExpr("barcode", f"{_piece_size('length(barcode)')} AS size")
-    sizes = ", ".join(_piece_size(f"length(barcode) {sign} {max_edits}") for sign in "-+")
-    probes = observed.selectExpr("barcode", f"explode(sequence({sizes})) AS size")
-    probes = probes.join(F.broadcast(sized.select("size").distinct()), "size", "left_semi")
-    # As a generator, the distance is not computed a second time for the filter.
-    distance = f"explode(array(levenshtein(observed, known, {max_edits}))) AS distance"
+def candidate_pairs(observed: DataFrame, library: DataFrame, max_edits: int = 3) -> DataFrame:
+    """Once each, the pairs of an ``observed`` and a ``known`` barcode that share a key of the latter's pieces."""
+    pieces = materialize(choose_pieces(library))
+    lengths = f"explode(sequence(length(barcode) - {max_edits:d}, length(barcode) + {max_edits:d})) AS length"
+    layouts = pieces.selectExpr(lengths, "head", "tail").distinct()
+    probes = join_by_size(observed.withColumn("length", F.length("barcode")), layouts, ["length"])
     return (
-        join_by_size(_piece_keys(probes, "observed"), _piece_keys(sized, "known"), ["key"])
-        .selectExpr("observed AS barcode", "known", distance)
-        .filter("distance >= 0")
+        join_by_size(_piece_keys(probes, "observed"), _piece_keys(pieces, "known"), ["key"])
+        .filter(f"abs(length(observed) - length(known)) <= {max_edits:d}")
+        .select("observed", "known")
+        .distinct()
     )
 
 
+def _near_matches(observed: DataFrame, library: DataFrame, max_edits: int) -> DataFrame:
+    """Rows of a ``barcode``, a ``known`` one within the limit and their ``distance``."""
+    # As a generator, the distance is neither computed again for the filter nor moved before the pairs are distinct.
+    distance = f"explode(array(levenshtein(observed, known, {max_edits}))) AS distance"
+    measured = candidate_pairs(observed, library, max_edits).selectExpr("observed AS barcode", "known", distance)
+    return measured.filter("distance >= 0")
+
+
 def assign_to_library(counts: DataFrame, library: DataFrame, max_edits: int = 3) -> DataFrame:
     """Add each barcode's one nearest ``known`` barcode, or else the ``reason``: ``tied`` or ``unmatched``.
 
