@@ -6,15 +6,15 @@ executors, can be read column by column, and tells the optimizer its true size.
 
 import math
 import tempfile
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.sources.filesystem import Folder
+from clonetally.sources.filesystem import TemporaryFolder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
@@ -23,8 +23,29 @@ MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 8_000_000
 
 
+class Scratch:
+    """Notes the scratch folders that this thread makes within a ``with`` block, so that they can go early."""
+
+    current: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = self.current.set(self._folders)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.current.reset(self._outer)
+
+    def release(self) -> None:
+        """Remove those folders. Whatever was computed from their tables must have been stored by now."""
+        while self._folders:
+            self._folders.pop().remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the folder that all executors share. What is put there lasts until the application ends."""
+    """A new path in the folder that all executors share. It lasts until the application ends; see ``Scratch``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -32,8 +53,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="clonetally-"))
         root = context.getCheckpointDir()
-    folder = Folder(spark, f"{root.rstrip('/')}/clonetally/{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, f"{root.rstrip('/')}/clonetally")
+    Scratch.current.get([]).append(folder)
     return f"{folder.path}/{label}"
 
 
@@ -51,15 +72,6 @@ def materialize_counting(frame: DataFrame, amount: Column | int = 1) -> tuple[Da
     return stored, seen.get["total"] or 0
 
 
-def with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """A file scan whose every run reads the same byte ranges, without storing anything.
-
-    Spark otherwise chooses the ranges anew for each action, from the settings and the number of executors.
-    """
-    session = scan.sparkSession
-    return DataFrame(session._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), session)
-
-
 def _row_bytes(frame: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
     size = F.lit(16 * len(frame.columns))

@@ -11,9 +11,9 @@ PASS = "pass"
 PRINTABLE = r"\A[!-~]*\z"
 
 
-def record_verdict() -> Column:
-    """``sound``, or the first thing that makes the record unusable."""
-    seq, qual = F.col("seq"), F.col("qual")
+def record_verdict(suffix: str = "") -> Column:
+    """``sound``, or the first thing that makes the record unusable. Its columns' names may have a ``suffix``."""
+    seq, qual = F.col(f"seq{suffix}"), F.col(f"qual{suffix}")
     return (
         F.when(seq.isNull() | qual.isNull(), "missing")
         .when(F.length(seq) != F.length(qual), "unequal_length")

@@ -5,14 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clonetally.functions.dna import reverse_complement
+from clonetally.functions.mate_merge import merged_mates
 from clonetally.functions.mate_overlap import MATE_TEXTS, REPAIRED_TEXTS, mate_overlap
-from clonetally.functions.quality import PASS
+from clonetally.functions.quality import PASS, SOUND, record_verdict
 from clonetally.functions.structs import fields_of
-from clonetally.operators.records import judge_quality, sound_records
+from clonetally.operators.records import sound_records
 from clonetally.params import MergeParams, QualityParams
 
+MATES = (1, 2)
 PAIR_KEY = ["sample_id", "record_no"]
+# Where mates lie side by side, these columns end in their number; and what the columns are called in a record.
+MATE_COLUMNS = {"file": "file_path", "title": "title", "seq": "seq", "qual": "qual", "verdict": "verdict"}
+PAIR_COLUMNS = [f"{name}{mate}" for mate in MATES for name in MATE_COLUMNS]
+PAIR_SCHEMA = "sample_id string, record_no bigint, " + ", ".join(f"{name} string" for name in PAIR_COLUMNS)
+PAIRS_PER_CHUNK = 2**18
 
 
 def pair_mates(records: DataFrame, columns: Sequence[str] = ("seq", "qual"), how: str = "inner") -> DataFrame:
@@ -28,6 +34,47 @@ def pair_mates(records: DataFrame, columns: Sequence[str] = ("seq", "qual"), how
     return mate(1).join(mate(2), PAIR_KEY, how)
 
 
+def side_by_side(records: DataFrame) -> DataFrame:
+    """One row per place in a sample's files, with the ``file``, ``title``, ``seq`` and ``qual`` of both mates.
+
+    The one shuffle moves chunks of consecutive records. So a large sample is spread evenly, and yet each task ends
+    up with long runs of few samples, which it can write as they are.
+    """
+    fields = {name: column for name, column in MATE_COLUMNS.items() if name != "verdict"}
+    content = F.struct(*fields.values())
+    return (
+        records.withColumn("chunk", F.expr(f"record_no div {PAIRS_PER_CHUNK}"))
+        .repartition("sample_id", "chunk")
+        .groupBy("sample_id", "chunk", "record_no")
+        .agg(*(F.max(F.when(F.col("mate") == mate, content)).alias(f"mate{mate}") for mate in MATES))
+        .selectExpr(*PAIR_KEY, *(f"mate{mate}.{fields[name]} AS {name}{mate}" for mate in MATES for name in fields))
+    )
+
+
+def judge_mates(pairs: DataFrame) -> DataFrame:
+    """Add the ``verdict`` of each mate that is present in rows that hold them side by side."""
+    verdicts = {f"verdict{mate}": F.when(F.isnotnull(f"file{mate}"), record_verdict(str(mate))) for mate in MATES}
+    return pairs.withColumns(verdicts).select(*PAIR_KEY, *PAIR_COLUMNS)
+
+
+def as_record(pairs: DataFrame, mate: int) -> DataFrame:
+    """Give one of the mates that lie side by side the column names of a record. It may be absent."""
+    names = {f"{name}{mate}": column for name, column in MATE_COLUMNS.items()}
+    return pairs.withColumnsRenamed(names).withColumn("mate", F.lit(mate))
+
+
+def pair_counters(judged: DataFrame) -> DataFrame:
+    """Per sample of ``judge_mates``: its whole pairs, the sound ones, its lone mates and its unsound records."""
+    counters = (
+        "count(verdict1, verdict2) AS n_pairs",
+        f"count_if(verdict1 = '{SOUND}' AND verdict2 = '{SOUND}') AS sound_pairs",
+        "count_if(verdict2 IS NULL) AS only_mate1",
+        "count_if(verdict1 IS NULL) AS only_mate2",
+        *(f"count_if(verdict{mate} != '{SOUND}') AS unsound_mate{mate}" for mate in MATES),
+    )
+    return judged.groupBy("sample_id").agg(*map(F.expr, counters))
+
+
 def sound_pairs(records: DataFrame) -> DataFrame:
     """The pairs whose mates are both sound, in upper case."""
     return pair_mates(sound_records(records).withColumn("seq", F.upper("seq")))
@@ -53,20 +100,18 @@ def overlap_pairs(pairs: DataFrame, params: MergeParams = MergeParams()) -> Data
 
 
 def merge_pairs(
-    pairs: DataFrame, params: MergeParams = MergeParams(), quality: QualityParams = QualityParams()
+    pairs: DataFrame,
+    params: MergeParams = MergeParams(),
+    quality: QualityParams = QualityParams(),
+    sum_cycles: bool = False,
 ) -> DataFrame:
     """Join overlapping mates into one read, ``seq`` and ``qual``, and give it a quality ``verdict``.
 
-    The read is cleaned mate 1, continued by the part of mate 2 that reaches beyond it. Pairs without an
-    overlap stay, with nulls, so that reports can count them.
+    The read is cleaned mate 1, continued by the part of mate 2 that reaches beyond it. The figures of
+    ``overlap_pairs`` are added. Pairs without an overlap stay, with nulls, so that reports can count them.
+    With ``sum_cycles``, the same pass leaves the ``cycle_sums`` that ``merge_quality`` reports.
     """
-    beyond = F.col("insert_size") - F.octet_length("seq1")
-    merged = {
-        "seq": F.concat("seq1", reverse_complement(F.left("seq2", beyond))),
-        "qual": F.concat("qual1", F.reverse(F.left("qual2", beyond))),
-    }
-    read = fields_of(F.struct(*[value.alias(name) for name, value in merged.items()]))
-    return judge_quality(overlap_pairs(pairs, params).select("*", read).drop(*MATE_TEXTS), quality)
+    return pairs.select("*", fields_of(merged_mates(params, quality, sum_cycles))).drop(*MATE_TEXTS)
 
 
 def passing(merged: DataFrame) -> DataFrame:

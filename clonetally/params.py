@@ -98,6 +98,7 @@ class RunParams:
 
     To keep barcodes seen only once, set both ``cutoffs`` and ``correction.min_centroid`` to 1.
     Merged pairs always pass the quality filter; single-end reads only with ``filter_single_reads``.
+    ``export_reads`` also publishes the merged reads and the barcodes as sequence files, packed with ``gzip_exports``.
     """
 
     paired: bool = True
@@ -106,6 +107,8 @@ class RunParams:
     trim_poly_g: bool = False
     filter_single_reads: bool = False
     plain_bases_only: bool = False
+    export_reads: bool = False
+    gzip_exports: bool = False
     merge: MergeParams = MergeParams()
     quality: QualityParams = QualityParams()
     search: SearchParams = SearchParams()

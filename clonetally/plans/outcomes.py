@@ -7,69 +7,105 @@ Statistics, reports, the quarantine and the counts all derive from those rows, s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.functions.mate_overlap import MATE_TEXTS
 from clonetally.functions.quality import PASS, SOUND, quality_verdict
-from clonetally.operators.extraction import extraction_counters, find_barcodes, flank_errors
-from clonetally.operators.merge_quality import cycle_sums, with_quality
-from clonetally.operators.pairs import PAIR_KEY, insert_sizes, merge_counters, merge_pairs, pair_mates
+from clonetally.operators.counts import filter_by_length
+from clonetally.operators.extraction import extraction_counters, find_barcodes, flank_errors, matched
+from clonetally.operators.merge_quality import with_quality
+from clonetally.operators.pairs import MATES, PAIR_KEY, as_record, insert_sizes, merge_counters, merge_pairs, pair_mates
 from clonetally.operators.records import judge_records, read_stats, trim_poly_g
 from clonetally.operators.samples import sample_flanks
 from clonetally.operators.split_barcodes import find_split_barcodes
-from clonetally.params import RunParams
-from clonetally.sources.results import Output, sample_report
+from clonetally.params import LengthRange, RunParams
+from clonetally.sources.results import Output, fasta_file, fastq_file, sample_report
 
+SCREENED = ["seq", "qual", "source", "read_id"]
 
-def _screen(records: DataFrame) -> DataFrame:
-    """Blank out unsound records and upper-case the rest. ``source`` keeps what the reports need of each."""
+
+def _screen(judged: DataFrame, cut_poly_g: bool = False) -> DataFrame:
+    """Blank out unsound records and upper-case the rest. ``source`` keeps what the reports need of each.
+
+    The ``read_id`` is the title's first word, or else the record's number.
+    """
     sound = f"verdict = '{SOUND}'"
-    return judge_records(records).selectExpr(
-        "sample_id",
-        "record_no",
-        "mate",
-        f"if({sound}, upper(seq), NULL) AS seq",
-        f"if({sound}, qual, NULL) AS qual",
-        f"struct(mate, file_path, verdict, octet_length(seq) AS length,"
-        f" if({sound}, NULL, struct(title, seq, qual)) AS content) AS source",
-    )
+    content = f"if({sound}, NULL, struct(title, seq, qual)) AS content"
+    source = f"struct(mate, file_path, verdict, octet_length(seq) AS length, {content})"
+    columns = {
+        "seq": f"if({sound}, upper(seq), NULL)",
+        "qual": f"if({sound}, qual, NULL)",
+        "source": f"if(verdict IS NULL, NULL, {source})",
+        "read_id": r"coalesce(nullif(regexp_extract(title, r'\A@?([^ \t\r\n]*)'), ''), string(record_no))",
+    }
+    reads = judged.withColumns({name: F.expr(value) for name, value in columns.items()})
+    reads = reads.drop("file_path", "title", "verdict")
+    return trim_poly_g(reads).drop("trimmed_bases") if cut_poly_g else reads
+
+
+def _search(reads: DataFrame, flanks: DataFrame, params: RunParams, *details: str) -> DataFrame:
+    """The outcomes of reads with a quality ``verdict``. They keep more than barcodes only for an export."""
+    passes = F.col("verdict") == PASS
+    reads = reads.withColumns({name: F.when(passes, F.col(name)) for name in ("seq", "qual", "read_id")})
+    reads = reads if params.export_reads else reads.drop("qual")
+    found = ["octet_length(seq) AS read_length", "barcode", "strand", "up_errors", "dn_errors"]
+    if params.export_reads:
+        found += ["read_id", "barcode_qual", *(["seq", "qual"] if params.paired else [])]
+    return find_barcodes(reads.join(flanks, "sample_id"), params.search).selectExpr(*PAIR_KEY, *details, *found)
+
+
+def _merge_and_search(pairs: DataFrame, flanks: DataFrame, params: RunParams) -> DataFrame:
+    merged = merge_pairs(pairs.withColumnRenamed("read_id1", "read_id"), params.merge, params.quality, sum_cycles=True)
+    details = [
+        "array_compact(array(source1, source2)) AS sources",
+        f"source1.verdict = '{SOUND}' AND source2.verdict = '{SOUND}' AS is_pair",
+        *("cycle_sums", "verdict", "insert_size", "trimmed_bases", "repaired_bases"),
+    ]
+    return _search(merged, flanks, params, *details)
 
 
 def search_outcomes(records: DataFrame, samples: DataFrame, params: RunParams) -> DataFrame:
     """Outcomes of the flank search in the reads of ``samples``; ``read_length`` is null if none was made."""
     flanks = sample_flanks(samples)
-    reads = _screen(records.join(flanks, "sample_id", "left_semi"))
-    if params.trim_poly_g:
-        reads = trim_poly_g(reads)
+    reads = _screen(judge_records(records.join(flanks, "sample_id", "left_semi")), params.trim_poly_g)
     if params.paired:
-        pairs = pair_mates(reads, ["seq", "qual", "source"], "full")
-        is_pair = F.expr(f"source1.verdict = '{SOUND}' AND source2.verdict = '{SOUND}'")
-        pairs = pairs.withColumns({"is_pair": is_pair, "mates": F.when(is_pair, F.struct(*MATE_TEXTS))})
-        passed = [F.when(F.col("verdict") == PASS, F.col(name)) for name in ("seq", "qual")]
-        sums = cycle_sums(*(F.col("mates")[name] for name in MATE_TEXTS), *passed)
-        reads = merge_pairs(pairs, params.merge, params.quality).withColumn("cycle_sums", sums).drop("mates")
-        details = [
-            "array_compact(array(source1, source2)) AS sources",
-            "is_pair",
-            "cycle_sums",
-            "verdict",
-            "insert_size",
-            "trimmed_bases",
-            "repaired_bases",
-        ]
-    else:
-        verdict = quality_verdict(params.quality) if params.filter_single_reads else F.lit(PASS)
-        reads, details = reads.filter("mate = 1").withColumn("verdict", verdict), ["array(source) AS sources"]
-    reads = reads.withColumn("seq", F.expr(f"if(verdict = '{PASS}', seq, NULL)")).drop("qual")
-    searched = find_barcodes(reads.join(flanks, "sample_id"), params.search)
-    found = ["octet_length(seq) AS read_length", "barcode", "strand", "up_errors", "dn_errors"]
-    return searched.selectExpr(*PAIR_KEY, *details, *found)
+        return _merge_and_search(pair_mates(reads, SCREENED, "full"), flanks, params)
+    verdict = quality_verdict(params.quality) if params.filter_single_reads else F.lit(PASS)
+    return _search(reads.filter("mate = 1").withColumn("verdict", verdict), flanks, params, "array(source) AS sources")
+
+
+def pair_outcomes(pairs: DataFrame, samples: DataFrame, params: RunParams) -> DataFrame:
+    """The ``search_outcomes`` of a paired run, from judged mates that lie side by side and so need no shuffle."""
+    flanks = sample_flanks(samples)
+    pairs = pairs.join(flanks, "sample_id", "left_semi")
+    for mate in MATES:
+        screened = _screen(as_record(pairs, mate), params.trim_poly_g)
+        pairs = screened.withColumnsRenamed({name: f"{name}{mate}" for name in SCREENED})
+    return _merge_and_search(pairs, flanks, params)
 
 
 def pattern_outcomes(records: DataFrame, samples: DataFrame, spacer: str) -> DataFrame:
     """Outcomes of the search for split barcodes in the first reads of ``samples``."""
-    found = find_split_barcodes(_screen(records.filter("mate = 1")), samples, spacer)
+    found = find_split_barcodes(_screen(judge_records(records.filter("mate = 1"))), samples, spacer)
     return found.selectExpr(*PAIR_KEY, "array(source) AS sources", "barcode", "barcode_start", "mismatches")
 
 
+def sequence_exports(outcomes: DataFrame, lengths: LengthRange, gzip: bool) -> dict[str, Output]:
+    """A run's sequences for other tools: any merged reads and the barcodes as FASTQ, those of valid length as FASTA."""
+    name, barcodes = F.expr("concat(read_id, ' record_no=', record_no)"), matched(outcomes)
+    as_reads = barcodes.withColumns({"seq": F.col("barcode"), "qual": F.col("barcode_qual")})
+    exports = {
+        "barcodes": fastq_file(as_reads, name, gzip=gzip),
+        "barcodes_filtered": fasta_file(filter_by_length(barcodes, lengths), name, "barcode", gzip),
+    }
+    if "seq" in outcomes.columns:
+        exports["merged_reads"] = fastq_file(outcomes.filter("seq IS NOT NULL"), name, gzip=gzip)
+    return exports
+
+
+def split_export_names(records: DataFrame) -> DataFrame:
+    """Replace the ``name`` of exported records by the ``read_id`` and ``record_no`` that it holds."""
+    parts = {"read_id": "substring_index(name, ' ', 1)", "record_no": "bigint(substring_index(name, '=', -1))"}
+    return records.withColumns({name: F.expr(value) for name, value in parts.items()}).drop("name")
+
+
 def record_reports(outcomes: DataFrame) -> dict[str, Output]:
     """Statistics of the sound records per file, and the unsound records set aside."""
     records = outcomes.select("sample_id", "record_no", F.inline("sources"))

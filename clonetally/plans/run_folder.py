@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clonetally.execution import Scratch
 from clonetally.sources.filesystem import Folder
 from clonetally.sources.results import Output, Published, publish
 
@@ -92,7 +93,10 @@ class RunFolder:
         self._pool, self._in_background = ThreadPoolExecutor(), []
 
     def stage(self, name: str, outputs: Outputs, after: Stage | None = None, **settings: object) -> Stage:
-        """Publish ``outputs()``, unless that was done before with the same settings and predecessor."""
+        """Publish ``outputs()``, unless that was done before with the same settings and predecessor.
+
+        The scratch tables that ``outputs`` makes are released afterwards.
+        """
         record = {"layout": LAYOUT, "settings": settings, "after": after and after.fingerprint}
         record = json.loads(json.dumps(record, default=asdict))
         record["fingerprint"] = hashlib.sha256(json.dumps(record, sort_keys=True).encode()).hexdigest()
@@ -104,7 +108,9 @@ class RunFolder:
         if not reused:
             attempt = f"v{1 + sum(file.endswith('.started') for file in files)}"
             attempts.write_json(f"{attempt}.started", record)
-            written = publish(self.path, {f"{table}/{attempt}": output for table, output in outputs().items()})
+            with Scratch() as working_tables:
+                written = publish(self.path, {f"{table}/{attempt}": output for table, output in outputs().items()})
+            working_tables.release()
             tables = {path.split("/")[0]: asdict(table) | {"path": path} for path, table in written.items()}
             if self._on_written:
                 self._on_written(name)

@@ -14,17 +14,26 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import concurrently, materialize, materialize_counting
+from clonetally.execution import Scratch, concurrently, materialize, materialize_counting
 from clonetally.operators import samples
 from clonetally.operators.clustering import cluster_by_hamming
 from clonetally.operators.correction import correct_barcodes, corrected_counts
 from clonetally.operators.counts import add_frequency, barcode_stats, count_barcodes, filter_alphabet, filter_by_length
+from clonetally.operators.pairs import as_record, judge_mates
 from clonetally.operators.summaries import sample_summary
 from clonetally.params import ClusterParams, RunParams
 from clonetally.plans.commands import cluster_outputs, correction_outputs, frequency_outputs, stacked_output
-from clonetally.plans.outcomes import pattern_outcomes, record_reports, search_outcomes, search_reports
+from clonetally.plans.outcomes import (
+    pair_outcomes,
+    pattern_outcomes,
+    record_reports,
+    search_outcomes,
+    search_reports,
+    sequence_exports,
+)
+from clonetally.plans.read_store import ReadStore
 from clonetally.plans.run_folder import RunFolder, Stage
-from clonetally.sources.fastq_files import read_fastq
+from clonetally.sources.fastq_files import read_fastq, read_fastq_pairs
 from clonetally.sources.results import Output, count_file, sample_report
 from clonetally.sources.sample_sheet import find_read_files
 from clonetally.sources.tables import SCHEMAS
@@ -32,7 +41,7 @@ from clonetally.sources.tables import SCHEMAS
 LOGGER = logging.getLogger(__name__)
 
 # The fields of ``RunParams`` that decide a read's outcome.
-READ_SETTINGS = ("paired", "trim_poly_g", "filter_single_reads", "merge", "quality", "search")
+READ_SETTINGS = ("paired", "trim_poly_g", "filter_single_reads", "export_reads", "merge", "quality", "search")
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,7 @@ class RunInputs:
 
     ``files`` lists the read files (``sample_id``, ``mate``, ``file_path``) with columns that change when their
     content does. ``read`` turns some of these rows into at least their records, and is not called on a restart.
+    Where mates can be had side by side, ``read_pairs`` gives them so, judged, and a paired run shuffles no bases.
     A ``strict`` run raises ``samples.UnusableInput`` instead of rejecting a sample.
     """
 
@@ -49,6 +59,7 @@ class RunInputs:
     files: DataFrame
     read: Callable[[DataFrame], DataFrame]
     strict: bool
+    read_pairs: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def from_tables(
@@ -71,7 +82,17 @@ class RunInputs:
     @classmethod
     def from_files(cls, sheet: DataFrame, constructs: DataFrame, strict: bool = True) -> "RunInputs":
         """Inputs from the plain or gzip FASTQ files that the sheet names."""
-        return cls(sheet, constructs, find_read_files(sheet), read_fastq, strict)
+        files = find_read_files(sheet)
+        return cls(sheet, constructs, files, read_fastq, strict, lambda needed: judge_mates(read_fastq_pairs(needed)))
+
+    @classmethod
+    def from_store(cls, sheet: DataFrame, constructs: DataFrame, store: ReadStore, strict: bool = False) -> "RunInputs":
+        """Inputs from stored pairs. Only the samples that take part are opened, and only if they were loaded anew."""
+
+        def first_mates(needed: DataFrame) -> DataFrame:
+            return as_record(store.pairs(needed), 1).filter("verdict IS NOT NULL")
+
+        return cls(sheet, constructs, store.files(), first_mates, strict, store.pairs)
 
 
 @dataclass(frozen=True)
@@ -118,11 +139,15 @@ def _accept_samples(folder: RunFolder, inputs: RunInputs, paired: bool) -> _Acce
 
 
 def _extract(folder: RunFolder, inputs: RunInputs, accepted: _Accepted, params: RunParams) -> Stage:
-    """Store every read's outcome, and publish the reports on the reads."""
+    """Store every read's outcome, and publish the reports on the reads and any exports of them."""
 
     def outcomes() -> dict[str, Output]:
-        records = inputs.read(accepted.files)
-        return {"read_outcomes": _working_table(search_outcomes(records, accepted.samples, params))}
+        is_paired_already = params.paired and inputs.read_pairs
+        read, search = (inputs.read_pairs, pair_outcomes) if is_paired_already else (inputs.read, search_outcomes)
+        return {"read_outcomes": _working_table(search(read(accepted.files), accepted.samples, params))}
+
+    def exports() -> dict[str, Output]:
+        return sequence_exports(folder.read("read_outcomes"), params.lengths, params.gzip_exports)
 
     def reports() -> dict[str, Output]:
         return search_reports(folder.read("read_outcomes"), accepted.samples, params.paired)
@@ -130,6 +155,8 @@ def _extract(folder: RunFolder, inputs: RunInputs, accepted: _Accepted, params:
     settings = {name: getattr(params, name) for name in READ_SETTINGS}
     reads = folder.stage("reads", outcomes, checksum=accepted.checksum, **settings)
     folder.stage_in_background("read_reports", reports, after=reads)
+    if params.export_reads:
+        folder.stage_in_background("sequences", exports, reads, lengths=params.lengths, gzip=params.gzip_exports)
     return reads
 
 
@@ -163,10 +190,13 @@ def _correct(folder: RunFolder, counted: Stage, params: RunParams) -> Stage:
 
 def _publish_frequencies(folder: RunFolder, last: Stage, params: RunParams) -> None:
     """Publish each cutoff as a stage of its own, so that a further cutoff leaves the others as they are."""
+    shared_tables = Scratch()
 
     @cache
     def frequencies() -> DataFrame:
-        return add_frequency(corrected_counts(folder.read("corrections")) if params.correct else folder.read("counts"))
+        counts = corrected_counts(folder.read("corrections")) if params.correct else folder.read("counts")
+        with shared_tables:
+            return add_frequency(counts)
 
     def files(cutoff: int) -> dict[str, Output]:
         outputs = frequency_outputs(frequencies(), cutoff)
@@ -174,6 +204,7 @@ def _publish_frequencies(folder: RunFolder, last: Stage, params: RunParams) -> N
 
     for cutoff in params.cutoffs:
         folder.stage(f"frequencies_{cutoff}", partial(files, cutoff), last, cutoff=cutoff)
+    shared_tables.release()
 
 
 def _summarise(folder: RunFolder, last: Stage, entries: DataFrame, is_corrected: bool) -> None:

@@ -1,116 +1,123 @@
-"""Reading four-line FASTQ files of any size, without copying or shuffling their bases.
+"""Reading four-line FASTQ files of any size, singly or as pairs, without copying or shuffling their bases.
 
-A plain file is read in parallel byte ranges. A range cannot know how many lines precede it, and a quality line may
-look like a title, so a first pass counts each range's lines and keeps only the few at its edges. The second pass
-builds the records that lie within a range, and those that straddle ranges are built from the edges.
-A gzip file can only be unpacked by one task, which starts at its first line and so needs no first pass.
+A byte range cannot know how many lines precede it, and a quality line may look like a title. So the line feeds of
+large plain files are first counted in place, which leaves *marks*: bytes whose line number is known. From those the
+files are cut into stretches of records, and the same records are found in the other mate's file. ``sequence_source``
+then reads each stretch. A gzip file can only be unpacked from its start, so it is one stretch with its mate; if it is
+large, its records are dealt out to other tasks straight away.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import broadcast_if_small, materialize, materialize_measuring, with_fixed_splits
+from clonetally.execution import scratch_path
 from clonetally.params import require
-from clonetally.sources.filesystem import literal_path, scanned_uri
-from clonetally.sources.sequence_files import without_trailing_blanks
+from clonetally.sources.filesystem import Folder, open_location
+from clonetally.sources.sequence_source import SIDE_COLUMNS, sequence_format
 
-MATES = (1, 2)
-FASTQ_LINES = ("title", "seq", "separator", "qual")
-RECORD_COLUMNS = ["file", "record_no", *FASTQ_LINES]
-RECORD_SCHEMA = "file bigint, record_no bigint, " + ", ".join(f"{name} binary" for name in FASTQ_LINES)
-RANGE_SCHEMA = "file bigint, first_byte bigint, n_lines bigint, head array<binary>, tail array<binary>"
-NO_LINES = pa.array([], pa.binary())
+MARKS_PER_SPLIT = 8
+# Roughly what gzip saves on reads, and how many bytes could be read in the time that opening a file takes.
+PACKING_RATIO = 4
+OPEN_COST_BYTES = 64 * 1024
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every ``line`` with a hash of its ``file``'s path and the ``first_byte`` of its range."""
-    return spark.read.text(paths, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS first_byte", "binary(value) AS line"
-    )
-
-
-def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[pa.Array]]]:
-    """From rows of a file, a range's start and a line: each range's file, its start, and its lines in runs."""
+def _split_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower().removesuffix("b")
+    return int(size) if size.isdigit() else int(size[:-1]) * 1024 ** ("kmgtp".index(size[-1]) + 1)
 
-    def runs() -> Iterator[tuple[int, int, pa.Array]]:
-        for files, starts, lines in (batch.columns for batch in batches):
-            changes = np.flatnonzero(np.diff(files) | np.diff(starts)) + 1
-            for first, end in pairwise([0, *changes, len(lines)]):
-                yield files[first].as_py(), starts[first].as_py(), lines[first:end].cast(pa.binary())
 
-    return ((*key, map(itemgetter(2), group)) for key, group in groupby(runs(), itemgetter(0, 1)))
+def _count_line_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``line_feeds`` in the ``step`` bytes before each mark."""
 
+    def count(mark: dict) -> int:
+        files, path = open_location(mark["address"])
+        with files.open_input_file(path) as file:
+            return file.read_at(mark["step"], mark["first_byte"] - mark["step"]).count(b"\n")
 
-def _measure_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each range's number of lines, with its first three and its last three."""
-    for file, first_byte, runs in _ranges(batches):
-        n_lines, head, tail = 0, [], []
-        for lines in runs:
-            n_lines += len(lines)
-            head, tail = (head + lines[:3].to_pylist())[:3], (tail + lines[-3:].to_pylist())[-3:]
-        row = {"file": file, "first_byte": first_byte, "n_lines": n_lines, "head": head, "tail": tail}
-        yield pa.RecordBatch.from_pylist([row])
+    for batch in batches:
+        yield batch.append_column("line_feeds", pa.array(map(count, batch.to_pylist()), pa.int64()))
 
 
-def _build_records(batches: Iterator[pa.RecordBatch], keep_cut: bool) -> Iterator[pa.RecordBatch]:
-    """The whole records of ranges that start at a known line; with ``keep_cut`` a last, cut one too."""
-    for file, first_line, runs in _ranges(batches):
-        to_skip, record_no, rest = -first_line % 4, (first_line + 3) // 4 + 1, NO_LINES
-        for run in runs:
-            lines, to_skip = pa.concat_arrays([rest, run[to_skip:]]), max(to_skip - len(run), 0)
-            titles = np.arange(0, len(lines) - 3, 4)
-            columns = [np.full(len(titles), file), record_no + titles // 4, *(lines.take(titles + i) for i in range(4))]
-            yield pa.record_batch(columns, RECORD_COLUMNS)
-            record_no, rest = record_no + len(titles), lines[4 * len(titles) :]
-        if keep_cut and len(rest):
-            yield pa.record_batch([[file], [record_no], *[pa.nulls(1, pa.binary())] * 4], RECORD_COLUMNS)
-
-
-def _straddling_records(ranges: DataFrame) -> DataFrame:
-    """The records that no single range holds whole."""
-    edges = "stack(2, first_line, head, first_line + n_lines - size(tail), tail) AS (first_of_edge, edge)"
-    slots = [f"max(if(line_no % 4 = {slot}, line, NULL)) AS {name}" for slot, name in enumerate(FASTQ_LINES)]
-    return (
-        ranges.selectExpr("*", edges)
-        .selectExpr("*", "posexplode(edge) AS (place, line)")
-        .selectExpr("*", "first_of_edge + place AS line_no", "(first_of_edge + place) div 4 + 1 AS record_no")
-        .filter("4 * (record_no - 1) < first_line OR 4 * record_no > first_line + n_lines")
-        .groupBy("file", "record_no")
-        .agg(*map(F.expr, slots))
+def _marks(files: DataFrame, step: int) -> DataFrame:
+    """Each file's start, and every ``step``-th byte of those that can be split, with the ``lines_before`` it."""
+    inner = (
+        files.filter(f"NOT is_packed AND n_bytes > {step * MARKS_PER_SPLIT} AND size > {step}")
+        .selectExpr("*", f"{step}L AS step", f"explode(sequence({step}L, size - 1, {step}L)) AS first_byte")
+        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "address", "first_byte")
     )
-
-
-def _with_first_line(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add each range's ``first_line``, keeping its lines together and in order.
-
-    A broadcast leaves them so. Ranges that are too many for one take a shuffle, whose sort is not stable.
+    counted = inner.mapInArrow(_count_line_feeds, f"{inner.schema.toNullable().toDDL()}, line_feeds bigint")
+    lines_before = "sum(line_feeds) OVER (PARTITION BY unit, side ORDER BY first_byte) AS lines_before"
+    starts = files.selectExpr("*", "0L AS first_byte", "0L AS lines_before")
+    return starts.union(counted.selectExpr(*files.columns, "first_byte", lines_before))
+
+
+def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int) -> DataFrame:
+    """Cut each ``unit``, whose files are read side by side, at the first whole record of every split of side 1."""
+    step, of_unit = max(1, split_bytes // MARKS_PER_SPLIT), "OVER (PARTITION BY unit)"
+    described = files.selectExpr(
+        "*",
+        f"bool_or(endswith(address, '.gz')) {of_unit} AS is_packed",
+        f"sum(size * if(endswith(address, '.gz'), {PACKING_RATIO}, 1)) {of_unit} AS n_bytes",
+    )
+    opens_split = f"first_byte = 0 OR side = 1 AND first_byte % {step * MARKS_PER_SPLIT // len(sides)} = 0"
+    # A mark serves the lines that surely start after it. It sorts before a cut at the first of them.
+    events = f"""
+        stack(2, if(first_byte = 0, 0, lines_before + 1), false,
+                 if({opens_split}, if(first_byte = 0, 0, lines_before div 4 * 4 + 4), NULL), true) AS (line, is_cut)
     """
-    range_key = ["file", "first_byte"]
-    starts, is_small = materialize_measuring(ranges.select(*range_key, "first_line"))
-    if is_small:
-        return lines.join(F.broadcast(starts), range_key)
-    shuffled = lines.withColumn("line_id", F.monotonically_increasing_id()).join(starts, range_key)
-    return shuffled.repartition(*range_key).sortWithinPartitions(*range_key, "line_id")
-
-
-def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = with_fixed_splits(_scan(spark, paths))
-    first_line = "sum(n_lines) OVER (PARTITION BY file ORDER BY first_byte) - n_lines AS first_line"
-    ranges = materialize(lines.mapInArrow(_measure_ranges, RANGE_SCHEMA).selectExpr("*", first_line))
-    build = partial(_build_records, keep_cut=False)
-    inner = _with_first_line(lines, ranges).select("file", "first_line", "line").mapInArrow(build, RECORD_SCHEMA)
-    return inner.union(_straddling_records(ranges))
+    mark = "struct(address, file_path, first_byte, lines_before)"
+    so_far = "OVER (PARTITION BY unit ORDER BY line, is_cut, first_byte ROWS UNBOUNDED PRECEDING)"
+    latest = ", ".join(f"last(if(side = {side} AND NOT is_cut, {mark}, NULL), true) {so_far}" for side in sides)
+    place = "struct(m.address AS address, m.file_path AS file_path, m.first_byte AS first_byte, {} AS lines_to_skip)"
+    return (
+        _marks(described, step)
+        .selectExpr("*", events)
+        .filter("line IS NOT NULL")
+        .selectExpr("*", f"array({latest}) AS marks", "line div 4 + 1 AS first_record")
+        .filter("is_cut")
+        .selectExpr("*", "lead(first_record) OVER (PARTITION BY unit ORDER BY line) AS next_record")
+        .filter("NOT first_record <=> next_record")
+        .selectExpr(
+            f"2 * lane + int(is_packed AND n_bytes > {split_bytes}) AS scan",
+            "sample_id",
+            "first_record",
+            "next_record",
+            f"n_bytes div count(*) {of_unit} + {OPEN_COST_BYTES} AS n_bytes",
+            f"transform(marks, m -> if(m IS NULL, NULL, {place.format('line - m.lines_before')})) AS places",
+        )
+    )
 
 
-def _packed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return _scan(spark, paths).mapInArrow(partial(_build_records, keep_cut=True), RECORD_SCHEMA)
+def _scan(files: DataFrame, sides: Sequence[int], kind: str = "fastq", whole_files: bool = False) -> DataFrame:
+    """``lane``, ``sample_id``, ``record_no`` and each side's ``SIDE_COLUMNS``. A filter on the lane prunes files."""
+    spark, seen = files.sparkSession, Observation()
+    split_bytes, plan = _split_bytes(spark), scratch_path(spark, "stretches")
+    stretches = _stretches(files, sides, 2**62 if whole_files else split_bytes)
+    stretches.observe(seen, F.collect_set("scan").alias("scans"), F.sum("n_bytes").alias("size")).write.parquet(plan)
+
+    texts = ", ".join(f"{name}{side} string" for side in sides for name in SIDE_COLUMNS)
+    schema = f"sample_id string, record_no bigint, {texts}"
+    task_bytes = min(split_bytes, (seen.get["size"] or 0) // spark.sparkContext.defaultParallelism + 1)
+    reader = spark.read.format(sequence_format(spark)).schema(schema)
+    reader = reader.options(kind=kind, plan=Folder(spark, plan).uri, split_bytes=task_bytes)
+    scans = [spark.createDataFrame([], f"{schema}, lane int").limit(0)]
+    for scan in seen.get["scans"]:
+        (lane, is_oversized), records = divmod(scan, 2), reader.load(scan=scan)
+        records = records.repartition("sample_id", "record_no") if is_oversized else records
+        scans.append(records.withColumn("lane", F.lit(lane)))
+    return reduce(DataFrame.union, scans)
+
+
+def _one_per_mate(files: DataFrame) -> DataFrame:
+    files = files.select("sample_id", "mate", "file_path", "address", "size")
+    is_unique = files.groupBy("sample_id", "mate").count().filter("count > 1").isEmpty()
+    require(is_unique, "a sample can have only one file for each mate")
+    return files
 
 
 def read_fastq(files: DataFrame) -> DataFrame:
@@ -118,29 +125,19 @@ def read_fastq(files: DataFrame) -> DataFrame:
 
     ``record_no`` is the place in the file. A cut record, a wrong separator or invalid UTF-8 fails the job.
     """
-    spark, listed = files.sparkSession, files.select("sample_id", "mate", "uri", "file_path").collect()
-    is_unique = len({(file.sample_id, file.mate) for file in listed}) == len(listed)
-    require(is_unique, "a sample can have only one file for each mate")
-    path_of = {file.uri: literal_path(file.file_path) for file in listed}
-    parts = []
-    for mate in MATES:
-        paths = sorted({path_of[file.uri] for file in listed if file.mate == mate})
-        records = _packed_records(spark, [path for path in paths if path.endswith(".gz")])
-        if plain := [path for path in paths if not path.endswith(".gz")]:
-            records = records.union(_plain_records(spark, plain))
-        parts.append(records.withColumn("mate", F.lit(mate)))
-    scanned = spark.read.load(list(path_of.values()), "binaryFile").select(
-        F.xxhash64("_metadata.file_path").alias("file"), scanned_uri("_metadata.file_path").alias("uri")
-    )
-    owners = broadcast_if_small(scanned.join(files, "uri").select("file", "mate", "sample_id", "file_path"))
+    units = _one_per_mate(files).selectExpr("*", "struct(sample_id, mate) AS unit", "mate AS lane", "1 AS side")
+    texts = [f"{name}1 AS {name}" for name in ("title", "seq", "qual")]
+    return _scan(units, [1]).selectExpr("sample_id", "lane AS mate", "record_no", "file1 AS file_path", *texts)
 
-    is_whole = "startswith(separator, '+') AND " + " AND ".join(f"is_valid_utf8({name})" for name in FASTQ_LINES)
-    complaint = "concat('malformed FASTQ record ', record_no, ' in ', file_path)"
-    texts = [f"{without_trailing_blanks(name)} AS {name}" for name in ("title", "seq", "qual")]
-    return (
-        reduce(DataFrame.union, parts)
-        .join(owners, ["file", "mate"])
-        .withColumns({name: F.col(name).cast("string") for name in FASTQ_LINES})
-        .filter(f"assert_true({is_whole}, {complaint}) IS NULL")
-        .selectExpr("sample_id", "mate", "record_no", "file_path", *texts)
-    )
+
+def read_fastq_pairs(files: DataFrame) -> DataFrame:
+    """Like ``read_fastq``, with one row for both mates; where a file is absent or has ended, its columns are null."""
+    units = _one_per_mate(files).selectExpr("*", "sample_id AS unit", "0 AS lane", "mate AS side")
+    return _scan(units, [1, 2]).drop("lane")
+
+
+def read_sequence_parts(parts: DataFrame, kind: str) -> DataFrame:
+    """``sample_id``, ``name``, ``seq`` and ``qual`` of written parts, given with their ``address`` and ``size``."""
+    units = parts.selectExpr("*", "address AS file_path", "address AS unit", "0 AS lane", "1 AS side")
+    records = _scan(units, [1], kind, whole_files=True)
+    return records.selectExpr("sample_id", "substr(title1, 2) AS name", "seq1 AS seq", "qual1 AS qual")

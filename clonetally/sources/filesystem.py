@@ -2,9 +2,12 @@
 
 import json
 import re
+import string
 import uuid
 from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,19 @@ SCHEME_SLASHES = r":/+"
 
 
 class FileInfo(NamedTuple):
-    """Where a file is, as ``scanned_uri`` names it, and a ``version`` that changes when the file does."""
+    """Where a file is, as ``scanned_uri`` names it and as a full ``address``; its ``version`` changes when it does."""
 
     uri: str
+    address: str
+    size: int
     version: str
 
 
+def open_location(address: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for an absolute address. Unlike Hadoop's, they can be used within a task."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=string.punctuation))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,8 +40,8 @@ def file_info(spark: SparkSession, path: str) -> FileInfo | None:
     if not files.isFile(location):
         return None
     status = files.getFileStatus(location)
-    uri = re.sub(SCHEME_SLASHES, ":/", status.getPath().toUri().toString())
-    return FileInfo(uri, f"{status.getLen()}@{status.getModificationTime()}")
+    address, size = status.getPath().toUri().toString(), status.getLen()
+    return FileInfo(re.sub(SCHEME_SLASHES, ":/", address), address, size, f"{size}@{status.getModificationTime()}")
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
@@ -110,7 +120,16 @@ class Folder:
             raise FileExistsError(f"{self.path} exists already")
         self._files.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and removed when the application ends or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put in it."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

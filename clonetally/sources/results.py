@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clonetally.execution import concurrently, join_by_size
+from clonetally.sources.fastq_files import read_sequence_parts
 from clonetally.sources.filesystem import Folder
+from clonetally.sources.sequence_source import RECORD_LINES, sequence_format
 
 SAMPLE_FOLDER = "sample"
 MAX_FOLDER_NAME = 200
@@ -62,17 +64,28 @@ class Published:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table with its types. Every file's header must name the columns that the schema has."""
-        source, options = FORMATS[self.format]
         schema = StructType.fromDDL(self.schema)
+        if self.format in RECORD_LINES:
+            parts = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(
+                F.regexp_extract("path", f".*/{SAMPLE_FOLDER}=([^/]*)", 1).alias(SAMPLE_FOLDER),
+                F.col("_metadata.file_path").alias("address"),
+                F.col("length").alias("size"),
+            )
+            return read_sequence_parts(self._with_sample_id(parts), self.format).select(schema.names)
+        source, options = FORMATS[self.format]
         reader = spark.read.format(source).options(**options, **(_DELIMITED_READING if source == "csv" else {}))
         if self.format != "headerless_tsv":
             return reader.load(self.path, schema=schema, recursiveFileLookup=True)
         in_files = StructType([field for field in schema if field.name != "sample_id"])
         rows = reader.load(self.path, schema=in_files.add(SAMPLE_FOLDER, "string"))
+        return self._with_sample_id(rows).select(schema.names)
+
+    def _with_sample_id(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
         if not Folder(spark, self.path).has(LONG_IDS):
-            return rows.withColumn("sample_id", _sample_of_folder()).select(schema.names)
+            return rows.withColumn("sample_id", _sample_of_folder())
         named = join_by_size(rows, spark.read.parquet(f"{self.path}/{LONG_IDS}"), [SAMPLE_FOLDER], "left")
-        return named.withColumn("sample_id", F.coalesce("sample_id", _sample_of_folder())).select(schema.names)
+        return named.withColumn("sample_id", F.coalesce("sample_id", _sample_of_folder()))
 
 
 @dataclass(frozen=True)
@@ -90,11 +103,23 @@ class Output:
     order: Sequence[Column | str] = ()
     subfolders: Sequence[str] = ()
     spread: Spread = "balanced"
+    gzip: bool = False
+
+    def _save(self, frame: DataFrame, folders: list[str], path: str) -> None:
+        if self.format in RECORD_LINES:
+            spark, subfolders = frame.sparkSession, (F.concat(F.lit(f"{name}="), name) for name in folders)
+            records = frame.select(F.concat_ws("/", *subfolders).alias("folder"), *frame.drop(*folders).columns)
+            writer = records.sortWithinPartitions("folder").write.format(sequence_format(spark)).mode("append")
+            writer.save(Folder(spark, path).uri, kind=self.format, gzip=self.gzip)
+        else:
+            source, options = FORMATS[self.format]
+            packing = {"compression": "gzip"} if self.gzip else {}
+            frame.write.format(source).options(**options, **packing).partitionBy(*folders).save(path)
 
     def write(self, path: str) -> Published:
         """Write to a folder that does not exist yet."""
         frame, folders = self.frame, list(self.subfolders)
-        id_in_folder_only = self.per_sample and self.format in ("headerless_tsv", "text")
+        id_in_folder_only = self.per_sample and self.format in ("headerless_tsv", *RECORD_LINES)
         if self.per_sample:
             frame, folders = frame.select("*", sample_folder()), [SAMPLE_FOLDER, *folders]
             frame = frame.drop("sample_id") if id_in_folder_only else frame
@@ -104,12 +129,12 @@ class Output:
             frame = frame.hint("rebalance", *folders)
         elif folders and self.spread == "by_sample":
             frame = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *folders)
-        source, options = FORMATS[self.format]
-        frame.write.format(source).options(**options).partitionBy(*folders).save(path)
+        self._save(frame, folders, path)
         if id_in_folder_only and Folder(frame.sparkSession, path).has_match(f"*{SHORTENED}*"):
             names = self.frame.select("sample_id").distinct().select("*", sample_folder())
             names.filter(F.col(SAMPLE_FOLDER).contains(SHORTENED)).write.parquet(f"{path}/{LONG_IDS}")
-        return Published(path, self.format, self.frame.schema.toNullable().toDDL())
+        in_files = self.frame.drop(*self.subfolders) if self.format in RECORD_LINES else self.frame
+        return Published(path, self.format, in_files.schema.toNullable().toDDL())
 
 
 def publish(out_dir: str, outputs: Mapping[str, Output]) -> dict[str, Published]:
@@ -134,21 +159,25 @@ def read_count_folder(spark: SparkSession, path: str) -> DataFrame:
     return Published(path, "headerless_tsv", "sample_id string, barcode string, read_count bigint").read(spark)
 
 
-def _name_line(mark: str, name: Column | str) -> Column:
-    return F.concat(F.lit(mark), F.regexp_replace(F.concat_ws("", name), r"[\r\n]", " "))
+def _one_line(name: Column | str) -> Column:
+    return F.regexp_replace(F.concat_ws("", name), r"[\r\n]", " ").alias("name")
 
 
 def fastq_file(
-    reads: DataFrame, name: Column | str, subfolders: Sequence[str] = (), spread: Spread = "balanced"
+    reads: DataFrame,
+    name: Column | str,
+    subfolders: Sequence[str] = (),
+    spread: Spread = "balanced",
+    gzip: bool = False,
 ) -> Output:
-    """The ``seq`` and ``qual`` of reads as four-line FASTQ per sample."""
-    record = F.concat_ws("\n", _name_line("@", name), "seq", F.lit("+"), "qual").alias("value")
-    return Output(reads.select("sample_id", *subfolders, record), "text", subfolders=subfolders, spread=spread)
+    """The ``seq`` and ``qual`` of reads as four-line FASTQ per sample, in parts that end in .fastq or .fastq.gz."""
+    records = reads.select("sample_id", *subfolders, _one_line(name), "seq", "qual")
+    return Output(records, "fastq", subfolders=subfolders, spread=spread, gzip=gzip)
 
 
-def fasta_file(reads: DataFrame, name: Column | str, seq: str = "seq") -> Output:
-    """Sequences as two-line FASTA per sample."""
-    return Output(reads.select("sample_id", F.concat_ws("\n", _name_line(">", name), seq).alias("value")), "text")
+def fasta_file(reads: DataFrame, name: Column | str, seq: str = "seq", gzip: bool = False) -> Output:
+    """Sequences as two-line FASTA per sample, in parts that end in .fasta or .fasta.gz."""
+    return Output(reads.select("sample_id", _one_line(name), F.col(seq).alias("seq")), "fasta", gzip=gzip)
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

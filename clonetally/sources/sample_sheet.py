@@ -23,7 +23,7 @@ def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def existing_files(named: DataFrame) -> DataFrame:
-    """Those values of a ``file_path`` column that are files, with their ``uri`` and ``version``.
+    """Those values of a ``file_path`` column that are files, with the fields of their ``FileInfo``.
 
     Spark plans a scan from a list of paths, so the names, and nothing else, are gathered here.
     """
@@ -31,11 +31,11 @@ def existing_files(named: DataFrame) -> DataFrame:
     with ThreadPoolExecutor(LISTING_THREADS) as pool:
         infos = pool.map(partial(file_info, named.sparkSession), paths)
     found = [{"file_path": path, **info._asdict()} for path, info in zip(paths, infos) if info]
-    schema = pa.schema({name: pa.string() for name in ("file_path", "uri", "version")})
+    schema = pa.schema(dict.fromkeys(["file_path", "uri", "address", "version"], pa.string()) | {"size": pa.int64()})
     return named.sparkSession.createDataFrame(pa.Table.from_pylist(found, schema))
 
 
 def find_read_files(sheet: DataFrame) -> DataFrame:
-    """The sheet's read files that exist: ``sample_id``, ``mate``, ``file_path``, ``uri`` and ``version``."""
+    """The sheet's read files that exist: ``sample_id``, ``mate``, ``file_path`` and the fields of ``FileInfo``."""
     named = sheet.selectExpr("sample_id", "stack(2, 1, r1, 2, r2) AS (mate, file_path)").distinct()
     return named.join(existing_files(named), "file_path")

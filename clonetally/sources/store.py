@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.sources.filesystem import Folder, literal_path
-from clonetally.sources.results import SAMPLE_FOLDER, Output, publish, sample_folder
+from clonetally.sources.results import SAMPLE_FOLDER, Output, Spread, publish, sample_folder
 
 MERGE_EVERY = 32
 RECORD_NAME = "{:012d}.json"
@@ -29,9 +29,16 @@ Tables = Mapping[str, DataFrame]
 class TableStore:
     """Tables with the given DDL ``schemas``. Every row also carries the ``commit_no`` that wrote it."""
 
-    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str], per_sample: tuple[str, ...] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schemas: Mapping[str, str],
+        per_sample: tuple[str, ...] = (),
+        spread: Spread = "balanced",
+    ):
         self.spark, self.path = spark, str(path)
-        self._schemas, self._per_sample = schemas, per_sample
+        self._schemas, self._per_sample, self._spread = schemas, per_sample, spread
         self._records = Folder(spark, f"{self.path}/commits")
         self._commits_seen = sum(name.endswith(".json") for name in self._records.names())
 
@@ -64,7 +71,7 @@ class TableStore:
         for name, rows in tables.items():
             written_by = f"coalesce(commit_no, {commit_no}L)" if "commit_no" in rows.columns else f"{commit_no}L"
             rows = rows.withColumn("commit_no", F.expr(written_by))
-            outputs[name] = Output(rows, "parquet", per_sample=name in self._per_sample)
+            outputs[name] = Output(rows, "parquet", per_sample=name in self._per_sample, spread=self._spread)
             folders[name] = [*kept.get(name, []), f"{folder}/{name}"]
         publish(f"{self.path}/{folder}", outputs)
         record = state | notes | {"commit_no": commit_no, "folders": folders}
@@ -106,8 +113,8 @@ class SampleStore(TableStore):
     Its ``samples`` table has one row per sample, whose ``commit_no`` says which rows of the sample count.
     """
 
-    def current(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A per-sample table's valid rows with their sample's columns, for all samples or ``only`` some.
+    def current(self, name: str, only: DataFrame | None = None, with_samples: bool = True) -> DataFrame:
+        """A per-sample table's valid rows, for all samples or ``only`` some; ``with_samples`` adds their columns.
 
         No other file is opened. Spark plans a scan from a list of paths, so one name per sample is gathered.
         """
@@ -125,7 +132,8 @@ class SampleStore(TableStore):
             for entry in Folder(self.spark, f"{self.path}/{folder}").names()
             if (_commit_of(folder), unquote(entry).removesuffix(EMPTY_NAME)) in wanted
         ]
-        return self._read(name, live).join(samples, ["sample_id", "commit_no"])
+        rows = self._read(name, live)
+        return rows.join(samples, ["sample_id", "commit_no"]) if with_samples else rows
 
     def replace_samples(self, samples: DataFrame, tables: Tables) -> None:
         """Commit new ``samples`` rows; these samples then have only the rows given in ``tables``.

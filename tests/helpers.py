@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -62,6 +63,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def plan_nodes(frame: DataFrame) -> list[str]:
+    """The names of the operators in the physical plan, from the top down."""
+    return re.findall(r"(?m)^[^A-Za-z]*(\w+)", frame._jdf.queryExecution().executedPlan().treeString())
+
+
 def text_in(folder: Path) -> str:
     """The content of all part files under a folder, in the order of their paths."""
     return "".join(file.read_text() for file in sorted(folder.rglob("part-*")))

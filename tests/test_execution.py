@@ -1,6 +1,8 @@
 """Size checks, hot keys, and the shape of the plans that carry the most data."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -22,6 +24,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         execution.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
+def test_only_the_scratch_tables_of_a_block_are_released(spark):
+    earlier = execution.materialize(spark.range(1))
+    with execution.Scratch() as outer:
+        working = execution.materialize(spark.range(2))
+        with execution.Scratch():
+            result = execution.materialize(working.union(earlier))
+    folder = Path(urlparse(working.inputFiles()[0]).path).parent
+    outer.release()
+    assert not folder.exists() and (earlier.count(), result.count()) == (1, 3)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored, total = execution.materialize_counting(spark.range(10), F.col("id") > 6)
     assert total == 3 and stored.count() == 10

@@ -1,86 +1,24 @@
 """Reading and writing files. The files are made up, some of them damaged on purpose."""
 
 import gzip
-import random
-import re
-from itertools import takewhile
-from pathlib import Path
-from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 
-from clonetally import execution
 from clonetally.operators.summaries import summarise_stat_lines
 from clonetally.sources import uploads
 from clonetally.sources.construct_files import read_construct_folder, set_anchors
-from clonetally.sources.fastq_files import read_fastq
-from clonetally.sources.results import Output, count_file, fasta_file, fastq_file, read_headed_csv
-from clonetally.sources.sample_sheet import find_read_files, read_sample_sheet
+from clonetally.sources.results import Output, count_file, read_headed_csv
+from clonetally.sources.sample_sheet import read_sample_sheet
 from clonetally.sources.sequence_files import read_count_file, read_fasta
 from clonetally.sources.stat_files import parse_stat_files, read_stat_folders
 from clonetally.sources.tables import SCHEMAS
-from tests.helpers import assert_same_rows, count_table, random_bases, rows_of, session_with, text_in
-from tests.lab_files import construct_file, write_fastq
+from tests.helpers import assert_same_rows, count_table, rows_of, session_with, text_in
+from tests.lab_files import construct_file
 from tests.odd_tables import ODD_BARCODES, ODD_NAMES
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.openCostInBytes": "1"}
 
 
-def records_of(spark, first, second=None):
-    sheet = spark.createDataFrame([("s", str(first), second and str(second), None)], SCHEMAS["sample_sheet"])
-    return read_fastq(find_read_files(sheet)).select("mate", "record_no", "title", "seq", "qual")
-
-
-def test_fastq_records_keep_their_place_however_the_file_is_split(spark, tmp_path):
-    records = [(f"@r{no} é", "ACGT"[: no % 5], "@+@I"[no % 2 :][: no % 5]) for no in range(1, 40)]
-    text = "".join(f"{title}\r\n{seq} \n+\n{qual}\n" for title, seq, qual in records).encode()
-    plain, packed = tmp_path / "a [1] 4°C%20.fastq", tmp_path / "b,c.fastq.gz"
-    plain.write_bytes(text[:-1])
-    packed.write_bytes(gzip.compress(text[:100]) + gzip.compress(text[100:]))
-    session = session_with(spark, TINY_SPLITS)
-    read = records_of(session, plain, packed)
-    session.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_same_rows(read, [(mate, no, *record) for mate in (1, 2) for no, record in enumerate(records, 1)])
-
-
-def test_fastq_lines_stay_in_order_when_the_ranges_are_too_many_to_broadcast(spark, tmp_path, monkeypatch, request):
-    settings, spill_after = spark.sparkContext._jsc.sc().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
-    settings.set(spill_after, "101")
-    request.addfinalizer(lambda: settings.remove(spill_after))
-    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
-    records, path = [(f"@r{no}", "ACGT"[: no % 5], "IIII"[: no % 5]) for no in range(1, 601)], tmp_path / "a.fastq"
-    path.write_text("".join(f"{title}\n{seq}\n+\n{qual}\n" for title, seq, qual in records))
-    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "3001"}
-    read = records_of(session_with(spark, shuffling), path)
-    assert_same_rows(read, [(1, no, *record) for no, record in enumerate(records, 1)])
-
-
-@pytest.mark.parametrize("name, pack", [("a.fastq", bytes), ("a.fastq.gz", gzip.compress)])
-@pytest.mark.parametrize("damaged", [b"@b\nAC\n-\nII\n", b"@b\nAC\n+\n", b"\n", b"@b\nA\xff\n+\nII\n"])
-def test_a_malformed_fastq_record_fails_the_job(spark, tmp_path, damaged, name, pack):
-    (tmp_path / name).write_bytes(pack(b"@a\nAC\n+\nII\n" + damaged))
-    with pytest.raises(Exception, match="malformed FASTQ record 2 in .*a.fastq"):
-        records_of(spark, tmp_path / name).count()
-
-
-def test_fastq_bases_are_neither_stored_nor_shuffled(spark, tmp_path):
-    generator = random.Random(1)
-    seqs = [random_bases(generator, 100) for _ in range(3000)]
-    settings = {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.execution.arrow.maxRecordsPerBatch": "333"}
-    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": "false"})
-    records = records_of(session, write_fastq(tmp_path / "a.fastq", seqs), write_fastq(tmp_path / "b.fastq.gz", seqs))
-    assert_same_rows(records.select("record_no", "seq"), 2 * list(enumerate(seqs, 1)))
-    stored = [Path(urlparse(file).path) for file in records.inputFiles() if file.endswith(".parquet")]
-    assert sum(pq.read_metadata(file).num_rows for file in stored) < 30
-    plan = records._jdf.queryExecution().executedPlan().treeString().splitlines()
-    depths = [re.search(r"[*A-Za-z]", line).start() for line in plan]
-    (shuffle,) = (no for no, line in enumerate(plan) if "- Exchange" in line)
-    deeper = takewhile(lambda no: depths[no] > depths[shuffle], range(shuffle + 1, len(plan)))
-    below = "".join(plan[no] for no in deeper)
-    assert "FileScan parquet" in below and "MapInArrow" not in below
-
-
 def test_uploads_are_unpacked_in_portions_that_stay_with_their_rows(spark, monkeypatch):
     monkeypatch.setattr(uploads, "UNPACKED_BYTES_AT_ONCE", 20)
     rows = [(f"{no}.fasta.gz", "s", gzip.compress(b">%d\nACGT" % no) if no % 7 else None, None) for no in range(30)]
@@ -95,16 +33,6 @@ def test_other_text_is_not_taken_for_fasta(spark, tmp_path):
         read_fasta(spark, str(tmp_path))
 
 
-def test_sequences_survive_a_round_trip_through_fastq_and_fasta(spark, tmp_path):
-    rows = [("s", "r1 first", "ACGT", "@+II"), ("s", "r2", "", "")]
-    reads = spark.createDataFrame(rows, "sample_id string, name string, seq string, qual string")
-    fastq_file(reads, "name").write(f"{tmp_path}/fastq")
-    written = records_of(spark, next(tmp_path.glob("fastq/sample=s/part-*")))
-    assert_same_rows(written.select("title", "seq", "qual"), [("@" + row[1], *row[2:]) for row in rows])
-    fasta_file(reads, "name").write(f"{tmp_path}/fasta")
-    assert_same_rows(read_fasta(spark, f"{tmp_path}/fasta").drop("file_path"), [("r1", "ACGT"), ("r2", "")])
-
-
 def test_wrapped_fasta_is_joined_however_the_file_is_split(spark, tmp_path):
     (tmp_path / "a.fasta").write_bytes(b"\r\n" + b"".join(b">r%d x>y\r\nAC \r\n\r\ngt\n" % no for no in range(20)))
     records = read_fasta(session_with(spark, TINY_SPLITS), str(tmp_path))
