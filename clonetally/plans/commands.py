@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from clonetally.execution import concurrently, materialize
 from clonetally.operators import counts as counting
 from clonetally.operators.clustering import base_counts, cluster_profiles
+from clonetally.operators.constructs import usable_templates
 from clonetally.operators.correction import correct_barcodes, corrected_counts, correction_counters, counts_with_low
-from clonetally.operators.samples import HAS_ID, require_read_files
+from clonetally.operators.samples import HAS_ID, first_reads, require_read_files
+from clonetally.operators.screening import compare_with_sheet, count_fitting_reads
 from clonetally.operators.summaries import RUN_SAMPLE, melt_summary, stack_tables, summarise_stat_lines
 from clonetally.operators.wide import WideCorrection, column_named, correct_table
 from clonetally.params import CorrectionParams, LengthRange, as_cutoffs
@@ -38,6 +40,16 @@ def publish_reads(sheet: DataFrame, out_dir: str) -> dict[str, Published]:
     return publish(out_dir, {"fastq_records.parquet": Output(records, "parquet", per_sample=False)})
 
 
+def publish_construct_screen(
+    records: DataFrame, constructs: DataFrame, sheet: DataFrame, out_dir: str
+) -> dict[str, Published]:
+    """Publish ``construct_screen``: the constructs that each sample's first reads fit, the best first."""
+    fits = count_fitting_reads(first_reads(records), usable_templates(constructs))
+    screen = materialize(compare_with_sheet(fits, sheet))
+    best_first = ["sample_id", F.desc("n_reads"), "construct"]
+    return publish(out_dir, {"construct_screen": Output(screen, per_sample=False, order=best_first)})
+
+
 def publish_counts(calls: DataFrame, out_dir: str, lengths: LengthRange = LengthRange()) -> dict[str, Published]:
     """From extracted barcodes (each ``call_id`` once) to FASTA, length statistics and count files."""
     calls = materialize(counting.distinct_calls(calls))

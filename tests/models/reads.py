@@ -339,3 +339,55 @@ def list_mate_faults(data):
         ids = {row.mate: row.title and re.sub(r"/[12]\Z", "", re.split("[ \t]", row.title)[0]) for row in mates}
         if key[0] in paired and (ids.get(1) is None or ids.get(1) != ids.get(2)):
             yield *key, f"only_mate{mates[0].mate}" if len(mates) == 1 else "id_mismatch", ids.get(1), ids.get(2)
+
+
+def _letters_placed(flank, seq, start):
+    """How many letters of a flank lie within the read if it starts there, or 0 if one of them disagrees."""
+    inside = range(max(start, 0), min(start + len(flank), len(seq)))
+    letters = ((flank[place - start], seq[place]) for place in inside)
+    return len(inside) * all(letter == "N" or base in STANDS_FOR.get(letter, letter) for letter, base in letters)
+
+
+@cache
+def _plain_stretch(flank):
+    return max(re.split(f"[N{''.join(STANDS_FOR)}]", flank), key=len)
+
+
+def fits(seq, up, dn):
+    if _plain_stretch(up) not in seq and _plain_stretch(dn) not in seq:
+        return False
+    return any(
+        (after := _letters_placed(dn, seq, end + size)) >= min(3, len(dn)) and (before == len(up) or after == len(dn))
+        for end in range(len(seq))
+        if (before := _letters_placed(up, seq, end - len(up))) >= min(3, len(up))
+        for size in range(20, 61)
+    )
+
+
+def identify_constructs(data):
+    templates = grouped(usable_constructs(data).items(), lambda item: item[1][:2])
+    first_mates = (row for row in sound_records(data) if row.mate == 1)
+    for sample, rows in grouped(first_mates, lambda row: row.sample_id).items():
+        named = {row.construct for row in table(data, "sample_sheet") if row.sample_id == sample and row.construct}
+        counts = Counter()
+        for strands in ((row.seq.upper(), reverse_complement(row.seq.upper())) for row in rows):
+            for flanks, constructs in templates.items():
+                counts.update(name for name, _ in constructs * any(fits(seq, *flanks) for seq in strands))
+        for name in named | set(counts):
+            n = counts[name]
+            yield sample, name, n, n / len(rows), name in named, 0 < n == max(counts.values(), default=0)
+
+
+def run_export_reads(data):
+    flanks = sample_flanks(data, paired=True)
+    titles = {(row.sample_id, row.record_no): row.title or "" for row in table(data, "fastq_records") if row.mate == 1}
+    for sample, no, *_, seq, qual, verdict in merge_read_pairs(data):
+        if sample in flanks and verdict == "pass":
+            read_id = re.split("[ \t\r\n]", titles[sample, no].removeprefix("@"))[0] or str(no)
+            yield sample, "merged_reads", no, read_id, seq, qual
+            strand, hit = cut_either_strand(seq, *flanks[sample])
+            if hit:
+                qualities = (qual if strand == "+" else qual[::-1])[hit.start :][: len(hit.barcode)]
+                yield sample, "barcodes", no, read_id, hit.barcode, qualities
+                if 20 <= len(hit.barcode) <= 60:
+                    yield sample, "barcodes_filtered", no, read_id, hit.barcode, None
