@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.operators.counts import count_barcodes, sum_lines
-from clonetally.operators.samples import UnusableInput, describe_fault
+from clonetally.operators.samples import HAS_ID, UnusableInput, describe_fault
 from clonetally.params import ClusterParams, CorrectionParams, LengthRange, RunParams, SearchParams
 from clonetally.plans import commands
+from clonetally.plans.handover import export_results
+from clonetally.plans.read_store import ReadStore
 from clonetally.plans.runs import RunInputs, default_out_dir, run_samples, run_split_barcodes
 from clonetally.session import build_session
 from clonetally.sources.construct_files import read_sheet_constructs
@@ -29,7 +31,7 @@ def _add_sheet_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("--samplesheet", default="samples.csv", help="headed CSV with id, r1, r2 (optional) and construct")
     add("--constructs", help="Parquet table of constructs; without it, the sheet names .dna files")
-    add("--reads", help="read table written by load-reads; without it, the sheet's FASTQ files are read")
+    add("--reads", help="store or read table written by load-reads; without it, the sheet's FASTQ files are read")
     add("--outdir", help="output folder, to be reused for a restart; without it, named after time and sheet")
     add("--strict", action=SWITCH, default=True, help="refuse to start if a sample is unusable; otherwise leave it out")
 
@@ -51,6 +53,8 @@ def _add_correction_options(parser: argparse.ArgumentParser) -> None:
 def _sheet_inputs(spark: SparkSession, options: argparse.Namespace) -> RunInputs:
     sheet = read_sample_sheet(spark, options.samplesheet)
     constructs = spark.read.parquet(options.constructs) if options.constructs else read_sheet_constructs(sheet)
+    if options.reads and (store := ReadStore(spark, options.reads)).exists():
+        return RunInputs.from_store(sheet, constructs, store, options.strict)
     if options.reads:
         return RunInputs.from_stored(sheet, constructs, options.reads, options.strict)
     return RunInputs.from_files(sheet, constructs, options.strict)
@@ -75,6 +79,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         trim_poly_g=options.trim_poly_g,
         filter_single_reads=options.filter_single_reads,
         plain_bases_only=options.plain_bases_only,
+        export_reads=options.export_reads,
+        gzip_exports=options.gzip,
         search=SearchParams(options.error_rate, options.min_overlap),
         lengths=LengthRange(options.min_bc_len, options.max_bc_len),
         correction=_correction(options),
@@ -89,8 +95,25 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_reads(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store a sheet's FASTQ files as a Parquet read table, so that later runs need not unpack them again."""
-    commands.publish_reads(read_sample_sheet(spark, options.samplesheet), options.outdir)
+    """Store reads with their mates side by side, so that later runs neither unpack nor pair them again."""
+    if options.as_records:
+        commands.publish_reads(read_sample_sheet(spark, options.source), options.outdir)
+    elif options.table:
+        ReadStore(spark, options.outdir).load_records(spark.read.parquet(options.source))
+    else:
+        ReadStore(spark, options.outdir).load_sheet(read_sample_sheet(spark, options.source))
+
+
+def _identify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Screen every sample's first reads against all constructs, to find those that the sheet names wrongly."""
+    inputs = _sheet_inputs(spark, options)
+    records = inputs.read(inputs.files.filter(f"mate = 1 AND {HAS_ID}"))
+    commands.publish_construct_screen(records, inputs.constructs, inputs.sheet, options.outdir)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Hand over a finished run's results as single CSV and TSV files, replacing those of an earlier export."""
+    export_results(spark, options.path, options.outdir)
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -167,6 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--trim-poly-g", action=SWITCH, default=False, help="cut tails of ten or more G")
     add("--filter-single-reads", action=SWITCH, default=False, help="apply the quality filter to single-end reads too")
     add("--plain-bases-only", action=SWITCH, default=False, help="drop barcodes with other letters than ACGT")
+    add("--export-reads", action=SWITCH, default=False, help="publish merged reads and barcodes as FASTQ and FASTA")
+    add("--gzip", action=SWITCH, default=False, help="pack the exported sequence files")
     add("--summary", action=SWITCH, default=True, help="publish each sample's funnel from reads to true barcodes")
 
     add = command("cluster", _cluster, _add_sheet_options)
@@ -176,8 +201,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("--z-score", type=float, default=ClusterParams.z_score, help="excess of reads that keeps a barcode apart")
 
     add = command("load-reads", _load_reads)
-    add("samplesheet", help="headed CSV with id, r1, r2 (optional) and construct")
-    add("--outdir", required=True, help="output folder; the table is its subfolder fastq_records.parquet")
+    add("source", help="headed CSV with id, r1, r2 (optional) and construct; with --table, a Parquet read table")
+    add("--outdir", required=True, help="the store; samples that it has already are replaced")
+    add("--table", action="store_true", help="load a read table instead of a sheet's files")
+    add("--as-records", action="store_true", help="write the queries' table fastq_records.parquet instead of a store")
+
+    command("identify", _identify, _add_sheet_options)
+
+    add = command("export", _export)
+    add("path", help="output folder of the run command")
+    add("--outdir", required=True, help="folder for the files")
 
     add = command("count", _count)
     add("path", nargs="+", help="plain or gzip FASTA files of extracted barcodes")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.execution import materialize
-from clonetally.operators import constructs, extraction, samples, split_barcodes
+from clonetally.operators import constructs, extraction, samples, screening, split_barcodes
 from clonetally.operators.counts import filter_by_length
 from clonetally.queries.inputs import SPACER, checked_samples, output_folder
 from clonetally.sources.results import Output, fastq_file, publish, sample_report
@@ -104,3 +104,10 @@ def flank_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_unmatched_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's ten most frequent reads without a barcode, to recognise primer dimers and contamination."""
     return extraction.frequent_unmatched(_searched(spark, data_dir))
+
+
+def identify_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each sample's first reads fit each construct, beside what the sheet names, to find wrong entries."""
+    reads = samples.first_reads(read_table(spark, data_dir, "fastq_records"))
+    fits = screening.count_fitting_reads(reads, constructs.usable_templates(read_table(spark, data_dir, "constructs")))
+    return screening.compare_with_sheet(fits, read_table(spark, data_dir, "sample_sheet"))

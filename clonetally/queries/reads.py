@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clonetally.execution import join_by_size, materialize
 from clonetally.operators import pairs, records
 from clonetally.operators.sketches import estimate_duplication
+from clonetally.plans.read_store import ReadStore
 from clonetally.queries.inputs import SOUND_READS_SQL, output_folder, sound_reads
 from clonetally.sources.results import Output, fastq_file, sample_report
 from clonetally.sources.tables import read_table
@@ -25,16 +26,34 @@ def check_fastq_records(spark: SparkSession, data_dir: str, out_dir: str | None
     return records.verdict_counts(judged)
 
 
-RECORD_VERDICTS_SQL = """
-    SELECT sample_id, mate,
-           CASE WHEN seq IS NULL OR qual IS NULL THEN 'missing'
-                WHEN length(seq) <> length(qual) THEN 'unequal_length'
-                WHEN regexp_matches(seq || qual, '[^!-~]') THEN 'bad_character' ELSE 'sound' END AS verdict,
-           count(*) AS n_records, min(record_no) AS first_record_no
+VERDICT_SQL = """
+    CASE WHEN seq IS NULL OR qual IS NULL THEN 'missing' WHEN length(seq) <> length(qual) THEN 'unequal_length'
+         WHEN regexp_matches(seq || qual, '[^!-~]') THEN 'bad_character' ELSE 'sound' END
+"""
+RECORD_VERDICTS_SQL = f"""
+    SELECT sample_id, mate, {VERDICT_SQL} AS verdict, count(*) AS n_records, min(record_no) AS first_record_no
     FROM fastq_records GROUP BY ALL
 """
 
 
+def store_read_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All records in a store with their mates side by side, after one sample has been delivered a second time."""
+    store, table = ReadStore(spark, output_folder(spark, out_dir)), read_table(spark, data_dir, "fastq_records")
+    (again,) = store.load_records(table).read(spark).agg(F.min("sample_id")).first()
+    if again is not None:
+        store.load_records(table.filter(F.col("sample_id") == again))
+    return store.pairs()
+
+
+STORED_PAIRS_SQL = f"""
+    WITH judged AS (SELECT *, {VERDICT_SQL} AS verdict FROM fastq_records)
+    SELECT sample_id, record_no,
+           a.file_path AS file1, a.title AS title1, a.seq AS seq1, a.qual AS qual1, a.verdict AS verdict1,
+           b.file_path AS file2, b.title AS title2, b.seq AS seq2, b.qual AS qual2, b.verdict AS verdict2
+    FROM (FROM judged WHERE mate = 1) a FULL JOIN (FROM judged WHERE mate = 2) b USING (sample_id, record_no)
+"""
+
+
 def read_length_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number and lengths of every read file's sound records, published as TSV per sample."""
     stats = materialize(records.read_stats(sound_reads(spark, data_dir)))

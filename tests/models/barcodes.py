@@ -401,3 +401,23 @@ def report_across_runs(data):
                 yield run, sample, "unique", "num_uniq_bc", len(published), None, None
             for start, ns in grouped(published, lambda n: n // 10 * 10).items():
                 yield run, sample, "histogram", str(start), len(ns), start, sum(ns)
+
+
+def export_result_files(data):
+    published, counts = grouped(run_paired_corrected(data), lambda row: row[0]), _read_counts(data, paired=True)
+    files = Counter((row.sample_id, row.mate, row.file_path) for row in reads.sound_records(data) if row.mate in (1, 2))
+    funnels = list(run_summary_report(data))
+    for sample, _, _, total, extracted, passed, _, unique, *_ in funnels:
+        sizes, kept = [n for key, n in files.items() if key[0] == sample], [row[2] for row in published.get(sample, [])]
+        yield sample, "read_stats.tsv", len(sizes), sum(sizes)
+        yield sample, "barcode_stats.tsv", 1, extracted
+        yield sample, "barcodes_filtered_stats.tsv", 1, passed
+        yield sample, "barcode_counts.tsv", unique, passed
+        yield sample, f"{sample}_stats.csv", 1, total
+        if sample in counts:
+            yield sample, f"{sample}_2_barcodes_freq.csv", len(kept), sum(kept)
+            yield sample, f"{sample}_2_uniq_barcodes.csv", min(len(kept), 1), len(kept)
+    kept = [row[2] for rows in published.values() for row in rows]
+    yield "", "all_stats.csv", len(funnels), sum(row[3] for row in funnels)
+    yield "", "all_barcodes_freq_2.csv", len(kept), sum(kept)
+    yield "", "all_uniq_barcodes_2.csv", len(published), len(kept)

@@ -7,7 +7,7 @@ import csv
 import json
 import re
 from collections import Counter
-from urllib.parse import unquote_plus
+from urllib.parse import unquote, unquote_plus
 
 import pyarrow.parquet as pq
 
@@ -64,6 +64,7 @@ def assert_fastq(folder, expected, *subfolders):
     """``expected`` has the sample, the subfolders' values, the name, the bases and the qualities."""
     found = []
     for file in _parts(folder):
+        assert file.suffix == ".fastq"
         lines, key = file.read_text().split("\n")[:-1], [_folder_value(file, name) for name in ("sample", *subfolders)]
         found += [(*key, *lines[start : start + 4]) for start in range(0, len(lines), 4)]
     assert_same_rows(found, [(*map(str, key), f"@{name}", seq, "+", qual) for *key, name, seq, qual in expected])
@@ -133,6 +134,40 @@ def run_paired_corrected(out, data, rows):
     _assert_run(out, data, rows, paired=True, minimum=2)
 
 
+def run_export_reads(out, data, rows):
+    _assert_run(out, data, list(barcodes.run_paired_corrected(data)), paired=True, minimum=2)
+    records = [(stage, sample, f"{read_id} record_no={no}", *texts) for sample, stage, no, read_id, *texts in rows]
+    for stage in ("merged_reads", "barcodes"):
+        assert_fastq(out / stage / "v1", [record[1:] for record in records if record[0] == stage])
+    fasta = _parts(out / "barcodes_filtered/v1")
+    lines = [line for stage, _, name, seq, _ in records if stage == "barcodes_filtered" for line in (f">{name}", seq)]
+    assert all(file.suffix == ".fasta" for file in fasta)
+    assert sorted(line for file in fasta for line in file.read_text().split("\n")[:-1]) == sorted(lines)
+
+
+def export_result_files(out, data, rows):
+    def plain(name):
+        return unquote(name.replace("~", "%"))
+
+    files = [file.relative_to(out / "export") for file in (out / "export").rglob("*") if file.is_file()]
+    assert_same_rows([(plain(file.parent.name), plain(file.name)) for file in files], [row[:2] for row in rows])
+    header, *lines = _lines(out / "export/all_barcodes_freq_2.csv", ",")
+    frequencies = sorted(barcodes.run_paired_corrected(data), key=lambda row: (row[0].encode(), -row[2], row[1]))
+    assert header == ["sample", "barcode", "n", "freq"]
+    assert [(line[0], int(line[2])) for line in lines] == [(row[0], row[2]) for row in frequencies]
+    assert_same_rows([(line[1], float(line[3])) for line in lines], [(row[1], row[4]) for row in frequencies])
+
+
+def store_read_pairs(out, data, rows):
+    counters = []
+    for sample, pairs in grouped(rows, lambda row: row[0]).items():
+        first, second = ([row[column] for row in pairs] for column in (6, 11))
+        unsound = [len(pairs) - verdicts.count("sound") - verdicts.count(None) for verdicts in (first, second)]
+        counters.append((sample, second.count(None), first.count(None), *unsound))
+    columns = "sample_id", "only_mate1", "only_mate2", "unsound_mate1", "unsound_mate2"
+    assert_stored(out / "reports/load-1", counters, *columns)
+
+
 def run_paired_uncorrected(out, data, rows):
     _assert_run(out, data, rows, paired=True)
 

@@ -66,7 +66,7 @@ def test_run_fails_on_a_missing_read_file_unless_it_is_not_needed(spark, tmp_pat
 
 def test_loaded_reads_serve_runs_and_queries(spark, tmp_path):
     sheet, tables = write_run_inputs(tmp_path, {"a": {CLONE: 3}}), tmp_path / "tables"
-    command(spark, "load-reads", sheet, "--outdir", tables)
+    command(spark, "load-reads", sheet, "--outdir", tables, "--as-records")
     inputs = ["--samplesheet", sheet, "--reads", tables / "fastq_records.parquet"]
     command(spark, "run", *inputs, "--outdir", tmp_path / "run", "--no-correct", "--no-summary")
     assert_same_rows(read_results(spark, tmp_path / "run", "barcodes_freq_2"), [("a", CLONE, 3, 3, 1.0)])
@@ -75,6 +75,48 @@ def test_loaded_reads_serve_runs_and_queries(spark, tmp_path):
     assert text_in(tmp_path / "sizes") == text_in(tmp_path / "run/insert_sizes")
 
 
+def test_a_store_serves_runs_and_a_reloaded_sample_is_run_again(spark, tmp_path):
+    store, out = tmp_path / "store", tmp_path / "run"
+    for barcode in (CLONE, OTHER):
+        sheet = write_run_inputs(tmp_path, {"a": {barcode: 3}, "empty": {}})
+        command(spark, "load-reads", sheet, "--outdir", store)
+        inputs = ["--samplesheet", sheet, "--reads", store]
+        command(spark, "run", *inputs, "--outdir", out, "--no-correct", "--export-reads")
+        assert_same_rows(read_results(spark, out, "barcodes_freq_2"), [("a", barcode, 3, 3, 1.0)])
+    assert sorted(text_in(out / "barcodes_filtered/v2").split(">"))[1] == f"read0 record_no=1\n{OTHER}\n"
+    command(spark, "identify", *inputs, "--outdir", tmp_path / "screen")
+    assert text_in(tmp_path / "screen").splitlines()[1] == f"a,{tmp_path}/vector.dna,3,1.0,true,true"
+
+
+def test_export_hands_over_single_files_and_replaces_them_the_next_time(spark, tmp_path):
+    samples = {"day 0": {CLONE: 5, ERROR: 1, OTHER: 2, "ACGT": 2}, "..": {CLONE: 1}, "all_stats.csv": {}}
+    sheet, run, out = write_run_inputs(tmp_path, samples), tmp_path / "run", tmp_path / "files"
+    command(spark, "run", "--samplesheet", sheet, "--outdir", run, "--no-correct", "--barcode-cutoff", 2, 5)
+    command(spark, "export", run, "--outdir", out)
+    assert {entry.name for entry in out.iterdir() if entry.is_dir()} == {"day 0", "~2E~2E", "all_stats~2Ecsv"}
+    assert (out / "day 0/barcode_counts.tsv").read_text() == f"{CLONE}\t5\n{OTHER}\t2\n{ERROR}\t1\n"
+    assert (out / "day 0/day 0_5_barcodes_freq.csv").read_text() == f"sample,barcode,n,freq\nday 0,{CLONE},5,0.625\n"
+    assert (out / "~2E~2E/~2E~2E_2_uniq_barcodes.csv").read_text() == "sample,num_uniq_bc\n"
+    assert (out / "all_stats~2Ecsv/barcode_stats.tsv").read_text().splitlines() == [
+        "file\tnum_seqs\tsum_len\tmin_len\tavg_len\tmax_len",
+        "barcodes.fastq\t0\t0\t0\t0.0\t0",
+    ]
+    totals = "Sample,Total reads,Barcodes extracted,Barcodes passed size filters,Percent with barcodes"
+    funnels = ["..,1,1,1,100.0", "all_stats.csv,0,0,0,", "day 0,10,10,8,80.0"]
+    assert (out / "all_stats.csv").read_text().splitlines() == [totals, *funnels]
+
+    command(spark, "run", "--samplesheet", sheet, "--outdir", run, "--barcode-cutoff", 5, "--no-summary")
+    command(spark, "export", run, "--outdir", out)
+    assert (out / "all_barcodes_freq_5.csv").read_text() == f"sample,barcode,n,freq\nday 0,{CLONE},6,0.75\n"
+    assert (out / "day 0/day 0_stats.csv").read_text().splitlines() == [
+        f"{totals},Unique Barcodes,Num True Barcodes,Barcodes Corrected",
+        "day 0,10,10,8,80.0,3,2,1",
+    ]
+    assert not list(out.rglob(".*"))
+    with pytest.raises(FileNotFoundError, match="no completed run"):
+        command(spark, "export", tmp_path, "--outdir", out)
+
+
 def test_the_default_folder_is_named_after_time_and_sheet():
     assert re.fullmatch(r"\d{4}(_\d\d){5}_plate7", default_out_dir("sheets/plate7.csv"))
 
