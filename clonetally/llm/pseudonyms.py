@@ -6,7 +6,6 @@ without any table of them, different values never share one, and the holder of t
 """
 
 import hmac
-import string
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -17,8 +16,21 @@ from pyspark.sql import functions as F
 from clonetally.llm.expressions import let, matches, replace_matches
 
 ROUNDS = 10
-# The days from 1900 to 2099 number 17 times 4297.
-FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
+LETTERS = r"\p{L}\p{M}\p{Nd}"
+MAILBOX = f"{LETTERS}._%+-"
+# The first and last of the digits, the Latin letters, the unified ideographs and the Hangul syllables.
+WHOLE_ALPHABETS = ("09", "az", "一龥", "가힣")
+# A country code has three digits unless it is one of these; a bracketed trunk prefix may follow it.
+COUNTRY = r"\+(?>7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)(?: ?\(0\))?+"
+# The most digits that a national number has, and the country codes that this holds for.
+MOST_DIGITS = {
+    8: (45, 47, 65),
+    9: (27, 31, 32, 33, 34, 36, 40, 41, 46, 48, 61, 351, 353, 380, 420, 972),
+    10: (7, 20, 30, 44, 52, 64, 81, 82, 90, 91, 92, 234),
+    11: (39, 49, 55, 86),
+}
+# A number must not be part of a word or of a longer dotted number, though a time may follow it after a T.
+NUMBER_START, NUMBER_END = r"(?=[\d+(])(?<![A-Za-z\d])(?<!\d\.)", r"(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
 
 Permutation = Callable[[Column, Column], Column]
 
@@ -51,22 +63,42 @@ def _with_numbers(value: Column, pattern: str, numbers: Column) -> Column:
     return replace_matches(value, pattern, numbers.cast("array<string>"))
 
 
-def _with_check_digit(payload: Column) -> Column:
-    """The digits followed by their Luhn check digit."""
-    weighted = F.transform(
-        F.reverse(payload),
-        lambda digit, place: F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9),
-    )
-    return F.concat(payload, F.array(F.pmod(-F.aggregate(weighted, F.lit(0), lambda total, one: total + one), 10)))
+def _luhn_terms(digits: Column) -> Column:
+    def term(digit: Column, place: Column) -> Column:
+        return F.when((F.size(digits) - place) % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
+    return F.transform(digits, term)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, one: total + one)
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """For a number that passes the Luhn check, another one with the same first digit."""
-    digits = _numbers(value, r"\d")
-    inner = F.size(digits) - 2
-    payload = F.concat(F.slice(digits, 1, 1), permute(F.slice(digits, 2, inner), F.array_repeat(F.lit(10), inner)))
-    valid = let(F.slice(digits, 1, inner + 1), _with_check_digit) == digits
-    return F.when(valid, _with_numbers(value, r"\d", let(payload, _with_check_digit)))
+    """For a number that passes the Luhn check, another one of the same network.
+
+    Of sixteen digits, each four keep their own Luhn sum. So together with a number before or after it, a pseudonym
+    passes the check only where the original did.
+    """
+
+    def replaced(digits: Column) -> Column:
+        group, kept = F.when(F.size(digits) == 16, 4).otherwise(F.size(digits)), F.when(digits[0] == 2, 2).otherwise(1)
+        radices = F.transform(digits, lambda _, no: F.when((no < kept) | ((no + 1) % group == 0), 1).otherwise(10))
+        moved = permute(F.zip_with(digits, radices, lambda digit, radix: digit % radix), radices)
+
+        def with_check_digits(new: Column) -> Column:
+            lacking = F.zip_with(_luhn_terms(digits), _luhn_terms(new), lambda before, after: before - after)
+
+            def checked(digit: Column, place: Column) -> Column:
+                check = F.pmod(_total(F.slice(lacking, place + 2 - group, group)), 10)
+                return F.when((place + 1) % group == 0, check).otherwise(digit)
+
+            return F.transform(new, checked)
+
+        new = F.transform(moved, lambda digit, place: F.when(place < kept, digits[place]).otherwise(digit))
+        return F.when(_total(_luhn_terms(digits)) % 10 == 0, _with_numbers(value, r"\d", let(new, with_check_digits)))
+
+    return let(_numbers(value, r"\d"), replaced)
 
 
 def _social_security(value: Column, permute: Permutation) -> Column:
@@ -80,13 +112,21 @@ def _social_security(value: Column, permute: Permutation) -> Column:
     return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), let(ranks, written))
 
 
-def _phone(value: Column, permute: Permutation) -> Column:
-    """Keep "+1", or the first two digits after any other "+", and permute the rest."""
-    digits = _numbers(value, r"\d")
-    kept = F.when(value.startswith("+1"), 1).when(value.startswith("+"), 2).otherwise(0)
-    rest = F.size(digits) - kept
-    changed = permute(F.slice(digits, kept + 1, rest), F.array_repeat(F.lit(10), rest))
-    return _with_numbers(value, r"\d", F.concat(F.slice(digits, 1, kept), changed))
+def _american_phone(value: Column, permute: Permutation) -> Column:
+    """For ten digits whose exchange starts with 2 to 9, ten other such. An unassigned area code hides no number."""
+    digits, lowest = _numbers(value, r"\d"), F.lit([0, 0, 0, 2, 0, 0, 0, 0, 0, 0])
+    ranks = F.zip_with(F.slice(digits, -10, 10), lowest, lambda digit, low: digit - low)
+    moved = F.zip_with(permute(ranks, F.transform(lowest, lambda low: 10 - low)), lowest, lambda rank, low: rank + low)
+    changed = F.concat(F.slice(digits, 1, F.size(digits) - 10), moved)
+    return F.when(F.array_min(ranks) >= 0, _with_numbers(value, r"\d", changed))
+
+
+def _international_phone(value: Column, permute: Permutation) -> Column:
+    """Keep the country code, and permute the national number."""
+    country = F.regexp_extract(value, COUNTRY, 0)
+    national = F.substr(value, F.length(country) + 1)
+    digits = _numbers(national, r"\d")
+    return F.concat(country, _with_numbers(national, r"\d", permute(digits, F.array_repeat(F.lit(10), F.size(digits)))))
 
 
 def _ip_address(value: Column, permute: Permutation) -> Column:
@@ -99,89 +139,189 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when(valid, _with_numbers(value, r"\d+", F.zip_with(ranks, lowest, lambda rank, low: rank + low)))
 
 
-def _date(to_iso: str, from_iso: str, value: Column, permute: Permutation) -> Column:
-    """For a calendar day from 1900 to 2099, another. The two templates reorder a date's three numbers."""
-    numbers, origin, (few, many) = r"(\d+)\D(\d+)\D(\d+)", F.lit(FIRST_DAY).cast("date"), DAY_RADICES
-    day = F.datediff(F.regexp_replace(value, numbers, to_iso).try_cast("date"), origin)
-    digits = permute(F.array(day % few, F.floor(day / few)), F.lit([few, many]))
-    moved = let(digits, lambda new: F.date_add(origin, new[0] + few * new[1]))
-    return F.when(day.between(0, few * many - 1), F.regexp_replace(moved.cast("string"), numbers, from_iso))
+def _other_day(day: Column, years: range, permute: Permutation) -> Column:
+    """Another day of those years whose month and day need as many digits, and whose day exceeds 12 only if this does.
+
+    It can thus be written in every layout that this one can, and is read the same way. A 29 February that its year
+    does not have is permuted again.
+    """
+
+    def shape(date: Column) -> Column:
+        return F.array(F.month(date) > 9, F.day(date) > 9, F.day(date) > 12)
+
+    def among(alike: Column) -> Column:
+        def dated(digits: Column) -> Column:
+            return F.format_string("%d-%s", digits[0] + years.start, alike[digits[1]]).try_cast("date")
+
+        def walk(digits: Column, step: Column) -> Column:
+            moved = permute(digits, F.array(F.lit(len(years)), F.size(alike)))
+            return F.when((step > 1) & dated(digits).isNotNull(), digits).otherwise(moved)
+
+        own = F.array(F.year(day) - years.start, F.array_position(alike, month_and_day(day)).cast("int") - 1)
+        return F.aggregate(F.sequence(F.lit(1), F.lit(len(years))), own, walk, dated)
+
+    def month_and_day(date: Column) -> Column:
+        return F.right(date.cast("string"), F.lit(5))
+
+    leap_year = F.expr("sequence(DATE '2000-01-01', DATE '2000-12-31')")
+    return let(F.transform(F.filter(leap_year, lambda other: shape(other) == shape(day)), month_and_day), among)
+
+
+def _date(value: Column, permute: Permutation, years: range) -> Column:
+    """A date that ends in its year starts with the day if it has dots or its first number exceeds 12."""
+    fields = matches(value, r"\d+")
+    is_day_first = value.contains(".") | (fields[0].cast("int") > 12)
+    order = F.when(F.length(fields[0]) == 4, "ymd").when(is_day_first, "dmy").otherwise("mdy")
+
+    def written(new: Column) -> Column:
+        numbers = F.create_map(F.lit("y"), F.year(new), F.lit("m"), F.month(new), F.lit("d"), F.day(new))
+        parts = F.zip_with(fields, F.split(order, ""), lambda old, part: F.lpad(numbers[part], F.length(old), "0"))
+        return replace_matches(value, r"\d+", parts)
+
+    def replaced(day: Column) -> Column:
+        return F.when(F.year(day).between(years[0], years[-1]), let(_other_day(day, years, permute), written))
+
+    return let(F.concat_ws("-", *(fields[F.instr(order, part) - 1] for part in "ymd")).try_cast("date"), replaced)
+
+
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
+
+def _has_other_case(character: Column, there: Callable[[Column], Column], back: Callable[[Column], Column]) -> Column:
+    """Whether a change of case can be undone. Without ``let``, the optimizer would take that for granted."""
+    return let(there(character), lambda other: (other != character) & (back(other) == character))
+
+
+def _is_capital(character: Column) -> Column:
+    return _has_other_case(character, F.lower, F.upper)
+
+
+def _alphabet(code: Column) -> Column:
+    """The code points that may stand for one: its script's range, or else its own sort within its page of 128."""
+
+    def sort_of(character: Column) -> Column:
+        classes = (character.rlike(rf"\p{{{name}}}") for name in ("L", "M", "Nd", "IsLatin", "IsGreek"))
+        return F.array(*classes, _has_other_case(character, F.upper, F.lower), _is_capital(character))
+
+    def on_page(own: Column) -> Column:
+        page = F.sequence(code - code % 128, code - code % 128 + 127)
+        return F.filter(page, lambda other: let(_character(other), sort_of) == own)
+
+    ranges = F.array(*(F.lit([ord(first), ord(last)]) for first, last in WHOLE_ALPHABETS))
+    whole = F.get(F.filter(ranges, lambda ends: code.between(ends[0], ends[1])), 0)
+    in_range = let(whole, lambda ends: F.sequence(ends[0], ends[1]))
+    return F.coalesce(in_range, let(let(_character(code), sort_of), on_page))
 
 
 def _email(value: Column, permute: Permutation) -> Column:
-    """Permute the letters A to Z and the digits before the top-level domain, whatever their case, which stays."""
-    changing = r"[A-Za-z0-9](?![^.]*$)"
+    """Permute the letters and digits before the top-level domain within their scripts, whatever their case."""
+    changing = rf"[{LETTERS}](?![^.]*$)"
     characters = matches(value, changing)
+    codes = F.transform(characters, lambda one: F.ascii(F.when(_is_capital(one), F.lower(one)).otherwise(one)))
 
-    def alphabet(character: Column) -> Column:
-        letters = F.when(character <= "Z", string.ascii_uppercase).otherwise(string.ascii_lowercase)
-        return F.when(character <= "9", string.digits).otherwise(letters)
+    def moved(alphabets: Column) -> Column:
+        ranks = F.zip_with(alphabets, codes, lambda alphabet, code: F.array_position(alphabet, code) - 1)
+        digits = permute(ranks, F.transform(alphabets, lambda alphabet: F.size(alphabet)))
+        return F.zip_with(alphabets, digits, lambda alphabet, digit: _character(alphabet[digit]))
 
-    digits = F.transform(characters, lambda character: F.position(character, alphabet(character)) - 1)
-    moved = permute(digits, F.transform(characters, lambda character: F.length(alphabet(character))))
-    written = F.zip_with(characters, moved, lambda character, digit: F.substring(alphabet(character), digit + 1, 1))
-    return replace_matches(value, changing, written)
+    new = let(F.transform(codes, _alphabet), moved)
+    cased = F.zip_with(characters, new, lambda old, one: F.when(_is_capital(old), F.upper(one)).otherwise(one))
+    return replace_matches(value, changing, cased)
 
 
 class Layout(NamedTuple):
-    """One way to write a kind of value, and how to replace it; the replacement of an invalid value is null."""
+    """The ways to write a kind of value, and how to replace it; the replacement of an invalid value is null."""
 
     kind: str
     pattern: str
     replace: Callable[[Column, Permutation], Column]
 
 
-EMAIL = Layout("email", r"[\p{L}0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
-NUMBERS = (
-    Layout("card", r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Layout("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    Layout(
-        "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ -]?\d){7,14}",
-        _phone,
-    ),
-    Layout("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Layout("date", r"\d{4}-\d\d-\d\d", partial(_date, "$1-$2-$3", "$1-$2-$3")),
-    Layout("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "$3-$2-$1", "$3.$2.$1")),
-    Layout("date", r"\d\d/\d\d/\d{4}", partial(_date, "$3-$1-$2", "$2/$3/$1")),
-)
-KINDS = tuple(dict.fromkeys(layout.kind for layout in (EMAIL, *NUMBERS)))
-# A number must not be part of a word or of a longer dotted number, though a time may follow it after a T.
-NUMBER_START, NUMBER_END = r"(?=[\d+(])(?<![A-Za-z\d])(?<!\d\.)", r"(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
-ANY_VALUE = (
-    rf"(?<![\p{{L}}0-9._%+-]){EMAIL.pattern}"
-    rf"|{NUMBER_START}(?:{'|'.join(layout.pattern for layout in NUMBERS)}){NUMBER_END}"
-)
+def _international_pattern() -> str:
+    """A number ends where its country's numbers do, so that it does not swallow one that follows it."""
+    digit = r"(?:[ -]?\d| ?\(\d(?=\d{1,3}\))|(?<=\(\d{2,4})\)[ -]?\d)"
+    known = {most: "|".join(map(str, codes)) for most, codes in MOST_DIGITS.items()}
+    bounded = [rf"(?=\+(?:{codes})){COUNTRY}{digit}{{6,{most}}}" for most, codes in known.items()]
+    return "|".join([*bounded, f"{COUNTRY}{digit}{{6,13}}"])
+
+
+def _layouts(years: range) -> list[Layout]:
+    """E-mail addresses first, then the kinds of numbers."""
+    american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
+    return [
+        Layout("email", rf"[{MAILBOX}]++@[{LETTERS}][{LETTERS}.-]*\.\p{{L}}[\p{{L}}\p{{M}}]+", _email),
+        Layout("card", r"(?:2[2-7]|[3-9]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+        Layout("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
+        Layout("phone", american, _american_phone),
+        Layout("phone", _international_pattern(), _international_phone),
+        Layout("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+        Layout("date", r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:\.\d\d?\.|/\d\d?/)\d{4}", partial(_date, years=years)),
+    ]
+
+
+def _rewritten(stretch: Column, any_value: str, finding: Callable[[Column], Column]) -> Column:
+    """The ``text`` and ``kinds`` of a stretch that starts with a candidate, with its leftmost valid ones replaced.
+
+    Candidates may overlap, so one that fails its check hides none that starts within it. The stretch is cut before
+    each, and what a replacement has beyond its own piece is ``pending`` for the next ones.
+    """
+
+    def state(text: Column, pending: Column, kinds: Column) -> Column:
+        return F.struct(text.alias("text"), pending.alias("pending"), kinds.alias("kinds"))
+
+    def advance(so_far: Column, step: Column) -> Column:
+        piece, found = step["piece"], step["found"]
+        is_taken = (so_far["pending"] == "") & found["new"].isNotNull()
+        cover = F.when(is_taken, found["new"]).otherwise(so_far["pending"])
+        return state(
+            F.concat(so_far["text"], F.left(cover, F.length(piece)), F.substr(piece, F.length(cover) + 1)),
+            F.substr(cover, F.length(piece) + 1),
+            F.when(is_taken, F.array_append(so_far["kinds"], found["kind"])).otherwise(so_far["kinds"]),
+        )
+
+    steps = F.zip_with(
+        F.split(stretch, f"(?={any_value})"),
+        matches(stretch, f"(?=({any_value}))", 1),
+        lambda piece, value: F.struct(piece.alias("piece"), finding(value).alias("found")),
+    )
+    return F.aggregate(steps, state(F.lit(""), F.lit(""), F.array().cast("array<string>")), advance)
 
 
-def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, reverse: bool = False, years: range = range(1900, 2100)) -> DataFrame:
     """Replace the personal data in ``text``, and list the kind of each replaced value in ``pii_kinds``.
 
-    The kinds are e-mail addresses, payment cards, US social security numbers, phone numbers, IPv4 addresses
-    and dates; a value stays linked across its layouts. Whatever fails its kind's check is left as it is, like
-    all other text. A permutation may map a value to itself, as rarely as to any other. A null text stays null
-    and has no kinds. Each row is rewritten whole, without a shuffle. ``reverse`` restores the originals.
+    The kinds are e-mail addresses in any script, payment cards, US social security numbers, phone numbers, IPv4
+    addresses and dates within ``years``; a value stays linked across its layouts. Whatever fails its kind's check is
+    left as it is, like all other text, and of two valid values that overlap the first is replaced. A permutation may
+    map a value to itself, as rarely as to any other. A null text stays null and has no kinds. Each row is rewritten
+    whole, without a shuffle. ``reverse`` restores the originals, unless a pseudonym happens to form another valid
+    value with the numbers just before it.
 
     Keys derived from ``key`` are part of the query plan, so guard Spark's logs like the key itself.
     """
-    if not key:
-        raise ValueError("the key must not be empty")
+    if not key or not years or years.step != 1 or years[0] < 1000 or years[-1] > 9999:
+        raise ValueError("the key must not be empty, and the years must be consecutive and have four digits")
+    email, *numbers = layouts = _layouts(years)
+    any_number = "|".join(layout.pattern for layout in numbers)
+    any_value = f"(?<![{MAILBOX}]){email.pattern}|{NUMBER_START}(?:{any_number}){NUMBER_END}"
+    # No value has a blank that is not followed by a digit or a bracket, so none reaches out of such a stretch.
+    stretch = rf"(?:{any_value})(?:\S++| (?=[\d(]))*+"
 
     def finding(value: Column) -> Column:
         options = []
-        for kind, pattern, replace in (EMAIL, *NUMBERS):
+        for kind, pattern, replace in layouts:
             subkey = hmac.digest(key.encode(), kind.encode(), "sha256").hex()
             pseudonym = replace(value, partial(feistel, key=subkey, reverse=reverse))
-            fields = F.lit(kind).alias("kind"), value.alias("old"), pseudonym.alias("new")
+            fields = F.lit(kind).alias("kind"), pseudonym.alias("new")
             options.append(F.when(value.rlike(f"^(?:{pattern})$"), F.struct(*fields)))
         return F.coalesce(*options)
 
-    text, findings = F.col("text"), F.col("pii_kinds")
-    found = F.when(text.rlike("[0-9@]"), F.transform(matches(text, ANY_VALUE), finding)).otherwise(F.array())
-    rewritten = replace_matches(text, ANY_VALUE, F.transform(findings, lambda one: F.coalesce(one["new"], one["old"])))
-    return docs.withColumn("pii_kinds", found).withColumns(
+    text, stretches = F.col("text"), F.col("pii_kinds")
+    found = F.transform(matches(text, stretch), lambda one: _rewritten(one, any_value, finding))
+    return docs.withColumn("pii_kinds", F.when(text.rlike("[0-9@]"), found).otherwise(F.array())).withColumns(
         {
-            "text": F.when(F.size(findings) > 0, rewritten).otherwise(text),
-            "pii_kinds": F.filter(findings, lambda one: one["new"].isNotNull())["kind"],
+            "text": F.when(F.size(stretches) > 0, replace_matches(text, stretch, stretches["text"])).otherwise(text),
+            "pii_kinds": F.flatten(stretches["kinds"]),
         }
     )

@@ -1,11 +1,15 @@
 """Feistel pseudonyms. All addresses, card, phone and identity numbers here are made up for the tests."""
 
+import hashlib
+import random
 import re
-from datetime import date
+import unicodedata
+from datetime import date, timedelta
 from ipaddress import IPv4Address
 from itertools import product
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from clonetally.execution import materialize
 from clonetally.llm.pseudonyms import feistel, pseudonymise
@@ -34,12 +38,30 @@ def digits(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
+def plain_feistel(state, radices, key):
+    state = list(state)
+    for round_no in range(10):
+        digest = hashlib.sha256(f"{key}:{round_no}:{radices}:{state[1 - round_no % 2 :: 2]}".encode()).hexdigest()
+        for place in range(round_no % 2, len(state), 2):
+            amount = xxh64_intdigest(place.to_bytes(4, "little"), xxh64_intdigest(digest.encode(), 42))
+            state[place] = (state[place] + amount - 2**64 * (amount >> 63)) % radices[place]
+    return state
+
+
+def there_and_back(spark, texts, **options):
+    """The texts with pseudonyms, having checked that the key restores them."""
+    hidden = materialize(pseudonymise(documents(spark, numbered(texts)), "key", **options))
+    assert_same_rows(pseudonymise(hidden, "key", reverse=True, **options).select("doc_id", "text"), numbered(texts))
+    return [text for _, text in sorted(rows_of(hidden.select("doc_id", "text")))]
+
+
 def test_the_network_permutes_its_whole_domain_under_each_key(spark):
     domain = [list(value) for value in product(range(3), range(10), range(7))]
     table, radices = spark.createDataFrame([(value,) for value in domain], "value array<int>"), F.lit([3, 10, 7])
     one, other = (feistel(F.col("value"), radices, key) for key in ("one", "other"))
     given, first, second, back = zip(*rows_of(table.select("value", one, other, feistel(one, radices, "one", True))))
     assert sorted(first) == sorted(second) == domain and back == given
+    assert list(first) == [plain_feistel(value, [3, 10, 7], "one") for value in given]
     assert sum(a == b or a == c for a, b, c in zip(first, second, given)) < 10
 
 
@@ -71,5 +93,42 @@ def test_other_text_is_untouched_and_the_key_restores_everything(spark):
     assert_same_rows(pseudonymise(hidden, "key", reverse=True).select("doc_id", "text"), clean + private)
 
 
+def test_a_value_has_one_pseudonym_whatever_numbers_stand_beside_it(spark):
+    values = ["4111 1111 1111 1111", "2221 0000 0000 0009", "+44 20 7946 0958", "+44 (0)20 7946 0958"]
+    values += ["+55 (11) 91234-5678", "+33 1 99 00 12 34", "212 555 0142", "25/12/1984", "1.2.1984", "1984/02/01"]
+    frames = ["{}", "paid in 2024 {}", "order 4321 8765 {} 12 times", "{} 2031 123", "{0} {0}"]
+    hidden = there_and_back(spark, [frame.format(value) for frame in frames for value in values] + ["000-000-0000"])
+    assert all(new != value and shape(new) == shape(value) for value, new in zip(values, hidden))
+    assert hidden == [frame.format(new) for frame in frames for new in hidden[: len(values)]] + ["000-000-0000"]
+
+
+def test_runs_of_four_digit_numbers_are_restored_however_their_cards_overlap(spark):
+    generator = random.Random(1)
+    texts = [" ".join(str(generator.randint(1000, 9999)) for _ in range(12)) for _ in range(300)]
+    assert sum(text != new for text, new in zip(texts, there_and_back(spark, texts))) > 100
+
+
+def test_addresses_change_within_their_scripts(spark):
+    def scripts(text):
+        return [(unicodedata.name(character).split()[0], unicodedata.category(character)) for character in text]
+
+    names = ["иван.петров", "ИВАН.Петров", "josé", "Οδυσσέας", "张伟", "राहुल", "x" * 80]
+    addresses = [f"{name}@münchen.{'a.' * 12}de" for name in names]
+    hidden = there_and_back(spark, addresses)
+    assert list(map(scripts, hidden)) == list(map(scripts, addresses)) and hidden[0] == hidden[1].lower()
+    assert not any(part in new for name, new in zip(names, hidden) for part in ["münchen", "a.a.a.a", *name.split(".")])
+
+
+def test_every_day_of_the_chosen_years_maps_to_another_in_all_its_layouts(spark):
+    def layouts(day):
+        slashed = f"{day.day}/{day.month}" if day.day > 12 else f"{day.month}/{day.day}"
+        return f"{day} {day.day}.{day.month}.{day.year} {slashed}/{day.year} {day:%m/%d/%Y}"
+
+    days = [date(1799, 1, 1) + timedelta(no) for no in range(6 * 365 + 1)]
+    *hidden, later = there_and_back(spark, [*map(layouts, days), "1984-02-29"], years=range(1799, 1805))
+    assert sorted(hidden) == list(map(layouts, days)) and later == "1984-02-29"
+    assert sum(new == layouts(day) for day, new in zip(days, hidden)) < 20
+
+
 def test_an_empty_table(spark):
     assert rows_of(pseudonymise(documents(spark, []), "key")) == []
