@@ -41,6 +41,13 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def other_columns() -> Column:
+    """All of a row but its text as one string, which is equal only where those columns are, to the microsecond."""
+    exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    options = {"timestampFormat": exact, "timestampNTZFormat": exact, "timeZone": "UTC", "ignoreNullFields": "false"}
+    return F.to_json(F.struct("*").dropFields("text"), options)
+
+
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a costly struct, which are called ``names``, in place of any columns of those names."""
     return docs.drop(*names).select("*", fields_of(struct))
@@ -72,6 +79,12 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.select("doc_id", F.col(column).cast("int").alias("label"))
 
 
+def sample_by_id(rows: DataFrame, id_column: str, max_ids: int) -> DataFrame:
+    """The rows of at most ``max_ids`` ids, chosen by their hash. Only ids are sorted; null ones are never chosen."""
+    chosen = rows.select(id_column).orderBy(F.xxhash64(id_column)).limit(max_ids)
+    return rows.join(F.broadcast(chosen), id_column, "left_semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``max_examples`` labelled ids, chosen by a hash of the id.
 

@@ -1,26 +1,64 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Fitting the small models that are trained on a bounded sample, by limited-memory BFGS."""
 
+import warnings
+from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
-MOMENTUM = 0.9
-SCALE_MOMENTUM = 0.99
+REMEMBERED_STEPS = 10
+SUFFICIENT_DECREASE = 1e-4
+
+
+class NotConverged(UserWarning):
+    """A fit was ended by a limit and not by its own result."""
+
+
+def _direction(slope: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The descent direction, from recent steps and the changes that they made to the gradient."""
+    direction, shares = -slope, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    if history:
+        step, change = history[-1]
+        direction = direction * (step @ change) / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        direction = direction + (share - change @ direction / (step @ change)) * step
+    return direction
 
 
 def minimise(
     parameters: Sequence[np.ndarray],
-    gradient: Callable[[], Sequence[np.ndarray]],
-    steps: int,
-    rate: float,
+    objective: Callable[[], tuple[float, Sequence[np.ndarray]]],
     decay: float,
+    tolerance: float = 1e-4,
+    max_steps: int = 2000,
 ) -> None:
-    """Improve the arrays in place by Adam, under an L2 penalty, with a learning rate that falls to zero."""
-    means, squares = ([np.zeros_like(array) for array in parameters] for _ in range(2))
-    for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - SCALE_MOMENTUM**step) / (1 - MOMENTUM**step)
-        for array, slope, mean, square in zip(parameters, gradient(), means, squares):
-            slope = slope + decay * array
-            mean += (1 - MOMENTUM) * (slope - mean)
-            square += (1 - SCALE_MOMENTUM) * (slope**2 - square)
-            array -= size * mean / (np.sqrt(square) + 1e-8)
+    """Improve the arrays in place under an L2 penalty; ``objective`` gives their present loss and its gradient.
+
+    The fit has converged when ten steps together gain less than ``tolerance``. If it has not after ``max_steps``,
+    ``NotConverged`` is warned of.
+    """
+    cuts = np.cumsum([array.size for array in parameters])[:-1]
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
+        for array, values in zip(parameters, np.split(point, cuts)):
+            array[...] = values.reshape(array.shape)
+        loss, slopes = objective()
+        return loss + decay * (point @ point) / 2, np.concatenate(slopes, axis=None) + decay * point
+
+    point, history = np.concatenate(parameters, axis=None), deque(maxlen=REMEMBERED_STEPS)
+    loss, slope = evaluate(point)
+    losses = deque([np.inf], maxlen=REMEMBERED_STEPS)
+    for _ in range(max_steps):
+        if losses[0] - loss < tolerance:
+            return
+        step = _direction(slope, history)
+        while not (trial := evaluate(point + step))[0] <= loss + SUFFICIENT_DECREASE * (step @ slope):
+            step = step / 2
+        if step @ (trial[1] - slope) > 1e-18:
+            history.append((step, trial[1] - slope))
+        losses.append(loss)
+        point, (loss, slope) = point + step, trial
+    warnings.warn(f"the loss was still falling after {max_steps} steps", NotConverged, stacklevel=2)

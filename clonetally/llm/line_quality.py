@@ -1,11 +1,14 @@
 """Quality rules: plain counts, and a conditional random field that labels each line content or boilerplate.
 
-The field is a linear chain over a text's lines, so a doubtful line takes the label of its neighbours. Its
-features look at the text alone: a clean document is not punished for having copies elsewhere.
+The field is a linear chain over a text's lines, so a doubtful line takes the label of its neighbours. Its features
+describe a line, its place, and how many more *distinct* texts of the corpus have it than have the bulk of its own text.
+That finds advertisements which read like prose, and never punishes a document for having copies or near copies.
 """
 
 import string
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.llm.corpus import with_fields
+from clonetally.execution import look_up, materialize
+from clonetally.functions.structs import fields_of
 from clonetally.llm.descent import minimise
-from clonetally.llm.words import STARTS_CHARACTER, Words, byte_class, map_texts, sums_between
+from clonetally.llm.words import STARTS_CHARACTER, Words, byte_class, map_texts, offsets_of, sums_between, text_slices
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = byte_class("#*$%&|<>")
@@ -26,7 +30,7 @@ SENTENCE_ENDS = byte_class(".?!")
 
 # The features of a line. Each lies between 0 and 1, and is then scaled with the root of the line's words, so
 # that a long paragraph is not outvoted by a short header and footer.
-FEATURES = (
+TEXT_FEATURES = (
     "constant",
     "blank",
     "repeated",
@@ -40,9 +44,12 @@ FEATURES = (
     "stutter",
     "ends_sentence",
 )
-RUN_LINES = 3
+FEATURES = (*TEXT_FEATURES, "at_edge", "recurs", "recurs_at_edge")
+# A line recurs in full if this many times as many texts have it as have the median character of its own text.
+FULL_RECURRENCE = 8
+# Lines with fewer characters than this recur by chance too, which counts for less.
+TELLING_CHARACTERS = 20
 CHAIN_LINES = 32
-TRAINING_STEPS = 120
 WEIGHT_DECAY = 1e-4
 
 
@@ -106,7 +113,48 @@ class Lines:
             "ends_sentence": closed,
         }
         evidence = (1 + np.sqrt(np.minimum(n_words, 225))) / 4
-        self.features = np.column_stack([features[name] * evidence for name in FEATURES])
+        self.features = np.column_stack([features[name] * evidence for name in TEXT_FEATURES])
+
+
+def _context_features(bounds: np.ndarray, characters: np.ndarray, recurring: pa.ListArray) -> np.ndarray:
+    """The last three ``FEATURES`` of lines, from their characters and each text's ``recurring_lines``."""
+    holders, n_lines = np.ones(len(characters)), np.diff(bounds)
+    line_nos, counts = (field.to_numpy() for field in recurring.flatten().flatten())
+    holders[np.repeat(bounds[:-1], recurring.value_lengths().fill_null(0)) + line_nos] = counts
+    order = np.lexsort((holders, np.repeat(np.arange(len(n_lines)), n_lines)))
+    covered = offsets_of(characters[order] + 1)
+    medians = holders[order[np.searchsorted(covered, (covered[bounds[:-1]] + covered[bounds[1:]]) / 2) - 1]]
+    recurs = np.clip(np.log(holders / np.repeat(medians, n_lines)) / np.log(FULL_RECURRENCE), 0, 1)
+    recurs *= np.minimum(characters / TELLING_CHARACTERS, 1)
+    at_edge = np.isin(np.arange(len(characters)), [bounds[:-1], bounds[1:] - 1])
+    return np.column_stack([at_edge, recurs, recurs * at_edge])
+
+
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """Per ``text_hash`` that shares lines with other texts: its ``copies``, and ``recurring`` lines with their holders.
+
+    Every line of every document is counted, and only hashes are shuffled. The result is stored.
+    """
+    lines = materialize(
+        docs.selectExpr("xxhash64(text) AS text_hash", "text")
+        .selectExpr("text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
+        .filter("line != ''")
+        .groupBy("text_hash", "line_no", F.xxhash64("line").alias("line_hash"))
+        .agg(F.count("*").alias("copies"))
+    )
+    shared = lines.groupBy("line_hash").agg(F.count_distinct("text_hash").alias("holders"), F.count("*").alias("uses"))
+    return materialize(
+        look_up(lines, shared.filter("holders > 1"), ["line_hash"], "uses")
+        .filter("holders IS NOT NULL")
+        .groupBy("text_hash", "copies")
+        .agg(F.collect_list(F.struct("line_no", "holders")).alias("recurring"))
+    )
+
+
+def with_recurrence(texts: DataFrame, recurrence: DataFrame) -> DataFrame:
+    """Add ``recurring`` to texts of the corpus that ``recurrence`` holds the ``recurring_lines`` of."""
+    keyed = texts.drop("recurring", "copies").withColumn("text_hash", F.xxhash64("text"))
+    return look_up(keyed, recurrence, ["text_hash"], "copies")
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,83 +179,117 @@ class LineModel:
             labels.append(origin[labels[-1]])
         return labels[::-1]
 
-    def gradient(self, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the negative log-likelihood per line, by the forward-backward algorithm.
+    def objective(self, features: np.ndarray, labels: np.ndarray, follows: np.ndarray) -> tuple[float, list]:
+        """The negative log-likelihood per line and its gradient, by the forward-backward algorithm.
 
-        ``labels[t, c]`` and ``features[t, c]`` belong to line t of chain c.
+        Entry ``[t, c]`` of each array belongs to line t of chain c. A line that ``follows`` no other has no transition.
         """
-        moves = np.exp(self.transitions)
-        emissions = np.stack([np.ones(labels.shape), np.exp(features @ self.weights)], axis=-1)
-        forward, backward = emissions.copy(), emissions.copy()
+        gains, follows = features @ self.weights, follows[1:]
+        moves = np.exp(self.transitions * follows[:, :, None, None])
+        emissions = np.exp(np.stack([np.zeros(labels.shape), gains], axis=-1) - np.logaddexp(0, gains)[..., None])
+        forward, backward, log_total = emissions.copy(), emissions.copy(), np.logaddexp(0, gains).sum()
         for line in range(1, len(labels)):
-            forward[line] *= forward[line - 1] / forward[line - 1].sum(axis=1, keepdims=True) @ moves
-            backward[-line - 1] *= backward[-line] / backward[-line].sum(axis=1, keepdims=True) @ moves.T
+            forward[line] *= np.einsum("ci,cij->cj", forward[line - 1], moves[line - 1])
+            backward[-line - 1] *= np.einsum("cj,cij->ci", backward[-line], moves[-line])
+            log_total += np.log(forward[line] @ [1.0, 1.0]).sum()
+            for chances in (forward[line], backward[-line - 1]):
+                chances /= chances @ [[1.0], [1.0]]
         pairs = forward[:-1, :, :, None] * moves * backward[1:, :, None, :]
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        content = np.concatenate([pairs[:1, :, 1, :].sum(axis=2), pairs[:, :, :, 1].sum(axis=2)])
-        seen_moves = np.bincount((2 * labels[:-1] + labels[1:]).ravel(), minlength=4).reshape(2, 2)
-        surplus = np.tensordot(content - labels, features, axes=2), pairs.sum(axis=(0, 1)) - seen_moves
-        return [part / labels.size for part in surplus]
+        pairs /= np.einsum("tcij->tc", pairs)[..., None, None]
+        content = np.concatenate([pairs[:1, :, 1, :], pairs[:, :, :, 1]]) @ [1.0, 1.0]
+        seen_moves = np.bincount((2 * labels[:-1] + labels[1:])[follows], minlength=4).reshape(2, 2)
+        loss = log_total - np.vdot(gains, labels) - np.vdot(self.transitions, seen_moves)
+        surplus = np.tensordot(content - labels, features, axes=2), np.tensordot(follows, pairs, axes=2) - seen_moves
+        return loss / labels.size, [part / labels.size for part in surplus]
 
     def measure(self, texts: pa.Array) -> pa.Array:
-        """Each text's counts, the characters in the words of its content lines, and its lines' labels."""
+        """Each text's counts, and for each of its lines the ``characters`` and the ``gains`` from ``TEXT_FEATURES``."""
         lines = Lines(texts)
-        gains = (lines.features @ self.weights).tolist()
-        content = np.zeros(len(gains), bool)
-        for start, end in zip(lines.bounds[:-1], lines.bounds[1:]):
+        gains = lines.features @ self.weights[: len(TEXT_FEATURES)]
+        per_line = {"characters": lines.counts["word_chars"], "gains": gains}
+        fields = {name: pa.array(sums_between(values, lines.bounds)) for name, values in lines.counts.items()}
+        fields |= {name: pa.ListArray.from_arrays(lines.bounds, values) for name, values in per_line.items()}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def decode(self, characters: pa.Array, gains: pa.Array, recurring: pa.Array) -> pa.Array:
+        """From ``measure`` and ``recurring_lines``: each text's ``content_chars`` and its lines' labels."""
+        bounds, characters = offsets_of(characters.value_lengths().to_numpy()), characters.flatten().to_numpy()
+        from_corpus = _context_features(bounds, characters, recurring) @ self.weights[len(TEXT_FEATURES) :]
+        gains, content = (gains.flatten().to_numpy() + from_corpus).tolist(), np.zeros(len(characters), bool)
+        for start, end in zip(bounds[:-1], bounds[1:]):
             content[start:end] = self.viterbi(gains[start:end])
-        per_line = {**lines.counts, "content_chars": lines.counts["word_chars"] * content}
-        totals = [pa.array(sums_between(values, lines.bounds)) for values in per_line.values()]
-        labels = pa.ListArray.from_arrays(lines.bounds, content)
-        return pa.StructArray.from_arrays([*totals, labels], [*per_line, "is_content"])
+        fields = sums_between(characters * content, bounds), pa.ListArray.from_arrays(bounds, content)
+        return pa.StructArray.from_arrays(fields, ["content_chars", "is_content"])
 
 
-def label_all_lines(label: Column) -> Column:
-    """Line labels from a verdict on the whole document, for corpora whose lines nobody has labelled."""
-    return F.array_repeat(label, F.array_size(F.split("text", "\n"))).alias("is_content")
+class _Sample(NamedTuple):
+    """Labelled lines in the order of their texts. Each but a text's first ``follows`` the one before it."""
 
+    features: np.ndarray
+    labels: np.ndarray
+    follows: np.ndarray
+    is_vetted: np.ndarray
 
-def _training_lines(examples: DataFrame, max_lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of shuffled runs of lines, so that labels change at times even if no text mixes them."""
+    def train(self, model: LineModel, chosen: np.ndarray) -> None:
+        """Fit the model to the chosen lines, cut into chains of equal length."""
+        if chosen.any():
+            chains = np.resize(np.flatnonzero(chosen), (-(-chosen.sum() // CHAIN_LINES), CHAIN_LINES)).T
+            lines = self.features[chains], self.labels[chains].astype(int), self.follows[chains]
+            minimise([model.weights, model.transitions], partial(model.objective, *lines), WEIGHT_DECAY)
 
-    def features_by_line(texts: pa.Array) -> pa.Array:
-        lines = Lines(texts)
-        rows = pa.ListArray.from_arrays(np.arange(len(lines.features) + 1) * len(FEATURES), lines.features.ravel())
-        return pa.ListArray.from_arrays(lines.bounds, rows)
 
-    features = map_texts(features_by_line, "array<array<double>>").alias("features")
+def _training_lines(examples: DataFrame, max_lines: int) -> _Sample:
+    @F.arrow_udf("array<array<double>>")
+    def features_by_line(texts: pa.Array, recurring: pa.Array) -> pa.Array:
+        parts, first = [], 0
+        for part in text_slices(texts):
+            lines, own, first = Lines(part), recurring[first : first + len(part)], first + len(part)
+            features = np.hstack([lines.features, _context_features(lines.bounds, lines.counts["word_chars"], own)])
+            rows = pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(FEATURES), features.ravel())
+            parts.append(pa.ListArray.from_arrays(lines.bounds, rows))
+        return pa.concat_arrays(parts)
+
     sample = (
-        examples.select(F.xxhash64("doc_id", "text").alias("lot"), "is_content", features)
-        .selectExpr("lot", "posexplode(arrays_zip(features, is_content)) AS (line_no, line)")
+        examples.dropDuplicates(["text_hash", "is_content", "is_vetted"])
+        .select("text_hash", "is_content", "is_vetted", features_by_line("text", "recurring").alias("features"))
+        .withColumn("lot", F.xxhash64("text_hash", "is_content", "is_vetted"))
+        .selectExpr("lot", "is_vetted", "posexplode(arrays_zip(features, is_content)) AS (line_no, line)")
         .filter("line.features IS NOT NULL AND line.is_content IS NOT NULL")
-        .orderBy(F.expr(f"xxhash64(lot, line_no div {RUN_LINES})"), "line_no")
+        .orderBy("lot", "line_no")
         .limit(max_lines)
-        .select("line.*")
+        .select("line_no", "is_vetted", "line.*")
         .toArrow()
     )
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     idle = features[:, [FEATURES.index("blank"), FEATURES.index("repeated")]].any(axis=1)
-    return features, sample["is_content"].to_numpy() & ~idle
+    follows = np.diff(sample["line_no"].to_numpy(), prepend=0) == 1
+    return _Sample(features, sample["is_content"].to_numpy() & ~idle, follows, sample["is_vetted"].to_numpy())
 
 
 def fit_line_model(examples: DataFrame, max_lines: int = 20_000) -> LineModel:
-    """Train the field on at most ``max_lines`` lines of documents that have ``is_content``, a boolean per line.
+    """Train the field on at most ``max_lines`` lines of texts ``with_recurrence`` and ``is_content``, a label per line.
 
     Blank lines and repeats of a line count as boilerplate whatever their label, and lines without a label are
     skipped. A model that has seen no line takes all lines for content.
+
+    A text ``is_vetted`` if its labels reflect its quality. Markup does not: a page's article may be junk. So the field
+    first learns from the vetted texts, and then also from those others whose supposed content it mostly accepts.
     """
-    features, labels = _training_lines(examples, max_lines)
-    model = LineModel(np.zeros(len(FEATURES)), np.zeros((2, 2)))
-    if len(labels):
-        chains = np.resize(np.arange(len(labels)), (-(-len(labels) // CHAIN_LINES), CHAIN_LINES)).T
-        features, labels = features[chains], labels[chains].astype(int)
-        parameters = [model.weights, model.transitions]
-        minimise(parameters, lambda: model.gradient(features, labels), TRAINING_STEPS, rate=0.3, decay=WEIGHT_DECAY)
+    sample, model = _training_lines(examples, max_lines), LineModel(np.zeros(len(FEATURES)), np.zeros((2, 2)))
+    sample.train(model, sample.is_vetted)
+    text_no = np.cumsum(~sample.follows)
+    support = np.bincount(text_no, sample.labels * (sample.features @ model.weights))
+    sample.train(model, sample.is_vetted | (support[text_no] >= 0))
     return model
 
 
 def apply_quality_rules(
-    docs: DataFrame, model: LineModel, min_words: int = 50, max_repeat_percent: int = 50, min_content: float = 0.5
+    docs: DataFrame,
+    model: LineModel,
+    recurrence: DataFrame | None = None,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    min_content: float = 0.5,
 ) -> DataFrame:
     """Add each text's counts, its line labels ``is_content``, and the verdicts ``base_failed`` and ``kept``.
 
@@ -216,11 +298,22 @@ def apply_quality_rules(
     one (``n_dup_lines``), and the words in windows of three that occur twice or more (``n_repeat_words``).
     A text fails the base rules if it is too short or too repetitive. Otherwise it is kept if its
     ``content_share`` of the characters is ``min_content`` or more. A null or empty text is one blank line,
-    with zeros throughout. Each row is judged on its own text, however long, without a shuffle.
+    with zeros throughout. Texts of any length are judged whole. ``recurrence`` spares counting the
+    ``recurring_lines`` of ``docs`` again. Texts are shuffled only if those are many and the texts are selected later.
     """
-    names = [*COUNTS, "content_chars"]
-    result_type = ", ".join([*(f"{name} bigint" for name in names), "is_content array<boolean>"])
-    measured = with_fields(docs, map_texts(model.measure, result_type), [*names, "is_content"])
+    recurrence = recurring_lines(docs) if recurrence is None else recurrence
+    result_type = ", ".join([*(f"{name} bigint" for name in COUNTS), "characters array<bigint>", "gains array<double>"])
+    own = F.struct("*").dropFields(*COUNTS, "content_chars", "is_content").alias("document")
+    figures = fields_of(map_texts(model.measure, result_type))
+    described = docs.select(own, F.xxhash64("text").alias("text_hash"), figures)
+
+    @F.arrow_udf("content_chars bigint, is_content array<boolean>")
+    def decode(characters: pa.Array, gains: pa.Array, recurring: pa.Array) -> pa.Array:
+        return model.decode(characters, gains, recurring)
+
+    measured = look_up(described, recurrence, ["text_hash"], "copies").select(
+        "document.*", *COUNTS, fields_of(decode("characters", "gains", "recurring"))
+    )
     share = F.zeroifnull(F.try_divide("content_chars", "word_chars"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     verdicts = {"content_share": share, "base_failed": failed, "kept": ~failed & (share >= min_content)}

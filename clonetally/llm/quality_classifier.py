@@ -1,6 +1,7 @@
 """A quality classifier: a two-layer network on pooled word vectors, with temperature-calibrated probabilities."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,19 @@ from clonetally.llm.words import map_texts
 
 MIN_QUALITY = 0.3
 HIDDEN_UNITS = 32
-TRAINING_STEPS = 1000
-BATCH_ROWS = 256
 WEIGHT_DECAY = 1e-4
 CALIBRATION_SHARE = 0.2
-TEMPERATURES = np.geomspace(1 / 8, 8, 193)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean cross-entropy, and its gradient by the logits."""
+    return np.mean(np.logaddexp(0, logits) - targets * logits), (_sigmoid(logits) - targets) / len(logits)
+
+
 class Network:
     """One hidden layer of rectified units, and one output that is the log-odds of label 1."""
 
@@ -42,34 +45,37 @@ class Network:
         """The output for each row; 0 before any training."""
         return self._forward(rows)[1]
 
-    def gradient(self, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean cross-entropy, in the order of ``parameters``."""
+    def objective(self, rows: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
+        """The mean cross-entropy, and its gradient in the order of ``parameters``."""
         hidden, logits = self._forward(rows)
-        errors = (_sigmoid(logits) - labels) / len(rows)
+        loss, errors = _cross_entropy(logits, labels)
         hidden_errors = np.outer(errors, self.parameters[2]) * (hidden > 0)
-        return [rows.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
+        return loss, [rows.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
 
     def train(self, rows: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the parameters on random batches of the examples, if there are any."""
-
-        def batch_gradient() -> list[np.ndarray]:
-            batch = self._random.integers(len(rows), size=BATCH_ROWS)
-            return self.gradient(rows[batch], labels[batch])
-
+        """Fit the parameters to the examples, if there are any, until the loss stops falling."""
         if len(rows):
-            minimise(self.parameters, batch_gradient, TRAINING_STEPS, rate=0.02, decay=WEIGHT_DECAY)
+            minimise(self.parameters, partial(self.objective, rows.astype(float), labels), WEIGHT_DECAY)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits that gives the least cross-entropy; 1 without examples.
 
-    Targets are smoothed by Platt's rule, so that a few examples without an error do not claim certainty.
+    Targets are smoothed by Platt's rule, so that a few examples without an error do not claim certainty. Logits
+    that say nothing about the labels, or the opposite, get an infinite temperature.
     """
     if not len(logits):
         return 1.0
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-    return float(min(TEMPERATURES, key=lambda heat: np.sum(np.logaddexp(0, logits / heat) - targets * logits / heat)))
+    factor = np.ones(1)
+
+    def objective() -> tuple[float, list[np.ndarray]]:
+        loss, errors = _cross_entropy(factor * logits, targets)
+        return loss, [errors @ logits]
+
+    minimise([factor], objective, decay=0, tolerance=1e-9)
+    return float(1 / factor[0]) if factor[0] > 0 else np.inf
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,14 +96,16 @@ class QualityModel:
         return map_texts(self.probabilities, "double")
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, **table_size: int
+) -> QualityModel:
     """Learn word vectors from all ``docs``, and the network from at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for good and 0 for poor. A fifth of the examples is set aside to
     fit the temperature. With one class only the network learns to always predict it, and without any example
-    it gives 0.5 for every text with words.
+    it gives 0.5 for every text with words. ``table_size`` is passed on to ``learn_word_vectors``.
     """
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs, **table_size)
 
     def pool(texts: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * vectors.pooled_size, vectors.pool(texts).ravel())

@@ -7,13 +7,14 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import materialize, scratch_path
+from clonetally.execution import concurrently, materialize, scratch_path
 from clonetally.llm import pseudonyms, secret_scan
-from clonetally.llm.corpus import held_out, labelled_sample, read_documents, read_table, training_labels
+from clonetally.llm.corpus import held_out, labelled_sample, read_documents, read_table, sample_by_id, training_labels
 from clonetally.llm.decontamination import find_contamination
 from clonetally.llm.jaccard_join import JaccardJoin, jaccard_components
 from clonetally.llm.lexical_search import Ranking, build_index, search
-from clonetally.llm.line_quality import COUNTS, apply_quality_rules, fit_line_model, label_all_lines
+from clonetally.llm.line_labels import document_lines, page_lines
+from clonetally.llm.line_quality import COUNTS, apply_quality_rules, fit_line_model, recurring_lines, with_recurrence
 from clonetally.llm.mixing import mix_sources
 from clonetally.llm.quality_classifier import MIN_QUALITY, fit_quality_model, score_quality
 from clonetally.llm.sharding import shard_manifest
@@ -59,11 +60,21 @@ BENCHMARK_OVERLAP_SQL = f"""
 
 
 def quality_rules(spark: SparkSession, data_dir: str, max_examples: int = 2000) -> DataFrame:
-    """Each document's counts and whether it is kept. Lines are learnt from ``max_examples`` labelled documents."""
-    docs = read_documents(spark, data_dir)
-    examples = labelled_sample(docs, training_labels(read_table(spark, data_dir, "labels"), "quality"), max_examples)
-    model = fit_line_model(examples.select("doc_id", "text", label_all_lines(F.col("label") == 1)))
-    return apply_quality_rules(docs, model).select("doc_id", *COUNTS, "base_failed", "kept", "content_share")
+    """Each document's counts and whether it is kept.
+
+    Lines are learnt from at most ``max_examples`` of the ``pages`` and as many labelled documents.
+    """
+    docs, labels = read_documents(spark, data_dir), training_labels(read_table(spark, data_dir, "labels"), "quality")
+    recurrence, marked, judged = concurrently(
+        spark,
+        lambda: recurring_lines(docs),
+        lambda: materialize(page_lines(sample_by_id(read_table(spark, data_dir, "pages"), "page_id", max_examples))),
+        lambda: materialize(labelled_sample(docs, labels, max_examples)),
+    )
+    from_pages = with_recurrence(marked, recurring_lines(marked))
+    from_documents = with_recurrence(document_lines(judged, marked), recurrence)
+    ruled = apply_quality_rules(docs, fit_line_model(from_pages.unionByName(from_documents)), recurrence)
+    return ruled.select("doc_id", *COUNTS, "base_failed", "kept", "content_share", "is_content")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,10 @@ def token_file_contents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, read them back, and give each document's place, length and checksum."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise ValueError("give tokenizer_dir, or set TOKENIZER_DIR to the folder that holds word_bpe_49k.json")
+    tokenizer_file = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     path = out_dir or scratch_path(spark, "tokens")
     write_token_files(read_documents(spark, data_dir), path, tokenizer_file, end_id=1, by_word=True)
     return read_token_files(spark, path).selectExpr(

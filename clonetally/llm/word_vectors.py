@@ -3,7 +3,8 @@
 Every word has a sparse random *index vector*. Its *context vector* is the sum of its neighbours' index vectors
 over the whole corpus, rotated for the left neighbour to tell the sides apart (Kanerva; Sahlgren). The word's
 shape, such as "capitals that end in an exclamation mark", is treated as a second word in the same place, which
-lets rare words share what is known. Words and shapes are hashed to the rows of a table of fixed size.
+lets rare words share what is known. The table has a fixed size: the most frequent words get a row each, and the other
+words and the shapes are hashed to the remaining rows.
 """
 
 import string
@@ -13,10 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clonetally.llm.words import Words, scramble, text_slices
 
 SHAPE_ROWS = 1024
+# Words are told apart by this many bits of their hash. A frequent word far outweighs the rare ones that share its bits.
+WORD_BITS = 20
 POOLED_AT_ONCE = 4096
 # Each of these kinds of character is one bit of a shape; bytes beyond ASCII count as lower case.
 PUNCTUATION_KINDS = (".,;:'\"()-", "!?", "#$%&*+/<=>@\\^_|~")
@@ -36,19 +40,41 @@ def _hashes(words: Words) -> np.ndarray:
     return np.stack([words.hashes(), scramble(~shapes)])
 
 
-def _rows(hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _rows(hashes: np.ndarray, word_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The table rows of the words and of their shapes."""
-    words, shapes = (hashes >> 32).view(np.int64)
-    return SHAPE_ROWS + (words * (n_rows - SHAPE_ROWS) >> 32), shapes * SHAPE_ROWS >> 32
+    words, shapes = (hashes >> 64 - WORD_BITS).view(np.int64)
+    return word_rows[words].astype(np.int64), shapes * SHAPE_ROWS >> WORD_BITS
 
 
-def add_contexts(sums: np.ndarray, texts: pa.Array) -> None:
+def _frequent_words(docs: DataFrame, count: int) -> np.ndarray:
+    """The ``WORD_BITS`` of the most frequent words in all documents. Each task counts into a table of its own."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2**WORD_BITS, np.int64)
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                np.add.at(counts, (Words(texts).hashes() >> 64 - WORD_BITS).view(np.int64), 1)
+        used = np.flatnonzero(counts).astype(np.int32)
+        yield pa.record_batch([used, counts[used]], ["word", "n"])
+
+    counted = docs.select("text").mapInArrow(count_words, "word int, n bigint")
+    totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
+    return totals.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_numpy()
+
+
+def assign_rows(frequent: np.ndarray, shared_rows: int) -> np.ndarray:
+    """For every value of ``WORD_BITS`` its row: one each for the ``frequent``, and shared ones for the rest."""
+    word_rows = SHAPE_ROWS + len(frequent) + np.arange(2**WORD_BITS) % shared_rows
+    word_rows[frequent] = SHAPE_ROWS + np.arange(len(frequent))
+    return word_rows.astype(np.min_scalar_type(word_rows.max()))
+
+
+def add_contexts(sums: np.ndarray, word_rows: np.ndarray, texts: pa.Array) -> None:
     """Add the neighbours' index vectors, which have a +1 and a -1 for the word and for its shape, to a table."""
-    n_rows, dimensions = sums.shape
-    words = Words(texts)
+    words, dimensions = Words(texts), sums.shape[1]
     hashes, owners = _hashes(words), words.owners()
     left = np.flatnonzero(owners[:-1] == owners[1:])
-    first_cells = [rows * dimensions for rows in _rows(hashes, n_rows)]
+    first_cells = [rows * dimensions for rows in _rows(hashes, word_rows)]
     for centres, neighbours, rotation in ((left, left + 1, 0), (left + 1, left, 0x8000)):
         cells, lots = [first[centres] for first in first_cells], hashes[:, neighbours].view(np.int64)
         for sign, shift in ((1, 0), (-1, 16)):
@@ -59,9 +85,10 @@ def add_contexts(sums: np.ndarray, texts: pa.Array) -> None:
 
 @dataclass(frozen=True, eq=False)
 class WordVectors:
-    """A unit vector per row of hashed words, or zeros where the corpus had none."""
+    """A unit vector per row of the ``table``, or zeros where the corpus had none, and the rows of ``assign_rows``."""
 
     table: np.ndarray
+    word_rows: np.ndarray
 
     @property
     def pooled_size(self) -> int:
@@ -75,7 +102,7 @@ class WordVectors:
         of the number of words. A text without words gives zeros.
         """
         words = Words(texts)
-        word_rows, shape_rows = _rows(_hashes(words), len(self.table))
+        word_rows, shape_rows = _rows(_hashes(words), self.word_rows)
         word_sums, shape_sums = np.zeros((2, len(texts), self.table.shape[1]))
         similarity = np.zeros(len(texts))
         for text, (first, end) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
@@ -90,21 +117,25 @@ class WordVectors:
         return np.column_stack([sums / np.maximum(n_words, 1)[:, None], np.log1p(n_words) / 10]).astype(np.float32)
 
 
-def learn_word_vectors(docs: DataFrame, n_rows: int = 2**14, dimensions: int = 64) -> WordVectors:
+def learn_word_vectors(
+    docs: DataFrame, own_rows: int = 11_264, shared_rows: int = 4096, dimensions: int = 64
+) -> WordVectors:
     """Context vectors from every word of every document, less the direction that all contexts share.
 
-    Each task sums into a table of its own, so a frequent word costs no more than a rare one, and
-    what is shuffled per task, collected and later broadcast is at most ``n_rows`` by ``dimensions`` numbers.
+    The ``own_rows`` most frequent words, found in a first pass, get a vector each. Each task sums into a table of its
+    own, so a frequent word costs no more than a rare one, and no more than such a table is shuffled per task, collected
+    and later broadcast.
     """
-    if n_rows <= SHAPE_ROWS or dimensions < 2:
-        raise ValueError(f"the table needs more than {SHAPE_ROWS} rows and at least 2 dimensions")
+    if own_rows < 1 or shared_rows < 1 or dimensions < 2:
+        raise ValueError("the table needs rows of both kinds and at least 2 dimensions")
+    word_rows, n_rows = assign_rows(_frequent_words(docs, own_rows), shared_rows), SHAPE_ROWS + own_rows + shared_rows
     names = [f"d{dimension}" for dimension in range(dimensions)]
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_rows, dimensions), np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                add_contexts(sums, texts)
+                add_contexts(sums, word_rows, texts)
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["row", *names])
 
@@ -114,4 +145,5 @@ def learn_word_vectors(docs: DataFrame, n_rows: int = 2**14, dimensions: int = 6
     table[rows] = np.column_stack(columns)
     common = table.sum(axis=0)
     table -= np.outer(table @ common, common) / max(common @ common, 1)
-    return WordVectors((table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-3)).astype(np.float32))
+    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-3)
+    return WordVectors(table.astype(np.float32), word_rows)

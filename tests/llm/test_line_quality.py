@@ -1,6 +1,8 @@
 """The quality rules: counts against plain Python, the random field against enumeration."""
 
+import math
 import random
+import statistics
 from collections import Counter
 from itertools import pairwise, product
 
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clonetally.llm import line_quality
+from clonetally.llm.line_labels import document_lines, page_lines
 from clonetally.llm.line_quality import COUNTS, FEATURES, LineModel, apply_quality_rules, fit_line_model
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.texts import documents, junk, numbered, odd_rows, prose, split_at_blanks
@@ -33,6 +36,10 @@ def fails_base_rules(text):
     return n_words < 50 or 100 * repeats > 50 * n_words
 
 
+def fitted(examples):
+    return fit_line_model(line_quality.with_recurrence(examples, line_quality.recurring_lines(examples)))
+
+
 def score_of(model, gains, labels):
     return np.dot(gains, labels) + sum(model.transitions[int(one), int(other)] for one, other in pairwise(labels))
 
@@ -57,13 +64,19 @@ def test_the_gradient_is_that_of_the_enumerated_likelihood():
     generator = np.random.default_rng(2)
     model = LineModel(generator.normal(size=3), generator.normal(size=(2, 2)))
     features, labels = generator.normal(size=(5, 1, 3)), generator.integers(2, size=(5, 1))
+    follows = np.array([[False], [True], [True], [False], [True]])
 
     def loss():
-        gains = features[:, 0] @ model.weights
-        every = [score_of(model, gains, other) for other in product((0, 1), repeat=5)]
-        return (np.logaddexp.reduce(every) - score_of(model, gains, labels[:, 0])) / 5
-
-    for array, slopes in zip((model.weights, model.transitions), model.gradient(features, labels)):
+        total = 0
+        for text in (slice(0, 3), slice(3, 5)):
+            gains = features[text, 0] @ model.weights
+            every = [score_of(model, gains, other) for other in product((0, 1), repeat=len(gains))]
+            total += np.logaddexp.reduce(every) - score_of(model, gains, labels[text, 0])
+        return total / 5
+
+    value, gradient = model.objective(features, labels, follows)
+    assert value == pytest.approx(loss())
+    for array, slopes in zip((model.weights, model.transitions), gradient):
         for place in np.ndindex(array.shape):
             before = loss()
             array[place] += 1e-7
@@ -74,7 +87,8 @@ def test_the_gradient_is_that_of_the_enumerated_likelihood():
 def model(spark):
     generator = random.Random(3)
     docs = documents(spark, numbered((prose if no % 4 else junk)(generator, 150) for no in range(200)))
-    return fit_line_model(docs.select("*", line_quality.label_all_lines(F.col("doc_id") % 4 > 0)))
+    no_pages = page_lines(spark.createDataFrame([], "html string"))
+    return fitted(document_lines(docs.withColumn("label", F.expr("int(doc_id % 4 > 0)")), no_pages))
 
 
 def test_the_share_of_content_lines_decides_on_unseen_texts(spark, model):
@@ -85,6 +99,43 @@ def test_the_share_of_content_lines_decides_on_unseen_texts(spark, model):
     assert_same_rows(judged.filter("kept").select("doc_id", line_quality.content_text()), numbered(articles))
 
 
+def test_markup_labels_the_lines_of_a_page_and_known_boilerplate_those_of_a_document(spark):
+    html = """<title>x</title><script>a = "<nav>"</script><NAV><li><a href="/">Home</a><li>Shop</NAV><!-- <footer> -->
+        <div class="ad">Buy now.</div>loose<article><h1>A <b>bold</b> title</h1><p>Tea &amp;lt; cake<br>more</article>
+        <footer>&copy; us"""
+    known = page_lines(spark.createDataFrame([(html,), (None,), ("<p>unmarked",)], "html string"))
+    text = "Home\nShop\nBuy now.\nA bold title\nTea &lt; cake\nmore\n© us"
+    assert rows_of(known) == [(text, [False, False, False, True, True, True, False], False)]
+    judged = spark.createDataFrame([("Buy now.\nmore", 1), ("more", 0), (None, 1)], "text string, label int")
+    assert_same_rows(document_lines(judged, known), [("Buy now.\nmore", [False, True], True), ("more", [False], True)])
+
+
+def test_labels_and_verdicts_equal_enumeration_and_copies_stay_content(spark):
+    generator = random.Random(5)
+    ads, (first, second, *bodies) = (
+        [prose(generator, size).replace("\n", " ") for _ in range(count)] for size, count in ((12, 3), (40, 122))
+    )
+    texts = [f"{generator.choice(ads)}\n{one}\n{other}" for one, other in zip(bodies[::2], bodies[1::2])]
+    near_copies = [f"{first}\n{second}\nEdition {no}." for no in range(30)]
+    texts += [*near_copies, *near_copies, *[texts[0]] * 20, *(junk(generator, 70) for _ in range(20))]
+    weights = {"constant": 2, "symbols": -9, "capitals": -6, "recurs": -2, "recurs_at_edge": -3}
+    model = LineModel(np.array([weights.get(name, 0.0) for name in FEATURES]), np.array([[0.5, 0], [-0.2, 0.4]]))
+    holders, expected = Counter(line for text in set(texts) for line in set(text.split("\n"))), []
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        sizes = [len("".join(line.split())) for line in lines]
+        median = statistics.median_low(holders[line] for line, size in zip(lines, sizes) for _ in range(size + 1))
+        gains = line_quality.Lines(pa.array([text])).features @ model.weights[:-3]
+        for no, line in enumerate(lines):
+            recurs = np.clip(math.log(holders[line] / median, 8), 0, 1) * min(sizes[no] / 20, 1)
+            gains[no] -= recurs * (5 if no in (0, len(lines) - 1) else 2)
+        labels = list(max(product((False, True), repeat=len(lines)), key=lambda own: score_of(model, gains, own)))
+        expected.append((doc_id, labels, not fails_base_rules(text) and bool(2 * np.dot(sizes, labels) >= sum(sizes))))
+    assert [row[1:] for row in expected[:120]] == [([False, True, True], True)] * 60 + [([True] * 3, True)] * 60
+    judged = apply_quality_rules(documents(spark, numbered(texts)), model)
+    assert_same_rows(judged.select("doc_id", "is_content", "kept"), expected)
+
+
 def test_odd_rows_and_the_edges_of_the_base_rules(spark, model):
     distinct = [f"w{no}" for no in range(50)]
     edges = [distinct[:49], distinct, distinct + ["a"] * 50, distinct + ["a"] * 51]
@@ -96,5 +147,5 @@ def test_odd_rows_and_the_edges_of_the_base_rules(spark, model):
 
 def test_an_empty_table_teaches_nothing(spark):
     empty = documents(spark, [])
-    model = fit_line_model(empty.select("*", line_quality.label_all_lines(F.lit(True))))
+    model = fitted(empty.withColumns({"is_content": F.lit([True]), "is_vetted": F.lit(True)}))
     assert not model.weights.any() and rows_of(apply_quality_rules(empty, model)) == []

@@ -3,10 +3,13 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from clonetally.llm.mixing import Recipe, choose_exponent, mix_sources
 from tests.helpers import assert_same_rows, rows_of
@@ -57,11 +60,33 @@ def test_every_source_fills_its_quota_with_whole_epochs_and_blocks(spark):
     assert_same_rows(mix_sources(with_sources(documents(spark, rows[::-1])), recipe).select(*columns), mixed)
 
 
+def test_the_mixture_equals_reading_permuted_blocks_until_the_quota_is_spent(spark):
+    def lot(*parts):
+        unsigned = reduce(lambda seed, part: xxh64_intdigest(part, seed), [bytes(4), *parts], 42)
+        return unsigned - 2**64 * (unsigned >> 63)
+
+    generator = random.Random(2)
+    rows = [(no, prose(generator, generator.randint(5, 30)), "aaaaaaabbc"[no % 10]) for no in range(400)]
+    sources, expected = grouped(rows, lambda row: row[2]), []
+    budget = sum(len(text.split()) for _, text, _ in rows)
+    for source, docs in sources.items():
+        n_blocks, readings = math.ceil(sum(len(text.split()) for _, text, _ in docs) / 100), []
+        for epoch, (doc_id, text, _) in ((epoch, doc) for epoch in range(4) for doc in docs):
+            own = lot(doc_id.to_bytes(8, "little"), text.encode())
+            turn = lot(source.encode(), epoch.to_bytes(4, "little"), (own % n_blocks).to_bytes(8, "little"))
+            readings.append((epoch, turn, own, len(text.split()), doc_id))
+        readings.sort()
+        spent = accumulate(reading[3] for reading in readings)
+        expected += [(reading[4], reading[0]) for reading, total in zip(readings, spent) if total <= budget // 3]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert_same_rows(mix_sources(docs, Recipe(target_entropy=1, block_tokens=100)).select("doc_id", "epoch"), expected)
+
+
 def test_natural_weights_repeat_every_odd_row_that_has_a_source_with_tokens(spark):
     docs = with_sources(documents(spark, [*odd_rows(), (8, "a b c")]))
     total = 3 + sum(len(split_at_blanks(text)) for _, text in odd_rows())
     mixed = mix_sources(docs, Recipe(budget=2 * total, target_entropy=0))
-    expected = 2 * rows_of(docs.filter("NOT source <=> 'blank'").drop("weight"))
+    expected = 2 * rows_of(docs.filter("NOT source <=> 'blank'").drop("weight", "epoch", "block", "position"))
     assert_same_rows(mixed.drop("weight", "epoch", "block", "position"), expected)
 
 

@@ -1,12 +1,15 @@
 """Word vectors, the network and its calibration."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from clonetally.llm import word_vectors
+from clonetally.llm.descent import NotConverged, minimise
 from clonetally.llm.quality_classifier import (
     Network,
     drop_poor_quality,
@@ -14,6 +17,7 @@ from clonetally.llm.quality_classifier import (
     fit_temperature,
     score_quality,
 )
+from clonetally.llm.words import Words
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.texts import documents, junk, numbered, odd_rows, prose
 
@@ -32,13 +36,54 @@ def test_words_in_like_company_get_like_vectors_however_the_corpus_is_split(spar
 
 
 def test_a_long_text_is_pooled_whole(monkeypatch):
-    vectors = word_vectors.WordVectors(np.random.default_rng(0).normal(size=(2048, 8)).astype(np.float32))
+    table = np.random.default_rng(0).normal(size=(2048, 8)).astype(np.float32)
+    vectors = word_vectors.WordVectors(table, word_vectors.assign_rows(np.arange(24), 1000))
     texts = pa.array([prose(random.Random(1), 1000), "", "one"])
     at_once = vectors.pool(texts)
     monkeypatch.setattr(word_vectors, "POOLED_AT_ONCE", 7)
     assert np.allclose(vectors.pool(texts), at_once, atol=1e-4)
 
 
+def test_vectors_and_scores_equal_those_of_going_word_by_word(spark):
+    generator = random.Random(4)
+    texts = [(prose if no % 2 else junk)(generator, 40) for no in range(60)]
+    labels = label_table(spark, [(no, no % 2) for no in range(60)])
+    model = fit_quality_model(documents(spark, numbered(texts)), labels, own_rows=30, shared_rows=5, dimensions=16)
+    counts = Counter(" ".join(texts).split())
+    hashes = word_vectors._hashes(Words(pa.array(list(counts))))
+    rows_of_word = dict(zip(counts, np.transpose(word_vectors._rows(hashes, model.vectors.word_rows))))
+    holders = Counter(rows[0] for rows in rows_of_word.values())
+    assert all(holders[rows_of_word[word][0]] == 1 for word, n in counts.items() if n > counts.most_common(31)[-1][1])
+
+    index, table = {word: np.zeros(16) for word in counts}, np.zeros_like(model.vectors.table, float)
+    for word, own in zip(2 * list(counts), hashes.ravel().tolist()):
+        np.add.at(index[word], [own >> 12 & 15, own >> 28 & 15], [1, -1])
+    for left, right in (pair for text in texts for pair in pairwise(text.split())):
+        table[rows_of_word[left]] += index[right]
+        table[rows_of_word[right]] += np.roll(index[left], 8)
+    common = table.sum(axis=0) / np.linalg.norm(table.sum(axis=0))
+    table = np.array([(rest := row - (row @ common) * common) / (np.linalg.norm(rest) or 1) for row in table])
+    first, first_bias, second, second_bias = model.network.parameters
+    for text, score in rows_of(score_quality(documents(spark, numbered(texts)), model).select("text", "score")):
+        words, shapes = table[np.transpose([rows_of_word[word] for word in text.split()])]
+        measures = sum(a @ b for a, b in pairwise(words)) / len(words), np.linalg.norm(words.mean(axis=0))
+        pooled = np.hstack([words.mean(axis=0), shapes.mean(axis=0), *measures, np.log1p(len(words)) / 10])
+        (logit,) = np.maximum(pooled @ first + first_bias, 0) @ second + second_bias
+        assert score == pytest.approx(1 / (1 + np.exp(-logit / model.temperature)), abs=1e-4)
+
+
+def test_a_fit_converges_or_says_that_it_did_not():
+    point, scales = np.zeros(30), np.geomspace(1, 1000, 30)
+
+    def objective():
+        return scales @ (point - 1) ** 2 / 2, [scales * (point - 1)]
+
+    with pytest.warns(NotConverged, match="after 5 steps"):
+        minimise([point], objective, decay=0, max_steps=5)
+    minimise([point], objective, decay=0, tolerance=1e-12)
+    assert np.allclose(point, 1)
+
+
 def test_the_network_learns_what_no_single_layer_can():
     rows = np.random.default_rng(1).normal(size=(1000, 2))
     labels, network = rows[:, 0] * rows[:, 1] > 0, Network(2)

@@ -14,7 +14,10 @@ VOCABULARY = ["the", "of", "and", "a", "to", *map("".join, product(SYLLABLES, SY
 ZIPF = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
 
 # Names that the operators use for their results or along the way.
-CLASHING = ("key", "score", "size", "shard", "Slot", "words", "count", "document", "lot", "weight", "N_Words", "a.b")
+CLASHING = """
+    key score size shard Slot words count document lot weight N_Words a.b secrets passages p_value kept epoch block
+    position row rank text_hash recurring copies part set_no pii_kinds
+""".split()
 
 
 def prose(generator: random.Random, n_words: int) -> str:
