@@ -7,6 +7,7 @@ n tokens, segments that score x or more are expected ``K * n * exp(-slope * x)``
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.llm.corpus import labelled_sample, with_fields
+from clonetally.llm.descent import NotConverged
 from clonetally.llm.words import LETTERS_AND_DIGITS, STARTS_CHARACTER, Words, map_texts, offsets_of, text_slices
 
-STEM_BYTES = 5
+STEM_CHARACTERS = 5
 PRIOR_WEIGHT = 8.0
 TOLL = 0.5
 # Scores are whole numbers of this many per nat, so that sums are exact.
@@ -64,7 +66,7 @@ def best_score(scores: np.ndarray) -> int:
 def _tokens(texts: pa.Array, n_buckets: int) -> tuple[Words, np.ndarray]:
     """The runs of letters and digits, and their buckets: two rows for the tokens, then two for their stems."""
     words = Words(texts, LETTERS_AND_DIGITS, lower=True)
-    halves = [(hashes >> 32, hashes & 0xFFFFFFFF) for hashes in (words.hashes(), words.hashes(STEM_BYTES))]
+    halves = [(hashes >> 32, hashes & 0xFFFFFFFF) for hashes in (words.hashes(), words.hashes(STEM_CHARACTERS))]
     return words, np.array(halves).view(np.int64) * n_buckets >> 32
 
 
@@ -143,11 +145,14 @@ def fit_extremes(peaks: np.ndarray, n_tokens: int) -> Extremes:
     The excess of the highest peaks over a threshold is exponential. Its slope is read from the upper quartile,
     which a few mislabelled texts do not move. One imaginary excess of 1 steadies small samples. True log-odds
     have a slope near 1, so ``MAX_SLOPE`` only keeps a heap of nearly tied peaks from making any bump significant.
+    Where it does, ``NotConverged`` is warned of.
     """
     floor = float(np.quantile(peaks, 1 - TAIL_SHARE)) if len(peaks) else 0.0
     excess = np.append(peaks[peaks > floor] - floor, 1.0)
-    slope = min(math.log(4) / float(np.quantile(excess, 0.75)), MAX_SLOPE)
-    return Extremes(floor, slope, len(excess) / (int(n_tokens) + 1))
+    slope = math.log(4) / float(np.quantile(excess, 0.75))
+    if slope > MAX_SLOPE:
+        warnings.warn(f"the clean peaks give a slope of {slope:.3g}; {MAX_SLOPE} is used", NotConverged, stacklevel=2)
+    return Extremes(floor, min(slope, MAX_SLOPE), len(excess) / (int(n_tokens) + 1))
 
 
 def combined_p_value(surprises: list[float]) -> float:

@@ -23,6 +23,8 @@ def byte_class(characters: str, negate: bool = False) -> bytes:
 NOT_BLANK = byte_class(string.whitespace, negate=True)
 LETTERS_AND_DIGITS = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 STARTS_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
+# By its first byte, the length of a character in UTF-8.
+CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -110,14 +112,24 @@ class Words:
         buffers = [offsets_of(self.ends - self.starts), np.frombuffer(self.data, np.uint8)[self.inside]]
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)])
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each whole word, or of its stem of at most ``max_bytes``.
+    def _stem_ends(self, n_characters: int) -> np.ndarray:
+        """Where each word's first characters end. Only the stems with bytes beyond ASCII are walked through."""
+        data, ends = np.frombuffer(self.data, np.uint8), np.minimum(self.starts + n_characters, self.ends)
+        wide = np.flatnonzero(np.maximum.reduceat(data, np.column_stack([self.starts, ends]).ravel())[::2] >= 0x80)
+        places = self.starts[wide]
+        for _ in range(n_characters):
+            places = np.minimum(places + CHARACTER_BYTES[data[places]], self.ends[wide])
+        ends[wide] = places
+        return ends
+
+    def hashes(self, max_characters: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each whole word, or of its stem of at most ``max_characters`` code points.
 
         Ordinary words advance together, eight bytes a step. The few long ones, such as encoded files or
         scripts without spaces, would add a step for every eight of their bytes and are hashed one by one.
         """
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        lengths = np.clip(self.ends - self.starts, 0, max_bytes)
+        lengths = (self._stem_ends(max_characters) if max_characters else self.ends) - self.starts
         hashes = scramble(eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
         for word in np.flatnonzero(lengths > LONG_WORD_BYTES):
             hashes[word] = xxh64_intdigest(self.data[self.starts[word] : self.starts[word] + lengths[word]])

@@ -40,6 +40,13 @@ def test_every_byte_of_a_long_word_counts_and_takes_no_further_step(length):
     assert words.hashes(5)[1] == Words(pa.array(["xxxxx"])).hashes()[0]
 
 
+def test_stems_count_code_points():
+    words = ["дураки", "дурной", "да", "naïveté", "abcdé", "abcdeé", "😀😀😀😀😀😀", "plainly", "é"]
+    stems = Words(pa.array([" ".join(word[:5] for word in words)]))
+    assert Words(pa.array(words)).hashes(5).tolist() == stems.hashes().tolist()
+    assert not len(Words(pa.array([" "])).hashes(5))
+
+
 def test_a_running_total_carries_over_between_the_ranges_of_a_large_group(spark):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"})
     sizes = {None: 60, "large": 200, "small": 2}
