@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their shingles, by grouped prefixes.
 
 If shingles are ordered from rare to frequent, two similar sets share one of their first few, their *prefixes*. Sets
-with the same prefix and size pass the same filters, so they are filtered as one *group* (Bouros, Ge and Mamoulis, 2012).
+with the same prefix and size pass the same filters, so they are filtered as one *group* (Bouros and others, 2012).
 
 1. Documents with equal sets become one set. A set whose prefix consists of shingles that no other set has is similar
    to none. That settles most of a corpus, and only the other sets are written out.

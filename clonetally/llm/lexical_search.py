@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -157,7 +158,8 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame) -> DataFrame:
         asked.join(lists.groupBy("term").agg(weight.alias("weight")).filter("weight > 0"), "term")
         .groupBy("item_id")
         .agg(F.collect_list(F.struct("term", "weight")).alias("own"))
-        .selectExpr("item_id", "monotonically_increasing_id() AS query_no", "own.term AS terms", "own.weight AS weights")
+        .selectExpr("item_id", "own.term AS terms", "own.weight AS weights")
+        .withColumn("query_no", F.monotonically_increasing_id())
     )
 
 
@@ -178,16 +180,16 @@ def _candidates(index: SearchIndex, parts: str, block: Broadcast, ranking: Ranki
 
     def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = block.value
-        offsets, weights = queries["terms"].offsets.to_numpy(), queries["weights"].values.to_numpy()
+        terms, weights = queries["terms"], queries["weights"].values.to_numpy()
         leading = np.repeat(queries["floor"].to_numpy()[:, None], ranking.top, axis=1)
         for segment in (row for batch in batches for row in batch.to_struct_array()):
             postings = _posting_lists(segment, n_docs, n_terms, ranking)
-            lists = pc.index_in(queries["terms"].values, segment["terms"].values).fill_null(-1).to_numpy()
+            lists = pc.index_in(terms.values, segment["terms"].values).fill_null(-1).cast("int64").to_numpy()
             found = [np.empty((3, 0), np.int64)]
-            for query, (first, end) in enumerate(zip(offsets, offsets[1:])):
+            for query, (first, end) in enumerate(pairwise(terms.offsets.to_pylist())):
                 own = first + np.flatnonzero(lists[first:end] >= 0)
                 if len(own):
-                    best, scores = postings.best(lists[own].astype(np.int64), weights[own], ranking.top, leading[query, 0])
+                    best, scores = postings.best(lists[own], weights[own], ranking.top, leading[query, 0])
                     leading[query] = np.sort(np.append(leading[query], scores))[-ranking.top :]
                     found.append([np.full(len(best), query), best, scores])
             askers, best, scores = np.hstack(found)

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clonetally.execution import join_skewed, look_up, materialize
-from clonetally.llm.corpus import whole_text
+from clonetally.llm.corpus import other_columns, whole_text
 from clonetally.llm.ordering import total_before
 
 ROW_KEY = ["id_hash", "row_hash"]
+MEMBER_ORDER = ["doc_id", "row_hash", "serial"]
 
 
 def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[Counter]:
@@ -60,11 +61,18 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
 
 def _row_key() -> list[Column]:
     """The columns of ``ROW_KEY``, which are equal for rows that are equal throughout."""
-    hashes = F.xxhash64("doc_id"), F.xxhash64("text", F.to_json(F.struct("*").dropFields("text")))
+    hashes = F.xxhash64("doc_id"), F.xxhash64("text", other_columns())
     return [value.alias(name) for value, name in zip(hashes, ROW_KEY)]
 
 
-def _place_rows(docs: DataFrame, shards: int, together: Column | str) -> DataFrame:
+def _interleaved(placed: DataFrame) -> DataFrame:
+    """Add a ``position`` from 0 to 1: the k-th of a group's m rows lies at a random place in the k-th of m parts."""
+    numbered = total_before(placed, "copy_no", F.lit(1), ["group_hash"], MEMBER_ORDER)
+    within_part = F.xxhash64("group_hash", "copy_no") / 2.0**64 + 0.5
+    return materialize(numbered.withColumn("position", (F.col("copy_no") + within_part) / F.col("n_copies")))
+
+
+def _place_rows(docs: DataFrame, shards: int, together: Column | str, interleave: bool = False) -> DataFrame:
     if shards < 1:
         raise ValueError("shards must be positive")
     rows = materialize(
@@ -78,8 +86,12 @@ def _place_rows(docs: DataFrame, shards: int, together: Column | str) -> DataFra
         )
     )
     groups = rows.groupBy("group_hash").agg(F.sum("size").alias("group_size"), F.count("*").alias("members"))
-    placed = look_up(rows, _place_groups(materialize(groups), shards).drop("group_size"), ["group_hash"], "members")
-    return total_before(placed, "slot", F.lit(1), ["shard"], ["group_hash", "doc_id", "row_hash", "serial"])
+    groups = _place_groups(materialize(groups), shards).drop("group_size")
+    groups = groups.withColumn("n_copies", F.col("members")) if interleave else groups
+    placed = look_up(rows, groups, ["group_hash"], "members")
+    if interleave:
+        return total_before(_interleaved(placed), "slot", F.lit(1), ["shard"], ["position", "group_hash", "copy_no"])
+    return total_before(placed, "slot", F.lit(1), ["shard"], ["group_hash", *MEMBER_ORDER])
 
 
 def shard_manifest(docs: DataFrame, shards: int = 16, together: Column | str = "text") -> DataFrame:
@@ -93,12 +105,16 @@ def shard_manifest(docs: DataFrame, shards: int = 16, together: Column | str = "
     return _place_rows(docs, shards, together).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, together: Column | str = "text") -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int = 16, together: Column | str = "text", interleave: bool = False
+) -> DataFrame:
     """Add the ``shard`` and ``slot`` of ``shard_manifest`` to every row.
 
+    With ``interleave`` a shard is in an order fit for training: shuffled, with the rows of each group, such as the
+    epochs of a repeated document, spread evenly from its start to its end.
     The texts are shuffled once. A much repeated row is sent to its places, so that no task writes all its copies.
     """
-    places = _place_rows(docs, shards, together)
+    places = _place_rows(docs, shards, together, interleave)
     document = F.struct("*").dropFields("shard", "slot").alias("document")
     distinct = docs.select(*_row_key(), document).dropDuplicates(ROW_KEY)
     return join_skewed(places, distinct, ROW_KEY).select("document.*", "shard", "slot")

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from clonetally.execution import look_up, materialize
 from clonetally.llm.anchors import link_fingerprints
 from clonetally.llm.components import connected_components
-from clonetally.llm.corpus import document_key, only, without
+from clonetally.llm.corpus import document_key, only, other_columns, without
 from clonetally.llm.words import Words, map_texts, offsets_of, ranges
 
 SEED = 42
@@ -75,8 +75,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of near duplicates: one with the smallest id."""
+    """Exactly one row, with all its columns, of each group of near duplicates: one with the smallest id.
+
+    Ties go to the smaller hash of the text, and then to the row whose ``other_columns`` sort first.
+    """
     grouped = _group(docs, shingle_words, max_distance).filter("leader IS NOT NULL")
     surplus = materialize(grouped.groupBy("key", "leader").count().filter("key != leader OR count > 1"))
-    repeated_leaders = only(docs, surplus.filter("key = leader"))
-    return without(docs, surplus).union(repeated_leaders.dropDuplicates(["doc_id", "text"]))
+    repeated = only(docs, surplus.filter("key = leader")).select(
+        document_key().alias("key"), F.struct("*").alias("document"), other_columns().alias("rest")
+    )
+    firsts = repeated.groupBy("key").agg(F.min_by("document", "rest").alias("document"))
+    return without(docs, surplus).union(firsts.select("document.*"))

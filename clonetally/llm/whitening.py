@@ -46,8 +46,8 @@ class _Blocks:
             for batch in batches:
                 for matrix, usable in _matrices(batch[0]):
                     if usable.any():
-                        cells = matrix[usable].tobytes()
-                        yield pa.record_batch([[usable.sum()], [matrix.shape[1]], [cells]], ["height", "width", "cells"])
+                        height, width = (kept := matrix[usable]).shape
+                        yield pa.record_batch({"height": [height], "width": [width], "cells": [kept.tobytes()]})
 
         seen = Observation()
         packed = rows.select(vector).mapInArrow(pack, "height bigint, width bigint, cells binary")
@@ -170,7 +170,7 @@ def on_grid(embeddings: DataFrame, steps: int) -> DataFrame:
     Near copies of a vector fall on one point, so fitting on the distinct points keeps them from tilting the result.
     """
     entry = f"if(abs(c) < double('Infinity'), floor({steps:d} * double(c)), NULL)"
-    points = embeddings.select("vec_id", F.explode(F.array(F.expr(f"transform(embedding, c -> {entry})"))).alias("point"))
+    points = embeddings.selectExpr("vec_id", f"explode(array(transform(embedding, c -> {entry}))) AS point")
     return points.filter("size(array_compact(point)) = array_size(point)")
 
 

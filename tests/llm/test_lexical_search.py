@@ -87,7 +87,8 @@ def test_the_ranking_equals_brute_force_however_index_and_queries_are_cut(spark,
     generator = random.Random(1)
     texts = [prose(generator, generator.randint(1, 300)) for _ in range(400)]
     rows = [*numbered([*texts, *[texts[7]] * 30]), *odd_rows()]
-    items = numbered([*(prose(generator, 12) for _ in range(9)), texts[7], "the", "école STRASSE one", "unheard", "", None])
+    odd_items = texts[7], "the", "école STRASSE one", "unheard", "", None
+    items = numbered([*(prose(generator, 12) for _ in range(9)), *odd_items])
     items += [(None, odd_rows()[10][1]), items[0], (1, "x" * 50_000), (20, odd_rows()[7][1])]
     docs = documents(spark, rows).repartition(3 * spark.sparkContext.defaultParallelism)
     index = build_index(docs, items_of(spark, items) if only_for_items else None, segment_terms=sizes[0])

@@ -5,9 +5,11 @@ import random
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
+from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,11 +18,13 @@ import corpus_pipeline
 from clonetally.execution import materialize
 from clonetally.llm import queries
 from clonetally.llm.corpus import training_labels
+from clonetally.llm.line_labels import page_lines
+from clonetally.llm.line_quality import apply_quality_rules
 from tests.helpers import assert_same_rows, rows_of, session_with
-from tests.llm import test_line_quality, test_secret_scan, test_sharding, test_simhash
+from tests.llm import test_line_quality, test_secret_scan, test_sharding, test_simhash, test_whitening
 from tests.llm.test_token_files import tokenizer_file
 from tests.llm.texts import documents, junk, numbered, odd_rows, prose
-from tests.models import table
+from tests.models import grouped, table
 
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 LEADING_COLUMNS = {
@@ -39,6 +43,16 @@ LEADING_COLUMNS = {
     "secret_spans": "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
     "source_mixture": "doc_id:bigint,text:string",
     "pseudonymised_texts": "doc_id:bigint,text:string,n_replaced:bigint",
+    "best_matching_documents": "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
+    "similar_document_groups": "doc_id:bigint,n_shingles:bigint,component_id:bigint",
+    "whitened_embeddings": (
+        "vec_id:bigint,component:int,n:bigint,deviation:bigint,whitened:double,explained:double,identity_error:double"
+    ),
+}
+SQL = {
+    "benchmark_overlap": queries.BENCHMARK_OVERLAP_SQL,
+    "best_matching_documents": queries.BEST_MATCHING_DOCUMENTS_SQL,
+    "similar_document_groups": queries.SIMILAR_DOCUMENT_GROUPS_SQL,
 }
 
 
@@ -50,9 +64,16 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "empty"])
+def folder(request, data_dir, tmp_path_factory):
+    if request.param == "empty":
+        path = tmp_path_factory.mktemp("empty_corpus")
+        for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
+            pq.write_table(pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet")[:0], path / f"{name}.parquet")
+        return str(path)
+    if request.param == "odd" and not Path(data_dir("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -67,18 +88,24 @@ def answer(spark, folder):
     def run(name):
         frame = getattr(queries, name)(session_with(spark, {queries.KEY_SETTING: "made up for the test"}), folder)
         assert frame.schema.simpleString().startswith(f"struct<{LEADING_COLUMNS[name]}")
-        return sorted(frame.collect(), key=lambda row: row.doc_id)
+        return sorted(frame.collect(), key=lambda row: row[0] or 0)
 
     with ThreadPoolExecutor(5) as pool:
         running = {name: pool.submit(run, name) for name in LEADING_COLUMNS}
         yield lambda name: running[name].result()
 
 
-def test_benchmark_overlap(answer, folder):
+@pytest.mark.parametrize("name", SQL)
+def test_the_rows_are_those_of_the_sql(answer, folder, name):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        assert_same_rows(answer("benchmark_overlap"), database.sql(queries.BENCHMARK_OVERLAP_SQL).fetchall())
+        for view in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {view} AS SELECT * FROM '{folder}/{view}.parquet'")
+        assert_same_rows(answer(name), database.sql(SQL[name]).fetchall())
+
+
+def test_whitened_embeddings(answer, folder):
+    rows = [(row.vec_id, row.embedding) for row in table(folder, "embeddings")]
+    test_whitening.assert_whitened(map(tuple, answer("whitened_embeddings")), rows)
 
 
 def test_quality_rules(answer, folder, texts):
@@ -86,7 +113,7 @@ def test_quality_rules(answer, folder, texts):
     assert [row[1:6] for row in rows] == list(map(test_line_quality.counts, texts.values()))
     for label, least in ((1, 0.98), (0, 0.85)):
         judged = [row for row in rows if not row.base_failed and quality.get(row.doc_id) == label]
-        assert np.mean([row.kept == label for row in judged]) > least
+        assert not texts or np.mean([row.kept == label for row in judged]) > least
 
 
 def test_near_duplicate_groups(answer, texts):
@@ -107,7 +134,36 @@ def test_scores_predict_held_out_labels(answer, folder, texts, name, label, cut)
     assert [row[:2] for row in rows] == [(doc_id, is_held_out(doc_id)) for doc_id in texts]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= cut) for row in rows)
     zeros, ones = ([row.predicted for row in rows if row.held_out and truth.get(row[0]) == value] for value in (0, 1))
-    assert np.mean(zeros) < 0.1 and np.mean(ones) > (0.95 if label == "quality" else 0.6)
+    assert not texts or np.mean(zeros) < 0.1 and np.mean(ones) > (0.95 if label == "quality" else 0.6)
+
+
+@pytest.mark.parametrize("name, label", [("quality_scores", "quality"), ("toxicity_scores", "toxic")])
+def test_with_more_examples_nine_in_ten_held_out_documents_are_found(spark, data_dir, name, label):
+    truth = {row.doc_id: getattr(row, label) for row in table(data_dir("sf0.1"), "labels")}
+    rows = rows_of(getattr(queries, name)(spark, data_dir("sf0.1")).filter("held_out").select("doc_id", "predicted"))
+    zeros, ones = ([predicted for doc_id, predicted in rows if truth.get(doc_id) == value] for value in (0, 1))
+    assert np.mean(zeros) < 0.02 and np.mean(ones) >= 0.9
+
+
+def test_the_line_model_finds_the_boilerplate_of_unseen_pages_and_of_documents(spark, data_dir, monkeypatch):
+    models, fit = [], queries.fit_line_model
+    monkeypatch.setattr(queries, "fit_line_model", lambda examples: models.append(fit(examples)) or models[0])
+    ruled = queries.quality_rules(spark, data_dir("sf0.1")).select("doc_id", "is_content")
+    pages = spark.read.parquet(f"{data_dir('sf0.1')}/pages.parquet")
+    unseen = page_lines(pages.join(queries.sample_by_id(pages, "page_id", 2000), "page_id", "left_anti"))
+    judged = apply_quality_rules(materialize(unseen.withColumnRenamed("is_content", "truth")), models[0])
+    by_page = [list(zip(text.split("\n"), *labels)) for text, *labels in rows_of(judged["text", "truth", "is_content"])]
+    lines = [line for page in by_page for line in page]
+    adverts = {line for line, truth, _ in lines if not truth and " " in line}
+    assert np.mean([not label for _, truth, label in lines if not truth]) >= 0.9
+    texts = {row.doc_id: (row.text or "").split("\n") for row in table(data_dir("sf0.1"), "documents")}
+    in_documents = [label for no, own in rows_of(ruled) for line, label in zip(texts[no], own) if line in adverts]
+    assert np.mean(in_documents) < 0.1
+    # Articles also hold junk, advertisements and repeats. The lines known to be content are those of good documents.
+    good = [texts[row.doc_id] for row in table(data_dir("sf0.1"), "labels") if row.quality == 1]
+    content = {line for own in good for line in own if own.count(line) == 1} - adverts
+    firsts = [uses[0] for page in by_page for uses in grouped(page, lambda row: row[0]).values()]
+    assert np.mean([label for line, truth, label in firsts if truth and line in content]) >= 0.95
 
 
 def test_no_held_out_label_reaches_a_model(spark):
@@ -134,12 +190,12 @@ def test_secret_spans(answer, texts):
 def test_source_mixture(answer, texts):
     rows, total = answer("source_mixture"), sum(len((text or "").split()) for text in texts.values())
     assert all(row.text == texts[row.doc_id] for row in rows)
-    assert 0.9 * total < sum(len((row.text or "").split()) for row in rows) <= total
+    assert 0.9 * total <= sum(len((row.text or "").split()) for row in rows) <= total
 
 
 def test_pseudonymised_texts(answer, texts):
     rows = answer("pseudonymised_texts")
-    assert any(row.n_replaced for row in rows)
+    assert any(row.n_replaced for row in rows) == bool(texts)
     for row, text in zip(rows, texts.values(), strict=True):
         assert (row.text != text) == (row.n_replaced > 0) and len(row.text or "") == len(text or "")
 
@@ -155,7 +211,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_it_is_there_for(spark, tmp_path
     generator = random.Random(1)
     clean, item = [prose(generator, generator.randint(50, 400)) for _ in range(300)], prose(generator, 24)
     leaks, poor = [f"{prose(generator, 99)} {item}" for _ in range(5)], [junk(generator, 150) for _ in range(100)]
-    rows = [*numbered([*clean, *leaks, *clean[:20], *poor]), *(row for row in odd_rows() if row[0] != -6)]
+    rows = [*numbered([*clean, *leaks, *clean[:20], *poor]), *odd_rows()]
     write_tables(spark, tmp_path, rows, [(no, int(no < 325)) for no in range(425)], [(1, item)])
     tables = [spark.read.parquet(f"{tmp_path}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
@@ -167,7 +223,19 @@ def test_each_stage_of_the_pipeline_acts_on_what_it_is_there_for(spark, tmp_path
     assert (good.count(-8), unique.count(-8), safe.count(None)) == (3, 2, 1)
     assert set(mixed) < set(safe) and mixed.count(8) > 1
     assert sorted(sharded, key=str) == sorted(mixed, key=str)
-    test_sharding.assert_scheduled(rows_of(tables[-1].select("text", "shard", "slot")), 16)
+    assert -6 in safe
+    test_sharding.assert_scheduled(rows_of(tables[-1].select("text", "shard", "slot")), 16, interleaved=True)
+
+
+def test_the_pipeline_parts_a_documents_epochs_and_keeps_only_its_result(spark, tmp_path):
+    generator = random.Random(2)
+    write_tables(spark, tmp_path, numbered(prose(generator, 60) for _ in range(2000)), [], [])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir")) / "clonetally"
+    before = set(scratch.glob("*"))
+    placed = rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "slot"))
+    gaps = [np.diff(sorted(slot for _, slot in rows)) for rows in grouped(placed, lambda row: row[0]).values()]
+    assert np.median(np.concatenate(gaps)) > len(placed) / 16 / 4
+    assert len(set(scratch.glob("*")) - before) == 1
 
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):

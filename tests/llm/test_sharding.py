@@ -25,12 +25,12 @@ def one_at_a_time(sizes, shards):
         yield size, shard
 
 
-def assert_scheduled(placed, shards):
+def assert_scheduled(placed, shards, interleaved=False):
     """``placed`` has ``(text, shard, slot)`` for every row."""
     groups = []
     for text, rows in grouped(placed, lambda row: row[0]).items():
         (shard,), slots = {row[1] for row in rows}, [row[2] for row in rows]
-        assert max(slots) - min(slots) == len(rows) - 1
+        assert interleaved or max(slots) - min(slots) == len(rows) - 1
         groups.append((len(rows) * (len((text or "").encode()) + 1), shard))
     assert Counter(groups) == Counter(one_at_a_time([size for size, _ in groups], shards))
     for rows in grouped(placed, lambda row: row[1]).values():
@@ -86,3 +86,24 @@ def test_other_groups_and_an_empty_table(spark):
     by_parity = shard_manifest(docs, shards=3, together=F.col("doc_id") % 2)
     assert_same_rows(by_parity.select("doc_id", "shard", "slot"), [(0, 0, 0), (2, 0, 1), (1, 1, 0), (3, 1, 1)])
     assert rows_of(shard_manifest(documents(spark, []))) == []
+
+
+def test_interleaving_spreads_the_copies_of_a_text_through_its_shard(spark):
+    rows = [(no, f"text {no}") for no in range(1500) for _ in range(4 if no < 200 else 1)]
+    placed = rows_of(shard_documents(documents(spark, rows), 2, interleave=True).select("text", "shard", "slot"))
+    assert_scheduled(placed, 2, interleaved=True)
+    sizes = Counter(shard for _, shard, _ in placed)
+    for copies in grouped(placed, lambda row: row[0]).values():
+        for no, place in enumerate(sorted(slot / sizes[shard] for _, shard, slot in copies)):
+            assert no / len(copies) - 0.05 < place < (no + 1) / len(copies) + 0.05
+
+
+def test_rows_that_differ_by_a_microsecond_or_a_null_all_survive(spark):
+    docs = spark.range(12).selectExpr(
+        "1L AS doc_id",
+        "'same' AS text",
+        "timestamp_micros(id % 2) AS seen",
+        "cast(timestamp_micros(id div 2 % 2) AS timestamp_ntz) AS local",
+        "array(array(NULL, 1), array(1, NULL), NULL)[id div 4] AS extra",
+    )
+    assert_same_rows(shard_documents(docs, 2).drop("shard", "slot"), rows_of(docs))

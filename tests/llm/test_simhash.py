@@ -112,3 +112,10 @@ def test_a_long_chain_and_a_hub_close_in_few_passes_over_small_blocks(spark, mon
     roots = rows_of(components.connected_components(spark.createDataFrame(links), block_links=400))
     assert sorted(Counter(root for _, root in roots).values()) == [1000, 1499, 2001]
     assert len({(node < 0, node > 2000, root) for node, root in roots}) == 3 and 2 < len(passes) < 12
+
+
+def test_of_rows_with_one_id_and_text_the_first_by_its_other_columns_stays(spark):
+    rows = [(1, "the same text", source) for source in "dbeacf"]
+    for ordered in (rows, rows[::-1]):
+        docs = spark.createDataFrame(ordered, "doc_id bigint, text string, source string")
+        assert_same_rows(drop_near_duplicates(docs), [min(rows)])

@@ -87,7 +87,8 @@ def test_vectors_far_from_the_origin_are_whitened_through_a_tree_of_sums(spark,
     model = fit_whitening(table, "embedding", 3, guards=5)
     assert model.n == 300 and model.passes > 1
     assert np.allclose(model.variances, np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[:-4:-1], rtol=1e-9)
-    *whitened, null, undefined = (row[1] for row in sorted(rows_of(whiten(table, "embedding", model)["vec_id", "whitened"])))
+    rows = sorted(rows_of(whiten(table, "embedding", model).select("vec_id", "whitened")))
+    *whitened, null, undefined = (coordinates for _, coordinates in rows)
     assert np.allclose(np.cov(np.array(whitened).T, bias=True), np.eye(3), atol=1e-9) and null is undefined is None
 
 
