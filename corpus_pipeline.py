@@ -2,7 +2,8 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder with the ``labels`` and ``benchmark``
 tables. All but the last return the columns that they were given. An empty table stays empty, and further columns
-pass through whatever their names, except that the last stage replaces ``shard`` and ``slot``.
+pass through whatever their names, except that the last stage replaces ``shard`` and ``slot``. Every stage reads
+texts of any length whole, and none drops a text for its length.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonetally.execution import materialize
+from clonetally.execution import Scratch, materialize
 from clonetally.llm.corpus import read_documents, read_table, training_labels
 from clonetally.llm.decontamination import drop_contaminated
 from clonetally.llm.mixing import mix_sources
@@ -27,7 +28,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each SimHash group. Repeated rows are one group, as are blank texts."""
+    """Keep one row, with the smallest id, of each SimHash group. Repeated rows are one group, as are blank texts.
+
+    Of rows with the same id and text, the one whose other columns sort first stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -42,8 +46,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` out of 16 and a ``slot`` in it. Equal texts, null ones too, share a shard."""
-    return shard_documents(docs, shards=16)
+    """Give every row a ``shard`` out of 16 and a ``slot`` in it. Equal texts, null ones too, share a shard.
+
+    The slots keep the mixture: a document that it repeats comes once in each of as many equal parts of its shard, and
+    every stretch of a shard holds the sources in their target weights.
+    """
+    return shard_documents(docs, shards=16, interleave=True)
 
 
 STAGES = [
@@ -56,10 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the folder's ``documents``; each result is written as Parquet and read again.
+
+    A stage's input and working tables are released once its result is stored, so at most two results exist at once.
+    """
+    docs, stored = read_documents(spark, sf_dir), Scratch()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with stored as superseded:
+            result = stage(spark, docs, sf_dir)
+        with Scratch() as stored:
+            docs = materialize(result)
+        superseded.release()
     return docs
 
 
