@@ -4,7 +4,7 @@ A byte range cannot know how many lines precede it, and a quality line may look
 large plain files are first counted in place, which leaves *marks*: bytes whose line number is known. From those the
 files are cut into stretches of records, and the same records are found in the other mate's file. ``sequence_source``
 then reads each stretch. A gzip file can only be unpacked from its start, so it is one stretch with its mate; if it is
-large, its records are dealt out to other tasks straight away.
+more than one core's share of all, its records are dealt out to other tasks straight away.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,13 +19,16 @@ from clonetally.params import require
 from clonetally.sources.filesystem import Folder, open_location
 from clonetally.sources.sequence_source import SIDE_COLUMNS, sequence_format
 
+FILE_COLUMNS = ("sample_id", "file_path", "address", "size")
 MARKS_PER_SPLIT = 8
+LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 # Roughly what gzip saves on reads, and how many bytes could be read in the time that opening a file takes.
 PACKING_RATIO = 4
 OPEN_COST_BYTES = 64 * 1024
+UNPACKED_BYTES = f"size * if(endswith(address, '.gz'), {PACKING_RATIO}, 1)"
 
 
-def _split_bytes(spark: SparkSession) -> int:
+def _max_split_bytes(spark: SparkSession) -> int:
     """The session's ``spark.sql.files.maxPartitionBytes``."""
     size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower().removesuffix("b")
     return int(size) if size.isdigit() else int(size[:-1]) * 1024 ** ("kmgtp".index(size[-1]) + 1)
@@ -56,13 +59,13 @@ def _marks(files: DataFrame, step: int) -> DataFrame:
     return starts.union(counted.selectExpr(*files.columns, "first_byte", lines_before))
 
 
-def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int) -> DataFrame:
+def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int, core_bytes: int) -> DataFrame:
     """Cut each ``unit``, whose files are read side by side, at the first whole record of every split of side 1."""
     step, of_unit = max(1, split_bytes // MARKS_PER_SPLIT), "OVER (PARTITION BY unit)"
     described = files.selectExpr(
         "*",
         f"bool_or(endswith(address, '.gz')) {of_unit} AS is_packed",
-        f"sum(size * if(endswith(address, '.gz'), {PACKING_RATIO}, 1)) {of_unit} AS n_bytes",
+        f"sum({UNPACKED_BYTES}) {of_unit} AS n_bytes",
     )
     opens_split = f"first_byte = 0 OR side = 1 AND first_byte % {step * MARKS_PER_SPLIT // len(sides)} = 0"
     # A mark serves the lines that surely start after it. It sorts before a cut at the first of them.
@@ -83,7 +86,7 @@ def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int) -> Data
         .selectExpr("*", "lead(first_record) OVER (PARTITION BY unit ORDER BY line) AS next_record")
         .filter("NOT first_record <=> next_record")
         .selectExpr(
-            f"2 * lane + int(is_packed AND n_bytes > {split_bytes}) AS scan",
+            f"2 * lane + int(is_packed AND n_bytes > {core_bytes}) AS scan",
             "sample_id",
             "first_record",
             "next_record",
@@ -95,14 +98,20 @@ def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int) -> Data
 
 def _scan(files: DataFrame, sides: Sequence[int], kind: str = "fastq", whole_files: bool = False) -> DataFrame:
     """``lane``, ``sample_id``, ``record_no`` and each side's ``SIDE_COLUMNS``. A filter on the lane prunes files."""
-    spark, seen = files.sparkSession, Observation()
-    split_bytes, plan = _split_bytes(spark), scratch_path(spark, "stretches")
-    stretches = _stretches(files, sides, 2**62 if whole_files else split_bytes)
+    spark, seen, plan = files.sparkSession, Observation(), scratch_path(files.sparkSession, "stretches")
+    split_bytes = core_bytes = 2**62
+    if not whole_files:
+        is_unique, total = files.selectExpr("count(*) = count(DISTINCT unit, side)", f"sum({UNPACKED_BYTES})").first()
+        require(is_unique, "a sample can have only one file for each mate")
+        share = (total or 0) // spark.sparkContext.defaultParallelism
+        split_bytes = min(_max_split_bytes(spark), max(share, LEAST_SPLIT_BYTES))
+        core_bytes = max(share, split_bytes)
+    stretches = _stretches(files, sides, split_bytes, core_bytes)
     stretches.observe(seen, F.collect_set("scan").alias("scans"), F.sum("n_bytes").alias("size")).write.parquet(plan)
 
     texts = ", ".join(f"{name}{side} string" for side in sides for name in SIDE_COLUMNS)
     schema = f"sample_id string, record_no bigint, {texts}"
-    task_bytes = min(split_bytes, (seen.get["size"] or 0) // spark.sparkContext.defaultParallelism + 1)
+    task_bytes = min(_max_split_bytes(spark), (seen.get["size"] or 0) // spark.sparkContext.defaultParallelism + 1)
     reader = spark.read.format(sequence_format(spark)).schema(schema)
     reader = reader.options(kind=kind, plan=Folder(spark, plan).uri, split_bytes=task_bytes)
     scans = [spark.createDataFrame([], f"{schema}, lane int").limit(0)]
@@ -113,26 +122,19 @@ def _scan(files: DataFrame, sides: Sequence[int], kind: str = "fastq", whole_fil
     return reduce(DataFrame.union, scans)
 
 
-def _one_per_mate(files: DataFrame) -> DataFrame:
-    files = files.select("sample_id", "mate", "file_path", "address", "size")
-    is_unique = files.groupBy("sample_id", "mate").count().filter("count > 1").isEmpty()
-    require(is_unique, "a sample can have only one file for each mate")
-    return files
-
-
 def read_fastq(files: DataFrame) -> DataFrame:
     """The records of the files listed by ``sample_sheet.find_read_files``.
 
     ``record_no`` is the place in the file. A cut record, a wrong separator or invalid UTF-8 fails the job.
     """
-    units = _one_per_mate(files).selectExpr("*", "struct(sample_id, mate) AS unit", "mate AS lane", "1 AS side")
+    units = files.selectExpr(*FILE_COLUMNS, "struct(sample_id, mate) AS unit", "mate AS lane", "1 AS side")
     texts = [f"{name}1 AS {name}" for name in ("title", "seq", "qual")]
     return _scan(units, [1]).selectExpr("sample_id", "lane AS mate", "record_no", "file1 AS file_path", *texts)
 
 
 def read_fastq_pairs(files: DataFrame) -> DataFrame:
     """Like ``read_fastq``, with one row for both mates; where a file is absent or has ended, its columns are null."""
-    units = _one_per_mate(files).selectExpr("*", "sample_id AS unit", "0 AS lane", "mate AS side")
+    units = files.selectExpr(*FILE_COLUMNS, "sample_id AS unit", "0 AS lane", "mate AS side")
     return _scan(units, [1, 2]).drop("lane")
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ CHUNK_BYTES = 2 * 1024 * 1024
 GZIP_LEVEL = 4
 COMMIT_THREADS = 16
 
+_registered_with: WeakSet[SparkSession] = WeakSet()
+
 
 class _Side:
     """The records of one file from a planned place on."""
@@ -231,5 +234,7 @@ class SequenceSource(DataSource):
 def sequence_format(spark: SparkSession) -> str:
     """Register the source with a session and give its name. Spark looks it up in the thread's active session."""
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(SequenceSource)
+    if spark not in _registered_with:
+        spark.dataSource.register(SequenceSource)
+        _registered_with.add(spark)
     return SequenceSource.name()
