@@ -56,6 +56,34 @@ def count_known_barcodes(spark: SparkSession, data_dir: str, out_dir: str | None
     return library.library_counts(assigned)
 
 
+# DuckDB measures edits in bytes, so each character beyond ASCII first becomes a control character of its own.
+# Three edits leave one quarter of a barcode as it is.
+KNOWN_BARCODE_COUNTS_SQL = rf"""
+    WITH counts AS ({RAW_COUNTS_SQL}),
+    library AS (SELECT barcode AS known FROM barcode_labels WHERE barcode <> '' GROUP BY ALL HAVING bool_and(is_real)),
+    spellings AS (SELECT barcode FROM counts UNION SELECT known FROM library),
+    wide AS (SELECT DISTINCT unnest(regexp_extract_all(barcode, '[^\x00-\x7F]')) AS letter FROM spellings),
+    stand_ins AS (
+        SELECT coalesce(string_agg(letter, ''), '') AS letters, coalesce(string_agg(chr(13 + no::INT), ''), '') AS codes
+        FROM (SELECT letter, row_number() OVER () AS no FROM wide)),
+    narrow AS (SELECT barcode, translate(barcode, letters, codes) AS bytes FROM spellings, stand_ins),
+    quartered AS MATERIALIZED (
+        SELECT *, unnest([bytes[length(bytes) * i // 4 + 1:length(bytes) * (i + 1) // 4] FOR i IN range(4)]) AS quarter
+        FROM narrow WHERE barcode IN (FROM library)),
+    alike AS MATERIALIZED (
+        SELECT DISTINCT a.*, b.barcode AS known, b.bytes AS other FROM narrow a, quartered b
+        WHERE contains(a.bytes, quarter) AND abs(length(a.bytes) - length(b.bytes)) <= 3),
+    near AS (
+        SELECT barcode, known, levenshtein(bytes, other) AS distance FROM alike WHERE distance <= 3
+        QUALIFY distance = min(distance) OVER (PARTITION BY barcode)),
+    assigned AS (SELECT barcode, min(known) AS known FROM near GROUP BY barcode HAVING count(*) = 1)
+    SELECT sample_id, known AS barcode, sum(n)::BIGINT AS n, sum(if(barcode = known, n, 0))::BIGINT AS n_exact,
+           total::BIGINT AS total, sum(n) / total AS freq
+    FROM (SELECT *, sum(n) OVER (PARTITION BY sample_id) AS total FROM counts) JOIN assigned USING (barcode)
+    GROUP BY sample_id, known, total
+"""
+
+
 def correct_count_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corrected counts, published per sample beside the counts with low barcodes and the counters."""
     published = publish_corrections(raw_counts(spark, data_dir), output_folder(spark, out_dir))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonetally.execution import materialize
+from clonetally.functions.flank_letters import AMBIGUITY_CODES
 from clonetally.operators import constructs, extraction, samples, screening, split_barcodes
 from clonetally.operators.counts import filter_by_length
-from clonetally.queries.inputs import SPACER, checked_samples, output_folder
+from clonetally.queries.inputs import SOUND_READS_SQL, SPACER, checked_samples, output_folder
 from clonetally.sources.results import Output, fastq_file, publish, sample_report
 from clonetally.sources.tables import read_table
 
@@ -111,3 +112,39 @@ def identify_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = samples.first_reads(read_table(spark, data_dir, "fastq_records"))
     fits = screening.count_fitting_reads(reads, constructs.usable_templates(read_table(spark, data_dir, "constructs")))
     return screening.compare_with_sheet(fits, read_table(spark, data_dir, "sample_sheet"))
+
+
+FITTING_CONSTRUCTS_SQL = rf"""
+    WITH marks AS (SELECT *, unnest(features) AS mark, generate_subscripts(features, 1) AS no FROM constructs),
+    flanks AS (
+        SELECT construct, f.start_pos, mention,
+               if(0 <= f.start_pos AND f.start_pos < f.end_pos AND f.end_pos <= length(seq),
+                  upper(seq[f.start_pos + 1:f.end_pos]), NULL) AS flank
+        FROM (SELECT construct, seq, min(no) AS mention, arg_max(mark, no) AS f FROM marks
+              WHERE regexp_matches(mark.label, '^{constructs.FLANK_LABEL}') GROUP BY construct, seq, mark.label)),
+    patterns AS (
+        SELECT *, list_max([(length(p), p) FOR p IN regexp_split_to_array(flank, '[NRYSWKMBDHV]')])[2] AS plain,
+               array_to_string(
+                   [if(c = 'N', '.', '[ ' || coalesce(MAP {AMBIGUITY_CODES}[c], regexp_escape(c)) || ']')
+                    FOR c IN string_split(flank, '')], '') AS pattern
+        FROM flanks),
+    templates AS MATERIALIZED (
+        SELECT construct, ends[1] AS up, ends[2] AS dn
+        FROM (SELECT construct, list(p ORDER BY start_pos NULLS FIRST, mention) AS ends FROM patterns p GROUP BY ALL)
+        WHERE ends[1].flank IS NOT NULL AND ends[2].flank IS NOT NULL),
+    reads AS (SELECT sample_id, record_no, upper(seq) AS seq FROM ({SOUND_READS_SQL}) WHERE mate = 1),
+    likely AS MATERIALIZED (
+        FROM (SELECT *, unnest([seq, translate(reverse(seq), 'ACGT', 'TGCA')]) AS strand FROM reads), templates
+        WHERE contains(strand, up.plain) OR contains(strand, dn.plain)),
+    fits AS (
+        SELECT sample_id, construct, count(DISTINCT record_no) AS n FROM likely
+        WHERE regexp_matches(
+            repeat(' ', length(up.flank) - 3) || strand || chr(10) || strand || repeat(' ', length(dn.flank) - 3),
+            up.pattern || '\S{{20,60}}' || dn.pattern)
+        GROUP BY ALL),
+    named AS (SELECT DISTINCT sample_id, construct, true AS is_named FROM sample_sheet WHERE construct <> '')
+    SELECT sample_id, construct, coalesce(n, 0) AS n_reads, n_reads / total AS share, is_named IS NOT NULL AS in_sheet,
+           coalesce(n = max(n) OVER (PARTITION BY sample_id), false) AS is_best
+    FROM (FROM fits FULL JOIN named USING (sample_id, construct))
+    JOIN (SELECT sample_id, count(*) AS total FROM reads GROUP BY ALL) USING (sample_id)
+"""
