@@ -33,6 +33,8 @@ from clonetally.llm.words import map_texts, offsets_of, scramble, sums_between
 # Unshared shingles are first sought among this many times as many as a prefix has.
 PROBED_PREFIXES = 1.5
 MAX_BLOCK_MEMBERS = 512
+# A host receives a pool's blocks in parties of this many, each in a task of its own.
+PARTY_BLOCKS = 16
 LINK_COLUMNS = ["set_no", "other_no", "intersection", "union"]
 
 
@@ -196,9 +198,12 @@ class _Candidates:
                 if row["host"] == address and row["is_visit"].as_py():
                     yield similar_members(host, block, threshold)
 
-        at_home = visits.selectExpr("host AS block", "host", "false AS is_visit")
-        journeys = visits.withColumn("is_visit", F.lit(True)).union(at_home)
-        journeys = journeys.groupBy("block", "host").agg(F.max("is_visit").alias("is_visit"))
+        party = f"block.block_no div {PARTY_BLOCKS} AS party"
+        journeys = (
+            visits.selectExpr("host", party, "stack(2, block, true, host, false) AS (block, is_visit)")
+            .groupBy("host", "party", "block")
+            .agg(F.bool_or("is_visit").alias("is_visit"))
+        )
         members = self.members.selectExpr("set_no", "size", "prefix", f"{_block('pool', 'block_no')} AS block")
         loads = members.groupBy("block").agg(F.sum("size").alias("load"))
         journeys, n_shingles = materialize_counting(journeys.join(loads, "block"), F.col("load"))
@@ -206,12 +211,12 @@ class _Candidates:
         return (
             members.join(self._sets, "set_no")
             .join(journeys, "block")
-            .repartition(tasks_for(visits.sparkSession, n_shingles), "host")
-            .groupBy("host", "block", "is_visit", "size", "prefix")
+            .repartition(tasks_for(visits.sparkSession, n_shingles), "host", "party")
+            .groupBy("host", "party", "block", "is_visit", "size", "prefix")
             .agg(F.collect_list(F.struct("set_no", "shingles")).alias("members"))
-            .groupBy("host", "block", "is_visit")
+            .groupBy("host", "party", "block", "is_visit")
             .agg(F.collect_list(group).alias("groups"))
-            .sortWithinPartitions("host", F.expr("block != host"))
+            .sortWithinPartitions("host", "party", F.expr("block != host"))
             .mapInArrow(lambda batches: report(meet(batches)), schema)
         )
 
