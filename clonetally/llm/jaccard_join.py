@@ -113,12 +113,15 @@ def _prefixes(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each set's ``size``, the shared shingles of its ``prefix`` if it has any, and the ``group`` that both make."""
     postings = sets.selectExpr("set_no", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     shared = postings.groupBy("shingle").count().filter("count > 1").withColumn("holders", F.col("count"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    # In a prefix a shingle is one number that sorts by rarity: the logarithm of its holders, then most of its hash.
+    rank = "shiftleft(bigint(least(4 * log2(holders), 127)), 56) | shiftrightunsigned(shingle, 8) AS rank"
     return (
         look_up(postings, shared, ["shingle"], "count")
         .filter("holders IS NOT NULL")
+        .selectExpr("set_no", "size", rank)
+        .repartition("set_no")
         .groupBy("set_no", "size")
-        .agg(by_rarity.alias("shared"))
+        .agg(F.sort_array(F.collect_list("rank")).alias("shared"))
         .filter(f"size(shared) > {join.suffix_size}")
         .selectExpr("set_no", "size", f"slice(shared, 1, int(size(shared) - {join.suffix_size})) AS prefix")
         .withColumn("group", F.xxhash64("size", "prefix"))
