@@ -201,7 +201,7 @@ def _alphabet(code: Column) -> Column:
     """The code points that may stand for one: its script's range, or else its own sort within its page of 128."""
 
     def sort_of(character: Column) -> Column:
-        classes = (character.rlike(rf"\p{{{name}}}") for name in ("L", "M", "Nd", "IsLatin", "IsGreek"))
+        classes = (character.rlike(rf"\p{{{name}}}") for name in ("L", "Ll", "M", "Nd", "IsLatin", "IsGreek"))
         return F.array(*classes, _has_other_case(character, F.upper, F.lower), _is_capital(character))
 
     def on_page(own: Column) -> Column:
