@@ -230,11 +230,20 @@ class _Sample(NamedTuple):
     follows: np.ndarray
     is_vetted: np.ndarray
 
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """For each line, the sum of the values of its text's lines."""
+        text_no = np.cumsum(~self.follows)
+        return np.bincount(text_no, values)[text_no]
+
     def train(self, model: LineModel, chosen: np.ndarray) -> None:
-        """Fit the model to the chosen lines, cut into chains of equal length."""
+        """Fit the model to the chosen lines, cut into chains of equal length.
+
+        A text with one label throughout was judged as a whole and says nothing of how labels change from line to line.
+        """
         if chosen.any():
+            is_mixed = (self.per_text(self.labels) > 0) & (self.per_text(~self.labels) > 0)
             chains = np.resize(np.flatnonzero(chosen), (-(-chosen.sum() // CHAIN_LINES), CHAIN_LINES)).T
-            lines = self.features[chains], self.labels[chains].astype(int), self.follows[chains]
+            lines = self.features[chains], self.labels[chains].astype(int), (self.follows & is_mixed)[chains]
             minimise([model.weights, model.transitions], partial(model.objective, *lines), WEIGHT_DECAY)
 
 
@@ -277,9 +286,8 @@ def fit_line_model(examples: DataFrame, max_lines: int = 20_000) -> LineModel:
     """
     sample, model = _training_lines(examples, max_lines), LineModel(np.zeros(len(FEATURES)), np.zeros((2, 2)))
     sample.train(model, sample.is_vetted)
-    text_no = np.cumsum(~sample.follows)
-    support = np.bincount(text_no, sample.labels * (sample.features @ model.weights))
-    sample.train(model, sample.is_vetted | (support[text_no] >= 0))
+    support = sample.per_text(sample.labels * (sample.features @ model.weights))
+    sample.train(model, sample.is_vetted | (support >= 0))
     return model
 
 
