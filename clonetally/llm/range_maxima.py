@@ -6,16 +6,15 @@ the score of every document in it. The intervals with the highest bounds are spl
 impact, which is scored, and an interval is given up once its bound is below the k-th best score.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
 from clonetally.llm.words import offsets_of
 
 # A posting is one number: its impact, followed by this many bits for its document.
 DOCUMENT_BITS = 24
-# The better half of the open intervals is split in one step, but no fewer than this, to keep NumPy busy.
+# The better half of the open intervals is split in one step: enough to keep NumPy busy, but within bounded memory.
 LEAST_SPLITS = 32
+MOST_LOOKUPS = 2**17
 
 
 class SparseTables:
@@ -42,57 +41,52 @@ class SparseTables:
         return found
 
 
-class Intervals(NamedTuple):
-    """Per interval: its stretch of each query term's list, the bound on its scores, and where to split it."""
-
-    starts: np.ndarray
-    ends: np.ndarray
-    bounds: np.ndarray
-    pivots: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "Intervals":
-        """Some of the intervals."""
-        return Intervals._make(column[rows] for column in self)
-
-
 class PostingLists:
     """Lists of ascending document numbers with their impacts, one after another and the longest first."""
 
     def __init__(self, lengths: np.ndarray, documents: np.ndarray, impacts: np.ndarray):
-        self._offsets, self._impacts = offsets_of(lengths), np.append(impacts, 0)
+        self._impacts = np.append(impacts, 0)
         keys = np.repeat(np.arange(len(lengths)) << DOCUMENT_BITS, lengths) | documents
         self._keys = np.append(keys, len(lengths) << DOCUMENT_BITS)
         self._tables = SparseTables(impacts << DOCUMENT_BITS | documents, lengths)
         self.documents_scored = 0
 
-    def _bounded(self, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> Intervals:
+    def _bounded(self, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each list's stretch of each interval: the bound on its scores, and its document of highest impact."""
         peaks = self._tables.maxima(starts, ends)
-        gains = (peaks >> DOCUMENT_BITS) * weights
-        highest = peaks[np.arange(len(peaks)), gains.argmax(axis=1)]
-        return Intervals(starts, ends, gains.sum(axis=1), highest % 2**DOCUMENT_BITS)
+        gains = (peaks >> DOCUMENT_BITS) * weights[:, None]
+        return gains.sum(axis=0), peaks[gains.argmax(axis=0), np.arange(peaks.shape[1])] % 2**DOCUMENT_BITS
 
     def best(self, lists: np.ndarray, weights: np.ndarray, top: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``top`` documents that reach a positive ``floor``, with their scores; ties go to the lower number.
 
         A score is the sum of a document's impacts in the ``lists``, each times its weight.
         """
-        documents, scores = np.empty((2, 0), np.int64)
-        waiting = self._bounded(self._offsets[None, lists], self._offsets[None, lists + 1], weights)
-        while n_open := np.count_nonzero(waiting.bounds >= floor):
-            by_bound, n_split = np.argsort(-waiting.bounds)[:n_open], max(n_open // 2, LEAST_SPLITS)
-            split, waiting = waiting.take(by_bound[:n_split]), waiting.take(by_bound[n_split:])
-
-            wanted = lists << DOCUMENT_BITS | split.pivots[:, None]
-            places = np.searchsorted(self._keys, wanted)
-            has_term = self._keys[places] == wanted
-            documents = np.append(documents, split.pivots)
-            scores = np.append(scores, (self._impacts[places] * has_term) @ weights)
-            self.documents_scored += len(split.pivots)
+        (documents, scores), origins = np.empty((2, 0), np.int64), lists[:, None] << DOCUMENT_BITS
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            return np.searchsorted(self._keys, origins + wanted)
+
+        # An interval is a column: its first document, the one beyond its last, its bound and its pivot.
+        everything = np.array([[0], [2**DOCUMENT_BITS]])
+        waiting = np.vstack([everything, *self._bounded(*map(places, everything), weights)])
+        while n_open := np.count_nonzero(waiting[2] >= floor):
+            by_bound = np.argsort(-waiting[2])[:n_open]
+            n_split = min(max(n_open // 2, LEAST_SPLITS), MOST_LOOKUPS // len(lists) + 1)
+            split, waiting = waiting[:, by_bound[:n_split]], waiting[:, by_bound[n_split:]]
+            firsts, beyonds, _, pivots = split[:, np.argsort(split[0])]
+
+            at_pivot = places(pivots)
+            has_term = self._keys[at_pivot] == origins + pivots
+            documents = np.append(documents, pivots)
+            scores = np.append(scores, weights @ (self._impacts[at_pivot] * has_term))
+            self.documents_scored += len(pivots)
             if len(scores) >= top:
                 floor = max(floor, np.partition(scores, -top)[-top])
             documents, scores = documents[scores >= floor], scores[scores >= floor]
 
-            sides = np.vstack([split.starts, places + has_term]), np.vstack([places, split.ends])
-            waiting = Intervals._make(map(np.concatenate, zip(waiting, self._bounded(*sides, weights))))
+            stretches = np.hstack([places(firsts), at_pivot + has_term]), np.hstack([at_pivot, places(beyonds)])
+            sides = np.append(firsts, pivots + 1), np.append(pivots, beyonds), *self._bounded(*stretches, weights)
+            waiting = np.hstack([waiting, sides])
         order = np.lexsort((documents, -scores))[:top]
         return documents[order], scores[order]
