@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -45,6 +46,8 @@ GZIP_LEVEL = 4
 COMMIT_THREADS = 16
 
 _registered_with: WeakSet[SparkSession] = WeakSet()
+# Spark refuses the second of two registrations that overlap in time.
+_registering = Lock()
 
 
 class _Side:
@@ -234,7 +237,8 @@ class SequenceSource(DataSource):
 def sequence_format(spark: SparkSession) -> str:
     """Register the source with a session and give its name. Spark looks it up in the thread's active session."""
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    if spark not in _registered_with:
-        spark.dataSource.register(SequenceSource)
-        _registered_with.add(spark)
+    with _registering:
+        if spark not in _registered_with:
+            spark.dataSource.register(SequenceSource)
+            _registered_with.add(spark)
     return SequenceSource.name()

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from clonetally.execution import concurrently
 from clonetally.sources import sequence_source
 from clonetally.sources.fastq_files import read_fastq, read_fastq_pairs
 from clonetally.sources.results import fasta_file, fastq_file
@@ -99,6 +100,11 @@ def test_sequences_survive_a_round_trip_through_parts_that_other_tools_recognise
         output.write(f"{tmp_path}/fasta")
 
 
+def test_threads_may_all_be_the_first_to_use_the_source(spark):
+    session = spark.newSession()
+    assert concurrently(session, *[lambda: sequence_format(session)] * 8) == ["sequences"] * 8
+
+
 def write_with_failures(spark, path, failing_attempts):
     """Four tasks write 60 records each; the last one breaks down after 50 of them."""
 
