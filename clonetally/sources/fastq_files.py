@@ -1,10 +1,13 @@
 """Reading four-line FASTQ files of any size, singly or as pairs, without copying or shuffling their bases.
 
 A byte range cannot know how many lines precede it, and a quality line may look like a title. So the line feeds of
-large plain files are first counted in place, which leaves *marks*: bytes whose line number is known. From those the
-files are cut into stretches of records, and the same records are found in the other mate's file. ``sequence_source``
-then reads each stretch. A gzip file can only be unpacked from its start, so it is one stretch with its mate; if it is
-more than one core's share of all, its records are dealt out to other tasks straight away.
+large files are first counted in place, which leaves *marks*: bytes whose line number is known. From those the files
+are cut into stretches of records, and the same records are found in the other mate's file. ``sequence_source`` then
+reads each stretch.
+
+That works for plain files and for block gzip, whose marks lie at the starts of blocks. Any other gzip file can only be
+unpacked from its start, so it is one stretch with its mate; if it is more than one core's share of all, its records
+are dealt out to other tasks straight away.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clonetally.execution import scratch_path
 from clonetally.params import require
+from clonetally.sources import block_gzip
 from clonetally.sources.filesystem import Folder, open_location
 from clonetally.sources.sequence_source import SIDE_COLUMNS, sequence_format
 
@@ -25,7 +29,9 @@ LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 # Roughly what gzip saves on reads, and how many bytes could be read in the time that opening a file takes.
 PACKING_RATIO = 4
 OPEN_COST_BYTES = 64 * 1024
-UNPACKED_BYTES = f"size * if(endswith(address, '.gz'), {PACKING_RATIO}, 1)"
+GROWTH = f"if(endswith(address, '.gz'), {PACKING_RATIO}, 1)"
+UNPACKED_BYTES = f"size * {GROWTH}"
+COUNTED = ("counted_from", "first_byte", "line_feeds")
 
 
 def _max_split_bytes(spark: SparkSession) -> int:
@@ -35,39 +41,54 @@ def _max_split_bytes(spark: SparkSession) -> int:
 
 
 def _count_line_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``line_feeds`` in the ``step`` bytes before each mark."""
+    """Add the ``COUNTED`` figures of the ``step`` before each mark. They are null where gzip cannot be entered."""
 
-    def count(mark: dict) -> int:
-        files, path = open_location(mark["address"])
+    def count(mark: dict) -> tuple[int | None, ...]:
+        (files, path), end = open_location(mark["address"]), mark["mark_no"] * mark["step"]
+        start = end - mark["step"]
         with files.open_input_file(path) as file:
-            return file.read_at(mark["step"], mark["first_byte"] - mark["step"]).count(b"\n")
+            if path.endswith(".gz"):
+                return block_gzip.count_line_feeds(file, start, end) or (None,) * len(COUNTED)
+            return start, end, file.read_at(mark["step"], start).count(b"\n")
 
-    for batch in batches:
-        yield batch.append_column("line_feeds", pa.array(map(count, batch.to_pylist()), pa.int64()))
+    for batch in filter(len, batches):
+        figures = [pa.array(column, pa.int64()) for column in zip(*map(count, batch.to_pylist()))]
+        yield pa.record_batch([*batch.columns, *figures], [*batch.schema.names, *COUNTED])
 
 
 def _marks(files: DataFrame, step: int) -> DataFrame:
-    """Each file's start, and every ``step``-th byte of those that can be split, with the ``lines_before`` it."""
+    """Each file's start, and a mark about every ``step`` bytes of text in large units, with the ``lines_before`` it.
+
+    A unit ``is_solid``, and has only its starts, unless every count took over exactly where the one before it ended.
+    """
     inner = (
-        files.filter(f"NOT is_packed AND n_bytes > {step * MARKS_PER_SPLIT} AND size > {step}")
-        .selectExpr("*", f"{step}L AS step", f"explode(sequence({step}L, size - 1, {step}L)) AS first_byte")
-        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "address", "first_byte")
+        files.selectExpr("*", f"greatest({step}L div {GROWTH}, 1) AS step")
+        .filter(f"n_bytes > {step * MARKS_PER_SPLIT} AND size > step")
+        .selectExpr("*", "explode(sequence(1L, (size - 1) div step)) AS mark_no")
+        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "address", "mark_no")
+    )
+    schema = ", ".join([inner.schema.toNullable().toDDL(), *(f"{name} bigint" for name in COUNTED)])
+    in_file = "OVER (PARTITION BY unit, side ORDER BY mark_no)"
+    counted = inner.mapInArrow(_count_line_feeds, schema).selectExpr(
+        *files.columns,
+        "mark_no",
+        "first_byte",
+        f"sum(line_feeds) {in_file} AS lines_before",
+        f"(counted_from = lag(first_byte, 1, 0L) {in_file}) IS TRUE AS takes_over",
+    )
+    return (
+        files.selectExpr("*", "0L AS mark_no", "0L AS first_byte", "0L AS lines_before", "true AS takes_over")
+        .union(counted)
+        .selectExpr("*", "NOT bool_and(takes_over) OVER (PARTITION BY unit) AS is_solid")
+        .filter("mark_no = 0 OR NOT is_solid")
     )
-    counted = inner.mapInArrow(_count_line_feeds, f"{inner.schema.toNullable().toDDL()}, line_feeds bigint")
-    lines_before = "sum(line_feeds) OVER (PARTITION BY unit, side ORDER BY first_byte) AS lines_before"
-    starts = files.selectExpr("*", "0L AS first_byte", "0L AS lines_before")
-    return starts.union(counted.selectExpr(*files.columns, "first_byte", lines_before))
 
 
 def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int, core_bytes: int) -> DataFrame:
     """Cut each ``unit``, whose files are read side by side, at the first whole record of every split of side 1."""
     step, of_unit = max(1, split_bytes // MARKS_PER_SPLIT), "OVER (PARTITION BY unit)"
-    described = files.selectExpr(
-        "*",
-        f"bool_or(endswith(address, '.gz')) {of_unit} AS is_packed",
-        f"sum({UNPACKED_BYTES}) {of_unit} AS n_bytes",
-    )
-    opens_split = f"first_byte = 0 OR side = 1 AND first_byte % {step * MARKS_PER_SPLIT // len(sides)} = 0"
+    described = files.selectExpr("*", f"sum({UNPACKED_BYTES}) {of_unit} AS n_bytes")
+    opens_split = f"mark_no = 0 OR side = 1 AND mark_no % {MARKS_PER_SPLIT // len(sides)} = 0"
     # A mark serves the lines that surely start after it. It sorts before a cut at the first of them.
     events = f"""
         stack(2, if(first_byte = 0, 0, lines_before + 1), false,
@@ -86,7 +107,7 @@ def _stretches(files: DataFrame, sides: Sequence[int], split_bytes: int, core_by
         .selectExpr("*", "lead(first_record) OVER (PARTITION BY unit ORDER BY line) AS next_record")
         .filter("NOT first_record <=> next_record")
         .selectExpr(
-            f"2 * lane + int(is_packed AND n_bytes > {core_bytes}) AS scan",
+            f"2 * lane + int(is_solid AND n_bytes > {core_bytes}) AS scan",
             "sample_id",
             "first_record",
             "next_record",

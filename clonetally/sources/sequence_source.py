@@ -4,7 +4,7 @@ The reader follows a stored plan of *stretches*: runs of records whose place in
 is known. Its partitions are therefore the same in every action, and each line is parsed once.
 
 The writer's tasks put their parts into a hidden folder, under names that no other attempt has. The commit moves in
-the parts of the attempts that Spark accepted, and drops the rest.
+the parts of the attempts that Spark accepted, and drops the rest. Packed parts are block gzip, so they can be split.
 """
 
 import gzip
@@ -36,13 +36,13 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from clonetally.sources import block_gzip
 from clonetally.sources.filesystem import open_location
 
 # Each format's lines per record. FASTA is written, and read here, with a sequence on one line.
 RECORD_LINES = {"fastq": 4, "fasta": 2}
 SIDE_COLUMNS = ("file", "title", "seq", "qual")
 CHUNK_BYTES = 2 * 1024 * 1024
-GZIP_LEVEL = 4
 COMMIT_THREADS = 16
 
 _registered_with: WeakSet[SparkSession] = WeakSet()
@@ -174,12 +174,9 @@ class SequenceWriter(DataSourceArrowWriter):
         for folder, runs in groupby(self._runs(iterator), itemgetter(0)):
             draft, name = uuid.uuid4().hex, f"part-{TaskContext.get().partitionId():05d}-{len(moves):04d}{ending}"
             files.create_dir(f"{root}/{self._hidden}")
-            with ExitStack() as streams:
-                stream = streams.enter_context(files.open_output_stream(f"{root}/{self._hidden}/{draft}"))
-                if self._packed:
-                    stream = streams.enter_context(gzip.GzipFile("", "wb", GZIP_LEVEL, stream, mtime=0))
-                for _, text in runs:
-                    stream.write(text)
+            texts = (text for _, text in runs)
+            with files.open_output_stream(f"{root}/{self._hidden}/{draft}") as stream:
+                stream.writelines(block_gzip.pack(texts) if self._packed else texts)
             moves.append((draft, f"{folder}/{name}" if folder else name))
         return WrittenParts(moves)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from clonetally.execution import concurrently
-from clonetally.sources import sequence_source
+from clonetally.sources import block_gzip, sequence_source
 from clonetally.sources.fastq_files import read_fastq, read_fastq_pairs
 from clonetally.sources.results import fasta_file, fastq_file
 from clonetally.sources.sample_sheet import find_read_files
@@ -83,6 +83,87 @@ def test_plain_files_are_one_parallel_scan_and_only_a_large_gzip_file_is_dealt_o
     assert_same_rows(records.select("record_no", "seq"), 2 * list(enumerate(seqs, 1)))
 
 
+def in_blocks(text, text_bytes=700):
+    return b"".join(block_gzip.pack([text], text_bytes))
+
+
+def packed_fastq(path, seqs, pack):
+    path.write_bytes(pack(write_fastq(path.with_suffix(""), seqs).read_bytes()))
+    return path
+
+
+def with_imitated_header(text):
+    """Block gzip with the bytes of an empty block, stored as they are, inside every separator line."""
+    for record in text.split(b"@read")[1:]:
+        front, back = record.split(b"\n+")
+        imitation = block_gzip._block(b"")
+        body = gzip.compress(imitation, 0)[10:]
+        stored = block_gzip.HEADER + (len(body) + 17).to_bytes(2, "little") + body
+        yield block_gzip._block(b"@read" + front + b"\n+") + stored + block_gzip._block(back)
+
+
+PACKINGS = {
+    "blocks": in_blocks,
+    "blocks larger than a split": lambda text: in_blocks(text, 30_000),
+    "no last line feed": lambda text: in_blocks(text[:-1]),
+    "two files end to end": lambda text: in_blocks(text[:5001]) + in_blocks(text[5001:], 90),
+    "blocks, then solid": lambda text: in_blocks(text[:9000]) + gzip.compress(text[9000:]),
+    "solid, then blocks": lambda text: gzip.compress(text[:50]) + in_blocks(text[50:]),
+    "solid amid blocks": lambda text: in_blocks(text[:900]) + gzip.compress(text[900:9000]) + in_blocks(text[9000:]),
+}
+
+
+@pytest.mark.parametrize("size", [0, 1, block_gzip.TEXT_BYTES, 200_000])
+def test_block_gzip_is_gzip_whose_blocks_state_their_size(size):
+    text = random.Random(1).randbytes(size)
+    blocks = list(block_gzip.pack([text[:7], pa.py_buffer(text[7:])]))
+    assert gzip.decompress(b"".join(blocks)) == text
+    assert all(int.from_bytes(block[16:18], "little") + 1 == len(block) for block in blocks)
+    assert blocks[-1].hex() == "1f8b08040000000000ff0600424302001b0003000000000000000000"
+
+
+def test_a_count_that_starts_at_an_imitated_header_does_not_take_over():
+    data = b"".join(with_imitated_header(b"@read1\nAC\n+\nII\n" * 3))
+    file, takeovers = pa.BufferReader(data), []
+    for cut in range(1, len(data)):
+        before, after = block_gzip.count_line_feeds(file, 0, cut), block_gzip.count_line_feeds(file, cut, len(data))
+        takeovers.append(after is not None and after[0] == before[1])
+        assert not takeovers[-1] or before[2] + after[2] == 12
+    assert set(takeovers) == {True, False}
+
+
+def test_mates_come_side_by_side_however_their_files_are_packed(spark, tmp_path):
+    generator, samples, expected = random.Random(1), [], []
+    for no, pack in enumerate(PACKINGS.values()):
+        lengths = [[*generator.choices([0, 30, 150], k=n), 5] for n in (200, 170 + 9 * no)]
+        seqs = [[random_bases(generator, length) for length in of_mate] for of_mate in lengths]
+        first = packed_fastq(tmp_path / f"{no}a.gz", seqs[0], pack)
+        second = packed_fastq(tmp_path / f"{no}b.gz", seqs[1], in_blocks)
+        samples.append((first, second if no % 2 else second.with_suffix("")))
+        expected += [(f"s{no}", place, *mates) for place, mates in enumerate(zip_longest(*seqs), 1)]
+    pairs = read_fastq_pairs(files_of(session_with(spark, {"spark.sql.files.maxPartitionBytes": "12k"}), *samples))
+    assert_same_rows(pairs.select("sample_id", "record_no", "seq1", "seq2"), expected)
+
+
+def test_a_pair_of_block_gzip_files_is_one_parallel_scan(spark, tmp_path):
+    generator = random.Random(1)
+    seqs = [random_bases(generator, 100) for _ in range(3000)]
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "100k", "spark.sql.adaptive.enabled": "false"})
+    pairs = read_fastq_pairs(files_of(session, [packed_fastq(tmp_path / f"{no}.gz", seqs, in_blocks) for no in "12"]))
+    assert plan_nodes(pairs) == ["Project", "BatchScan"]
+    shares = [n for _, n in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(shares) == len(seqs) and max(shares) < len(seqs) / 5
+
+
+@pytest.mark.parametrize("damage", [lambda data: data[:-99], lambda data: data[:4000] + b"\0\0\0" + data[4003:]])
+def test_a_damaged_block_fails_the_job(spark, tmp_path, damage):
+    generator = random.Random(1)
+    seqs = [random_bases(generator, 50) for _ in range(300)]
+    path = packed_fastq(tmp_path / "a.gz", seqs, lambda text: damage(in_blocks(text)))
+    with pytest.raises(Exception, match="a.gz cannot be unpacked"):
+        records_of(session_with(spark, {"spark.sql.files.maxPartitionBytes": "12k"}), path).count()
+
+
 @pytest.mark.parametrize("ending", ["", ".gz"])
 def test_sequences_survive_a_round_trip_through_parts_that_other_tools_recognise(spark, tmp_path, ending):
     rows = [("s", "r1 first", "ACGT", "@+II"), ("s", "r2", "", "")]
@@ -93,7 +174,9 @@ def test_sequences_survive_a_round_trip_through_parts_that_other_tools_recognise
         assert_same_rows(output.write(f"{tmp_path}/{kind}").read(spark), [row[:width] for row in rows])
         names = {file.name for file in (tmp_path / kind).glob("sample=*/*")}
         assert names and all(name.endswith(f".{kind}{ending}") for name in names)
-    written = records_of(spark, next(tmp_path.glob("fastq/sample=s/part-*")))
+    part = next(tmp_path.glob("fastq/sample=s/part-*"))
+    assert part.read_bytes().startswith(block_gzip.HEADER if ending else b"@")
+    written = records_of(spark, part)
     assert_same_rows(written.select("title", "seq", "qual"), [("@" + row[1], *row[2:]) for row in rows[:2]])
     assert_same_rows(read_fasta(spark, f"{tmp_path}/fasta/sample=s").drop("file_path"), [("r1", "ACGT"), ("r2", "")])
     with pytest.raises(Exception, match="already exists"):
