@@ -14,7 +14,7 @@ from clonetally.sources.tables import read_table
 
 def parse_fastq_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all well-formed FASTQ uploads, stored per sample; the other files are listed."""
-    opened = materialize(uploads.open_fastq(read_table(spark, data_dir, "raw_files")))
+    opened = uploads.open_fastq(read_table(spark, data_dir, "raw_files"))
     outputs = {
         "reads": Output(uploads.fastq_records(opened), "parquet"),
         "bad_files": Output(uploads.bad_files(opened), per_sample=False),
@@ -24,7 +24,7 @@ def parse_fastq_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def parse_fasta_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all well-formed FASTA uploads; the other files are listed."""
-    opened = materialize(uploads.open_fasta(read_table(spark, data_dir, "raw_files")))
+    opened = uploads.open_fasta(read_table(spark, data_dir, "raw_files"))
     Output(uploads.bad_files(opened), per_sample=False).write(f"{output_folder(spark, out_dir)}/bad_files")
     return uploads.fasta_records(opened)
 

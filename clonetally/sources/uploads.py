@@ -1,62 +1,131 @@
 """Parsing uploaded files that are held as rows: ``file_path``, ``sample_id`` and the bytes in ``payload``.
 
-A damaged file never fails the job. It gets a ``fault`` and gives no records. Files too large for a row are
-read from their paths instead, by ``sequence_files``.
+A path names one file. A damaged file never fails the job. It gets a ``fault`` and gives no records. Files too large
+for a row are read from their paths instead, by ``sequence_files``.
+
+A small payload can unpack to gigabytes, so sequence files are unpacked as a stream and cut into *pieces* of whole
+records. Python does no more than that; each piece is decoded, judged and parsed by built-ins.
 """
 
 import gzip
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from io import BytesIO
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from clonetally.execution import join_by_size, materialize_counting
 from clonetally.functions.structs import fields_of
 from clonetally.sources.sequence_files import fasta_fields, without_trailing_blanks
 
 IS_FASTQ = "endswith(file_path, '.fastq') OR endswith(file_path, '.fastq.gz')"
 IS_FASTA = "endswith(file_path, '.fasta') OR endswith(file_path, '.fasta.gz')"
 IS_COUNTS = "endswith(file_path, '.tsv')"
-IS_PACKED = "endswith(file_path, '.gz')"
 COUNT_LINE = r"\A[^\t]+\t([0-9]{1,12})\z"
-UNPACKED_BYTES_AT_ONCE = 16 * 1024 * 1024
-
-
-def _gunzip(payload: bytes | None) -> bytes | None:
-    try:
-        return payload and gzip.decompress(payload)
-    except (OSError, EOFError, zlib.error):
-        return None
-
-
-def _decode(files: DataFrame, is_packed: Column | None = None) -> DataFrame:
-    """Add the ``text`` of each payload, or the ``fault`` that keeps it from being read."""
-
-    @F.arrow_udf("binary")
-    def gunzip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for payloads in batches:
-            contents, size = [], 0
-            for payload in payloads:
-                if size > UNPACKED_BYTES_AT_ONCE:
-                    yield pa.array(contents, pa.binary())
-                    contents, size = [], 0
-                contents.append(_gunzip(payload.as_py()))
-                size += len(contents[-1] or b"")
-            yield pa.array(contents, pa.binary())
-
-    content = F.col("payload")
-    if is_packed is not None:
-        content = F.when(is_packed, gunzip(F.when(is_packed, content))).otherwise(content)
-    fault = """
-        CASE WHEN payload IS NULL THEN 'no_payload' WHEN content IS NULL THEN 'bad_gzip'
-             WHEN text IS NULL THEN 'bad_utf8' END
-    """
-    return (
-        files.withColumn("content", content)
-        .select("*", fields_of(F.expr("struct(try_validate_utf8(string(content)) AS text)")))
-        .withColumn("fault", F.expr(fault))
-    )
+UNPACKED_BYTES_AT_ONCE = 4 * 1024 * 1024
+# Parsing puts a record into a row more than once, and a row ends at 2 GB. The longest human chromosome still fits.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+# Of several faults, a file is rejected for the first in this list.
+FAULTS = ("no_payload", "bad_gzip", "oversized_record", "bad_utf8", "cut_record", "bad_separator", "no_header")
+PIECE_SCHEMA = pa.schema(
+    {
+        "file_path": pa.string(),
+        "sample_id": pa.string(),
+        "piece_no": pa.int64(),
+        "records_before": pa.int64(),
+        "content": pa.binary(),
+        "fault": pa.string(),
+        "is_last": pa.bool_(),
+    }
+)
+
+# From the start of a text to the bytes of the records that are surely whole in it, and their number.
+WholeRecords = Callable[[bytes], tuple[int, int]]
+
+
+class _Piece(NamedTuple):
+    records_before: int = 0
+    content: bytes | None = None
+    fault: str | None = None
+    is_last: bool = True
+
+
+def _whole_fastq_records(text: bytes) -> tuple[int, int]:
+    (n_records, spare_lines), end = divmod(text.count(b"\n"), 4), len(text)
+    for _ in range(spare_lines + 1):
+        end = text.rfind(b"\n", 0, end)
+    return end + 1, n_records
+
+
+def _whole_fasta_records(text: bytes) -> tuple[int, int]:
+    size = text.rfind(b"\n>") + 1
+    return size, text.startswith(b">", 0, size) + text.count(b"\n>", 0, size)
+
+
+def _pieces(file: dict, whole_records: WholeRecords, piece_bytes: int, record_bytes: int) -> Iterator[_Piece]:
+    """A file's text in pieces of about ``piece_bytes``. If it cannot be read to its end, the last one says why."""
+    if file["payload"] is None:
+        yield _Piece(fault="no_payload")
+        return
+    stream, held, records_before = BytesIO(file["payload"]), b"", 0
+    stream = gzip.GzipFile(fileobj=stream) if file["file_path"].endswith(".gz") else stream
+    while (wanted := min(max(piece_bytes, len(held)), record_bytes - len(held))) > 0:
+        try:
+            chunk = stream.read(wanted)
+        except (OSError, EOFError, zlib.error):
+            yield _Piece(fault="bad_gzip")
+            return
+        held += chunk
+        if len(chunk) < wanted:
+            yield _Piece(records_before, held)
+            return
+        size, n_records = whole_records(held)
+        if size:
+            yield _Piece(records_before, held[:size], is_last=False)
+            held, records_before = held[size:], records_before + n_records
+    yield _Piece(fault="oversized_record")
+
+
+def _decode(contents: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``content``. Without one, a row that has no ``fault`` yet gets one."""
+    decoded = contents.select("*", fields_of(F.expr("struct(try_validate_utf8(string(content)) AS text)")))
+    return decoded.withColumn("fault", F.expr("coalesce(fault, if(text IS NULL, 'bad_utf8', NULL))"))
+
+
+def _in_pieces(files: DataFrame, whole_records: WholeRecords) -> DataFrame:
+    """A row of ``PIECE_SCHEMA`` for every piece, with its ``text``. Each file has at least one."""
+    piece_bytes, record_bytes = UNPACKED_BYTES_AT_ONCE, MAX_RECORD_BYTES
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for file in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            for piece_no, piece in enumerate(_pieces(file, whole_records, piece_bytes, record_bytes)):
+                rows.append((file["file_path"], file["sample_id"], piece_no, *piece))
+                size += len(file["file_path"]) + len(piece.content or b"")
+                if size >= piece_bytes:
+                    yield pa.record_batch(list(zip(*rows)), schema=PIECE_SCHEMA)
+                    rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=PIECE_SCHEMA)
+
+    return _decode(files.select("file_path", "sample_id", "payload").mapInArrow(cut, from_arrow_schema(PIECE_SCHEMA)))
+
+
+def _settle(pieces: DataFrame, parsed: str) -> DataFrame:
+    """Store the struct that is ``parsed`` from each piece. A file with a ``fault`` in any of them keeps one row."""
+    spoils_others = F.expr("fault IS NOT NULL AND NOT (piece_no = 0 AND is_last)")
+    place = "file_path", "sample_id", "piece_no", "records_before", "is_last"
+    stored, n_spoiling = materialize_counting(pieces.select(*place, fields_of(F.expr(parsed))), spoils_others)
+    if not n_spoiling:
+        return stored
+    first_fault = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault"))).alias("verdict")
+    spoilt = stored.filter(spoils_others).groupBy("file_path").agg(first_fault)
+    kept = join_by_size(stored, spoilt, ["file_path"], "left").filter("verdict IS NULL OR is_last")
+    return kept.withColumn("fault", F.coalesce("verdict", "fault")).drop("verdict")
 
 
 def bad_files(opened: DataFrame) -> DataFrame:
@@ -65,7 +134,7 @@ def bad_files(opened: DataFrame) -> DataFrame:
 
 
 def open_fastq(files: DataFrame) -> DataFrame:
-    """One row per FASTQ upload, with either its ``records`` or a ``fault`` and the rejected ``payload``."""
+    """The FASTQ uploads as a stored table: the ``records`` of each piece of a good file, or a bad one's ``fault``."""
     fault = """
         CASE WHEN fault IS NOT NULL THEN fault
              WHEN size(lines) % 4 != 0 THEN 'cut_record'
@@ -74,46 +143,38 @@ def open_fastq(files: DataFrame) -> DataFrame:
     """
     texts = {"title": "first_line", "seq": "lines[4 * i + 1]", "qual": "lines[4 * i + 3]"}
     fields = ", ".join(f"{without_trailing_blanks(line)} AS {name}" for name, line in texts.items())
-    opened = f"""
-        struct(
-            fault,
-            if(fault IS NULL, NULL, payload) AS payload,
-            if(fault IS NULL,
-               transform(filter(lines, (line, i) -> i % 4 = 0), (first_line, i) -> (i + 1L AS record_no, {fields})),
-               NULL) AS records)
-    """
-    return (
-        _decode(files.filter(IS_FASTQ), F.expr(IS_PACKED))
-        .withColumn("pieces", F.split("text", "\n"))
-        .withColumn("lines", F.expr("slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"))
+    record = f"(records_before + i + 1 AS record_no, {fields})"
+    records = f"transform(filter(lines, (line, i) -> i % 4 = 0), (first_line, i) -> {record})"
+    pieces = (
+        _in_pieces(files.filter(IS_FASTQ), _whole_fastq_records)
+        .withColumn("parts", F.split("text", "\n"))
+        .withColumn("lines", F.expr("slice(parts, 1, size(parts) - int(element_at(parts, -1) = ''))"))
         .withColumn("fault", F.expr(fault))
-        .select("file_path", "sample_id", fields_of(F.expr(opened)))
     )
+    return _settle(pieces, f"struct(fault, if(fault IS NULL, {records}, NULL) AS records)")
 
 
 def fastq_records(opened: DataFrame) -> DataFrame:
     """One row per record of the good files, numbered from 1 in file order."""
-    records = opened.select("file_path", "sample_id", F.inline("records"))
+    records = opened.filter("fault IS NULL").select("file_path", "sample_id", F.inline("records"))
     return records.select("file_path", "record_no", "sample_id", "title", "seq", "qual")
 
 
 def open_fasta(files: DataFrame) -> DataFrame:
-    """One row per FASTA upload, with its ``text`` less blank lines, or a ``fault``."""
+    """The FASTA uploads as a stored table: each good piece's ``text`` less blank lines, or a bad file's ``fault``."""
     lines = rf"array_remove(transform(split(text, '\n'), line -> {without_trailing_blanks('line')}), '')"
     fault = "coalesce(fault, if(tidy = '' OR startswith(tidy, '>'), NULL, 'no_header'))"
-    return (
-        _decode(files.filter(IS_FASTA), F.expr(IS_PACKED))
-        .withColumn("tidy", F.array_join(F.expr(lines), "\n"))
-        .select("file_path", "sample_id", fields_of(F.expr(f"struct({fault} AS fault, tidy AS text)")))
-    )
+    pieces = _in_pieces(files.filter(IS_FASTA), _whole_fasta_records)
+    tidied = pieces.withColumn("tidy", F.array_join(F.expr(lines), "\n"))
+    return _settle(tidied, f"struct({fault} AS fault, tidy AS text)")
 
 
 def fasta_records(opened: DataFrame) -> DataFrame:
     """One row per record of the good files: its ``read_id`` and its lines joined as ``seq``."""
     return (
         opened.filter("fault IS NULL AND text != ''")
-        .selectExpr("file_path", "sample_id", r"posexplode(split(substr(text, 2), '\n>')) AS (i, record)")
-        .select("file_path", F.expr("i + 1L AS record_no"), "sample_id", *fasta_fields("record"))
+        .selectExpr("*", r"posexplode(split(substr(text, 2), '\n>')) AS (i, record)")
+        .select("file_path", F.expr("records_before + i + 1 AS record_no"), "sample_id", *fasta_fields("record"))
     )
 
 
@@ -123,8 +184,9 @@ def open_counts(files: DataFrame) -> DataFrame:
     An unreadable file has one row, without a line.
     """
     read_count = F.regexp_extract("line", COUNT_LINE, 1).try_cast("bigint")
+    contents = files.selectExpr("*", "payload AS content", "if(payload IS NULL, 'no_payload', NULL) AS fault")
     return (
-        _decode(files.filter(IS_COUNTS))
+        _decode(contents.filter(IS_COUNTS))
         .selectExpr("file_path", "sample_id", "fault", r"posexplode_outer(split(text, '\n')) AS (i, line)")
         .withColumn("line", F.expr(without_trailing_blanks("line")))
         .filter("line IS NULL OR line != ''")

@@ -2,6 +2,9 @@
 
 from abc import abstractmethod
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,18 @@ def _hour_start() -> Column:
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, {MICROS_PER_HOUR})) AS hour_start")
 
 
+def thin_copies(calls: DataFrame) -> DataFrame:
+    """Keep one row per ``call_id`` of every Arrow batch, without a shuffle. Only the ids enter Python.
+
+    A stream's ``dropDuplicates`` has no partial step, so a call that a stuck feed repeats would all go to one task.
+    """
+
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
+
+    return calls.filter(F.arrow_udf(is_first, "boolean").asNondeterministic()("call_id"))
+
+
 class CallTally(StreamJob):
     """A running aggregate per ``KEY`` over distinct calls. A batch stores the rows that it changed.
 
@@ -45,7 +60,7 @@ class CallTally(StreamJob):
         """One row per ``KEY``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        calls = self.relevant(stream).drop("qual")
+        calls = thin_copies(self.relevant(stream).drop("qual"))
         if self.max_disorder is None:
             return self.aggregate(calls.dropDuplicates(["call_id"]))
         recent = calls.withWatermark("landed_at", self.max_disorder)

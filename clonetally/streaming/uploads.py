@@ -1,8 +1,10 @@
 """Loading a stream of uploaded files (``raw_files``) into a read table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clonetally.sources.uploads import IS_FASTQ, fastq_records, open_fastq
+from clonetally.execution import Scratch, join_by_size
+from clonetally.sources.uploads import IS_FASTQ, bad_files, fastq_records, open_fastq
 from clonetally.streaming.job import StreamJob
 
 
@@ -19,28 +21,29 @@ class UploadIngest(StreamJob):
     }
     PER_SAMPLE = ("reads",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        opened = open_fastq(stream).selectExpr("*", "if(fault IS NULL, 'loaded', 'rejected') AS status")
-        skipped = stream.filter(f"NOT ({IS_FASTQ})").selectExpr("file_path", "sample_id", "'skipped' AS status")
-        return opened.unionByName(skipped, allowMissingColumns=True)
-
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        rejected = batch.filter("fault IS NOT NULL").selectExpr("file_path", "sample_id", "fault AS reason", "payload")
-        entries = batch.selectExpr(
+        """Each file is unpacked and parsed once for all three tables."""
+        opened = open_fastq(batch)
+        rejected = join_by_size(batch.select("file_path", "payload"), bad_files(opened), ["file_path"])
+        pieces = opened.selectExpr(
             "file_path",
             "sample_id",
-            "status",
-            "coalesce(array_size(records), 0L) AS n_records",
-            "coalesce(aggregate(records.seq, 0L, (total, seq) -> total + length(seq)), 0L) AS n_bases",
+            "if(fault IS NULL, 'loaded', 'rejected') AS status",
+            "if(fault IS NULL, records.seq, array()) AS seqs",
         )
-        return {"reads": fastq_records(batch), "quarantine": rejected, "ledger": entries}
+        skipped = batch.filter(f"NOT ({IS_FASTQ})").selectExpr("file_path", "sample_id", "'skipped'", "array()")
+        figures = "sum(size(seqs)) AS n_records", "sum(aggregate(seqs, 0L, (n, seq) -> n + length(seq))) AS n_bases"
+        return {
+            "reads": fastq_records(opened),
+            "quarantine": rejected.select("file_path", "sample_id", "reason", "payload"),
+            "ledger": pieces.union(skipped).groupBy("file_path", "sample_id", "status").agg(*map(F.expr, figures)),
+        }
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Unpack and parse each file once for all three tables."""
-        try:
-            super().commit_batch(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+        """A batch's working tables go once it is stored, since the stream may run for months."""
+        with Scratch() as working:
+            super().commit_batch(batch, batch_id)
+        working.release()
 
     def ledger(self) -> DataFrame:
         """Every file so far as ``loaded``, ``rejected`` or ``skipped``, with the records and bases stored from it."""

@@ -1,17 +1,20 @@
 """Streaming jobs across crashes and restarts. The uploads are made up, one of them damaged on purpose."""
 
+import gzip
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clonetally.sources import uploads
 from clonetally.sources.tables import SCHEMAS
-from clonetally.streaming.calls import BarcodeCounts
+from clonetally.streaming.calls import BarcodeCounts, thin_copies
 from clonetally.streaming.job import read_landing
 from clonetally.streaming.reads import MergedPairs
 from clonetally.streaming.replay import replay, state_partitions
 from clonetally.streaming.uploads import UploadIngest
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_nodes
 from tests.lab_files import DN, UP
 from tests.models.reads import reverse_complement
 
@@ -95,3 +98,25 @@ def test_a_bad_upload_is_quarantined_whole(spark, tmp_path):
     catch_up(job, "raw_files", [])
     assert_same_rows(job.reads(), [("a.fastq", 1, "s", "@r", "AC", "II")])
     assert_same_rows(job.store.rows("quarantine"), [("b.fastq", "s", "cut_record", record + b"@cut\n", 1)])
+
+
+def test_an_upload_of_many_pieces_has_one_ledger_entry_and_leaves_no_working_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "UNPACKED_BYTES_AT_ONCE", 40)
+    job, text = UploadIngest(spark, tmp_path), b"@r\nAC\n+\nII\n" * 20
+    spoilt = b"@r\nAC\n-\nII\n" + text
+    payloads = {"a.fastq.gz": gzip.compress(text), "b.fastq": spoilt, "c.fastq": b"", "d.tsv": text}
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("clonetally/*"))
+    catch_up(job, "raw_files", [(path, "s", payload, NOON) for path, payload in payloads.items()])
+    entries = [("loaded", 20, 40), ("rejected", 0, 0), ("loaded", 0, 0), ("skipped", 0, 0)]
+    assert_same_rows(job.ledger(), [(path, "s", *entry) for path, entry in zip(payloads, entries)])
+    assert_same_rows(job.reads().select("file_path", "record_no"), [("a.fastq.gz", no) for no in range(1, 21)])
+    assert_same_rows(job.store.rows("quarantine"), [("b.fastq", "s", "bad_separator", spoilt, 1)])
+    assert set(scratch.glob("clonetally/*")) == before
+
+
+def test_a_much_repeated_call_is_thinned_out_before_the_shuffle(spark):
+    stuck = spark.range(0, 30_000, 1, 3).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS call_id")
+    thinned = thin_copies(stuck)
+    assert "Exchange" not in plan_nodes(thinned)
+    assert_same_rows(thinned, zip([*range(1, 30_000, 3), *[-1, None] * 3]))
