@@ -13,7 +13,8 @@ The folder must be on a file system that both Spark and PyArrow can reach from e
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from clonetally.execution import materialize
 from clonetally.llm import stream_vbyte
 from clonetally.llm.ordering import total_before
-from clonetally.llm.tokenizing import TextEncoder, WordEncoder
+from clonetally.llm.tokenizing import REMEMBERED_BYTES, TextEncoder, worker_encoder
 from clonetally.llm.words import offsets_of, portions, text_slices
 from clonetally.sources.filesystem import Folder
 
@@ -49,20 +50,16 @@ def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def _tokenize(docs: DataFrame, definition: str, by_word: bool, end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenize(docs: DataFrame, get_encoder: Callable[[], TextEncoder], end_id: int, id_type: np.dtype) -> DataFrame:
     """A row with ``doc_id`` and the bytes of its ``ids`` per document, and a row of ``frequencies`` per task."""
-    # A worker keeps a broadcast's value between tasks, and with it the words that its encoder has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "frequencies": pa.list_(pa.int64())})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = (WordEncoder if by_word else TextEncoder)(shared.value["definition"])
-        frequencies = np.zeros(0, np.int64)
+        encoder, frequencies = get_encoder(), np.zeros(0, np.int64)
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"]):
-                ids, counts = shared.value["encoder"].encode(texts)
+                ids, counts = encoder.encode(texts)
                 ids = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
                 frequencies, earlier = np.bincount(ids, minlength=len(frequencies)), frequencies
                 frequencies[: len(earlier)] += earlier
@@ -121,20 +118,28 @@ def _write_parts(ordered: DataFrame, uri: str, id_of_rank: np.ndarray, id_type:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False, file_bytes: int = FILE_BYTES
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    by_word: bool = False,
+    file_bytes: int = FILE_BYTES,
+    cache_bytes: int = REMEMBERED_BYTES,
 ) -> None:
     """Encode every whole text, append ``end_id`` to each, and write them by ascending ``doc_id`` to a new folder.
 
-    ``by_word`` picks the faster ``WordEncoder``, for the tokenizers that it suits. A null or empty text is just
-    the end id, and invalid UTF-8 is replaced. Null ids come first; rows with equal ids are all written, in the
-    order of their tokens' hash. An empty table gives a folder without parts. No other column is read.
+    ``by_word`` picks the faster ``WordEncoder``, for the tokenizers that it suits; each Python worker then keeps about
+    ``cache_bytes`` of encoded words at most. A null or empty text is just the end id, and invalid UTF-8 is replaced.
+    Null ids come first; rows with equal ids are all written, in the order of their tokens' hash. An empty table gives
+    a folder without parts. No other column is read.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = 1 + max(end_id, *TextEncoder(definition).tokenizer.get_vocab().values())
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
     folder = Folder(docs.sparkSession, path)
     folder.create()
-    tokenized = materialize(_tokenize(docs, definition, by_word, end_id, id_type), compression="zstd")
+    get_encoder = partial(worker_encoder, definition, by_word, cache_bytes)
+    tokenized = materialize(_tokenize(docs, get_encoder, end_id, id_type), compression="zstd")
     id_of_rank = _rank_ids(tokenized, n_ids)
     documents = tokenized.filter("ids IS NOT NULL").select("doc_id", "ids", F.xxhash64("ids").alias("tie"))
     ordered = documents.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")

@@ -2,6 +2,7 @@
 
 import os
 import string
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -42,10 +43,10 @@ class WordEncoder(TextEncoder):
     """Encodes each distinct word once and remembers it, which is several times faster.
 
     It gives the same ids provided that the tokenizer drops white space, and never joins words or a word and
-    the punctuation that follows it. When the memory is full, it starts afresh.
+    the punctuation that follows it. Once it remembers more than about ``cache_bytes``, it starts afresh.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = REMEMBERED_BYTES):
         super().__init__(definition)
         in_special_tokens = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self._punctuation = byte_class("".join(set(string.punctuation) - set(in_special_tokens)))
@@ -53,7 +54,7 @@ class WordEncoder(TextEncoder):
         self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._memory: dict[bytes, bytes] = {}
-        self._memory_bytes = 0
+        self._memory_bytes, self._cache_bytes = 0, cache_bytes
 
     def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words and where each word's ids end, as the tokenizer itself tells them apart."""
@@ -82,7 +83,7 @@ class WordEncoder(TextEncoder):
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The bytes of the ids of each of some distinct words."""
-        if self._memory_bytes > REMEMBERED_BYTES:
+        if self._memory_bytes > self._cache_bytes:
             self._memory, self._memory_bytes = {}, 0
         known = pa.array(list(map(self._memory.get, _listed(distinct))), pa.large_binary())
         new = distinct.filter(known.is_null())
@@ -97,3 +98,9 @@ class WordEncoder(TextEncoder):
         by_word = self._recall(numbered.dictionary).take(numbered.indices)
         counts = sums_between(pc.binary_length(by_word).to_numpy(), words.bounds) // 4
         return np.frombuffer(by_word.buffers()[2], np.uint32, counts.sum()), counts
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, by_word: bool, cache_bytes: int) -> TextEncoder:
+    """The one encoder that a Python worker keeps from task to task. Asking for another lets go of it and its words."""
+    return WordEncoder(definition, cache_bytes) if by_word else TextEncoder(definition)

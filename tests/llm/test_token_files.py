@@ -29,7 +29,7 @@ def tokenizer_file(name):
 @pytest.fixture(scope="module")
 def encoders():
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
-    return tokenizing.WordEncoder(definition), tokenizing.TextEncoder(definition)
+    return tokenizing.WordEncoder(definition, cache_bytes=2000), tokenizing.TextEncoder(definition)
 
 
 def test_the_layout_of_control_and_data_bytes():
@@ -47,12 +47,21 @@ def test_numbers_of_every_length_survive_coding(sequences):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), max_size=5))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
-        by_word, whole = ([part.tolist() for part in one.encode(pa.array(texts, pa.string()))] for one in encoders)
+    by_word, whole = ([part.tolist() for part in one.encode(pa.array(texts, pa.string()))] for one in encoders)
     assert by_word == whole
 
 
+def test_a_worker_keeps_one_encoder_whose_cache_stays_near_its_size():
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    encoder = tokenizing.worker_encoder(definition, True, 2000)
+    for no in range(200):
+        encoder.encode(pa.array([f"word{no}"]))
+        assert 0 < len(encoder._memory) <= 2000 // tokenizing.BYTES_PER_ENTRY + 1
+    assert tokenizing.worker_encoder(definition, True, 2000) is encoder
+    tokenizing.worker_encoder(definition, False, 0)
+    assert tokenizing.worker_encoder(definition, True, 2000) is not encoder
+
+
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, name, by_word):
     generator, path = random.Random(1), f"{tmp_path}/token files"
