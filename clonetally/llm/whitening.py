@@ -2,10 +2,10 @@
 
 The covariance is never formed. The vectors are stored once as dense blocks, and each step of ``chebyshev`` is one
 pass in which every task centres its blocks X and sums X'(XQ). Only such sums, of dimensions times block width, are
-shuffled and collected, whatever the number of rows. A lost executor costs only its share of one pass.
+shuffled and collected, whatever the number of rows. A lost executor costs only its share of one pass. Since there are
+dozens of passes, each block is stored in the narrowest type that holds it exactly.
 """
 
-import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,19 +25,34 @@ CELLS_PER_ROW = 16
 FAN_IN = 32
 # Below this share of the largest variance, a component is rounding error.
 LEAST_VARIANCE = 1e-11
+NARROW_TYPES = ("<i1", "<i2", "<f4")
 
 
-def _matrices(vectors: pa.ListArray, width: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _matrices(vectors: pa.ListArray, width: int = 0, dtype: type = float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of vectors as zero-padded matrices at least ``width`` wide, and which of their rows are usable."""
     lengths = vectors.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     step = max(1, BLOCK_CELLS // max(lengths.max(initial=1), width))
     for first in range(0, len(vectors), step):
         run, sizes = vectors[first : first + step], lengths[first : first + step]
-        matrix = np.zeros((len(run), max(sizes.max(), width)))
+        matrix = np.zeros((len(run), max(sizes.max(), width)), dtype)
         matrix.ravel()[ranges(np.arange(len(run)) * matrix.shape[1], sizes)] = run.flatten().to_numpy(False)
         yield matrix, run.is_valid().to_numpy(False) & np.isfinite(matrix).all(axis=1)
 
 
+def _narrowest(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in the first of the ``NARROW_TYPES`` that changes none of its numbers, or else as it is."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        return next((narrow for narrow in map(matrix.astype, NARROW_TYPES) if np.array_equal(narrow, matrix)), matrix)
+
+
+def _restored(block: pa.StructScalar, dimensions: int) -> np.ndarray:
+    """A stored block as doubles, padded with zeros to the given width."""
+    cells = np.frombuffer(block["cells"].as_buffer(), block["type"].as_py()).reshape(block["height"].as_py(), -1)
+    matrix = np.zeros((len(cells), dimensions))
+    matrix[:, : cells.shape[1]] = cells
+    return matrix
+
+
 class _Blocks:
     """The usable vectors of a column, stored as dense matrices, with their number ``n`` and their ``dimensions``."""
 
@@ -46,11 +61,12 @@ class _Blocks:
             for batch in batches:
                 for matrix, usable in _matrices(batch[0]):
                     if usable.any():
-                        height, width = (kept := matrix[usable]).shape
-                        yield pa.record_batch({"height": [height], "width": [width], "cells": [kept.tobytes()]})
+                        kept = _narrowest(matrix[usable])
+                        row = *kept.shape, kept.dtype.str, kept.tobytes()
+                        yield pa.record_batch([[value] for value in row], ["height", "width", "type", "cells"])
 
         seen = Observation()
-        packed = rows.select(vector).mapInArrow(pack, "height bigint, width bigint, cells binary")
+        packed = rows.select(vector).mapInArrow(pack, "height bigint, width bigint, type string, cells binary")
         self._stored = materialize(packed.observe(seen, F.sum("height").alias("n"), F.max("width").alias("width")))
         self.n, self.dimensions = seen.get["n"] or 0, seen.get["width"] or 0
 
@@ -64,9 +80,7 @@ class _Blocks:
                 yield pa.record_batch([[total.tobytes()]], ["cells"])
 
         def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stored = (row for batch in batches for row in batch.to_struct_array())
-            blocks = (np.frombuffer(row["cells"].as_buffer()).reshape(row["height"].as_py(), -1) for row in stored)
-            return add_up(term(np.pad(block, ((0, 0), (0, dimensions - block.shape[1])))) for block in blocks)
+            return add_up(term(_restored(row, dimensions)) for batch in batches for row in batch.to_struct_array())
 
         def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return add_up(np.frombuffer(cells.as_buffer()) for batch in batches for cells in batch["cells"])
@@ -182,6 +196,15 @@ def exact_deviation(points: DataFrame) -> Column:
     entries = points.select(F.posexplode(F.array_prepend("point", 1)))
     totals = entries.groupBy("pos").agg(F.try_sum("col")).toArrow().sort_by("pos")[1].to_pylist()
     n, *sums = totals or [0]
-    sums = F.from_json(F.lit(json.dumps(sums)), "array<bigint>")
-    gaps = F.zip_with("point", sums, lambda x, total: F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(n)), total))
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    if None in sums:
+        return F.lit(None).cast("long")
+
+    def deviations(vectors: pa.Array) -> pa.Array:
+        centre, runs = np.array(sums, np.int64), [pa.array([], pa.int64())]
+        for matrix, _ in _matrices(vectors, len(centre), np.int64):
+            # Whole numbers wrap around at 2**64. Doubles tell whether that has happened, and the sign tells the rest.
+            exact, rough = (np.square(factor * matrix - centre).sum(axis=1) for factor in (n, float(n)))
+            runs.append(pa.array(exact, mask=(exact < 0) | (rough > 1.5 * 2**63)))
+        return pa.concat_arrays(runs)
+
+    return F.arrow_udf(deviations, "bigint")("point")

@@ -92,7 +92,14 @@ def test_vectors_far_from_the_origin_are_whitened_through_a_tree_of_sums(spark,
     assert np.allclose(np.cov(np.array(whitened).T, bias=True), np.eye(3), atol=1e-9) and null is undefined is None
 
 
+@pytest.mark.parametrize("entry, size", [(-128, 1), (128, 2), (2**15, 4), (0.5, 4), (2**24 + 1, 8), (1e300, 8)])
+def test_a_block_is_stored_as_narrowly_as_its_numbers_allow(entry, size):
+    stored = whitening._narrowest(np.array([[1.0, entry]]))
+    assert stored.itemsize == size and stored.tolist() == [[1.0, entry]]
+
+
 ORDINARY = list(enumerate((np.random.default_rng(3).normal(size=(90, 40)) * 0.9 ** np.arange(40)).tolist()))
+LAST_FIT = math.isqrt(2**63 - 1) // 5
 TABLES = {
     "odd rows": [
         *ORDINARY,
@@ -104,6 +111,8 @@ TABLES = {
     ],
     "a line": [(no, [float(no), 2.0 * no, 1.0]) for no in range(5)],
     "beyond 64 bits": [(1, [1e9]), (2, [-1e9]), (3, [0.0])],
+    "either side of 63 bits": [(x, [x / 256]) for x in (0, LAST_FIT, -LAST_FIT, LAST_FIT + 1, -LAST_FIT - 1)],
+    "far from the origin": [(no, [2.0**20 + no]) for no in range(5)],
     "one point": [(1, [0.1, 0.2]), (2, [0.1001, 0.2])],
     "nothing usable": [(1, None)],
     "empty": [],
