@@ -13,8 +13,7 @@ The folder must be on a file system that both Spark and PyArrow can reach from e
 
 import re
 import struct
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from clonetally.execution import materialize
 from clonetally.llm import stream_vbyte
 from clonetally.llm.ordering import total_before
-from clonetally.llm.tokenizing import REMEMBERED_BYTES, TextEncoder, worker_encoder
+from clonetally.llm.tokenizing import REMEMBERED_BYTES, EncoderCache, TextEncoder
 from clonetally.llm.words import offsets_of, portions, text_slices
 from clonetally.sources.filesystem import Folder
 
@@ -50,12 +49,12 @@ def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def _tokenize(docs: DataFrame, get_encoder: Callable[[], TextEncoder], end_id: int, id_type: np.dtype) -> DataFrame:
+def _tokenize(docs: DataFrame, encoders: EncoderCache, end_id: int, id_type: np.dtype) -> DataFrame:
     """A row with ``doc_id`` and the bytes of its ``ids`` per document, and a row of ``frequencies`` per task."""
     schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "frequencies": pa.list_(pa.int64())})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, frequencies = get_encoder(), np.zeros(0, np.int64)
+        encoder, frequencies = encoders.get(), np.zeros(0, np.int64)
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"]):
@@ -138,8 +137,9 @@ def write_token_files(
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
     folder = Folder(docs.sparkSession, path)
     folder.create()
-    get_encoder = partial(worker_encoder, definition, by_word, cache_bytes)
-    tokenized = materialize(_tokenize(docs, get_encoder, end_id, id_type), compression="zstd")
+    encoders = EncoderCache(docs.sparkSession.sparkContext, definition, by_word, cache_bytes)
+    tokenized = materialize(_tokenize(docs, encoders, end_id, id_type), compression="zstd")
+    encoders.release()
     id_of_rank = _rank_ids(tokenized, n_ids)
     documents = tokenized.filter("ids IS NOT NULL").select("doc_id", "ids", F.xxhash64("ids").alias("tie"))
     ordered = documents.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")

@@ -2,12 +2,12 @@
 
 import os
 import string
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from clonetally.llm.words import Words, byte_class, sums_between
@@ -100,7 +100,23 @@ class WordEncoder(TextEncoder):
         return np.frombuffer(by_word.buffers()[2], np.uint32, counts.sum()), counts
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str, by_word: bool, cache_bytes: int) -> TextEncoder:
-    """The one encoder that a Python worker keeps from task to task. Asking for another lets go of it and its words."""
-    return WordEncoder(definition, cache_bytes) if by_word else TextEncoder(definition)
+class EncoderCache:
+    """One encoder per Python worker, which keeps about ``cache_bytes`` of words from task to task.
+
+    Executors need no copy of this package, so no module can hold it. A worker's copy of a broadcast does instead.
+    """
+
+    def __init__(self, context: SparkContext, definition: str, by_word: bool, cache_bytes: int):
+        self._slot, self._by_word, self._cache_bytes = context.broadcast({"json": definition}), by_word, cache_bytes
+
+    def get(self) -> TextEncoder:
+        """This worker's encoder, which is built on first use."""
+        slot = self._slot.value
+        if "encoder" not in slot:
+            definition = slot["json"]
+            slot["encoder"] = WordEncoder(definition, self._cache_bytes) if self._by_word else TextEncoder(definition)
+        return slot["encoder"]
+
+    def release(self) -> None:
+        """Drop the broadcast from the executors."""
+        self._slot.unpersist()

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from clonetally.llm import stream_vbyte, tokenizing
@@ -51,15 +54,18 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoders, texts):
     assert by_word == whole
 
 
-def test_a_worker_keeps_one_encoder_whose_cache_stays_near_its_size():
+def test_a_worker_keeps_one_encoder_whose_cache_stays_near_its_size(spark):
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
-    encoder = tokenizing.worker_encoder(definition, True, 2000)
+    cache = tokenizing.EncoderCache(spark.sparkContext, definition, by_word=True, cache_bytes=2000)
     for no in range(200):
-        encoder.encode(pa.array([f"word{no}"]))
-        assert 0 < len(encoder._memory) <= 2000 // tokenizing.BYTES_PER_ENTRY + 1
-    assert tokenizing.worker_encoder(definition, True, 2000) is encoder
-    tokenizing.worker_encoder(definition, False, 0)
-    assert tokenizing.worker_encoder(definition, True, 2000) is not encoder
+        cache.get().encode(pa.array([f"word{no}"]))
+        assert 0 < len(cache.get()._memory) <= 2000 // tokenizing.BYTES_PER_ENTRY + 1
+    cache.release()
+
+
+def test_the_encoders_load_in_a_worker_without_this_package():
+    worker = "import pickle, sys; sys.modules['clonetally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(tokenizing.EncoderCache), check=True)
 
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
