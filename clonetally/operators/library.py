@@ -7,12 +7,23 @@ Each barcode is cut where both parts are rare in the library: midway between the
 that it shares with a crowd. A constant stretch thus goes with half of the varying letters. If the two meet, as in a
 library of all combinations of two tags, the parts are made to overlap. Then either one of them has at most one edit,
 or the two outer ends both have, and those ends together form a third piece.
+
+A counted barcode is cut in every way that a library barcode of about its length is, which can make over a hundred
+keys. Nearly all of them meet nothing, and they are dropped in the task that makes them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonetally.execution import join_by_size, look_up, materialize, materialize_counting, tasks_for
+from clonetally.execution import (
+    join_by_size,
+    join_skewed,
+    look_up,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    tasks_for,
+)
 from clonetally.operators.neighbours import deletion_keys
 from clonetally.params import require
 
@@ -23,6 +34,8 @@ SLACK = 4
 # Shorter pieces find the same pairs and a few more, so long barcodes need no more rare letters or longer outer ends.
 MOST_RARE_LETTERS = 24
 LONGEST_OUTER_END = 16
+# The Bloom filter of a library's keys has at most this many words of 64 bits. A key sets four bits in one of them.
+FILTER_WORDS = 2**20
 
 
 def verified_library(verdicts: DataFrame) -> DataFrame:
@@ -73,6 +86,22 @@ def _piece_keys(pieces: DataFrame, name: str) -> DataFrame:
     return deletion_keys(tails).select(name, F.xxhash64("head_key", "key").alias("key"))
 
 
+def _possibly_among(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The probes whose ``key`` is in the index, and a few more, found without shuffling them."""
+    word = F.pmod(F.shiftright("key", 24), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in range(0, 24, 6)))
+    words = F.broadcast(index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return probes.join(words, (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
+
+
+def _join_keys(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on ``key``. If the index is too large to broadcast, only the probes that may meet it are shuffled."""
+    index, is_small = materialize_measuring(index)
+    if is_small:
+        return probes.join(F.broadcast(index), "key")
+    return join_skewed(materialize(_possibly_among(probes, index)), index, ["key"])
+
+
 def candidate_pairs(observed: DataFrame, library: DataFrame, max_edits: int = 3) -> DataFrame:
     """Once each, the pairs of an ``observed`` and a ``known`` barcode that share a key of the latter's pieces."""
     pieces = materialize(choose_pieces(library))
@@ -80,7 +109,7 @@ def candidate_pairs(observed: DataFrame, library: DataFrame, max_edits: int = 3)
     layouts = pieces.selectExpr(lengths, "head", "tail").distinct()
     probes = join_by_size(observed.withColumn("length", F.length("barcode")), layouts, ["length"])
     return (
-        join_by_size(_piece_keys(probes, "observed"), _piece_keys(pieces, "known"), ["key"])
+        _join_keys(_piece_keys(probes, "observed"), _piece_keys(pieces, "known"))
         .filter(f"abs(length(observed) - length(known)) <= {max_edits:d}")
         .select("observed", "known")
         .distinct()
@@ -89,8 +118,8 @@ def candidate_pairs(observed: DataFrame, library: DataFrame, max_edits: int = 3)
 
 def _near_matches(observed: DataFrame, library: DataFrame, max_edits: int) -> DataFrame:
     """Rows of a ``barcode``, a ``known`` one within the limit and their ``distance``."""
-    # As a generator, the distance is neither computed again for the filter nor moved before the pairs are distinct.
-    distance = f"explode(array(levenshtein(observed, known, {max_edits}))) AS distance"
+    # Spark moves this filter into the join, so pairs that share a key by chance are never shuffled.
+    distance = f"levenshtein(observed, known, {max_edits:d}) AS distance"
     measured = candidate_pairs(observed, library, max_edits).selectExpr("observed AS barcode", "known", distance)
     return measured.filter("distance >= 0")
 

@@ -8,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC."""
@@ -68,6 +70,15 @@ def plan_nodes(frame: DataFrame) -> list[str]:
     return re.findall(r"(?m)^[^A-Za-z]*(\w+)", frame._jdf.queryExecution().executedPlan().treeString())
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run a frame of a session with ``FIXED_PLANS``, and say how many rows each of its shuffles moved."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(no) for no in range(node.children().size()))
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def text_in(folder: Path) -> str:
     """The content of all part files under a folder, in the order of their paths."""
     return "".join(file.read_text() for file in sorted(folder.rglob("part-*")))

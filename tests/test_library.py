@@ -6,7 +6,16 @@ import pytest
 
 from clonetally import execution
 from clonetally.operators.library import assign_to_library, candidate_pairs
-from tests.helpers import assert_same_rows, count_table, mutate, random_bases, rows_of
+from tests.helpers import (
+    FIXED_PLANS,
+    assert_same_rows,
+    count_table,
+    mutate,
+    random_bases,
+    rows_of,
+    session_with,
+    shuffled_rows,
+)
 from tests.models.barcodes import nearest_known
 
 CONSTANT = random_bases(random.Random(0), 150)
@@ -47,6 +56,17 @@ def test_candidates_grow_with_the_counted_barcodes_and_not_with_the_library(spar
         assert len(set(observed)) <= len(pairs) == len(set(pairs)) < 3 * len(observed)
 
 
+def test_keys_that_meet_nothing_in_a_large_library_of_many_lengths_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 20_000)
+    session, generator = session_with(spark, FIXED_PLANS), random.Random(3)
+    library = [random_bases(generator, 21 + no % 7) for no in range(70)]
+    errors = {mutate(generator, known, 3): known for known in library}
+    counts = dict.fromkeys([*errors, *(random_bases(generator, 24) for _ in range(2000))], 1)
+    assigned = assign_to_library(count_table(session, {"s": counts}), barcode_table(session, library))
+    assert max(shuffled_rows(assigned)) <= len(counts)
+    assert_same_rows(assigned.select("barcode", "known"), [(barcode, errors.get(barcode)) for barcode in counts])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [execution.MAX_BROADCAST_BYTES, 0])
 def test_verdicts_equal_brute_force_for_every_design(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", broadcast_bytes)
