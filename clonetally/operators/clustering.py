@@ -4,14 +4,14 @@ A barcode's candidate is the best-ranked barcode ahead of it with the same lengt
 ``max_distance`` differences. It becomes the parent unless a z-test says that the barcode is too abundant to
 be its error. Chains of parents form the clusters.
 
-Cut into ``max_distance + 2`` segments, two close barcodes agree in at least two of them. So barcodes are
-grouped by every choice of two segments, and only the remaining, *free* letters are compared, within blocks of
-bounded size. A crowded block is cut again along its free letters, which loses no pair.
+Cut into ``max_distance + 1`` segments, two close barcodes agree in at least one of them. So barcodes are
+grouped by each segment, and compared within blocks of bounded size. A crowded block is cut again along its
+remaining, *free* letters, which loses no pair.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,52 +31,54 @@ CLUSTER = ["sample_id", "root"]
 
 
 def _split_blocks(members: DataFrame, max_distance: int) -> DataFrame:
-    """Put each member in one finer block for every two segments of its free letters.
+    """Put each member in one finer block for every segment of its free letters.
 
-    The finer ``block`` is named by those two segments and the block before; the other segments stay ``free``.
+    The finer ``block`` is named by that segment and the block before; the other segments stay ``free``.
     """
-    n = max_distance + 2
+    n = max_distance + 1
     bounds = [f"int({i}L * length(free) div {n})" for i in range(n + 1)]
-    segments = [f"substr(free, {bounds[i]} + 1, {bounds[i + 1]} - {bounds[i]}) AS segment{i}" for i in range(n)]
     finer = [
-        f"concat(segment{i}, segment{j}, '{i}:{j}/', block), "
-        f"concat({', '.join(f'segment{k}' for k in range(n) if k not in (i, j))})"
-        for i, j in combinations(range(n), 2)
+        f"concat(substr(free, {start} + 1, {end} - {start}), ':{i}/', block), "
+        f"concat(left(free, {start}), substr(free, {end} + 1))"
+        for i, (start, end) in enumerate(pairwise(bounds))
     ]
-    return members.selectExpr("*", *segments).selectExpr(
-        "sample_id", "barcode", "n", f"stack({len(finer)}, {', '.join(finer)}) AS (block, free)"
-    )
+    return members.selectExpr("sample_id", "barcode", "n", f"stack({n}, {', '.join(finer)}) AS (block, free)")
+
 
+def _compare_within(members: DataFrame, max_distance: int, n_letters: int) -> DataFrame:
+    """The ``candidate`` that each member has in its block, which is small.
 
-def _compare_within(members: DataFrame, max_distance: int) -> DataFrame:
-    """The ``candidate`` that each member has in its block, which is small."""
-    ranked = "sort_array(collect_list(struct(-n AS minus_n, barcode, free))) AS members"
-    blocks = members.groupBy("block_hash", *BLOCK).agg(F.expr(ranked))
+    Only the block's hash is shuffled with a member. Whole barcodes are compared, so a collision changes nothing.
+    """
+    ranked = "sort_array(collect_list(struct(-n AS minus_n, barcode))) AS members"
+    blocks = (
+        members.repartition(tasks_for(members.sparkSession, n_letters), "block_hash")
+        .groupBy("block_hash", "sample_id", F.length("barcode"))
+        .agg(F.expr(ranked))
+        .filter("size(members) > 1")
+    )
     found = """
         inline(transform(members, (own, i) -> struct(
-            own.barcode AS barcode, -own.minus_n AS n,
-            struct(members[places[i]].minus_n AS minus_n, members[places[i]].barcode AS barcode) AS candidate)))
+            own.barcode AS barcode, -own.minus_n AS n, members[places[i]] AS candidate)))
     """
-    compared = blocks.withColumn("places", first_close("members.free", max_distance))
+    compared = blocks.withColumn("places", first_close("members.barcode", max_distance))
     return compared.selectExpr("sample_id", found).filter("candidate.barcode != barcode")
 
 
-def _candidates(counts: DataFrame, max_distance: int, block_size: int) -> Iterator[DataFrame]:
+def _candidates(counts: DataFrame, n_letters: int, max_distance: int, block_size: int) -> Iterator[DataFrame]:
     """Tables of barcodes with a ``candidate``; a barcode's true candidate is the best of all its rows."""
     members = counts.selectExpr("*", "string(length(barcode)) AS block", "barcode AS free")
-    crowded = F.col("crowded")
     while True:
-        # Blocks are measured by their hash, and lone members dropped: a collision only makes a block seem fuller.
+        # Blocks are measured by their hash: a collision only makes a block seem fuller.
         members = _split_blocks(members, max_distance).withColumn("block_hash", F.xxhash64(*BLOCK))
-        sizes = members.groupBy("block_hash").count().filter("count > 1")
-        shared, n_crowded = materialize_counting(sizes.selectExpr("*", f"count > {block_size:d} AS crowded"), crowded)
-        members = look_up(members, shared, ["block_hash"], "count").filter(crowded.isNotNull())
-        if not n_crowded:
-            yield _compare_within(members, max_distance)
+        crowds = members.groupBy("block_hash").count().filter(F.col("count") > block_size)
+        crowds, n_crowds = materialize_counting(crowds.withColumn("crowded", F.lit(True)))
+        if not n_crowds:
+            yield _compare_within(members, max_distance, n_letters)
             return
-        members = materialize(members)
-        yield _compare_within(members.filter(~crowded), max_distance)
-        members = members.filter(crowded)
+        members = look_up(members, crowds, ["block_hash"], "count")
+        yield _compare_within(members.filter("crowded IS NULL"), max_distance, n_letters)
+        members, n_letters = materialize_counting(members.filter("crowded"), F.length("barcode"))
         # With so few free letters, all members of a block are close to each other.
         all_close = F.length("free") <= max_distance
         leader = F.min(abundance_order()).over(Window.partitionBy(BLOCK))
@@ -92,9 +94,12 @@ def cluster_by_hamming(
     ``block_size`` only trades comparisons against shuffled rows; the result does not depend on it.
     """
     counts, n_letters = materialize_counting(counts.select("sample_id", "barcode", "n"), F.length("barcode"))
-    spread = counts.repartition(tasks_for(counts.sparkSession, n_letters), "barcode", "sample_id")
+    tasks = tasks_for(counts.sparkSession, n_letters)
+    # In order, similar barcodes share a task: their blocks are mostly counted there, and their rows pack well.
+    spread = counts.repartitionByRange(tasks, "sample_id", "barcode")
     itself = counts.withColumn("candidate", abundance_order())
-    offers = reduce(DataFrame.unionByName, _candidates(spread, params.max_distance, block_size), itself)
+    offers = reduce(DataFrame.unionByName, _candidates(spread, n_letters, params.max_distance, block_size), itself)
+    offers = offers.repartition(tasks, "barcode", "sample_id")
     best = offers.groupBy("barcode", "sample_id", "n").agg(F.min("candidate").alias("candidate"))
     joins = F.expr("candidate.barcode != barcode") & ~stands_apart(F.col("n"), F.expr("-candidate.minus_n"), params)
     forest = best.select("sample_id", "barcode", "n", F.when(joins, F.col("candidate.barcode")).alias("parent"))

@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from clonetally import execution
+from clonetally.operators import clustering
 from clonetally.operators.clustering import cluster_by_hamming, cluster_profiles
 from clonetally.params import ClusterParams
-from tests.helpers import assert_same_rows, count_table, random_bases
+from tests.helpers import FIXED_PLANS, assert_same_rows, count_table, random_bases, session_with, shuffled_rows
 from tests.models import barcodes as model
 
 
@@ -21,6 +23,20 @@ def test_splitting_crowded_blocks_loses_no_parent(spark, max_distance, block_siz
     assert_same_rows(members.select("barcode", "parent", "root"), expected)
 
 
+def test_a_barcode_is_shuffled_three_times_and_only_a_crowd_is_stored_again(spark, monkeypatch):
+    generator, frames, store = random.Random(4), [], execution.materialize
+    for module in (execution, clustering):
+        monkeypatch.setattr(module, "materialize", lambda frame: frames.append(frame) or store(frame))
+    roots = dict.fromkeys((random_bases(generator, 24) for _ in range(200)), 50)
+    counts = roots | {root[:place] + "N" + root[place + 1 :]: 1 for root in roots for place in (2, 20)}
+    counts |= {"G" * 12 + random_bases(generator, 12): 1 for _ in range(25)}
+    members = cluster_by_hamming(count_table(session_with(spark, FIXED_PLANS), {"s": counts}), block_size=20)
+    expected = [(barcode, *place) for barcode, place in model.cluster(counts, 2).items()]
+    assert_same_rows(members.select("barcode", "parent", "root"), expected)
+    assert max(frame.count() for frame in frames) <= len(counts)
+    assert max(n for frame in frames for n in shuffled_rows(frame)) <= 3 * len(counts)
+
+
 def test_a_count_exactly_on_the_boundary_joins(spark):
     boundaries = {25: 4, 100: 9, 4900: 147, 10**18: 2 * 10**16 + 7 * 10**8}
     samples = {f"{p}+{extra}": {"AAAA": p, "AACC": c + extra} for p, c in boundaries.items() for extra in (0, 1)}
