@@ -1,6 +1,7 @@
 """Error correction, its neighbour search and its Poisson test."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from clonetally.functions.count_tests import SIGNIFICANCE, critical_mean
 from clonetally.operators import correction, forest, neighbours, parents
 from clonetally.operators.families import neighbour_families
 from clonetally.params import CorrectionParams
-from tests.helpers import assert_same_rows, count_table, random_bases, rows_of
+from tests.helpers import FIXED_PLANS, assert_same_rows, count_table, random_bases, rows_of, session_with, shuffled_rows
 from tests.models import barcodes as model
 
 WORKED_EXAMPLE = [
@@ -65,6 +66,26 @@ def test_keys_are_the_barcode_and_its_distinct_deletions(spark):
     )
 
 
+def test_neighbours_are_found_without_shuffling_every_key(spark):
+    generator = random.Random(5)
+    counts = {random_bases(generator, 30): 1 for _ in range(500)}
+    leaders = neighbours.leading_neighbours(count_table(session_with(spark, FIXED_PLANS), {"s": counts}))
+    assert sum(shuffled_rows(leaders)) <= 6 * len(counts)
+
+
+@pytest.mark.parametrize("keys_per_route", [0, 40, neighbours.KEYS_PER_ROUTE])
+def test_crowded_routes_and_others_find_every_holder_of_a_key(spark, monkeypatch, keys_per_route):
+    monkeypatch.setattr(neighbours, "KEYS_PER_ROUTE", keys_per_route)
+    generator = random.Random(6)
+    barcodes = {start + random_bases(generator, generator.randint(1, 7), "ACé") for start in ("", "ACCAC") * 200}
+    holders = Counter(key for barcode in barcodes for key in model.keys(barcode))
+    shared = [(barcode, key, holders[key]) for barcode in barcodes for key in model.keys(barcode) if holders[key] > 1]
+    samples = dict.fromkeys(["s", None], dict.fromkeys(barcodes, 1))
+    found = neighbours.key_owners(count_table(spark, samples)).filter("holders > 1")
+    expected = [(sample, *row) for sample in samples for row in shared]
+    assert_same_rows(found.select("sample_id", "barcode", "key", "holders"), expected)
+
+
 @pytest.mark.parametrize("rule", [(2, 0, 0.1), (5, 2, 0.3), (10, 6, 0.5)])
 def test_crowded_samples_match_a_walk_in_rank_order(spark, rule):
     samples = crowded_samples(rule[0])
