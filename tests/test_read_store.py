@@ -52,6 +52,15 @@ def test_a_large_sample_is_paired_by_many_tasks_in_one_shuffle(spark, monkeypatc
     assert max(n for _, n in rows_of(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())) < 200
 
 
+@pytest.mark.parametrize("n_pairs", [400, 1600])
+def test_a_task_pairs_about_one_chunk_however_large_the_table(spark, monkeypatch, n_pairs):
+    monkeypatch.setattr(pairing, "PAIRS_PER_CHUNK", 100)
+    places = (("a" if no % 4 else "b", mate, no, "AA") for mate in (1, 2) for no in range(n_pairs))
+    tasks = pairing.side_by_side(records(spark, *places)).selectExpr("spark_partition_id() AS task")
+    sizes = [n for _, n in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == n_pairs and max(sizes) < 200
+
+
 @pytest.mark.parametrize("params", [RunParams(), RunParams(trim_poly_g=True, export_reads=True)])
 def test_stored_pairs_are_not_shuffled_and_their_mates_enter_python_once(spark, data_dir, inputs, params):
     samples = check_samples(inputs.sheet, inputs.constructs, inputs.files).filter(can_run(paired=True))
