@@ -5,15 +5,16 @@ A barcode's candidate is the best-ranked barcode ahead of it with the same lengt
 be its error. Chains of parents form the clusters.
 
 Cut into ``max_distance + 1`` segments, two close barcodes agree in at least one of them. So barcodes are
-grouped by each segment, and compared within blocks of bounded size. A crowded block is cut again along its
-remaining, *free* letters, which loses no pair.
+grouped by each segment in turn, and compared within blocks of bounded size; each takes its best candidate so far
+along. A crowded block is cut again along its remaining, *free* letters, which loses no pair.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonetally.execution import look_up, materialize, materialize_counting, tasks_for
@@ -26,64 +27,111 @@ from clonetally.operators.forest import resolve_roots
 from clonetally.params import ClusterParams
 
 MAX_BLOCK_SIZE = 1024
+MIN_TALLIES = 2**16
 BLOCK = ["block", "sample_id"]
 CLUSTER = ["sample_id", "root"]
 
 
-def _split_blocks(members: DataFrame, max_distance: int) -> DataFrame:
-    """Put each member in one finer block for every segment of its free letters.
+@dataclass(frozen=True)
+class _Crowds:
+    """The overfull ``tallies``, and the ``n_tallies`` among which all blocks were dealt out by their hash."""
 
-    The finer ``block`` is named by that segment and the block before; the other segments stay ``free``.
+    tallies: DataFrame
+    n_tallies: int
+
+    def mark(self, members: DataFrame, block_hash: Column | str = "block_hash") -> DataFrame:
+        """Add ``crowded``, which is null where a member's block is known to be small."""
+        members = members.withColumn("tally", F.pmod(block_hash, self.n_tallies))
+        return look_up(members, self.tallies, ["tally"], "count").drop("tally")
+
+
+def _find_crowds(members: DataFrame, n_letters: int, block_size: int) -> _Crowds | None:
+    """The blocks, if any, that may have more than ``block_size`` members.
+
+    Most blocks are tiny, so many share a tally instead of each being shuffled. That only makes a block seem fuller.
     """
+    n_tallies = max(MIN_TALLIES, n_letters // block_size)
+    tallies = members.groupBy(F.pmod("block_hash", n_tallies).alias("tally")).count()
+    overfull, n_overfull = materialize_counting(tallies.filter(F.col("count") > block_size))
+    return _Crowds(overfull.withColumn("crowded", F.lit(True)), n_tallies) if n_overfull else None
+
+
+def _finer_blocks(max_distance: int, block: str = "block", free: str = "free") -> dict[str, str]:
+    """SQL for each segment of the free letters: a name made of it and the block before, and the other segments."""
     n = max_distance + 1
-    bounds = [f"int({i}L * length(free) div {n})" for i in range(n + 1)]
-    finer = [
-        f"concat(substr(free, {start} + 1, {end} - {start}), ':{i}/', block), "
-        f"concat(left(free, {start}), substr(free, {end} + 1))"
+    bounds = [f"int({i}L * length({free}) div {n})" for i in range(n + 1)]
+    return {
+        f"concat(substr({free}, {start} + 1, {end} - {start}), ':{i}/', {block})": (
+            f"concat(left({free}, {start}), substr({free}, {end} + 1))"
+        )
         for i, (start, end) in enumerate(pairwise(bounds))
-    ]
-    return members.selectExpr("sample_id", "barcode", "n", f"stack({n}, {', '.join(finer)}) AS (block, free)")
+    }
+
 
+def _split_blocks(members: DataFrame, finer: dict[str, str]) -> DataFrame:
+    """Put each member in every ``finer`` block, with the letters that stay ``free`` there."""
+    stacked = f"stack({len(finer)}, {', '.join(map(', '.join, finer.items()))}) AS (block, free)"
+    return members.selectExpr("sample_id", "barcode", "n", stacked).withColumn("block_hash", F.xxhash64(*BLOCK))
 
-def _compare_within(members: DataFrame, max_distance: int, n_letters: int) -> DataFrame:
-    """The ``candidate`` that each member has in its block, which is small.
 
-    Only the block's hash is shuffled with a member. Whole barcodes are compared, so a collision changes nothing.
+def _without_candidate(members: DataFrame) -> DataFrame:
+    return members.withColumn("candidate", F.when(F.lit(False), abundance_order()))
+
+
+def _compare_within(members: DataFrame, block_hash: Column, max_distance: int, n_letters: int) -> DataFrame:
+    """Every member, with the better of its ``candidate`` so far and the one that it has in its small block.
+
+    Whole barcodes are compared, so a collision of hashes changes nothing.
     """
-    ranked = "sort_array(collect_list(struct(-n AS minus_n, barcode))) AS members"
+    ranked = "sort_array(collect_list(struct(-n AS minus_n, barcode, candidate))) AS members"
     blocks = (
-        members.repartition(tasks_for(members.sparkSession, n_letters), "block_hash")
-        .groupBy("block_hash", "sample_id", F.length("barcode"))
+        members.repartition(tasks_for(members.sparkSession, n_letters), block_hash)
+        .groupBy(block_hash, "sample_id", F.length("barcode"))
         .agg(F.expr(ranked))
-        .filter("size(members) > 1")
     )
-    found = """
-        inline(transform(members, (own, i) -> struct(
-            own.barcode AS barcode, -own.minus_n AS n, members[places[i]] AS candidate)))
+    first = "struct(members[places[i]].minus_n AS minus_n, members[places[i]].barcode AS barcode)"
+    found = f"""
+        inline(transform(members, (own, i) -> struct(own.barcode AS barcode, -own.minus_n AS n,
+            if(get(places, i) < i, least(own.candidate, {first}), own.candidate) AS candidate)))
     """
-    compared = blocks.withColumn("places", first_close("members.barcode", max_distance))
-    return compared.selectExpr("sample_id", found).filter("candidate.barcode != barcode")
+    compared = F.expr("if(size(members) > 1, members.barcode, array())")
+    return blocks.withColumn("places", first_close(compared, max_distance)).selectExpr("sample_id", found)
 
 
-def _candidates(counts: DataFrame, n_letters: int, max_distance: int, block_size: int) -> Iterator[DataFrame]:
-    """Tables of barcodes with a ``candidate``; a barcode's true candidate is the best of all its rows."""
-    members = counts.selectExpr("*", "string(length(barcode)) AS block", "barcode AS free")
+def _crowd_offers(members: DataFrame, max_distance: int, block_size: int) -> Iterator[DataFrame]:
+    """Tables of the members of crowded blocks; the best ``candidate`` in a barcode's rows is its best in them."""
     while True:
-        # Blocks are measured by their hash: a collision only makes a block seem fuller.
-        members = _split_blocks(members, max_distance).withColumn("block_hash", F.xxhash64(*BLOCK))
-        crowds = members.groupBy("block_hash").count().filter(F.col("count") > block_size)
-        crowds, n_crowds = materialize_counting(crowds.withColumn("crowded", F.lit(True)))
-        if not n_crowds:
-            yield _compare_within(members, max_distance, n_letters)
-            return
-        members = look_up(members, crowds, ["block_hash"], "count")
-        yield _compare_within(members.filter("crowded IS NULL"), max_distance, n_letters)
-        members, n_letters = materialize_counting(members.filter("crowded"), F.length("barcode"))
+        members, n_letters = materialize_counting(members, F.length("barcode"))
         # With so few free letters, all members of a block are close to each other.
         all_close = F.length("free") <= max_distance
         leader = F.min(abundance_order()).over(Window.partitionBy(BLOCK))
         yield members.filter(all_close).select("sample_id", "barcode", "n", leader.alias("candidate"))
-        members = members.filter(~all_close)
+        small = _split_blocks(members.filter(~all_close), _finer_blocks(max_distance))
+        if crowds := _find_crowds(small, n_letters, block_size):
+            marked = crowds.mark(small)
+            small, members = marked.filter("crowded IS NULL"), marked.filter("crowded")
+        yield _compare_within(_without_candidate(small), F.col("block_hash"), max_distance, n_letters)
+        if not crowds:
+            return
+
+
+def _with_candidates(counts: DataFrame, n_letters: int, max_distance: int, block_size: int) -> DataFrame:
+    """Add each barcode's ``candidate``, or null. It stays one row, so its blocks' findings need not be gathered."""
+    finer = _finer_blocks(max_distance, "string(length(barcode))", "barcode")
+    members, best = _split_blocks(counts, finer), _without_candidate(counts)
+    if crowds := _find_crowds(members, n_letters, block_size):
+        offers = _crowd_offers(crowds.mark(members).filter("crowded"), max_distance, block_size)
+        offers = reduce(DataFrame.unionByName, offers).filter("candidate.barcode != barcode")
+        offered = offers.groupBy("barcode", "sample_id").agg(F.min("candidate").alias("candidate"))
+        best = look_up(counts, offered.withColumn("rows", F.lit(1)), ["barcode", "sample_id"], "rows")
+    for block in finer:
+        block_hash = F.xxhash64(F.expr(block), "sample_id")
+        if crowds:
+            # A crowd has been searched already, so each of its members sits this turn out in a block of its own.
+            best = crowds.mark(best, block_hash)
+            block_hash = F.when(F.col("crowded"), F.xxhash64("barcode", "sample_id")).otherwise(block_hash)
+        best = _compare_within(best, block_hash, max_distance, n_letters)
+    return best
 
 
 def cluster_by_hamming(
@@ -94,13 +142,7 @@ def cluster_by_hamming(
     ``block_size`` only trades comparisons against shuffled rows; the result does not depend on it.
     """
     counts, n_letters = materialize_counting(counts.select("sample_id", "barcode", "n"), F.length("barcode"))
-    tasks = tasks_for(counts.sparkSession, n_letters)
-    # In order, similar barcodes share a task: their blocks are mostly counted there, and their rows pack well.
-    spread = counts.repartitionByRange(tasks, "sample_id", "barcode")
-    itself = counts.withColumn("candidate", abundance_order())
-    offers = reduce(DataFrame.unionByName, _candidates(spread, n_letters, params.max_distance, block_size), itself)
-    offers = offers.repartition(tasks, "barcode", "sample_id")
-    best = offers.groupBy("barcode", "sample_id", "n").agg(F.min("candidate").alias("candidate"))
+    best = _with_candidates(counts, n_letters, params.max_distance, block_size)
     joins = F.expr("candidate.barcode != barcode") & ~stands_apart(F.col("n"), F.expr("-candidate.minus_n"), params)
     forest = best.select("sample_id", "barcode", "n", F.when(joins, F.col("candidate.barcode")).alias("parent"))
     return resolve_roots(materialize(forest), PER_SAMPLE).drop("depth")

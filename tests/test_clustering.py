@@ -37,6 +37,27 @@ def test_a_barcode_is_shuffled_three_times_and_only_a_crowd_is_stored_again(spar
     assert max(n for frame in frames for n in shuffled_rows(frame)) <= 3 * len(counts)
 
 
+def test_finding_parents_shuffles_a_barcode_once_per_segment_and_no_more(spark, monkeypatch):
+    generator, forests = random.Random(5), []
+    monkeypatch.setattr(clustering, "materialize", lambda frame: forests.append(frame) or execution.materialize(frame))
+    roots = dict.fromkeys((random_bases(generator, 24) for _ in range(100)), 50)
+    counts = roots | {root[:place] + "NN" + root[place + 2 :]: 1 for root in roots for place in (2, 7, 15)}
+    members = cluster_by_hamming(count_table(session_with(spark, FIXED_PLANS), {"s": counts}))
+    expected = [(barcode, *place) for barcode, place in model.cluster(counts, 2).items()]
+    assert_same_rows(members.select("barcode", "parent", "root"), expected)
+    assert shuffled_rows(forests[0]) == [len(counts)] * 3
+
+
+def test_blocks_that_only_seem_crowded_lose_no_parent(spark, monkeypatch):
+    generator = random.Random(6)
+    monkeypatch.setattr(clustering, "MIN_TALLIES", 1)
+    counts = {random_bases(generator, 6): generator.choice([1, 2, 30]) for _ in range(60)}
+    counts |= {"GG" + random_bases(generator, 4): 1 for _ in range(60)}
+    members = cluster_by_hamming(count_table(spark, {"s": counts}), block_size=50)
+    expected = [(barcode, *place) for barcode, place in model.cluster(counts, 2).items()]
+    assert_same_rows(members.select("barcode", "parent", "root"), expected)
+
+
 def test_a_count_exactly_on_the_boundary_joins(spark):
     boundaries = {25: 4, 100: 9, 4900: 147, 10**18: 2 * 10**16 + 7 * 10**8}
     samples = {f"{p}+{extra}": {"AAAA": p, "AACC": c + extra} for p, c in boundaries.items() for extra in (0, 1)}
