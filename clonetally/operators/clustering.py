@@ -152,7 +152,8 @@ def _deviations(members: DataFrame) -> DataFrame:
     """One row per cluster with its size and, by position, the reads ``n`` of each ``letter`` where they vary.
 
     Members differ from their root in a letter or two, so only those letters are summed; the root's own letter
-    has the remaining reads. Position 0, at which every member counts, gives the totals.
+    has the remaining reads. A member counts towards the totals at its first such letter. That leaves a few rows of a
+    cluster, however large it is, and only then does its root join them.
     """
     with_original = """
         array_append(others, struct(
@@ -163,18 +164,26 @@ def _deviations(members: DataFrame) -> DataFrame:
             map_from_entries(transform(array_distinct(changes.pos), p -> (p, filter(changes, c -> c.pos = p)))),
             (pos, others) -> {with_original}) AS varying
     """
-    letters = ("split(nullif(barcode, root), '') AS own", "split(nullif(root, barcode), '') AS original")
+    is_first = "left(barcode, pos - 1) = left(root, pos - 1)"
+    sums = "sum(n) AS n", f"count_if({is_first}) AS barcodes", f"sum(if({is_first}, n, 0)) AS reads"
+    changes = (
+        members.filter("barcode != root")
+        .selectExpr("*", "split(root, '') AS original")
+        .selectExpr("*", "posexplode(split(barcode, '')) AS (i, letter)")
+        .filter("letter != get(original, i)")
+        .withColumn("pos", F.expr("i + 1"))
+        .groupBy(*CLUSTER, "pos", "letter")
+        .agg(*map(F.expr, sums))
+    )
+    roots = members.filter("barcode <=> root").selectExpr(*CLUSTER, "1L AS barcodes", "n AS reads")
     return (
-        members.selectExpr("*", *letters)
-        .selectExpr("*", "explode(sequence(0, coalesce(array_size(own), 0))) AS pos")
-        .filter("pos = 0 OR get(own, pos - 1) != get(original, pos - 1)")
-        .groupBy(*CLUSTER, "pos", F.expr("get(own, pos - 1) AS letter"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("barcodes"))
+        changes.unionByName(roots, allowMissingColumns=True)
+        .repartition("root", "sample_id")
         .groupBy("root", "sample_id")
         .agg(
-            F.max("barcodes").alias("n_barcodes"),
-            F.max("n").alias("n_reads"),
-            F.expr("sort_array(collect_list(struct(pos, letter, n)) FILTER (WHERE pos > 0)) AS changes"),
+            F.sum("barcodes").alias("n_barcodes"),
+            F.sum("reads").alias("n_reads"),
+            F.expr("sort_array(collect_list(struct(pos, letter, n)) FILTER (WHERE pos IS NOT NULL)) AS changes"),
         )
         .selectExpr(*CLUSTER, "n_barcodes", "n_reads", varying)
     )

@@ -69,3 +69,15 @@ def test_a_centre_need_not_be_a_member(spark):
     members = [("s", barcode, n, "TAA") for barcode, n in {"TAA": 2, "ACA": 1, "AAG": 1}.items()]
     profiles = cluster_profiles(spark.createDataFrame(members, "sample_id string, barcode string, n long, root string"))
     assert_same_rows(profiles, [("s", "TAA", "AAA", 3, 4, 1.0)])
+
+
+def test_profiles_shuffle_each_root_once_and_each_changed_letter_at_most_twice(spark):
+    family = {"AAAA": 4, "CAAA": 2, "CAéA": 2}
+    members = [(f"s{no}", barcode, n, "AAAA") for no in range(20) for barcode, n in family.items()]
+    members += [(f"s{no}", "GGGG", 3, "GGGG") for no in range(20)]
+    schema = "sample_id string, barcode string, n long, root string"
+    profiles = cluster_profiles(session_with(spark, FIXED_PLANS).createDataFrame(members, schema))
+    n_roots, n_changes = 2 * 20, 3 * 20
+    assert sum(shuffled_rows(profiles)) <= n_roots + 2 * n_changes
+    expected = ("AAAA", "AAAA", 3, 8, 1.0), ("GGGG", "GGGG", 1, 3, 0.0)
+    assert_same_rows(profiles, [(f"s{no}", *profile) for no in range(20) for profile in expected])
