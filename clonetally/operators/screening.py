identify_constructs: try a pattern once, and only on a read with the flank

Symptom: Every seed hit ran a regular expression, so a read paid once per flank it held and again for each short flank it met by chance, which grows with reads times constructs.
Evidence: For 1.6 million records the stage that joins seeds and matches patterns took 27 of 29.6 CPU seconds and passed on 2.15 million rows for 1.55 million distinct ones.
Fix: A hit must hold the flank's whole plain stretch, and the closing flank's hit is dropped when the opening flank has one; patterns spell plain bases as letters so that the index does not grow.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 471 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2160 -> 953 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 455 -> 330 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -3,8 +3,8 @@
 A read fits a construct if either strand holds both flanks without errors around a barcode of a valid length. One
 flank may run off the read's edge, so the other is whole, and with it its longest stretch of unambiguous letters. That
 stretch is indexed by as many overlapping *seeds* as the steps at which reads are probed, so one probe must meet one
-of them. A read is therefore compared only with the templates that share a seed with it, and is never shuffled unless
-the index is too large to broadcast.
+of them. A read is compared only with the templates of which it holds such a stretch in full, and is never shuffled
+unless the index is too large to broadcast.
 """
 
 from itertools import starmap
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonetally.execution import join_by_size, materialize
+from clonetally.functions.dna import BASES
 from clonetally.functions.flank_letters import AMBIGUITY_CODES
 from clonetally.params import LengthRange, SearchParams
 
@@ -24,17 +25,27 @@ STRAND_SWAP = ("ACGTRYKMBVDH", "TGCAYRMKVBHD")
 
 def _letter_pattern(flank: str) -> str:
     """SQL for a regular expression of a flank, in which every letter also matches a blank beyond the read's edge."""
-    codes = ", ".join(f"'{code}', '{bases}'" for code, bases in AMBIGUITY_CODES.items())
+    letters = {base: base for base in BASES} | AMBIGUITY_CODES
+    codes = ", ".join(f"'{code}', '{bases}'" for code, bases in letters.items())
     accepted = rf"coalesce(try_element_at(map({codes}), letter), r'\x{{' || hex(ascii(letter)) || '}}')"
     return f"array_join(transform(split({flank}, ''), letter -> if(letter = 'N', '.', '[ ' || {accepted} || ']')), '')"
 
 
+def _longest_stretch(flank: str) -> str:
+    """SQL for a flank's longest stretch of unambiguous letters."""
+    stretches = f"split({flank}, '[N{''.join(AMBIGUITY_CODES)}]')"
+    return f"array_max(transform({stretches}, text -> (length(text), text AS text))).text"
+
+
 def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) -> DataFrame:
-    """The seeds of both flanks on both strands of each ``template``, with the ``pattern`` that a read must match."""
+    """The seeds of both flanks on both strands of each ``template``, with the ``pattern`` that a read must match.
+
+    A seed comes from its flank's ``stretch``. Those of a closing flank also name the ``opening_stretch``.
+    """
     opposite = "translate(reverse({}), '{}', '{}')"
     turned = ", ".join(opposite.format(flank, *STRAND_SWAP) for flank in ("dn", "up"))
     barcode = rf"r'\S{{{lengths.shortest:d},{lengths.longest:d}}}'"
-    stretches = f"split(flank, '[N{''.join(AMBIGUITY_CODES)}]')"
+    opening, closing = _longest_stretch("opening"), _longest_stretch("closing")
     seeding = "WHEN length(stretch) >= {0} + {1} - 1 THEN struct({0} AS size, {1} AS step)"
     return (
         templates.selectExpr("template", f"stack(2, up, dn, {turned}) AS (opening, closing)")
@@ -43,19 +54,21 @@ def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) ->
             f"concat({_letter_pattern('opening')}, {barcode}, {_letter_pattern('closing')}) AS pattern",
             f"length(opening) - {min_overlap:d} AS lead",
             f"length(closing) - {min_overlap:d} AS trail",
-            "explode(array(opening, closing)) AS flank",
+            f"stack(2, {opening}, NULL, {closing}, {opening}) AS (stretch, opening_stretch)",
         )
-        .withColumn("stretch", F.expr(f"array_max(transform({stretches}, text -> (length(text), text AS text))).text"))
         .selectExpr("*", f"inline(array(CASE {' '.join(starmap(seeding.format, SEEDINGS))} END))")
         .selectExpr("*", "explode(sequence(1, greatest(step, 1))) AS start")
         .withColumn("seed", F.expr("binary(substr(stretch, start, size))"))
-        .select("template", "pattern", "lead", "trail", "size", "step", "seed")
+        .drop("start")
         .distinct()
     )
 
 
 def seed_hits(reads: DataFrame, index: DataFrame) -> DataFrame:
-    """The reads joined to the rows of a stored ``seed_index`` whose seed one of their probes meets."""
+    """The reads joined to the rows of a stored ``seed_index`` whose seed they meet and whose whole stretch they hold.
+
+    One hit is enough to try a pattern, so a closing flank's is dropped if the opening flank has one too.
+    """
     seedings = [f"struct({size} AS size, {step} AS step)" for size, step in index["size", "step"].distinct().collect()]
     starts = "if(size = 0, array(1), sequence(1, greatest(octet_length(seq) - size + 1, 1), step))"
     probes = (
@@ -64,7 +77,8 @@ def seed_hits(reads: DataFrame, index: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({starts}) AS start")
         .selectExpr("sample_id", "record_no", "seq", "xxhash64(substr(bases, start, size)) AS seed")
     )
-    return join_by_size(probes, index.withColumn("seed", F.xxhash64("seed")), ["seed"])
+    hits = join_by_size(probes, index.withColumn("seed", F.xxhash64("seed")), ["seed"])
+    return hits.filter("contains(seq, stretch) AND (opening_stretch IS NULL OR NOT contains(seq, opening_stretch))")
 
 
 def count_fitting_reads(
@@ -79,7 +93,7 @@ def count_fitting_reads(
     """
     templates = materialize(templates.select("construct", "up", "dn", F.xxhash64("up", "dn").alias("template")))
     index = seed_index(templates.drop("construct").distinct(), lengths, min_overlap)
-    every_read = reads.sparkSession.sql("SELECT '' AS pattern, 0 AS size, 0 AS step, binary('') AS seed")
+    every_read = reads.sparkSession.sql("SELECT '' AS pattern, '' AS stretch, 0 AS size, 0 AS step, binary('') AS seed")
     hits = seed_hits(reads, materialize(index.unionByName(every_read, allowMissingColumns=True)))
     either_edge = r"concat(space(lead), seq, '\n', seq, space(trail))"
     return (

@@ -9,6 +9,9 @@ from tests.helpers import assert_same_rows, mutate, random_bases
 from tests.models.reads import STANDS_FOR, fits, reverse_complement
 
 READS = "sample_id string, record_no bigint, seq string"
+CONSTRUCTS = "construct string, up string, dn string"
+TEMPLATES = "template bigint, up string, dn string"
+UP, DN = "CAGCCCTCTCATACTTCC", "CCATGCGAGGCGATAGAG"
 
 
 def read_of(generator, up, dn):
@@ -36,7 +39,7 @@ def test_fits_equal_trying_every_place_for_short_ambiguous_and_shared_flanks(spa
         for name, up, dn in templates
         if fits(seq, up, dn) or fits(reverse_complement(seq), up, dn)
     )
-    constructs = spark.createDataFrame(templates, "construct string, up string, dn string")
+    constructs = spark.createDataFrame(templates, CONSTRUCTS)
     found = count_fitting_reads(spark.createDataFrame(reads, READS), constructs)
     assert_same_rows(found, [(*key, n) for key, n in expected.items()])
 
@@ -45,5 +48,29 @@ def test_a_read_meets_only_the_templates_that_share_a_seed_with_it(spark):
     generator = random.Random(2)
     templates = [(no, random_bases(generator, 20), random_bases(generator, 20)) for no in range(2000)]
     reads = [("s", no, read_of(generator, *templates[no][1:])) for no in range(500)]
-    index = seed_index(spark.createDataFrame(templates, "template bigint, up string, dn string"), LengthRange(), 3)
+    index = seed_index(spark.createDataFrame(templates, TEMPLATES), LengthRange(), 3)
     assert seed_hits(spark.createDataFrame(reads, READS), index).count() < 4 * len(reads)
+
+
+def test_a_read_meets_its_template_once_and_no_short_flanks_by_chance(spark):
+    generator = random.Random(3)
+    others = [(no, random_bases(generator, 10), random_bases(generator, 10)) for no in range(1, 200)]
+    barcode = "A" * 30
+    seqs = [UP + barcode + DN, UP[-3:] + barcode + DN, UP + barcode + DN[:3], reverse_complement(UP + barcode + DN)]
+    reads = [("s", no, seq) for no, seq in enumerate(seqs)]
+    index = seed_index(spark.createDataFrame([(0, UP, DN), *others], TEMPLATES), LengthRange(), 3)
+    hits = seed_hits(spark.createDataFrame(reads, READS), index)
+    assert_same_rows(hits.select("record_no", "template"), [(no, 0) for _, no, _ in reads])
+
+
+def test_a_record_counts_once_and_one_without_number_or_bases_does_not(spark):
+    whole, cut = UP + "A" * 30 + DN, UP[-3:] + "A" * 30 + DN
+    reads = [("s", 1, whole), ("s", 1, whole), ("s", 1, cut), ("s", 2, cut), ("s", 3, ""), ("s", 4, None)]
+    reads += [("s", None, whole), (None, 1, whole), ("unnumbered", None, whole)]
+    constructs = spark.createDataFrame([("c", UP, DN), ("unmet", DN, DN)], CONSTRUCTS)
+    expected = [("s", None, 3), ("s", "c", 2), (None, None, 1), (None, "c", 1)]
+    expected += [("unnumbered", None, 0), ("unnumbered", "c", 0)]
+    assert_same_rows(count_fitting_reads(spark.createDataFrame(reads, READS), constructs), expected)
+    assert_same_rows(count_fitting_reads(spark.createDataFrame([], READS), constructs), [])
+    found = count_fitting_reads(spark.createDataFrame(reads[:5], READS), constructs.limit(0))
+    assert_same_rows(found, [("s", None, 3)])
