identify_constructs: probe for short flanks no more densely than they need

Symptom: A single flank with 5 to 10 plain letters in a row made every read be probed at every base, and each 5-letter seed met about a tenth of all reads by chance.
Evidence: 1.6 million records made 129 million probes, 147 for each first read.
Fix: Short flanks share the longest seed and widest step that the shortest of them allows, so there are never more probes than before and no fit is missed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 471 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2160 -> 953 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 455 -> 330 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -18,7 +18,9 @@ from clonetally.functions.flank_letters import AMBIGUITY_CODES
 from clonetally.params import LengthRange, SearchParams
 
 # Letters of a seed and the step between probes, from the most selective on. The empty seed is in every read.
-SEEDINGS = ((10, 8), (8, 4), (5, 1), (0, 0))
+LONG_SEEDINGS = ((10, 8), (8, 4))
+SHORT_SEEDINGS = ((7, 3), (6, 2), (5, 1))
+EMPTY_SEEDING = (0, 0)
 # The IUPAC letters that change on the opposite strand, and what they become.
 STRAND_SWAP = ("ACGTRYKMBVDH", "TGCAYRMKVBHD")
 
@@ -37,6 +39,14 @@ def _longest_stretch(flank: str) -> str:
     return f"array_max(transform({stretches}, text -> (length(text), text AS text))).text"
 
 
+def _seedings(flanks: DataFrame) -> list[tuple[int, int]]:
+    """The seedings on offer. Each one used costs every read its probes, so short stretches share the best they can."""
+    length, least_size = F.length("stretch"), min(size for size, _ in SHORT_SEEDINGS)
+    shortest = flanks.filter(length >= least_size).agg(F.min(length)).first()[0] or 0
+    shared = [(size, step) for size, step in SHORT_SEEDINGS if shortest >= size + step - 1][:1]
+    return [*LONG_SEEDINGS, *shared, EMPTY_SEEDING]
+
+
 def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) -> DataFrame:
     """The seeds of both flanks on both strands of each ``template``, with the ``pattern`` that a read must match.
 
@@ -47,16 +57,15 @@ def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) ->
     barcode = rf"r'\S{{{lengths.shortest:d},{lengths.longest:d}}}'"
     opening, closing = _longest_stretch("opening"), _longest_stretch("closing")
     seeding = "WHEN length(stretch) >= {0} + {1} - 1 THEN struct({0} AS size, {1} AS step)"
+    flanks = templates.selectExpr("template", f"stack(2, up, dn, {turned}) AS (opening, closing)").selectExpr(
+        "template",
+        f"concat({_letter_pattern('opening')}, {barcode}, {_letter_pattern('closing')}) AS pattern",
+        f"length(opening) - {min_overlap:d} AS lead",
+        f"length(closing) - {min_overlap:d} AS trail",
+        f"stack(2, {opening}, NULL, {closing}, {opening}) AS (stretch, opening_stretch)",
+    )
     return (
-        templates.selectExpr("template", f"stack(2, up, dn, {turned}) AS (opening, closing)")
-        .selectExpr(
-            "template",
-            f"concat({_letter_pattern('opening')}, {barcode}, {_letter_pattern('closing')}) AS pattern",
-            f"length(opening) - {min_overlap:d} AS lead",
-            f"length(closing) - {min_overlap:d} AS trail",
-            f"stack(2, {opening}, NULL, {closing}, {opening}) AS (stretch, opening_stretch)",
-        )
-        .selectExpr("*", f"inline(array(CASE {' '.join(starmap(seeding.format, SEEDINGS))} END))")
+        flanks.selectExpr("*", f"inline(array(CASE {' '.join(starmap(seeding.format, _seedings(flanks)))} END))")
         .selectExpr("*", "explode(sequence(1, greatest(step, 1))) AS start")
         .withColumn("seed", F.expr("binary(substr(stretch, start, size))"))
         .drop("start")

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from clonetally.operators.screening import count_fitting_reads, seed_hits, seed_index
 from clonetally.params import LengthRange
 from tests.helpers import assert_same_rows, mutate, random_bases
@@ -74,3 +76,14 @@ def test_a_record_counts_once_and_one_without_number_or_bases_does_not(spark):
     assert_same_rows(count_fitting_reads(spark.createDataFrame([], READS), constructs), [])
     found = count_fitting_reads(spark.createDataFrame(reads[:5], READS), constructs.limit(0))
     assert_same_rows(found, [("s", None, 3)])
+
+
+@pytest.mark.parametrize("shortest, seeding", [(5, (5, 1)), (6, (5, 1)), (7, (6, 2)), (8, (6, 2)), (9, (7, 3))])
+def test_short_flanks_share_the_sparsest_probes_that_find_them_at_every_place(spark, shortest, seeding):
+    templates = [(0, UP[:shortest], DN[:10]), (1, UP[:4], DN)]
+    index = seed_index(spark.createDataFrame(templates, TEMPLATES), LengthRange(), 3)
+    assert_same_rows(index.select("size", "step").distinct(), [(10, 8), seeding, (0, 0)])
+    seqs = ["A" * place + UP[:shortest] + "A" * 20 + DN[:3] for place in range(6)]
+    seqs += [reverse_complement(seq) for seq in seqs]
+    hits = seed_hits(spark.createDataFrame([("s", no, seq) for no, seq in enumerate(seqs)], READS), index)
+    assert_same_rows(hits.filter("template = 0").select("seq"), [(seq,) for seq in seqs])
