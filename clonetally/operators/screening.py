identify_constructs: accept whole plain flanks without a regular expression

Symptom: Every read that held a flank ran the pattern for cut-off and ambiguous flanks, even when it simply spelt out both flanks.
Evidence: For 1.6 million records the stage that matches patterns still took 12 of 14.8 CPU seconds.
Fix: A text search for the closing flank at barcode distance from the opening one settles such a read; all other hits go to the pattern as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 471 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2160 -> 953 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 455 -> 330 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -9,7 +9,7 @@ unless the index is too large to broadcast.
 
 from itertools import starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonetally.execution import join_by_size, materialize
@@ -51,6 +51,7 @@ def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) ->
     """The seeds of both flanks on both strands of each ``template``, with the ``pattern`` that a read must match.
 
     A seed comes from its flank's ``stretch``. Those of a closing flank also name the ``opening_stretch``.
+    ``plain_closing`` is the closing flank where neither flank has an ambiguous letter.
     """
     opposite = "translate(reverse({}), '{}', '{}')"
     turned = ", ".join(opposite.format(flank, *STRAND_SWAP) for flank in ("dn", "up"))
@@ -62,6 +63,7 @@ def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) ->
         f"concat({_letter_pattern('opening')}, {barcode}, {_letter_pattern('closing')}) AS pattern",
         f"length(opening) - {min_overlap:d} AS lead",
         f"length(closing) - {min_overlap:d} AS trail",
+        f"if({opening} = opening AND {closing} = closing, closing, NULL) AS plain_closing",
         f"stack(2, {opening}, NULL, {closing}, {opening}) AS (stretch, opening_stretch)",
     )
     return (
@@ -90,6 +92,16 @@ def seed_hits(reads: DataFrame, index: DataFrame) -> DataFrame:
     return hits.filter("contains(seq, stretch) AND (opening_stretch IS NULL OR NOT contains(seq, opening_stretch))")
 
 
+def holds_plain_flanks(lengths: LengthRange) -> Column:
+    """Whether the read of a seed hit spells out both flanks around a barcode: a fit that needs no pattern.
+
+    Only the first place of the opening flank is tried, so a read that fails may still fit.
+    """
+    earliest = f"instr(seq, stretch) + length(stretch) + {lengths.shortest:d}"
+    reach = f"{lengths.longest - lengths.shortest:d} + length(plain_closing)"
+    return F.expr(f"opening_stretch IS NULL AND contains(substr(seq, {earliest}, {reach}), plain_closing)")
+
+
 def count_fitting_reads(
     reads: DataFrame,
     templates: DataFrame,
@@ -105,8 +117,9 @@ def count_fitting_reads(
     every_read = reads.sparkSession.sql("SELECT '' AS pattern, '' AS stretch, 0 AS size, 0 AS step, binary('') AS seed")
     hits = seed_hits(reads, materialize(index.unionByName(every_read, allowMissingColumns=True)))
     either_edge = r"concat(space(lead), seq, '\n', seq, space(trail))"
+    matches_pattern = F.expr(f"regexp_instr({either_edge}, pattern) > 0")
     return (
-        hits.filter(f"template IS NULL OR regexp_instr({either_edge}, pattern) > 0")
+        hits.filter(F.col("template").isNull() | holds_plain_flanks(lengths) | matches_pattern)
         .groupBy("sample_id", "template")
         .agg(F.count_distinct("record_no").alias("n_reads"))
         .join(templates, "template", "left")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from clonetally.operators.screening import count_fitting_reads, seed_hits, seed_index
+from clonetally.operators.screening import count_fitting_reads, holds_plain_flanks, seed_hits, seed_index
 from clonetally.params import LengthRange
 from tests.helpers import assert_same_rows, mutate, random_bases
 from tests.models.reads import STANDS_FOR, fits, reverse_complement
@@ -87,3 +87,17 @@ def test_short_flanks_share_the_sparsest_probes_that_find_them_at_every_place(sp
     seqs += [reverse_complement(seq) for seq in seqs]
     hits = seed_hits(spark.createDataFrame([("s", no, seq) for no, seq in enumerate(seqs)], READS), index)
     assert_same_rows(hits.filter("template = 0").select("seq"), [(seq,) for seq in seqs])
+
+
+def test_whole_plain_flanks_need_no_pattern_and_other_fits_are_still_found(spark):
+    ambiguous = "R" + DN[1:]
+    plain = [UP + "A" * 20 + DN, "TT" + UP + "A" * 60 + DN + "TT", reverse_complement(UP + "A" * 30 + DN)]
+    others = [UP + "A" * 70 + plain[0], UP + "A" * 30 + DN[:3], UP[-3:] + "A" * 30 + DN, UP + "T" * 30 + "G" + DN[1:]]
+    unfit = [UP + "A" * 19 + DN, UP + "A" * 61 + DN, DN + "A" * 30 + DN, UP + "T" * 30 + ambiguous]
+    reads = spark.createDataFrame([("s", no, seq) for no, seq in enumerate(plain + others + unfit)], READS)
+    index = seed_index(spark.createDataFrame([(0, UP, DN), (1, UP, ambiguous)], TEMPLATES), LengthRange(), 3)
+    settled = seed_hits(reads, index).filter(holds_plain_flanks(LengthRange()))
+    assert_same_rows(settled.select("template", "seq"), [(0, seq) for seq in plain])
+    constructs = spark.createDataFrame([("plain", UP, DN), ("ambiguous", UP, ambiguous)], CONSTRUCTS)
+    found = count_fitting_reads(reads, constructs)
+    assert_same_rows(found, [("s", None, 11), ("s", "plain", 6), ("s", "ambiguous", 1)])
