identify_constructs: build the seed index without shuffling it

Symptom: The whole seed index, with a pattern on every row, was shuffled only to drop repeated seeds, at a cost that grows with the number of constructs.
Evidence: That exchange was about 0.4 of the 1.44 MB shuffled for 160 constructs and 0.16 million records.
Fix: A flank's repeated seeds are dropped within its own row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 471 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2160 -> 953 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 455 -> 330 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -66,13 +66,9 @@ def seed_index(templates: DataFrame, lengths: LengthRange, min_overlap: int) ->
         f"if({opening} = opening AND {closing} = closing, closing, NULL) AS plain_closing",
         f"stack(2, {opening}, NULL, {closing}, {opening}) AS (stretch, opening_stretch)",
     )
-    return (
-        flanks.selectExpr("*", f"inline(array(CASE {' '.join(starmap(seeding.format, _seedings(flanks)))} END))")
-        .selectExpr("*", "explode(sequence(1, greatest(step, 1))) AS start")
-        .withColumn("seed", F.expr("binary(substr(stretch, start, size))"))
-        .drop("start")
-        .distinct()
-    )
+    seeded = flanks.selectExpr("*", f"inline(array(CASE {' '.join(starmap(seeding.format, _seedings(flanks)))} END))")
+    seeds = "transform(sequence(1, greatest(step, 1)), start -> binary(substr(stretch, start, size)))"
+    return seeded.selectExpr("*", f"explode(array_distinct({seeds})) AS seed")
 
 
 def seed_hits(reads: DataFrame, index: DataFrame) -> DataFrame:

@@ -101,3 +101,11 @@ def test_whole_plain_flanks_need_no_pattern_and_other_fits_are_still_found(spark
     constructs = spark.createDataFrame([("plain", UP, DN), ("ambiguous", UP, ambiguous)], CONSTRUCTS)
     found = count_fitting_reads(reads, constructs)
     assert_same_rows(found, [("s", None, 11), ("s", "plain", 6), ("s", "ambiguous", 1)])
+
+
+def test_the_index_lists_a_repeated_seed_once_without_a_shuffle(spark, capsys):
+    index = seed_index(spark.createDataFrame([(0, "A" * 20, "AC" * 10)], TEMPLATES), LengthRange(), 3)
+    seeds = ["A" * 10, "T" * 10, "AC" * 5, "CA" * 5, "GT" * 5, "TG" * 5]
+    assert_same_rows(index.selectExpr("string(seed)"), [(seed,) for seed in seeds])
+    index.explain()
+    assert "Exchange" not in capsys.readouterr().out
